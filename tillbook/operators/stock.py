@@ -20,12 +20,14 @@ from math import ceil
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators import shelves
 from tillbook.operators.derived import revalue_stock
 from tillbook.operators.joins import lookup, same_rows, union_all
 from tillbook.operators.ordering import OrderedGroups
+from tillbook.schemas import ID, INT, record
 from tillbook.session import materialize, shuffle_partitions, task_rows
 
 cloudpickle.register_pickle_by_value(shelves)
@@ -33,10 +35,8 @@ cloudpickle.register_pickle_by_value(shelves)
 _DEMAND = ("seq", "item_no", "sku", "requested")
 _SLICE = ["lane", "sku", "slice"]
 _LAST_ITEM = 2**63 - 1
-_FORECAST = (
-    "lane bigint, sku string, slice int, wanted array<struct<smallest int, units bigint>>, "
-    "ids array<bigint>, levels array<int>, available bigint"
-)
+_SHELF = record(ids=ArrayType(ID), levels=ArrayType(INT), available=ID)
+_VERDICT = record(available=ID, stock_id=ID)
 
 
 def _is_short() -> Column:
@@ -147,9 +147,8 @@ class _Lanes:
         if forecast is not None:
             openings = openings.unionByName(forecast.select(*openings.columns))
         demands = self._marked(blocked)
-        served = demands.withColumns(dict.fromkeys(["available", "stock_id"], F.lit(None).cast("long")))
         lanes = demands.groupBy("lane").cogroup(openings.groupBy("lane"))
-        return lanes.applyInArrow(shelves.serve_lane, served.schema)
+        return lanes.applyInArrow(shelves.serve_lane, StructType([*demands.schema, *_VERDICT]))
 
     @staticmethod
     def _blocked(served: DataFrame) -> DataFrame:
@@ -203,7 +202,8 @@ class _Lanes:
             tried = last.selectExpr(*_SLICE, "levels AS last_levels", "wanted AS last_wanted")
             slices = slices.join(tried, _SLICE).join(taken, _SLICE, "left")
         by_sku = slices.join(self._shelves, "sku", "left").groupBy("sku")
-        return materialize(by_sku.applyInArrow(shelves.forecast_openings, _FORECAST))
+        schema = StructType([*slices.select(*_SLICE, "wanted").schema, *_SHELF])
+        return materialize(by_sku.applyInArrow(shelves.forecast_openings, schema))
 
     @staticmethod
     def _undone(served: DataFrame) -> DataFrame:
