@@ -1,5 +1,7 @@
 """Control over how often an expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(costly: Column) -> Column:
     It does not look through a generator, so this yields the value from a one-element array.
     """
     return F.explode(F.array(costly))
+
+
+def using(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(costly)`, with `costly` computed once however often the body mentions it."""
+    return F.transform(F.array(costly), body)[0]

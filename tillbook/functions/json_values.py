@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from tillbook.functions.dates import iso_instant
+from tillbook.functions.evaluation import using
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -30,14 +31,12 @@ def parse_object(text: Column) -> Column:
     anything that trails the object breaks the array or displaces the mark.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    unframed = F.transform(
-        F.array(framed),
-        lambda frame: F.when(
-            F.try_variant_get(frame, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(frame, "$[0]", "variant"),
-        ),
-    )
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), unframed[0])
+
+    def unframe(frame: Column) -> Column:
+        is_whole = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(frame, "$[0]", "variant"))
+
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), using(framed, unframe))
 
 
 def to_json_text(value: Column) -> Column:
@@ -72,26 +71,35 @@ def is_object(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A JSON string's text, else null. Anything casts to a string, but only a string to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def as_number(value: Column, target: DataType) -> Column:
+def _literal(value: Column) -> Column:
+    """How a value is written, without trailing zeros, unless it is a string."""
+    return F.when(value.try_cast("binary").isNull(), value.cast("string"))
+
+
+def as_number(value: Column, target: DecimalType) -> Column:
     """A JSON number rounded to a decimal type; null for other values and those too large."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(target))
+    return _literal(value).try_cast(target)
 
 
 def as_exact_number(value: Column, target: DecimalType) -> Column:
     """A JSON number that the decimal type holds without rounding, else null."""
-    rounded = as_number(value, target)
-    decimals = F.regexp_extract(F.schema_of_variant(value), r"\ADECIMAL\(\d+,(\d+)", 1)
-    is_exact = F.when(decimals != "", decimals.try_cast("int") <= target.scale).otherwise(
-        value.try_cast("double") == rounded.cast("double")
-    )
-    return F.when(is_exact, rounded)
+
+    def exactly(written: Column) -> Column:
+        rounded = written.try_cast(target)
+        is_exact = F.when(
+            written.contains("E"), written.try_cast("double") == rounded.cast("double")
+        ).otherwise(~written.rlike(rf"\.[0-9]{{{target.scale}}}0*+[1-9]"))
+        return F.when(is_exact, rounded)
+
+    return using(_literal(value), exactly)
 
 
 def decode(value: Column, target: DataType) -> Column:

@@ -12,7 +12,9 @@ _EMAIL = rf"\A[^{_SPACE}@]++@[^{_SPACE}@][^{_SPACE}@.]*+\.[^{_SPACE}@]++\z"
 
 def trim_cell(cell: Column) -> Column:
     """The cell without spaces and tabs around it; null becomes empty text."""
-    return F.coalesce(F.btrim(cell, F.lit(" \t")), F.lit(""))
+    # Trimming a set of characters is several times slower than trimming spaces, and tabs are rare.
+    trimmed = F.when(cell.contains("\t"), F.btrim(cell, F.lit(" \t"))).otherwise(F.trim(cell))
+    return F.coalesce(trimmed, F.lit(""))
 
 
 def is_blank(text: Column) -> Column:
@@ -45,5 +47,5 @@ def city_of(address: Column) -> Column:
 
 
 def names_where(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    """The names whose condition is true, in the order given and separated by commas."""
+    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import trim_cell
-from tillbook.operators.components import component_roots
+from tillbook.operators.components import chain_starts
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import number_rows, number_within
 from tillbook.session import materialize
@@ -101,6 +101,7 @@ def _is_copy(one: Column, other: Column) -> Column:
 
 
 def _copy_links(variants: DataFrame) -> DataFrame:
+    """The rank of each variant that copies a better one, and the best rank that it copies."""
     skeleton = F.col("skeleton")
     one_less = F.transform(
         F.sequence(F.lit(1), F.length(skeleton) + 1),
@@ -116,7 +117,7 @@ def _copy_links(variants: DataFrame) -> DataFrame:
     own, best = F.col("own"), F.col("best")
     rivals = (own["rank"] != best["rank"]) & (own["customer_email"] == best["customer_email"])
     pairs = lookup(entries, leaders, "bucket", how="inner").where(rivals & _is_copy(own, best))
-    return pairs.select(own["rank"].alias("copy"), best["rank"].alias("original")).distinct()
+    return pairs.groupBy(own["rank"]).agg(F.min(best["rank"]))
 
 
 def clean_addresses(ledger_rows: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def clean_addresses(ledger_rows: DataFrame) -> DataFrame:
     """
     spellings = materialize(_spellings(ledger_rows))
     variants = _ranked_variants(spellings)
-    roots = component_roots(_copy_links(variants)).withColumnRenamed("node", "rank")
+    roots = chain_starts(_copy_links(variants)).withColumnRenamed("node", "rank")
     grouped = variants.join(roots, "rank", "left").withColumn("root", F.coalesce("root", "rank"))
     addresses = grouped.groupBy("customer_email", "root").agg(
         F.min_by("variant", "rank").alias("clean_address"), F.min("first_seq").alias("since")

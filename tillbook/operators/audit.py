@@ -40,7 +40,7 @@ def entries_for(entity: Entity, steps: DataFrame) -> DataFrame:
         F.col("received_at").alias("created_at"),
         before[entity.key_column].alias("row_key"),
         before[entity.name_column].alias("row_name"),
-        F.when(is_update, F.array_join(names_where(supplied), ",")).alias("fields_set"),
+        F.when(is_update, names_where(supplied)).alias("fields_set"),
         F.when(is_update, update_payload).otherwise(to_json_text(before)).alias("payload"),
     )
 

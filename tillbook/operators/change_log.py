@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.entities import Applied, Entity
 from tillbook.operators.joins import last_by, lookup
-from tillbook.operators.ordering import OrderedGroups, assign_ids, highest_id, number_within
+from tillbook.operators.ordering import OrderedGroups, assign_ids, number_within
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.session import materialize
 from tillbook.shop import Shop
@@ -71,7 +71,7 @@ def with_created_row(entity: Entity, steps: DataFrame, used_ids: list[DataFrame]
     values = entity.new_values()
     if entity.has_generated_ids:
         inserts = steps.where(outcome_is("inserted")).select("seq")
-        ids = assign_ids(inserts, ["seq"], "new_id", after=highest_id(*used_ids))
+        ids = assign_ids(inserts, ["seq"], "new_id", *used_ids)
         steps = steps.join(ids, "seq", "left")
         values[entity.id_column] = F.col("new_id")
     created = F.when(outcome_is("inserted"), entity.row(values))
@@ -147,7 +147,7 @@ class ChangeLog:
         self._entity, self._shop = entity, shop
         events = entity.keyed_requests(requests, shop)
         if readings is not None:
-            readings = readings.withColumns({"verb": F.lit("read"), "errors": F.array()})
+            readings = readings.withColumns({"verb": F.lit("read"), "errors": F.lit("")})
             events = events.unionByName(readings, allowMissingColumns=True)
         self.events = materialize(self._with_key_in_use(events))
         self._groups = OrderedGroups(self.events, "key", ["seq"])

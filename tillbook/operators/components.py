@@ -1,7 +1,7 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Following links over any number of steps, in a number of passes that is logarithmic in it.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of a chain's length, and no step lists the neighbours of a node.
+Connected components alternate large-star and small-star steps, so no step lists the neighbours of
+a node. See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 """
 
 from pyspark.sql import DataFrame
@@ -44,3 +44,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
+
+
+def chain_starts(links: DataFrame) -> DataFrame:
+    """From nodes and their one parent each to (`node`, `root`), by doubling the links' reach."""
+    links = materialize(links.toDF("node", "root"))
+    while True:
+        onward = lookup(links, links.toDF("root", "beyond"), "root")
+        if onward.where(F.col("beyond").isNotNull()).isEmpty():
+            return links
+        links = materialize(onward.select("node", F.coalesce("beyond", "root").alias("root")))

@@ -1,6 +1,6 @@
 """Typing and profiling of the flat ledger, which has one row per sale line."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_date
@@ -35,28 +35,19 @@ _SKETCH_BITS = 14
 
 
 def _parse(rows: DataFrame) -> DataFrame:
-    """Add the struct `parsed` with the date and the three numbers, and the array `errors`."""
+    """Add the struct `parsed` with the date and the three numbers, and `errors`."""
     parsed = [parse(trim_cell(F.col(name))).alias(name) for name, parse in _PARSERS.items()]
     errors = names_where({name: F.col(f"parsed.{name}").isNull() for name in _PARSERS})
     return rows.withColumn("parsed", once(F.struct(*parsed))).withColumn("errors", errors)
 
 
-def _is_usable() -> Column:
-    usable = F.lit(True)
-    for name in _PARSERS:
-        usable &= F.col(f"parsed.{name}").isNotNull()
-    return usable
-
-
 def type_ledger(rows: DataFrame) -> DataFrame:
     """Trim and type all cells. `errors` names the ones that could not be read."""
     cells = [
         (F.col(f"parsed.{name}") if name in _PARSERS else trim_cell(F.col(name))).alias(name)
         for name in LEDGER_FIELDS
     ]
-    return _parse(rows).select(
-        "seq", *cells, F.array_join("errors", ",").alias("errors"), _is_usable().alias("usable")
-    )
+    return _parse(rows).select("seq", *cells, "errors", (F.col("errors") == "").alias("usable"))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:
@@ -66,8 +57,7 @@ def usable_rows(rows: DataFrame) -> DataFrame:
 
 def unusable_rows(rows: DataFrame) -> DataFrame:
     """The other rows, with their cells as they came and their `errors`."""
-    refused = _parse(rows).where(~_is_usable())
-    return refused.select(*rows.columns, F.array_join("errors", ",").alias("errors"))
+    return _parse(rows).where(F.col("errors") != "").drop("parsed")
 
 
 def conflicts(ledger: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillbook.functions.numbers import sum_money
 from tillbook.functions.text import city_of
 from tillbook.operators.derived import revalue_stock
 from tillbook.operators.joins import first_by, lookup
-from tillbook.operators.ordering import assign_ids, highest_id, number_rows
+from tillbook.operators.ordering import assign_ids, highest_id
 from tillbook.schemas import columns_of
 from tillbook.session import concurrently
 from tillbook.shop import Shop
@@ -30,9 +30,8 @@ def get_or_create(mentions: DataFrame, stored: DataFrame, key: str, id_column: s
     known = stored.groupBy(key).agg(F.min(id_column).alias(id_column))
     matched = first_by(mentions, [key], "seq").join(known, key, "left")
     matched = matched.withColumn("is_new", F.col(id_column).isNull())
-    placed = number_rows(matched, [F.desc("is_new"), "seq"], "place")
-    new_id = F.col("place") + highest_id(stored.select(id_column))
-    return placed.withColumn(id_column, F.coalesce(id_column, new_id)).drop("place")
+    numbered = assign_ids(matched, [F.desc("is_new"), "seq"], "new_id", stored.select(id_column))
+    return numbered.withColumn(id_column, F.coalesce(id_column, "new_id")).drop("new_id")
 
 
 def resolve_categories(ledger: DataFrame, shop: Shop) -> DataFrame:
@@ -105,7 +104,7 @@ def new_stock_rows(ledger: DataFrame, shop: Shop, suppliers: DataFrame) -> DataF
     unseen = lookup(first_deliveries(ledger), supplier_ids, "supplier_email").join(
         shop.stock.select(*pair).distinct(), pair, "left_anti"
     )
-    numbered = assign_ids(unseen, ["seq"], "id", after=highest_id(shop.stock.select("id")))
+    numbered = assign_ids(unseen, ["seq"], "id", shop.stock.select("id"))
     return numbered.select(*columns_of("shop_product_supplier"))
 
 
@@ -121,7 +120,8 @@ def new_lines(ledger: DataFrame, shop: Shop) -> DataFrame:
         F.col("quantity").alias("amount"),
         F.col("total_line_value").alias("sub_total"),
     )
-    stored = shop.line.agg(F.max("line_id")).first()[0]
+    used_ids = shop.line.select("line_id")
+    stored = highest_id(used_ids)
     if stored is None:
         return lines
     low, high = ledger.agg(F.min("seq"), F.max("seq")).first()
@@ -129,7 +129,7 @@ def new_lines(ledger: DataFrame, shop: Shop) -> DataFrame:
         return lines
     if max(stored, 0) + 1 + high - low <= _LARGEST_ID:
         return lines.withColumn("line_id", F.col("line_id") - low + (stored + 1))
-    renumbered = assign_ids(lines.withColumnRenamed("line_id", "seq"), ["seq"], "line_id", stored)
+    renumbered = assign_ids(lines.withColumnRenamed("line_id", "seq"), ["seq"], "line_id", used_ids)
     return renumbered.select(*lines.columns)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.session import materialize, shuffle_partitions, task_rows
+from tillbook.operators.joins import union_all
+from tillbook.session import concurrently, materialize, shuffle_partitions, task_rows
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -24,22 +25,29 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    is_split = placed.rdd.getNumPartitions() > 1
+    sizes = dict(placed.groupBy(partition).count().collect()) if is_split else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_numbers = F.from_json(F.lit(str(list(starts))), "array<bigint>")
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
     return placed.withColumn(name, first_numbers[partition] + place)
 
 
-def highest_id(*id_columns: DataFrame) -> int:
-    """The highest value in any of these one-column frames, 0 if they hold none."""
-    peaks = [ids.agg(F.max(ids.columns[0])).first()[0] for ids in id_columns]
-    return max((peak for peak in peaks if peak is not None), default=0)
+def highest_id(*id_columns: DataFrame) -> int | None:
+    """The highest value in any of these one-column frames."""
+    ids = union_all(column.toDF("id") for column in id_columns)
+    top = ids.orderBy(F.desc("id")).first()
+    return top and top.id
 
 
-def assign_ids(rows: DataFrame, order: Sequence[Column | str], name: str, after: int) -> DataFrame:
-    """Give rows the consecutive ids that follow `after`."""
-    return number_rows(rows, order, name).withColumn(name, F.col(name) + after)
+def assign_ids(
+    rows: DataFrame, order: Sequence[Column | str], name: str, *used_ids: DataFrame
+) -> DataFrame:
+    """Give rows consecutive ids, from 1 or after the highest in the one-column `used_ids`."""
+    numbered, highest = concurrently(
+        rows.sparkSession, lambda: number_rows(rows, order, name), lambda: highest_id(*used_ids)
+    )
+    return numbered.withColumn(name, F.col(name) + (highest or 0))
 
 
 class OrderedGroups:

@@ -10,7 +10,7 @@ from tillbook.functions.numbers import line_value, or_zero, sum_money
 from tillbook.functions.text import empty_as_null, is_blank, names_where
 from tillbook.operators import stock
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordering import assign_ids, highest_id, number_within
+from tillbook.operators.ordering import assign_ids, number_within
 from tillbook.operators.requests import requested_items
 from tillbook.operators.validation import buyer_rules, is_valid, validate_sales
 from tillbook.session import materialize
@@ -140,7 +140,7 @@ def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
     )
     inserted = decided.where(F.col("outcome") == "inserted")
     items = lookup(priced.items, inserted.select("seq", "transaction_id"), "seq", how="inner")
-    sold = assign_ids(items, ["seq", "item_no"], "line_id", highest_id(shop.line.select("line_id")))
+    sold = assign_ids(items, ["seq", "item_no"], "line_id", shop.line.select("line_id"))
     movements = stock.allocate(sold, shop.stock)
     steps = decided.join(stock.units_taken(movements, "seq"), "seq", "left")
     moved = movements.join(sold.select("seq", "item_no", "line_id", "price"), ["seq", "item_no"])

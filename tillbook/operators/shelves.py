@@ -50,14 +50,14 @@ def _rows(table: pa.Table, *names: str):
 def serve_lane(demands: pa.Table, openings: pa.Table) -> pa.Table:
     """Serve a lane's demands in order, adding the stock `available` to each and its `stock_id`.
 
-    An `atomic` sale gives back what it took if one of its items is short or it is `blocked`.
+    An `atomic` sale is `undone`, and gives back what it took, if it is short or `blocked`.
     """
     shelves = defaultdict(Shelf)
     for sku, *contents in _rows(openings, "sku", "ids", "levels", "available"):
         shelves[sku] = Shelf(*contents)
     demands = demands.sort_by([("seq", "ascending"), ("item_no", "ascending")])
     queue = _rows(demands, "seq", "atomic", "blocked", "sku", "requested")
-    available, stock_ids = [], []
+    available, stock_ids, undone = [], [], []
     for (_, atomic, refused), items in groupby(queue, key=lambda demand: demand[:3]):
         taken = []
         for *_, sku, quantity in items:
@@ -72,8 +72,12 @@ def serve_lane(demands: pa.Table, openings: pa.Table) -> pa.Table:
         if atomic and refused:
             for shelf, row, quantity in taken:
                 shelf.take(row, -quantity)
-    served = demands.append_column("available", pa.array(available, pa.int64()))
-    return served.append_column("stock_id", pa.array(stock_ids, pa.int64()))
+        undone += [atomic and refused] * (len(available) - len(undone))
+    return (
+        demands.append_column("available", pa.array(available, pa.int64()))
+        .append_column("stock_id", pa.array(stock_ids, pa.int64()))
+        .append_column("undone", pa.array(undone, pa.bool_()))
+    )
 
 
 def _take_in_bulk(shelf: Shelf, wanted: list[dict]) -> None:
@@ -87,32 +91,32 @@ def _take_in_bulk(shelf: Shelf, wanted: list[dict]) -> None:
             units -= served
 
 
-def forecast_openings(slices: pa.Table) -> pa.Table:
+def forecast_openings(slices: pa.Table, stock: pa.Table) -> pa.Table:
     """Walk over the slice summaries of one SKU and give the stock at the start of each slice.
 
     A slice that was last served from the same stock and demand repeats what it took then.
     """
     slices = slices.sort_by("slice")
-    summaries = slices.to_pylist()
-    ids = summaries[0]["ids"] or []
-    row_of = {stock_id: row for row, stock_id in enumerate(ids)}
-    shelf = Shelf(ids, summaries[0]["levels"] or [], summaries[0]["available"] or 0)
+    shelf = Shelf(*next(_rows(stock, "ids", "levels", "available"), ()))
+    row_of = {stock_id: row for row, stock_id in enumerate(shelf.ids)}
+    summaries = (slices.slice(n, 1).to_pylist()[0] for n in range(len(slices)))
     levels, available = [], []
     for undone_sale, run in groupby(summaries, key=lambda summary: summary["undone_sale"]):
         start = len(levels)
         for summary in run:
             levels.append(shelf.levels())
             available.append(shelf.available)
-            if (levels[-1], summary["wanted"]) == (summary["last_levels"], summary["last_wanted"]):
+            last_time = summary.get("last_levels"), summary.get("last_wanted")
+            if last_time == (levels[-1], summary["wanted"]):
                 for took in summary["taken"] or []:
                     shelf.take(row_of[took["stock_id"]], took["units"])
             else:
                 _take_in_bulk(shelf, summary["wanted"])
         if undone_sale is not None:
-            shelf = Shelf(ids, levels[start], available[start])
+            shelf = Shelf(shelf.ids, levels[start], available[start])
     return (
         slices.select(["lane", "sku", "slice", "wanted"])
-        .append_column("ids", pa.array([ids] * len(levels), pa.list_(pa.int64())))
+        .append_column("ids", pa.array([shelf.ids] * len(levels), pa.list_(pa.int64())))
         .append_column("levels", pa.array(levels, pa.list_(pa.int32())))
         .append_column("available", pa.array(available, pa.int64()))
     )

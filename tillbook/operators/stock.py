@@ -1,46 +1,17 @@
-"""Stock allocation with exactly the result of serving demands one at a time.
+"""Checking and taking stock.
 
 A demand (`seq`, `item_no`, `sku`, `requested`) is 'rejected' if it exceeds its SKU's total stock,
-'allocated' from the lowest-id stock row that covers it alone, and otherwise 'unallocated'. A
-refused demand takes nothing, so this is a fold and not a running sum. It is spread out like this:
-
-* Demands go to lanes of bounded size, and a task serves one lane in order. Ordinary SKUs share
-  lanes. A best seller is cut into consecutive slices with a lane each.
-* A slice needs the stock that earlier slices leave. That is forecast from their summed demands,
-  and corrected with what they really took.
-* A whole sale needs to know whether another lane refused it. It is told in the next pass.
-
-Passes repeat until forecasts and refusals stand, which proves the result. Everything depends only
-on what came earlier, so that point is always reached. Independent demands without a best seller
-take one pass; otherwise there is one more for each shortage that causes another across lanes.
+'allocated' from the lowest-id stock row that covers it alone, and otherwise 'unallocated'.
 """
 
-from math import ceil
-
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from tillbook.functions.numbers import or_zero
-from tillbook.operators import shelves
 from tillbook.operators.derived import revalue_stock
-from tillbook.operators.joins import lookup, same_rows, union_all
-from tillbook.operators.ordering import OrderedGroups
-from tillbook.schemas import ID, INT, record
-from tillbook.session import materialize, shuffle_partitions, task_rows
-
-cloudpickle.register_pickle_by_value(shelves)
-
-_DEMAND = ("seq", "item_no", "sku", "requested")
-_SLICE = ["lane", "sku", "slice"]
-_LAST_ITEM = 2**63 - 1
-_SHELF = record(ids=ArrayType(ID), levels=ArrayType(INT), available=ID)
-_VERDICT = record(available=ID, stock_id=ID)
-
-
-def _is_short() -> Column:
-    return F.col("requested") > F.col("available")
+from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.lanes import DEMAND_COLUMNS, Lanes, is_short
+from tillbook.session import materialize
 
 
 def _totals(stock: DataFrame) -> DataFrame:
@@ -51,197 +22,56 @@ def _totals(stock: DataFrame) -> DataFrame:
 def check_demands(demands: DataFrame, stock: DataFrame) -> DataFrame:
     """Check each demand on its own against its SKU's total stock, taking nothing."""
     checked = lookup(demands, _totals(stock), "sku").withColumn("available", or_zero("available"))
+    # A request's demands came out of one row, so they fit one task.
     whole_request = Window.partitionBy("seq")
     return checked.withColumns(
-        {"in_stock": ~_is_short(), "sale_in_stock": F.bool_and(~_is_short()).over(whole_request)}
+        {"in_stock": ~is_short(), "sale_in_stock": F.bool_and(~is_short()).over(whole_request)}
     )
 
 
 def _contested(demands: DataFrame, stock: DataFrame) -> DataFrame:
     """The demands on SKUs that are wanted more than they are stocked. No other can be rejected."""
-    wanted = demands.groupBy("sku").agg(F.sum("requested").alias("wanted"))
-    scarce = wanted.join(_totals(stock), "sku", "left").where(F.col("wanted") > or_zero("available"))
-    return lookup(demands.select(*_DEMAND), scarce, "sku", how="left_semi")
-
-
-class _Lanes:
-    """Demands spread over lanes, ready to be served from `stock`."""
-
-    def __init__(self, demands: DataFrame, stock: DataFrame, whole_sales: bool):
-        spark = demands.sparkSession
-        self._whole_sales = whole_sales
-        # Sales that stay within a lane settle at once, so whole sales get no more lanes than needed.
-        fewest = 1 if whole_sales else shuffle_partitions(spark)
-        self._shared_lanes = max(ceil(demands.count() / task_rows(spark)), fewest)
-        self._groups = OrderedGroups(self._at_item(demands, F.col("item_no")), "sku", ["turn"])
-        self._demands = self._assign(demands.select(*_DEMAND))
-        self._shelves = self._shelve(stock, demands)
-        self._is_coupled = self._groups.is_sliced or (whole_sales and self._shared_lanes > 1)
-        if self._is_coupled:
-            self._demands, self._shelves = materialize(self._demands), materialize(self._shelves)
-
-    @staticmethod
-    def _at_item(demands: DataFrame, item_no: Column) -> DataFrame:
-        return demands.withColumn("turn", F.struct("seq", item_no.cast("bigint").alias("item_no")))
-
-    def _shared_lane(self) -> Column:
-        return F.pmod(F.xxhash64("sku"), F.lit(self._shared_lanes))
-
-    def _assign(self, demands: DataFrame) -> DataFrame:
-        """Add `slice`, `lane` and `atomic`.
-
-        A sale that a cut runs through gets slices of its own. No lane can undo such a sale, so it
-        is not `atomic`: its slices take as if it went through, and the forecast undoes it.
-        """
-        probes = {"at_start": F.lit(0), "at_item": F.col("item_no"), "at_end": F.lit(_LAST_ITEM)}
-        for name, item_no in probes.items():
-            demands = self._groups.with_slice(self._at_item(demands, item_no), name)
-        sliced = demands.withColumn("slice", F.col("at_start") + F.col("at_item") + F.col("at_end"))
-        own_lane = -1 - F.shiftrightunsigned(F.xxhash64("sku", "slice"), 1)
-        return sliced.select(
-            *_DEMAND,
-            "slice",
-            F.when(F.col("slice") > 0, own_lane).otherwise(self._shared_lane()).alias("lane"),
-            (F.lit(self._whole_sales) & (F.col("at_start") == F.col("at_end"))).alias("atomic"),
-        )
-
-    @staticmethod
-    def _shelve(stock: DataFrame, demands: DataFrame) -> DataFrame:
-        """For each wanted SKU, its total and the `ids` and `levels` of its non-empty rows."""
-        wanted = lookup(stock, demands.select("sku").distinct(), "product_sku", "sku", "left_semi")
-        in_stock = F.when(F.col("quantity") > 0, F.struct("id", "quantity"))
-        return (
-            wanted.groupBy(F.col("product_sku").alias("sku"))
-            .agg(
-                F.sort_array(F.collect_list(in_stock)).alias("rows"),
-                or_zero(F.sum("quantity")).alias("available"),
-            )
-            .selectExpr("sku", "rows.id AS ids", "rows.quantity AS levels", "available")
-        )
-
-    def serve(self) -> DataFrame:
-        """All demands with `available` and `stock_id`, after as many passes as it takes."""
-        blocked = self._demands.select("seq", "lane").limit(0)
-        forecast = self._forecast(blocked)
-        while True:
-            served = materialize(self._serve_once(blocked, forecast))
-            if not self._is_coupled:
-                return served
-            last_blocked, last_forecast = blocked, forecast
-            if self._whole_sales:
-                blocked = materialize(self._blocked(served))
-            forecast = self._forecast(blocked, served, forecast)
-            if same_rows(last_blocked, blocked) and (
-                forecast is None or same_rows(last_forecast, forecast)
-            ):
-                return served
-
-    def _marked(self, blocked: DataFrame) -> DataFrame:
-        marks = blocked.withColumn("blocked", F.lit(True))
-        slot = F.struct("seq", "lane").alias("slot")
-        marked = lookup(self._demands.select("*", slot), marks.select(slot, "blocked"), "slot")
-        return marked.withColumn("blocked", F.col("blocked").isNotNull()).drop("slot")
-
-    def _serve_once(self, blocked: DataFrame, forecast: DataFrame | None) -> DataFrame:
-        openings = self._shelves.withColumn("lane", self._shared_lane())
-        if forecast is not None:
-            openings = openings.unionByName(forecast.select(*openings.columns))
-        demands = self._marked(blocked)
-        lanes = demands.groupBy("lane").cogroup(openings.groupBy("lane"))
-        return lanes.applyInArrow(shelves.serve_lane, StructType([*demands.schema, *_VERDICT]))
-
-    @staticmethod
-    def _blocked(served: DataFrame) -> DataFrame:
-        """The lanes (`seq`, `lane`) that cannot see for themselves that a sale is refused."""
-        refusals = served.where(_is_short()).groupBy("seq").agg(
-            F.min("lane").alias("lowest"), F.max("lane").alias("highest")
-        )
-        parts = lookup(served.select("seq", "lane", "atomic"), refusals, "seq", how="inner")
-        elsewhere = (F.col("lowest") != F.col("lane")) | (F.col("highest") != F.col("lane"))
-        return parts.where(elsewhere | ~F.col("atomic")).select("seq", "lane").distinct()
-
-    def _forecast(
-        self, blocked: DataFrame, served: DataFrame | None = None, last: DataFrame | None = None
-    ) -> DataFrame | None:
-        """The opening stock of every slice, given what the `last` forecast led to being `served`.
-
-        A slice is summed into at most 31 size classes, so a SKU's task sees only summaries.
-        """
-        if not self._groups.is_sliced:
-            return None
-        takes = ~(F.col("atomic") & F.col("blocked"))
-        slices = (
-            self._marked(blocked)
-            .where(F.col("slice") > 0)
-            .groupBy(*_SLICE, F.length(F.bin("requested")))
-            .agg(
-                F.min(F.when(takes, F.col("requested"))).alias("smallest"),
-                F.sum(F.when(takes, F.col("requested"))).alias("units"),
-                F.max(F.when(~F.col("atomic") & F.col("blocked"), F.col("seq"))).alias("undone"),
-            )
-            .groupBy(*_SLICE)
-            .agg(
-                F.sort_array(
-                    F.collect_list(F.when(F.col("units") > 0, F.struct("smallest", "units")))
-                ).alias("wanted"),
-                F.max("undone").alias("undone_sale"),
-            )
-        )
-        if last is None:
-            unknown = F.lit(None).cast("int")
-            slices = slices.withColumns(dict.fromkeys(["last_levels", "last_wanted"], unknown))
-        else:
-            taken = (
-                served.where((F.col("slice") > 0) & F.col("stock_id").isNotNull())
-                .join(self._undone(served), ["seq", "lane"], "left_anti")
-                .groupBy(*_SLICE, "stock_id")
-                .agg(F.sum("requested").alias("units"))
-                .groupBy(*_SLICE)
-                .agg(F.collect_list(F.struct("stock_id", "units")).alias("taken"))
-            )
-            tried = last.selectExpr(*_SLICE, "levels AS last_levels", "wanted AS last_wanted")
-            slices = slices.join(tried, _SLICE).join(taken, _SLICE, "left")
-        by_sku = slices.join(self._shelves, "sku", "left").groupBy("sku")
-        schema = StructType([*slices.select(*_SLICE, "wanted").schema, *_SHELF])
-        return materialize(by_sku.applyInArrow(shelves.forecast_openings, schema))
-
-    @staticmethod
-    def _undone(served: DataFrame) -> DataFrame:
-        """The sales that a lane gave back."""
-        undone = served.where(F.col("atomic") & (F.col("blocked") | _is_short()))
-        return undone.select("seq", "lane").distinct()
+    wanted = demands.select("sku", F.col("requested").cast("bigint").alias("excess"))
+    held = stock.select("product_sku", -F.col("quantity").cast("bigint"))
+    balances = wanted.union(held).groupBy("sku").agg(F.sum("excess").alias("excess"))
+    scarce = balances.where(F.col("excess") > 0)
+    return materialize(lookup(demands.select(*DEMAND_COLUMNS), scarce, "sku", how="left_semi"))
 
 
 def allocate(demands: DataFrame, stock: DataFrame) -> DataFrame:
-    """Serve every demand on its own, adding `available`, `outcome` and `stock_id`."""
+    """Serve every demand on its own, in order, adding `available`, `outcome` and `stock_id`.
+
+    `demands` is read several times, so it should be materialized.
+    """
     outcome = (
-        F.when(_is_short(), "rejected")
+        F.when(is_short(), "rejected")
         .when(F.col("stock_id").isNull(), "unallocated")
         .otherwise("allocated")
     )
-    served = _Lanes(materialize(demands.select(*_DEMAND)), stock, whole_sales=False).serve()
-    return served.select(*_DEMAND, "available", outcome.alias("outcome"), "stock_id")
+    served = Lanes(demands, stock, whole_sales=False).serve()
+    return served.select(*DEMAND_COLUMNS, "available", outcome.alias("outcome"), "stock_id")
 
 
 def short_sales(demands: DataFrame, stock: DataFrame) -> DataFrame:
     """The `seq` of the sales that run short when served in order, each whole or not at all."""
-    served = _Lanes(materialize(_contested(demands, stock)), stock, whole_sales=True).serve()
-    return served.where(_is_short()).select("seq").distinct()
+    served = Lanes(_contested(demands, stock), stock, whole_sales=True).serve()
+    return served.where(is_short()).select("seq").distinct()
 
 
 def drop_until_stocked(demands: DataFrame, stock: DataFrame) -> DataFrame:
     """The sales dropped by allocating again and again without those that had a rejected item.
 
-    Returns `seq` and `dropped_in_round`. Unlike `short_sales`, a dropped sale is never taken back.
+    Returns `seq` and `dropped_in_round`. Unlike in `short_sales`, a sale can be dropped for stock
+    that went to a sale which is dropped too.
     """
-    dropped = []
-    while True:
-        served = allocate(_contested(demands, stock), stock)
-        short = served.where(_is_short()).select("seq").distinct()
-        dropped.append(short.withColumn("dropped_in_round", F.lit(len(dropped) + 1)))
+    dropped = [demands.select("seq", F.lit(0).alias("dropped_in_round")).limit(0)]
+    while not (demands := _contested(demands, stock)).isEmpty():
+        short = allocate(demands, stock).where(is_short()).select("seq")
         if short.isEmpty():
-            return union_all(dropped)
-        demands = lookup(served, short, "seq", how="left_anti")
+            break
+        dropped.append(short.distinct().withColumn("dropped_in_round", F.lit(len(dropped))))
+        demands = lookup(demands, dropped[-1], "seq", how="left_anti")
+    return union_all(dropped)
 
 
 def units_taken(movements: DataFrame, by: str) -> DataFrame:
@@ -250,14 +80,10 @@ def units_taken(movements: DataFrame, by: str) -> DataFrame:
     return allocated.groupBy(by).agg(F.sum("requested").alias("units_taken"))
 
 
-def reduced_stock(stock: DataFrame, movements: DataFrame) -> DataFrame:
-    """The stock rows less what was allocated from them."""
-    taken = units_taken(movements, "stock_id").withColumnRenamed("stock_id", "id")
-    left = (F.col("quantity") - or_zero("units_taken")).cast("int")
-    return stock.join(taken, "id", "left").withColumn("quantity", left).drop("units_taken")
-
-
 def changed_stock(stock: DataFrame, products: DataFrame, movements: DataFrame) -> DataFrame:
     """All stock rows of the SKUs that were taken from, reduced and revalued."""
+    taken = units_taken(movements, "stock_id").withColumnRenamed("stock_id", "id")
+    left = (F.col("quantity") - or_zero("units_taken")).cast("int")
+    reduced = stock.join(taken, "id", "left").withColumn("quantity", left).drop("units_taken")
     skus = movements.where(F.col("stock_id").isNotNull()).select(F.col("sku").alias("product_sku"))
-    return revalue_stock(reduced_stock(stock, movements), products, skus)
+    return revalue_stock(reduced, products, skus)

@@ -3,11 +3,12 @@
 A move is a delete at the old email and a create at the new one, and each half only happens if the
 other can. All moves are first assumed to happen. Every email is then traced on its own, the halves
 whose partner fails are switched off, and this repeats until nothing changes. A request depends on
-earlier ones only, so each pass settles at least the earliest open move, and the number of passes
-is the length of the longest chain of failures that cause one another.
+earlier ones only, so each pass settles at least the earliest open move.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.change_log import (
@@ -20,6 +21,7 @@ from tillbook.operators.change_log import (
     with_row_images,
     with_stored_head,
 )
+from tillbook.operators.components import chain_starts
 from tillbook.operators.entities import SUPPLIER, Applied
 from tillbook.operators.joins import lookup, same_rows
 from tillbook.operators.ordering import OrderedGroups
@@ -27,6 +29,9 @@ from tillbook.operators.validation import is_valid, is_verb
 from tillbook.session import materialize
 from tillbook.shop import Shop
 
+# A failure travels one move per pass. Every so often, whole chains are followed instead.
+_PASSES_PER_SHORTCUT = 4
+
 
 def _email_events(requests: DataFrame) -> DataFrame:
     """What each request does at each email. A move becomes a 'leave' and an 'arrive'."""
@@ -39,45 +44,55 @@ def _email_events(requests: DataFrame) -> DataFrame:
     return own.unionByName(arrivals)
 
 
+def _other_half(seq: str) -> Column:
+    """The half of the move `seq` that is not of this event's kind."""
+    verb = F.when(is_verb("leave"), "arrive").otherwise("leave")
+    return F.struct(F.col(seq).alias("seq"), verb.alias("verb"))
+
+
+def _fails() -> Column:
+    """Whether a 'leave' finds nobody to move, or an 'arrive' finds its email taken."""
+    return is_verb("arrive") == F.col("is_held")
+
+
+def _with_followers(stalled: DataFrame, halves: DataFrame) -> DataFrame:
+    """Also stall every move that only worked thanks to a stalled one, down to the chain's end."""
+    relying = halves.where(~_fails() & F.col("since").isNotNull())
+    chains = chain_starts(relying.select(_other_half("seq"), _other_half("since")))
+    return stalled.union(lookup(chains, stalled, "root", "half", "left_semi").select("node"))
+
+
 def _settle_moves(events: DataFrame) -> DataFrame:
-    """Trace all emails until the moves agree. Adds `held_since`: the `seq` that filled the email."""
+    """Trace all emails until the moves agree. `since` is the `seq` that last filled or freed one."""
     groups = OrderedGroups(events, "key", ["seq"])
-    active = F.col("stalled").isNull()
+    active = F.col("half").isNull()
     adds = F.col("verb").isin("create", "arrive") & active
     removes = F.col("verb").isin("delete", "leave") & active
-    stalled_partner = F.when(is_verb("leave") & ~F.col("is_held"), "arrive").when(
-        is_verb("arrive") & F.col("is_held"), "leave"
-    )
+    acted_at = F.when((adds & ~F.col("is_held")) | (removes & F.col("is_held")), F.col("seq"))
 
-    stalled = events.select("seq", "verb").limit(0)
-    while True:
-        marked = events.join(stalled.withColumn("stalled", F.lit(True)), ["seq", "verb"], "left")
-        traced = materialize(trace_keys(marked, groups, adds, removes))
-        previous, stalled = stalled, traced.select("seq", stalled_partner.alias("verb")).dropna()
-        if same_rows(previous, stalled):
-            filled_at = F.when(adds & ~F.col("is_held"), F.col("seq"))
-            return groups.look_back(traced, latest={"held_since": filled_at})
+    stalled = events.select(_other_half("seq").alias("half")).limit(0)
+    for passes in count(1):
+        marked = events.join(stalled, F.struct("seq", "verb") == F.col("half"), "left")
+        traced = trace_keys(marked, groups, adds, removes)
+        traced = materialize(groups.look_back(traced, latest={"since": acted_at}))
+        halves = traced.where(F.col("verb").isin("leave", "arrive"))
+        assumed, stalled = stalled, halves.where(_fails()).select(_other_half("seq").alias("half"))
+        if same_rows(assumed, stalled):
+            return traced
+        if passes % _PASSES_PER_SHORTCUT == 0:
+            stalled = _with_followers(stalled, halves)
 
 
 def _with_supplier_id(steps: DataFrame) -> DataFrame:
-    """Add the id of the supplier that each request meets, following its moves back to the start.
-
-    Every pass doubles the number of moves that a link skips.
-    """
+    """Add the id of the supplier that each request meets, following its moves back to the start."""
     own_id = F.coalesce("created.supplier_id", "stored.supplier_id")
-    fills_email = outcome_is("inserted") | (outcome_is("updated") & F.col("is_move"))
-    links = steps.where(fills_email).select("seq", own_id.alias("supplier_id"), "held_since")
-    while not links.where(F.col("supplier_id").isNull()).isEmpty():
-        earlier = links.toDF("held_since", "earlier_id", "earlier_since")
-        jumped = lookup(links, earlier, "held_since").select(
-            "seq",
-            F.coalesce("supplier_id", "earlier_id").alias("supplier_id"),
-            F.col("earlier_since").alias("held_since"),
-        )
-        links = materialize(jumped)
-    origins = links.select(F.col("seq").alias("held_since"), F.col("supplier_id").alias("moved_id"))
-    traced = lookup(steps, origins, "held_since")
-    return traced.withColumn("supplier_id", F.coalesce(own_id, "moved_id")).drop("moved_id")
+    origin = F.when(F.col("is_held") & own_id.isNull(), F.col("since"))
+    moves = steps.where(outcome_is("updated") & F.col("is_move") & origin.isNotNull())
+    starts = chain_starts(moves.select("seq", "since"))
+    traced = lookup(steps.withColumn("origin", origin), starts, "origin", "node")
+    ids = steps.select(F.col("seq").alias("origin"), own_id.alias("original_id"))
+    identified = lookup(traced.withColumn("origin", F.coalesce("root", "origin")), ids, "origin")
+    return identified.select(*steps.columns, F.coalesce(own_id, "original_id").alias("supplier_id"))
 
 
 def apply_supplier_log(requests: DataFrame, shop: Shop) -> Applied:
@@ -91,7 +106,7 @@ def apply_supplier_log(requests: DataFrame, shop: Shop) -> Applied:
     findings = traced.groupBy("seq").agg(
         *[
             F.max(F.when(~arrives, F.col(name))).alias(name)
-            for name in ("is_held", "position", "held_since")
+            for name in ("is_held", "position", "since")
         ],
         F.max(arrives).alias("is_move"),
         F.max(arrives & F.col("is_held")).alias("is_taken"),

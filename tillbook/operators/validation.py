@@ -1,4 +1,4 @@
-"""Request validation. Each function adds `errors`, the array of all rules that a request breaks.
+"""Request validation. Each function adds `errors`: all broken rules, separated by commas.
 
 In an update a null field is "not supplied" and passes. Deletes break no rule.
 """
@@ -6,12 +6,12 @@ In an update a null field is "not supplied" and passes. Deletes break no rule.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import is_blank, is_email, is_missing, names_where
+from tillbook.functions.text import empty_as_null, is_blank, is_email, is_missing, names_where
 from tillbook.operators.joins import lookup
 
 
 def is_valid() -> Column:
-    return F.size("errors") == 0
+    return F.col("errors") == ""
 
 
 def is_verb(verb: str) -> Column:
@@ -90,15 +90,12 @@ def validate_sales(requests: DataFrame) -> DataFrame:
                 "quantity_invalid": item["quantity"].isNull() | (item["quantity"] <= 0),
             }
         )
-        return F.transform(broken, lambda rule: F.concat_ws(":", rule, index.cast("string")))
+        return F.regexp_replace(empty_as_null(broken), r"\w+", F.format_string("$0:%d", index))
 
     request_errors = names_where(buyer_rules() | {"products_required": F.size(items) == 0})
-    errors = F.concat(request_errors, F.flatten(F.transform(items, item_errors)))
+    errors = F.concat_ws(",", empty_as_null(request_errors), F.transform(items, item_errors))
     return requests.withColumn("errors", errors)
 
 
 def verdicts(validated: DataFrame, *kept: str) -> DataFrame:
-    """Validated requests as a flat report, with `is_valid` and comma-separated `errors`."""
-    return validated.select(
-        *kept, is_valid().alias("is_valid"), F.array_join("errors", ",").alias("errors")
-    )
+    return validated.select(*kept, is_valid().alias("is_valid"), "errors")

@@ -31,7 +31,7 @@ def stage_outcomes(draft: Draft, entity: str, steps: DataFrame, key: Column) ->
         "verb",
         key.alias("request_key"),
         "outcome",
-        F.array_join("errors", ",").alias("errors"),
+        "errors",
         F.when(~F.col("outcome").isin(*_ACCEPTED), F.to_json(body)).alias("refused_request"),
     )
     return draft.append(REQUEST_OUTCOMES, outcomes)

@@ -71,7 +71,7 @@ def stage_allocation(draft: Draft, request_log: DataFrame) -> DataFrame:
     """Take the log's new demands from stock, each on its own, and return their outcomes."""
     shop = draft.base.shop
     requests = requests_for(unhandled(request_log, draft.base, DEMAND_OUTCOMES), "sale", "create")
-    movements = stock.allocate(demands_of(requests), shop.stock)
+    movements = stock.allocate(materialize(demands_of(requests)), shop.stock)
     draft.append(DEMAND_OUTCOMES, movements)
     draft.upsert("shop_product_supplier", stock.changed_stock(shop.stock, shop.product, movements), "id")
     return movements

@@ -1,4 +1,4 @@
-"""Keeping sale lines and totals current from a feed of line changes."""
+"""Keeping derived values current: sale lines, sale totals and the value of inventory."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +44,12 @@ def stage_sale_totals(draft: Draft, changes: DataFrame) -> Draft:
     sales = materialize(derived.retotal_sales(shop.sale, lines, materialize(touched.union(bereft))))
     draft.upsert("shop_sale", sales.drop("line_count"), "transaction_id")
     return draft.upsert(TOUCHED_SALES, sales.select("transaction_id", "line_count"), "transaction_id")
+
+
+def stage_revaluation(draft: Draft, skus: DataFrame | None = None) -> Draft:
+    """Value all stock rows, or those of the `product_sku` values in `skus`, at current prices."""
+    shop = draft.base.shop
+    revalued = derived.revalue_stock(shop.stock, shop.product, skus)
+    if skus is None:
+        return draft.replace("shop_product_supplier", revalued)
+    return draft.upsert("shop_product_supplier", revalued, "id")

@@ -1,9 +1,12 @@
 """What most queries start from."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.ledger import usable_rows
 from tillbook.operators.requests import requests_for
+from tillbook.schemas import SHOP_TABLES
 from tillbook.session import scratch_folder
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_table
@@ -32,7 +35,7 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def store_over(spark: SparkSession, data_dir: str, *tables: str) -> Store:
+def store_over(spark: SparkSession, data_dir: str, tables: Iterable[str] = SHOP_TABLES) -> Store:
     """A new store that starts with these shop tables of the data folder."""
     store = new_store(spark)
     store.adopt(data_dir, tables)

@@ -9,16 +9,14 @@ from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Entity
 from tillbook.operators.joins import lookup
 from tillbook.plans import changes
 from tillbook.queries._inputs import request_log, store_over
-from tillbook.schemas import SHOP_TABLES
 from tillbook.shop import Shop
-from tillbook.sources.store import Snapshot
-from tillbook.sources.tables import read_table
+from tillbook.sources.store import Snapshot, read_shop
 
 
 def _in_order(
     spark: SparkSession, data_dir: str, *entities: Entity
 ) -> tuple[list[DataFrame], Snapshot]:
-    draft = store_over(spark, data_dir, *SHOP_TABLES).begin()
+    draft = store_over(spark, data_dir).begin()
     steps = changes.stage_change_log(draft, request_log(spark, data_dir), entities)
     return steps, draft.publish()
 
@@ -38,14 +36,15 @@ def _audited(spark: SparkSession, data_dir: str, action: str, *details: Column |
 
 
 def _in_bulk(spark: SparkSession, data_dir: str, entity: Entity, verb: str) -> tuple[DataFrame, Shop]:
-    draft = store_over(spark, data_dir, *SHOP_TABLES).begin()
+    draft = store_over(spark, data_dir).begin()
     steps = changes.stage_bulk_change(draft, request_log(spark, data_dir), entity, verb)
     return steps, draft.publish().shop
 
 
 def _after_inserts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     _, shop = _in_bulk(spark, data_dir, entity, "create")
-    known = read_table(spark, data_dir, entity.table).select(entity.id_column, F.lit(True).alias("old"))
+    before = read_shop(spark, data_dir)[entity.table]
+    known = before.select(entity.id_column, F.lit(True).alias("old"))
     marked = shop[entity.table].join(known, entity.id_column, "left")
     return marked.select(*entity.columns, F.col("old").isNull().alias("is_new"))
 

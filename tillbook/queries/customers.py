@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import duplicates, reports, segments
 from tillbook.queries._inputs import stored
 from tillbook.session import materialize
-from tillbook.sources.tables import read_shop
+from tillbook.sources.store import read_shop
 
 
 def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from tillbook.plans import collections
 from tillbook.queries._inputs import new_store, stored
 from tillbook.session import materialize, scratch_folder
 from tillbook.sources import json_lines
-from tillbook.sources.store import Store
-from tillbook.sources.tables import read_shop
+from tillbook.sources.store import Store, read_shop
 from tillbook.sources.text_files import landed_lines
 
 

@@ -8,10 +8,10 @@ from tillbook.operators.documents import HISTORIES
 from tillbook.operators.nesting import unnest
 from tillbook.plans import collections
 from tillbook.queries._inputs import new_store, requests, store_over, stored, usable_ledger
-from tillbook.schemas import MONEY, SHOP_TABLES
+from tillbook.schemas import MONEY
 from tillbook.session import materialize
 from tillbook.sources.json_lines import readable_documents
-from tillbook.sources.tables import read_shop
+from tillbook.sources.store import read_shop
 from tillbook.sources.text_files import landed_lines
 
 
@@ -63,7 +63,7 @@ def customer_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored histories of everyone who ordered, and describe the whole collection."""
-    store = store_over(spark, data_dir, *SHOP_TABLES)
+    store = store_over(spark, data_dir)
     lines = landed_lines(spark, data_dir, "histories")
     before = collections.stage_import(store.begin(), HISTORIES, lines).publish().read(HISTORIES.table)
     buyers = requests(spark, data_dir, "sale", "create")

@@ -12,7 +12,8 @@ from tillbook.plans.loading import MALFORMED_RECORDS, UNUSABLE_ROWS
 from tillbook.queries._inputs import raw_ledger, stored, usable_ledger
 from tillbook.session import concurrently, materialize
 from tillbook.sources import csv_ledger
-from tillbook.sources.tables import empty_shop, read_shop
+from tillbook.sources.store import read_shop
+from tillbook.sources.tables import empty_shop
 from tillbook.sources.text_files import landed_lines
 
 # The entities of `normalize.resolve_keys`, in its order, with their key and id columns.
@@ -48,7 +49,8 @@ def csv_ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger trimmed and typed, with the unreadable rows marked."""
+    """The ledger trimmed and typed, with the unreadable rows marked and also set aside."""
+    ledger_unusable_rows(spark, data_dir)
     return ledger.type_ledger(raw_ledger(spark, data_dir))
 
 
@@ -74,9 +76,8 @@ def address_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored or new id of every category, city, supplier and customer in the ledger."""
-    resolved = normalize.resolve_keys(
-        materialize(usable_ledger(spark, data_dir)), read_shop(spark, data_dir)
-    )
+    rows = materialize(usable_ledger(spark, data_dir))
+    resolved = normalize.resolve_keys(rows, read_shop(spark, data_dir))
     return union_all(
         rows.select(
             F.lit(entity).alias("entity"),

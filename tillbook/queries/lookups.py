@@ -6,7 +6,7 @@ from tillbook.operators import lookups
 from tillbook.operators.documents import HISTORIES, SUPPLIERS, Collection, first_summaries
 from tillbook.queries._inputs import requests
 from tillbook.sources.json_lines import readable_documents
-from tillbook.sources.tables import read_shop
+from tillbook.sources.store import read_shop
 from tillbook.sources.text_files import landed_lines
 
 

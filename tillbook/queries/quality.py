@@ -8,7 +8,7 @@ from tillbook.operators.documents import HISTORIES, SUPPLIERS, Collection, with_
 from tillbook.operators.joins import union_all
 from tillbook.queries._inputs import requests
 from tillbook.sources.json_lines import parse_lines, readable_documents
-from tillbook.sources.tables import read_shop
+from tillbook.sources.store import read_shop
 from tillbook.sources.text_files import landed_lines
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import reports
 from tillbook.sources.catalog import register_reports
-from tillbook.sources.tables import read_shop
+from tillbook.sources.store import read_shop
 
 # Each SQL report that takes no argument, with the money column that sums it up.
 _REPORT_MEASURES = {

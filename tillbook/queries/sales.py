@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import derived, sales, stock
+from tillbook.operators import sales, stock
 from tillbook.operators.requests import demands_of
 from tillbook.plans import selling, upkeep
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
-from tillbook.queries._inputs import TILL_TABLES, request_log, requests, store_over, stored
-from tillbook.schemas import SHOP_TABLES, WIDE_MONEY
-from tillbook.sources.tables import read_shop, read_table
+from tillbook.queries._inputs import TILL_TABLES, request_log, requests, store_over
+from tillbook.schemas import WIDE_MONEY
+from tillbook.sources.store import read_shop
+from tillbook.sources.tables import read_table
 
 _PRICED = ("customer_id", "sale_date", "items_count", "total")
 
@@ -29,7 +30,7 @@ def check_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve requested items in order of arrival, each on its own, and store what stock remains."""
-    draft = store_over(spark, data_dir, "shop_product_supplier").begin()
+    draft = store_over(spark, data_dir, ["shop_product_supplier"]).begin()
     movements = selling.stage_allocation(draft, request_log(spark, data_dir))
     draft.publish()
     return movements
@@ -37,7 +38,7 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record sale requests in order, each whole or not at all, and refresh the buyers' histories."""
-    store, log = store_over(spark, data_dir, *SHOP_TABLES), request_log(spark, data_dir)
+    store, log = store_over(spark, data_dir), request_log(spark, data_dir)
     draft = store.begin()
     steps = selling.stage_sales(draft, log)
     draft.publish()
@@ -48,7 +49,7 @@ def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_sales_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a batch of sales by dropping those that run short until none does."""
-    draft = store_over(spark, data_dir, *TILL_TABLES).begin()
+    draft = store_over(spark, data_dir, TILL_TABLES).begin()
     steps = selling.stage_sales(draft, request_log(spark, data_dir), stock.drop_until_stocked)
     draft.publish()
     candidates = steps.where(F.col("outcome").isin("inserted", "insufficient_stock"))
@@ -57,7 +58,7 @@ def record_sales_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record one sale per email from the cart lines, and give each line its sale's outcome."""
-    draft = store_over(spark, data_dir, *TILL_TABLES).begin()
+    draft = store_over(spark, data_dir, TILL_TABLES).begin()
     lines = selling.stage_checkout(draft, request_log(spark, data_dir))
     draft.publish()
     ordered = lines.where(F.col("item_no").isNotNull()).withColumns(sales.only_if("inserted", "total"))
@@ -68,7 +69,7 @@ def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the whole shop up to date from the request log, and give each request's outcome."""
-    store, log = store_over(spark, data_dir, *SHOP_TABLES), request_log(spark, data_dir)
+    store, log = store_over(spark, data_dir), request_log(spark, data_dir)
     draft = store.begin()
     booked = selling.stage_replay(draft, log).booking.steps
     outcomes = draft.publish().read(REQUEST_OUTCOMES)
@@ -79,7 +80,7 @@ def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines after a feed of inserts, updates and deletes."""
-    draft = store_over(spark, data_dir, "shop_sale_product").begin()
+    draft = store_over(spark, data_dir).begin()
     upkeep.stage_line_changes(draft, read_table(spark, data_dir, "line_changes"))
     merged = draft.publish()
     return merged.shop.line.join(merged.read(upkeep.LINE_VERSIONS), "line_id", "left")
@@ -87,7 +88,7 @@ def merge_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recompute_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's total before and after a feed of line changes."""
-    draft = store_over(spark, data_dir, "shop_sale", "shop_sale_product").begin()
+    draft = store_over(spark, data_dir).begin()
     after = upkeep.stage_sale_totals(draft, read_table(spark, data_dir, "line_changes")).publish()
     old = draft.base.shop.sale.selectExpr("transaction_id", "total AS old_total")
     return (
@@ -104,9 +105,9 @@ def recompute_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revalue_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revalue all stock rows at current prices, and show which values were out of date."""
-    shop = read_shop(spark, data_dir)
-    remembered = shop.stock.withColumn("old_value", F.col("total_line_value"))
-    revalued = stored("shop_product_supplier", derived.revalue_stock(remembered, shop.product))
+    draft = store_over(spark, data_dir).begin()
+    old = draft.base.shop.stock.selectExpr("id", "total_line_value AS old_value")
+    revalued = upkeep.stage_revaluation(draft).publish().shop.stock.join(old, "id")
     return revalued.select(
         "id",
         "product_sku",

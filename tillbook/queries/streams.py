@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a stored input in several deliveries with a restart in between."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from tillbook.streaming import jobs
 from tillbook.streaming.feeds import StreamJob, backfill
 
 
-def _on_requests(spark: SparkSession, data_dir: str, job: StreamJob, *tables: str) -> Snapshot:
-    store = store_over(spark, data_dir, *tables)
+def _on_requests(
+    spark: SparkSession, data_dir: str, job: StreamJob, tables: Iterable[str] = SHOP_TABLES
+) -> Snapshot:
+    store = store_over(spark, data_dir, tables)
     return backfill(job, request_log(spark, data_dir), store, F.col("seq"))
 
 
@@ -42,7 +46,7 @@ def stream_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals current as line changes arrive by clock time, and list the touched sales."""
-    store = store_over(spark, data_dir, "shop_sale", "shop_sale_product")
+    store = store_over(spark, data_dir)
     changes = read_table(spark, data_dir, "line_changes")
     clock = F.unix_micros(F.col("changed_at").cast("timestamp"))
     result = backfill(jobs.keep_sale_totals, changes, store, clock)
@@ -52,7 +56,7 @@ def stream_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve streaming demand from the running stock, and list the stock rows at the end."""
-    result = _on_requests(spark, data_dir, jobs.keep_stock, "shop_product", "shop_product_supplier")
+    result = _on_requests(spark, data_dir, jobs.keep_stock)
     taken = stock.units_taken(result.read(DEMAND_OUTCOMES), "stock_id")
     return result.shop.stock.join(taken, F.col("id") == F.col("stock_id"), "left").select(
         "id",
@@ -66,7 +70,7 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record sales as their requests arrive, and list the lines written."""
-    result = _on_requests(spark, data_dir, jobs.record_sales, *TILL_TABLES)
+    result = _on_requests(spark, data_dir, jobs.record_sales, TILL_TABLES)
     lines = result.shop.line.join(result.read(SALE_MOVEMENTS), "line_id")
     return lookup(lines, result.shop.sale, "sale", "transaction_id").select(
         "seq",
@@ -82,7 +86,7 @@ def stream_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the products current from streaming requests, and list them with their last change."""
-    result = _on_requests(spark, data_dir, jobs.keep_products, *SHOP_TABLES)
+    result = _on_requests(spark, data_dir, jobs.keep_products)
     written = result.read(REQUEST_OUTCOMES).where(outcome_is("inserted", "updated"))
     last = written.groupBy(F.col("request_key").alias("product_sku")).agg(
         F.max("seq").alias("last_seq")
@@ -92,7 +96,7 @@ def stream_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_history_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh histories as sales arrive in no particular order, and describe each at the end."""
-    store = store_over(spark, data_dir, *SHOP_TABLES.keys() - {"shop_sale"})
+    store = store_over(spark, data_dir, SHOP_TABLES.keys() - {"shop_sale"})
     sales = read_table(spark, data_dir, "shop_sale")
     result = backfill(jobs.keep_histories, sales, store, F.hash("transaction_id"))
     return histories.summaries(result.read(HISTORIES.table)).selectExpr(

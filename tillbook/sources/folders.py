@@ -13,6 +13,9 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._to_path(self.path))
 

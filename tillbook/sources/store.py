@@ -88,8 +88,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self._manifests = Folder(spark, f"{root}/manifests")
+        self.root = Folder(spark, root).absolute_path()
+        self._manifests = Folder(spark, f"{self.root}/manifests")
 
     def snapshot(self) -> Snapshot:
         """The newest version; version 0, without tables, if nothing is published yet."""
@@ -120,12 +120,10 @@ class Store:
         self._manifests.create_text(f"{snapshot.version}.json", manifest)
         return snapshot
 
-    def adopt(self, data_dir: str, tables: Iterable[str] = SHOP_TABLES) -> Snapshot:
-        """Publish a data folder's shop tables where they lie, without copying or changing them."""
-        layers = {
-            name: [Layer(table_path(data_dir, name), SHOP_TABLES[name].jsonValue())]
-            for name in tables
-        }
+    def adopt(self, folder: str, tables: Iterable[str] = SHOP_TABLES) -> Snapshot:
+        """Publish shop tables of a data folder or another store in place, without copying them."""
+        source = snapshot_of(self.spark, folder)
+        layers = {name: source.layers[name] for name in tables if source.has(name)}
         return self.publish(self.snapshot(), layers, {})
 
 
@@ -191,3 +189,21 @@ class Draft:
 
 def _write(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
+
+
+def snapshot_of(spark: SparkSession, folder: str) -> Snapshot:
+    """The newest version of the store in `folder`, or else the shop tables of a data folder."""
+    store = Store(spark, folder)
+    snapshot = store.snapshot()
+    if snapshot.version:
+        return snapshot
+    layers = {
+        name: [Layer(table_path(store.root, name), schema.jsonValue())]
+        for name, schema in SHOP_TABLES.items()
+    }
+    return Snapshot(spark, 0, layers, {})
+
+
+def read_shop(spark: SparkSession, folder: str) -> Shop:
+    """The shop tables of a data folder or a store."""
+    return snapshot_of(spark, folder).shop
