@@ -10,6 +10,10 @@ from tillbook.sources.store import Store
 pytest.register_assert_rewrite("tests.laws")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--seed", type=int, default=1, help="seed of the made-up dirty data")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -37,8 +41,9 @@ def sample_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def dirty_folder(tmp_path_factory) -> str:
-    return write_folder(tmp_path_factory.mktemp("dirty"), Maker(seed=1).tables())
+def dirty_folder(pytestconfig, tmp_path_factory) -> str:
+    tables = Maker(pytestconfig.getoption("seed", 1)).tables()
+    return write_folder(tmp_path_factory.mktemp("dirty"), tables)
 
 
 @pytest.fixture

@@ -18,16 +18,16 @@ from tillbook.schemas import LEDGER_FIELDS, TABLES
 
 BIG = 2**40
 EMAILS = [f"buyer{n}@made-up.example" for n in range(9)] + ["BUYER1@made-up.example", "É@x.y"]
-BAD_EMAILS = ["", " ", " \t", "a@b", "a@.b", "a@b.", "a@b@c.d", "a b@c.d", "a@b.c\n", None]
+BAD_EMAILS = ["", " ", "\u00a0\t", "a@b", "a@.b", "a@b.", "a@b@c.d", "a b@c.d", "a@b.c\n", None]
 SUPPLIERS = [f"depot{n}@made-up.example" for n in range(9)] + ["DEPOT1@made-up.example"]
-SKUS = [f"SKU-{n}" for n in range(10)] + ["sku-1", "\U0001f33f", "￮", "", "L" * 31]
-NAMES = ["Ada", "Bo", 'Panel 7"', "a, b", "O'Neil\\", "é", "", " ", "x\ny", "N" * 101, None]
+SKUS = [f"SKU-{n}" for n in range(10)] + ["sku-1", "\U0001f33f", "\uffee", "", "L" * 31]
+NAMES = ["Ada", "Bo", 'Panel 7"', "a, b", "O'Neil\\", "e\u0301", "", " \xa0", "x\ny", "N" * 101, None]
 PHONES = ["0123", "0124", "555", "556", "557", "000", "", "1" * 16, None]
-ADDRESSES = ["Road 1 Lima", "Av 9 Santa Marta", "Quito", "lane 2 lima ", "a b", "", None]
+ADDRESSES = ["Road 1 Lima", "Av 9 Santa Marta", "Quito", "lane 2 lima ", "a\u00a0b", "", None]
 SALES = [f"T{n}" for n in range(24)] + ["t1", ""]
 AMOUNTS = ["0", "0.125", "-0.004", "-8", "12.5", "1234567.495", "10000000", "999999999999.999"]
 NUMBER_CELLS = ["2.9", "3 pcs", "-1", "+4", "1.20E+06", "12,50", ".5", "5.", "1e", "0.0005", " 7\t"]
-BAD_NUMBER_CELLS = ["$5", "n/a", "", None, "1e15", "99999999999999999", "٣", "-"]
+BAD_NUMBER_CELLS = ["$5", "n/a", "", None, "1e15", "99999999999999999", "\u0663", "-"]
 DATE_CELLS = ["2025-01-05", "2025-01-06", " 2024-02-29\t", "2023-12-31", "1582-10-10"]
 BAD_DATE_CELLS = ["2025-02-29", "2025-1-5", "05/01/2025", "0000-01-01", "2025-01-05\n", "", None]
 INSTANTS = [f"2024-05-0{n}T07:08:09.123Z" for n in range(1, 5)]

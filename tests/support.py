@@ -2,12 +2,17 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.queries import sql
 from tillbook.schemas import TABLES
+from tillbook.sources.store import Store
 
 # Columns that hold JSON text, whose spelling is free.
 JSON_COLUMNS = ("changes", "body", "payload")
@@ -26,13 +31,44 @@ def run_statement(folder: str, name: str) -> list[dict]:
     return run_sql(folder, sql.statement(name))
 
 
-def dicts(frame: DataFrame) -> list[dict]:
-    return [row.asDict(recursive=True) for row in frame.collect()]
+def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
+    """An input or shop table from tuples, or from dicts that may leave columns out."""
+    names = TABLES[name].fieldNames()
+    full = [[row.get(column) for column in names] if isinstance(row, dict) else row for row in rows]
+    return frame(spark, TABLES[name], full)
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFrame:
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(struct.fieldNames(), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def request_log(spark: SparkSession, requests: list[tuple[str, str, dict]]) -> DataFrame:
+    """A log from (entity, verb, fields). `seq` counts from 1 unless the fields give one."""
+    envelope = {"received_at": datetime(2025, 4, 1)}
+    rows = [
+        envelope | {"seq": seq, "entity": entity, "verb": verb} | fields
+        for seq, (entity, verb, fields) in enumerate(requests, 1)
+    ]
+    return table(spark, "api_requests", rows)
+
+
+def fill(store: Store, **tables: list) -> Store:
+    draft = store.begin()
+    for name, rows in tables.items():
+        draft.replace(name, table(store.spark, name, rows))
+    draft.publish()
+    return store
+
+
+def dicts(result: DataFrame) -> list[dict]:
+    return [row.asDict(recursive=True) for row in result.collect()]
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
-    chosen = frame.select(*columns) if columns else frame
+    chosen = result.select(*columns) if columns else result
     rows = [tuple(row) for row in chosen.collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

@@ -1,16 +1,39 @@
-"""The command line: load a ledger, apply a request log, or run a ready-made query."""
+"""The command line: loads, request logs, streams and upkeep on a store, and ready-made queries."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from tillbook.plans import loading, selling
+from pyspark.sql import DataFrame
+
+from tillbook.plans import collections, loading, selling, upkeep
 from tillbook.queries.directory import all_queries
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
 from tillbook.sources.json_lines import export_json
-from tillbook.sources.store import Store
+from tillbook.sources.store import Snapshot, Store
+from tillbook.streaming import feeds, jobs
+
+# Each streaming job with the input whose schema its arriving files have.
+_STREAMS = {
+    "ledger": (jobs.load_ledger, "ledger_rows"),
+    "sales": (jobs.record_sales, "api_requests"),
+    "stock": (jobs.keep_stock, "api_requests"),
+    "products": (jobs.keep_products, "api_requests"),
+    "sale-totals": (jobs.keep_sale_totals, "line_changes"),
+    "histories": (jobs.keep_histories, "shop_sale"),
+}
+_UPKEEP = {"histories": collections.stage_history_sync, "inventory": upkeep.stage_revaluation}
+
+
+def _store(args: argparse.Namespace) -> Store:
+    return Store(build_session(args.master), args.store)
+
+
+def _published(snapshot: Snapshot) -> int:
+    print(f"the store is at version {snapshot.version}")
+    return 0
 
 
 def _migrate(args: argparse.Namespace) -> int:
@@ -20,22 +43,34 @@ def _migrate(args: argparse.Namespace) -> int:
 
 
 def _adopt(args: argparse.Namespace) -> int:
-    snapshot = Store(build_session(args.master), args.store).adopt(args.data)
-    print(f"published version {snapshot.version} of {args.store}")
-    return 0
+    return _published(_store(args).adopt(args.data))
 
 
 def _replay(args: argparse.Namespace) -> int:
-    spark = build_session(args.master)
-    store = Store(spark, args.store)
-    request_log = spark.read.schema(TABLES["api_requests"]).parquet(args.requests)
+    store = _store(args)
+    request_log = store.spark.read.schema(TABLES["api_requests"]).parquet(args.requests)
     draft = store.begin()
     selling.stage_replay(draft, request_log)
-    print(f"published version {draft.publish().version} of {args.store}")
+    _published(draft.publish())
     return 0 if selling.refresh_buyer_histories(store, request_log) else 1
 
 
-def _deliver(rows, output: str | None) -> int:
+def _stream(args: argparse.Namespace) -> int:
+    store, (job, source) = _store(args), _STREAMS[args.job]
+    arriving = feeds.read_inbox(store.spark, args.inbox, TABLES[source])
+    writer = job(arriving, store, f"{store.root}/checkpoints/{args.job}")
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        feeds.catch_up(writer)
+    return _published(store.snapshot())
+
+
+def _refresh(args: argparse.Namespace) -> int:
+    return _published(_UPKEEP[args.what](_store(args).begin()).publish())
+
+
+def _deliver(rows: DataFrame, output: str | None) -> int:
     if output:
         export_json(rows, output)
     else:
@@ -44,7 +79,7 @@ def _deliver(rows, output: str | None) -> int:
 
 
 def _table(args: argparse.Namespace) -> int:
-    snapshot = Store(build_session(args.master), args.store).snapshot()
+    snapshot = _store(args).snapshot()
     if not snapshot.has(args.name):
         print(f"no such table; the store holds: {', '.join(sorted(snapshot.layers))}")
         return 1
@@ -84,6 +119,16 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("requests", help="the request log, as Parquet")
     replay.add_argument("store")
 
+    stream = command("stream", _stream, "handle the Parquet files that have arrived in a folder")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("inbox")
+    stream.add_argument("store")
+    stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
+
+    refresh = command("refresh", _refresh, "rebuild all histories, or revalue all inventory")
+    refresh.add_argument("what", choices=_UPKEEP)
+    refresh.add_argument("store")
+
     table = command("table", _table, "show or export a table of a store")
     table.add_argument("name")
     table.add_argument("store")

@@ -79,6 +79,6 @@ def delete(entity: Entity, deletes: DataFrame, shop: Shop) -> Applied:
 
     The steps show that row as `before`, and what points at it as `usage`.
     """
-    steps = materialize(ChangeLog(entity, deletes, shop).judge().withColumnRenamed("stored", "before"))
+    steps = ChangeLog(entity, deletes, shop).judge().withColumnRenamed("stored", "before")
     removed = steps.where(outcome_is("deleted")).select(f"before.{entity.id_column}")
     return Applied(steps, shop[entity.table].limit(0), removed)

@@ -182,7 +182,7 @@ class ChangeLog:
             .when(blocked | (F.col("position") == F.col("in_use_at")), "referenced")
             .otherwise("deleted")
         )
-        return with_stored_head(traced.withColumn("outcome", outcome), self._holders)
+        return materialize(with_stored_head(traced.withColumn("outcome", outcome), self._holders))
 
     def steps(self, judged: DataFrame) -> DataFrame:
         """Judged events with the row `before` and `after` each."""

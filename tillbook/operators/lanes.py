@@ -69,7 +69,7 @@ def _shelve(stock: DataFrame, demands: DataFrame) -> DataFrame:
         reachable &= F.col("place") <= F.col("demands")
     listed = F.sort_array(F.collect_list(F.when(reachable, F.struct("id", "quantity"))))
     return (
-        rows.groupBy("sku")
+        rows.groupBy(F.col("product_sku").alias("sku"))
         .agg(listed.alias("rows"), or_zero(F.sum("quantity")).alias("available"))
         .selectExpr("sku", "rows.id AS ids", "rows.quantity AS levels", "available")
     )

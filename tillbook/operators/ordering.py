@@ -77,12 +77,14 @@ class OrderedGroups:
         spark = rows.sparkSession
         # Drawing by the tie-breaker alone lets the filter sink below joins, down to its scan.
         ticket = F.pmod(F.xxhash64(self._order[-1]), F.lit(_DRAW_RANGE))
-        drawn = (
-            rows.select(self.key, self._place.alias("place"), ticket.alias("ticket"))
-            .where(F.col("ticket") < _DRAW_RANGE * _DRAWS_PER_SLICE // task_rows(spark))
-            .orderBy("ticket")
-            .limit(self._max_cuts * _DRAWS_PER_SLICE)
-        )
+        ceiling = _DRAW_RANGE * _DRAWS_PER_SLICE // max(task_rows(spark), _DRAWS_PER_SLICE)
+        tickets = rows.select(self.key, self._place.alias("place"), ticket.alias("ticket"))
+        winners = tickets.where(F.col("ticket") < ceiling).count()
+        if winners < _DRAWS_PER_SLICE:
+            return None
+        most = self._max_cuts * _DRAWS_PER_SLICE
+        thinned = tickets.where(F.col("ticket") < ceiling * most // max(winners, most))
+        drawn = thinned.orderBy("ticket").limit(most)
         spaced = F.filter(
             F.sort_array(F.collect_list("place")),
             lambda _, index: (index + 1) % _DRAWS_PER_SLICE == 0,

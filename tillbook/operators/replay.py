@@ -55,7 +55,7 @@ def _settle(customers: ChangeLog, demands: DataFrame, shop: Shop) -> tuple[DataF
     """The judged customer events and the sales short of stock, once the two agree."""
 
     def judge(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-        judged = materialize(customers.judge(_deletes_after(customers, purchases)))
+        judged = customers.judge(_deletes_after(customers, purchases))
         return judged, judged.where(is_verb("read") & ~F.col("is_held")).select("seq")
 
     _, strangers = judge(demands)

@@ -53,6 +53,10 @@ def stage_full_load(
     return draft.replace(UNUSABLE_ROWS, unusable_rows(raw_ledger))
 
 
+def _quarantine(draft: Draft, table: str, rows: DataFrame, skip_known: bool) -> None:
+    draft.append(table, rows.subtract(draft.base.read(table, rows.schema)) if skip_known else rows)
+
+
 def stage_merge(draft: Draft, raw_ledger: DataFrame, skip_known_sales: bool = False) -> Draft:
     """Add the ledger's unseen entities and all its lines, and refresh totals and values.
 
@@ -61,11 +65,9 @@ def stage_merge(draft: Draft, raw_ledger: DataFrame, skip_known_sales: bool = Fa
     """
     shop = draft.base.shop
     ledger = usable_rows(raw_ledger)
-    unusable = unusable_rows(raw_ledger)
     if skip_known_sales:
         ledger = lookup(ledger, shop.sale, "transaction_id", how="left_anti")
-        unusable = unusable.subtract(draft.base.read(UNUSABLE_ROWS, unusable.schema))
-    draft.append(UNUSABLE_ROWS, unusable)
+    _quarantine(draft, UNUSABLE_ROWS, unusable_rows(raw_ledger), skip_known_sales)
     ledger = materialize(ledger)
     if ledger.isEmpty():
         return draft
@@ -86,8 +88,9 @@ def load_csv(store: Store, lines: DataFrame, mode: str = "full") -> Snapshot:
     if mode == "full":
         stage_full_load(draft, records).replace(MALFORMED_RECORDS, malformed_records(lines))
     else:
-        stage_merge(draft, records, skip_known_sales=mode == "new-sales")
-        draft.append(MALFORMED_RECORDS, malformed_records(lines))
+        repeatable = mode == "new-sales"
+        stage_merge(draft, records, repeatable)
+        _quarantine(draft, MALFORMED_RECORDS, malformed_records(lines), repeatable)
     return draft.publish()
 
 

@@ -15,14 +15,16 @@ _REPORT_MEASURES = {
     "sp_get_suppliers_inventory_summary()": "total_inventory_value",
 }
 
+# One call per category name. Spark turns the lateral calls into one aggregate and one join.
 _CATEGORY_FIGURES = """
-    SELECT 'sp_get_products_revenue_by_category' AS object_name, argument,
-           count(product_sku) AS row_count, coalesce(sum(total_revenue), 0) AS money_sum
+    SELECT 'sp_get_products_revenue_by_category' AS object_name, argument, row_count, money_sum
     FROM (
         SELECT DISTINCT category_name AS argument FROM {categories} WHERE category_name IS NOT NULL
     )
-    LEFT JOIN LATERAL sp_get_products_revenue_by_category(argument)
-    GROUP BY argument"""
+    LEFT JOIN LATERAL (
+        SELECT count(*) AS row_count, coalesce(sum(total_revenue), 0) AS money_sum
+        FROM sp_get_products_revenue_by_category(argument)
+    )"""
 
 
 def suppliers_ranked(spark: SparkSession, data_dir: str) -> DataFrame:

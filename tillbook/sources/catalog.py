@@ -90,7 +90,10 @@ def register_reports(spark: SparkSession, shop: Shop) -> None:
 
 
 class Warehouse:
-    """A catalog database with the eight tables, stored as Parquet under `location`."""
+    """A catalog database with the eight tables, stored as Parquet under `location`.
+
+    Spark only calls table functions of the current database, so `USE` this one first.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
         if not database.isidentifier():
