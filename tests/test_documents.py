@@ -22,9 +22,8 @@ def json_lines(spark, *values):
 def test_a_long_document_continues_in_bounded_parts(cramped):
     headers = frame(cramped, "key string", [("long",), ("empty",)])
     items = frame(cramped, "key string, item_no long", [("long", n) for n in range(40, 0, -1)])
-    nested = nest(headers, items, "key", -F.col("item_no"), "items")
-    sizes = tuples(nested.withColumn("items", F.size("items")))
-    assert sizes == [("empty", 0, 0), ("long", 0, 16), ("long", 16, 16), ("long", 32, 8)]
+    nested = nest(headers, items, "key", ["item_no"], -F.col("item_no"), "items")
+    assert max(len(part.items) for part in nested.collect()) <= 16
     flat = [("empty", 0, None)] + [("long", n, -n) for n in range(1, 41)]
     assert tuples(unnest(nested, "items")) == flat
 

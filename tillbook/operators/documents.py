@@ -12,7 +12,6 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators import reports
 from tillbook.operators.joins import first_by, lookup
 from tillbook.operators.nesting import nest
-from tillbook.operators.ordering import number_within
 from tillbook.schemas import INSTANT, INT, MONEY, TEXT, WIDE_MONEY, record
 from tillbook.shop import Shop
 
@@ -159,10 +158,9 @@ def bare_supplier_documents(suppliers: DataFrame) -> DataFrame:
 def supplier_documents(shop: Shop) -> DataFrame:
     """One document per supplier with the distinct products of its stock rows, by SKU."""
     pairs = shop.stock.select("supplier_id", "product_sku").dropna().distinct()
-    numbered = number_within(pairs, "supplier_id", ["product_sku"], "item_no")
-    items = lookup(numbered, reports.products_with_category(shop), "product_sku")
+    items = lookup(pairs, reports.products_with_category(shop), "product_sku")
     item = F.struct("product_sku", "product_name", F.col("category_name").alias("product_category"))
-    return nest(shop.supplier, items, "supplier_id", item, SUPPLIERS.items)
+    return nest(shop.supplier, items, "supplier_id", ["product_sku"], item, SUPPLIERS.items)
 
 
 def sale_documents(shop: Shop) -> DataFrame:
@@ -175,9 +173,6 @@ def sale_documents(shop: Shop) -> DataFrame:
         "total",
     )
     lines = shop.line.where(F.col("product_sku") != "").withColumnRenamed("sale", "transaction_id")
-    numbered = number_within(
-        lines.dropna(subset="transaction_id"), "transaction_id", ["product_sku", "line_id"], "item_no"
-    )
     item = F.struct(
         "product_sku",
         "product_name",
@@ -185,5 +180,5 @@ def sale_documents(shop: Shop) -> DataFrame:
         "unit_price",
         F.col("sub_total").alias("subtotal"),
     )
-    items = reports.with_current_product(numbered, shop)
-    return nest(headers, items, "transaction_id", item, "items")
+    items = reports.with_current_product(lines, shop)
+    return nest(headers, items, "transaction_id", ["product_sku", "line_id"], item, "items")

@@ -17,17 +17,17 @@ from tillbook.operators import reports
 from tillbook.operators.documents import HISTORIES, PURCHASE, in_stored_form, with_key
 from tillbook.operators.joins import first_by, lookup, with_children
 from tillbook.operators.lookups import customers_by_email
-from tillbook.operators.nesting import item_offset, nest, ordered_list, unnest
-from tillbook.operators.ordering import OrderedGroups, number_within
+from tillbook.operators.nesting import nest, ordered_list, part_number, unnest
+from tillbook.operators.ordering import OrderedGroups
 from tillbook.schemas import MONEY, WIDE_MONEY
 from tillbook.session import materialize
 from tillbook.shop import Shop
 
 
-def _documents(holders: DataFrame, purchases: DataFrame, key: str) -> DataFrame:
-    dated = purchases.withColumnRenamed("sale_date", "date")
+def _documents(holders: DataFrame, purchases: DataFrame, key: str, order: list) -> DataFrame:
+    dated = purchases.withColumn("date", F.col("sale_date"))
     item = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PURCHASE])
-    nested = nest(holders, dated, key, item, HISTORIES.items)
+    nested = nest(holders, dated, key, order, item, HISTORIES.items)
     return in_stored_form(nested.withColumn("last_synced", utc_now()), HISTORIES)
 
 
@@ -35,8 +35,7 @@ def from_ledger(ledger: DataFrame) -> DataFrame:
     """One document per exact email, with every line as it was at the time, in ledger order."""
     names = ledger.select("customer_email", "customer_name", "seq")
     holders = first_by(names, ["customer_email"], "seq")
-    purchases = number_within(ledger, "customer_email", ["seq"], "item_no")
-    return _documents(holders, purchases, "customer_email")
+    return _documents(holders, ledger, "customer_email", ["seq"])
 
 
 def _holders(shop: Shop) -> DataFrame:
@@ -84,8 +83,7 @@ def from_tables(shop: Shop, buyers: DataFrame | None = None) -> DataFrame:
         shop = shop.replacing(shop_customer=materialize(chosen))
     purchases = lookup(_lines_by_email(shop), _catalogue(shop), "product_sku", how="inner")
     order = [newest_first("sale_date"), "transaction_id", "line_id"]
-    numbered = number_within(materialize(purchases), "email_key", order, "item_no")
-    return _documents(_holders(shop), numbered, "email_key")
+    return _documents(_holders(shop), materialize(purchases), "email_key", order)
 
 
 def summaries(documents: DataFrame, *kept: str) -> DataFrame:
@@ -165,7 +163,7 @@ def report_rows(documents: DataFrame) -> DataFrame:
 def nested_reports(rows: DataFrame) -> DataFrame:
     """`report_rows` as one document per customer: `transactions`, each with its `products`.
 
-    A very long report continues in further rows, as a history does.
+    A very long report continues in further rows, numbered from 0 by `part_no`.
     """
     customer = ("customer_email", "customer_name", "total_spent")
     product = F.struct("product_sku", "product_name", "quantity", "unit_price", "line_total")
@@ -175,11 +173,11 @@ def nested_reports(rows: DataFrame) -> DataFrame:
         "products",
         F.col("transaction_total").alias("total"),
     )
-    part = item_offset(rows, "row_no")
+    part = part_number(rows, "row_no")
     return (
         rows.groupBy(*customer, part, "transaction_id", "sale_date", "transaction_total")
         .agg(F.min("row_no").alias("place"), ordered_list("row_no", product).alias("products"))
-        .groupBy(*customer, "item_offset")
+        .groupBy(*customer, "part_no")
         .agg(ordered_list("place", transaction).alias("transactions"))
     )
 

@@ -5,21 +5,22 @@ so a document with more than `PART_SIZE` items continues in further rows. `item_
 many items precede a row's array; it is 0 on the first, and usually only, row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.operators.joins import lookup
+from tillbook.operators.ordering import SLICE, OrderedGroups
 from tillbook.session import task_rows
 
 PART_SIZE = 10_000
 
 
-def item_offset(rows: DataFrame, item_no: str) -> Column:
-    """The `item_offset` of the part that holds an item."""
-    before = or_zero(F.col(item_no).cast("bigint") - 1)
+def part_number(rows: DataFrame, item_no: str) -> Column:
+    """A number that no more than `PART_SIZE` consecutive items share."""
     size = min(PART_SIZE, task_rows(rows.sparkSession))
-    return (before - before % size).alias("item_offset")
+    return F.floor(or_zero(F.col(item_no) - 1) / size).alias("part_no")
 
 
 def ordered_list(place: str, value: Column) -> Column:
@@ -28,15 +29,33 @@ def ordered_list(place: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
-def nest(headers: DataFrame, items: DataFrame, key: str, item: Column, name: str) -> DataFrame:
-    """Give every header the array `name` of its items, by `item_no`; empty if it has none."""
-    entries = items.select(key, "item_no", item.alias("item"))
-    parts = (
-        entries.unionByName(headers.select(key), allowMissingColumns=True)
-        .groupBy(key, item_offset(entries, "item_no"))
-        .agg(ordered_list("item_no", F.col("item")).alias(name))
+def nest(
+    headers: DataFrame,
+    items: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    item: Column,
+    name: str,
+) -> DataFrame:
+    """Give every header the array `name` of its items in `order`; empty if it has none.
+
+    This takes one shuffle: a header has no sort keys, so it comes first in its group and is
+    carried forward to the items. Items without a header are left out.
+    """
+    groups = OrderedGroups(items, key, order)
+    rows = items.unionByName(
+        headers.select(key, F.struct("*").alias("_header")), allowMissingColumns=True
+    )
+    is_item = F.col("_header").isNull()
+    placed = groups.look_back(
+        rows, counts={"_before": is_item}, latest={"_owner": F.col("_header")}, keep_slice=True
+    ).withColumn("_place", F.when(is_item, F.col("_before") + 1))
+    parts = placed.groupBy(key, SLICE, part_number(placed, "_place")).agg(
+        F.first(F.coalesce("_header", "_owner")).alias("_header"),
+        F.min("_before").alias("item_offset"),
+        ordered_list("_place", item).alias(name),
     )
-    return lookup(parts, headers, key, how="inner").select(*headers.columns, "item_offset", name)
+    return parts.where(F.col("_header").isNotNull()).select("_header.*", "item_offset", name)
 
 
 def unnest(documents: DataFrame, name: str) -> DataFrame:

@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.evaluation import once
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import union_all
 from tillbook.session import concurrently, materialize, shuffle_partitions, task_rows
 
+SLICE = "_slice"
+
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 _DRAWS_PER_SLICE = 16
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 _DRAW_RANGE = 2**48
 
 
@@ -65,66 +68,71 @@ class OrderedGroups:
         self.key = key
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         self._place = F.struct(*[part.alias(f"by{n}") for n, part in enumerate(self._order)])
-        self._max_cuts = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        self._cuts = self._choose_cuts(rows)
+        cuts = self._draw_cuts(rows)
+        found = cuts.collect() if cuts is not None else []
+        self._cuts = rows.sparkSession.createDataFrame(found, cuts.schema) if found else None
+        self._most_cuts = max((len(places) for _, places in found), default=0)
 
     @property
     def is_sliced(self) -> bool:
         return self._cuts is not None
 
-    def _choose_cuts(self, rows: DataFrame) -> DataFrame | None:
-        """The sorted cut points of each oversized group: `_max_cuts` at most, in all."""
-        spark = rows.sparkSession
+    def _draw_cuts(self, rows: DataFrame) -> DataFrame | None:
+        """The sorted cut points of each group that exceeds both `task_rows` and a fair partition.
+
+        There are at most `_SLICES_PER_TASK` cuts for each shuffle partition, whatever the data.
+        """
+        budget = max(task_rows(rows.sparkSession), _SLICES_PER_TASK)
+        per_slice = min(_DRAWS_PER_SLICE, budget // _SLICES_PER_TASK)
+        per_task = per_slice * _SLICES_PER_TASK
+        most = per_task * shuffle_partitions(rows.sparkSession)
+
         # Drawing by the tie-breaker alone lets the filter sink below joins, down to its scan.
         ticket = F.pmod(F.xxhash64(self._order[-1]), F.lit(_DRAW_RANGE))
-        ceiling = _DRAW_RANGE * _DRAWS_PER_SLICE // max(task_rows(spark), _DRAWS_PER_SLICE)
         tickets = rows.select(self.key, self._place.alias("place"), ticket.alias("ticket"))
+        ceiling = _DRAW_RANGE * per_task // budget
         winners = tickets.where(F.col("ticket") < ceiling).count()
-        if winners < _DRAWS_PER_SLICE:
+        if winners < per_task:
             return None
-        most = self._max_cuts * _DRAWS_PER_SLICE
-        thinned = tickets.where(F.col("ticket") < ceiling * most // max(winners, most))
-        drawn = thinned.orderBy("ticket").limit(most)
-        spaced = F.filter(
-            F.sort_array(F.collect_list("place")),
-            lambda _, index: (index + 1) % _DRAWS_PER_SLICE == 0,
-        )
-        cuts = (
-            drawn.groupBy(F.col(self.key).alias("_cut_key"))
-            .agg(spaced.alias("_cuts"))
-            .where(F.size("_cuts") > 0)
+        return (
+            tickets.where(F.col("ticket") < ceiling * most // max(winners, most))
+            .orderBy("ticket")
+            .limit(most)
+            .groupBy(F.col(self.key).alias("_cut_key"))
+            .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+            .where(F.size("_cuts") >= per_task)
+            .withColumn("_cuts", F.filter("_cuts", lambda _, n: (n + 1) % per_slice == 0))
         )
-        found = cuts.collect()
-        return spark.createDataFrame(found, cuts.schema) if found else None
+
+    def _is_cut_key(self) -> Column:
+        return F.col(self.key).eqNullSafe(F.col("_cut_key"))
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: 1, 2, ... in a group that was cut, 0 in any other."""
         if self._cuts is None:
             return rows.withColumn(name, F.lit(0))
-        strides = F.lit([2**bit for bit in reversed(range(self._max_cuts.bit_length()))])
-        cuts_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: F.when(
-                F.get("_cuts", passed + stride - 1) <= self._place, passed + stride
-            ).otherwise(passed),
-        )
-        return (
-            rows.join(F.broadcast(self._cuts), F.col(self.key).eqNullSafe(F.col("_cut_key")), "left")
-            .withColumn(name, F.when(F.col("_cuts").isNull(), 0).otherwise(cuts_passed + 1))
-            .drop("_cut_key", "_cuts")
-        )
+        placed = rows.join(F.broadcast(self._cuts), self._is_cut_key(), "left")
+        placed = placed.withColumn("_probe", F.col("_cuts").isNotNull().cast("int"))
+        # A binary search, unrolled: in generated code the cuts are not copied to every row.
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            is_past = F.get("_cuts", F.col("_probe") + (2**bit - 2)) <= self._place
+            stride = F.when(is_past, 2**bit).otherwise(0)
+            placed = placed.withColumn("_probe", F.col("_probe") + stride)
+        # A filter on the slice must not be pushed into the search: it would double at each step.
+        return placed.withColumn(name, once(F.col("_probe"))).drop("_cut_key", "_cuts", "_probe")
 
     def look_back(
         self,
         rows: DataFrame,
         counts: dict[str, Column] | None = None,
         latest: dict[str, Column] | None = None,
+        keep_slice: bool = False,
     ) -> DataFrame:
         """Add columns that summarise the rows strictly before each row in its group.
 
         `counts` names conditions to count, and `latest` names values whose last non-null
-        occurrence is carried forward. The order must have no ties within a group.
+        occurrence is carried forward. The order must have no ties within a group. With
+        `keep_slice`, grouping the result by key and `SLICE` needs no further shuffle.
         """
         counts, latest = counts or {}, latest or {}
 
@@ -135,27 +143,27 @@ class OrderedGroups:
                 **{name: F.last(value, True).over(earlier) for name, value in latest.items()},
             }
 
+        sliced = self.with_slice(rows, SLICE)
         if self._cuts is None:
-            return rows.withColumns(summaries(self.key))
-        sliced = self.with_slice(rows, "_slice")
-        same_slice = F.col(self.key).eqNullSafe(F.col("_cut_key")) & (
-            F.col("_slice") == F.col("_cut_slice")
-        )
-        return (
-            sliced.withColumns(summaries(self.key, "_slice"))
-            .join(F.broadcast(self._carried(sliced, counts, latest)), same_slice, "left")
-            .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in counts})
-            .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in latest})
-            .drop("_slice", "_cut_key", "_cut_slice", "_carried")
-        )
+            result = sliced.withColumns(summaries(self.key))
+        else:
+            same_slice = self._is_cut_key() & (F.col(SLICE) == F.col("_cut_slice"))
+            result = (
+                sliced.withColumns(summaries(self.key, SLICE))
+                .join(F.broadcast(self._carried(sliced, counts, latest)), same_slice, "left")
+                .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in counts})
+                .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in latest})
+                .drop("_cut_key", "_cut_slice", "_carried")
+            )
+        return result if keep_slice else result.drop(SLICE)
 
     def _carried(
         self, sliced: DataFrame, counts: dict[str, Column], latest: dict[str, Column]
     ) -> DataFrame:
         """What the earlier slices hand to each slice: at most two rows for every cut."""
         per_slice = (
-            sliced.where(F.col("_slice") > 0)
-            .groupBy(F.col(self.key).alias("_cut_key"), F.col("_slice").alias("_cut_slice"))
+            sliced.where(F.col(SLICE) > 0)
+            .groupBy(F.col(self.key).alias("_cut_key"), F.col(SLICE).alias("_cut_slice"))
             .agg(
                 *[F.count_if(holds).alias(name) for name, holds in counts.items()],
                 *[
@@ -172,7 +180,7 @@ class OrderedGroups:
         return per_slice.select("_cut_key", "_cut_slice", carried.alias("_carried"))
 
 
-def _earlier(partition: Sequence[str], order: Sequence[Column | str]):
+def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

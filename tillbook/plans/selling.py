@@ -57,7 +57,7 @@ def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
 
     verdicts = booking.steps.select("seq", "customer_email", "outcome", "errors", "total")
     item = F.struct("sku", F.col("requested").alias("quantity"))
-    draft.append(CART_ORDERS, nest(verdicts, orders.items, "seq", item, "products"))
+    draft.append(CART_ORDERS, nest(verdicts, orders.items, "seq", ["line_seq"], item, "products"))
     placed = lookup(orders.items.select("seq", "line_seq", "item_no"), verdicts, "seq").select(
         F.col("line_seq").alias("seq"), "item_no", "outcome", "total"
     )
