@@ -34,12 +34,14 @@ def ledger_distinct_counts_approx(folder: str, rows: list[dict]) -> None:
 def customer_spend_quantiles(folder: str, rows: list[dict]) -> None:
     buyers = _buyers(folder)
     count = len(buyers)
-    assert len({(row["measure"], row["percentile"]) for row in rows}) == len(rows) == (15 if count else 0)
+    assert len(rows) == (15 if count else 0)
+    assert len({(row["measure"], row["percentile"]) for row in rows}) == len(rows)
     for row in rows:
         values, threshold = [buyer[row["measure"]] for buyer in buyers], row["threshold"]
         assert row["buyers"] == count and threshold in values
-        assert sum(value < threshold for value in values) <= count * (row["percentile"] + 0.5) / 100 + 1
-        assert sum(value <= threshold for value in values) >= count * (row["percentile"] - 0.5) / 100 - 1
+        rank, slack = count * row["percentile"] / 100, count * 0.005 + 1
+        assert sum(value < threshold for value in values) <= rank + slack
+        assert sum(value <= threshold for value in values) >= rank - slack
 
 
 def _best_spread(points: np.ndarray, count: int) -> float:
@@ -56,7 +58,9 @@ def _best_spread(points: np.ndarray, count: int) -> float:
 
 def customer_segments(folder: str, rows: list[dict]) -> None:
     shown = ("customer_id", "total_transactions", "total_spent")
-    assert_same_rows(*[[{name: r[name] for name in shown} for r in side] for side in (rows, _buyers(folder))])
+    assert_same_rows(
+        *[[{name: r[name] for name in shown} for r in side] for side in (rows, _buyers(folder))]
+    )
     if not rows:
         return
     raw = np.log1p([[row["total_transactions"], max(float(row["total_spent"]), 0)] for row in rows])

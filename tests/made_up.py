@@ -21,7 +21,9 @@ EMAILS = [f"buyer{n}@made-up.example" for n in range(9)] + ["BUYER1@made-up.exam
 BAD_EMAILS = ["", " ", "\u00a0\t", "a@b", "a@.b", "a@b.", "a@b@c.d", "a b@c.d", "a@b.c\n", None]
 SUPPLIERS = [f"depot{n}@made-up.example" for n in range(9)] + ["DEPOT1@made-up.example"]
 SKUS = [f"SKU-{n}" for n in range(10)] + ["sku-1", "\U0001f33f", "\uffee", "", "L" * 31]
-NAMES = ["Ada", "Bo", 'Panel 7"', "a, b", "O'Neil\\", "e\u0301", "", " \xa0", "x\ny", "N" * 101, None]
+NAMES = [
+    "Ada", "Bo", 'Panel 7"', "a, b", "O'Neil\\", "e\u0301", "", " \xa0", "x\ny", "N" * 101, None
+]
 PHONES = ["0123", "0124", "555", "556", "557", "000", "", "1" * 16, None]
 ADDRESSES = ["Road 1 Lima", "Av 9 Santa Marta", "Quito", "lane 2 lima ", "a\u00a0b", "", None]
 SALES = [f"T{n}" for n in range(24)] + ["t1", ""]
@@ -62,8 +64,12 @@ class Maker:
         buyers = [BIG + 3 * n for n in range(0, 24, 4)]
         return {
             "shop_city": [(1, "Lima"), (2, "Lima"), (5, "lima"), (BIG, "C" * 101)],
-            "shop_category": [(1, "Ada"), (2, "Ada"), (3, None), (4, "O'Neil\\"), (7, ""), (9, "b")],
-            "shop_supplier": [(BIG + n, pick(NAMES), pick(SUPPLIERS[:6], [None, ""])) for n in range(9)],
+            "shop_category": [
+                (1, "Ada"), (2, "Ada"), (3, None), (4, "O'Neil\\"), (7, ""), (9, "b")
+            ],
+            "shop_supplier": [
+                (BIG + n, pick(NAMES), pick(SUPPLIERS[:6], [None, ""])) for n in range(9)
+            ],
             "shop_product": [
                 (sku, pick(NAMES), pick([1, 2, 3, 4, 7, 8, None]), self.money())
                 for sku in SKUS[:7] + SKUS[9:]
@@ -145,10 +151,16 @@ class Maker:
         def purchase():
             numbers = {"quantity": pick([1, 2, 2.0]), "unit_price": pick([2.0005, 1e16, 7])}
             value = {"total_line_value": pick([0, 0.125, 12.5, 0.1254, -8])}
-            return {"transaction_id": pick(SALES), "date": pick(DATE_CELLS)} | product() | numbers | value
+            sale = {"transaction_id": pick(SALES), "date": pick(DATE_CELLS)}
+            return sale | product() | numbers | value
 
         def transaction():
-            return {"transaction_id": "T1", "date": pick(INSTANTS, BAD_INSTANTS), "products": [], "total": 1}
+            return {
+                "transaction_id": "T1",
+                "date": pick(INSTANTS, BAD_INSTANTS),
+                "products": [],
+                "total": 1,
+            }
 
         def item():
             return {"sku": pick(SKUS), "quantity": pick([1, 3.0, -2, 2**31 - 1]), "gift": True}
@@ -163,17 +175,25 @@ class Maker:
             "histories": holder | {"product_history": self.elements(purchase, 24)},
             "statements": holder | {"transactions": self.elements(transaction)},
             "sale_bodies": holder | {"products": self.elements(item)},
-            "audit": {name: pick(NAMES) for name in ("action", "entity", "entity_key", "performed_by")}
+            "audit": {
+                name: pick(NAMES) for name in ("action", "entity", "entity_key", "performed_by")
+            }
             | {"payload": self.random.choice(ODD_JSON), "created_at": pick(INSTANTS, BAD_INSTANTS)},
         }[folder]
 
     def json_line(self, folder: str) -> str:
-        line = json.dumps(self.spoil(self.document(folder)), ensure_ascii=self.random.random() < 0.5)
-        return self.pick([line, f" {line} "], ["", "null", f"[{line}]", line[:-1], line + " x", line * 2])
+        line = json.dumps(
+            self.spoil(self.document(folder)), ensure_ascii=self.random.random() < 0.5
+        )
+        return self.pick(
+            [line, f" {line} "], ["", "null", f"[{line}]", line[:-1], line + " x", line * 2]
+        )
 
     def request(self) -> dict:
         pick, maybe = self.pick, self.maybe
-        entity = self.random.choice(["customer", "product", "supplier", "sale"] * 2 + ["cart", "history"])
+        entity = self.random.choice(
+            ["customer", "product", "supplier", "sale"] * 2 + ["cart", "history"]
+        )
         changes = ["create", "update", "update", "delete"] * 2 + ["get"]
         verbs = {
             "customer": [*changes, "delete", "get_by_id"],
@@ -186,7 +206,8 @@ class Maker:
         keys = {"product": SKUS[6:], "supplier": SUPPLIERS, "sale": SALES}.get(entity, EMAILS)
 
         def item():
-            return pick(SKUS[:8], ["", " ", None, "SKU-9"], 0.05), pick([1, 2, 3, 5], [0, None, 40], 0.05)
+            sku = pick(SKUS[:8], ["", " ", None, "SKU-9"], 0.05)
+            return sku, pick([1, 2, 3, 5], [0, None, 40], 0.05)
 
         return {
             "performed_by": pick(["clerk"], ["", None], 0.3),
@@ -213,7 +234,8 @@ class Maker:
         """Records with gaps in `seq`, a wandering clock, and some delivered twice."""
         start = datetime(2025, 4, 1, 23, 30)
         records = [
-            {"seq": BIG + 7 * n, clock: start + timedelta(minutes=self.random.randrange(999))} | make()
+            {"seq": BIG + 7 * n, clock: start + timedelta(minutes=self.random.randrange(999))}
+            | make()
             for n in range(count)
         ]
         return records + self.random.sample(records, count // 10)
@@ -226,10 +248,14 @@ class Maker:
     def tables(self) -> dict[str, list]:
         lines = [("ledger", self.csv_line()) for _ in range(120)]
         for folder in ("suppliers", "histories", "statements", "audit", "sale_bodies"):
-            lines += [(folder, self.json_line(folder)) for _ in range(130 if folder == "audit" else 40)]
+            lines += [
+                (folder, self.json_line(folder)) for _ in range(130 if folder == "audit" else 40)
+            ]
         tables = self.shop() | {
             "ledger_rows": [(5 * n - 40, *self.ledger_cells()) for n in range(160)],
-            "file_lines": [(BIG + 2 * n, f, f"{f}-{n // 50}", text) for n, (f, text) in enumerate(lines)],
+            "file_lines": [
+                (BIG + 2 * n, f, f"{f}-{n // 50}", text) for n, (f, text) in enumerate(lines)
+            ],
             "api_requests": self.numbered(self.request, 450, "received_at"),
             "line_changes": self.numbered(self.line_change, 24, "changed_at"),
         }
@@ -245,5 +271,7 @@ def write_folder(folder: Path, tables: dict[str, list]) -> str:
             row if isinstance(row, dict) else dict(zip(schema.fieldNames(), row))
             for row in tables.get(name, [])
         ]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet"
+        )
     return str(folder)

@@ -12,7 +12,10 @@ def _pick(row: dict, *names: str) -> dict:
 
 def _responses(shop: SerialShop, entity: str, verbs=("create", "update", "delete")) -> list[dict]:
     answers = [(request, *shop.change(request)) for request in shop.requests([entity], verbs)]
-    return [_pick(request, "seq", "verb") | {"outcome": outcome} | row for request, outcome, row in answers]
+    return [
+        _pick(request, "seq", "verb") | {"outcome": outcome} | row
+        for request, outcome, row in answers
+    ]
 
 
 def apply_customer_requests(folder: str) -> list[dict]:
@@ -29,7 +32,7 @@ def apply_supplier_requests(folder: str) -> list[dict]:
     shop = SerialShop(folder)
     return [
         _pick(row, "seq", "verb", "outcome", "supplier_email", "supplier_name")
-        | {"stored_id": row["supplier_id"] if row.get("supplier_id") in shop.stored_suppliers else None}
+        | {"stored_id": min({row.get("supplier_id")} & shop.stored_suppliers, default=None)}
         for row in _responses(shop, "supplier")
     ]
 
@@ -47,7 +50,9 @@ def _audit(folder: str, action: str, **renamed: str) -> list[dict]:
     shop = SerialShop(folder)
     for request in shop.requests(["customer", "product", "supplier"]):
         shop.change(request)
-    common = ("seq", "audit_action", "entity", "entity_key", "performed_by", "created_at", "payload")
+    common = (
+        "seq", "audit_action", "entity", "entity_key", "performed_by", "created_at", "payload"
+    )
     return [
         _pick(entry, *common) | {name: entry[source] for name, source in renamed.items()}
         for entry in shop.audit
@@ -65,7 +70,9 @@ def audit_deletes(folder: str) -> list[dict]:
 
 def stream_product_requests(folder: str) -> list[dict]:
     shop = SerialShop(folder)
-    written = [row for row in _responses(shop, "product") if row["outcome"] in ("inserted", "updated")]
+    written = [
+        row for row in _responses(shop, "product") if row["outcome"] in ("inserted", "updated")
+    ]
     last = {row["product_sku"]: row["seq"] for row in written}
     return [row | {"last_seq": last.get(row["product_sku"])} for row in shop.tables["shop_product"]]
 
@@ -99,7 +106,9 @@ def stream_stock_ledger(folder: str) -> list[dict]:
 def record_sales(folder: str) -> list[dict]:
     shop = SerialShop(folder)
     shown = ("outcome", "customer_id", "sale_date", "items_count", "total", "units_taken")
-    return [_pick(r, "seq") | _pick(shop.sell(r), *shown) for r in shop.requests(["sale"], ["create"])]
+    return [
+        _pick(r, "seq") | _pick(shop.sell(r), *shown) for r in shop.requests(["sale"], ["create"])
+    ]
 
 
 def stream_record_sales(folder: str) -> list[dict]:
@@ -119,7 +128,9 @@ def stream_record_sales(folder: str) -> list[dict]:
 
 def record_sales_in_rounds(folder: str) -> list[dict]:
     shop = SerialShop(folder)
-    priced = [r for r in shop.requests(["sale"], ["create"]) if shop.quote(r)["outcome"] == "priced"]
+    priced = [
+        r for r in shop.requests(["sale"], ["create"]) if shop.quote(r)["outcome"] == "priced"
+    ]
     answers = {r["seq"]: {"seq": r["seq"], "total": shop.quote(r)["total"]} for r in priced}
     attempt = 0
     while True:

@@ -44,7 +44,9 @@ class SerialShop:
         self.tables = tables
         self.stock = _index(tables["shop_product_supplier"], lambda row: row["product_sku"])
         self.buyers = {row["customer"] for row in tables["shop_sale"]}
-        self.used_skus = set(self.stock) | {row["product_sku"] for row in tables["shop_sale_product"]}
+        self.used_skus = set(self.stock) | {
+            row["product_sku"] for row in tables["shop_sale_product"]
+        }
         self.stored_suppliers = {row["supplier_id"] for row in tables["shop_supplier"]}
         supplying = {row["supplier_id"] for row in tables["shop_product_supplier"]}
         customers = {row["customer_id"] for row in tables["shop_customer"]}
@@ -118,7 +120,9 @@ class SerialShop:
             holders[own_key].append(matches.pop(0))
         self._note(request, row, patch)
         for match in matches if entity == "customer" else [row]:
-            match.update({name.replace("category_id", "product_category"): patch[name] for name in patch})
+            match.update(
+                {name.replace("category_id", "product_category"): patch[name] for name in patch}
+            )
         return "updated" if patch else "unchanged", dict(row)
 
     def price_of(self, sku: str) -> Decimal | None:

@@ -41,7 +41,9 @@ def test_refused_requests_are_kept_with_their_reason(store):
 
 
 def test_an_update_reaches_every_account_and_a_delete_only_the_first(store):
-    accounts = [(n, "Ada", email, "1", None, None) for n, email in enumerate(["a@x.y", "A@x.y", "a@X.y"])]
+    accounts = [
+        (n, "Ada", email, "1", None, None) for n, email in enumerate(["a@x.y", "A@x.y", "a@X.y"])
+    ]
     fill(store, shop_customer=accounts, shop_sale=[("T1", None, 1, None), ("T2", None, 7, None)])
     requests = [
         ("customer", "update", {"path_key": "A@X.Y", "customer_phone": ""}),
@@ -66,7 +68,9 @@ def test_a_recreated_product_forgets_its_past(store):
     ]
     snapshot = apply(store, requests, PRODUCT)
     assert tuples(snapshot.shop.product) == [("K", "New", 1, Decimal("0.5"))]
-    update, delete = [json.loads(text) for _, text in tuples(snapshot.read(AUDIT_LOG), "seq", "payload")]
+    update, delete = [
+        json.loads(text) for _, text in tuples(snapshot.read(AUDIT_LOG), "seq", "payload")
+    ]
     assert (update["before"]["unit_price"], update["after"]) == (1, {"unit_price": 9})
     assert delete == update["before"] | update["after"]
 
@@ -74,7 +78,9 @@ def test_a_recreated_product_forgets_its_past(store):
 def test_long_chains_of_moves_settle_in_few_passes(store, monkeypatch):
     passes = []
     trace_keys = supplier_log.trace_keys
-    monkeypatch.setattr(supplier_log, "trace_keys", lambda *args: passes.append(1) or trace_keys(*args))
+    monkeypatch.setattr(
+        supplier_log, "trace_keys", lambda *args: passes.append(1) or trace_keys(*args)
+    )
     length = 60
     queue = [(n, "Queued", f"q{n}@x.test") for n in range(length + 1)]
     fill(store, shop_supplier=[*queue, (100, "Rover", "r0@x.test")])
@@ -82,7 +88,8 @@ def test_long_chains_of_moves_settle_in_few_passes(store, monkeypatch):
     nobody = [move(f"n{n}", f"n{n + 1}") for n in range(length)]
     jammed = [move(f"q{n + 1}", f"q{n}") for n in range(length)]
     snapshot = apply(store, roving + nobody + jammed, SUPPLIER)
-    assert outcomes(snapshot) == ["updated"] * length + ["not_found"] * length + ["duplicate"] * length
+    expected = ["updated"] * length + ["not_found"] * length + ["duplicate"] * length
+    assert outcomes(snapshot) == expected
     assert tuples(snapshot.shop.supplier) == [*queue, (100, "Rover", f"r{length}@x.test")]
     assert len(passes) <= 6
 

@@ -20,7 +20,9 @@ def cleaned(spark, rows: list[tuple[str, str]]) -> dict:
         for n, (email, address) in enumerate(rows)
     ]
     result = clean_addresses(table(spark, "ledger_rows", ledger))
-    return {(row.customer_email, row.customer_address): row.clean_address for row in result.collect()}
+    return {
+        (row.customer_email, row.customer_address): row.clean_address for row in result.collect()
+    }
 
 
 def garble(draw: random.Random, address: str) -> str:
@@ -30,7 +32,9 @@ def garble(draw: random.Random, address: str) -> str:
         address[: at + 1] + address[at:],
         address[:at] + address[at + 1] + address[at] + address[at + 2 :],
     ]
-    return draw.choice([*slips, address.upper(), address.replace(" No", ", No"), f"ring twice; {address}"])
+    return draw.choice(
+        [*slips, address.upper(), address.replace(" No", ", No"), f"ring twice; {address}"]
+    )
 
 
 def test_most_garbled_addresses_are_restored_and_no_move_is_lost(spark):
@@ -51,7 +55,9 @@ def test_most_garbled_addresses_are_restored_and_no_move_is_lost(spark):
 def test_a_habitual_typo_loses_and_near_moves_stay(spark):
     others = [(f"other{n}", f"Road {n} No. 1 Linith") for n in range(5)]
     habit = [("a", "Raod 5 No. 7 Linith")] * 3 + [("a", "Road 5 No. 7 Linith")]
-    next_door = [("b", "Road 5 No. 7 Linith"), ("b", "Road 5 No. 8 Linith"), ("b", "Road 5 No. 7 Zavoln")]
+    next_door = [
+        ("b", "Road 5 No. 7 Linith"), ("b", "Road 5 No. 8 Linith"), ("b", "Road 5 No. 7 Zavoln")
+    ]
     up_the_road = [("c", "Road 5 No. 7 Linith")] * 2 + [("c", "Road 5 No. 77 Linith")] * 2
     found = cleaned(spark, others + habit + next_door + up_the_road)
     changed = {key: clean for key, clean in found.items() if key[1] != clean}

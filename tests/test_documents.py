@@ -59,7 +59,8 @@ def test_a_sync_leaves_other_documents_exactly_as_they_were(spark, store):
     rebuilt, kept = snapshot.read(HISTORIES.table).orderBy("customer_email").collect()
     assert rebuilt.last_synced and rebuilt.product_history[0].total_line_value == 8
     assert (kept.source_json, kept.last_synced) == (odd, None)
-    assert tuples(snapshot.read(collections.REFUSED_LINES), "line_no", "reason") == [(3, "not_object")]
+    refused = snapshot.read(collections.REFUSED_LINES)
+    assert tuples(refused, "line_no", "reason") == [(3, "not_object")]
 
 
 def test_an_append_keeps_stored_documents_and_quarantines_refusals(spark, store):
@@ -67,11 +68,15 @@ def test_an_append_keeps_stored_documents_and_quarantines_refusals(spark, store)
         products = [{"product_sku": "K"}]
         return {"supplier_email": email, "supplier_name": name, "products_supplied": products}
 
-    for batch in ([supplier("a", "First")], [supplier("a", "Again"), supplier("b", ""), supplier("c", "New")]):
+    for batch in (
+        [supplier("a", "First")], [supplier("a", "Again"), supplier("b", ""), supplier("c", "New")]
+    ):
         draft = store.begin()
         collections.stage_insert(draft, SUPPLIERS, json_lines(spark, *batch))
         snapshot = draft.publish()
-    stored = tuples(snapshot.read(SUPPLIERS.table), "supplier_name", "products_supplied.product_sku")
+    stored = tuples(
+        snapshot.read(SUPPLIERS.table), "supplier_name", "products_supplied.product_sku"
+    )
     assert stored == [("First", ["K"]), ("New", ["K"])]
     refused = tuples(snapshot.read(collections.REFUSED_LINES), "line_no", "reason")
     assert refused == [(1, "duplicate"), (2, "invalid")]

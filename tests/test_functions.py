@@ -27,7 +27,9 @@ def test_blank_covers_unicode_white_space(spark):
 
 def test_email_form(spark):
     good = ["a@b.c", "a.b@c.d.e", "a@..b", "a@b.c.", "é@ü.x"]
-    bad = ["a@b", "@b.c", "a@.b", "a@b.", "a@b@c.d", "a@b.c\n", "a\xa0@b.c", "a@" + "." * 50_000 + " "]
+    bad = [
+        "a@b", "@b.c", "a@.b", "a@b.", "a@b@c.d", "a@b.c\n", "a\xa0@b.c", "a@" + "." * 50_000 + " "
+    ]
     check(spark, text.is_email, dict.fromkeys(good, True) | dict.fromkeys(bad, False))
 
 
@@ -37,7 +39,9 @@ def test_city_is_the_last_word(spark):
 
 def test_leading_integer(spark):
     readable = {"2.9": 2, "3 pcs": 3, "+4": 4, "-2147483648": -(2**31), "0" * 30 + "7": 7}
-    check(spark, numbers.leading_integer, readable | dict.fromkeys(["2147483648", ".5", "", "\u0663"]))
+    check(
+        spark, numbers.leading_integer, readable | dict.fromkeys(["2147483648", ".5", "", "\u0663"])
+    )
 
 
 def test_leading_money(spark):
@@ -64,7 +68,9 @@ def test_display_formats(spark):
 
 
 def test_only_a_whole_line_is_an_object(spark):
-    others = ["", "[{}]", "null", '{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},{}', "{}]", "{'a':1}"]
+    others = [
+        "", "[{}]", "null", '{"a":1', '{"a":1} x', '{"a":1}{}', '{"a":1},{}', "{}]", "{'a':1}"
+    ]
     cases = {' {"a":1} ': '{"a":1}'} | dict.fromkeys(others)
     check(spark, lambda line: F.to_json(json_values.parse_object(line)), cases)
 
@@ -80,7 +86,13 @@ def test_json_values_are_never_converted(spark):
 
     check(spark, decoder(TEXT), {'"5"': "5", '""': ""} | dict.fromkeys(["5", "true", "null", "{}"]))
     no_integers = ["1.5", '"2"', "true", "2147483648", "1.00000000000000000001", "1e-30", "1e999"]
-    check(spark, decoder(INT), {"3.0": 3, "1e2": 100, "-2e9": -(2 * 10**9)} | dict.fromkeys(no_integers))
-    check(spark, decoder(MONEY), {"2.0005": Decimal("2.001"), "1e16": None, '"2"': None, "[2]": None})
+    check(
+        spark,
+        decoder(INT),
+        {"3.0": 3, "1e2": 100, "-2e9": -(2 * 10**9)} | dict.fromkeys(no_integers),
+    )
+    check(
+        spark, decoder(MONEY), {"2.0005": Decimal("2.001"), "1e16": None, '"2"': None, "[2]": None}
+    )
     nested = {'[{"a":"x","b":1},7,{"a":7}]': [("x",), None, (None,)], '{"a":"x"}': None}
     check(spark, decoder(ArrayType(record(a=TEXT))), nested)

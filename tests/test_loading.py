@@ -22,7 +22,7 @@ HEADER = (
     "supplier_name,supplier_email"
 )
 RECORDS = [
-    'X1,2024-01-05,Ada,ada@x.test,Calle 1 #2-3 Lima,0300,Tools,K1,"Panel 7""",10,2,20,North,n@x.test',
+    'X1,2024-01-05,Ada,ada@x.test,Calle #2 Lima,0300,Tools,K1,"Panel 7""",10,2,20,North,n@x.test',
     "X1,2024-01-05,Ada,ada@x.test,Calle 1 #2-3 Lima,0300,Home,K2,Lamp,5,1,5,North,n@x.test",
     "X2,2024-01-07,Bo,bo@x.test,Av 9 Santa Marta,0301,Tools,K1,Panel,12,3,36,South,s@x.test",
     "X3,2024-01-06,Ada B,ada@x.test,Calle 4 Quito,0300,Tools,K1,Panel,10,4,40,North,n@x.test",

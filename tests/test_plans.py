@@ -18,13 +18,21 @@ def plan(spark, sample_root, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["sql_report_views", "dashboard_stats", "customer_history_rows", "lookup_customers", "check_stock"],
+    [
+        "sql_report_views",
+        "dashboard_stats",
+        "customer_history_rows",
+        "lookup_customers",
+        "check_stock",
+    ],
 )
 def test_no_cross_join_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan(name))
 
 
-@pytest.mark.parametrize("name", ["csv_ledger_read", "check_column_limits", "check_document_schemas"])
+@pytest.mark.parametrize(
+    "name", ["csv_ledger_read", "check_column_limits", "check_document_schemas"]
+)
 def test_row_by_row_work_needs_no_shuffle(plan, name):
     assert "Exchange" not in plan(name)
 

@@ -70,11 +70,14 @@ def test_sales_and_deletes_decide_each_other(spark, store):
         return "customer", "delete", {"path_key": f"{name}@x.test"}
 
     reprice = "product", "update", {"path_key": "L", "unit_price": Decimal(3)}
-    requests = [sale("a"), sale("b"), delete("a"), delete("b"), sale("b", "L"), reprice, sale("a", "L")]
+    requests = [
+        sale("a"), sale("b"), delete("a"), delete("b"), sale("b", "L"), reprice, sale("a", "L")
+    ]
     draft = fill(store, **SMALL_SHOP).begin()
     selling.stage_replay(draft, request_log(spark, requests))
     snapshot = draft.publish()
-    assert [outcome for _, outcome in tuples(snapshot.read(REQUEST_OUTCOMES), "seq", "outcome")] == [
+    recorded = tuples(snapshot.read(REQUEST_OUTCOMES), "seq", "outcome")
+    assert [outcome for _, outcome in recorded] == [
         "inserted",
         "insufficient_stock",
         "referenced",
@@ -101,7 +104,9 @@ def test_a_failed_history_refresh_undoes_no_sale_and_can_be_retried(spark, store
 
 def test_a_cart_becomes_one_nested_order(spark, store):
     lines = [("L", 2), ("K", 0), ("K", 1), ("L", 3)]
-    cart = [("cart", "add", {"customer_email": "a@x.test", "sku": s, "quantity": n}) for s, n in lines]
+    cart = [
+        ("cart", "add", {"customer_email": "a@x.test", "sku": s, "quantity": n}) for s, n in lines
+    ]
     draft = fill(store, **SMALL_SHOP).begin()
     selling.stage_checkout(draft, request_log(spark, cart))
     snapshot = draft.publish()

@@ -93,7 +93,9 @@ def test_components_follow_long_shuffled_chains(spark):
     ids = random.Random(5).sample(range(-500, 10_000), 1500)
     chains = [ids[:1000], ids[1000:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(ids[0], ids[0])]
-    expected = sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+    expected = sorted(
+        (node, min(chain)) for chain in chains for node in chain if node != min(chain)
+    )
     assert tuples(component_roots(frame(spark, "a long, b long", links * 2))) == expected
 
 

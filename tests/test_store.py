@@ -59,6 +59,7 @@ def test_layers_behave_like_a_dict_and_do_not_pile_up(spark, store, monkeypatch)
 
 def test_adopted_tables_are_changed_only_in_the_store(spark, store, dirty_folder):
     cities = store.adopt(dirty_folder).shop.city
-    store.begin().upsert("shop_city", cities.limit(0), "city_id", cities.where("city_id > 1")).publish()
+    removed = cities.where("city_id > 1")
+    store.begin().upsert("shop_city", cities.limit(0), "city_id", removed).publish()
     assert tuples(read_shop(spark, store.root).city) == [(1, "Lima")]
     assert read_shop(spark, dirty_folder).city.count() == 4

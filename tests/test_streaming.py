@@ -53,7 +53,9 @@ def test_late_changes_do_not_undo_newer_ones(spark, store, deliver):
     def change(seq: int, op: str, line_id: int, sale: str, amount: int):
         return seq, datetime(2025, 4, 1), op, line_id, None, (sale, "K", 1, Decimal(amount))
 
-    lines = [(1, "A", "K", 1, Decimal(1)), (2, "A", "K", 1, Decimal(10)), (3, "A", "K", 1, Decimal(100))]
+    lines = [
+        (1, "A", "K", 1, Decimal(1)), (2, "A", "K", 1, Decimal(10)), (3, "A", "K", 1, Decimal(100))
+    ]
     fill(store, shop_sale=[("A",), ("B",)], shop_sale_product=lines)
     first = deliver("sale-totals", table(spark, "line_changes", [change(5, "delete", 1, "A", 0)]))
     assert tuples(first.shop.sale, "transaction_id", "total") == [("A", 110), ("B", None)]

@@ -15,6 +15,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.evaluation import once
 from tillbook.functions.text import trim_cell
 from tillbook.operators.components import chain_starts
 from tillbook.operators.joins import lookup
@@ -81,7 +82,8 @@ def _ranked_variants(spellings: DataFrame) -> DataFrame:
     )
     best_first = [F.desc("rarest_first"), F.desc("sales"), F.desc("was_tidy"), "first_seq"]
     scored = variants.join(familiarity, "first_seq", "left")
-    return number_rows(scored.withColumn("skeleton", _skeleton(F.col("variant"))), best_first, "rank")
+    ranked = number_rows(scored, best_first, "rank")
+    return ranked.withColumn("skeleton", once(_skeleton(F.col("variant"))))
 
 
 def _is_copy(one: Column, other: Column) -> Column:
@@ -95,8 +97,8 @@ def _is_copy(one: Column, other: Column) -> Column:
     doubled_or_lost = (edits == 1) & (F.length(digits[0]) != F.length(digits[1]))
     bags = [F.sort_array(F.split(number, "")) for number in digits]
     swapped = (edits == 2) & (bags[0] == bags[1])
-    one_after_other = (one["first_seq"] > other["last_seq"]) | (other["first_seq"] > one["last_seq"])
-    moved = one_after_other & (one["sales"] > 1) & (other["sales"] > 1)
+    in_turn = (one["first_seq"] > other["last_seq"]) | (other["first_seq"] > one["last_seq"])
+    moved = in_turn & (one["sales"] > 1) & (other["sales"] > 1)
     return misspelt | ((letters[0] == letters[1]) & (doubled_or_lost | swapped) & ~moved)
 
 

@@ -65,7 +65,9 @@ def for_display(documents: DataFrame) -> DataFrame:
     )
 
 
-def latest(entries: DataFrame, limit: int = DEFAULT_LIMIT, tie_breaker: str = "line_no") -> DataFrame:
+def latest(
+    entries: DataFrame, limit: int = DEFAULT_LIMIT, tie_breaker: str = "line_no"
+) -> DataFrame:
     """The newest entries, with `rank_no`. Every task keeps only its own top `limit`."""
     newest_first = [F.desc_nulls_last("created_at"), F.desc(tie_breaker)]
     return number_rows(entries.orderBy(*newest_first).limit(limit), newest_first, "rank_no")

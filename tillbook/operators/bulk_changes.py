@@ -16,7 +16,8 @@ def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
     """Insert the first valid create of every key that is not stored yet."""
     keyed = entity.keyed_requests(creates, shop)
     stored = entity.keyed_rows(shop).select("key").distinct()
-    winners = keyed.groupBy("key").agg(F.min("seq").alias("winner")).join(stored, "key", "left_anti")
+    firsts = keyed.groupBy("key").agg(F.min("seq").alias("winner"))
+    winners = firsts.join(stored, "key", "left_anti")
     outcome = (
         F.when(~is_valid(), "invalid")
         .when(F.col("seq") == F.col("winner"), "inserted")
@@ -55,7 +56,8 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
     owners = SUPPLIER.keyed_rows(shop).groupBy("key").agg(F.min("supplier_id").alias("supplier_id"))
     found = F.col("supplier_id").isNotNull()
     claim = F.when(found & (F.col("supplier_email") != F.col("key")), F.col("supplier_email"))
-    matched = lookup(SUPPLIER.keyed_requests(updates, shop), owners, "key").withColumn("claim", claim)
+    keyed = SUPPLIER.keyed_requests(updates, shop)
+    matched = lookup(keyed, owners, "key").withColumn("claim", claim)
     granted = (
         matched.groupBy("claim")
         .agg(F.min_by("supplier_id", "seq").alias("claimant"))

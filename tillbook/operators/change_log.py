@@ -46,7 +46,9 @@ def with_queues(events: DataFrame, holders: DataFrame) -> DataFrame:
     return lookup(events, queues, "key")
 
 
-def trace_keys(events: DataFrame, groups: OrderedGroups, adds: Column, removes: Column) -> DataFrame:
+def trace_keys(
+    events: DataFrame, groups: OrderedGroups, adds: Column, removes: Column
+) -> DataFrame:
     """Add whether the key `is_held` just before each event, and by which stored `position`."""
     traced = groups.look_back(
         events, counts={"removals": removes}, latest={"was_added": F.when(adds | removes, adds)}
@@ -90,7 +92,8 @@ def with_row_images(entity: Entity, steps: DataFrame, groups: OrderedGroups) ->
         if column not in fields:
             return written
         value = F.col(fields[column])
-        return written.when(outcome_is("updated") & value.isNotNull(), F.struct(value.alias("value")))
+        is_set = outcome_is("updated") & value.isNotNull()
+        return written.when(is_set, F.struct(value.alias("value")))
 
     def current(column: str) -> Column:
         last = F.col(f"last_{column}")
@@ -163,7 +166,7 @@ class ChangeLog:
         return marked.withColumn("key_in_use", F.col("used_key").isNotNull()).drop("used_key")
 
     def judge(self, blocked_deletes: DataFrame | None = None) -> DataFrame:
-        """Every event's `outcome` and `stored` row. `blocked_deletes` lists more `seq` to refuse."""
+        """Every event's `outcome` and `stored` row. `blocked_deletes` has more `seq` to refuse."""
         events = with_queues(self.events, self._holders)
         blocked = F.col("key_in_use")
         if blocked_deletes is not None:

@@ -49,7 +49,9 @@ def retotal_sales(sales: DataFrame, lines: DataFrame, touched: DataFrame) -> Dat
     return summed.withColumn("total", F.col("line_sum")).drop("line_sum")
 
 
-def revalue_stock(stock: DataFrame, products: DataFrame, skus: DataFrame | None = None) -> DataFrame:
+def revalue_stock(
+    stock: DataFrame, products: DataFrame, skus: DataFrame | None = None
+) -> DataFrame:
     """Value stock rows at their product's current price; rows of unknown SKUs keep their value.
 
     With `skus`, a frame with a `product_sku` column, only the rows of those SKUs are returned.

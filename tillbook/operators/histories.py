@@ -125,7 +125,7 @@ def report_rows(documents: DataFrame) -> DataFrame:
         F.min_by("date", "place").alias("sale_date"),
         sum_money("line_total").alias("transaction_total"),
     )
-    grouped = materialize(lookup(purchases, transactions, "transaction").drop("transaction", "date"))
+    grouped = materialize(lookup(purchases, transactions, "transaction").drop("transaction"))
 
     in_order = OrderedGroups(grouped, "customer_email", ["first_place", "place"])
     opens = F.col("place") == F.col("first_place")

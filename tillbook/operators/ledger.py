@@ -97,7 +97,10 @@ def estimate_entities(ledger: DataFrame) -> DataFrame:
     """
     per_category = ledger.groupBy(F.col("product_category").alias("category_name")).agg(
         F.count("*").alias("line_count"),
-        *[F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(n) for n, key in _ESTIMATED.items()],
+        *[
+            F.hll_sketch_agg(F.xxhash64(key), _SKETCH_BITS).alias(n)
+            for n, key in _ESTIMATED.items()
+        ],
     )
     overall = per_category.agg(
         F.lit("").alias("category_name"),

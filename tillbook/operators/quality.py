@@ -190,7 +190,7 @@ def _field_findings(parent: Column, rule: FieldRule, prefix: Column) -> Column:
 
 
 def document_violations(parsed_lines: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
-    """One row per missing or wrongly typed field of a JSON line: `line_no`, `field_path`, `rule`."""
+    """A row (`line_no`, `field_path`, `rule`) per missing or mistyped field of a JSON line."""
     document = F.col("document")
     findings = F.when(document.isNull(), F.array(_finding(F.lit("$"), "not_object"))).otherwise(
         _object_findings(document, rules, F.lit(""))

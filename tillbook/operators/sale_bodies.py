@@ -16,7 +16,9 @@ def decode_sale_bodies(parsed_lines: DataFrame) -> DataFrame:
     Only types are checked here; `validate_sales` judges the values.
     """
     decoded = parsed_lines.select("*", *decode_fields(F.col("document"), SALE_BODY))
-    has_bad_item = F.exists("products", lambda item: item["sku"].isNull() | item["quantity"].isNull())
+    has_bad_item = F.exists(
+        "products", lambda item: item["sku"].isNull() | item["quantity"].isNull()
+    )
     status = (
         F.when(F.col("document").isNull(), "not_object")
         .when(F.col("customer_email").isNull(), "email_type")

@@ -83,7 +83,8 @@ def price(headers: DataFrame, items: DataFrame) -> Orders:
     Items get their `sub_total`. Headers get their `outcome` and, if that is 'priced', their
     `sale_date`, `items_count` and `total`.
     """
-    items = materialize(items.withColumn("sub_total", line_value(F.col("requested"), F.col("price"))))
+    sub_total = line_value(F.col("requested"), F.col("price"))
+    items = materialize(items.withColumn("sub_total", sub_total))
     sums = items.groupBy("seq").agg(
         F.count("*").cast("int").alias("items_count"),
         sum_money("sub_total").alias("total"),
@@ -113,14 +114,15 @@ def price_from_tables(orders: Orders, shop: Shop) -> Orders:
         F.min("customer_id").alias("customer_id")
     )
     keyed = orders.headers.withColumn("email_key", F.lower("customer_email"))
-    prices = shop.product.select(F.col("product_sku").alias("sku"), or_zero("unit_price").alias("price"))
+    prices = shop.product.select("product_sku", or_zero("unit_price")).toDF("sku", "price")
     return price(lookup(keyed, buyers, "email_key"), lookup(orders.items, prices, "sku"))
 
 
 def _transaction_id() -> Column:
     """An id in UUID form that is a digest of the order, so a rerun gives the same one."""
     order = F.concat_ws("|", "seq", F.col("received_at").cast("string"), "customer_email")
-    return F.regexp_replace(F.sha2(order, 256), r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    digest = F.sha2(order, 256)
+    return F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
 def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:

@@ -43,7 +43,8 @@ def spend_quantiles(buyers: DataFrame) -> DataFrame:
     )
     # There is one estimate per measure and percentile.
     matched = values.join(F.broadcast(estimates), ["measure", "estimate"])
-    return matched.groupBy("measure", "percentile", "buyers").agg(F.min("threshold").alias("threshold"))
+    tiers = matched.groupBy("measure", "percentile", "buyers")
+    return tiers.agg(F.min("threshold").alias("threshold"))
 
 
 def _raw_features() -> list[Column]:
@@ -82,7 +83,7 @@ class SegmentModel(NamedTuple):
 def _fit_scaling(buyers: DataFrame) -> SegmentModel:
     raw = _raw_features()
     spreads = [F.when(F.max(value) > F.min(value), F.stddev_pop(value)) for value in raw]
-    means, deviations = buyers.agg(F.array([F.avg(value) for value in raw]), F.array(spreads)).first()
+    means, deviations = buyers.agg(F.array(*map(F.avg, raw)), F.array(spreads)).first()
     return SegmentModel([mean or 0.0 for mean in means], [value or 0.0 for value in deviations], [])
 
 
@@ -101,7 +102,8 @@ def _grid_summary(buyers: DataFrame, model: SegmentModel) -> np.ndarray:
         .where(F.col("cells") <= _MAX_CELLS)
     )
     step = min((row.step for row in fitting.collect()), default=4.0)
-    cells = points.groupBy(cell(F.lit(step)).alias("cell")).agg(F.avg("x"), F.avg("y"), F.count("*"))
+    by_cell = points.groupBy(cell(F.lit(step)).alias("cell"))
+    cells = by_cell.agg(F.avg("x"), F.avg("y"), F.count("*"))
     return np.array(sorted(cells.drop("cell").collect()), dtype=float).reshape(-1, 3)
 
 

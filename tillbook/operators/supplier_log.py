@@ -63,7 +63,7 @@ def _with_followers(stalled: DataFrame, halves: DataFrame) -> DataFrame:
 
 
 def _settle_moves(events: DataFrame) -> DataFrame:
-    """Trace all emails until the moves agree. `since` is the `seq` that last filled or freed one."""
+    """Trace all emails until the moves agree. `since` is the `seq` that last filled or left one."""
     groups = OrderedGroups(events, "key", ["seq"])
     active = F.col("half").isNull()
     adds = F.col("verb").isin("create", "arrive") & active
@@ -121,9 +121,8 @@ def apply_supplier_log(requests: DataFrame, shop: Shop) -> Applied:
         .when(F.col("is_taken"), "duplicate")
         .otherwise(SUPPLIER.update_outcome())
     )
-    judged = materialize(
-        with_stored_head(keyed.join(findings, "seq", "left").withColumn("outcome", outcome), holders)
-    )
+    decided = keyed.join(findings, "seq", "left").withColumn("outcome", outcome)
+    judged = materialize(with_stored_head(decided, holders))
     identified = _with_supplier_id(with_created_row(SUPPLIER, judged, SUPPLIER.id_columns(shop)))
 
     stored = holders.select(F.col("stored.supplier_id").alias("stored_id"), "stored")

@@ -20,7 +20,7 @@ AUDIT_LOG = "audit_log"
 
 
 def stage_applied(draft: Draft, entity: Entity, applied: Applied) -> Draft:
-    """Stage a table's changes, the requests' outcomes and, unless they only insert, audit entries."""
+    """Stage a table's changes, the requests' outcomes and, but for inserts, their audit entries."""
     draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
     if "before" in applied.steps.columns:
         draft.append(AUDIT_LOG, audit.entries_for(entity, applied.steps))

@@ -19,7 +19,7 @@ def stage_refused(draft: Draft, source: str, refused: DataFrame) -> Draft:
 
 
 def stage_import(draft: Draft, collection: Collection, lines: DataFrame) -> Draft:
-    """Take over a collection as it is: for each key its first line, whatever else is wrong with it."""
+    """Take over a collection as it is: each key's first line, whatever else is wrong with it."""
     firsts = documents.first_documents(readable_documents(lines), collection)
     draft.replace(collection.table, documents.in_stored_form(firsts, collection))
     return stage_refused(draft, collection.table, unreadable_lines(lines))
@@ -39,7 +39,8 @@ def stage_insert(
     accepted = documents.decode_documents(judged.where(inserted), collection)
     write = draft.replace if replace else draft.append
     write(collection.table, documents.in_stored_form(accepted, collection))
-    stage_refused(draft, collection.table, judged.where(~inserted).withColumnRenamed("outcome", "reason"))
+    refused = judged.where(~inserted).withColumnRenamed("outcome", "reason")
+    stage_refused(draft, collection.table, refused)
     return judged
 
 

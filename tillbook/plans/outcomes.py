@@ -1,4 +1,4 @@
-"""The record of handled requests. It explains refusals and makes reruns and redeliveries harmless."""
+"""The record of handled requests. It explains refusals and makes redelivery harmless."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

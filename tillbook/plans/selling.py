@@ -73,7 +73,8 @@ def stage_allocation(draft: Draft, request_log: DataFrame) -> DataFrame:
     requests = requests_for(unhandled(request_log, draft.base, DEMAND_OUTCOMES), "sale", "create")
     movements = stock.allocate(materialize(demands_of(requests)), shop.stock)
     draft.append(DEMAND_OUTCOMES, movements)
-    draft.upsert("shop_product_supplier", stock.changed_stock(shop.stock, shop.product, movements), "id")
+    reduced = stock.changed_stock(shop.stock, shop.product, movements)
+    draft.upsert("shop_product_supplier", reduced, "id")
     return movements
 
 

@@ -24,7 +24,8 @@ def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
         .drop("last_seq")
     )
     gone = decided.where(F.col("new_row").isNull())
-    draft.upsert("shop_sale_product", derived.surviving_lines(decided).drop("last_seq"), "line_id", gone)
+    kept = derived.surviving_lines(decided).drop("last_seq")
+    draft.upsert("shop_sale_product", kept, "line_id", gone)
     draft.upsert(LINE_VERSIONS, decided.selectExpr("line_id", "seq AS last_seq"), "line_id")
     return decided
 
@@ -43,7 +44,8 @@ def stage_sale_totals(draft: Draft, changes: DataFrame) -> Draft:
     lines = derived.apply_line_changes(shop.line, decided)
     sales = materialize(derived.retotal_sales(shop.sale, lines, materialize(touched.union(bereft))))
     draft.upsert("shop_sale", sales.drop("line_count"), "transaction_id")
-    return draft.upsert(TOUCHED_SALES, sales.select("transaction_id", "line_count"), "transaction_id")
+    counts = sales.select("transaction_id", "line_count")
+    return draft.upsert(TOUCHED_SALES, counts, "transaction_id")
 
 
 def stage_revaluation(draft: Draft, skus: DataFrame | None = None) -> Draft:

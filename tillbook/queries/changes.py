@@ -35,7 +35,9 @@ def _audited(spark: SparkSession, data_dir: str, action: str, *details: Column |
     return entries.select(*common, *details, "payload")
 
 
-def _in_bulk(spark: SparkSession, data_dir: str, entity: Entity, verb: str) -> tuple[DataFrame, Shop]:
+def _in_bulk(
+    spark: SparkSession, data_dir: str, entity: Entity, verb: str
+) -> tuple[DataFrame, Shop]:
     draft = store_over(spark, data_dir).begin()
     steps = changes.stage_bulk_change(draft, request_log(spark, data_dir), entity, verb)
     return steps, draft.publish().shop

@@ -93,7 +93,8 @@ def sale_bodies_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = materialize(decode_sale_bodies(lines))
     is_ok = F.col("status") == "ok"
     draft = new_store(spark).begin()
-    draft.append("sale_requests", decoded.where(is_ok).select("line_no", "customer_email", "products"))
+    typed = decoded.where(is_ok).select("line_no", "customer_email", "products")
+    draft.append("sale_requests", typed)
     refused = decoded.where(~is_ok).withColumnRenamed("status", "reason")
     collections.stage_refused(draft, "sale_bodies", refused).publish()
     units = F.aggregate("products.quantity", F.lit(0).cast("bigint"), lambda total, n: total + n)
@@ -114,6 +115,7 @@ def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_latest(spark: SparkSession, data_dir: str, limit: int = audit.DEFAULT_LIMIT) -> DataFrame:
     """The newest entries of the JSON audit log."""
-    entries = audit.for_display(json_lines.readable_documents(landed_lines(spark, data_dir, "audit")))
+    lines = landed_lines(spark, data_dir, "audit")
+    entries = audit.for_display(json_lines.readable_documents(lines))
     shown = entries.drop("changes_kind")
     return audit.latest(shown, limit).select(F.col("rank_no").cast("int"), *shown.columns)

@@ -65,12 +65,15 @@ def sync_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored histories of everyone who ordered, and describe the whole collection."""
     store = store_over(spark, data_dir)
     lines = landed_lines(spark, data_dir, "histories")
-    before = collections.stage_import(store.begin(), HISTORIES, lines).publish().read(HISTORIES.table)
+    imported = collections.stage_import(store.begin(), HISTORIES, lines).publish()
+    before = imported.read(HISTORIES.table)
     buyers = requests(spark, data_dir, "sale", "create")
     after = collections.stage_history_sync(store.begin(), buyers).publish().read(HISTORIES.table)
-    described = histories.summaries(after.withColumn("is_kept", F.col("source_json").isNotNull()), "is_kept")
+    flagged = after.withColumn("is_kept", F.col("source_json").isNotNull())
+    described = histories.summaries(flagged, "is_kept")
     known = before.select("customer_email", F.lit(True).alias("was_stored"))
-    status = F.when(F.col("is_kept"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
+    rebuilt = F.when(F.col("was_stored"), "replaced").otherwise("inserted")
+    status = F.when(F.col("is_kept"), "kept").otherwise(rebuilt)
     return described.join(known, "customer_email", "left").select(
         "customer_email", status.alias("status"), "customer_name", "item_count", "total_value"
     )

@@ -26,7 +26,7 @@ _RESOLVED = (
 
 
 def _first_rows(spark: SparkSession, data_dir: str, keys: list[str], *kept: str) -> DataFrame:
-    """The ledger's first row for each combination of keys, which also holds each key's own first."""
+    """The ledger's first row for each combination of keys. Each key's own first is among them."""
     rows = usable_ledger(spark, data_dir).select("seq", *keys, *kept)
     return materialize(first_by(rows, keys, "seq"))
 

@@ -37,7 +37,7 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record sale requests in order, each whole or not at all, and refresh the buyers' histories."""
+    """Record sale requests in order, each whole or not at all, and refresh buyers' histories."""
     store, log = store_over(spark, data_dir), request_log(spark, data_dir)
     draft = store.begin()
     steps = selling.stage_sales(draft, log)
@@ -61,7 +61,8 @@ def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = store_over(spark, data_dir, TILL_TABLES).begin()
     lines = selling.stage_checkout(draft, request_log(spark, data_dir))
     draft.publish()
-    ordered = lines.where(F.col("item_no").isNotNull()).withColumns(sales.only_if("inserted", "total"))
+    placed = lines.where(F.col("item_no").isNotNull())
+    ordered = placed.withColumns(sales.only_if("inserted", "total"))
     return ordered.select(
         "seq", "customer_email", F.col("item_no").cast("int"), "sku", "quantity", "outcome", "total"
     )

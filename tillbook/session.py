@@ -72,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for wide rows whose many readers each need a few columns."""
+    """Like `materialize`, but as Parquet, for wide rows whose readers each need a few columns."""
     path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

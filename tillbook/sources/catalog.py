@@ -74,7 +74,8 @@ _SESSION_PREFIX = "tillbook_"
 def _define_reports(spark: SparkSession, lifetime: str, tables: str, views: str) -> None:
     """Views come first, because the functions select from them."""
     for name, query in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE {lifetime} VIEW {views}{name} AS {query.format(tables=tables)}")
+        body = query.format(tables=tables)
+        spark.sql(f"CREATE OR REPLACE {lifetime} VIEW {views}{name} AS {body}")
     for signature, query in REPORT_FUNCTIONS.items():
         spark.sql(
             f"CREATE OR REPLACE {lifetime} FUNCTION {views}{signature} "
@@ -118,7 +119,8 @@ class Warehouse:
         )
         for name, schema in SHOP_TABLES.items():
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({schema.toDDL()}) USING parquet"
+                f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({schema.toDDL()}) "
+                "USING parquet"
             )
         _define_reports(self.spark, "", tables=f"{self.database}.", views=f"{self.database}.")
 

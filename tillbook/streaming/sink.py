@@ -11,7 +11,9 @@ from tillbook.sources.store import Draft, Store
 Stage = Callable[[Draft, DataFrame], Any]
 
 
-def publish_batch(store: Store, stage: Stage, stream_id: str, batch: DataFrame, number: int) -> None:
+def publish_batch(
+    store: Store, stage: Stage, stream_id: str, batch: DataFrame, number: int
+) -> None:
     """Stage and publish a batch along with its number, unless that number is published already."""
     draft = store.begin()
     if number > draft.base.marks.get(stream_id, -1):
