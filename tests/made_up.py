@@ -99,7 +99,7 @@ class Maker:
                 (
                     sale,
                     pick([date(2024, 3, 5), date(2023, 11, 26), date(2024, 3, 6)], [None], 0.2),
-                    pick(buyers, [None, BIG + 70]),
+                    pick(buyers, [None, BIG + 70, 2**63 - 1], 0.3),
                     self.money(),
                 )
                 for sale in SALES[:16] + SALES[24:]

@@ -51,7 +51,7 @@ class SerialShop:
         supplying = {row["supplier_id"] for row in tables["shop_product_supplier"]}
         customers = {row["customer_id"] for row in tables["shop_customer"]}
         self.last_id = {
-            "customer": max((customers | self.buyers) - {None}, default=0),
+            "customer": max((customers | self.buyers) - {None, 2**63 - 1}, default=0),
             "supplier": max((self.stored_suppliers | supplying) - {None}, default=0),
         }
         self.audit = []

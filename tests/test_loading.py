@@ -5,12 +5,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import write_folder
 from tests.support import assert_same_rows, dicts, fill, run_sql, run_statement, table, tuples
 from tillbook import cli
 from tillbook.operators import histories, normalize, quality, reports
 from tillbook.operators.documents import HISTORIES
 from tillbook.plans import loading
-from tillbook.queries import documents, ledger
+from tillbook.queries import documents, ledger, loads
 from tillbook.schemas import SHOP_TABLES
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_table
@@ -150,3 +151,10 @@ def test_landed_files_read_like_their_archived_lines(spark, dirty_folder, tmp_pa
     read = dicts(query(spark, str(tmp_path)))
     renumbered = [row | {"line_no": lines[row["line_no"] - 1]["line_no"]} for row in read]
     assert_same_rows(renumbered, run_statement(dirty_folder, query.__name__))
+
+
+def test_a_stored_sale_does_not_show_a_new_customer_who_took_its_dangling_id(spark, tmp_path):
+    tables = {"shop_sale": [("old", None, 1)], "ledger_rows": [(1, *RECORDS[1].split(","))]}
+    listed = loads.migrate_skip_known_sales(spark, write_folder(tmp_path, tables))
+    emails = tuples(listed, "transaction_id", "customer_email")
+    assert emails == [("X1", "ada@x.test"), ("old", None)]

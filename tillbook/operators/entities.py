@@ -12,6 +12,14 @@ from tillbook.operators.validation import is_valid, is_verb
 from tillbook.schemas import columns_of, primary_key
 from tillbook.shop import Shop
 
+# Ids from here on are placeholders for "unknown" that counting will never reach.
+_PLACEHOLDER_IDS = 2**63 - 2**40
+
+
+def _pointed_at(children: DataFrame, column: str) -> DataFrame:
+    """The ids in a foreign key column that a newly generated id could run into."""
+    return children.select(column).where(F.col(column) < _PLACEHOLDER_IDS)
+
 
 class Applied(NamedTuple):
     """The effect of requests on one table.
@@ -122,7 +130,7 @@ class Customers(Entity):
         return buyers.agg(F.count("*").alias("sale_count"))
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:
-        return [*super().id_columns(shop), shop.sale.select("customer")]
+        return [*super().id_columns(shop), _pointed_at(shop.sale, "customer")]
 
     def new_values(self) -> dict[str, Column]:
         return super().new_values() | {
@@ -171,7 +179,7 @@ class Suppliers(Entity):
         return validation.validate_suppliers(requests)
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:
-        return [*super().id_columns(shop), shop.stock.select("supplier_id")]
+        return [*super().id_columns(shop), _pointed_at(shop.stock, "supplier_id")]
 
 
 CUSTOMER, PRODUCT, SUPPLIER = Customers(), Products(), Suppliers()
