@@ -22,26 +22,33 @@ def outcome_is(*outcomes: str) -> Column:
 
 
 def stored_holders(entity: Entity, shop: Shop, events: DataFrame) -> DataFrame:
-    """The stored rows with an event's key: `position` in the key's queue, `stored` and `usage`."""
-    rows = lookup(entity.keyed_rows(shop), events.select("key").distinct(), "key", how="left_semi")
+    """The stored rows with an event's key: `position` in the key's queue, `stored` and `usage`.
+
+    A natural primary key can be in use without being stored. It then has a row with no position.
+    """
+    keys = events.select("key").distinct()
+    rows = lookup(entity.keyed_rows(shop), keys, "key", how="left_semi")
+    rows = rows.withColumn("stored", F.struct(*entity.columns))
     if entity.has_generated_ids:
-        rows = number_within(rows, "key", [entity.id_column], "position")
-    else:
-        rows = rows.withColumn("position", F.lit(1).cast("bigint"))
-    usage = entity.usage(shop)
-    if usage is None:
-        rows = rows.withColumn("usage", F.lit(None).cast("bigint"))
+        usage = entity.usage(shop, rows.select(entity.id_column))
+        queued = number_within(rows, "key", [entity.id_column], "position")
+        holders = queued.join(usage, entity.id_column, "left")
     else:
-        counts = F.struct(*usage.drop(entity.id_column).columns).alias("usage")
-        rows = rows.join(usage.select(entity.id_column, counts), entity.id_column, "left")
-    return rows.select("key", "position", F.struct(*entity.columns).alias("stored"), "usage")
+        usage = entity.usage(shop, keys).toDF("key", "usage")
+        holders = rows.withColumn("position", F.lit(1).cast("bigint")).join(usage, "key", "full")
+    return holders.select("key", "position", "stored", "usage")
 
 
 def with_queues(events: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add the length of the key's queue (`queued`) and its first position in use (`in_use_at`)."""
+    """Add the length of the key's queue (`queued`) and its first position in use (`in_use_at`).
+
+    `is_claimed` marks a key that is in use but not stored: a row created under it cannot go again.
+    """
+    in_use = F.col("usage").isNotNull()
     queues = holders.groupBy("key").agg(
-        F.count("*").alias("queued"),
-        F.min(F.when(F.col("usage").isNotNull(), F.col("position"))).alias("in_use_at"),
+        F.count("position").alias("queued"),
+        F.min(F.when(in_use, F.col("position"))).alias("in_use_at"),
+        F.bool_or(in_use & F.col("position").isNull()).alias("is_claimed"),
     )
     return lookup(events, queues, "key")
 
@@ -152,23 +159,14 @@ class ChangeLog:
         if readings is not None:
             readings = readings.withColumns({"verb": F.lit("read"), "errors": F.lit("")})
             events = events.unionByName(readings, allowMissingColumns=True)
-        self.events = materialize(self._with_key_in_use(events))
+        self.events = materialize(events)
         self._groups = OrderedGroups(self.events, "key", ["seq"])
         self._holders = materialize(stored_holders(entity, shop, self.events))
 
-    def _with_key_in_use(self, events: DataFrame) -> DataFrame:
-        """Rows that point at a natural key also protect a row that is only created under it."""
-        if self._entity.has_generated_ids:
-            return events.withColumn("key_in_use", F.lit(False))
-        usage = self._entity.usage(self._shop)
-        used = usage.select(F.col(self._entity.id_column).alias("used_key"))
-        marked = lookup(events, used, "key", "used_key")
-        return marked.withColumn("key_in_use", F.col("used_key").isNotNull()).drop("used_key")
-
     def judge(self, blocked_deletes: DataFrame | None = None) -> DataFrame:
         """Every event's `outcome` and `stored` row. `blocked_deletes` has more `seq` to refuse."""
         events = with_queues(self.events, self._holders)
-        blocked = F.col("key_in_use")
+        blocked = F.col("is_claimed").eqNullSafe(True)
         if blocked_deletes is not None:
             events = events.join(blocked_deletes.withColumn("blocked", F.lit(True)), "seq", "left")
             blocked |= F.col("blocked").isNotNull()

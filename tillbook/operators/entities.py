@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import empty_as_null
 from tillbook.operators import validation
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.schemas import columns_of, primary_key
 from tillbook.shop import Shop
@@ -67,9 +68,21 @@ class Entity(ABC):
         """The form in which natural keys are compared."""
         return text
 
-    def usage(self, shop: Shop) -> DataFrame | None:
-        """The primary keys that cannot be deleted, with counts of what points at them."""
-        return None
+    def guards(self, shop: Shop) -> dict[str, DataFrame]:
+        """The foreign key columns that bar a deletion, each under the name of its count."""
+        return {}
+
+    def usage(self, shop: Shop, ids: DataFrame) -> DataFrame:
+        """Those of these primary keys that are in use, each with the struct of counts `usage`."""
+        guards, key = self.guards(shop), self.id_column
+        if not guards:
+            return ids.toDF(key).withColumn("usage", F.struct(F.lit(0).alias("rows"))).limit(0)
+        pointers = union_all(
+            column.toDF(key).withColumn("guard", F.lit(name)) for name, column in guards.items()
+        )
+        counts = [F.count_if(F.col("guard") == name).alias(name) for name in guards]
+        wanted = lookup(pointers, ids.toDF(key), key, how="left_semi")
+        return wanted.groupBy(key).agg(F.struct(*counts).alias("usage"))
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:
         """Every column that holds this table's ids. A new id must not adopt dangling rows."""
@@ -125,9 +138,8 @@ class Customers(Entity):
     def match_key(self, text: Column) -> Column:
         return F.lower(text)
 
-    def usage(self, shop: Shop) -> DataFrame:
-        buyers = shop.sale.groupBy(F.col("customer").alias("customer_id"))
-        return buyers.agg(F.count("*").alias("sale_count"))
+    def guards(self, shop: Shop) -> dict[str, DataFrame]:
+        return {"sale_count": shop.sale.select("customer")}
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:
         return [*super().id_columns(shop), _pointed_at(shop.sale, "customer")]
@@ -155,17 +167,11 @@ class Products(Entity):
     def validate(self, requests: DataFrame, shop: Shop) -> DataFrame:
         return validation.validate_products(requests, shop.category)
 
-    def usage(self, shop: Shop) -> DataFrame:
-        lines = shop.line.select("product_sku", F.lit(True).alias("is_line"))
-        stock = shop.stock.select("product_sku", F.lit(False).alias("is_line"))
-        return (
-            lines.unionByName(stock)
-            .groupBy("product_sku")
-            .agg(
-                F.count_if("is_line").alias("line_count"),
-                F.count_if(~F.col("is_line")).alias("stock_rows"),
-            )
-        )
+    def guards(self, shop: Shop) -> dict[str, DataFrame]:
+        return {
+            "line_count": shop.line.select("product_sku"),
+            "stock_rows": shop.stock.select("product_sku"),
+        }
 
 
 class Suppliers(Entity):

@@ -15,6 +15,7 @@ DEFAULT_TASK_ROWS = 100_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
