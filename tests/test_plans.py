@@ -9,8 +9,12 @@ from tillbook.queries.directory import all_queries
 
 @pytest.fixture
 def plan(spark, sample_root, capsys):
+    """Explain a query on tables that have many splits, as large ones do."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128")
+
     def explain(name: str) -> str:
-        all_queries()[name](spark, str(sample_root / "sf0.001")).explain("formatted")
+        all_queries()[name](session, str(sample_root / "sf0.001")).explain("formatted")
         return capsys.readouterr().out
 
     return explain

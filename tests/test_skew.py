@@ -102,3 +102,8 @@ def test_components_follow_long_shuffled_chains(spark):
 def test_chains_lead_to_their_start(spark):
     links = frame(spark, "node long, parent long", [(n, n - 1) for n in range(300) if n % 100])
     assert tuples(chain_starts(links)) == [(n, n - n % 100) for n in range(300) if n % 100]
+
+
+def test_planning_keeps_up_with_a_chain_that_takes_many_passes(spark):
+    links = spark.range(20_000).select("id", F.col("id") + 1).toDF("a", "b")
+    assert tuples(component_roots(links).groupBy("root").count()) == [(0, 20_000)]

@@ -2,15 +2,20 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import fill, request_log, table, tuples
 from tillbook import cli
+from tillbook.operators.documents import HISTORIES
 from tillbook.plans.changes import AUDIT_LOG
 from tillbook.plans.selling import DEMAND_OUTCOMES
 from tillbook.sources.store import Draft
+from tillbook.streaming.feeds import backfill
+from tillbook.streaming.sink import into_store
 
 
 @pytest.fixture
@@ -80,3 +85,27 @@ def test_a_crash_loses_and_repeats_nothing(spark, store, deliver, monkeypatch, a
     snapshot = deliver("histories")
     assert tuples(snapshot.shop.sale, "transaction_id") == [("T1",)]
     assert not any("checkpoints" in stream_id for stream_id in snapshot.marks)
+
+
+def test_a_customer_from_one_batch_can_buy_in_the_next(spark, store, deliver):
+    fill(
+        store,
+        shop_product=[("K", "Lamp", None, Decimal(5))],
+        shop_product_supplier=[(1, "K", 1, 9)],
+    )
+    ada = {"customer_email": "ada@x.test", "customer_name": "Ada"}
+    deliver("requests", request_log(spark, [("customer", "create", ada)]))
+    order = ada | {"seq": 2, "products": [("K", 2)]}
+    snapshot = deliver("requests", request_log(spark, [("sale", "create", order)]))
+    assert tuples(snapshot.shop.sale, "customer", "total") == [(1, 10)]
+    assert tuples(snapshot.read(HISTORIES.table), "product_history.quantity") == [([2],)]
+
+
+def test_batches_run_with_adaptive_execution(spark, store):
+    plans = []
+
+    def stage(_: Draft, batch) -> None:
+        plans.append(batch.distinct()._jdf.queryExecution().executedPlan().toString())
+
+    backfill(partial(into_store, stage=stage), spark.range(5), store, F.col("id"), deliveries=1)
+    assert "AdaptiveSparkPlan" in plans[0]

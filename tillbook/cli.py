@@ -18,6 +18,7 @@ from tillbook.streaming import feeds, jobs
 # Each streaming job with the input whose schema its arriving files have.
 _STREAMS = {
     "ledger": (jobs.load_ledger, "ledger_rows"),
+    "requests": (jobs.replay_requests, "api_requests"),
     "sales": (jobs.record_sales, "api_requests"),
     "stock": (jobs.keep_stock, "api_requests"),
     "products": (jobs.keep_products, "api_requests"),

@@ -1,17 +1,17 @@
-"""Lenient number parsing and exact money arithmetic."""
+"""Lenient number parsing, which skips leading spaces and tabs, and exact money arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.schemas import MONEY, WIDE_MONEY
 
-_LEADING_INTEGER = r"\A[+-]?[0-9]+"
-_LEADING_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_LEADING_INTEGER = r"\A[ \t]*+([+-]?[0-9]+)"
+_LEADING_DECIMAL = r"\A[ \t]*+([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 
 def leading_integer(text: Column) -> Column:
     """The integer that text starts with ('2.9' and '2 pcs' give 2), or null if none fits."""
-    return F.regexp_extract(text, _LEADING_INTEGER, 0).try_cast("int")
+    return F.regexp_extract(text, _LEADING_INTEGER, 1).try_cast("int")
 
 
 def leading_money(text: Column) -> Column:
@@ -20,7 +20,7 @@ def leading_money(text: Column) -> Column:
     The magnitude is judged as a double first, because a decimal cast stalls or fails on
     exponents such as '1e-999999999'.
     """
-    number = F.regexp_extract(text, _LEADING_DECIMAL, 0)
+    number = F.regexp_extract(text, _LEADING_DECIMAL, 1)
     magnitude = F.abs(number.try_cast("double"))
     has_exponent = text.contains("e") | text.contains("E")
     tame = F.when(~has_exponent, number).when(magnitude < 1e-9, "0").when(magnitude < 1e18, number)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.session import materialize
+from tillbook.session import materialize_table
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -40,17 +40,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")))
+    edges = materialize_table(edges.where(F.col("high") != F.col("low")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_table(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
 def chain_starts(links: DataFrame) -> DataFrame:
     """From nodes and their one parent each to (`node`, `root`), by doubling the links' reach."""
-    links = materialize(links.toDF("node", "root"))
+    links = materialize_table(links.toDF("node", "root"))
     while True:
         onward = lookup(links, links.toDF("root", "beyond"), "root")
         if onward.where(F.col("beyond").isNotNull()).isEmpty():
             return links
-        links = materialize(onward.select("node", F.coalesce("beyond", "root").alias("root")))
+        links = materialize_table(onward.select("node", F.coalesce("beyond", "root").alias("root")))

@@ -29,7 +29,7 @@ from tillbook.operators import shelves
 from tillbook.operators.joins import lookup, same_rows
 from tillbook.operators.ordering import OrderedGroups, number_within
 from tillbook.schemas import ID, INT, record
-from tillbook.session import materialize, shuffle_partitions, task_rows
+from tillbook.session import materialize, materialize_table, shuffle_partitions, task_rows
 
 cloudpickle.register_pickle_by_value(shelves)
 
@@ -167,7 +167,7 @@ class Lanes:
                 return served
             last_blocked, last_forecast = blocked, forecast
             if self._whole_sales:
-                blocked = materialize(_blocked_lanes(served))
+                blocked = materialize_table(_blocked_lanes(served))
             forecast = self._forecast(blocked, served, last_forecast)
             if same_rows(last_blocked, blocked) and (
                 forecast is None or same_rows(last_forecast, forecast)
@@ -201,4 +201,4 @@ class Lanes:
             tried = last.selectExpr(*_SLICE, "levels AS last_levels", "wanted AS last_wanted")
             slices = slices.join(tried, _SLICE).join(_slice_takings(served), _SLICE, "left")
         by_sku = slices.groupBy("sku").cogroup(self._cut_shelves.groupBy("sku"))
-        return materialize(by_sku.applyInArrow(shelves.forecast_openings, schema))
+        return materialize_table(by_sku.applyInArrow(shelves.forecast_openings, schema))

@@ -10,7 +10,7 @@ from tillbook.functions.text import names_where, trim_cell
 from tillbook.schemas import LEDGER_FIELDS
 
 _PARSERS = {
-    "sale_date": iso_date,
+    "sale_date": lambda cell: iso_date(trim_cell(cell)),
     "unit_price": leading_money,
     "quantity": leading_integer,
     "total_line_value": leading_money,
@@ -36,7 +36,7 @@ _SKETCH_BITS = 14
 
 def _parse(rows: DataFrame) -> DataFrame:
     """Add the struct `parsed` with the date and the three numbers, and `errors`."""
-    parsed = [parse(trim_cell(F.col(name))).alias(name) for name, parse in _PARSERS.items()]
+    parsed = [parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()]
     errors = names_where({name: F.col(f"parsed.{name}").isNull() for name in _PARSERS})
     return rows.withColumn("parsed", once(F.struct(*parsed))).withColumn("errors", errors)
 

@@ -11,7 +11,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators.derived import revalue_stock
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.lanes import DEMAND_COLUMNS, Lanes, is_short
-from tillbook.session import materialize
+from tillbook.session import materialize_table
 
 
 def _totals(stock: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def _contested(demands: DataFrame, stock: DataFrame) -> DataFrame:
     held = stock.select("product_sku", -F.col("quantity").cast("bigint"))
     balances = wanted.union(held).groupBy("sku").agg(F.sum("excess").alias("excess"))
     scarce = balances.where(F.col("excess") > 0)
-    return materialize(lookup(demands.select(*DEMAND_COLUMNS), scarce, "sku", how="left_semi"))
+    contested = lookup(demands.select(*DEMAND_COLUMNS), scarce, "sku", how="left_semi")
+    return materialize_table(contested)
 
 
 def allocate(demands: DataFrame, stock: DataFrame) -> DataFrame:

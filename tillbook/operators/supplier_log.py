@@ -26,7 +26,7 @@ from tillbook.operators.entities import SUPPLIER, Applied
 from tillbook.operators.joins import lookup, same_rows
 from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.validation import is_valid, is_verb
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_table
 from tillbook.shop import Shop
 
 # A failure travels one move per pass. Every so often, whole chains are followed instead.
@@ -80,7 +80,7 @@ def _settle_moves(events: DataFrame) -> DataFrame:
         if same_rows(assumed, stalled):
             return traced
         if passes % _PASSES_PER_SHORTCUT == 0:
-            stalled = _with_followers(stalled, halves)
+            stalled = materialize_table(_with_followers(stalled, halves))
 
 
 def _with_supplier_id(steps: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ledger import unusable_rows, usable_rows
 from tillbook.operators.normalize import normalize
 from tillbook.schemas import primary_key
-from tillbook.session import materialize_columns
+from tillbook.session import materialize_table
 from tillbook.sources.csv_ledger import ledger_records, malformed_records
 from tillbook.sources.store import Draft, Snapshot, Store
 from tillbook.sources.tables import empty_shop
@@ -41,7 +41,7 @@ def stage_full_load(
 
     The master tables are written before the much larger sales, and `progress` is told in between.
     """
-    ledger = materialize_columns(usable_rows(raw_ledger))
+    ledger = materialize_table(usable_rows(raw_ledger))
     tables = normalize(ledger, empty_shop(ledger.sparkSession))
     for name in tables.keys() - _SALE_TABLES:
         draft.replace(name, tables[name])
@@ -68,7 +68,7 @@ def stage_merge(draft: Draft, raw_ledger: DataFrame, skip_known_sales: bool = Fa
     if skip_known_sales:
         ledger = lookup(ledger, shop.sale, "transaction_id", how="left_anti")
     _quarantine(draft, UNUSABLE_ROWS, unusable_rows(raw_ledger), skip_known_sales)
-    ledger = materialize_columns(ledger)
+    ledger = materialize_table(ledger)
     if ledger.isEmpty():
         return draft
     for name, rows in normalize(ledger, shop).items():

@@ -9,7 +9,7 @@ from tillbook.operators.requests import requests_for
 from tillbook.schemas import SHOP_TABLES
 from tillbook.session import scratch_folder
 from tillbook.sources.store import Store
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
 
 # The tables that a sale is checked against.
 TILL_TABLES = ("shop_customer", "shop_product", "shop_product_supplier")
@@ -24,7 +24,7 @@ def requests(spark: SparkSession, data_dir: str, entity: str, *verbs: str) -> Da
 
 
 def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_rows")
+    return spread(read_table(spark, data_dir, "ledger_rows"), "seq")
 
 
 def usable_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

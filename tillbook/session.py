@@ -72,8 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for wide rows whose readers each need a few columns."""
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table.
+
+    Use it for wide rows whose readers each need a few columns, and for whatever a loop hands to
+    its next pass. A checkpoint inherits the optimizer's size estimate, which self-joins square on
+    every pass until planning stalls on the arithmetic; a table's size is simply measured.
+    """
     path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

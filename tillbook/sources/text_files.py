@@ -1,28 +1,46 @@
 """Text files as numbered lines: `line_no`, `file_name` and `line_text`."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.ordering import number_rows
+from tillbook.operators.joins import lookup
+from tillbook.session import materialize
 from tillbook.sources.folders import Folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
+
+_SPLIT = pa.struct({"file_path": pa.string(), "file_block_start": pa.int64()})
+_SHIFTS = pa.schema({"split": _SPLIT, "shift": pa.int64()})
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read a UTF-8 file, folder or glob, numbering the lines by file path and place in the file.
 
-    Large files are read in parallel splits. A line's place is its split's offset and then its
-    position in the scan.
+    Large files are read in parallel splits. Only each split's number of lines is collected, so the
+    text does not have to be sorted.
     """
-    scanned = spark.read.text(location).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    scanned = materialize(
+        spark.read.text(location).select(
+            split,
+            F.monotonically_increasing_id().alias("position"),
+            "_metadata.file_name",
+            F.col("value").alias("line_text"),
+        )
+    )
+    splits = sorted(scanned.groupBy("split").agg(F.min("position"), F.count("*")).collect())
+    first_numbers = accumulate((lines for *_, lines in splits), initial=1)
+    shifts = pa.Table.from_pylist(
+        [
+            {"split": place.asDict(), "shift": number - start}
+            for (place, start, _), number in zip(splits, first_numbers)
+        ],
+        _SHIFTS,
     )
-    numbered = number_rows(scanned, ["path", "offset", "position"], "line_no")
-    return numbered.select("line_no", "file_name", "line_text")
+    numbered = lookup(scanned, spark.createDataFrame(shifts), "split")
+    return numbered.selectExpr("position + shift AS line_no", "file_name", "line_text")
 
 
 def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -35,4 +53,4 @@ def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     if Folder(spark, location).exists():
         return read_lines(spark, location)
     archive = read_table(spark, data_dir, "file_lines")
-    return archive.where(F.col("folder") == folder).drop("folder")
+    return spread(archive.where(F.col("folder") == folder).drop("folder"), "line_no")

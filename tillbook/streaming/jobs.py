@@ -33,6 +33,13 @@ def record_sales(requests: DataFrame, store: Store, checkpoint: str) -> DataStre
     return into_store(requests, store, checkpoint, selling.stage_sales)
 
 
+def replay_requests(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
+    """Apply all sales and changes as they arrive, and refresh the buyers' histories after each."""
+    return into_store(
+        requests, store, checkpoint, selling.stage_replay, selling.refresh_buyer_histories
+    )
+
+
 def keep_products(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Apply product creates, updates and deletes, with their audit trail."""
     stage = partial(changes.stage_change_log, entities=[PRODUCT])

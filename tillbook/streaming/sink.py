@@ -9,28 +9,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.sources.store import Draft, Store
 
 Stage = Callable[[Draft, DataFrame], Any]
+FollowUp = Callable[[Store, DataFrame], Any]
 
 
-def publish_batch(
-    store: Store, stage: Stage, stream_id: str, batch: DataFrame, number: int
-) -> None:
-    """Stage and publish a batch along with its number, unless that number is published already."""
-    draft = store.begin()
-    if number > draft.base.marks.get(stream_id, -1):
-        stage(draft, batch)
-        draft.marks[stream_id] = number
-        draft.publish()
+def into_store(
+    stream: DataFrame,
+    store: Store,
+    checkpoint: str,
+    stage: Stage,
+    follow_up: FollowUp | None = None,
+) -> DataStreamWriter:
+    """A writer that stages and publishes every batch. Choose a trigger and start it.
 
-
-def into_store(stream: DataFrame, store: Store, checkpoint: str, stage: Stage) -> DataStreamWriter:
-    """A writer that runs `stage` on every batch. Choose a trigger and start it.
+    A batch's number is published with its changes, so a retried batch is skipped. `follow_up` runs
+    after that either way, and must be safe to repeat.
 
     State lives in the store's tables and not in keyed operator state, so a hot key is split just
     as in the batch job, and a change can never be too late.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        publish_batch(store, stage, stream_id or checkpoint, batch, number)
+        # Batch numbers start over with a new checkpoint, and so does the query's id.
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+        draft = store.begin()
+        if number > draft.base.marks.get(stream_id, -1):
+            stage(draft, batch)
+            draft.marks[stream_id] = number
+            draft.publish()
+        if follow_up:
+            follow_up(store, batch)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
