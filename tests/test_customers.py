@@ -92,3 +92,9 @@ def test_there_are_as_many_segments_as_distinct_buyers_allow(spark, spends, segm
     buyers = frame(spark, BUYERS, [(1, Decimal(spent)) for spent in spends])
     assigned = buyers.select("total_spent", learn_segments(buyers).segment())
     assert [segment for _, segment in tuples(assigned)] == segments
+
+
+def test_a_lone_typo_is_corrected_but_a_small_town_is_not(spark):
+    others = [(f"other{n}", f"Road {n} No. 1 Linith") for n in range(120)]
+    found = cleaned(spark, [*others, ("a", "Raod 5 no. 7 Vlinith")])
+    assert found["a", "Raod 5 no. 7 Vlinith"] == "Road 5 No. 7 Vlinith"

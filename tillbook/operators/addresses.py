@@ -1,10 +1,12 @@
 """Merging the misspelt and reformatted copies of each customer's addresses.
 
-1. Spellings are tidied: delivery notes, commas and odd spacing go.
+1. Spellings are tidied: delivery notes, commas and odd spacing go, and a word that is one slip
+   away from a far more common one is corrected. The last word is not, as it may be a small town.
 2. Variants are ranked. One whose words are common across the whole ledger beats one with a rare
-   word, however often the customer repeats the typo; then the one on more sales wins.
-3. A customer's variants meet in buckets: same numbers, or same text but for one character. Each is
-   compared only with its bucket's best variant, never with all others.
+   word, however often the customer repeats the typo. Then it counts on how many sales it stands
+   and how usual the lengths of its numbers are.
+3. A customer's variants meet in buckets: same digits and a shared word, or same letters and all
+   but one digit. Each is compared only with its buckets' best variants, never with all others.
 4. Copies are chained into groups, and each group takes its best variant.
 
 Other numbers or another street or city mean a move, and stay apart.
@@ -15,16 +17,18 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.evaluation import once
 from tillbook.functions.text import trim_cell
 from tillbook.operators.components import chain_starts
 from tillbook.operators.joins import lookup
+from tillbook.operators.nesting import ordered_list
 from tillbook.operators.ordering import number_rows, number_within
 from tillbook.session import materialize
 
 MAX_LETTER_EDITS = 2
 # Each letter edit needs this many letters around it, so that short addresses are not confused.
 LETTERS_PER_EDIT = 5
+# A word is only corrected to one that is used this many times as often.
+CORRECTION_RATIO = 100
 
 _LATIN = [chr(code) for code in range(0xC0, 0x180)]
 _ACCENTED = "".join(_LATIN)
@@ -39,9 +43,23 @@ def tidy(address: Column) -> Column:
     return F.trim(F.regexp_replace(place, gaps, " "))
 
 
-def _skeleton(address: Column) -> Column:
-    """Only the letters and digits, without case or accents."""
-    return F.regexp_replace(F.translate(F.lower(address), _ACCENTED, _PLAIN), r"[^\p{L}0-9]+", "")
+def _letters(text: Column) -> Column:
+    """Only the letters, without case or accents."""
+    return F.regexp_replace(F.translate(F.lower(text), _ACCENTED, _PLAIN), r"\P{L}+", "")
+
+
+def _less_one(text: str) -> Column:
+    """Hashes of the text itself, and of the text without each one of its characters."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    hashes = F.transform(places, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1)))
+    return F.array_distinct(hashes)
+
+
+def _is_slip(one: Column, other: Column) -> Column:
+    """Whether a character was doubled, lost or misplaced. Another in its place is no slip."""
+    edits = F.levenshtein(one, other, 2)
+    same_characters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    return ((edits == 1) & (F.length(one) != F.length(other))) | ((edits == 2) & same_characters)
 
 
 def _spellings(ledger_rows: DataFrame) -> DataFrame:
@@ -64,56 +82,90 @@ def _spellings(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def _corrections(words: DataFrame) -> DataFrame:
+    """Each rare `word` that is a common one with a slip or in other case, and its `fix`."""
+    vocabulary = words.groupBy("word").agg(F.count("*").alias("uses"))
+    entries = vocabulary.withColumn("folded", F.lower("word")).select(
+        F.struct("uses", "word", "folded").alias("own"), F.explode(_less_one("folded")).alias(
+            "stem"
+        )
+    )
+    leaders = entries.groupBy("stem").agg(F.max("own").alias("best"))
+    own, best = F.col("own"), F.col("best")
+    alike = (own["folded"] == best["folded"]) | _is_slip(own["folded"], best["folded"])
+    return (
+        lookup(entries, leaders.where(best["uses"] >= CORRECTION_RATIO), "stem", how="inner")
+        .where((best["uses"] >= CORRECTION_RATIO * own["uses"]) & alike)
+        .groupBy(own["word"].alias("word"))
+        .agg(F.max("best")["word"].alias("fix"))
+    )
+
+
+def _respelt(spellings: DataFrame) -> DataFrame:
+    """The spellings with the words of their `variant` corrected."""
+    tokens = F.split("variant", " ")
+    words = spellings.select("first_seq", F.size(tokens).alias("size"), F.posexplode(tokens))
+    is_open = (F.col("pos") < F.col("size") - 1) & ~F.col("col").rlike("[0-9]")
+    words = words.withColumn("word", F.when(is_open, F.col("col")))
+    respelt = (
+        lookup(words, _corrections(words.dropna(subset="word")), "word")
+        .groupBy("first_seq")
+        .agg(F.array_join(ordered_list("pos", F.coalesce("fix", "col")), " ").alias("variant"))
+    )
+    return spellings.drop("variant").join(respelt, "first_seq")
+
+
+def _with_uses(rows: DataFrame, column: str) -> DataFrame:
+    return lookup(rows, rows.groupBy(column).agg(F.count("*").alias("uses")), column)
+
+
 def _ranked_variants(spellings: DataFrame) -> DataFrame:
-    """One row per customer and tidied spelling; the lower its `rank`, the likelier it is right."""
+    """One row per customer and variant; the lower its `rank`, the likelier it is right."""
     variants = spellings.groupBy("customer_email", "variant").agg(
         F.sum("sales").alias("sales"),
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
-        F.bool_or(F.col("variant") == F.col("customer_address")).alias("was_tidy"),
     )
-    words = F.regexp_extract_all("variant", F.lit("[^ 0-9]+"), 0)
-    uses = variants.select("first_seq", F.explode(words).alias("word"))
-    vocabulary = uses.groupBy("word").agg(F.count("*").alias("uses"))
+    words = F.explode(F.regexp_extract_all("variant", F.lit("[^ 0-9]+"), 0)).alias("word")
     familiarity = (
-        lookup(uses, vocabulary, "word")
+        _with_uses(variants.select("first_seq", words), "word")
         .groupBy("first_seq")
         .agg(F.sort_array(F.collect_list("uses")).alias("rarest_first"))
     )
-    best_first = [F.desc("rarest_first"), F.desc("sales"), F.desc("was_tidy"), "first_seq"]
-    scored = variants.join(familiarity, "first_seq", "left")
-    ranked = number_rows(scored, best_first, "rank")
-    return ranked.withColumn("skeleton", once(_skeleton(F.col("variant"))))
+    shape = F.regexp_replace(F.regexp_replace("variant", "[^0-9]+", " "), "[0-9]", "9")
+    scored = _with_uses(variants.withColumn("shape", shape), "shape")
+    best_first = [F.desc("rarest_first"), F.desc(F.col("sales") * F.log1p("uses")), "first_seq"]
+    return number_rows(scored.join(familiarity, "first_seq", "left"), best_first, "rank")
 
 
 def _is_copy(one: Column, other: Column) -> Column:
-    """Whether two variants differ by a slip in the letters or by one in the digits, not both."""
-    letters = [F.regexp_replace(variant["skeleton"], "[0-9]+", "") for variant in (one, other)]
-    digits = [F.regexp_replace(variant["skeleton"], "[^0-9]+", "") for variant in (one, other)]
-    allowed = F.least(F.lit(MAX_LETTER_EDITS), F.length(letters[1]) / LETTERS_PER_EDIT)
-    misspelt = (digits[0] == digits[1]) & (F.levenshtein(*letters) <= allowed)
-
-    edits = F.levenshtein(*digits)
-    doubled_or_lost = (edits == 1) & (F.length(digits[0]) != F.length(digits[1]))
-    bags = [F.sort_array(F.split(number, "")) for number in digits]
-    swapped = (edits == 2) & (bags[0] == bags[1])
+    """Whether two variants differ a little in their letters or by a slip in their digits."""
+    # With a limit, the distance takes linear time and is -1 beyond it.
+    edits = F.levenshtein(one["letters"], other["letters"], MAX_LETTER_EDITS)
+    affordable = F.length(other["letters"]) / LETTERS_PER_EDIT
+    misspelt = (one["digits"] == other["digits"]) & edits.between(0, affordable)
+    misnumbered = (edits == 0) & _is_slip(one["digits"], other["digits"])
     in_turn = (one["first_seq"] > other["last_seq"]) | (other["first_seq"] > one["last_seq"])
     moved = in_turn & (one["sales"] > 1) & (other["sales"] > 1)
-    return misspelt | ((letters[0] == letters[1]) & (doubled_or_lost | swapped) & ~moved)
+    return misspelt | (misnumbered & ~moved)
 
 
 def _copy_links(variants: DataFrame) -> DataFrame:
     """The rank of each variant that copies a better one, and the best rank that it copies."""
-    skeleton = F.col("skeleton")
-    one_less = F.transform(
-        F.sequence(F.lit(1), F.length(skeleton) + 1),
-        lambda at: F.xxhash64("customer_email", F.overlay(skeleton, F.lit(""), at, 1)),
-    )
-    numbers = F.xxhash64("customer_email", F.regexp_replace(skeleton, "[^0-9]+", ""))
-    traits = F.struct("customer_email", "rank", "skeleton", "sales", "first_seq", "last_seq")
     several = variants.groupBy("customer_email").count().where(F.col("count") > 1)
-    entries = lookup(variants, several, "customer_email", how="left_semi").select(
-        traits.alias("own"), F.explode(F.array_union(one_less, F.array(numbers))).alias("bucket")
+    candidates = lookup(variants, several, "customer_email", how="left_semi").withColumns(
+        {"letters": _letters(F.col("variant")), "digits": F.regexp_replace("variant", "[^0-9]", "")}
+    )
+    by_letters = F.transform(
+        _less_one("digits"), lambda digits: F.xxhash64("customer_email", "letters", digits)
+    )
+    by_digits = F.transform(
+        F.split("variant", " "), lambda word: F.xxhash64("customer_email", "digits", word)
+    )
+    traits = ("customer_email", "rank", "letters", "digits", "sales", "first_seq", "last_seq")
+    entries = candidates.select(
+        F.struct(*traits).alias("own"),
+        F.explode(F.array_union(by_letters, by_digits)).alias("bucket"),
     )
     leaders = entries.groupBy("bucket").agg(F.min_by("own", "own.rank").alias("best"))
     own, best = F.col("own"), F.col("best")
@@ -128,7 +180,7 @@ def clean_addresses(ledger_rows: DataFrame) -> DataFrame:
     Customers are emails in lower case; rows without an email or address are left out.
     `address_no` numbers a customer's real addresses by first use.
     """
-    spellings = materialize(_spellings(ledger_rows))
+    spellings = materialize(_respelt(materialize(_spellings(ledger_rows))))
     variants = _ranked_variants(spellings)
     roots = chain_starts(_copy_links(variants)).withColumnRenamed("node", "rank")
     grouped = variants.join(roots, "rank", "left").withColumn("root", F.coalesce("root", "rank"))

@@ -34,30 +34,36 @@ _ESTIMATED = {
 _SKETCH_BITS = 14
 
 
-def _parse(rows: DataFrame) -> DataFrame:
-    """Add the struct `parsed` with the date and the three numbers, and `errors`."""
-    parsed = [parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()]
-    errors = names_where({name: F.col(f"parsed.{name}").isNull() for name in _PARSERS})
-    return rows.withColumn("parsed", once(F.struct(*parsed))).withColumn("errors", errors)
-
-
 def type_ledger(rows: DataFrame) -> DataFrame:
-    """Trim and type all cells. `errors` names the ones that could not be read."""
+    """Trim and type all cells of the raw ledger.
+
+    `errors` names the cells that could not be read. A row without any is `usable`; the others keep
+    their cells as they came in the struct `raw`.
+    """
+    parsed = F.struct(*[parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()])
+    errors = names_where({name: F.col(f"parsed.{name}").isNull() for name in _PARSERS})
+    usable = F.least(*[F.col(f"parsed.{name}").isNotNull() for name in _PARSERS])
     cells = [
         (F.col(f"parsed.{name}") if name in _PARSERS else trim_cell(F.col(name))).alias(name)
         for name in LEDGER_FIELDS
     ]
-    return _parse(rows).select("seq", *cells, "errors", (F.col("errors") == "").alias("usable"))
+    return rows.withColumn("parsed", once(parsed)).select(
+        "seq",
+        *cells,
+        errors.alias("errors"),
+        usable.alias("usable"),
+        F.when(~usable, F.struct(*LEDGER_FIELDS)).alias("raw"),
+    )
 
 
-def usable_rows(rows: DataFrame) -> DataFrame:
+def usable_rows(typed: DataFrame) -> DataFrame:
     """The typed rows whose date and numbers could all be read."""
-    return type_ledger(rows).where("usable").drop("errors", "usable")
+    return typed.where("usable").select("seq", *LEDGER_FIELDS)
 
 
-def unusable_rows(rows: DataFrame) -> DataFrame:
-    """The other rows, with their cells as they came and their `errors`."""
-    return _parse(rows).where(F.col("errors") != "").drop("parsed")
+def unusable_rows(typed: DataFrame) -> DataFrame:
+    """The other rows, with their raw cells and their `errors`."""
+    return typed.where(~F.col("usable")).select("seq", "raw.*", "errors")
 
 
 def conflicts(ledger: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import histories
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.joins import lookup
-from tillbook.operators.ledger import unusable_rows, usable_rows
+from tillbook.operators.ledger import type_ledger, unusable_rows, usable_rows
 from tillbook.operators.normalize import normalize
 from tillbook.schemas import primary_key
 from tillbook.session import materialize_table
@@ -41,7 +42,8 @@ def stage_full_load(
 
     The master tables are written before the much larger sales, and `progress` is told in between.
     """
-    ledger = materialize_table(usable_rows(raw_ledger))
+    typed = materialize_table(type_ledger(raw_ledger))
+    ledger = usable_rows(typed)
     tables = normalize(ledger, empty_shop(ledger.sparkSession))
     for name in tables.keys() - _SALE_TABLES:
         draft.replace(name, tables[name])
@@ -50,7 +52,7 @@ def stage_full_load(
     for name in _SALE_TABLES:
         draft.replace(name, tables[name])
     draft.replace(HISTORIES.table, histories.from_ledger(ledger))
-    return draft.replace(UNUSABLE_ROWS, unusable_rows(raw_ledger))
+    return draft.replace(UNUSABLE_ROWS, unusable_rows(typed))
 
 
 def _quarantine(draft: Draft, table: str, rows: DataFrame, skip_known: bool) -> None:
@@ -64,11 +66,14 @@ def stage_merge(draft: Draft, raw_ledger: DataFrame, skip_known_sales: bool = Fa
     row of a sale that is already stored.
     """
     shop = draft.base.shop
-    ledger = usable_rows(raw_ledger)
+    typed = type_ledger(raw_ledger)
     if skip_known_sales:
-        ledger = lookup(ledger, shop.sale, "transaction_id", how="left_anti")
-    _quarantine(draft, UNUSABLE_ROWS, unusable_rows(raw_ledger), skip_known_sales)
-    ledger = materialize_table(ledger)
+        usable_id = F.when(F.col("usable"), F.col("transaction_id"))
+        marked = typed.withColumn("usable_id", usable_id)
+        typed = lookup(marked, shop.sale, "usable_id", "transaction_id", "left_anti")
+    typed = materialize_table(typed)
+    _quarantine(draft, UNUSABLE_ROWS, unusable_rows(typed), skip_known_sales)
+    ledger = usable_rows(typed)
     if ledger.isEmpty():
         return draft
     for name, rows in normalize(ledger, shop).items():

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.ledger import usable_rows
+from tillbook.operators.ledger import type_ledger, usable_rows
 from tillbook.operators.requests import requests_for
 from tillbook.schemas import SHOP_TABLES
 from tillbook.session import scratch_folder
@@ -28,7 +28,7 @@ def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_rows(raw_ledger(spark, data_dir))
+    return usable_rows(type_ledger(raw_ledger(spark, data_dir)))
 
 
 def new_store(spark: SparkSession) -> Store:

@@ -10,7 +10,7 @@ from tillbook.operators.ordering import number_rows
 from tillbook.operators.reports import inventory_by
 from tillbook.plans.loading import MALFORMED_RECORDS, UNUSABLE_ROWS
 from tillbook.queries._inputs import raw_ledger, stored, usable_ledger
-from tillbook.session import concurrently, materialize
+from tillbook.session import concurrently, materialize, materialize_table
 from tillbook.sources import csv_ledger
 from tillbook.sources.store import read_shop
 from tillbook.sources.tables import empty_shop
@@ -51,12 +51,13 @@ def csv_ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger trimmed and typed, with the unreadable rows marked and also set aside."""
     ledger_unusable_rows(spark, data_dir)
-    return ledger.type_ledger(raw_ledger(spark, data_dir))
+    return ledger.type_ledger(raw_ledger(spark, data_dir)).drop("raw")
 
 
 def ledger_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the ledger rows whose date or numbers cannot be read, with their raw cells."""
-    return stored(UNUSABLE_ROWS, ledger.unusable_rows(raw_ledger(spark, data_dir)))
+    typed = ledger.type_ledger(raw_ledger(spark, data_dir))
+    return stored(UNUSABLE_ROWS, ledger.unusable_rows(typed))
 
 
 def ledger_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def address_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored or new id of every category, city, supplier and customer in the ledger."""
-    rows = materialize(usable_ledger(spark, data_dir))
+    rows = materialize_table(usable_ledger(spark, data_dir))
     resolved = normalize.resolve_keys(rows, read_shop(spark, data_dir))
     return union_all(
         rows.select(

@@ -32,7 +32,8 @@ WITH rules(shape, field, is_required, kinds) AS (VALUES
                AS is_instant
     FROM objects JOIN rules USING (shape)
 )
-SELECT line_no, prefix || field AS field_path, folder, if(kind IS NULL, 'missing', 'wrong_type') AS rule
+SELECT line_no, prefix || field AS field_path, folder, if(kind IS NULL, 'missing', 'wrong_type')
+    AS rule
 FROM fields
 WHERE CASE WHEN kind IS NULL THEN is_required WHEN kinds = ['instant'] THEN NOT is_instant
            ELSE NOT list_contains(kinds, kind) END

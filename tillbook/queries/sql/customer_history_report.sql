@@ -2,7 +2,8 @@
 WITH purchases AS (
     SELECT customer_email, min(place) OVER own AS first_place, row_number() OVER own AS item_no,
            transaction_id, first(day) OVER own AS sale_date, product_sku, product_name,
-           if(try_cast(quantity AS DOUBLE) % 1 = 0, try_cast(quantity AS INTEGER), NULL) AS quantity,
+           if(try_cast(quantity AS DOUBLE) % 1 = 0, try_cast(quantity AS INTEGER), NULL)
+               AS quantity,
            try_cast(unit_price AS DECIMAL(18, 3)) AS unit_price,
            try_cast(total_line_value AS DECIMAL(18, 3)) AS line_total
     FROM stored_purchases

@@ -3,7 +3,8 @@ WITH products AS (
     SELECT product_sku,
            (SELECT count(*) FROM shop_sale_product line WHERE line.product_sku = own.product_sku)
                AS line_count,
-           (SELECT count(*) FROM shop_product_supplier held WHERE held.product_sku = own.product_sku)
+           (SELECT count(*) FROM shop_product_supplier held
+               WHERE held.product_sku = own.product_sku)
                AS stock_rows
     FROM shop_product own
 ), deletes AS (

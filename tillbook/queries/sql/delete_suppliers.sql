@@ -1,7 +1,8 @@
 -- uses: requests
 WITH suppliers AS (
     SELECT *, row_number() OVER (PARTITION BY supplier_email ORDER BY supplier_id) AS place,
-           (SELECT count(*) FROM shop_product_supplier held WHERE held.supplier_id = own.supplier_id)
+           (SELECT count(*) FROM shop_product_supplier held
+               WHERE held.supplier_id = own.supplier_id)
                AS orphaned_stock_rows
     FROM shop_supplier own
 ), deletes AS (

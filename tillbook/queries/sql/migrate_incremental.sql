@@ -8,7 +8,8 @@ WITH new_products AS (
     WHERE NOT EXISTS (FROM shop_product_supplier held
                       WHERE held.product_sku = firsts.product_sku AND supplier_id = entity_id)
 ), revalued AS (
-    SELECT coalesce(quantity * unit_price::DECIMAL(38, 3), 0) - coalesce(total_line_value, 0) AS gain
+    SELECT coalesce(quantity * unit_price::DECIMAL(38, 3), 0) - coalesce(total_line_value, 0)
+        AS gain
     FROM (FROM new_stock UNION ALL BY NAME
           FROM shop_product_supplier SEMI JOIN new_stock USING (product_sku))
     JOIN (FROM shop_product UNION ALL FROM new_products) USING (product_sku)
