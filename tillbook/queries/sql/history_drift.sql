@@ -15,8 +15,8 @@ WITH rebuilt AS (
 )
 SELECT customer_email,
        CASE WHEN customer_email NOT IN (SELECT customer_email FROM stored_histories) THEN 'missing'
-            WHEN customer_email NOT IN (SELECT customer_email FROM history_from_tables) THEN 'orphan
-                            WHEN customer_email NOT IN (SELECT customer_email FROM history_from_tables) THEN 'orphan'
+            WHEN customer_email NOT IN (SELECT customer_email FROM history_from_tables)
+                THEN 'orphan'
             WHEN sum(missing + extra) > 0 THEN 'stale' ELSE 'current' END AS status,
        sum(missing)::BIGINT AS missing_items, sum(extra)::BIGINT AS extra_items
 FROM tallies

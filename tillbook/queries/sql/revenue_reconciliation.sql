@@ -2,8 +2,8 @@ WITH per_sale AS (
     SELECT transaction_id, datesale, total,
            customer IN (SELECT customer_id FROM shop_customer) AS has_customer,
            coalesce(sum(sub_total), 0) AS of_lines,
-           coalesce(sum(sub_total) FILTER (product_sku IN (SELECT product_sku FROM shop_product)), 0
-                          coalesce(sum(sub_total) FILTER (product_sku IN (SELECT product_sku FROM shop_product)), 0)
+           coalesce(sum(sub_total)
+                    FILTER (product_sku IN (SELECT product_sku FROM shop_product)), 0)
                AS of_products
     FROM shop_sale FULL JOIN shop_sale_product ON sale = transaction_id
     GROUP BY transaction_id, datesale, total, customer
