@@ -38,6 +38,9 @@ def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the lowest `order`, reduced in every task before the shuffle."""
+    if set(rows.columns) == {*keys, order}:
+        # A plain minimum is hashed, whereas picking a whole row makes each task sort.
+        return rows.groupBy(*keys).agg(F.min(order).alias(order)).select(rows.columns)
     return _pick(rows, keys, order, F.min_by)
 
 
