@@ -17,7 +17,9 @@ from tillbook.plans.changes import AUDIT_LOG
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
 from tillbook.sources.store import Store, read_shop
 
-# A made-up shop with one unit of one product.
+pytestmark = pytest.mark.slow
+
+# A made-up shop that has one lamp left.
 SMALL_SHOP = {
     "shop_customer": [(n, name, f"{name}@x.test") for n, name in enumerate("abc", 1)],
     "shop_product": [("K", "Lamp", None, Decimal(5)), ("L", "Mat", None, Decimal(2))],

@@ -104,6 +104,7 @@ def test_chains_lead_to_their_start(spark):
     assert tuples(chain_starts(links)) == [(n, n - n % 100) for n in range(300) if n % 100]
 
 
+@pytest.mark.slow
 def test_planning_keeps_up_with_a_chain_that_takes_many_passes(spark):
     links = spark.range(20_000).select("id", F.col("id") + 1).toDF("a", "b")
     assert tuples(component_roots(links).groupBy("root").count()) == [(0, 20_000)]

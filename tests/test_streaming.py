@@ -17,6 +17,8 @@ from tillbook.sources.store import Draft
 from tillbook.streaming.feeds import backfill
 from tillbook.streaming.sink import into_store
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def deliver(store, tmp_path):
