@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tillbook.operators.joins import lookup
 from tillbook.queries.directory import all_queries
+from tillbook.sources.store import read_shop
 
 
 @pytest.fixture
@@ -54,3 +56,12 @@ def test_a_line_is_parsed_once(plan):
 
 def test_a_global_rank_uses_no_window(plan):
     assert not re.search("Window|from_json", plan("suppliers_ranked"))
+
+
+def test_a_key_filter_reaches_both_scans_of_a_lookup(spark, sample_root, capsys):
+    shop = read_shop(spark, str(sample_root / "sf0.001"))
+    lookup(shop.line, shop.sale, "sale", "transaction_id").where("transaction_id = 'X'").explain(
+        "formatted"
+    )
+    text = capsys.readouterr().out
+    assert "EqualTo(sale,X)" in text and "EqualTo(transaction_id,X)" in text

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import trim_cell
 from tillbook.operators.components import chain_starts
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 from tillbook.operators.nesting import ordered_list
 from tillbook.operators.ordering import number_rows, number_within
 from tillbook.session import materialize
@@ -94,7 +94,7 @@ def _corrections(words: DataFrame) -> DataFrame:
     own, best = F.col("own"), F.col("best")
     alike = (own["folded"] == best["folded"]) | _is_slip(own["folded"], best["folded"])
     return (
-        lookup(entries, leaders.where(best["uses"] >= CORRECTION_RATIO), "stem", how="inner")
+        attach(entries, leaders.where(best["uses"] >= CORRECTION_RATIO), "stem", how="inner")
         .where((best["uses"] >= CORRECTION_RATIO * own["uses"]) & alike)
         .groupBy(own["word"].alias("word"))
         .agg(F.max("best")["word"].alias("fix"))
@@ -108,7 +108,7 @@ def _respelt(spellings: DataFrame) -> DataFrame:
     is_open = (F.col("pos") < F.col("size") - 1) & ~F.col("col").rlike("[0-9]")
     words = words.withColumn("word", F.when(is_open, F.col("col")))
     respelt = (
-        lookup(words, _corrections(words.dropna(subset="word")), "word")
+        attach(words, _corrections(words.dropna(subset="word")), "word")
         .groupBy("first_seq")
         .agg(F.array_join(ordered_list("pos", F.coalesce("fix", "col")), " ").alias("variant"))
     )
@@ -116,7 +116,7 @@ def _respelt(spellings: DataFrame) -> DataFrame:
 
 
 def _with_uses(rows: DataFrame, column: str) -> DataFrame:
-    return lookup(rows, rows.groupBy(column).agg(F.count("*").alias("uses")), column)
+    return attach(rows, rows.groupBy(column).agg(F.count("*").alias("uses")), column)
 
 
 def _ranked_variants(spellings: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def _is_copy(one: Column, other: Column) -> Column:
 def _copy_links(variants: DataFrame) -> DataFrame:
     """The rank of each variant that copies a better one, and the best rank that it copies."""
     several = variants.groupBy("customer_email").count().where(F.col("count") > 1)
-    candidates = lookup(variants, several, "customer_email", how="left_semi").withColumns(
+    candidates = attach(variants, several, "customer_email", how="left_semi").withColumns(
         {"letters": _letters(F.col("variant")), "digits": F.regexp_replace("variant", "[^0-9]", "")}
     )
     by_letters = F.transform(
@@ -170,7 +170,7 @@ def _copy_links(variants: DataFrame) -> DataFrame:
     leaders = entries.groupBy("bucket").agg(F.min_by("own", "own.rank").alias("best"))
     own, best = F.col("own"), F.col("best")
     rivals = (own["rank"] != best["rank"]) & (own["customer_email"] == best["customer_email"])
-    pairs = lookup(entries, leaders, "bucket", how="inner").where(rivals & _is_copy(own, best))
+    pairs = attach(entries, leaders, "bucket", how="inner").where(rivals & _is_copy(own, best))
     return pairs.groupBy(own["rank"]).agg(F.min(best["rank"]))
 
 
@@ -188,11 +188,11 @@ def clean_addresses(ledger_rows: DataFrame) -> DataFrame:
         F.min_by("variant", "rank").alias("clean_address"), F.min("first_seq").alias("since")
     )
     numbered = number_within(addresses, "customer_email", ["since"], "address_no")
-    mapping = lookup(
+    mapping = attach(
         grouped.select("customer_email", "variant", "root"), numbered.drop("customer_email"), "root"
     )
     spelling = F.struct("customer_email", "variant").alias("spelling")
-    return lookup(
+    return attach(
         spellings.select("*", spelling),
         mapping.select(spelling, "clean_address", "address_no"),
         "spelling",

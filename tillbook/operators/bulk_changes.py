@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.change_log import ChangeLog, apply_patches, outcome_is, with_created_row
 from tillbook.operators.entities import SUPPLIER, Applied, Entity
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 from tillbook.operators.validation import is_valid
 from tillbook.schemas import SHOP_TABLES
 from tillbook.session import materialize
@@ -23,7 +23,7 @@ def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
         .when(F.col("seq") == F.col("winner"), "inserted")
         .otherwise(entity.clash)
     )
-    judged = materialize(lookup(keyed, winners, "key").withColumn("outcome", outcome))
+    judged = materialize(attach(keyed, winners, "key").withColumn("outcome", outcome))
     steps = with_created_row(entity, judged, [shop[entity.table].select(entity.id_column)])
     return Applied(steps, steps.where(outcome_is("inserted")).select("created.*"))
 
@@ -42,7 +42,7 @@ def patch(entity: Entity, updates: DataFrame, shop: Shop) -> Applied:
         .when(F.col("stored_key").isNull(), "not_found")
         .otherwise(entity.update_outcome())
     )
-    matched = lookup(entity.keyed_requests(updates, shop), stored, "key", "stored_key")
+    matched = attach(entity.keyed_requests(updates, shop), stored, "key", "stored_key")
     steps = _without_image(entity, materialize(matched.withColumn("outcome", outcome)))
     return Applied(steps, apply_patches(entity, rows, steps.where(outcome_is("updated")), "key"))
 
@@ -57,7 +57,7 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
     found = F.col("supplier_id").isNotNull()
     claim = F.when(found & (F.col("supplier_email") != F.col("key")), F.col("supplier_email"))
     keyed = SUPPLIER.keyed_requests(updates, shop)
-    matched = lookup(keyed, owners, "key").withColumn("claim", claim)
+    matched = attach(keyed, owners, "key").withColumn("claim", claim)
     granted = (
         matched.groupBy("claim")
         .agg(F.min_by("supplier_id", "seq").alias("claimant"))
@@ -70,7 +70,7 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
         .when(refused, "duplicate")
         .otherwise(SUPPLIER.update_outcome())
     )
-    judged = materialize(lookup(matched, granted, "claim").withColumn("outcome", outcome))
+    judged = materialize(attach(matched, granted, "claim").withColumn("outcome", outcome))
     steps = _without_image(SUPPLIER, judged)
     accepted = steps.where(outcome_is("updated"))
     return Applied(steps, apply_patches(SUPPLIER, shop.supplier, accepted, "supplier_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.entities import Applied, Entity
-from tillbook.operators.joins import last_by, lookup
+from tillbook.operators.joins import attach, last_by
 from tillbook.operators.ordering import OrderedGroups, assign_ids, number_within
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.session import materialize
@@ -27,7 +27,7 @@ def stored_holders(entity: Entity, shop: Shop, events: DataFrame) -> DataFrame:
     A natural primary key can be in use without being stored. It then has a row with no position.
     """
     keys = events.select("key").distinct()
-    rows = lookup(entity.keyed_rows(shop), keys, "key", how="left_semi")
+    rows = attach(entity.keyed_rows(shop), keys, "key", how="left_semi")
     rows = rows.withColumn("stored", F.struct(*entity.columns))
     if entity.has_generated_ids:
         usage = entity.usage(shop, rows.select(entity.id_column))
@@ -50,7 +50,7 @@ def with_queues(events: DataFrame, holders: DataFrame) -> DataFrame:
         F.min(F.when(in_use, F.col("position"))).alias("in_use_at"),
         F.bool_or(in_use & F.col("position").isNull()).alias("is_claimed"),
     )
-    return lookup(events, queues, "key")
+    return attach(events, queues, "key")
 
 
 def trace_keys(
@@ -72,7 +72,7 @@ def with_stored_head(events: DataFrame, holders: DataFrame) -> DataFrame:
     """Add `stored` and `usage` of the stored row at each event's position."""
     seat = F.struct("key", "position")
     heads = holders.select(seat.alias("seat"), "stored", "usage")
-    return lookup(events.withColumn("seat", seat), heads, "seat").drop("seat")
+    return attach(events.withColumn("seat", seat), heads, "seat").drop("seat")
 
 
 def with_created_row(entity: Entity, steps: DataFrame, used_ids: list[DataFrame]) -> DataFrame:
@@ -139,7 +139,7 @@ def merged_patches(entity: Entity, updates: DataFrame, by: str) -> DataFrame:
 
 def apply_patches(entity: Entity, rows: DataFrame, updates: DataFrame, by: str) -> DataFrame:
     """The rows that share `by` with an update, after all their updates."""
-    matched = lookup(rows, merged_patches(entity, updates, by), by, how="inner")
+    matched = attach(rows, merged_patches(entity, updates, by), by, how="inner")
     values = {name: F.coalesce(f"patch.{name}", name) for name in entity.patch_fields.values()}
     return matched.withColumns(values).select(*entity.columns)
 

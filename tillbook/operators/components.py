@@ -4,17 +4,40 @@ Connected components alternate large-star and small-star steps, so no step lists
 a node. See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach, lookup
 from tillbook.session import materialize_table
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Turn each batch of edges into stars by union-find, which spares the first few passes."""
+
+    def contract(batches):
+        for batch in batches:
+            parents: dict = {}
+
+            def root_of(node):
+                while (parent := parents.get(node, node)) != node:
+                    parents[node], node = parents.get(parent, parent), parent
+                return node
+
+            for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+                low, high = sorted(map(root_of, ends))
+                if low != high:
+                    parents[high] = low
+            nodes = list(parents)
+            yield pa.record_batch([nodes, list(map(root_of, nodes))], batch.schema)
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that node's own lowest neighbour."""
     lowest = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("lowest"))
-    moved = lookup(edges, lowest, "low", "via")
+    moved = attach(edges, lowest, "low", "via")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
@@ -22,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    attached = lookup(edges, lowest, "high", how="inner")
+    attached = attach(edges, lowest, "high", how="inner")
     return attached.select(end.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
@@ -40,7 +63,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize_table(edges.where(F.col("high") != F.col("low")))
+    edges = materialize_table(_contracted(edges.where(F.col("high") != F.col("low"))))
     while not _are_stars(edges):
         edges = materialize_table(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")

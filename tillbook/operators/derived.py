@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import line_value, money_or_zero, or_zero
-from tillbook.operators.joins import last_by, lookup
+from tillbook.operators.joins import attach, last_by
 from tillbook.schemas import WIDE_MONEY
 
 
@@ -44,7 +44,7 @@ def with_line_sums(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 def retotal_sales(sales: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
     """The touched sales, with the sum of their lines as `total` and with their `line_count`."""
-    their_lines = lookup(lines, touched, "sale", "transaction_id", "left_semi")
+    their_lines = attach(lines, touched, "sale", "transaction_id", "left_semi")
     summed = with_line_sums(sales.join(touched, "transaction_id", "left_semi"), their_lines)
     return summed.withColumn("total", F.col("line_sum")).drop("line_sum")
 
@@ -57,9 +57,9 @@ def revalue_stock(
     With `skus`, a frame with a `product_sku` column, only the rows of those SKUs are returned.
     """
     if skus is not None:
-        stock = lookup(stock, skus.select("product_sku").distinct(), "product_sku", how="left_semi")
+        stock = attach(stock, skus.select("product_sku").distinct(), "product_sku", how="left_semi")
     prices = products.select("product_sku", or_zero("unit_price").alias("price"))
     value = F.when(F.col("price").isNull(), F.col("total_line_value").cast(WIDE_MONEY)).otherwise(
         line_value(F.col("quantity"), F.col("price"))
     )
-    return lookup(stock, prices, "product_sku").withColumn("total_line_value", value).drop("price")
+    return attach(stock, prices, "product_sku").withColumn("total_line_value", value).drop("price")

@@ -10,7 +10,7 @@ from tillbook.functions.evaluation import once
 from tillbook.functions.json_values import as_array, as_string, decode_fields, member
 from tillbook.functions.numbers import or_zero
 from tillbook.operators import reports
-from tillbook.operators.joins import first_by, lookup
+from tillbook.operators.joins import attach, first_by, lookup
 from tillbook.operators.nesting import nest
 from tillbook.schemas import INSTANT, INT, MONEY, TEXT, WIDE_MONEY, record
 from tillbook.shop import Shop
@@ -144,7 +144,7 @@ def judge_inserts(
         .otherwise("duplicate")
     )
     verdict = {"outcome": outcome, "item_count": F.when(has_key, _item_count(collection))}
-    return lookup(checked, winners, collection.key).withColumns(verdict).drop("winner")
+    return attach(checked, winners, collection.key).withColumns(verdict).drop("winner")
 
 
 def bare_supplier_documents(suppliers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import sum_money
 from tillbook.functions.text import empty_as_null
 from tillbook.operators.components import component_roots
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 from tillbook.shop import Shop
 
 
@@ -21,7 +21,7 @@ def _links(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return lookup(held, shared, "handle", how="inner").select("customer_id", "first_id")
+    return attach(held, shared, "handle", how="inner").select("customer_id", "first_id")
 
 
 def customer_groups(shop: Shop) -> DataFrame:
@@ -38,4 +38,4 @@ def customer_groups(shop: Shop) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), sum_money("spent").alias("group_spent"))
     )
-    return lookup(members, groups, "group_id")
+    return attach(members, groups, "group_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import empty_as_null
 from tillbook.operators import validation
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import attach, union_all
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.schemas import columns_of, primary_key
 from tillbook.shop import Shop
@@ -81,7 +81,7 @@ class Entity(ABC):
             column.toDF(key).withColumn("guard", F.lit(name)) for name, column in guards.items()
         )
         counts = [F.count_if(F.col("guard") == name).alias(name) for name in guards]
-        wanted = lookup(pointers, ids.toDF(key), key, how="left_semi")
+        wanted = attach(pointers, ids.toDF(key), key, how="left_semi")
         return wanted.groupBy(key).agg(F.struct(*counts).alias("usage"))
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:

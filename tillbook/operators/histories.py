@@ -15,7 +15,7 @@ from tillbook.functions.json_values import (
 from tillbook.functions.numbers import or_zero, sum_money, sum_money_array
 from tillbook.operators import reports
 from tillbook.operators.documents import HISTORIES, PURCHASE, in_stored_form, with_key
-from tillbook.operators.joins import first_by, lookup, with_children
+from tillbook.operators.joins import attach, first_by, lookup, with_children
 from tillbook.operators.lookups import customers_by_email
 from tillbook.operators.nesting import nest, ordered_list, part_number, unnest
 from tillbook.operators.ordering import OrderedGroups
@@ -79,9 +79,9 @@ def from_tables(shop: Shop, buyers: DataFrame | None = None) -> DataFrame:
     if buyers is not None:
         wanted = buyers.select(F.lower("customer_email").alias("email_key")).distinct()
         accounts = shop.customer.withColumn("email_key", F.lower("customer_email"))
-        chosen = lookup(accounts, wanted, "email_key", how="left_semi")
+        chosen = attach(accounts, wanted, "email_key", how="left_semi")
         shop = shop.replacing(shop_customer=materialize(chosen))
-    purchases = lookup(_lines_by_email(shop), _catalogue(shop), "product_sku", how="inner")
+    purchases = attach(_lines_by_email(shop), _catalogue(shop), "product_sku", how="inner")
     order = [newest_first("sale_date"), "transaction_id", "line_id"]
     return _documents(_holders(shop), materialize(purchases), "email_key", order)
 
@@ -125,7 +125,7 @@ def report_rows(documents: DataFrame) -> DataFrame:
         F.min_by("date", "place").alias("sale_date"),
         sum_money("line_total").alias("transaction_total"),
     )
-    grouped = materialize(lookup(purchases, transactions, "transaction").drop("transaction"))
+    grouped = materialize(attach(purchases, transactions, "transaction").drop("transaction"))
 
     in_order = OrderedGroups(grouped, "customer_email", ["first_place", "place"])
     opens = F.col("place") == F.col("first_place")
@@ -216,7 +216,7 @@ def drift(parsed_lines: DataFrame, shop: Shop) -> DataFrame:
     known = lookup(_lines_by_email(shop), shop.product, "product_sku", how="left_semi")
 
     identity = ("customer_email", "transaction_id", "product_sku", "quantity", "total_line_value")
-    expected = lookup(known, holders, "email_key", how="inner").select(
+    expected = attach(known, holders, "email_key", how="inner").select(
         *identity, F.lit(False).alias("inexact"), F.lit(1).alias("weight")
     )
     found = stored.select("customer_email", F.inline("purchases"), F.lit(-1).alias("weight"))

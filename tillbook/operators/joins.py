@@ -10,18 +10,27 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, on: str, to: str | None = None, how: str = "left"
 ) -> DataFrame:
-    """Join `rows.on` to `table.to` in a form that adaptive execution can split at a hot key.
+    """Join `rows.on` to `table.to`, where neither side was just grouped or joined by that key.
+
+    A filter on the key reaches both scans, and adaptive execution splits a hot key. Without `to`,
+    both sides call the key `on` and the result holds it once.
+    """
+    joined = rows.join(table, F.col(on) == F.col(to) if to else on, how)
+    return joined if to else joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
-    Spark only splits a skewed join whose two sides come straight from a shuffle. A side that was
-    just aggregated or joined on the same key keeps its partitioning, and the hot key would land
-    in one task. Joining on a computed copy of the key rules that out. Spark still broadcasts a
-    side that it measures to be small.
 
-    Without `to`, both sides call the key `on` and the result holds it once.
+def attach(
+    rows: DataFrame, summary: DataFrame, on: str, to: str | None = None, how: str = "left"
+) -> DataFrame:
+    """Like `lookup`, for a side that was just aggregated or joined on the same key.
+
+    Such a side keeps its partitioning, and Spark only splits a skewed join whose two sides come
+    straight from a shuffle, so the hot key would land in one task. Joining on a computed copy of
+    the key rules that out. Spark still broadcasts a side that it measures to be small.
     """
     other = to or on
     left = rows.withColumn("_join_key", F.greatest(on, on))
-    right = table.withColumn("_join_key", F.greatest(other, other))
+    right = summary.withColumn("_join_key", F.greatest(other, other))
     return left.join(right if to else right.drop(on), "_join_key", how).drop("_join_key")
 
 
@@ -31,8 +40,8 @@ def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame
     Spark cannot split the right side of a left join, so this is an inner join, which it can
     split, plus the parents without children.
     """
-    childless = lookup(parents, children.select(on).distinct(), on, how="left_anti")
-    paired = lookup(parents, children, on, how="inner")
+    childless = attach(parents, children.select(on).distinct(), on, how="left_anti")
+    paired = attach(parents, children, on, how="inner")
     return paired.unionByName(childless, allowMissingColumns=True)
 
 
@@ -59,8 +68,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames hold the same bag of rows. This is how loops detect a fixed point."""
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that one frame holds more often than the other."""
     weighed = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
     balances = weighed.groupBy(*left.columns).agg(F.sum("_side").alias("_balance"))
-    return balances.where(F.col("_balance") != 0).isEmpty()
+    return balances.where(F.col("_balance") != 0).drop("_balance")
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames hold the same bag of rows. This is how loops detect a fixed point."""
+    return differing_rows(left, right).isEmpty()

@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators import shelves
-from tillbook.operators.joins import lookup, same_rows
+from tillbook.operators.joins import attach, same_rows
 from tillbook.operators.ordering import OrderedGroups, number_within
 from tillbook.schemas import ID, INT, record
 from tillbook.session import materialize, materialize_table, shuffle_partitions, task_rows
@@ -61,7 +61,7 @@ def _shelve(stock: DataFrame, demands: DataFrame) -> DataFrame:
     wanted = demands.groupBy("sku").agg(
         F.count("*").alias("demands"), F.max("requested").alias("largest")
     )
-    rows = lookup(stock, wanted, "product_sku", "sku", "inner")
+    rows = attach(stock, wanted, "product_sku", "sku", "inner")
     reachable = F.col("quantity") > 0
     if OrderedGroups(stock, "product_sku", ["id"]).is_sliced:
         alike = F.struct("sku", F.least("quantity", "largest").alias("covers"))
@@ -82,7 +82,7 @@ def _blocked_lanes(served: DataFrame) -> DataFrame:
         .groupBy("seq")
         .agg(F.min("lane").alias("lowest"), F.max("lane").alias("highest"))
     )
-    parts = lookup(served.select("seq", "lane", "atomic"), refusals, "seq", how="inner")
+    parts = attach(served.select("seq", "lane", "atomic"), refusals, "seq", how="inner")
     elsewhere = (F.col("lowest") != F.col("lane")) | (F.col("highest") != F.col("lane"))
     return parts.where(elsewhere | ~F.col("atomic")).select("seq", "lane").distinct()
 
@@ -178,7 +178,7 @@ class Lanes:
     def _marked(self, blocked: DataFrame) -> DataFrame:
         slot = F.struct("seq", "lane").alias("slot")
         marks = blocked.select(slot, F.lit(True).alias("blocked"))
-        marked = lookup(self._demands.select("*", slot), marks, "slot")
+        marked = attach(self._demands.select("*", slot), marks, "slot")
         return marked.withColumn("blocked", F.col("blocked").isNotNull()).drop("slot")
 
     def _serve_once(self, blocked: DataFrame, forecast: DataFrame | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators import reports
-from tillbook.operators.joins import first_by, lookup, with_children
+from tillbook.operators.joins import attach, first_by, with_children
 from tillbook.operators.ordering import number_within
 from tillbook.operators.validation import is_verb
 from tillbook.session import materialize
@@ -21,7 +21,7 @@ def customers_by_email(customers: DataFrame) -> DataFrame:
 def find(requests: DataFrame, table: DataFrame, key: str, asked: str = "path_key") -> DataFrame:
     """Each request's `seq`, `entity` and `verb`, `is_found`, and the table's row with its key."""
     questions = requests.select("seq", "entity", "verb", F.col(asked).alias("asked"))
-    return lookup(questions, table, "asked", key).select(
+    return attach(questions, table, "asked", key).select(
         "seq", "entity", "verb", F.col(key).isNotNull().alias("is_found"), *table.columns
     )
 
@@ -46,7 +46,7 @@ def find_sales(requests: DataFrame, shop: Shop) -> DataFrame:
     headers = materialize(reports.sales_with_customer(wanted))
     lines = shop.line.withColumnRenamed("sale", "transaction_id")
     items = number_within(
-        lookup(lines, headers, "transaction_id", how="left_semi"),
+        attach(lines, headers, "transaction_id", how="left_semi"),
         "transaction_id",
         [F.col("product_sku").isNull(), "product_sku", "line_id"],
         "item_no",

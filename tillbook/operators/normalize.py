@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import sum_money
 from tillbook.functions.text import city_of
 from tillbook.operators.derived import revalue_stock
-from tillbook.operators.joins import first_by, lookup
+from tillbook.operators.joins import attach, first_by, lookup
 from tillbook.operators.ordering import assign_ids, highest_id
 from tillbook.schemas import columns_of
 from tillbook.session import concurrently
@@ -144,7 +144,7 @@ def ledger_sales(ledger: DataFrame, shop: Shop, customers: DataFrame) -> DataFra
     )
     stored_lines = shop.line.select(F.col("sale").alias("transaction_id"), "sub_total")
     in_ledger = ledger.select("transaction_id").distinct()
-    earlier = lookup(stored_lines, in_ledger, "transaction_id", how="left_semi")
+    earlier = attach(stored_lines, in_ledger, "transaction_id", how="left_semi")
     totalled = (
         amounts.unionByName(earlier, allowMissingColumns=True)
         .groupBy("transaction_id")
@@ -171,7 +171,7 @@ def normalize(ledger: DataFrame, shop: Shop) -> dict[str, DataFrame]:
     products = new_products(ledger, shop, categories)
     stock = new_stock_rows(ledger, shop, suppliers)
     restocked = stock.select("product_sku").distinct()
-    siblings = lookup(shop.stock, restocked, "product_sku", how="left_semi")
+    siblings = attach(shop.stock, restocked, "product_sku", how="left_semi")
     return {
         "shop_city": new_rows(cities, "shop_city"),
         "shop_category": new_rows(categories, "shop_category"),

@@ -15,7 +15,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators import sales, stock
 from tillbook.operators.change_log import ChangeLog
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Applied, Entity
-from tillbook.operators.joins import lookup, same_rows
+from tillbook.operators.joins import attach, same_rows
 from tillbook.operators.requests import CHANGE_VERBS, requests_for
 from tillbook.operators.supplier_log import apply_supplier_log
 from tillbook.operators.validation import is_valid, is_verb
@@ -47,7 +47,7 @@ def _deletes_after(customers: ChangeLog, purchases: DataFrame) -> DataFrame:
     """The `seq` of the deletes that come after one of these sales by the same email."""
     bought = customers.events.where(is_verb("read")).join(purchases, "seq", "left_semi")
     first = bought.groupBy("key").agg(F.min("seq").alias("first_sale"))
-    deletes = lookup(customers.events.where(is_verb("delete")), first, "key", how="inner")
+    deletes = attach(customers.events.where(is_verb("delete")), first, "key", how="inner")
     return deletes.where(F.col("seq") > F.col("first_sale")).select("seq")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import newest_first
 from tillbook.functions.display import display_date, display_money, display_text
 from tillbook.functions.numbers import money_or_zero, or_zero, sum_money
-from tillbook.operators.joins import lookup, union_all, with_children
+from tillbook.operators.joins import attach, lookup, union_all, with_children
 from tillbook.operators.ordering import number_rows, number_within
 from tillbook.schemas import SHOP_TABLES, money_column
 from tillbook.shop import Shop
@@ -166,7 +166,7 @@ def customer_history_rows(shop: Shop) -> DataFrame:
     lines = shop.line.withColumnsRenamed({"sale": "transaction_id", "product_sku": "line_sku"})
     visits = with_children(shop.customer.select(*_CUSTOMER), sales, "customer_id")
     purchases = with_children(visits, lines, "transaction_id")
-    return lookup(purchases, offers, "line_sku", "product_sku").select(
+    return attach(purchases, offers, "line_sku", "product_sku").select(
         *_CUSTOMER,
         "transaction_id",
         F.col("datesale").alias("sale_date"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import line_value, or_zero, sum_money
 from tillbook.functions.text import empty_as_null, is_blank, names_where
 from tillbook.operators import stock
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach, lookup
 from tillbook.operators.ordering import assign_ids, number_within
 from tillbook.operators.requests import requested_items
 from tillbook.operators.validation import buyer_rules, is_valid, validate_sales
@@ -74,7 +74,7 @@ def orders_from_carts(checked_lines: DataFrame) -> Orders:
         "sku",
         F.col("quantity").alias("requested"),
     )
-    return Orders(headers, lookup(items, headers.select("customer_email", "seq"), "customer_email"))
+    return Orders(headers, attach(items, headers.select("customer_email", "seq"), "customer_email"))
 
 
 def price(headers: DataFrame, items: DataFrame) -> Orders:
@@ -115,7 +115,7 @@ def price_from_tables(orders: Orders, shop: Shop) -> Orders:
     )
     keyed = orders.headers.withColumn("email_key", F.lower("customer_email"))
     prices = shop.product.select("product_sku", or_zero("unit_price")).toDF("sku", "price")
-    return price(lookup(keyed, buyers, "email_key"), lookup(orders.items, prices, "sku"))
+    return price(attach(keyed, buyers, "email_key"), lookup(orders.items, prices, "sku"))
 
 
 def _transaction_id() -> Column:
@@ -141,7 +141,7 @@ def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
         .withColumn("transaction_id", F.when(F.col("outcome") == "inserted", _transaction_id()))
     )
     inserted = decided.where(F.col("outcome") == "inserted")
-    items = lookup(priced.items, inserted.select("seq", "transaction_id"), "seq", how="inner")
+    items = attach(priced.items, inserted.select("seq", "transaction_id"), "seq", how="inner")
     sold = assign_ids(items, ["seq", "item_no"], "line_id", shop.line.select("line_id"))
     movements = stock.allocate(sold, shop.stock)
     steps = decided.join(stock.units_taken(movements, "seq"), "seq", "left")
@@ -172,5 +172,5 @@ def record(orders: Orders, shop: Shop, shortage: Shortage = stock.short_sales) -
     """Price and book orders against the shop as it stands, each whole or not at all."""
     headers, items = price_from_tables(orders, shop)
     headers = materialize(headers)
-    demands = lookup(items, headers.where(F.col("outcome") == "priced"), "seq", how="left_semi")
+    demands = attach(items, headers.where(F.col("outcome") == "priced"), "seq", how="left_semi")
     return book(Orders(headers, items), shortage(demands, shop.stock), shop)

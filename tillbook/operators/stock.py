@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.derived import revalue_stock
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import attach, union_all
 from tillbook.operators.lanes import DEMAND_COLUMNS, Lanes, is_short
 from tillbook.session import materialize_table
 
@@ -21,7 +21,7 @@ def _totals(stock: DataFrame) -> DataFrame:
 
 def check_demands(demands: DataFrame, stock: DataFrame) -> DataFrame:
     """Check each demand on its own against its SKU's total stock, taking nothing."""
-    checked = lookup(demands, _totals(stock), "sku").withColumn("available", or_zero("available"))
+    checked = attach(demands, _totals(stock), "sku").withColumn("available", or_zero("available"))
     # A request's demands came out of one row, so they fit one task.
     whole_request = Window.partitionBy("seq")
     return checked.withColumns(
@@ -35,7 +35,7 @@ def _contested(demands: DataFrame, stock: DataFrame) -> DataFrame:
     held = stock.select("product_sku", -F.col("quantity").cast("bigint"))
     balances = wanted.union(held).groupBy("sku").agg(F.sum("excess").alias("excess"))
     scarce = balances.where(F.col("excess") > 0)
-    contested = lookup(demands.select(*DEMAND_COLUMNS), scarce, "sku", how="left_semi")
+    contested = attach(demands.select(*DEMAND_COLUMNS), scarce, "sku", how="left_semi")
     return materialize_table(contested)
 
 
@@ -71,7 +71,7 @@ def drop_until_stocked(demands: DataFrame, stock: DataFrame) -> DataFrame:
         if short.isEmpty():
             break
         dropped.append(short.distinct().withColumn("dropped_in_round", F.lit(len(dropped))))
-        demands = lookup(demands, dropped[-1], "seq", how="left_anti")
+        demands = attach(demands, dropped[-1], "seq", how="left_anti")
     return union_all(dropped)
 
 

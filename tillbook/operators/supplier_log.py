@@ -23,7 +23,7 @@ from tillbook.operators.change_log import (
 )
 from tillbook.operators.components import chain_starts
 from tillbook.operators.entities import SUPPLIER, Applied
-from tillbook.operators.joins import lookup, same_rows
+from tillbook.operators.joins import attach, same_rows
 from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.session import materialize, materialize_table
@@ -59,7 +59,7 @@ def _with_followers(stalled: DataFrame, halves: DataFrame) -> DataFrame:
     """Also stall every move that only worked thanks to a stalled one, down to the chain's end."""
     relying = halves.where(~_fails() & F.col("since").isNotNull())
     chains = chain_starts(relying.select(_other_half("seq"), _other_half("since")))
-    return stalled.union(lookup(chains, stalled, "root", "half", "left_semi").select("node"))
+    return stalled.union(attach(chains, stalled, "root", "half", "left_semi").select("node"))
 
 
 def _settle_moves(events: DataFrame) -> DataFrame:
@@ -89,9 +89,9 @@ def _with_supplier_id(steps: DataFrame) -> DataFrame:
     origin = F.when(F.col("is_held") & own_id.isNull(), F.col("since"))
     moves = steps.where(outcome_is("updated") & F.col("is_move") & origin.isNotNull())
     starts = chain_starts(moves.select("seq", "since"))
-    traced = lookup(steps.withColumn("origin", origin), starts, "origin", "node")
+    traced = attach(steps.withColumn("origin", origin), starts, "origin", "node")
     ids = steps.select(F.col("seq").alias("origin"), own_id.alias("original_id"))
-    identified = lookup(traced.withColumn("origin", F.coalesce("root", "origin")), ids, "origin")
+    identified = attach(traced.withColumn("origin", F.coalesce("root", "origin")), ids, "origin")
     return identified.select(*steps.columns, F.coalesce(own_id, "original_id").alias("supplier_id"))
 
 
@@ -126,6 +126,6 @@ def apply_supplier_log(requests: DataFrame, shop: Shop) -> Applied:
     identified = _with_supplier_id(with_created_row(SUPPLIER, judged, SUPPLIER.id_columns(shop)))
 
     stored = holders.select(F.col("stored.supplier_id").alias("stored_id"), "stored")
-    histories = lookup(identified.drop("stored"), stored, "supplier_id", "stored_id")
+    histories = attach(identified.drop("stored"), stored, "supplier_id", "stored_id")
     groups = OrderedGroups(identified, "supplier_id", ["seq"])
     return final_rows(SUPPLIER, materialize(with_row_images(SUPPLIER, histories, groups)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import sales, stock
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 from tillbook.operators.nesting import nest
 from tillbook.operators.replay import Replayed, replay
 from tillbook.operators.requests import demands_of, requests_for
@@ -58,7 +58,7 @@ def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
     verdicts = booking.steps.select("seq", "customer_email", "outcome", "errors", "total")
     item = F.struct("sku", F.col("requested").alias("quantity"))
     draft.append(CART_ORDERS, nest(verdicts, orders.items, "seq", ["line_seq"], item, "products"))
-    placed = lookup(orders.items.select("seq", "line_seq", "item_no"), verdicts, "seq").select(
+    placed = attach(orders.items.select("seq", "line_seq", "item_no"), verdicts, "seq").select(
         F.col("line_seq").alias("seq"), "item_no", "outcome", "total"
     )
     outcome = F.when(is_valid(), F.col("outcome")).otherwise("invalid")

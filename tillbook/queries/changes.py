@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.change_log import outcome_is
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Entity
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 from tillbook.plans import changes
 from tillbook.queries._inputs import request_log, store_over
 from tillbook.shop import Shop
@@ -54,7 +54,7 @@ def _after_inserts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFr
 def _after_patches(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     steps, shop = _in_bulk(spark, data_dir, entity, "update")
     matched = steps.where(outcome_is("updated", "unchanged")).groupBy("key").count()
-    counted = lookup(entity.keyed_rows(shop), matched, "key")
+    counted = attach(entity.keyed_rows(shop), matched, "key")
     return counted.select(*entity.columns, or_zero("count").alias("patches_matched"))
 
 
@@ -145,5 +145,5 @@ def delete_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     steps, shop = _in_bulk(spark, data_dir, SUPPLIER, "delete")
     removed = steps.select("seq", "outcome", "before.*")
     orphaned = F.when(outcome_is("deleted"), or_zero("count")).alias("orphaned_stock_rows")
-    counted = lookup(removed, shop.stock.groupBy("supplier_id").count(), "supplier_id")
+    counted = attach(removed, shop.stock.groupBy("supplier_id").count(), "supplier_id")
     return counted.select(*removed.columns, orphaned)

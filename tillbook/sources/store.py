@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import attach, union_all
 from tillbook.schemas import SHOP_TABLES
 from tillbook.session import concurrently
 from tillbook.shop import Shop
@@ -57,7 +57,7 @@ def _merge(spark: SparkSession, layers: list[Layer]) -> tuple[DataFrame, str | N
         .agg(F.max("_age").alias("_newest"))
     )
     current = F.col("_age") >= F.coalesce("_newest", "_age")
-    return lookup(union_all(aged), overrides, key).where(current).drop("_age", "_newest"), key
+    return attach(union_all(aged), overrides, key).where(current).drop("_age", "_newest"), key
 
 
 class Snapshot:
