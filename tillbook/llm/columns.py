@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are separated by ASCII white space, which is also what Python's `bytes.split` cuts at.
@@ -35,6 +35,11 @@ def whole_row() -> Column:
     return F.struct("*")
 
 
+def typed_as(original: DataFrame, name: str) -> Column:
+    """A column cast back to its original type. Ids pass through Python as text, nulls included."""
+    return F.col(name).cast(original.select(name).schema[0].dataType)
+
+
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -1,21 +1,22 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Both sides are cut into template windows (see `templates`), which are joined by their hashes. A
-match then has to fill its slots consistently: slots that hold one value in the benchmark must hold
-one value in the document. A bitmap of the benchmark's hashes, of fixed size, lets tasks leave out
-the windows that cannot match, so few of the corpus's windows are shuffled.
+Both sides are cut into template windows (see `templates`), which are joined by their hashes.
+Consecutive matching windows form a passage. It is a leak if it quotes a window word for word, or if
+it fills the slots consistently: in each of its windows, slots that hold one value in the benchmark
+hold one value in the document. A bitmap of the benchmark's hashes, of fixed size, lets tasks leave
+out the windows that cannot match, so few of the corpus's windows are shuffled.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import text_bytes, text_digest, whole_row
+from tillbook.llm.columns import text_bytes, text_digest, typed_as, whole_row
 from tillbook.llm.staging import stage
 from tillbook.llm.tasks import map_partitions
-from tillbook.llm.templates import Reader, slot_pattern, template_windows
+from tillbook.llm.templates import Reader, slot_pattern, template_windows, wording
 
 WINDOW_TOKENS = 12
 MIN_ITEM_TOKENS = 6
@@ -25,7 +26,7 @@ _BITMAP_WORDS = 1 << 20
 
 
 def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) -> DataFrame:
-    """The distinct windows of a benchmark, each with the smallest item that holds it."""
+    """All template windows of a benchmark. A short item makes one shorter window."""
 
     def cut(items):
         reader = Reader()
@@ -34,13 +35,12 @@ def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) ->
             length = min(max(len(kinds), min_tokens), window_tokens)
             for hashes in template_windows(kinds, values, length):
                 for at, template in enumerate(hashes.tolist()):
-                    yield item_id, length, template, slot_pattern(values[at : at + length])
+                    window = values[at : at + length]
+                    yield item_id, length, template, wording(window), slot_pattern(window)
 
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    schema = "item_id string, length int, template long, item_pattern array<int>"
-    item_id = F.col("item_id").cast(benchmark.select("item_id").schema[0].dataType)
-    windows = map_partitions(items, cut, schema)
-    return windows.groupBy("length", "template", "item_pattern").agg(F.min(item_id).alias("item_id"))
+    schema = "item_id string, length int, template long, wording long, item_pattern array<int>"
+    return map_partitions(items, cut, schema).withColumn("item_id", typed_as(benchmark, "item_id"))
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -64,10 +64,10 @@ def _suspect_windows(docs: DataFrame, lengths: Sequence[int], bitmap: np.ndarray
                 for hashes in template_windows(kinds, values, length):
                     is_set = bits[(hashes >> 6) & (_BITMAP_WORDS - 1)] >> (hashes & 63) & 1
                     for at in np.flatnonzero(is_set).tolist():
-                        pattern = slot_pattern(values[at : at + length])
-                        yield digest, at, length, int(hashes[at]), pattern
+                        window = values[at : at + length]
+                        yield digest, at, length, hashes[at], wording(window), slot_pattern(window)
 
-    schema = "digest binary, at int, length int, template long, pattern array<int>"
+    schema = "digest binary, at int, length int, template long, wording long, pattern array<int>"
     return map_partitions(docs.select(text_digest(), text_bytes()), cut, schema)
 
 
@@ -75,14 +75,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window_tokens: int, min_tokens
     """One row per contaminated text: its `digest`, `n_windows` and the smallest `item_id`."""
     windows = stage(_item_windows(benchmark, window_tokens, min_tokens))
     lengths = [row.length for row in windows.select("length").distinct().collect()]
-    pattern = F.col("pattern")
+    item, pattern = F.min("item_id").alias("item_id"), F.col("pattern")
+    templates = stage(windows.groupBy("length", "template", "item_pattern").agg(item))
+    quotes = stage(windows.select("wording", F.lit(True).alias("is_quoted")).distinct())
     is_consistent = F.transform("item_pattern", lambda first: pattern[first]) == pattern
+    matches = (
+        _suspect_windows(docs, lengths, _bitmap(templates))
+        .join(templates, ["length", "template"])
+        .join(quotes, "wording", "left")
+        .groupBy("digest", "at")
+        .agg(item, F.bool_or("is_quoted").alias("quoted"), F.bool_or(is_consistent).alias("fits"))
+    )
+    passage = F.col("at") - F.row_number().over(Window.partitionBy("digest").orderBy("at"))
+    is_leak = (F.bool_or("quoted") | F.bool_and("fits")).alias("is_leak")
     return stage(
-        _suspect_windows(docs, lengths, _bitmap(windows))
-        .join(windows, ["length", "template"])
-        .where(is_consistent)
+        matches.withColumn("passage", passage)
+        .groupBy("digest", "passage")
+        .agg(item, is_leak, F.count("*").alias("n_windows"))
+        .where("is_leak")
         .groupBy("digest")
-        .agg(F.count_distinct("at").alias("n_windows"), F.min("item_id").alias("item_id"))
+        .agg(item, F.sum("n_windows").alias("n_windows"))
     )
 
 

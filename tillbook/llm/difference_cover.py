@@ -40,28 +40,28 @@ def _merged(suffixes: DataFrame) -> DataFrame:
     sorts. In one it counts all suffixes before it, in the other those of the phase that it has not
     met yet, and the two counts add up to its rank.
     """
-    zero, phase = F.lit(0).cast("long"), F.col("phase")
+    zero, phase, pair = F.lit(0).cast("long"), F.col("phase"), F.col("pair")
     keys_of_pair = [
         [F.col("symbol"), F.col("rank_1"), zero],
         [F.col("rank"), zero, zero],
         [F.col("symbol"), F.col("second"), F.col("rank_2")],
     ]
-    keys = {f"key_{n}": F.array(*parts)[F.col("pair")] for n, parts in enumerate(zip(*keys_of_pair))}
+    keys = {f"key_{n}": F.array(*parts)[pair] for n, parts in enumerate(zip(*keys_of_pair))}
     # Sort number p holds the phases p and p + 1, and phase p is its host.
     entries = suffixes.withColumn("pair", F.explode(F.array(phase, (phase + 2) % 3))).select(
         *_SUFFIX,
         "pair",
         *[key.alias(name) for name, key in keys.items()],
-        (F.col("pair") == phase).cast("int").alias("host"),
-        (F.col("pair") != phase).cast("int").alias("guest"),
+        (pair == phase).cast("int").alias("host"),
+        (pair != phase).cast("int").alias("guest"),
     )
     counted = running_totals(
         entries, ["pair", *keys, *_SUFFIX], ["host", "guest"], keep=[*_SUFFIX, "pair"]
     )
     sizes = dict(counted.groupBy("pair").agg(F.sum("host")).collect())
-    first, second, third = (sizes.get(pair, 0) for pair in range(3))
-    hosts = F.col("host_before") - F.lit([0, first, first + second])[F.col("pair")]
-    guests = F.col("guest_before") - F.lit([0, second, second + third])[F.col("pair")]
+    first, second, third = (sizes.get(n, 0) for n in range(3))
+    hosts = F.col("host_before") - F.lit([0, first, first + second])[pair]
+    guests = F.col("guest_before") - F.lit([0, second, second + third])[pair]
     return counted.select(*_SUFFIX, (hosts + guests * F.col("host")).alias("rank"))
 
 

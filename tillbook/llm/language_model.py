@@ -24,7 +24,7 @@ from tillbook.llm.backoff_automaton import (
     ngram_hashes,
     unigram_probabilities,
 )
-from tillbook.llm.columns import text_bytes
+from tillbook.llm.columns import text_bytes, typed_as
 from tillbook.llm.staging import stage, stage_numbered
 from tillbook.llm.tasks import flat_map, map_groups, map_partitions
 from tillbook.operators.joins import union_all
@@ -143,10 +143,9 @@ def score_documents(
     answers = [_corpus_counts(blocks, order, shards) for order in range(1, smoothing.order + 1)]
     total, distinct = answers[0].agg(F.sum("total"), F.sum("distinct")).first()
     parts = F.sort_array(F.collect_list(F.struct("order", "shard", "counts"))).alias("parts")
-    answered = blocks.join(union_all(answers).repartition("block").groupBy("block").agg(parts), "block")
-    scores = flat_map(
-        answered.select("doc_ids", "held_out", "tokens", "vocabulary", "parts.order", "parts.counts"),
-        partial(_scores, smoothing, total or 0, distinct or 0),
-        _SCORES,
+    by_block = union_all(answers).repartition("block").groupBy("block").agg(parts)
+    answered = blocks.join(by_block, "block").select(
+        "doc_ids", "held_out", "tokens", "vocabulary", "parts.order", "parts.counts"
     )
-    return scores.withColumn("doc_id", F.col("doc_id").cast(docs.select("doc_id").schema[0].dataType))
+    scores = flat_map(answered, partial(_scores, smoothing, total or 0, distinct or 0), _SCORES)
+    return scores.withColumn("doc_id", typed_as(docs, "doc_id"))

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.staging import stage
 from tillbook.llm.tasks import map_groups
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 
 # The classes of characters whose shares of a text are statistics.
 _CLASSES = (ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "#*$%&<>", "|/\\_=+~^{}[]")
-_CLASS_OF_BYTE = np.array([[chr(byte) in chars for chars in _CLASSES] for byte in range(256)], float)
+_CLASS_OF_BYTE = np.array([[chr(n) in chars for chars in _CLASSES] for n in range(256)], float)
 N_STATISTICS = len(_CLASSES) + 8
 
 _ROWS_AT_ONCE = 2048
@@ -54,8 +54,8 @@ class QualityModel:
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
         """Fourier features, and a last column of ones for the intercept."""
-        waves = np.cos(statistics @ self.frequencies + self.phases) * math.sqrt(2 / len(self.phases))
-        return np.column_stack([waves, np.ones(len(statistics))])
+        waves = np.cos(statistics @ self.frequencies + self.phases)
+        return np.column_stack([waves * math.sqrt(2 / len(self.phases)), np.ones(len(waves))])
 
     def score(self, statistics: Column) -> Column:
         """The probability of label 1, from a column of `text_statistics`."""
@@ -193,5 +193,5 @@ def score_quality(
     """
     rows = stage(docs.select("doc_id", text_statistics(text_bytes()).alias("statistics")))
     marks = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
-    model = fit_quality_model(lookup(rows, marks, "doc_id", how="inner"), training)
+    model = fit_quality_model(attach(rows, marks, "doc_id", how="inner"), training)
     return rows.select("doc_id", model.score(F.col("statistics")).alias("score"))

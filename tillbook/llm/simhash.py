@@ -21,7 +21,7 @@ from tillbook.llm.columns import text_bytes, whole_row
 from tillbook.llm.staging import stage, stage_numbered
 from tillbook.llm.tasks import flat_map
 from tillbook.operators.components import component_roots
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import attach, union_all
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -96,7 +96,7 @@ def near_links(
         masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
         members = members.withColumn("bucket", F.xxhash64("mask", masked))
         sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-        sized = stage(lookup(members, sizes, "bucket", how="inner"))
+        sized = stage(attach(members, sizes, "bucket", how="inner"))
         buckets.append(sized.where(F.col("count") <= capacity))
         crowded = sized.where(F.col("count") > capacity)
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
@@ -126,8 +126,8 @@ def near_duplicate_groups(
     """
     rows, classes = _grouped(docs, F.lit(0), shingle_words, radius)
     leaders = classes.groupBy("root").agg(F.min("first").alias("leader"))
-    led = lookup(classes, leaders, "root").select("fingerprint", "leader")
-    return lookup(rows, led, "fingerprint").select(
+    led = attach(classes, leaders, "root").select("fingerprint", "leader")
+    return attach(rows, led, "fingerprint").select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),

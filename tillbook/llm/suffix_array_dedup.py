@@ -33,7 +33,7 @@ from tillbook.llm.repeats import (
 )
 from tillbook.llm.staging import stage, stage_numbered
 from tillbook.llm.tasks import flat_map, map_groups
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 
 WINDOW_BYTES = 400
 
@@ -94,8 +94,8 @@ class _Cutter:
                     break
                 short = _name(packed[8 * pos : 8 * min(decided, pos + _SORT_DEPTH)])
                 whole = bisect_left(bounds, start + self.window)
-                fits = whole < len(bounds)
-                long, end = (_name(packed[8 * pos : 8 * whole]), bounds[whole]) if fits else (None,) * 2
+                end = bounds[whole] if whole < len(bounds) else None
+                long = None if end is None else _name(packed[8 * pos : 8 * whole])
                 prefixes.append((pos, start, short, long, end))
             if prefixes:
                 yield row, size, symbols, prefixes
@@ -126,7 +126,7 @@ def _shared_stretches(texts: DataFrame, cutter: _Cutter) -> DataFrame:
     parsed = stage(flat_map(texts.select("row", "text"), cutter.phrases, schema))
     phrases = parsed.select("row", F.inline(F.arrays_zip("start", "length", "name")))
     repeated = phrases.groupBy("name").count().where(F.col("count") > 1).select("name")
-    shared = lookup(phrases, repeated, "name", how="left_semi")
+    shared = attach(phrases, repeated, "name", how="left_semi")
     listed = listed_by_row(shared, "start", "length", "name")
     schema = """row long, size int, symbols array<long>,
         prefixes array<struct<pos: int, start: int, short: long, long: long, end: int>>"""
@@ -187,7 +187,7 @@ def _edge_spans(texts: DataFrame, close: DataFrame, cutter: _Cutter, capacity: i
         .where(F.col("members") > F.greatest("settled", F.lit(1)))
         .select("short", (F.col("members") > capacity).alias("is_crowded"))
     )
-    members = lookup(close, unsettled, "short", how="inner")
+    members = attach(close, unsettled, "short", how="inner")
     wanted = stage(listed_by_row(members, "start", "is_crowded"))
     schema = "row long, start int, digest binary, core binary, piece binary, lead int, windows int"
     pieces = stage(flat_map(texts.select("row", "text").join(wanted, "row"), cutter.pieces, schema))

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.columns import typed_as
 from tillbook.llm.repeats import (
     GROUP_CAPACITY,
     anchors,
@@ -31,7 +32,7 @@ from tillbook.llm.repeats import (
 )
 from tillbook.llm.staging import stage
 from tillbook.llm.tasks import flat_map, map_groups
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 
 WINDOW_WORDS = 35
 
@@ -145,7 +146,7 @@ def _branching_suffixes(texts: DataFrame, forest: _Forest, capacity: int) -> Dat
     listed = stage(flat_map(texts, forest.openings, "row long, openings array<long>"))
     openings = listed.select("row", F.posexplode("openings").alias("anchor", "opening"))
     counts = openings.groupBy("opening").count().where(F.col("count") > 1)
-    shared = lookup(openings, counts, "opening", how="inner")
+    shared = attach(openings, counts, "opening", how="inner")
     marked = shared.withColumn("is_crowded", F.col("count") > capacity)
     wanted = stage(listed_by_row(marked, "anchor", "is_crowded"))
     schema = "row long, at int, leaf binary, is_dense boolean, suffix binary, before binary"
@@ -167,7 +168,8 @@ def partition_by_prefix(suffixes: DataFrame, deep: int, window: int, capacity: i
             break
         length = min(2 * length, window)
         longer = F.when(F.col("count").isNotNull(), prefix(length)).otherwise(F.col("prefix"))
-        grouped = grouped.join(oversized, "prefix", "left").withColumn("prefix", longer).drop("count")
+        marked = grouped.join(oversized, "prefix", "left")
+        grouped = marked.withColumn("prefix", longer).drop("count")
     return grouped
 
 
@@ -205,5 +207,5 @@ def remove_repeated_words(
     marked = texts_with_spans(texts, spans)
     schema = "doc_id string, n_words long, spans array<struct<start: int, end: int>>, kept binary"
     cut = flat_map(marked.withColumn("doc_id", F.col("doc_id").cast("string")), _cut, schema)
-    doc_id = F.col("doc_id").cast(texts.schema[0].dataType)
-    return cut.withColumns({"doc_id": doc_id, "kept": F.col("kept").cast("string")})
+    kept = F.col("kept").cast("string")
+    return cut.withColumns({"doc_id": typed_as(docs, "doc_id"), "kept": kept})

@@ -91,6 +91,11 @@ def template_windows(kinds: np.ndarray, values: np.ndarray, length: int) -> Iter
         yield hashes.view(np.int64)
 
 
+def wording(values: np.ndarray) -> int:
+    """A hash of a window's tokens as they are, slots included."""
+    return xxhash.xxh3_64_intdigest(values.tobytes()) >> 1
+
+
 def slot_pattern(values: np.ndarray) -> list[int]:
     """For each token of a window, the place of the first token in it with the same value."""
     first: dict[int, int] = {}

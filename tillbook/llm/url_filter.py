@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import ascii_lower, text_digest, text_or_empty, whole_row
 from tillbook.llm.staging import stage
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 CONTEXT_CHARS = 3
@@ -77,10 +77,10 @@ def _log_ratios(grams: DataFrame, context_chars: int) -> DataFrame:
         *[F.sum(v).alias(f"{v}_total") for v in VERDICTS],
         *[F.count_if(F.col(v) > 0).alias(f"{v}_kinds") for v in VERDICTS],
     )
-    evidence = lookup(counts, contexts, "context").drop("context")
+    evidence = attach(counts, contexts, "context").drop("context")
     level = F.struct("order", *evidence.drop("piece").columns)
     return (
-        lookup(pieces.select("gram", "order", "piece"), evidence, "piece")
+        attach(pieces.select("gram", "order", "piece"), evidence, "piece")
         .groupBy("gram")
         .agg(F.sort_array(F.collect_list(level)).alias("levels"))
         .select("gram", F.log(_probability(BLOCK) / _probability(ALLOW)).alias("log_ratio"))
