@@ -3,14 +3,18 @@
 import json
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import dicts, fill, frame, request_log, tuples
+from tests.support import fill, frame, request_log, tuples
 from tillbook.operators import documents, histories, lookups
 from tillbook.operators.documents import HISTORIES, SUPPLIERS
-from tillbook.operators.nesting import nest, unnest
+from tillbook.operators.nesting import DOCUMENT_BYTES_SETTING, nest
 from tillbook.plans import collections
-from tillbook.sources.json_lines import readable_documents
+from tillbook.session import TASK_ROWS_SETTING
+from tillbook.sources.json_lines import export_json, readable_documents
+from tillbook.sources.store import Store
 
 
 def json_lines(spark, *values):
@@ -19,13 +23,50 @@ def json_lines(spark, *values):
     return frame(spark, "line_no long, file_name string, line_text string", rows)
 
 
-def test_a_long_document_continues_in_bounded_parts(cramped):
-    headers = frame(cramped, "key string", [("long",), ("empty",)])
-    items = frame(cramped, "key string, item_no long", [("long", n) for n in range(40, 0, -1)])
-    nested = nest(headers, items, "key", ["item_no"], -F.col("item_no"), "items")
-    assert max(len(part.items) for part in nested.collect()) <= 16
-    flat = [("empty", 0, None)] + [("long", n, -n) for n in range(1, 41)]
-    assert tuples(unnest(nested, "items")) == flat
+def long_document(spark):
+    headers = frame(spark, "key string", [("long",), ("empty",)])
+    items = frame(spark, "key string, n long", [("long", n) for n in range(400, 0, -1)])
+    return nest(headers, items, "key", ["n"], -F.col("n"), "items")
+
+
+def test_a_sliced_key_still_gives_one_ordered_document(cramped):
+    assert tuples(long_document(cramped)) == [("empty", []), ("long", list(range(-1, -401, -1)))]
+
+
+def test_a_document_too_large_for_a_row_is_an_error(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "16")
+    session.conf.set(DOCUMENT_BYTES_SETTING, "1000")
+    with pytest.raises(PySparkException, match="the document of long is too large"):
+        long_document(session).collect()
+
+
+@pytest.mark.parametrize(("rows_per_task", "partitions"), [(100_000, 8), (900, 3)])
+def test_a_huge_sale_is_stored_and_exported_whole(spark, tmp_path, rows_per_task, partitions):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, rows_per_task)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    amounts = list(range(25_000))
+    store = fill(
+        Store(session, str(tmp_path / "store")),
+        shop_customer=[(1, "Ada", "a@x.test")],
+        shop_sale=[("T", None, 1, Decimal(25_000))],
+        shop_sale_product=[(n, "T", "K", n, Decimal(1)) for n in amounts],
+        shop_product=[("K", "Lamp", None, Decimal(5))],
+    )
+    snapshot = collections.stage_history_sync(store.begin()).publish()
+    [history] = snapshot.read(HISTORIES.table).collect()
+    assert [item.quantity for item in history.product_history] == amounts
+
+    [report] = histories.nested_reports(snapshot.read(HISTORIES.table)).collect()
+    assert [[item.quantity for item in sale.products] for sale in report.transactions] == [amounts]
+    assert report.total_spent == 25_000
+
+    export_json(documents.sale_documents(snapshot.shop), str(tmp_path / "export"))
+    files = (tmp_path / "export").glob("*.json")
+    [sale] = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert [item["quantity"] for item in sale.pop("items")] == amounts
+    assert list(sale) == ["transaction_id", "customer_email", "customer_name", "sale_date", "total"]
 
 
 def test_a_report_groups_purchases_by_first_appearance(spark):
@@ -33,8 +74,9 @@ def test_a_report_groups_purchases_by_first_appearance(spark):
     fields = ("transaction_id", "date", "product_sku", "total_line_value")
     history = {"customer_email": "a", "product_history": [dict(zip(fields, p)) for p in purchases]}
     parsed = readable_documents(json_lines(spark, history, {"customer_email": "b"}))
-    rows = histories.report_rows(documents.first_documents(parsed, HISTORIES))
-    busy, idle = dicts(histories.nested_reports(rows).orderBy("customer_email"))
+    stored = documents.first_documents(parsed, HISTORIES)
+    busy, idle, unknown = (histories.report_for(stored, email) for email in "abA")
+    assert unknown is None
     grouped = [
         (t["transaction_id"], t["date"], [p["product_sku"] for p in t["products"]], t["total"])
         for t in busy["transactions"]

@@ -68,14 +68,14 @@ HISTORIES = Collection(
 
 
 def in_stored_form(documents: DataFrame, collection: Collection) -> DataFrame:
-    """A collection's columns: the declared fields, `item_offset` and `source_json`.
+    """A collection's columns: the declared fields and `source_json`.
 
     `source_json` is the line that an imported document came from. It keeps whatever the declared
     schema has no place for, and is null for documents built here.
     """
-    defaults = {"item_offset": F.lit(0).cast("bigint"), "source_json": F.lit(None).cast("string")}
-    missing = {name: value for name, value in defaults.items() if name not in documents.columns}
-    return documents.withColumns(missing).select(*collection.schema.fieldNames(), *defaults)
+    if "source_json" not in documents.columns:
+        documents = documents.withColumn("source_json", F.lit(None).cast("string"))
+    return documents.select(*collection.schema.fieldNames(), "source_json")
 
 
 def _field(name: str) -> Column:
@@ -87,7 +87,6 @@ def decode_documents(parsed_lines: DataFrame, collection: Collection) -> DataFra
     return parsed_lines.select(
         "line_no",
         *decode_fields(F.col("document"), collection.schema),
-        F.lit(0).cast("bigint").alias("item_offset"),
         F.col("line_text").alias("source_json"),
     )
 

@@ -1,9 +1,10 @@
 """Purchase history documents: building them, reporting on them and comparing them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import newest_first, utc_now
+from tillbook.functions.evaluation import once, using
 from tillbook.functions.json_values import (
     as_array,
     as_exact_number,
@@ -12,17 +13,26 @@ from tillbook.functions.json_values import (
     kind_of,
     member,
 )
-from tillbook.functions.numbers import or_zero, sum_money, sum_money_array
+from tillbook.functions.numbers import money_or_zero, or_zero, sum_money_array
 from tillbook.operators import reports
 from tillbook.operators.documents import HISTORIES, PURCHASE, in_stored_form, with_key
-from tillbook.operators.joins import attach, first_by, lookup, with_children
-from tillbook.operators.lookups import customers_by_email
-from tillbook.operators.nesting import nest, ordered_list, part_number, unnest
-from tillbook.operators.ordering import OrderedGroups
+from tillbook.operators.joins import attach, first_by, lookup
+from tillbook.operators.lookups import customers_by_email, find
+from tillbook.operators.nesting import nest, unnest
 from tillbook.schemas import MONEY, WIDE_MONEY
 from tillbook.session import materialize
 from tillbook.shop import Shop
 
+_CATALOGUE_FIELDS = (
+    "product_sku",
+    "product_name",
+    "product_category",
+    "unit_price",
+    "supplier_name",
+    "supplier_email",
+)
+_REPORTED_FIELDS = ("product_sku", "product_name", "quantity", "unit_price")
+
 
 def _documents(holders: DataFrame, purchases: DataFrame, key: str, order: list) -> DataFrame:
     dated = purchases.withColumn("date", F.col("sale_date"))
@@ -61,124 +71,126 @@ def _lines_by_email(shop: Shop) -> DataFrame:
     )
 
 
-def _catalogue(shop: Shop) -> DataFrame:
+def product_catalogue(shop: Shop) -> DataFrame:
     """Every product with its category's name and the supplier of its lowest-id stock row."""
     sources = first_by(shop.stock.select("product_sku", "supplier_id", "id"), ["product_sku"], "id")
     return (
         reports.products_with_category(shop)
         .withColumn("product_category", F.col("category_name"))
         .join(lookup(sources, shop.supplier, "supplier_id"), "product_sku", "left")
+        .select(*_CATALOGUE_FIELDS)
     )
 
 
-def from_tables(shop: Shop, buyers: DataFrame | None = None) -> DataFrame:
+def from_tables(
+    shop: Shop, buyers: DataFrame | None = None, catalogue: DataFrame | None = None
+) -> DataFrame:
     """One document per email, ignoring case: newest sale first, products as they are today.
 
-    With `buyers`, a frame with a `customer_email` column, only their documents are built.
+    With `buyers`, a frame with a `customer_email` column, only their documents are built. A job
+    that calls this again and again can pass a `product_catalogue` that it has built once.
     """
     if buyers is not None:
         wanted = buyers.select(F.lower("customer_email").alias("email_key")).distinct()
         accounts = shop.customer.withColumn("email_key", F.lower("customer_email"))
         chosen = attach(accounts, wanted, "email_key", how="left_semi")
         shop = shop.replacing(shop_customer=materialize(chosen))
-    purchases = attach(_lines_by_email(shop), _catalogue(shop), "product_sku", how="inner")
+    catalogue = product_catalogue(shop) if catalogue is None else catalogue
+    purchases = attach(_lines_by_email(shop), catalogue, "product_sku", how="inner")
     order = [newest_first("sale_date"), "transaction_id", "line_id"]
     return _documents(_holders(shop), materialize(purchases), "email_key", order)
 
 
 def summaries(documents: DataFrame, *kept: str) -> DataFrame:
     """One row per history: `item_count`, `total_value`, its `first_item` and the `kept` columns."""
-    header = ("customer_email", "customer_name", *kept)
     items = F.col(HISTORIES.items)
-    parts = documents.select(
-        *header,
-        "item_offset",
-        F.array_size(items).alias("size"),
-        sum_money_array(items["total_line_value"]).alias("value"),
-        F.get(items, 0).alias("head"),
+    return documents.select(
+        "customer_email",
+        "customer_name",
+        *kept,
+        or_zero(F.array_size(items)).cast("bigint").alias("item_count"),
+        money_or_zero(sum_money_array(items["total_line_value"])).alias("total_value"),
+        F.get(items, 0).alias("first_item"),
     )
-    return parts.groupBy(*header).agg(
-        or_zero(F.sum("size")).alias("item_count"),
-        sum_money("value").alias("total_value"),
-        F.min_by("head", "item_offset").alias("first_item"),
+
+
+def _report_entry(item: Column, place: Column) -> Column:
+    """A purchase in a form that sorts by its transaction, and then by its place in the history."""
+    shown = [item[name].alias(name) for name in _REPORTED_FIELDS]
+    product = F.struct(*shown, item["total_line_value"].try_cast(MONEY).alias("line_total"))
+    return F.struct(
+        item["transaction_id"].alias("transaction_id"),
+        place.alias("place"),
+        item["date"].alias("date"),
+        product.alias("product"),
     )
 
 
-def report_rows(documents: DataFrame) -> DataFrame:
-    """Regroup histories into transactions, in order of first appearance, with their totals.
+def _transactions(entries: Column) -> Column:
+    """Cut sorted report entries into transactions, and order those by first appearance."""
 
-    There is one row per purchase, numbered through the customer's report by `row_no`. A history
-    without purchases has one row whose numbers are 0.
-    """
-    items = unnest(documents, HISTORIES.items).where(F.col("item").isNotNull())
-    purchases = items.select(
-        "customer_email",
-        F.struct("customer_email", "item.transaction_id").alias("transaction"),
-        F.col("item_no").alias("place"),
-        *[f"item.{name}" for name in ("transaction_id", "date", "product_sku", "product_name")],
-        "item.quantity",
-        "item.unit_price",
-        F.col("item.total_line_value").try_cast(MONEY).alias("line_total"),
-    )
-    transactions = purchases.groupBy("transaction").agg(
-        F.min("place").alias("first_place"),
-        F.min_by("date", "place").alias("sale_date"),
-        sum_money("line_total").alias("transaction_total"),
-    )
-    grouped = materialize(attach(purchases, transactions, "transaction").drop("transaction"))
-
-    in_order = OrderedGroups(grouped, "customer_email", ["first_place", "place"])
-    opens = F.col("place") == F.col("first_place")
-    counted = in_order.look_back(grouped, counts={"rows_before": F.lit(True), "opened": opens})
-    opened_at = F.when(opens, F.col("rows_before"))
-    numbered = in_order.look_back(counted, latest={"last_opened_at": opened_at}).withColumns(
-        {
-            "row_no": F.col("rows_before") + 1,
-            "transaction_no": F.col("opened") + opens.cast("int"),
-            "item_no": F.col("rows_before") - F.coalesce(opened_at, "last_opened_at") + 1,
-        }
-    )
+    def opening(entry: Column, n: Column) -> Column:
+        continues = entry["transaction_id"].eqNullSafe(F.get(entries, n - 1)["transaction_id"])
+        return F.when((n == 0) | ~continues, n)
 
-    spent = grouped.groupBy("customer_email").agg(sum_money("line_total").alias("total_spent"))
-    holders = documents.where(F.col("item_offset") == 0).select("customer_email", "customer_name")
-    holders = holders.join(spent, "customer_email", "left")
-    return with_children(holders, numbered, "customer_email").select(
-        "customer_email",
-        or_zero("transaction_no").cast("int").alias("transaction_no"),
-        or_zero("item_no").cast("int").alias("item_no"),
-        "customer_name",
-        "transaction_id",
-        "sale_date",
-        "product_sku",
-        "product_name",
-        "quantity",
-        "unit_price",
-        "line_total",
-        "transaction_total",
-        or_zero("total_spent").alias("total_spent"),
-        "row_no",
-    )
+    def transaction(start: Column, end: Column) -> Column:
+        first = entries[start]
+        products = F.slice(entries, start + 1, F.coalesce(end, F.size(entries)) - start)["product"]
+        described = F.struct(
+            first["transaction_id"].alias("transaction_id"),
+            first["date"].alias("date"),
+            products.alias("products"),
+            sum_money_array(products["line_total"]).alias("total"),
+        )
+        return F.struct(first["place"].alias("place"), described.alias("transaction"))
+
+    def cut_at(starts: Column) -> Column:
+        return F.zip_with(starts, F.slice(starts, 2, F.size(starts)), transaction)
+
+    starts = F.array_compact(F.transform(entries, opening))
+    return F.sort_array(using(starts, cut_at))["transaction"]
+
+
+def nested_reports(documents: DataFrame) -> DataFrame:
+    """One report per history: `transactions`, each with its `products`, and `total_spent`.
+
+    A history arrives whole in one row and is regrouped inside that row, so nothing is shuffled.
+    """
+    purchases = F.array_compact(F.coalesce(HISTORIES.items, F.array()))
+    entries = F.sort_array(F.transform(purchases, _report_entry))
+    transactions = once(using(entries, _transactions)).alias("transactions")
+    grouped = documents.select("customer_email", "customer_name", transactions)
+    return grouped.withColumn("total_spent", sum_money_array(F.col("transactions.total")))
 
 
-def nested_reports(rows: DataFrame) -> DataFrame:
-    """`report_rows` as one document per customer: `transactions`, each with its `products`.
+def requested_reports(requests: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each request's `seq`, `is_found` and the report for the exact email in its `path_key`.
 
-    A very long report continues in further rows, numbered from 0 by `part_no`.
+    Only the histories that are asked for are regrouped, each once.
     """
-    customer = ("customer_email", "customer_name", "total_spent")
-    product = F.struct("product_sku", "product_name", "quantity", "unit_price", "line_total")
-    transaction = F.struct(
+    asked = requests.select(F.col("path_key").alias(HISTORIES.key)).distinct()
+    wanted = documents.join(asked, HISTORIES.key, "left_semi")
+    return find(requests, nested_reports(wanted), HISTORIES.key).drop("entity", "verb")
+
+
+def report_for(documents: DataFrame, email: str) -> Row | None:
+    """The report for exactly this email, or None if it has no history."""
+    return nested_reports(documents.where(F.col(HISTORIES.key) == email)).first()
+
+
+def report_rows(nested: DataFrame) -> DataFrame:
+    """Reports as one row per product. A report without any has one row whose numbers are 0."""
+    transactions = unnest(nested, "transactions", "transaction")
+    header = transactions.drop("transaction", "total_spent").columns
+    listed = transactions.select(*header, "total_spent", "transaction.*")
+    return unnest(listed, "products").select(
+        *header,
+        "item_no",
         "transaction_id",
-        F.col("sale_date").alias("date"),
-        "products",
-        F.col("transaction_total").alias("total"),
-    )
-    part = part_number(rows, "row_no")
-    return (
-        rows.groupBy(*customer, part, "transaction_id", "sale_date", "transaction_total")
-        .agg(F.min("row_no").alias("place"), ordered_list("row_no", product).alias("products"))
-        .groupBy(*customer, "part_no")
-        .agg(ordered_list("place", transaction).alias("transactions"))
+        F.col("date").alias("sale_date"),
+        "item.*",
+        F.col("total").alias("transaction_total"),
+        "total_spent",
     )
 
 

@@ -1,26 +1,21 @@
 """Between numbered item rows and nested documents.
 
-A document is one row with an ordered array. No row can hold a very busy customer's whole history,
-so a document with more than `PART_SIZE` items continues in further rows. `item_offset` says how
-many items precede a row's array; it is 0 on the first, and usually only, row.
+A document is always exactly one row with one ordered array. Its items are sorted in slices and
+packed into bounded parts, so even for a very busy key the finished array is the only large value.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.ordering import SLICE, OrderedGroups
 from tillbook.session import task_rows
 
-PART_SIZE = 10_000
-
-
-def part_number(rows: DataFrame, item_no: str) -> Column:
-    """A number that no more than `PART_SIZE` consecutive items share."""
-    size = min(PART_SIZE, task_rows(rows.sparkSession))
-    return F.floor(or_zero(F.col(item_no) - 1) / size).alias("part_no")
+DOCUMENT_BYTES_SETTING = "spark.tillbook.maxDocumentBytes"
+# No Spark row can exceed 2 GiB.
+DEFAULT_DOCUMENT_BYTES = 1 << 30
 
 
 def ordered_list(place: str, value: Column) -> Column:
@@ -29,6 +24,16 @@ def ordered_list(place: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
+def _refuse_oversized(parts: DataFrame, key: str, name: str) -> DataFrame:
+    """Fail, naming the key, if the parts after a document's first are too large as JSON."""
+    limit = int(parts.sparkSession.conf.get(DOCUMENT_BYTES_SETTING, str(DEFAULT_DOCUMENT_BYTES)))
+    further = F.when(F.col("_offset") > 0, F.octet_length(F.to_json(name)))
+    sized = parts.withColumn("_bytes", F.sum(further).over(Window.partitionBy(key)))
+    complaint = f"the document of %s is too large for one row: see {DOCUMENT_BYTES_SETTING}"
+    fits = F.assert_true(or_zero("_bytes") <= limit, F.format_string(complaint, key))
+    return sized.where(fits.isNull())
+
+
 def nest(
     headers: DataFrame,
     items: DataFrame,
@@ -37,30 +42,37 @@ def nest(
     item: Column,
     name: str,
 ) -> DataFrame:
-    """Give every header the array `name` of its items in `order`; empty if it has none.
+    """Give every header the array `name` of all its items in `order`; empty if it has none.
 
-    This takes one shuffle: a header has no sort keys, so it comes first in its group and is
-    carried forward to the items. Items without a header are left out.
+    A header has no sort keys, so it comes first in its group, and one shuffle serves unless a key
+    had to be sliced. Items without a header are left out. A document that is too large for a row
+    is an error: it is never split or shortened.
     """
     groups = OrderedGroups(items, key, order)
     rows = items.unionByName(
         headers.select(key, F.struct("*").alias("_header")), allowMissingColumns=True
     )
     is_item = F.col("_header").isNull()
-    placed = groups.look_back(
-        rows, counts={"_before": is_item}, latest={"_owner": F.col("_header")}, keep_slice=True
-    ).withColumn("_place", F.when(is_item, F.col("_before") + 1))
-    parts = placed.groupBy(key, SLICE, part_number(placed, "_place")).agg(
-        F.first(F.coalesce("_header", "_owner")).alias("_header"),
-        F.min("_before").alias("item_offset"),
-        ordered_list("_place", item).alias(name),
+    placed = groups.look_back(rows, counts={"_before": is_item}, keep_slice=True)
+    part = F.floor(F.col("_before") / task_rows(items.sparkSession))
+    parts = (
+        placed.withColumn("_place", F.when(is_item, F.col("_before")))
+        .groupBy(key, SLICE, part)
+        .agg(
+            F.first("_header", ignorenulls=True).alias("_header"),
+            F.min("_before").alias("_offset"),
+            ordered_list("_place", item).alias(name),
+        )
+    )
+    whole = _refuse_oversized(parts, key, name).groupBy(key).agg(
+        F.first("_header", ignorenulls=True).alias("_header"),
+        F.flatten(ordered_list("_offset", F.col(name))).alias(name),
     )
-    return parts.where(F.col("_header").isNotNull()).select("_header.*", "item_offset", name)
+    return whole.where(F.col("_header").isNotNull()).select("_header.*", name)
 
 
-def unnest(documents: DataFrame, name: str) -> DataFrame:
-    """One row per `item` of the array `name`, with `item_no` from 1; 0 for an empty document."""
-    header = [column for column in documents.columns if column not in (name, "item_offset")]
-    exploded = documents.select(*header, "item_offset", F.posexplode_outer(name).alias("n", "item"))
-    item_no = or_zero(F.col("item_offset") + F.col("n") + 1)
-    return exploded.select(*header, item_no.alias("item_no"), "item")
+def unnest(documents: DataFrame, name: str, item: str = "item") -> DataFrame:
+    """One row per `item` of the array `name`, numbered `<item>_no` from 1; 0 if it is empty."""
+    header = documents.drop(name).columns
+    exploded = documents.select(*header, F.posexplode_outer(name).alias("n", item))
+    return exploded.select(*header, or_zero(F.col("n") + 1).alias(f"{item}_no"), item)

@@ -25,7 +25,7 @@ def _read_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 def _supplied_products(suppliers: DataFrame, key: str) -> DataFrame:
     return unnest(suppliers, SUPPLIERS.items).select(
-        key, F.col("item_no").cast("int"), "supplier_email", "supplier_name", "item.*"
+        key, "item_no", "supplier_email", "supplier_name", "item.*"
     )
 
 
@@ -78,7 +78,7 @@ def sale_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     json_lines.export_json(sales, location)
     return unnest(json_lines.read_export(spark, location, sales.schema), "items").select(
         "transaction_id",
-        F.col("item_no").cast("int"),
+        "item_no",
         "customer_email",
         "customer_name",
         "sale_date",

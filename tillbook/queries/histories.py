@@ -18,7 +18,7 @@ from tillbook.sources.text_files import landed_lines
 def _stored_purchases(documents: DataFrame) -> DataFrame:
     return unnest(stored(HISTORIES.table, documents), HISTORIES.items).select(
         "customer_email",
-        "item_no",
+        F.col("item_no").cast("bigint"),
         "customer_name",
         "item.transaction_id",
         F.col("item.date").cast("date").alias("sale_date"),
@@ -51,14 +51,27 @@ def history_documents_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("line_no", "outcome", "customer_email", "item_count")
 
 
+def _imported_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    draft, lines = new_store(spark).begin(), landed_lines(spark, data_dir, "histories")
+    return collections.stage_import(draft, HISTORIES, lines).publish().read(HISTORIES.table)
+
+
+def _listed(reports: DataFrame, key: str) -> DataFrame:
+    rows, numbers = histories.report_rows(reports), (key, "transaction_no", "item_no")
+    return rows.select(*numbers, *rows.drop(*numbers).columns)
+
+
 def customer_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup the stored histories into transactions, write the nested reports and list them."""
-    store = new_store(spark)
-    lines = landed_lines(spark, data_dir, "histories")
-    imported = collections.stage_import(store.begin(), HISTORIES, lines).publish()
-    rows = materialize(histories.report_rows(imported.read(HISTORIES.table)))
-    store.begin().replace("history_reports", histories.nested_reports(rows)).publish()
-    return rows.drop("row_no")
+    reports = histories.nested_reports(_imported_histories(spark, data_dir))
+    return _listed(stored("history_reports", reports), "customer_email")
+
+
+def lookup_history_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nested report that each history request asks for, and list the answers."""
+    asked = requests(spark, data_dir, "history", "get")
+    answers = histories.requested_reports(asked, _imported_histories(spark, data_dir))
+    return _listed(stored("requested_history_reports", answers), "seq")
 
 
 def sync_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
