@@ -94,9 +94,10 @@ def test_internal_nodes_are_the_branching_prefixes():
 
 def test_only_the_prefixes_of_oversized_groups_are_lengthened(spark):
     texts = [f"the same {n % 5} {n} " for n in range(50)] + [f"rare {n} " for n in range(10)]
-    suffixes = frame(spark, "is_dense boolean, suffix binary", [(False, t.encode()) for t in texts])
-    grouped = partition_by_prefix(suffixes, deep=3, window=9, capacity=10)
-    assert [row["count"] for row in grouped.groupBy("prefix").count().collect()] == [10] * 6
+    texts += [f"far too common {n} " for n in range(11)]
+    leaves = frame(spark, "suffix binary", [(text.encode(),) for text in texts])
+    sizes = dict(partition_by_prefix(leaves, 3, capacity=10).groupBy("prefix").count().collect())
+    assert sizes.pop(None) == 11 and list(sizes.values()) == [10] * 6
 
 
 def test_repeated_words_equal_brute_force_on_sample_and_odd_rows(spark, sample_root):

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.staging import stage, stage_numbered
+from tillbook.operators.joins import attach
 
-# So many suffixes are compared in one task's memory at most; larger groups are split.
+# So many distinct suffixes are compared in one task's memory at most; larger groups are split.
 GROUP_CAPACITY = 50_000
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -44,19 +45,29 @@ def anchors(hashes: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray, n
     return (best[first] & _LOW_HALF).astype(np.int64), first, last
 
 
-def with_runs(spans: DataFrame) -> DataFrame:
-    """Add `run_start` and `run_end`: the union of touching spans [`start`, `end`) of a `row`.
+def repeated_singly(windows: DataFrame) -> DataFrame:
+    """Settle a group that is too crowded for one task, by counting each of its windows alone.
+
+    From (`owner`, `at`, `window`, `copies`) to each owner's `first` and `last` repeated window.
+    """
+    totals = windows.groupBy("window").agg(F.sum("copies").alias("total"))
+    repeated = attach(windows, totals.where(F.col("total") > 1), "window", how="left_semi")
+    return repeated.groupBy("owner").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
+
+def with_runs(spans: DataFrame, key: str = "row") -> DataFrame:
+    """Add `run_start` and `run_end`: the union of touching spans [`start`, `end`) of a key.
 
     A null `end` marks a mere position, which gets the last run that starts at or before it.
     """
-    along = Window.partitionBy("row").orderBy("start", "end")
+    along = Window.partitionBy(key).orderBy("start", "end")
     covered = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("end").isNotNull() & (F.col("start") > F.coalesce(covered, F.lit(-1)))
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.withColumn("run_start", F.when(opens, F.col("start")))
         .withColumn("run_start", F.max("run_start").over(so_far))
-        .withColumn("run_end", F.max("end").over(Window.partitionBy("row", "run_start")))
+        .withColumn("run_end", F.max("end").over(Window.partitionBy(key, "run_start")))
     )
 
 

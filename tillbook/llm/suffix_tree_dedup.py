@@ -28,6 +28,7 @@ from tillbook.llm.repeats import (
     listed_by_row,
     numbered_texts,
     outside,
+    repeated_singly,
     texts_with_spans,
 )
 from tillbook.llm.staging import stage
@@ -105,20 +106,21 @@ class _Forest:
         starts = (words.forwards(at, at + self.deep) for at in words.anchors.tolist())
         yield row, np.fromiter(map(xxhash.xxh3_64_intdigest, starts), np.uint64).view(np.int64)
 
-    def suffixes(self, row: int, text: bytes, wanted: np.ndarray, is_crowded: np.ndarray):
-        """Each wanted anchor's suffix and the words before it, as far as its windows reach.
-
-        Suffixes that must be extended to the left cannot be parted below the first deep node. So
-        where their opening is crowded, every window becomes a suffix of its own.
-        """
+    def suffixes(self, row: int, text: bytes, wanted: np.ndarray):
+        """Each wanted anchor's suffix and the words before it, as far as its windows reach."""
         words = self._words(text)
         chosen = (part[wanted].tolist() for part in (words.anchors, words.firsts, words.lasts))
-        for anchor, first, last, is_dense in zip(*chosen, is_crowded.tolist()):
-            singles = ((at, at, at) for at in range(first, last + 1))
-            for at, low, high in singles if is_dense else [(anchor, first, last)]:
-                suffix, before = words.forwards(at, high + self.window), words.backwards(low, at)
-                leaf = xxhash.xxh3_128_digest(before + b" " + suffix, seed=is_dense)
-                yield row, at, leaf, is_dense, suffix, before
+        for at, first, last in zip(*chosen):
+            suffix, before = words.forwards(at, last + self.window), words.backwards(first, at)
+            yield row, at, xxhash.xxh3_128_digest(before + b" " + suffix), suffix, before
+
+    def windows(self, suffix: bytes, before: bytes, leaf: bytes, copies: int):
+        """Each window that a leaf stands for, by where it starts relative to the leaf's anchor."""
+        earlier = before[::-1].split()
+        words = earlier + suffix.split()
+        for at in range(len(words) - self.window + 1):
+            window = xxhash.xxh3_128_digest(b" ".join(words[at : at + self.window]))
+            yield leaf, at - len(earlier), window, copies
 
     def maximal_repeats(self, leaves: list[tuple]):
         """For the distinct leaves of a subtree: how far their repeats reach left and right."""
@@ -140,39 +142,55 @@ class _Forest:
         return [(names[leaf], left, right) for leaf, (left, right) in reach.items()]
 
 
-def _branching_suffixes(texts: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
+def _branching_suffixes(texts: DataFrame, forest: _Forest) -> DataFrame:
     """The suffixes that lie under a deep node."""
     texts = texts.select("row", "text")
     listed = stage(flat_map(texts, forest.openings, "row long, openings array<long>"))
     openings = listed.select("row", F.posexplode("openings").alias("anchor", "opening"))
-    counts = openings.groupBy("opening").count().where(F.col("count") > 1)
-    shared = attach(openings, counts, "opening", how="inner")
-    marked = shared.withColumn("is_crowded", F.col("count") > capacity)
-    wanted = stage(listed_by_row(marked, "anchor", "is_crowded"))
-    schema = "row long, at int, leaf binary, is_dense boolean, suffix binary, before binary"
+    repeated = openings.groupBy("opening").count().where(F.col("count") > 1)
+    wanted = stage(listed_by_row(attach(openings, repeated, "opening", how="left_semi"), "anchor"))
+    schema = "row long, at int, leaf binary, suffix binary, before binary"
     return stage(flat_map(texts.join(wanted, "row"), forest.suffixes, schema))
 
 
-def partition_by_prefix(suffixes: DataFrame, deep: int, window: int, capacity: int) -> DataFrame:
-    """Add `prefix`, a hash of as few first words as leave at most `capacity` distinct suffixes."""
+def partition_by_prefix(leaves: DataFrame, longest: int, capacity: int) -> DataFrame:
+    """Add `prefix`, a hash of as few first words as leave at most `capacity` suffixes together.
+
+    It is null where even the `longest` prefix is shared by more.
+    """
 
     def prefix(length: int) -> Column:
-        text = F.col("suffix").cast("string")
-        dense, sampled = (F.substring_index(text, " ", n) for n in (length, min(length, deep)))
-        return F.xxhash64("is_dense", F.when(F.col("is_dense"), dense).otherwise(sampled))
+        return F.xxhash64(F.substring_index(F.col("suffix").cast("string"), " ", length))
 
-    length, grouped = 1, suffixes.withColumn("prefix", prefix(1))
-    while length < window:
+    doubled = {min(2**power, longest) for power in range(longest.bit_length() + 1)}
+    shortest, *longer = map(prefix, sorted(doubled))
+    grouped = leaves.withColumn("prefix", shortest)
+    for lengthened in [*longer, F.lit(None)]:
         oversized = stage(grouped.groupBy("prefix").count().where(F.col("count") > capacity))
         if oversized.isEmpty():
             break
-        length = min(2 * length, window)
-        longer = F.when(F.col("count").isNotNull(), prefix(length)).otherwise(F.col("prefix"))
+        chosen = F.when(F.col("count").isNull(), F.col("prefix")).otherwise(lengthened)
         marked = grouped.join(oversized, "prefix", "left")
-        grouped = marked.withColumn("prefix", longer).drop("count")
+        grouped = marked.withColumn("prefix", chosen).drop("count")
     return grouped
 
 
+def _reaches(suffixes: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
+    """For each distinct `leaf` in a repeat, how many words `left` and `right` of it are repeated.
+
+    Leaves that are to be extended to the left cannot be parted below the first deep node. Where
+    that node has too many, each of their windows takes its whole length as its prefix instead.
+    """
+    leaves = stage(suffixes.groupBy("suffix", "before", "leaf").agg(F.count("*").alias("copies")))
+    grouped, fits = partition_by_prefix(leaves, forest.deep, capacity), F.col("prefix").isNotNull()
+    subtrees = grouped.where(fits).select("prefix", *leaves.columns)
+    found = map_groups(subtrees, forest.maximal_repeats, "leaf binary, left int, right int")
+    schema = "owner binary, at int, window binary, copies long"
+    singles = flat_map(grouped.where(~fits).select(leaves.columns), forest.windows, schema)
+    reach = ["owner", -F.col("first"), F.col("last") + forest.window]
+    return found.union(repeated_singly(stage(singles)).select(reach))
+
+
 def _cut(doc_id: str, text: bytes, starts: np.ndarray, ends: np.ndarray):
     words = text.split()
     kept = chain.from_iterable(outside(words, starts, ends))
@@ -195,11 +213,8 @@ def remove_repeated_words(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     texts, forest = numbered_texts(docs), _Forest(window_words)
-    suffixes = _branching_suffixes(texts, forest, capacity)
-    grouped = partition_by_prefix(suffixes, forest.deep, window_words, capacity)
-    leaves = grouped.groupBy("prefix", "suffix", "before", "leaf").count()
-    found = map_groups(leaves, forest.maximal_repeats, "leaf binary, left int, right int")
-    spans = suffixes.join(found, "leaf").select(
+    suffixes = _branching_suffixes(texts, forest)
+    spans = attach(suffixes, _reaches(suffixes, forest, capacity), "leaf", how="inner").select(
         "row",
         (F.col("at") - F.col("left")).alias("start"),
         (F.col("at") + F.col("right")).alias("end"),

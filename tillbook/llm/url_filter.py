@@ -68,7 +68,8 @@ def _probability(verdict: str) -> Column:
 def _log_ratios(grams: DataFrame, context_chars: int) -> DataFrame:
     """For each distinct gram, how much likelier its last character is in a blocked URL."""
     taught = F.when(~F.col("calibrates"), F.col("ruled"))
-    distinct = stage(grams.groupBy("gram").agg(*[F.count_if(taught == v).alias(v) for v in VERDICTS]))
+    seen = [F.count_if(taught == verdict).alias(verdict) for verdict in VERDICTS]
+    distinct = stage(grams.groupBy("gram").agg(*seen))
     pieces = distinct.withColumn("order", F.explode(F.lit(list(range(context_chars + 1)))))
     pieces = pieces.withColumn("piece", F.right("gram", F.col("order") + 1))
     counts = pieces.groupBy("piece").agg(*[F.sum(v).alias(v) for v in VERDICTS])
