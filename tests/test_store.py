@@ -1,13 +1,16 @@
 """The store publishes everything or nothing, and never touches what it did not write."""
 
 import random
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from tillbook.sources import store as store_module
+from tillbook.sources import stored_table
 from tillbook.sources.store import Store, read_shop
+from tillbook.sources.stored_table import BUCKET_BYTES_SETTING
 
 
 def pairs(spark, rows):
@@ -38,23 +41,59 @@ def test_the_second_of_two_rival_writers_fails(spark, store):
     assert tuples(store.snapshot().read("a")) == [(1, "one")]
 
 
-def test_layers_behave_like_a_dict_and_do_not_pile_up(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 4)
-    draw, expected = random.Random(2), dict.fromkeys(range(12), "base")
-    store.begin().replace("a", pairs(spark, list(expected.items()))).publish()
-    for step in range(9):
-        if step % 3 == 1:
-            written = {100 + step: "appended"}
-            draft = store.begin().append("a", pairs(spark, list(written.items())))
-        else:
-            *changed, gone = draw.sample([*range(12), 101], 3)
-            written, removed = dict.fromkeys(changed, f"step {step}"), pairs(spark, [(gone, None)])
-            draft = store.begin().upsert("a", pairs(spark, list(written.items())), "key", removed)
-            expected.pop(gone, None)
+@pytest.fixture
+def bucketed(spark, tmp_path) -> Store:
+    """A store with table `a` of 600 rows, whose buckets are so small that it needs several."""
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "3000")
+    store = Store(session, str(tmp_path / "bucketed"))
+    rows = session.range(0, 600, 1, 1).select(F.col("id").alias("key"), F.md5(F.bin("id")))
+    store.begin().replace("a", rows.toDF("key", "value")).publish()
+    return store
+
+
+def test_a_table_acts_like_a_dict_and_stays_a_plain_scan_after_20_upserts(bucketed):
+    spark, draw = bucketed.spark, random.Random(2)
+    expected = dict(tuples(bucketed.snapshot().read("a")))
+    for step in range(20):
+        *changed, gone = draw.sample([*range(12), 1001], 3)
+        written, removed = dict.fromkeys(changed, f"step {step}"), pairs(spark, [(gone, None)])
+        draft = bucketed.begin().upsert("a", pairs(spark, list(written.items())), "key", removed)
+        expected.pop(gone, None)
         expected |= written
-        snapshot = draft.publish()
-        assert tuples(snapshot.read("a")) == sorted(expected.items())
-        assert len(snapshot.layers["a"]) <= 4
+        if step % 7 == 1:
+            draft.append("a", pairs(spark, [(2000 + step, "appended")]))
+            expected[2000 + step] = "appended"
+        rows = draft.publish().read("a")
+        assert tuples(rows) == sorted(expected.items())
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and not re.search("Join|Exchange|Aggregate", plan)
+
+
+def test_a_small_change_reads_and_rewrites_only_its_bucket(bucketed):
+    change = pairs(bucketed.spark, [(7, "new")])
+    before = bucketed.begin().upsert("a", change, "key").publish()
+    [own] = before.tables["a"].parts_for(change.select("key"))
+    assert len(before.tables["a"].parts) > 3
+    near = before.read("a", keys=change.select("key"))
+    assert (7, "new") in tuples(near) and len(near.inputFiles()) == 1
+    after = bucketed.begin().upsert("a", change, "key").publish()
+    assert set(before.tables["a"].parts) - set(after.tables["a"].parts) == {own}
+
+
+def test_small_appends_do_not_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(stored_table, "SMALL_FOLDERS", 3)
+    for key in range(7):
+        snapshot = store.begin().append("a", pairs(spark, [(key, "x")])).publish()
+        assert len(snapshot.tables["a"].parts) <= 3
+    assert tuples(snapshot.read("a")) == [(key, "x") for key in range(7)]
+
+
+def test_a_column_widens_to_hold_what_is_appended(spark, store):
+    huge = Decimal(10**30)
+    store.begin().append("a", frame(spark, "total decimal(18,3)", [(Decimal("1.5"),)])).publish()
+    snapshot = store.begin().append("a", frame(spark, "total decimal(38,3)", [(huge,)])).publish()
+    assert tuples(snapshot.read("a").where("total > 1")) == [(1.5,), (huge,)]
 
 
 def test_adopted_tables_are_changed_only_in_the_store(spark, store, dirty_folder):

@@ -82,7 +82,7 @@ def _deliver(rows: DataFrame, output: str | None) -> int:
 def _table(args: argparse.Namespace) -> int:
     snapshot = _store(args).snapshot()
     if not snapshot.has(args.name):
-        print(f"no such table; the store holds: {', '.join(sorted(snapshot.layers))}")
+        print(f"no such table; the store holds: {', '.join(sorted(snapshot.tables))}")
         return 1
     return _deliver(snapshot.read(args.name), args.output)
 
@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("store")
     migrate.add_argument("--mode", choices=loading.MODES, default="full")
 
-    adopt = command("adopt", _adopt, "start a store from a data folder's shop tables, in place")
+    adopt = command("adopt", _adopt, "start a store from a data folder or a store, in place")
     adopt.add_argument("data")
     adopt.add_argument("store")
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import derived
-from tillbook.schemas import ID, TEXT, record
-from tillbook.session import materialize
-from tillbook.sources.store import Draft
+from tillbook.schemas import ID, SHOP_TABLES, record
+from tillbook.session import materialize_table
+from tillbook.sources.store import Draft, Snapshot
 
 # The deciding change of every changed line. Deleted lines stay, so a late change cannot revive one.
 LINE_VERSIONS = "line_versions"
@@ -16,8 +16,9 @@ TOUCHED_SALES = "touched_sales"
 
 def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     """Merge changes into the sale lines, and return those that were newer than any seen before."""
-    versions = draft.base.read(LINE_VERSIONS, record(line_id=ID, last_seq=ID))
-    decided = materialize(
+    ids = changes.select("line_id")
+    versions = draft.base.read(LINE_VERSIONS, record(line_id=ID, last_seq=ID), keys=ids)
+    decided = materialize_table(
         derived.deciding_changes(changes)
         .join(versions, "line_id", "left")
         .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
@@ -30,19 +31,26 @@ def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     return decided
 
 
+def _rows_with(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
+    """A table's rows with these keys, read from only the buckets that can hold them."""
+    return snapshot.read(name, SHOP_TABLES.get(name), keys).join(keys, keys.columns, "left_semi")
+
+
 def stage_sale_totals(draft: Draft, changes: DataFrame) -> Draft:
     """Merge changes into the sale lines and set the total of every sale that they touch.
 
     A sale touched earlier is also refreshed when it loses a line to a change that fails to name it.
     """
-    shop = draft.base.shop
-    decided = stage_line_changes(draft, changes)
+    base, decided = draft.base, stage_line_changes(draft, changes)
     touched = derived.touched_sales(changes)
-    earlier = draft.base.read(TOUCHED_SALES, record(transaction_id=TEXT))
-    losers = shop.line.join(decided, "line_id", "left_semi").selectExpr("sale AS transaction_id")
-    bereft = earlier.select("transaction_id").join(losers.distinct(), "transaction_id", "left_semi")
-    lines = derived.apply_line_changes(shop.line, decided)
-    sales = materialize(derived.retotal_sales(shop.sale, lines, materialize(touched.union(bereft))))
+    if base.has(TOUCHED_SALES):
+        old_lines = _rows_with(base, "shop_sale_product", decided.select("line_id"))
+        losers = old_lines.selectExpr("sale AS transaction_id").distinct()
+        touched = touched.union(_rows_with(base, TOUCHED_SALES, losers).select("transaction_id"))
+    touched = materialize_table(touched)
+    headers = base.read("shop_sale", SHOP_TABLES["shop_sale"], keys=touched)
+    lines = derived.apply_line_changes(base.shop.line, decided)
+    sales = materialize_table(derived.retotal_sales(headers, lines, touched))
     draft.upsert("shop_sale", sales.drop("line_count"), "transaction_id")
     counts = sales.select("transaction_id", "line_count")
     return draft.upsert(TOUCHED_SALES, counts, "transaction_id")

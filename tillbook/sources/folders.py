@@ -19,6 +19,15 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._to_path(self.path))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
+    def subfolder_sizes(self) -> dict[str, int]:
+        entries = self._files.listStatus(self._to_path(self.path))
+        paths = [entry.getPath() for entry in entries if entry.isDirectory()]
+        return {path.getName(): self._files.getContentSummary(path).getLength() for path in paths}
+
     def create(self) -> None:
         self._files.mkdirs(self._to_path(self.path))
 

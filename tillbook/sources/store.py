@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
 Files are never changed or removed. A job writes new Parquet folders and then publishes the next
-numbered manifest, which lists the folders ("layers") that make up every table. Readers follow the
-newest manifest, so a job that stops early leaves nothing that they can see.
+numbered manifest, which lists the folders that make up every table. Readers follow the newest
+manifest, so a job that stops early leaves nothing that they can see.
 
     draft = store.begin()
     draft.append("audit_log", entries)
@@ -11,76 +11,45 @@ newest manifest, so a job that stops early leaves nothing that they can see.
 """
 
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import attach, union_all
 from tillbook.schemas import SHOP_TABLES
 from tillbook.session import concurrently
 from tillbook.shop import Shop
 from tillbook.sources.folders import Folder
-from tillbook.sources.tables import empty_table, table_path
-
-MAX_LAYERS = 16
-_REMOVED = "_removed"
-
-
-class Layer(NamedTuple):
-    """A Parquet folder. With a `key`, it overrides the rows of earlier layers that share it."""
-
-    path: str
-    schema: dict
-    key: str | None = None
-
-
-def _merge(spark: SparkSession, layers: list[Layer]) -> tuple[DataFrame, str | None]:
-    """The rows that no later layer overrides, removal marks included, and the layers' key."""
-    frames = [
-        spark.read.schema(StructType.fromJson(layer.schema)).parquet(layer.path) for layer in layers
-    ]
-    key = next((layer.key for layer in layers if layer.key), None)
-    if key is None or len(layers) == 1:
-        return union_all(frames), key
-    aged = [
-        frame.withColumns({"_age": F.lit(age)} | ({} if layer.key else {_REMOVED: F.lit(False)}))
-        for age, (layer, frame) in enumerate(zip(layers, frames))
-    ]
-    overrides = (
-        union_all(frame for layer, frame in zip(layers, aged) if layer.key)
-        .groupBy(key)
-        .agg(F.max("_age").alias("_newest"))
-    )
-    current = F.col("_age") >= F.coalesce("_newest", "_age")
-    return attach(union_all(aged), overrides, key).where(current).drop("_age", "_newest"), key
+from tillbook.sources.stored_table import Part, Table
+from tillbook.sources.tables import read_table, table_path
 
 
 class Snapshot:
     """One published version of a store. It reads the same whatever is published later."""
 
-    def __init__(
-        self, spark: SparkSession, version: int, layers: dict[str, list[Layer]], marks: dict
-    ):
+    def __init__(self, spark: SparkSession, version: int, tables: dict[str, Table], marks: dict):
         self.spark = spark
         self.version = version
-        self.layers = layers
+        self.tables = tables
         self.marks = marks
         self.shop = Shop(lambda name: self.read(name, SHOP_TABLES[name]))
 
     def has(self, name: str) -> bool:
-        return name in self.layers
+        return name in self.tables
+
+    def read(
+        self, name: str, if_absent: StructType | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's rows. One that was never written is an error, unless its schema is given.
 
-    def read(self, name: str, if_absent: StructType | None = None) -> DataFrame:
-        """A table's rows. One that was never written is an error, unless its schema is given."""
-        if if_absent is not None and not self.has(name):
-            return empty_table(self.spark, if_absent)
-        rows, key = _merge(self.spark, self.layers[name])
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED) if key else rows
+        With `keys`, a frame of the column that the table is upserted by, buckets that cannot hold
+        any of them are left out.
+        """
+        table = self.tables[name] if self.has(name) or if_absent is None else Table(if_absent)
+        return table.read(self.spark, None if keys is None else table.parts_for(keys))
 
 
 class Store:
@@ -97,8 +66,8 @@ class Store:
         if version == 0:
             return Snapshot(self.spark, 0, {}, {})
         manifest = json.loads(self._manifests.read_text(f"{version}.json"))
-        layers = {name: [Layer(*row) for row in rows] for name, rows in manifest["tables"].items()}
-        return Snapshot(self.spark, version, layers, manifest["marks"])
+        tables = {name: Table.from_json(entry) for name, entry in manifest["tables"].items()}
+        return Snapshot(self.spark, version, tables, manifest["marks"])
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so doubling strides find the last without listing them all."""
@@ -113,18 +82,30 @@ class Store:
     def begin(self) -> "Draft":
         return Draft(self, self.snapshot())
 
-    def publish(self, base: Snapshot, layers: dict[str, list[Layer]], marks: dict) -> Snapshot:
-        """Make the version after `base`. Raises FileExistsError if another job already has."""
-        snapshot = Snapshot(self.spark, base.version + 1, base.layers | layers, base.marks | marks)
-        manifest = json.dumps({"tables": snapshot.layers, "marks": snapshot.marks})
+    def publish(self, snapshot: Snapshot) -> Snapshot:
+        """Make a snapshot the newest. Raises FileExistsError if another job took its version."""
+        tables = {name: table.to_json() for name, table in snapshot.tables.items()}
+        manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
         self._manifests.create_text(f"{snapshot.version}.json", manifest)
         return snapshot
 
-    def adopt(self, folder: str, tables: Iterable[str] = SHOP_TABLES) -> Snapshot:
-        """Publish shop tables of a data folder or another store in place, without copying them."""
-        source = snapshot_of(self.spark, folder)
-        layers = {name: source.layers[name] for name in tables if source.has(name)}
-        return self.publish(self.snapshot(), layers, {})
+    def adopt(self, folder: str, tables: Iterable[str] | None = None) -> Snapshot:
+        """Publish the tables of another store or a data folder in place, without copying them.
+
+        By default all are taken, so a store's record of handled requests comes along.
+        """
+        found = Store(self.spark, folder).snapshot().tables or _shop_tables(self.spark, folder)
+        taken = found if tables is None else {name: found[name] for name in found.keys() & tables}
+        base = self.snapshot()
+        return self.publish(Snapshot(self.spark, base.version + 1, base.tables | taken, base.marks))
+
+
+class _Change(NamedTuple):
+    """Rows to append, or with a `key` to upsert."""
+
+    rows: DataFrame
+    key: str | None = None
+    removed: DataFrame | None = None
 
 
 class Draft:
@@ -135,75 +116,65 @@ class Draft:
 
     def __init__(self, store: Store, base: Snapshot):
         self.base = base
-        self.marks: dict[str, int] = {}
+        self.marks = dict(base.marks)
         self._store = store
-        self._layers: dict[str, list[Layer]] = {}
-        self._unwritten: dict[str, DataFrame] = {}
+        self._tables = dict(base.tables)
+        self._unwritten: dict[str, list[_Change]] = defaultdict(list)
 
-    def replace(self, name: str, rows: DataFrame) -> "Draft":
-        self._layers[name] = [self._stage(name, rows)]
+    def drop(self, name: str) -> "Draft":
+        """Stop listing a table. Its files stay, for the earlier versions."""
+        self._tables.pop(name, None)
+        self._unwritten.pop(name, None)
         return self
 
+    def replace(self, name: str, rows: DataFrame) -> "Draft":
+        return self.drop(name).append(name, rows)
+
     def append(self, name: str, rows: DataFrame) -> "Draft":
-        self._layers[name] = [*self._kept_layers(name), self._stage(name, rows)]
+        changes = self._unwritten[name]
+        if changes and changes[-1].key is None:
+            rows = changes.pop().rows.unionByName(rows)
+        changes.append(_Change(rows))
         return self
 
     def upsert(
         self, name: str, rows: DataFrame, key: str, removed: DataFrame | None = None
     ) -> "Draft":
-        """Replace the rows that share a key with `rows`, and drop those that do with `removed`.
-
-        Only the changes are written. A table must always be upserted by the same key.
-        """
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            marks = removed.select(key, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._layers[name] = [*self._kept_layers(name), self._stage(name, changes, key)]
+        """Replace the rows that share a key with `rows`, and drop those that do with `removed`."""
+        self._unwritten[name].append(_Change(rows, key, removed))
         return self
 
-    def _stage(self, name: str, rows: DataFrame, key: str | None = None) -> Layer:
-        path = f"{self._store.root}/tables/{name}/{uuid.uuid4().hex}"
-        self._unwritten[path] = rows
-        return Layer(path, rows.schema.jsonValue(), key)
-
-    def _kept_layers(self, name: str) -> list[Layer]:
-        """A table's layers so far. Once they pile up, all but the first are folded into one."""
-        if name in self._layers:
-            return self._layers[name]
-        layers = self.base.layers.get(name, [])
-        if len(layers) < MAX_LAYERS:
-            return layers
-        return [layers[0], self._stage(name, *_merge(self._store.spark, layers[1:]))]
-
-    def write(self) -> None:
-        """Write the staged rows, all tables side by side, without publishing them."""
-        writes = [partial(_write, rows, path) for path, rows in self._unwritten.items()]
-        concurrently(self._store.spark, *writes)
-        self._unwritten = {}
+    def _written(self, name: str) -> Table:
+        changes, home = self._unwritten[name], f"{self._store.root}/tables/{name}"
+        table = self._tables.get(name) or Table(changes[0].rows.schema)
+        for rows, key, removed in changes:
+            table = table.upserted(rows, key, removed, home) if key else table.appended(rows, home)
+        return table
+
+    def write(self) -> Snapshot:
+        """Write the staged rows, all tables side by side, and return the unpublished result."""
+        spark, names = self._store.spark, list(self._unwritten)
+        written = concurrently(spark, *[partial(self._written, name) for name in names])
+        self._tables.update(zip(names, written))
+        self._unwritten.clear()
+        return Snapshot(spark, self.base.version + 1, dict(self._tables), dict(self.marks))
 
     def publish(self) -> Snapshot:
-        self.write()
-        return self._store.publish(self.base, self._layers, self.marks)
-
+        return self._store.publish(self.write())
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
 
-
-def snapshot_of(spark: SparkSession, folder: str) -> Snapshot:
-    """The newest version of the store in `folder`, or else the shop tables of a data folder."""
-    store = Store(spark, folder)
-    snapshot = store.snapshot()
-    if snapshot.version:
-        return snapshot
-    layers = {
-        name: [Layer(table_path(store.root, name), schema.jsonValue())]
-        for name, schema in SHOP_TABLES.items()
+def _shop_tables(spark: SparkSession, data_dir: str) -> dict[str, Table]:
+    folders = {name: Folder(spark, table_path(data_dir, name)) for name in SHOP_TABLES}
+    found = {name: folder for name, folder in folders.items() if folder.exists()}
+    if not found:
+        raise FileNotFoundError(f"{data_dir} holds neither a store nor any shop table")
+    return {
+        name: Table(SHOP_TABLES[name], [Part(folder.absolute_path(), folder.size())])
+        for name, folder in found.items()
     }
-    return Snapshot(spark, 0, layers, {})
 
 
 def read_shop(spark: SparkSession, folder: str) -> Shop:
-    """The shop tables of a data folder or a store."""
-    return snapshot_of(spark, folder).shop
+    """The shop tables of a store or a data folder."""
+    snapshot = Store(spark, folder).snapshot()
+    return snapshot.shop if snapshot.version else Shop(partial(read_table, spark, folder))
