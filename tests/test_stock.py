@@ -1,11 +1,13 @@
 """Stock allocation against a plain loop, on inputs that force lanes, slices and several passes."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 from tests.support import frame, table, tuples
 from tillbook.operators import stock
-from tillbook.operators.shelves import Shelf
+from tillbook.operators.lanes import Lanes, is_short
+from tillbook.operators.shelves import Shelf, reachable
 
 DEMANDS = "seq long, item_no int, sku string, requested int"
 
@@ -95,3 +97,51 @@ def test_dropping_in_bulk_can_refuse_a_sale_that_would_fit(spark):
     rows = table(spark, "shop_product_supplier", [(1, "a", 1, 1)])
     assert tuples(stock.short_sales(demands, rows)) == [(1,)]
     assert tuples(stock.drop_until_stocked(demands, rows)) == [(1, 1), (2, 1)]
+
+
+def lanes_for(spark, demands: list, rows: list, whole_sales: bool) -> Lanes:
+    inputs = frame(spark, DEMANDS, demands), table(spark, "shop_product_supplier", rows)
+    return Lanes(*inputs, whole_sales)
+
+
+def test_no_lane_exceeds_its_size_with_many_equally_hot_skus(cramped):
+    demands = [(seq, 1, f"K{seq % 16}", 1 + seq % 3) for seq in range(16 * 40)]
+    demands += [(1000 + seq, 1, f"rare{seq % 23}", 1) for seq in range(150)]
+    rows = [(n, f"K{n % 16}", 1, 30) for n in range(32)]
+    served = lanes_for(cramped, demands, rows, whole_sales=False).serve()
+    assert max(Counter(tuples(served, "lane")).values()) == 16
+    expected = serve_in_order(demands, rows, whole_sales=False)[1]
+    assert tuples(served, "seq", "item_no", "available", "stock_id") == expected
+
+
+def test_few_demands_reach_few_of_very_many_stock_rows():
+    draw = random.Random(7)
+    levels = [draw.randint(1, 1000) for _ in range(400_000)]
+    kept = reachable(enumerate(levels), demands=1000, largest=1000)
+    assert len(kept["ids"]) < 10_000
+    whole = Shelf(range(len(levels)), levels, sum(levels))
+    thinned = Shelf(kept["ids"], kept["levels"], sum(levels))
+    for quantity in draw.choices([1, 500, 990, 1000], k=1000):
+        row, same = whole.first_fit(quantity), thinned.first_fit(quantity)
+        assert thinned.ids[same] == row
+        whole.take(row, quantity)
+        thinned.take(same, quantity)
+
+
+def test_a_chain_of_refusals_takes_few_passes_and_settled_lanes_are_left_alone(cramped):
+    chain = [(seq, 1 + step, f"K{seq + step}", 1) for seq in range(40) for step in (0, 1)]
+    apart = [(100 + seq, 1 + step, f"L{step}", 1) for seq in range(5) for step in (0, 1)]
+    rows = [(n, f"K{n}", 1, 1) for n in range(41)] + [(50, "L0", 1, 9), (51, "L1", 1, 2)]
+    served = lanes_for(cramped, chain + apart, rows, whole_sales=True).serve()
+    short = serve_in_order(chain + apart, rows, whole_sales=True)[0]
+    assert tuples(served.where(is_short()).select("seq").distinct()) == short
+    last_pass = dict(tuples(served, "sku", "pass_no"))
+    assert 1 < max(last_pass.values()) <= 7
+    assert last_pass["L0"] == last_pass["L1"] == 1
+
+
+def test_linked_skus_share_a_lane_and_unlinked_ones_are_served_side_by_side(spark):
+    demands = [(seq, 1 + step, f"{seq % 8}/{step}", 1) for seq in range(32) for step in (0, 1)]
+    served = lanes_for(spark, demands, [], whole_sales=True).serve()
+    assert len(set(tuples(served, "seq", "lane"))) == 32
+    assert Counter(tuples(served, "pass_no", "lane")) == {(1, lane): 8 for lane in range(8)}

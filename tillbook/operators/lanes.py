@@ -3,40 +3,34 @@
 A refused demand takes nothing, so allocation is a fold and not a running sum. It is spread out
 like this:
 
-* Demands go to lanes of bounded size, and a task serves one lane in order. Ordinary SKUs share
-  lanes. A best seller is cut into consecutive slices with a lane each.
+* Demands go to lanes of bounded size (see `lane_plan`), and a task serves one lane in order.
+  Ordinary SKUs share lanes. A best seller is cut into consecutive slices with a lane each.
 * A slice needs the stock that earlier slices leave. That is forecast from their summed demands,
   and corrected with what they really took.
 * A whole sale needs to know whether another lane refused it. It is told in the next pass.
 
-Passes repeat until forecasts and refusals stand, which proves the result. Everything depends only
-on what came earlier, so that point is always reached. Independent demands without a best seller
-take one pass; otherwise there is one more for each shortage that causes another across lanes.
+Passes repeat until forecasts and refusals stand, which proves the result, and each serves only the
+lanes whose forecast or refusals changed. Everything depends only on what came earlier, so that
+point is always reached. Lanes that share no sale and no SKU take one pass; otherwise there is one
+more for each shortage that causes another across lanes.
 """
 
 import logging
-from functools import cached_property
-from itertools import count
-from math import ceil
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
-from tillbook.functions.numbers import or_zero
 from tillbook.operators import shelves
-from tillbook.operators.joins import attach, same_rows
-from tillbook.operators.ordering import OrderedGroups, number_within
+from tillbook.operators.joins import attach, differing_rows, lookup, union_all
+from tillbook.operators.lane_plan import LanePlan, plan_lanes
 from tillbook.schemas import ID, INT, record
-from tillbook.session import materialize, materialize_table, shuffle_partitions, task_rows
+from tillbook.session import materialize_table
 
 cloudpickle.register_pickle_by_value(shelves)
 
-DEMAND_COLUMNS = ("seq", "item_no", "sku", "requested")
-
 _SLICE = ["lane", "sku", "slice"]
-_LAST_ITEM = 2**63 - 1
 _SHELF = record(ids=ArrayType(ID), levels=ArrayType(INT), available=ID)
 _VERDICT = record(available=ID, stock_id=ID, undone=BooleanType())
 
@@ -47,32 +41,27 @@ def is_short() -> Column:
     return F.col("requested") > F.col("available")
 
 
-def _at_item(demands: DataFrame, item_no: Column) -> DataFrame:
-    """Add `turn`, the moment at which this item of the demand's sale is served."""
-    return demands.withColumn("turn", F.struct("seq", item_no.cast("bigint").alias("item_no")))
-
+def _shelve(stock: DataFrame, plan: LanePlan) -> DataFrame:
+    """For each wanted SKU, its total and the `ids` and `levels` of its non-empty stock rows.
 
-def _shelve(stock: DataFrame, demands: DataFrame) -> DataFrame:
-    """For each wanted SKU, its total and the `ids` and `levels` of the rows a demand can reach.
-
-    Where a SKU has very many rows they are thinned first: of rows that cover the same demands,
-    n demands can only ever touch the first n.
+    Where a SKU has very many rows, they stream past and only the reachable ones are kept.
     """
-    wanted = demands.groupBy("sku").agg(
-        F.count("*").alias("demands"), F.max("requested").alias("largest")
-    )
-    rows = attach(stock, wanted, "product_sku", "sku", "inner")
-    reachable = F.col("quantity") > 0
-    if OrderedGroups(stock, "product_sku", ["id"]).is_sliced:
-        alike = F.struct("sku", F.least("quantity", "largest").alias("covers"))
-        rows = number_within(rows.withColumn("alike", alike), "alike", ["id"], "place")
-        reachable &= F.col("place") <= F.col("demands")
-    listed = F.sort_array(F.collect_list(F.when(reachable, F.struct("id", "quantity"))))
-    return (
-        rows.groupBy(F.col("product_sku").alias("sku"))
-        .agg(listed.alias("rows"), or_zero(F.sum("quantity")).alias("available"))
-        .selectExpr("sku", "rows.id AS ids", "rows.quantity AS levels", "available")
+    filled = stock.where(F.col("quantity") > 0).selectExpr("product_sku AS sku", "id", "quantity")
+    rows = lookup(filled, plan.skus, "sku", how="inner")
+    listed = (
+        rows.where(~F.col("is_deep"))
+        .groupBy("sku")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "quantity"))).alias("rows"))
+        .selectExpr("sku", "rows.id AS ids", "rows.quantity AS levels")
     )
+    if plan.has_deep:
+        deep = rows.where("is_deep").select("sku", "demands", "largest", "id", "quantity")
+        in_order = deep.repartition("sku").sortWithinPartitions("sku", "id")
+        schema = "sku string, ids array<bigint>, levels array<int>"
+        listed = listed.union(in_order.mapInArrow(shelves.thin_stock, schema))
+    contents = {name: F.coalesce(name, F.array()) for name in ("ids", "levels")}
+    shelved = plan.skus.join(listed, "sku", "left").withColumns(contents)
+    return shelved.select("is_cut", "lane", "sku", *_SHELF.names)
 
 
 def _blocked_lanes(served: DataFrame) -> DataFrame:
@@ -95,11 +84,19 @@ def _slice_demand(marked: DataFrame) -> DataFrame:
     return (
         marked.where(F.col("slice") > 0)
         .groupBy(*_SLICE, F.length(F.bin("requested")))
-        .agg(F.min(live).alias("smallest"), F.sum(live).alias("units"), F.max(undone).alias("seq"))
+        .agg(
+            F.min(live).alias("smallest"),
+            F.sum(live).alias("units"),
+            F.max(undone).alias("seq"),
+            F.count("*").alias("demands"),
+            F.max("requested").alias("largest"),
+        )
         .groupBy(*_SLICE)
         .agg(
             F.sort_array(F.collect_list(size_class)).alias("wanted"),
             F.max("seq").alias("undone_sale"),
+            F.sum("demands").alias("demands"),
+            F.max("largest").alias("largest"),
         )
     )
 
@@ -115,90 +112,84 @@ def _slice_takings(served: DataFrame) -> DataFrame:
     )
 
 
+def _cogrouped(left: DataFrame, right: DataFrame, key: str):
+    """Both sides descend from one plan, so one gets fresh columns that Spark can tell apart."""
+    return left.groupBy(key).cogroup(right.toDF(*right.columns).groupBy(key))
+
+
+def _current(passes: list[DataFrame], renewals: DataFrame) -> DataFrame:
+    """Each lane's rows from the last pass that served it."""
+    served = lookup(union_all(passes), renewals.toDF("lane", "last_pass"), "lane")
+    return served.where(F.col("pass_no") == F.coalesce("last_pass", F.lit(1))).drop("last_pass")
+
+
 class Lanes:
     """Materialized demands spread over lanes, ready to be served from `stock`."""
 
     def __init__(self, demands: DataFrame, stock: DataFrame, whole_sales: bool):
-        spark = demands.sparkSession
-        self._whole_sales = whole_sales
-        # A sale within one lane settles at once, so whole sales get no more lanes than they need.
-        fewest = 1 if whole_sales else shuffle_partitions(spark)
-        self._shared_lanes = max(ceil(demands.count() / task_rows(spark)), fewest)
-        self._groups = OrderedGroups(_at_item(demands, F.col("item_no")), "sku", ["turn"])
-        self._demands = self._assign(demands.select(*DEMAND_COLUMNS))
-        self._shelves = _shelve(stock, demands)
-        self._is_coupled = self._groups.is_sliced or (whole_sales and self._shared_lanes > 1)
+        plan = plan_lanes(demands, stock, whole_sales)
+        self._whole_sales, self._has_cut = whole_sales, plan.has_cut
+        self._demands, self._shelves = plan.demands, _shelve(stock, plan)
+        self._is_coupled = plan.has_cut or plan.has_parted_family
         if self._is_coupled:
-            self._demands, self._shelves = materialize(self._demands), materialize(self._shelves)
-
-    @cached_property
-    def _cut_shelves(self) -> DataFrame:
-        cut_skus = self._demands.where(F.col("slice") > 0).select("sku").distinct()
-        return materialize(self._shelves.join(cut_skus, "sku", "left_semi"))
-
-    def _shared_lane(self) -> Column:
-        return F.pmod(F.xxhash64("sku"), F.lit(self._shared_lanes))
-
-    def _assign(self, demands: DataFrame) -> DataFrame:
-        """Add `slice`, `lane` and `atomic`.
-
-        A sale that a cut runs through gets slices of its own. No lane can undo such a sale, so it
-        is not `atomic`: its slices take as if it went through, and the forecast undoes it.
-        """
-        probes = {"at_start": F.lit(0), "at_item": F.col("item_no"), "at_end": F.lit(_LAST_ITEM)}
-        for name, item_no in probes.items():
-            demands = self._groups.with_slice(_at_item(demands, item_no), name)
-        sliced = demands.withColumn("slice", F.col("at_start") + F.col("at_item") + F.col("at_end"))
-        own_lane = -1 - F.shiftrightunsigned(F.xxhash64("sku", "slice"), 1)
-        return sliced.select(
-            *DEMAND_COLUMNS,
-            "slice",
-            F.when(F.col("slice") > 0, own_lane).otherwise(self._shared_lane()).alias("lane"),
-            (F.lit(self._whole_sales) & (F.col("at_start") == F.col("at_end"))).alias("atomic"),
-        )
+            self._demands, self._shelves = map(materialize_table, (self._demands, self._shelves))
 
     def serve(self) -> DataFrame:
-        """All demands with `available` and `stock_id`, after as many passes as it takes."""
+        """All demands with `available`, `stock_id` and the `pass_no` that last served them."""
         blocked = self._demands.select("seq", "lane").limit(0)
         forecast = self._forecast(blocked)
-        for passes in count(1):
-            served = materialize(self._serve_once(blocked, forecast))
-            if not self._is_coupled:
-                return served
+        served = self._serve_once(1, blocked, forecast)
+        passes, renewals = [served], served.select("lane", "pass_no").limit(0)
+        while self._is_coupled:
             last_blocked, last_forecast = blocked, forecast
             if self._whole_sales:
                 blocked = materialize_table(_blocked_lanes(served))
             forecast = self._forecast(blocked, served, last_forecast)
-            if same_rows(last_blocked, blocked) and (
-                forecast is None or same_rows(last_forecast, forecast)
-            ):
-                log.info("stock settled after %d passes", passes)
-                return served
+            stale = differing_rows(last_blocked, blocked).select("lane")
+            if forecast is not None:
+                stale = stale.union(differing_rows(last_forecast, forecast).select("lane"))
+            stale = materialize_table(stale.distinct())
+            if stale.isEmpty():
+                log.info("stock settled after %d passes", len(passes))
+                break
+            passes.append(self._serve_once(len(passes) + 1, blocked, forecast, stale))
+            renewed = renewals.union(stale.withColumn("pass_no", F.lit(len(passes))))
+            renewals = renewed.groupBy("lane").agg(F.max("pass_no").alias("pass_no"))
+            served = _current(passes, renewals := materialize_table(renewals))
+        return served
 
     def _marked(self, blocked: DataFrame) -> DataFrame:
-        slot = F.struct("seq", "lane").alias("slot")
-        marks = blocked.select(slot, F.lit(True).alias("blocked"))
-        marked = attach(self._demands.select("*", slot), marks, "slot")
-        return marked.withColumn("blocked", F.col("blocked").isNotNull()).drop("slot")
-
-    def _serve_once(self, blocked: DataFrame, forecast: DataFrame | None) -> DataFrame:
-        openings = self._shelves.withColumn("lane", self._shared_lane())
+        marks = blocked.withColumn("blocked", F.lit(True))
+        return self._demands.join(marks, ["seq", "lane"], "left").fillna(False, "blocked")
+
+    def _serve_once(
+        self,
+        pass_no: int,
+        blocked: DataFrame,
+        forecast: DataFrame | None,
+        lanes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Serve these lanes, or all of them."""
+        openings = self._shelves.where(~F.col("is_cut")).drop("is_cut")
         if forecast is not None:
             openings = openings.unionByName(forecast.select(*openings.columns))
-        demands = self._marked(blocked)
-        lanes = demands.groupBy("lane").cogroup(openings.groupBy("lane"))
-        return lanes.applyInArrow(shelves.serve_lane, StructType([*demands.schema, *_VERDICT]))
+        demands = self._marked(blocked).withColumn("pass_no", F.lit(pass_no))
+        if lanes is not None:
+            demands, openings = (rows.join(lanes, "lane", "semi") for rows in (demands, openings))
+        paired = _cogrouped(demands, openings, "lane")
+        schema = StructType([*demands.schema, *_VERDICT])
+        return materialize_table(paired.applyInArrow(shelves.serve_lane, schema))
 
     def _forecast(
         self, blocked: DataFrame, served: DataFrame | None = None, last: DataFrame | None = None
     ) -> DataFrame | None:
         """The opening stock of every slice, given what the `last` forecast led to being served."""
-        if not self._groups.is_sliced:
+        if not self._has_cut:
             return None
         slices = _slice_demand(self._marked(blocked))
         schema = StructType([*slices.select(*_SLICE, "wanted").schema, *_SHELF])
         if last is not None:
-            tried = last.selectExpr(*_SLICE, "levels AS last_levels", "wanted AS last_wanted")
+            tried = last.select(*_SLICE, F.struct("wanted", *_SHELF.names).alias("last"))
             slices = slices.join(tried, _SLICE).join(_slice_takings(served), _SLICE, "left")
-        by_sku = slices.groupBy("sku").cogroup(self._cut_shelves.groupBy("sku"))
+        by_sku = _cogrouped(slices, self._shelves.where("is_cut"), "sku")
         return materialize_table(by_sku.applyInArrow(shelves.forecast_openings, schema))

@@ -20,20 +20,36 @@ _SLICES_PER_TASK = 4
 _DRAW_RANGE = 2**48
 
 
+def _partition(position: str) -> Column:
+    return F.shiftright(position, _PLACE_BITS).cast("int")
+
+
+def _in_earlier_partitions(placed: DataFrame, position: str, total: Column) -> Column:
+    """An aggregate summed over the partitions before a row's own. One value each is collected."""
+    is_split = placed.rdd.getNumPartitions() > 1
+    totals = dict(placed.groupBy(_partition(position)).agg(total).collect()) if is_split else {}
+    starts = accumulate((totals.get(n) or 0 for n in range(max(totals, default=0))), initial=0)
+    return F.from_json(F.lit(str(list(starts))), "array<bigint>")[_partition(position)]
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an order that has no ties.
 
     The rows are range-sorted once. A row's number is its place in its partition plus the sizes of
-    the partitions before it, so only one count per partition is collected.
+    the partitions before it.
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    is_split = placed.rdd.getNumPartitions() > 1
-    sizes = dict(placed.groupBy(partition).count().collect()) if is_split else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_numbers = F.from_json(F.lit(str(list(starts))), "array<bigint>")
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
-    return placed.withColumn(name, first_numbers[partition] + place)
+    return placed.withColumn(name, _in_earlier_partitions(placed, name, F.count("*")) + place + 1)
+
+
+def running_sum(
+    rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str
+) -> DataFrame:
+    """Add the sum of an integer `weight` over all earlier rows, in an order that has no ties."""
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    nearby = or_zero(F.sum(weight).over(_earlier([_partition(name)], [name])))
+    return placed.withColumn(name, _in_earlier_partitions(placed, name, F.sum(weight)) + nearby)
 
 
 def highest_id(*id_columns: DataFrame) -> int | None:
@@ -180,7 +196,7 @@ class OrderedGroups:
         return per_slice.select("_cut_key", "_cut_slice", carried.alias("_carried"))
 
 
-def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+def _earlier(partition: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

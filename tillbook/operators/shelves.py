@@ -4,10 +4,16 @@ This module is shipped to executors by value, so it imports nothing from the pac
 """
 
 from collections import defaultdict
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from heapq import heappush, heapreplace
+from itertools import chain, groupby
 
 import pyarrow as pa
 
+_CONTENTS = {"ids": pa.list_(pa.int64()), "levels": pa.list_(pa.int32())}
+_THINNED = pa.schema({"sku": pa.string()} | _CONTENTS)
+_OPENING = pa.schema(_CONTENTS | {"available": pa.int64()})
+
 
 class Shelf:
     """One SKU's non-empty stock rows in id order. A tree of maxima finds the first that fits."""
@@ -47,6 +53,32 @@ def _rows(table: pa.Table, *names: str):
     return zip(*[table[name].to_pylist() for name in names])
 
 
+def reachable(rows: Iterable[tuple[int, int]], demands: int, largest: int) -> dict[str, list[int]]:
+    """The `ids` and `levels` of those stock rows, in id order, that so many demands can touch.
+
+    A row is out of reach behind as many rows that cover all it covers: one of those stays full.
+    """
+    kept, best = {"ids": [], "levels": []}, []
+    for stock_id, level in rows:
+        cover, is_full = min(level, largest), len(best) == demands
+        if cover > (best[0] if is_full else 0):
+            (heapreplace if is_full else heappush)(best, cover)
+            kept["ids"].append(stock_id)
+            kept["levels"].append(level)
+        elif is_full and best[0] == largest:
+            break
+    return kept
+
+
+def thin_stock(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From stock rows in order of SKU and id to the reachable rows of each SKU."""
+    columns = ("sku", "demands", "largest", "id", "quantity")
+    rows = chain.from_iterable(_rows(batch, *columns) for batch in batches)
+    for (sku, *demand), own in groupby(rows, key=lambda row: row[:3]):
+        kept = reachable((row[3:] for row in own), *demand)
+        yield pa.RecordBatch.from_pylist([{"sku": sku} | kept], _THINNED)
+
+
 def serve_lane(demands: pa.Table, openings: pa.Table) -> pa.Table:
     """Serve a lane's demands in order, adding the stock `available` to each and its `stock_id`.
 
@@ -92,31 +124,28 @@ def _take_in_bulk(shelf: Shelf, wanted: list[dict]) -> None:
 
 
 def forecast_openings(slices: pa.Table, stock: pa.Table) -> pa.Table:
-    """Walk over the slice summaries of one SKU and give the stock at the start of each slice.
+    """Walk over the slice summaries of one SKU and give each slice the stock that it can reach.
 
     A slice that was last served from the same stock and demand repeats what it took then.
     """
     slices = slices.sort_by("slice")
-    shelf = Shelf(*next(_rows(stock, "ids", "levels", "available"), ()))
+    shelf = Shelf(*next(_rows(stock, "ids", "levels", "available")))
     row_of = {stock_id: row for row, stock_id in enumerate(shelf.ids)}
     summaries = (slices.slice(n, 1).to_pylist()[0] for n in range(len(slices)))
-    levels, available = [], []
+    openings = []
     for undone_sale, run in groupby(summaries, key=lambda summary: summary["undone_sale"]):
-        start = len(levels)
+        before = None if undone_sale is None else (shelf.levels(), shelf.available)
         for summary in run:
-            levels.append(shelf.levels())
-            available.append(shelf.available)
-            last_time = summary.get("last_levels"), summary.get("last_wanted")
-            if last_time == (levels[-1], summary["wanted"]):
+            rows = zip(shelf.ids, map(shelf.level, range(len(shelf.ids))))
+            opening = reachable(rows, summary["demands"], summary["largest"])
+            openings.append(opening | {"available": shelf.available})
+            if summary.get("last") == openings[-1] | {"wanted": summary["wanted"]}:
                 for took in summary["taken"] or []:
                     shelf.take(row_of[took["stock_id"]], took["units"])
             else:
                 _take_in_bulk(shelf, summary["wanted"])
-        if undone_sale is not None:
-            shelf = Shelf(shelf.ids, levels[start], available[start])
-    return (
-        slices.select(["lane", "sku", "slice", "wanted"])
-        .append_column("ids", pa.array([shelf.ids] * len(levels), pa.list_(pa.int64())))
-        .append_column("levels", pa.array(levels, pa.list_(pa.int32())))
-        .append_column("available", pa.array(available, pa.int64()))
-    )
+        if before is not None:
+            shelf = Shelf(shelf.ids, *before)
+    named = slices.select(["lane", "sku", "slice", "wanted"])
+    stocked = pa.Table.from_pylist(openings, _OPENING)
+    return pa.table(named.columns + stocked.columns, named.column_names + _OPENING.names)

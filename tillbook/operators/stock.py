@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.derived import revalue_stock
 from tillbook.operators.joins import attach, union_all
-from tillbook.operators.lanes import DEMAND_COLUMNS, Lanes, is_short
+from tillbook.operators.lane_plan import DEMAND_COLUMNS
+from tillbook.operators.lanes import Lanes, is_short
 from tillbook.session import materialize_table
 
 
