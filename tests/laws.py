@@ -1,5 +1,6 @@
 """What must hold for the queries whose exact result is open."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -86,5 +87,11 @@ def address_cleanup(folder: str, rows: list[dict]) -> None:
     homes = defaultdict(set)
     for row in rows:
         homes[row["customer_email"]].add((row["address_no"], row["clean_address"]))
+    forms = defaultdict(set)
+    for row in rows:
+        assert not re.search(r",|\s\s", row["clean_address"])
+        form = " ".join(row["customer_address"].replace(",", " ").split())
+        forms[row["customer_email"], form].add(row["clean_address"])
+    assert all(len(cleaned) == 1 for cleaned in forms.values())
     for addresses in homes.values():
         assert sorted(number for number, _ in addresses) == list(range(1, len(addresses) + 1))

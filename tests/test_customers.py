@@ -64,6 +64,18 @@ def test_a_habitual_typo_loses_and_near_moves_stay(spark):
     assert changed == {habit[0]: "Road 5 No. 7 Linith"}
 
 
+def test_moves_stay_apart_however_alike_the_addresses_are(spark):
+    moves = [
+        ("Road 1 No. 23 Linith", "Road 12 No. 3 Linith"),
+        ("Road 5 No. 7 A Linith", "Road 5 No. 7 B Linith"),
+        ("Road 5 No. 7 Linith", "Road 5 No. 7 Lavith"),
+        ("12 High Street; Linith", "12 High Street; Zavoln"),
+    ]
+    rows = [(str(n), address) for n, pair in enumerate(moves) for address in pair for _ in range(3)]
+    rows += [("once each", address) for address in (*moves[0], *moves[3])]
+    assert cleaned(spark, rows) == {row: row[1] for row in rows}
+
+
 def test_a_stored_model_assigns_held_out_buyers(spark):
     draw, kinds = random.Random(9), [(1, 10), (30, 300), (2, 20_000), (60, 900_000)]
 

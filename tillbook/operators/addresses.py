@@ -9,7 +9,7 @@
    but one digit. Each is compared only with its buckets' best variants, never with all others.
 4. Copies are chained into groups, and each group takes its best variant.
 
-Other numbers or another street or city mean a move, and stay apart.
+Other numbers, another street or city, or a lasting change of any size mean a move, and stay apart.
 """
 
 import unicodedata
@@ -36,9 +36,8 @@ _PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN)
 
 
 def tidy(address: Column) -> Column:
-    """The address without notes (clauses that have no number), commas or irregular spacing."""
-    clauses = F.filter(F.split(address, ";"), lambda clause: clause.rlike("[0-9]"))
-    place = F.when(address.rlike("[0-9]"), F.array_join(clauses, ";")).otherwise(address)
+    """The address without commas, irregular spacing, or notes before its first numbered clause."""
+    place = F.regexp_replace(address, r"\A[^0-9]*;(?=[^;]*[0-9])", "")
     gaps = r"[\p{IsWhite_Space},]+|(?<=[0-9])(?=\p{Lu}\p{Ll})|(?<=\p{Ll}[\p{Ll}.])(?=[0-9])"
     return F.trim(F.regexp_replace(place, gaps, " "))
 
@@ -86,9 +85,8 @@ def _corrections(words: DataFrame) -> DataFrame:
     """Each rare `word` that is a common one with a slip or in other case, and its `fix`."""
     vocabulary = words.groupBy("word").agg(F.count("*").alias("uses"))
     entries = vocabulary.withColumn("folded", F.lower("word")).select(
-        F.struct("uses", "word", "folded").alias("own"), F.explode(_less_one("folded")).alias(
-            "stem"
-        )
+        F.struct("uses", "word", "folded").alias("own"),
+        F.explode(_less_one("folded")).alias("stem"),
     )
     leaders = entries.groupBy("stem").agg(F.max("own").alias("best"))
     own, best = F.col("own"), F.col("best")
@@ -138,16 +136,26 @@ def _ranked_variants(spellings: DataFrame) -> DataFrame:
     return number_rows(scored.join(familiarity, "first_seq", "left"), best_first, "rank")
 
 
+def _numbers(text: Column) -> Column:
+    """The numbers of an address. Only letters part them, as a stray space is a common slip."""
+    return F.regexp_extract_all(F.replace(text, F.lit(" ")), F.lit("[0-9]+"), 0)
+
+
 def _is_copy(one: Column, other: Column) -> Column:
-    """Whether two variants differ a little in their letters or by a slip in their digits."""
+    """Whether two variants differ only in form, in a few letters, or by a slip in one number.
+
+    However small the difference, using one on several sales and then only the other is a move.
+    """
     # With a limit, the distance takes linear time and is -1 beyond it.
     edits = F.levenshtein(one["letters"], other["letters"], MAX_LETTER_EDITS)
     affordable = F.length(other["letters"]) / LETTERS_PER_EDIT
-    misspelt = (one["digits"] == other["digits"]) & edits.between(0, affordable)
-    misnumbered = (edits == 0) & _is_slip(one["digits"], other["digits"])
+    mine, theirs = one["numbers"], other["numbers"]
+    misspelt = (mine == theirs) & edits.between(0, affordable)
+    changed = F.greatest(F.size(F.array_except(mine, theirs)), F.size(F.array_except(theirs, mine)))
+    misnumbered = (edits == 0) & (changed == 1) & _is_slip(one["digits"], other["digits"])
     in_turn = (one["first_seq"] > other["last_seq"]) | (other["first_seq"] > one["last_seq"])
     moved = in_turn & (one["sales"] > 1) & (other["sales"] > 1)
-    return misspelt | (misnumbered & ~moved)
+    return (misspelt & (edits == 0)) | ((misspelt | misnumbered) & ~moved)
 
 
 def _copy_links(variants: DataFrame) -> DataFrame:
@@ -164,7 +172,7 @@ def _copy_links(variants: DataFrame) -> DataFrame:
     )
     traits = ("customer_email", "rank", "letters", "digits", "sales", "first_seq", "last_seq")
     entries = candidates.select(
-        F.struct(*traits).alias("own"),
+        F.struct(*traits, _numbers(F.col("variant")).alias("numbers")).alias("own"),
         F.explode(F.array_union(by_letters, by_digits)).alias("bucket"),
     )
     leaders = entries.groupBy("bucket").agg(F.min_by("own", "own.rank").alias("best"))

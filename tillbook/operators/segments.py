@@ -20,7 +20,6 @@ _GRID_BITS = (50, 40, 32, 26, 20, 16, 13, 10, 8, 6, 4, 2, 0)
 _MAX_CELLS = 4096
 _RESTARTS = 16
 _MAX_ITERATIONS = 100
-_SETTLED_SHARE = 0.01
 
 
 def spend_quantiles(buyers: DataFrame) -> DataFrame:
@@ -133,21 +132,22 @@ def _seed_centres(summary: np.ndarray, count: int) -> list[list[float]]:
 
 
 def learn_segments(buyers: DataFrame, count: int = SEGMENTS) -> SegmentModel:
-    """K-means over all buyers, seeded from a bounded summary to avoid a poor local optimum.
+    """K-means over all buyers: Lloyd steps run as aggregates until no buyer changes segment.
 
-    Lloyd steps then run as aggregates until hardly any buyer would change segment.
+    A bounded summary of the buyers only supplies the first centres, to avoid a poor local optimum.
     """
     model = _fit_scaling(buyers)
     summary = _grid_summary(buyers, model)
     if not len(summary):
         return model
-    model = model._replace(centres=_seed_centres(summary, count))
+    model, previous = model._replace(centres=_seed_centres(summary, count)), F.lit(0)
     while True:
-        grouped = buyers.groupBy(model.segment()).agg(*[F.avg(value) for value in model.features()])
-        found = sorted(grouped.collect(), key=lambda row: (row[2], row[1]))
-        model = model._replace(centres=[model.centres[segment - 1] for segment, *_ in found])
-        moved = model._replace(centres=[mean for _, *mean in found])
-        switching = buyers.where(model.segment() != moved.segment()).count()
-        if switching <= _SETTLED_SHARE * summary[:, 2].sum():
+        assigned = buyers.withColumn("segment", model.segment())
+        found = assigned.groupBy("segment").agg(
+            F.array(*map(F.avg, model.features())).alias("mean"),
+            F.count_if(F.col("segment") != previous).alias("newcomers"),
+        )
+        segments = sorted(found.collect(), key=lambda row: row.mean[::-1])
+        previous, model = model.segment(), model._replace(centres=[row.mean for row in segments])
+        if not any(row.newcomers for row in segments):
             return model
-        model = moved
