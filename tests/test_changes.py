@@ -107,5 +107,6 @@ def test_bulk_changes_are_audited_and_safe_to_repeat(spark, store):
     assert tuples(snapshot.shop.product) == [("K", "Torch", None, None)]
     entries = tuples(snapshot.read(AUDIT_LOG), "seq", "performed_by", "payload")
     assert [(seq, by) for seq, by, _ in entries] == [(1, "system"), (2, "clerk")]
-    assert json.loads(entries[0][2]) == {"before": None, "after": {"product_name": "Torch"}}
+    patch = json.loads(entries[0][2])
+    assert (patch["before"]["product_name"], patch["after"]) == ("Lamp", {"product_name": "Torch"})
     assert json.loads(entries[1][2])["product_name"] == "Mat"

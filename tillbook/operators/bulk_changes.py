@@ -7,7 +7,6 @@ from tillbook.operators.change_log import ChangeLog, apply_patches, outcome_is,
 from tillbook.operators.entities import SUPPLIER, Applied, Entity
 from tillbook.operators.joins import attach
 from tillbook.operators.validation import is_valid
-from tillbook.schemas import SHOP_TABLES
 from tillbook.session import materialize
 from tillbook.shop import Shop
 
@@ -28,22 +27,22 @@ def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
     return Applied(steps, steps.where(outcome_is("inserted")).select("created.*"))
 
 
-def _without_image(entity: Entity, steps: DataFrame) -> DataFrame:
-    """Merged updates have no moment of their own, so their audit entries show no row `before`."""
-    return steps.withColumn("before", F.lit(None).cast(SHOP_TABLES[entity.table]))
+def _first_holders(entity: Entity, shop: Shop) -> DataFrame:
+    """Each key's lowest-id row, which audit entries show as it stood `before` the batch."""
+    before = F.min_by(F.struct(*entity.columns), entity.id_column)
+    return entity.keyed_rows(shop).groupBy("key").agg(before.alias("before"))
 
 
 def patch(entity: Entity, updates: DataFrame, shop: Shop) -> Applied:
     """Give every row of a key the last value that its valid updates supply for each field."""
     rows = entity.keyed_rows(shop)
-    stored = rows.select(F.col("key").alias("stored_key")).distinct()
     outcome = (
         F.when(~is_valid(), "invalid")
-        .when(F.col("stored_key").isNull(), "not_found")
+        .when(F.col("before").isNull(), "not_found")
         .otherwise(entity.update_outcome())
     )
-    matched = attach(entity.keyed_requests(updates, shop), stored, "key", "stored_key")
-    steps = _without_image(entity, materialize(matched.withColumn("outcome", outcome)))
+    matched = attach(entity.keyed_requests(updates, shop), _first_holders(entity, shop), "key")
+    steps = materialize(matched.withColumn("outcome", outcome))
     return Applied(steps, apply_patches(entity, rows, steps.where(outcome_is("updated")), "key"))
 
 
@@ -53,7 +52,7 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
     An update is a 'duplicate' if it claims a stored email, or one first claimed for another
     supplier, so no email gains a second holder.
     """
-    owners = SUPPLIER.keyed_rows(shop).groupBy("key").agg(F.min("supplier_id").alias("supplier_id"))
+    owners = _first_holders(SUPPLIER, shop).select("*", "before.supplier_id")
     found = F.col("supplier_id").isNotNull()
     claim = F.when(found & (F.col("supplier_email") != F.col("key")), F.col("supplier_email"))
     keyed = SUPPLIER.keyed_requests(updates, shop)
@@ -70,8 +69,7 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
         .when(refused, "duplicate")
         .otherwise(SUPPLIER.update_outcome())
     )
-    judged = materialize(attach(matched, granted, "claim").withColumn("outcome", outcome))
-    steps = _without_image(SUPPLIER, judged)
+    steps = materialize(attach(matched, granted, "claim").withColumn("outcome", outcome))
     accepted = steps.where(outcome_is("updated"))
     return Applied(steps, apply_patches(SUPPLIER, shop.supplier, accepted, "supplier_id"))
 

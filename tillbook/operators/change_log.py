@@ -24,17 +24,18 @@ def outcome_is(*outcomes: str) -> Column:
 def stored_holders(entity: Entity, shop: Shop, events: DataFrame) -> DataFrame:
     """The stored rows with an event's key: `position` in the key's queue, `stored` and `usage`.
 
-    A natural primary key can be in use without being stored. It then has a row with no position.
+    Usage is only counted for the keys that an event deletes. A natural primary key can be in use
+    without being stored. It then has a row with no position.
     """
-    keys = events.select("key").distinct()
-    rows = attach(entity.keyed_rows(shop), keys, "key", how="left_semi")
+    keys = events.groupBy("key").agg(F.bool_or(is_verb("delete")).alias("is_deleted"))
+    rows = attach(entity.keyed_rows(shop), keys, "key", how="inner")
     rows = rows.withColumn("stored", F.struct(*entity.columns))
     if entity.has_generated_ids:
-        usage = entity.usage(shop, rows.select(entity.id_column))
+        usage = entity.usage(shop, rows.where("is_deleted").select(entity.id_column))
         queued = number_within(rows, "key", [entity.id_column], "position")
         holders = queued.join(usage, entity.id_column, "left")
     else:
-        usage = entity.usage(shop, keys).toDF("key", "usage")
+        usage = entity.usage(shop, keys.where("is_deleted").select("key")).toDF("key", "usage")
         holders = rows.withColumn("position", F.lit(1).cast("bigint")).join(usage, "key", "full")
     return holders.select("key", "position", "stored", "usage")
 
