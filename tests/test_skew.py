@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillbook.operators.components import chain_starts, component_roots
-from tillbook.operators.joins import lookup, with_children
+from tillbook.operators.joins import attach, with_children
 from tillbook.operators.ordering import OrderedGroups, number_rows
 from tillbook.session import TASK_ROWS_SETTING
 
@@ -41,10 +41,10 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_lookup_against_an_aggregate_is_split_where_a_plain_join_is_not(facts):
+def test_attaching_an_aggregate_is_split_where_a_plain_join_is_not(facts):
     sizes = facts.groupBy("key").count()
     assert "skew=true" not in final_plan(facts.join(sizes, "key", "left"))
-    assert "skew=true" in final_plan(lookup(facts, sizes, "key"))
+    assert "skew=true" in final_plan(attach(facts, sizes, "key"))
 
 
 def test_a_parent_with_many_children_is_split(cluster_like, facts):

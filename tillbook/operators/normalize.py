@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import sum_money
 from tillbook.functions.text import city_of
 from tillbook.operators.derived import revalue_stock
-from tillbook.operators.joins import attach, first_by, lookup
-from tillbook.operators.ordering import assign_ids, highest_id
+from tillbook.operators.joins import attach, first_by, lookup, union_all
+from tillbook.operators.ordering import assign_ids, highest_id, number_rows
 from tillbook.schemas import columns_of
-from tillbook.session import concurrently
+from tillbook.session import concurrently, materialize
 from tillbook.shop import Shop
 
 _LARGEST_ID = 2**63 - 1
@@ -27,11 +27,14 @@ def get_or_create(mentions: DataFrame, stored: DataFrame, key: str, id_column: s
     A stored key gets the lowest id that holds it. Unseen keys continue after the highest stored
     id, in order of first appearance.
     """
-    known = stored.groupBy(key).agg(F.min(id_column).alias(id_column))
-    matched = first_by(mentions, [key], "seq").join(known, key, "left")
-    matched = matched.withColumn("is_new", F.col(id_column).isNull())
-    numbered = assign_ids(matched, [F.desc("is_new"), "seq"], "new_id", stored.select(id_column))
-    return numbered.withColumn(id_column, F.coalesce(id_column, "new_id")).drop("new_id")
+    unseen, parts = first_by(mentions, [key], "seq"), []
+    highest = highest_id(stored.select(id_column))
+    if highest is not None:
+        known = stored.groupBy(key).agg(F.min(id_column).alias(id_column))
+        matched, is_new = materialize(unseen.join(known, key, "left")), F.col(id_column).isNull()
+        unseen, parts = matched.where(is_new), [matched.where(~is_new).withColumn("is_new", is_new)]
+    new_ids = {id_column: F.col(id_column) + (highest or 0), "is_new": F.lit(True)}
+    return union_all([*parts, number_rows(unseen, ["seq"], id_column).withColumns(new_ids)])
 
 
 def resolve_categories(ledger: DataFrame, shop: Shop) -> DataFrame:

@@ -13,6 +13,7 @@ from tillbook.functions.numbers import money_or_zero, or_zero, sum_money
 from tillbook.operators.joins import attach, lookup, union_all, with_children
 from tillbook.operators.ordering import number_rows, number_within
 from tillbook.schemas import SHOP_TABLES, money_column
+from tillbook.session import materialize
 from tillbook.shop import Shop
 
 _CUSTOMER = ("customer_id", "customer_email", "customer_name")
@@ -80,7 +81,7 @@ def top_products(shop: Shop, category: str | None = None) -> DataFrame:
         money_or_zero("revenue").alias("total_revenue"),
     )
     best_first = [-F.col("total_revenue"), "product_sku"]
-    return number_within(revenue, "category_name", best_first, "rank_no")
+    return number_within(materialize(revenue), "category_name", best_first, "rank_no")
 
 
 def stock_on_hand(shop: Shop) -> DataFrame:
@@ -138,7 +139,8 @@ def customer_totals(shop: Shop, once_per_line: bool = False) -> DataFrame:
 
 def customer_transaction_lines(shop: Shop) -> DataFrame:
     """Every line of a known customer's sale, numbered per customer from the newest sale."""
-    lines = lookup(shop.line, sales_with_customer(shop), "sale", "transaction_id", "inner")
+    sales = sales_with_customer(shop)
+    lines = materialize(lookup(shop.line, sales, "sale", "transaction_id", "inner"))
     order = [newest_first("datesale"), "transaction_id", "line_id"]
     return with_current_product(number_within(lines, "customer_id", order, "item_no"), shop).select(
         "line_id",
