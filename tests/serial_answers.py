@@ -1,9 +1,12 @@
 """What the order-dependent queries must return, worked out with the serial shop."""
 
-import re
+import json
+from collections import Counter, defaultdict
+from datetime import datetime
 
 from tests.serial_shop import SerialShop
-from tests.support import run_sql
+from tests.support import run_sql, run_statement
+from tillbook.queries import sql
 
 
 def _pick(row: dict, *names: str) -> dict:
@@ -149,15 +152,19 @@ def record_sales_in_rounds(folder: str) -> list[dict]:
             return list(answers.values())
 
 
+def _is_valid_order(email: str, items: list[dict]) -> bool:
+    local, _, domain = email.partition("@")
+    is_address = local and "@" not in domain and "." in domain[1:-1] and email.split() == [email]
+    return bool(is_address and items and all(i["sku"].strip() and i["quantity"] > 0 for i in items))
+
+
 def checkout_carts(folder: str) -> list[dict]:
     shop, carts, answers = SerialShop(folder), {}, []
     for line in shop.requests(["cart"], ["add"]):
         if line["customer_email"] and line["sku"] and (line["quantity"] or 0) > 0:
             carts.setdefault(line["customer_email"], []).append(line)
     for email, lines in carts.items():
-        if not re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", email) or any(
-            line["sku"].isspace() for line in lines
-        ):
+        if not _is_valid_order(email, lines):
             shop.invalid.add(lines[0]["seq"])
         sale = _pick(shop.sell(lines[0] | {"products": lines}), "outcome", "total")
         for item_no, line in enumerate(lines, 1):
@@ -177,3 +184,93 @@ def replay(shop: SerialShop) -> list[dict]:
 
 def replay_request_log(folder: str) -> list[dict]:
     return replay(SerialShop(folder))
+
+
+def record_sale_bodies(folder: str) -> list[dict]:
+    shop, answers = SerialShop(folder), []
+    shown = ("outcome", "customer_id", "sale_date", "items_count", "total", "units_taken")
+    for line in sorted(run_statement(folder, "sale_bodies_decode"), key=lambda row: row["line_no"]):
+        body = line["body"] and json.loads(line["body"])
+        if body and _is_valid_order(body["customer_email"], body["products"]):
+            sale = shop.sell(body | {"seq": None, "received_at": datetime(2025, 5, 1)})
+        else:
+            sale = {"outcome": "invalid" if body else line["status"]}
+        answers.append(_pick(line, "line_no") | _pick(sale, *shown))
+    return answers
+
+
+def _stored_purchases(folder: str) -> dict[str, list]:
+    """For each email in lower case, the subtotals of its stored lines of known products."""
+    purchases = defaultdict(list)
+    statement = """
+        SELECT lower(customer_email) AS buyer, sub_total FROM shop_customer
+        JOIN shop_sale ON customer = customer_id JOIN shop_sale_product ON sale = transaction_id
+        JOIN shop_product USING (product_sku)"""
+    for row in run_sql(folder, statement):
+        purchases[row["buyer"]].append(row["sub_total"] or 0)
+    return purchases
+
+
+def sale_sync_status(folder: str) -> list[dict]:
+    shop, sold, synced_items, owed, is_down = SerialShop(folder), [], {}, set(), False
+    items = Counter({buyer: len(lines) for buyer, lines in _stored_purchases(folder).items()})
+    for request in shop.requests(["sale"], ["create"]):
+        is_down = is_down or request["received_at"] >= datetime(2025, 4, 21)
+        if (sale := shop.sell(request))["outcome"] == "inserted":
+            buyer = request["customer_email"].lower()
+            items[buyer] += sale["items_count"]
+            if is_down:
+                owed.add(buyer)
+            else:
+                synced_items[buyer] = items[buyer]
+            shown = _pick(request, "seq") | _pick(sale, "customer_id", "total")
+            sold.append((buyer, shown | {"is_synced": not is_down}))
+    return [
+        row | {"is_owed": b in owed, "items_before": synced_items.get(b), "items_after": items[b]}
+        for b, row in sold
+    ]
+
+
+def stream_request_log(folder: str) -> list[dict]:
+    shop, purchases, answers = SerialShop(folder), _stored_purchases(folder), []
+    known = {row["product_sku"] for row in shop.tables["shop_product"]}
+    for request in shop.requests(["customer", "product", "supplier", "sale"]):
+        is_sale, buyer = request["entity"] == "sale", None
+        result = shop.sell(request) if is_sale else {"outcome": shop.change(request)[0]}
+        if is_sale and result["outcome"] == "inserted":
+            buyer = request["customer_email"].lower()
+            lines = zip(request["products"], result["sub_totals"])
+            purchases[buyer] += [value for item, value in lines if item["sku"] in known]
+        shown = _pick(request, "seq", "entity", "verb") | _pick(result, "outcome", "total")
+        answers.append((buyer, shown))
+    return [
+        row
+        | {
+            "history_email": buyer and shop.holders["customer"][buyer][0]["customer_email"],
+            "history_items": buyer and len(purchases[buyer]),
+            "history_value": buyer and sum(purchases[buyer]),
+        }
+        for buyer, row in answers
+    ]
+
+
+def refresh_stored_reports(folder: str) -> list[dict]:
+    reports = f"""
+        SELECT 'product' AS report, product_sku AS row_key, times_sold AS sale_count,
+               total_quantity_sold AS units, total_revenue AS revenue, rank_no
+        FROM ({sql.statement("top_products_by_category")})
+        UNION ALL
+        SELECT 'customer', customer_id::VARCHAR, total_transactions, total_items_purchased,
+               total_spent, rank_no
+        FROM ({sql.statement("customer_totals")})"""
+    script = f"""
+        CREATE TABLE earlier AS {reports};
+        CREATE TABLE new_lines AS {sql.statement("merge_line_changes")};
+        CREATE TABLE new_sales AS SELECT transaction_id, datesale, customer, recomputed.total
+        FROM shop_sale JOIN ({sql.statement("recompute_sale_totals")}) recomputed
+            USING (transaction_id);
+        CREATE OR REPLACE VIEW shop_sale_product AS FROM new_lines;
+        CREATE OR REPLACE VIEW shop_sale AS FROM new_sales;
+        SELECT later.*, earlier.revenue AS old_revenue, earlier.rank_no AS old_rank_no
+        FROM ({reports}) later JOIN earlier USING (report, row_key)"""
+    return run_sql(folder, script)

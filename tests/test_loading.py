@@ -107,7 +107,7 @@ def test_only_the_incremental_mode_doubles_lines(spark, store, csv_folder):
 
 
 def test_a_load_in_two_parts_equals_a_load_in_one(spark, dirty_folder, tmp_path):
-    rows = read_table(spark, dirty_folder, "ledger_rows")
+    rows = loading.typed_table(read_table(spark, dirty_folder, "ledger_rows"))
     whole = loading.stage_full_load(Store(spark, f"{tmp_path}/whole").begin(), rows).publish()
     parts = Store(spark, f"{tmp_path}/parts")
     for part in (F.col("seq") < 100, F.col("seq") >= 100):

@@ -1,5 +1,6 @@
 """What recording sales and replaying a whole log leave in the store."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -9,12 +10,13 @@ from tests import serial_answers
 from tests.serial_shop import SerialShop
 from tests.support import assert_same_rows, dicts, fill, request_log, tuples
 from tillbook import cli
-from tillbook.operators import histories
 from tillbook.operators.derived import with_line_sums
 from tillbook.operators.documents import HISTORIES
-from tillbook.plans import selling, upkeep
+from tillbook.plans import history_sync, selling, upkeep
 from tillbook.plans.changes import AUDIT_LOG
+from tillbook.plans.collections import REFUSED_LINES
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
+from tillbook.schemas import SHOP_TABLES
 from tillbook.sources.store import Store, read_shop
 
 pytestmark = pytest.mark.slow
@@ -60,11 +62,62 @@ def test_every_sale_is_stored_once_with_its_lines(spark, replayed, dirty_folder)
     assert shop.line.count() == shop.line.select("line_id").distinct().count()
 
 
-def test_buyers_histories_match_the_tables(replayed):
-    stored = replayed.read(HISTORIES.table).drop("last_synced")
-    rebuilt = histories.from_tables(replayed.shop, stored).drop("last_synced")
-    assert not stored.isEmpty()
-    assert_same_rows(dicts(stored), dicts(rebuilt))
+def test_buyers_histories_match_a_serial_run(replayed, dirty_folder):
+    shown = ("history_email", "history_items", "history_value")
+    answers = serial_answers.stream_request_log(dirty_folder)
+    expected = {tuple(row[name] for name in shown) for row in answers if row["history_email"]}
+    known = {row["product_sku"] for row in SerialShop(dirty_folder).tables["shop_product"]}
+    stored = []
+    for history in replayed.read(HISTORIES.table).collect():
+        items = [item for item in history.product_history if item.product_sku in known]
+        value = sum(item.total_line_value or 0 for item in items)
+        stored.append((history.customer_email, len(items), value))
+    assert sorted(stored) == sorted(expected) != []
+
+
+@pytest.mark.parametrize(
+    ("stage", "adopted"),
+    [
+        (selling.stage_sales, None),
+        (selling.stage_sales, SHOP_TABLES),
+        (selling.stage_checkout, SHOP_TABLES),
+        (selling.stage_replay, SHOP_TABLES),
+    ],
+)
+def test_no_sale_is_recorded_again_in_a_store_that_adopts_it(store, tmp_path, stage, adopted):
+    cart = "cart", "add", {"customer_email": "b@x.test", "sku": "L", "quantity": 1}
+    log = request_log(store.spark, [sale("a", "L"), cart])
+
+    def recorded(target: Store) -> list:
+        stage(draft := target.begin(), log)
+        shop = draft.publish().shop
+        return [tuples(table) for table in (shop.sale, shop.line, shop.stock)]
+
+    first = recorded(fill(store, **SMALL_SHOP))
+    successor = Store(store.spark, str(tmp_path / "successor"))
+    successor.adopt(store.root, adopted)
+    assert len(first[0]) == 1 and recorded(successor) == first
+
+
+def test_bodies_are_recorded_once_even_on_a_later_day_and_among_new_files(store, tmp_path):
+    def body(sku: str) -> str:
+        return json.dumps({"customer_email": "A@x.test", "products": [{"sku": sku, "quantity": 2}]})
+
+    inbox = tmp_path / "bodies"
+    inbox.mkdir()
+    fill(store, **SMALL_SHOP)
+    for name, day, lines in [
+        ("b.jsonl", "2025-05-01", [body("L"), body("L"), body("K"), "{"]),
+        ("a.jsonl", "2025-05-02", [body("L")]),
+    ]:
+        (inbox / name).write_text("\n".join(lines))
+        assert cli.main(["sell", str(inbox), store.root, "--date", day]) == 0
+    snapshot = store.snapshot()
+    assert [day.day for (day,) in tuples(snapshot.shop.sale, "datesale")] == [1, 1, 2]
+    assert tuples(snapshot.shop.stock, "id", "quantity") == [(1, 1), (2, 2)]
+    refused = tuples(snapshot.read(REFUSED_LINES), "reason", "line_text")
+    assert refused == [("insufficient_stock", body("K")), ("not_object", "{")]
+    assert tuples(snapshot.read(HISTORIES.table), "product_history.quantity") == [([2, 2, 2],)]
 
 
 def test_sales_and_deletes_decide_each_other(spark, store):
@@ -91,17 +144,25 @@ def test_sales_and_deletes_decide_each_other(spark, store):
     assert tuples(snapshot.shop.stock, "quantity", "total_line_value") == [(0, 0), (7, 21)]
 
 
-def test_a_failed_history_refresh_undoes_no_sale_and_can_be_retried(spark, store, monkeypatch):
-    log = request_log(spark, [sale("A")])
+def test_a_failed_history_refresh_undoes_no_sale_and_is_caught_up_once(spark, store):
+    def unavailable(draft, buyers):
+        raise OSError("made-up outage")
+
     draft = fill(store, **SMALL_SHOP).begin()
-    selling.stage_sales(draft, log)
+    selling.stage_sales(draft, request_log(spark, [sale("A")]))
     draft.publish()
-    with monkeypatch.context() as patched:
-        patched.setattr(selling, "stage_history_sync", None)
-        assert not selling.refresh_buyer_histories(store, log)
+    with pytest.raises(history_sync.HistoriesOwed):
+        history_sync.refresh_owed_histories(store, unavailable)
     assert tuples(store.snapshot().shop.sale, "customer", "total") == [(1, 5)]
-    assert selling.refresh_buyer_histories(store, log)
-    assert tuples(store.snapshot().read(HISTORIES.table), "customer_email") == [("a@x.test",)]
+    assert tuples(history_sync.owed_buyers(store.snapshot())) == [("a@x.test",)]
+
+    caught_up = history_sync.refresh_owed_histories(store)
+    assert tuples(caught_up.read(HISTORIES.table), "customer_email") == [("a@x.test",)]
+    status = tuples(caught_up.read(history_sync.SYNC_STATUS), "is_synced", "failure")
+    assert status == [(False, "OSError: made-up outage")]
+    assert history_sync.owed_buyers(caught_up).isEmpty()
+    assert cli.main(["catch-up", store.root]) == 0
+    assert store.snapshot().version == caught_up.version
 
 
 def test_a_cart_becomes_one_nested_order(spark, store):

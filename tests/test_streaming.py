@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.support import fill, request_log, table, tuples
 from tillbook import cli
 from tillbook.operators.documents import HISTORIES
+from tillbook.plans import collections
 from tillbook.plans.changes import AUDIT_LOG
 from tillbook.plans.selling import DEMAND_OUTCOMES
 from tillbook.sources.store import Draft
-from tillbook.streaming.feeds import backfill
+from tillbook.streaming.feeds import backfill, catch_up, read_inbox
 from tillbook.streaming.sink import into_store
 
 pytestmark = pytest.mark.slow
@@ -103,6 +104,33 @@ def test_a_customer_from_one_batch_can_buy_in_the_next(spark, store, deliver):
     assert tuples(snapshot.read(HISTORIES.table), "product_history.quantity") == [([2],)]
 
 
+def test_a_history_that_a_stream_failed_to_write_is_made_up_at_restart(store, deliver, monkeypatch):
+    def unavailable(draft, buyers):
+        raise OSError("made-up outage")
+
+    fill(
+        store,
+        shop_customer=[(1, "Ada", "ada@x.test")],
+        shop_product=[("K", "Lamp", None, Decimal(5))],
+        shop_product_supplier=[(1, "K", 1, 9)],
+    )
+    order = "sale", "create", {"customer_email": "ada@x.test", "products": [("K", 2)]}
+    with monkeypatch.context() as patched:
+        patched.setattr(collections, "stage_history_sync", unavailable)
+        snapshot = deliver("requests", request_log(store.spark, [order]))
+    assert snapshot.shop.sale.count() == 1 and not snapshot.has(HISTORIES.table)
+    restarted = deliver("requests")
+    assert tuples(restarted.read(HISTORIES.table), "product_history.total_line_value") == [([10],)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, tmp_path):
+    rows, sizes = spark.range(0, 6, 1, 3), []
+    rows.write.parquet(f"{tmp_path}/inbox")
+    arriving = read_inbox(spark, f"{tmp_path}/inbox", rows.schema, batch_bytes=1)
+    catch_up(into_store(arriving, store, f"{tmp_path}/state", lambda _, b: sizes.append(b.count())))
+    assert sizes == [2, 2, 2]
+
+
 def test_batches_run_with_adaptive_execution(spark, store):
     plans = []
 

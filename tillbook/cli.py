@@ -4,15 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillbook.plans import collections, loading, selling, upkeep
+from tillbook.plans import collections, loading, selling, stored_reports, upkeep
+from tillbook.plans.history_sync import HistoriesOwed, refresh_owed_histories
 from tillbook.queries.directory import all_queries
 from tillbook.schemas import TABLES
 from tillbook.session import build_session
 from tillbook.sources.json_lines import export_json
-from tillbook.sources.store import Snapshot, Store
+from tillbook.sources.store import Draft, Snapshot, Store
+from tillbook.sources.text_files import read_lines
 from tillbook.streaming import feeds, jobs
 
 # Each streaming job with the input whose schema its arriving files have.
@@ -25,7 +28,11 @@ _STREAMS = {
     "sale-totals": (jobs.keep_sale_totals, "line_changes"),
     "histories": (jobs.keep_histories, "shop_sale"),
 }
-_UPKEEP = {"histories": collections.stage_history_sync, "inventory": upkeep.stage_revaluation}
+_UPKEEP = {
+    "histories": collections.stage_history_sync,
+    "inventory": upkeep.stage_revaluation,
+    "reports": stored_reports.stage_reports,
+}
 
 
 def _store(args: argparse.Namespace) -> Store:
@@ -37,6 +44,19 @@ def _published(snapshot: Snapshot) -> int:
     return 0
 
 
+def _catch_up(store: Store) -> int:
+    try:
+        return _published(refresh_owed_histories(store))
+    except HistoriesOwed as failure:
+        print(f"the sales are recorded, but histories are owed until a catch-up: {failure}")
+        return 1
+
+
+def _publish_sales(store: Store, draft: Draft) -> int:
+    draft.publish()
+    return _catch_up(store)
+
+
 def _migrate(args: argparse.Namespace) -> int:
     report = loading.migrate(build_session(args.master), args.csv, args.store, args.mode)
     print(report.message)
@@ -52,13 +72,25 @@ def _replay(args: argparse.Namespace) -> int:
     request_log = store.spark.read.schema(TABLES["api_requests"]).parquet(args.requests)
     draft = store.begin()
     selling.stage_replay(draft, request_log)
-    _published(draft.publish())
-    return 0 if selling.refresh_buyer_histories(store, request_log) else 1
+    return _publish_sales(store, draft)
+
+
+def _sell(args: argparse.Namespace) -> int:
+    store = _store(args)
+    draft = store.begin()
+    selling.stage_bodies(draft, read_lines(store.spark, args.bodies), args.date)
+    return _publish_sales(store, draft)
+
+
+def _amend(args: argparse.Namespace) -> int:
+    store = _store(args)
+    changes = store.spark.read.schema(TABLES["line_changes"]).parquet(args.changes)
+    return _published(stored_reports.stage_refresh(store.begin(), changes).publish())
 
 
 def _stream(args: argparse.Namespace) -> int:
     store, (job, source) = _store(args), _STREAMS[args.job]
-    arriving = feeds.read_inbox(store.spark, args.inbox, TABLES[source])
+    arriving = feeds.read_inbox(store.spark, args.inbox, TABLES[source], args.batch_bytes)
     writer = job(arriving, store, f"{store.root}/checkpoints/{args.job}")
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
@@ -120,13 +152,26 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("requests", help="the request log, as Parquet")
     replay.add_argument("store")
 
+    sell = command("sell", _sell, "record the new ones among raw JSON sale bodies")
+    sell.add_argument("bodies", help="a JSON-lines file, folder or glob")
+    sell.add_argument("store")
+    sell.add_argument("--date", type=date.fromisoformat, help="the sales' date; by default today")
+
+    amend = command("amend", _amend, "apply changes of sale lines and refresh the stored reports")
+    amend.add_argument("changes", help="the line changes, as Parquet")
+    amend.add_argument("store")
+
+    owed = command("catch-up", lambda args: _catch_up(_store(args)), "rebuild owed histories")
+    owed.add_argument("store")
+
     stream = command("stream", _stream, "handle the Parquet files that have arrived in a folder")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("store")
     stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, help="split a backlog into batches of this size")
 
-    refresh = command("refresh", _refresh, "rebuild all histories, or revalue all inventory")
+    refresh = command("refresh", _refresh, "rebuild all histories or reports, or revalue inventory")
     refresh.add_argument("what", choices=_UPKEEP)
     refresh.add_argument("store")
 

@@ -34,8 +34,8 @@ _ESTIMATED = {
 _SKETCH_BITS = 14
 
 
-def type_ledger(rows: DataFrame) -> DataFrame:
-    """Trim and type all cells of the raw ledger.
+def type_ledger(rows: DataFrame, *kept: str) -> DataFrame:
+    """Trim and type all cells of the raw ledger, and hand on the `kept` columns.
 
     `errors` names the cells that could not be read. A row without any is `usable`; the others keep
     their cells as they came in the struct `raw`.
@@ -53,6 +53,7 @@ def type_ledger(rows: DataFrame) -> DataFrame:
         errors.alias("errors"),
         usable.alias("usable"),
         F.when(~usable, F.struct(*LEDGER_FIELDS)).alias("raw"),
+        *kept,
     )
 
 

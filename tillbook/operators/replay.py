@@ -69,7 +69,7 @@ def _settle(customers: ChangeLog, demands: DataFrame, shop: Shop) -> tuple[DataF
 
 
 def _replay_trade(log: DataFrame, shop: Shop) -> Replayed:
-    orders = sales.orders_from_requests(requests_for(log, "sale", "create"))
+    orders = sales.orders_from_requests(requests_for(log, "sale", "create"), shop.sale)
     buyers = orders.headers.where(is_valid()).select("seq", F.lower("customer_email").alias("key"))
     (products, items), customers = concurrently(
         log.sparkSession,

@@ -1,11 +1,15 @@
 """Decoding raw JSON sale requests. Wrong JSON types are refused, never converted."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillbook.functions.json_values import decode_fields
-from tillbook.schemas import INT, TEXT, record
+from tillbook.operators.joins import attach
+from tillbook.operators.sales import transaction_id
+from tillbook.schemas import INSTANT, INT, TEXT, record
 
 SALE_BODY = record(customer_email=TEXT, products=ArrayType(record(sku=TEXT, quantity=INT)))
 
@@ -28,3 +32,25 @@ def decode_sale_bodies(parsed_lines: DataFrame) -> DataFrame:
     )
     if_ok = {name: F.when(F.col("status") == "ok", F.col(name)) for name in SALE_BODY.fieldNames()}
     return decoded.withColumn("status", status).withColumns(if_ok).drop("document")
+
+
+def identified(lines: DataFrame) -> DataFrame:
+    """Add the `transaction_id` that a body's sale gets.
+
+    It depends on the file's name, the place in that file and the text. So it stays the same on a
+    later day, and when other files have landed meanwhile.
+    """
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
+    identity = ("file_name", F.col("line_no") - F.col("first_line"), "line_text")
+    placed = attach(lines, starts, "file_name")
+    return placed.withColumn("transaction_id", transaction_id(*identity)).drop("first_line")
+
+
+def as_requests(decoded: DataFrame, sale_date: date) -> DataFrame:
+    """The 'ok' ones among identified and decoded bodies, as sale requests in line order."""
+    return decoded.where(F.col("status") == "ok").select(
+        F.col("line_no").alias("seq"),
+        "transaction_id",
+        F.lit(sale_date).cast(INSTANT).alias("received_at"),
+        *SALE_BODY.names,
+    )

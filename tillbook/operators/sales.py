@@ -13,12 +13,14 @@ from tillbook.operators.joins import attach, lookup
 from tillbook.operators.ordering import assign_ids, number_within
 from tillbook.operators.requests import requested_items
 from tillbook.operators.validation import buyer_rules, is_valid, validate_sales
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_table
 from tillbook.shop import Shop
 
 # Decides which priced sales are refused for lack of stock: (demands, stock rows) to their `seq`.
 Shortage = Callable[[DataFrame, DataFrame], DataFrame]
 
+RECEIPT = ("transaction_id", "customer_id", "sale_date", "items_count", "total", "units_taken")
+
 
 class Orders(NamedTuple):
     """Sale requests as two flat frames, so that no row grows with the size of an order.
@@ -32,17 +34,33 @@ class Orders(NamedTuple):
 
 
 class Booking(NamedTuple):
-    """Recorded orders: one `steps` row each, the stock `movements`, and the rows to store."""
+    """Recorded orders: all their `steps`, the `inserted` ones, stock `movements`, rows to store."""
 
     steps: DataFrame
+    inserted: DataFrame
     movements: DataFrame
     sales: DataFrame
     lines: DataFrame
     stock: DataFrame
 
 
-def orders_from_requests(requests: DataFrame) -> Orders:
-    headers = materialize(validate_sales(requests))
+def transaction_id(*identity: Column | str) -> Column:
+    """An id in UUID form that is a digest of what identifies an order, so reruns agree."""
+    digest = F.sha2(F.concat_ws("|", *identity), 256)
+    return F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+
+
+def _unrecorded(orders: DataFrame, recorded: DataFrame | None) -> DataFrame:
+    """Orders with their `transaction_id`, but for those that are among the `recorded` sales."""
+    if "transaction_id" not in orders.columns:
+        identity = ("seq", F.col("received_at").cast("string"), "customer_email")
+        orders = orders.withColumn("transaction_id", transaction_id(*identity))
+    return orders if recorded is None else orders.join(recorded, "transaction_id", "left_anti")
+
+
+def orders_from_requests(requests: DataFrame, recorded: DataFrame | None = None) -> Orders:
+    """Validated orders. Those whose sale is `recorded` are left out before they can take stock."""
+    headers = materialize_table(validate_sales(_unrecorded(requests, recorded)))
     return Orders(headers, requested_items(headers.where(is_valid())))
 
 
@@ -57,8 +75,11 @@ def check_cart_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("errors", names_where(rules))
 
 
-def orders_from_carts(checked_lines: DataFrame) -> Orders:
-    """One order per exact email, under the `seq` of its first line. Items keep their `line_seq`."""
+def orders_from_carts(checked_lines: DataFrame, recorded: DataFrame | None = None) -> Orders:
+    """One order per exact email, under the `seq` of its first line, unless its sale is `recorded`.
+
+    Items keep their `line_seq`.
+    """
     lines = checked_lines.where(is_valid())
     carts = lines.groupBy("customer_email").agg(
         F.min("seq").alias("seq"),
@@ -66,7 +87,8 @@ def orders_from_carts(checked_lines: DataFrame) -> Orders:
         F.bool_or(is_blank(F.col("sku"))).alias("has_blank_sku"),
     )
     rules = buyer_rules() | {"sku_required": F.col("has_blank_sku")}
-    headers = materialize(carts.withColumn("errors", names_where(rules)).drop("has_blank_sku"))
+    checked = carts.withColumn("errors", names_where(rules)).drop("has_blank_sku")
+    headers = materialize(_unrecorded(checked, recorded))
     items = number_within(lines, "customer_email", ["seq"], "item_no").select(
         "customer_email",
         F.col("seq").alias("line_seq"),
@@ -74,7 +96,8 @@ def orders_from_carts(checked_lines: DataFrame) -> Orders:
         "sku",
         F.col("quantity").alias("requested"),
     )
-    return Orders(headers, attach(items, headers.select("customer_email", "seq"), "customer_email"))
+    owners = headers.select("customer_email", "seq")
+    return Orders(headers, attach(items, owners, "customer_email", how="inner"))
 
 
 def price(headers: DataFrame, items: DataFrame) -> Orders:
@@ -118,13 +141,6 @@ def price_from_tables(orders: Orders, shop: Shop) -> Orders:
     return price(attach(keyed, buyers, "email_key"), lookup(orders.items, prices, "sku"))
 
 
-def _transaction_id() -> Column:
-    """An id in UUID form that is a digest of the order, so a rerun gives the same one."""
-    order = F.concat_ws("|", "seq", F.col("received_at").cast("string"), "customer_email")
-    digest = F.sha2(order, 256)
-    return F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-
-
 def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
     """Record the priced orders but for those in `short`, and take their items from stock.
 
@@ -138,7 +154,7 @@ def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
     decided = materialize(
         priced.headers.join(short.withColumn("is_short", F.lit(True)), "seq", "left")
         .withColumn("outcome", outcome)
-        .withColumn("transaction_id", F.when(F.col("outcome") == "inserted", _transaction_id()))
+        .withColumns(only_if("inserted", "transaction_id"))
     )
     inserted = decided.where(F.col("outcome") == "inserted")
     items = attach(priced.items, inserted.select("seq", "transaction_id"), "seq", how="inner")
@@ -153,6 +169,7 @@ def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
     )
     return Booking(
         steps=steps.withColumn("units_taken", or_zero("units_taken")),
+        inserted=inserted,
         movements=moved.drop("price"),
         sales=inserted.selectExpr(
             "transaction_id", "sale_date AS datesale", "customer_id AS customer", "total"
@@ -174,3 +191,8 @@ def record(orders: Orders, shop: Shop, shortage: Shortage = stock.short_sales) -
     headers = materialize(headers)
     demands = attach(items, headers.where(F.col("outcome") == "priced"), "seq", how="left_semi")
     return book(Orders(headers, items), shortage(demands, shop.stock), shop)
+
+
+def receipts(steps: DataFrame, key: str) -> DataFrame:
+    """Each order's `key` and outcome, and the figures of its sale if it was inserted."""
+    return steps.withColumns(only_if("inserted", *RECEIPT)).select(key, "outcome", *RECEIPT)

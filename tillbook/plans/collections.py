@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import documents, histories
 from tillbook.operators.documents import HISTORIES, Collection
 from tillbook.session import materialize
-from tillbook.sources.json_lines import parse_lines, readable_documents, unreadable_lines
+from tillbook.sources.json_lines import parse_lines, unreadable_lines
 from tillbook.sources.store import Draft
 
 REFUSED_LINES = "refused_document_lines"
@@ -20,9 +20,10 @@ def stage_refused(draft: Draft, source: str, refused: DataFrame) -> Draft:
 
 def stage_import(draft: Draft, collection: Collection, lines: DataFrame) -> Draft:
     """Take over a collection as it is: each key's first line, whatever else is wrong with it."""
-    firsts = documents.first_documents(readable_documents(lines), collection)
+    parsed = materialize(parse_lines(lines))
+    firsts = documents.first_documents(parsed, collection)
     draft.replace(collection.table, documents.in_stored_form(firsts, collection))
-    return stage_refused(draft, collection.table, unreadable_lines(lines))
+    return stage_refused(draft, collection.table, unreadable_lines(parsed))
 
 
 def stage_insert(

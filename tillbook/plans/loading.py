@@ -14,7 +14,7 @@ from tillbook.operators.ledger import type_ledger, unusable_rows, usable_rows
 from tillbook.operators.normalize import normalize
 from tillbook.schemas import primary_key
 from tillbook.session import materialize_table
-from tillbook.sources.csv_ledger import ledger_records, malformed_records
+from tillbook.sources.csv_ledger import classified_records, malformed, well_formed
 from tillbook.sources.store import Draft, Snapshot, Store
 from tillbook.sources.tables import empty_shop
 from tillbook.sources.text_files import read_lines
@@ -35,14 +35,18 @@ class LoadReport(NamedTuple):
     message: str
 
 
+def typed_table(raw_ledger: DataFrame, *kept: str) -> DataFrame:
+    """The ledger parsed once into a table, which the steps of a load then read by column."""
+    return materialize_table(type_ledger(raw_ledger, *kept))
+
+
 def stage_full_load(
-    draft: Draft, raw_ledger: DataFrame, progress: Callable[[str], None] = log.info
+    draft: Draft, typed: DataFrame, progress: Callable[[str], None] = log.info
 ) -> Draft:
-    """Replace the eight tables and the purchase histories with what the ledger says.
+    """Replace the eight tables and the purchase histories with what a `typed_table` says.
 
     The master tables are written before the much larger sales, and `progress` is told in between.
     """
-    typed = materialize_table(type_ledger(raw_ledger))
     ledger = usable_rows(typed)
     tables = normalize(ledger, empty_shop(ledger.sparkSession))
     for name in tables.keys() - _SALE_TABLES:
@@ -59,19 +63,17 @@ def _quarantine(draft: Draft, table: str, rows: DataFrame, skip_known: bool) ->
     draft.append(table, rows.subtract(draft.base.read(table, rows.schema)) if skip_known else rows)
 
 
-def stage_merge(draft: Draft, raw_ledger: DataFrame, skip_known_sales: bool = False) -> Draft:
-    """Add the ledger's unseen entities and all its lines, and refresh totals and values.
+def stage_merge(draft: Draft, typed: DataFrame, skip_known_sales: bool = False) -> Draft:
+    """Add a `typed_table`'s unseen entities and all its lines, and refresh totals and values.
 
     Loading the same rows twice doubles their lines, unless `skip_known_sales` leaves out every
     row of a sale that is already stored.
     """
     shop = draft.base.shop
-    typed = type_ledger(raw_ledger)
     if skip_known_sales:
         usable_id = F.when(F.col("usable"), F.col("transaction_id"))
         marked = typed.withColumn("usable_id", usable_id)
-        typed = lookup(marked, shop.sale, "usable_id", "transaction_id", "left_anti")
-    typed = materialize_table(typed)
+        typed = materialize_table(lookup(marked, shop.sale, "usable_id", "transaction_id", "anti"))
     _quarantine(draft, UNUSABLE_ROWS, unusable_rows(typed), skip_known_sales)
     ledger = usable_rows(typed)
     if ledger.isEmpty():
@@ -88,14 +90,15 @@ def load_csv(store: Store, lines: DataFrame, mode: str = "full") -> Snapshot:
     """Load the numbered lines of ledger CSV files in one of the `MODES`."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    records = ledger_records(lines).withColumnRenamed("line_no", "seq")
+    records = classified_records(lines).withColumn("seq", F.col("line_no"))
+    typed = typed_table(records, "line_no", "malformed")
     draft = store.begin()
     if mode == "full":
-        stage_full_load(draft, records).replace(MALFORMED_RECORDS, malformed_records(lines))
+        stage_full_load(draft, well_formed(typed)).replace(MALFORMED_RECORDS, malformed(typed))
     else:
         repeatable = mode == "new-sales"
-        stage_merge(draft, records, repeatable)
-        _quarantine(draft, MALFORMED_RECORDS, malformed_records(lines), repeatable)
+        stage_merge(draft, well_formed(typed), repeatable)
+        _quarantine(draft, MALFORMED_RECORDS, malformed(typed), repeatable)
     return draft.publish()
 
 

@@ -1,28 +1,30 @@
-"""Publishing sales: headers, lines and reduced stock together, and then the buyers' histories."""
+"""Publishing sales: headers, lines, reduced stock and the histories that are owed, together."""
 
-import logging
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import sales, stock
+from tillbook.operators import sale_bodies, sales, stock
 from tillbook.operators.joins import attach
 from tillbook.operators.nesting import nest
 from tillbook.operators.replay import Replayed, replay
 from tillbook.operators.requests import demands_of, requests_for
 from tillbook.operators.validation import is_valid
 from tillbook.plans.changes import stage_applied
-from tillbook.plans.collections import stage_history_sync
-from tillbook.plans.outcomes import REQUEST_OUTCOMES, stage_outcomes, unhandled
-from tillbook.session import materialize
-from tillbook.sources.store import Draft, Store
+from tillbook.plans.collections import stage_refused
+from tillbook.plans.history_sync import stage_owed
+from tillbook.plans.outcomes import stage_outcomes, unhandled
+from tillbook.session import materialize, materialize_table
+from tillbook.sources.json_lines import parse_lines
+from tillbook.sources.store import Draft
 
 # Which stock row each sale line, and each demand served on its own, was taken from.
 SALE_MOVEMENTS = "sale_movements"
 DEMAND_OUTCOMES = "demand_outcomes"
 CART_ORDERS = "cart_orders"
-
-log = logging.getLogger(__name__)
+# Every raw sale body that was handled, under the id that its sale has or would have had.
+BODY_OUTCOMES = "sale_body_outcomes"
 
 
 def _stage_booking(draft: Draft, booking: sales.Booking) -> None:
@@ -30,6 +32,7 @@ def _stage_booking(draft: Draft, booking: sales.Booking) -> None:
     draft.append("shop_sale_product", booking.lines)
     draft.append(SALE_MOVEMENTS, booking.movements)
     draft.upsert("shop_product_supplier", booking.stock, "id")
+    stage_owed(draft, booking.inserted)
 
 
 def stage_sales(
@@ -37,21 +40,48 @@ def stage_sales(
 ) -> DataFrame:
     """Record the log's new sale requests, each whole or not at all, and return their steps."""
     requests = requests_for(unhandled(request_log, draft.base), "sale", "create")
-    booking = sales.record(sales.orders_from_requests(requests), draft.base.shop, shortage)
+    shop = draft.base.shop
+    booking = sales.record(sales.orders_from_requests(requests, shop.sale), shop, shortage)
     _stage_booking(draft, booking)
     stage_outcomes(draft, "sale", booking.steps, F.col("customer_email"))
     return booking.steps
 
 
+def stage_bodies(draft: Draft, lines: DataFrame, sale_date: date | None = None) -> DataFrame:
+    """Decode raw JSON sale bodies and record the new ones in line order, by default as of today.
+
+    Bodies that cannot be decoded or are refused go to the quarantine. Returns the new bodies with
+    their `outcome` and, where that is 'inserted', their receipt.
+    """
+    shop, bodies = draft.base.shop, sale_bodies.identified(lines)
+    if draft.base.has(BODY_OUTCOMES):
+        bodies = bodies.join(draft.base.read(BODY_OUTCOMES), "transaction_id", "left_anti")
+    decoded = materialize_table(sale_bodies.decode_sale_bodies(parse_lines(bodies)))
+    requests = sale_bodies.as_requests(decoded, sale_date or datetime.now(timezone.utc).date())
+    booking = sales.record(sales.orders_from_requests(requests, shop.sale), shop)
+    _stage_booking(draft, booking)
+
+    booked = booking.steps.select(F.col("seq").alias("line_no"), "outcome", *sales.RECEIPT[1:])
+    undecodable = F.nullif("status", F.lit("ok"))
+    steps = decoded.join(booked, "line_no", "left")
+    steps = materialize_table(
+        steps.withColumn("outcome", F.coalesce(undecodable, "outcome", F.lit("exists")))
+    )
+    draft.append(BODY_OUTCOMES, steps.select("transaction_id", "line_no", "outcome"))
+    refused = steps.where(~F.col("outcome").isin("inserted", "exists"))
+    stage_refused(draft, "sale_bodies", refused.withColumnRenamed("outcome", "reason"))
+    return sales.receipts(steps, "line_no")
+
+
 def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
     """Record one sale per email from the log's new cart lines.
 
     Returns the lines with their `item_no` and their order's `outcome` and `total`. A line that
-    is refused by itself has no `item_no`.
+    is refused by itself, or whose sale 'exists' already, has no `item_no`.
     """
     requests = requests_for(unhandled(request_log, draft.base), "cart", "add")
     lines = materialize(sales.check_cart_lines(requests))
-    orders = sales.orders_from_carts(lines)
+    orders = sales.orders_from_carts(lines, draft.base.shop.sale)
     booking = sales.record(orders, draft.base.shop)
     _stage_booking(draft, booking)
 
@@ -61,7 +91,7 @@ def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
     placed = attach(orders.items.select("seq", "line_seq", "item_no"), verdicts, "seq").select(
         F.col("line_seq").alias("seq"), "item_no", "outcome", "total"
     )
-    outcome = F.when(is_valid(), F.col("outcome")).otherwise("invalid")
+    outcome = F.when(is_valid(), F.coalesce("outcome", F.lit("exists"))).otherwise("invalid")
     steps = lines.join(placed, "seq", "left").withColumn("outcome", outcome)
     stage_outcomes(draft, "cart", steps, F.col("customer_email"))
     return steps
@@ -86,20 +116,3 @@ def stage_replay(draft: Draft, request_log: DataFrame) -> Replayed:
     _stage_booking(draft, replayed.booking)
     stage_outcomes(draft, "sale", replayed.booking.steps, F.col("customer_email"))
     return replayed
-
-
-def refresh_buyer_histories(store: Store, request_log: DataFrame) -> bool:
-    """Rebuild the histories of those whose sales in the log are recorded. Returns success.
-
-    This is a second publication: its failure undoes no sale, and it can simply be run again.
-    """
-    try:
-        draft = store.begin()
-        bought = F.col("entity").isin("sale", "cart") & (F.col("outcome") == "inserted")
-        recorded = draft.base.read(REQUEST_OUTCOMES).where(bought)
-        buyers = recorded.join(request_log.select("seq").distinct(), "seq", "left_semi")
-        stage_history_sync(draft, buyers.selectExpr("request_key AS customer_email")).publish()
-    except Exception:
-        log.exception("the sales are recorded, but their histories could not be refreshed")
-        return False
-    return True

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.ledger import type_ledger, usable_rows
 from tillbook.operators.requests import requests_for
-from tillbook.schemas import SHOP_TABLES
-from tillbook.session import scratch_folder
+from tillbook.plans.loading import typed_table
+from tillbook.session import accept_repeated_json_keys, scratch_folder
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_table, spread
+from tillbook.sources.text_files import landed_lines
 
 # The tables that a sale is checked against.
-TILL_TABLES = ("shop_customer", "shop_product", "shop_product_supplier")
+TILL_TABLES = ("shop_customer", "shop_product", "shop_product_supplier", "shop_sale")
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +28,26 @@ def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ledger_rows"), "seq")
 
 
+def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_table(raw_ledger(spark, data_dir))
+
+
 def usable_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(type_ledger(raw_ledger(spark, data_dir)))
 
 
+def json_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The lines of a landing folder of JSON, on a session that is set up to parse them."""
+    accept_repeated_json_keys(spark)
+    return landed_lines(spark, data_dir, folder)
+
+
 def new_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 
 
-def store_over(spark: SparkSession, data_dir: str, tables: Iterable[str] = SHOP_TABLES) -> Store:
-    """A new store that starts with these shop tables of the data folder."""
+def store_over(spark: SparkSession, data_dir: str, tables: Iterable[str] | None = None) -> Store:
+    """A new store that starts with the tables of a data folder or store, or with some of them."""
     store = new_store(spark)
     store.adopt(data_dir, tables)
     return store

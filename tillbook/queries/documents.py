@@ -8,19 +8,23 @@ from tillbook.operators.documents import SUPPLIERS
 from tillbook.operators.nesting import unnest
 from tillbook.operators.sale_bodies import decode_sale_bodies
 from tillbook.plans import collections
-from tillbook.queries._inputs import new_store, stored
+from tillbook.queries._inputs import json_lines, new_store, stored
 from tillbook.session import materialize, scratch_folder
-from tillbook.sources import json_lines
+from tillbook.sources.json_lines import (
+    export_json,
+    parse_lines,
+    read_export,
+    readable_documents,
+    unreadable_lines,
+)
 from tillbook.sources.store import Store, read_shop
-from tillbook.sources.text_files import landed_lines
 
 
 def _read_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """A landing folder's JSON objects. Its other lines go to a quarantine."""
-    lines = landed_lines(spark, data_dir, folder)
-    unreadable = json_lines.unreadable_lines(lines)
-    collections.stage_refused(new_store(spark).begin(), folder, unreadable).publish()
-    return json_lines.readable_documents(lines)
+    parsed = materialize(parse_lines(json_lines(spark, data_dir, folder)))
+    collections.stage_refused(new_store(spark).begin(), folder, unreadable_lines(parsed)).publish()
+    return parsed.where(F.col("document").isNotNull())
 
 
 def _supplied_products(suppliers: DataFrame, key: str) -> DataFrame:
@@ -52,7 +56,7 @@ def supplier_documents_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_documents_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert supplier JSON documents into the collection, and give each line's outcome."""
     draft = _supplier_collection(spark, data_dir).begin()
-    judged = collections.stage_insert(draft, SUPPLIERS, landed_lines(spark, data_dir, "suppliers"))
+    judged = collections.stage_insert(draft, SUPPLIERS, json_lines(spark, data_dir, "suppliers"))
     draft.publish()
     return judged.selectExpr("line_no", "outcome", "supplier_email", "item_count AS product_count")
 
@@ -60,7 +64,7 @@ def supplier_documents_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_documents_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the supplier collection with the valid JSON documents, and list the result."""
     draft = _supplier_collection(spark, data_dir).begin()
-    lines = landed_lines(spark, data_dir, "suppliers")
+    lines = json_lines(spark, data_dir, "suppliers")
     collections.stage_insert(draft, SUPPLIERS, lines, replace=True)
     before = draft.base.read(SUPPLIERS.table).select("supplier_email", F.lit(True).alias("known"))
     return draft.publish().read(SUPPLIERS.table).join(before, "supplier_email", "left").select(
@@ -75,8 +79,8 @@ def sale_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every sale as a nested JSON document, and list the items read back."""
     sales = documents.sale_documents(read_shop(spark, data_dir))
     location = scratch_folder(spark, "sale-documents")
-    json_lines.export_json(sales, location)
-    return unnest(json_lines.read_export(spark, location, sales.schema), "items").select(
+    export_json(sales, location)
+    return unnest(read_export(spark, location, sales.schema), "items").select(
         "transaction_id",
         "item_no",
         "customer_email",
@@ -89,7 +93,7 @@ def sale_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_bodies_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode raw JSON sale requests, storing the typed ones and quarantining the rest."""
-    lines = json_lines.parse_lines(landed_lines(spark, data_dir, "sale_bodies"))
+    lines = parse_lines(json_lines(spark, data_dir, "sale_bodies"))
     decoded = materialize(decode_sale_bodies(lines))
     is_ok = F.col("status") == "ok"
     draft = new_store(spark).begin()
@@ -115,7 +119,7 @@ def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_latest(spark: SparkSession, data_dir: str, limit: int = audit.DEFAULT_LIMIT) -> DataFrame:
     """The newest entries of the JSON audit log."""
-    lines = landed_lines(spark, data_dir, "audit")
-    entries = audit.for_display(json_lines.readable_documents(lines))
+    lines = json_lines(spark, data_dir, "audit")
+    entries = audit.for_display(readable_documents(lines))
     shown = entries.drop("changes_kind")
     return audit.latest(shown, limit).select(F.col("rank_no").cast("int"), *shown.columns)

@@ -7,12 +7,18 @@ from tillbook.operators import histories
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.nesting import unnest
 from tillbook.plans import collections
-from tillbook.queries._inputs import new_store, requests, store_over, stored, usable_ledger
+from tillbook.queries._inputs import (
+    json_lines,
+    new_store,
+    requests,
+    store_over,
+    stored,
+    usable_ledger,
+)
 from tillbook.schemas import MONEY
 from tillbook.session import materialize
 from tillbook.sources.json_lines import readable_documents
 from tillbook.sources.store import read_shop
-from tillbook.sources.text_files import landed_lines
 
 
 def _stored_purchases(documents: DataFrame) -> DataFrame:
@@ -46,13 +52,13 @@ def history_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_documents_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert history JSON documents into an empty collection, and give each line's outcome."""
     draft = new_store(spark).begin()
-    judged = collections.stage_insert(draft, HISTORIES, landed_lines(spark, data_dir, "histories"))
+    judged = collections.stage_insert(draft, HISTORIES, json_lines(spark, data_dir, "histories"))
     draft.publish()
     return judged.select("line_no", "outcome", "customer_email", "item_count")
 
 
 def _imported_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    draft, lines = new_store(spark).begin(), landed_lines(spark, data_dir, "histories")
+    draft, lines = new_store(spark).begin(), json_lines(spark, data_dir, "histories")
     return collections.stage_import(draft, HISTORIES, lines).publish().read(HISTORIES.table)
 
 
@@ -77,7 +83,7 @@ def lookup_history_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored histories of everyone who ordered, and describe the whole collection."""
     store = store_over(spark, data_dir)
-    lines = landed_lines(spark, data_dir, "histories")
+    lines = json_lines(spark, data_dir, "histories")
     imported = collections.stage_import(store.begin(), HISTORIES, lines).publish()
     before = imported.read(HISTORIES.table)
     buyers = requests(spark, data_dir, "sale", "create")
@@ -94,5 +100,5 @@ def sync_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored history differs from what the tables say."""
-    parsed = readable_documents(landed_lines(spark, data_dir, "histories"))
+    parsed = readable_documents(json_lines(spark, data_dir, "histories"))
     return histories.drift(parsed, read_shop(spark, data_dir))

@@ -9,7 +9,7 @@ from tillbook.operators.joins import first_by, union_all
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.reports import inventory_by
 from tillbook.plans.loading import MALFORMED_RECORDS, UNUSABLE_ROWS
-from tillbook.queries._inputs import raw_ledger, stored, usable_ledger
+from tillbook.queries._inputs import raw_ledger, stored, typed_ledger, usable_ledger
 from tillbook.session import concurrently, materialize, materialize_table
 from tillbook.sources import csv_ledger
 from tillbook.sources.store import read_shop
@@ -37,21 +37,25 @@ def _first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_rows(spark, data_dir, ["product_sku", "supplier_email"], *product, *delivery)
 
 
+def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_ledger.classified_records(landed_lines(spark, data_dir, "ledger"))
+
+
 def csv_ledger_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the ledger's CSV files, as text."""
-    return csv_ledger.ledger_records(landed_lines(spark, data_dir, "ledger"))
+    return csv_ledger.well_formed(_csv_records(spark, data_dir))
 
 
 def csv_ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the CSV records that cannot be parsed, with their place and reason."""
-    lines = landed_lines(spark, data_dir, "ledger")
-    return stored(MALFORMED_RECORDS, csv_ledger.malformed_records(lines))
+    return stored(MALFORMED_RECORDS, csv_ledger.malformed(_csv_records(spark, data_dir)))
 
 
 def ledger_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger trimmed and typed, with the unreadable rows marked and also set aside."""
-    ledger_unusable_rows(spark, data_dir)
-    return ledger.type_ledger(raw_ledger(spark, data_dir)).drop("raw")
+    typed = typed_ledger(spark, data_dir)
+    stored(UNUSABLE_ROWS, ledger.unusable_rows(typed))
+    return typed.drop("raw")
 
 
 def ledger_unusable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +115,8 @@ def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One customer per email in the ledger, as their first row describes them."""
-    rows, shop = usable_ledger(spark, data_dir), empty_shop(spark)
+    keys, shop = ["customer_email", "customer_address"], empty_shop(spark)
+    rows = _first_rows(spark, data_dir, keys, "customer_name", "customer_phone")
     customers, cities = concurrently(
         spark,
         lambda: normalize.resolve_customers(rows, shop),
@@ -136,7 +141,7 @@ def load_product_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sale_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sale per transaction in the ledger, with the total of its lines."""
-    rows, shop = usable_ledger(spark, data_dir), empty_shop(spark)
+    rows, shop = ledger.usable_rows(typed_ledger(spark, data_dir)), empty_shop(spark)
     return normalize.ledger_sales(rows, shop, normalize.resolve_customers(rows, shop))
 
 

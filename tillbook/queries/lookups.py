@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import lookups
 from tillbook.operators.documents import HISTORIES, SUPPLIERS, Collection, first_summaries
-from tillbook.queries._inputs import requests
+from tillbook.queries._inputs import json_lines, requests
 from tillbook.sources.json_lines import readable_documents
 from tillbook.sources.store import read_shop
-from tillbook.sources.text_files import landed_lines
 
 
 def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def answers(entity: str, folder: str, collection: Collection) -> DataFrame:
-        parsed = readable_documents(landed_lines(spark, data_dir, folder))
+        parsed = readable_documents(json_lines(spark, data_dir, folder))
         asked = requests(spark, data_dir, entity, "get")
         found = lookups.find(asked, first_summaries(parsed, collection), collection.key)
         return found.drop("verb", collection.key)

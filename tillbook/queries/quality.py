@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.operators import quality, validation
 from tillbook.operators.documents import HISTORIES, SUPPLIERS, Collection, with_key
 from tillbook.operators.joins import union_all
-from tillbook.queries._inputs import requests
+from tillbook.queries._inputs import json_lines, requests
 from tillbook.sources.json_lines import parse_lines, readable_documents
 from tillbook.sources.store import read_shop
-from tillbook.sources.text_files import landed_lines
 
 
 def validate_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = read_shop(spark, data_dir)
 
     def documents(folder: str, collection: Collection) -> DataFrame:
-        return with_key(readable_documents(landed_lines(spark, data_dir, folder)), collection)
+        return with_key(readable_documents(json_lines(spark, data_dir, folder)), collection)
 
     checks = (
         (shop.supplier, "supplier_email", ["supplier_email"], "supplier_id"),
@@ -69,7 +68,7 @@ def check_document_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and wrongly typed fields in supplier, statement and audit documents."""
 
     def violations(folder: str) -> DataFrame:
-        parsed = parse_lines(landed_lines(spark, data_dir, folder))
+        parsed = parse_lines(json_lines(spark, data_dir, folder))
         found = quality.document_violations(parsed, quality.DOCUMENT_RULES[folder])
         return found.select("line_no", "field_path", F.lit(folder).alias("folder"), "rule")
 

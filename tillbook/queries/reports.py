@@ -1,10 +1,15 @@
 """Business reports and listings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import reports
+from tillbook.operators.joins import union_all
+from tillbook.plans import stored_reports
+from tillbook.queries._inputs import store_over
 from tillbook.sources.catalog import register_reports
-from tillbook.sources.store import read_shop
+from tillbook.sources.store import Snapshot, read_shop
+from tillbook.sources.tables import read_table
 
 # Each SQL report that takes no argument, with the money column that sums it up.
 _REPORT_MEASURES = {
@@ -15,6 +20,24 @@ _REPORT_MEASURES = {
     "sp_get_suppliers_inventory_summary()": "total_inventory_value",
 }
 
+# Each stored report's table, key, number of sales, units and revenue.
+_STORED_REPORTS = {
+    "product": (
+        stored_reports.PRODUCT_REPORT,
+        "product_sku",
+        "times_sold",
+        "total_quantity_sold",
+        "total_revenue",
+    ),
+    "customer": (
+        stored_reports.CUSTOMER_REPORT,
+        "customer_id",
+        "total_transactions",
+        "total_items_purchased",
+        "total_spent",
+    ),
+}
+
 # One call per category name. Spark turns the lateral calls into one aggregate and one join.
 _CATEGORY_FIGURES = """
     SELECT 'sp_get_products_revenue_by_category' AS object_name, argument, row_count, money_sum
@@ -103,3 +126,21 @@ def sql_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, measure in _REPORT_MEASURES.items()
     ]
     return spark.sql(" UNION ALL ".join([_CATEGORY_FIGURES, *figures]), categories=shop.category)
+
+
+def _stored_figures(snapshot: Snapshot) -> DataFrame:
+    return union_all(
+        snapshot.read(table)
+        .select(F.lit(report), F.col(key).cast("string"), *figures, "rank_no")
+        .toDF("report", "row_key", "sale_count", "units", "revenue", "rank_no")
+        for report, (table, key, *figures) in _STORED_REPORTS.items()
+    )
+
+
+def refresh_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the product and customer reports, refresh them after line changes, and compare."""
+    store, changes = store_over(spark, data_dir), read_table(spark, data_dir, "line_changes")
+    before = _stored_figures(stored_reports.stage_reports(store.begin()).publish())
+    after = _stored_figures(stored_reports.stage_refresh(store.begin(), changes).publish())
+    old = before.selectExpr("report", "row_key", "revenue AS old_revenue", "rank_no AS old_rank_no")
+    return after.join(old, ["report", "row_key"])

@@ -1,15 +1,20 @@
 """Pricing and recording sales, stock, and the values derived from them."""
 
+from contextlib import suppress
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import sales, stock
+from tillbook.operators.documents import HISTORIES
+from tillbook.operators.joins import attach
 from tillbook.operators.requests import demands_of
-from tillbook.plans import selling, upkeep
+from tillbook.plans import history_sync, selling, upkeep
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
-from tillbook.queries._inputs import TILL_TABLES, request_log, requests, store_over
-from tillbook.schemas import WIDE_MONEY
-from tillbook.sources.store import read_shop
+from tillbook.queries._inputs import TILL_TABLES, json_lines, request_log, requests, store_over
+from tillbook.schemas import INSTANT, WIDE_MONEY
+from tillbook.sources.store import Draft, Snapshot, Store, read_shop
 from tillbook.sources.tables import read_table
 
 _PRICED = ("customer_id", "sale_date", "items_count", "total")
@@ -36,15 +41,73 @@ def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements
 
 
+def _sell(store: Store, log: DataFrame) -> DataFrame:
+    draft = store.begin()
+    steps = selling.stage_sales(draft, log)
+    draft.publish()
+    return steps
+
+
 def record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record sale requests in order, each whole or not at all, and refresh buyers' histories."""
-    store, log = store_over(spark, data_dir), request_log(spark, data_dir)
+    store = store_over(spark, data_dir)
+    steps = _sell(store, request_log(spark, data_dir))
+    history_sync.refresh_owed_histories(store)
+    return sales.receipts(steps, "seq")
+
+
+def record_sale_bodies(
+    spark: SparkSession, data_dir: str, sale_date: date = date(2025, 5, 1)
+) -> DataFrame:
+    """Decode raw JSON sale bodies, record them in order, and refresh the buyers' histories."""
+    store = store_over(spark, data_dir)
     draft = store.begin()
-    steps = selling.stage_sales(draft, log)
+    receipts = selling.stage_bodies(draft, json_lines(spark, data_dir, "sale_bodies"), sale_date)
     draft.publish()
-    selling.refresh_buyer_histories(store, log)
-    receipt = ("transaction_id", *_PRICED, "units_taken")
-    return steps.withColumns(sales.only_if("inserted", *receipt)).select("seq", "outcome", *receipt)
+    history_sync.refresh_owed_histories(store)
+    return receipts
+
+
+def _unavailable(draft: Draft, buyers: DataFrame) -> Draft:
+    raise ConnectionError("the history collection is unavailable")
+
+
+def _history_sizes(snapshot: Snapshot, name: str) -> DataFrame:
+    size = F.array_size(HISTORIES.items).cast("bigint")
+    return snapshot.read(HISTORIES.table).select(F.lower(HISTORIES.key), size).toDF("buyer", name)
+
+
+def sale_sync_status(
+    spark: SparkSession, data_dir: str, outage_start: datetime = datetime(2025, 4, 21)
+) -> DataFrame:
+    """An outage drill: keep selling while no history can be written, and then catch up.
+
+    The outage begins with the first sale request received at `outage_start`, in UTC, or later.
+    """
+    store, log = store_over(spark, data_dir), request_log(spark, data_dir)
+    is_late = F.col("received_at") >= F.lit(outage_start.isoformat()).cast(INSTANT)
+    onset = requests(spark, data_dir, "sale", "create").where(is_late).agg(F.min("seq")).first()[0]
+    in_outage = F.coalesce(F.col("seq") >= F.lit(onset), F.lit(False))
+    _sell(store, log.where(~in_outage))
+    history_sync.refresh_owed_histories(store)
+    _sell(store, log.where(in_outage))
+    with suppress(history_sync.HistoriesOwed):
+        history_sync.refresh_owed_histories(store, _unavailable)
+    before, after = store.snapshot(), history_sync.refresh_owed_histories(store)
+
+    owed = history_sync.owed_buyers(before).toDF("buyer").withColumn("is_owed", F.lit(True))
+    buyers = (
+        _history_sizes(after, "items_after")
+        .join(_history_sizes(before, "items_before"), "buyer", "left")
+        .join(owed, "buyer", "left")
+        .fillna(False, "is_owed")
+    )
+    sold = after.read(history_sync.SYNC_STATUS).join(after.shop.sale, "transaction_id")
+    return attach(sold.withColumn("buyer", F.lower("customer_email")), buyers, "buyer").select(
+        "seq",
+        F.col("customer").alias("customer_id"),
+        *["total", "is_synced", "is_owed", "items_before", "items_after"],
+    )
 
 
 def record_sales_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +137,7 @@ def replay_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = store.begin()
     booked = selling.stage_replay(draft, log).booking.steps
     outcomes = draft.publish().read(REQUEST_OUTCOMES)
-    selling.refresh_buyer_histories(store, log)
+    history_sync.refresh_owed_histories(store)
     totals = booked.where(F.col("outcome") == "inserted").select("seq", "total")
     return outcomes.join(totals, "seq", "left").select("seq", "entity", "verb", "outcome", "total")
 

@@ -5,25 +5,27 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.numbers import or_zero, sum_money
 from tillbook.operators import histories, reports, stock
 from tillbook.operators.change_log import outcome_is
 from tillbook.operators.derived import with_line_sums
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.joins import lookup
+from tillbook.operators.nesting import unnest
+from tillbook.plans.history_sync import SYNC_STATUS
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
 from tillbook.plans.selling import DEMAND_OUTCOMES, SALE_MOVEMENTS
 from tillbook.plans.upkeep import TOUCHED_SALES
 from tillbook.queries._inputs import TILL_TABLES, new_store, raw_ledger, request_log, store_over
 from tillbook.schemas import SHOP_TABLES, WIDE_MONEY
-from tillbook.sources.store import Snapshot
+from tillbook.sources.store import Snapshot, read_shop
 from tillbook.sources.tables import read_table
 from tillbook.streaming import jobs
 from tillbook.streaming.feeds import StreamJob, backfill
 
 
 def _on_requests(
-    spark: SparkSession, data_dir: str, job: StreamJob, tables: Iterable[str] = SHOP_TABLES
+    spark: SparkSession, data_dir: str, job: StreamJob, tables: Iterable[str] | None = None
 ) -> Snapshot:
     store = store_over(spark, data_dir, tables)
     return backfill(job, request_log(spark, data_dir), store, F.col("seq"))
@@ -94,6 +96,31 @@ def stream_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.shop.product.join(last, "product_sku", "left")
 
 
+def stream_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the whole shop and its buyers' histories current from a stream of all requests.
+
+    A sale shows its buyer's final history. Its figures cover only the products known at the start,
+    since whether later ones appear depends on where the batches end.
+    """
+    result = _on_requests(spark, data_dir, jobs.replay_requests)
+    purchases = unnest(result.read(HISTORIES.table), HISTORIES.items)
+    known = read_shop(spark, data_dir).product.selectExpr("product_sku AS known_sku")
+    value = F.when(F.col("known_sku").isNotNull(), F.col("item.total_line_value"))
+    figures = (
+        lookup(purchases, known, "item.product_sku", "known_sku")
+        .groupBy(F.col(HISTORIES.key).alias("history_email"))
+        .agg(F.count("known_sku").alias("history_items"), sum_money(value).alias("history_value"))
+    )
+    sold = result.read(SYNC_STATUS).join(result.shop.sale, "transaction_id")
+    described = lookup(
+        sold.select("seq", "total", F.lower("customer_email").alias("buyer")),
+        figures.withColumn("buyer", F.lower("history_email")),
+        "buyer",
+    )
+    outcomes = result.read(REQUEST_OUTCOMES).select("seq", "entity", "verb", "outcome")
+    return outcomes.join(described.drop("buyer"), "seq", "left")
+
+
 def stream_history_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh histories as sales arrive in no particular order, and describe each at the end."""
     store = store_over(spark, data_dir, SHOP_TABLES.keys() - {"shop_sale"})

@@ -14,7 +14,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TASK_ROWS_SETTING = "spark.tillbook.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _SETTINGS = {
+    _REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +40,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON key count. Spark offers that only per session."""
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Hold these settings while the block runs its jobs, then put the caller's own back."""

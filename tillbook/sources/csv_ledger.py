@@ -34,28 +34,37 @@ def _cell(index: int) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def ledger_records(lines: DataFrame) -> DataFrame:
-    """The well-formed records as `line_no` and 14 text cells, without headers or blank lines."""
-    is_header = F.array(_cell(0), _cell(1)) == F.lit(list(HEADER_START))
-    return (
-        _with_fields(lines)
-        .where((F.array_size("fields") == len(LEDGER_FIELDS)) & ~is_header)
-        .select("line_no", *[_cell(index).alias(name) for index, name in enumerate(LEDGER_FIELDS)])
-    )
+def _is_header() -> Column:
+    return F.array(_cell(0), _cell(1)) == F.lit(list(HEADER_START))
 
 
-def malformed_records(lines: DataFrame) -> DataFrame:
-    """The non-blank lines that are no 14-field record, with the reason."""
-    count = F.array_size("fields")
+def classified_records(lines: DataFrame) -> DataFrame:
+    """Each record's `line_no` and 14 text cells, without headers or blank lines.
+
+    The struct `malformed` says what is wrong with a record, and is null for a well-formed one.
+    """
+    count, expected = F.array_size("fields"), len(LEDGER_FIELDS)
     reason = (
-        F.when(count.isNull(), "bad_quote")
-        .when(count < len(LEDGER_FIELDS), "too_few_fields")
-        .when(count > len(LEDGER_FIELDS), "too_many_fields")
+        F.when(count < expected, "too_few_fields")
+        .when(count > expected, "too_many_fields")
+        .otherwise("bad_quote")
     )
+    fault = F.struct("file_name", reason.alias("reason"), count.alias("field_count"), "line_text")
+    is_whole = count.eqNullSafe(expected)
     return (
-        _with_fields(lines.where(trim_cell(F.col("line_text")) != ""))
+        _with_fields(lines)
+        .where(F.when(is_whole, ~_is_header()).otherwise(trim_cell(F.col("line_text")) != ""))
         .select(
-            "line_no", "file_name", reason.alias("reason"), count.alias("field_count"), "line_text"
+            "line_no",
+            *[_cell(index).alias(name) for index, name in enumerate(LEDGER_FIELDS)],
+            F.when(~is_whole, fault).alias("malformed"),
         )
-        .where(F.col("reason").isNotNull())
     )
+
+
+def well_formed(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("malformed").isNull()).drop("malformed")
+
+
+def malformed(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("malformed").isNotNull()).select("line_no", "malformed.*")

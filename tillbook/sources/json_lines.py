@@ -11,10 +11,9 @@ from tillbook.functions.json_values import KEEP_NULLS, parse_object
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `document`: the line's JSON object as a variant, or null if it holds none.
 
-    Of a key that an object repeats, the last value counts. Spark only offers that as a session
-    setting, so it is switched on here.
+    Of a key that an object repeats, the last value counts, given a session from `build_session` or
+    one that `accept_repeated_json_keys`. Any other session finds such a line unreadable.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return lines.withColumn("document", once(parse_object(F.col("line_text"))))
 
 
@@ -22,10 +21,9 @@ def readable_documents(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("document").isNotNull())
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no JSON object, for the quarantine."""
-    unreadable = parse_lines(lines).where(F.col("document").isNull())
-    return unreadable.select(*lines.columns, F.lit("not_object").alias("reason"))
+def unreadable_lines(parsed_lines: DataFrame) -> DataFrame:
+    """The parsed lines that are no JSON object, for the quarantine."""
+    return parsed_lines.where(F.col("document").isNull()).withColumn("reason", F.lit("not_object"))
 
 
 def export_json(rows: DataFrame, location: str) -> None:

@@ -13,9 +13,16 @@ from tillbook.sources.store import Snapshot, Store
 StreamJob = Callable[[DataFrame, Store, str], DataStreamWriter]
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).parquet(inbox)
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that land in a folder.
+
+    `batch_bytes` works a backlog off in batches of about that size, oldest files first. Jobs that
+    depend on order then need the files to have landed in that order.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

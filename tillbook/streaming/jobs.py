@@ -1,5 +1,6 @@
 """The streaming jobs. Each takes a stream, a store and a checkpoint folder and returns a writer."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,21 @@ from tillbook.operators import histories
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.entities import PRODUCT
 from tillbook.plans import changes, loading, selling, upkeep
+from tillbook.plans.history_sync import HistoriesOwed, refresh_owed_histories
+from tillbook.session import materialize_table
 from tillbook.sources.store import Draft, Store
 from tillbook.streaming.sink import into_store
 
+log = logging.getLogger(__name__)
+
 
 def load_ledger(ledger_rows: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Merge raw ledger rows into the eight tables as they arrive, in `seq` order."""
-    return into_store(ledger_rows, store, checkpoint, loading.stage_merge)
+
+    def stage(draft: Draft, arrived: DataFrame) -> None:
+        loading.stage_merge(draft, loading.typed_table(arrived))
+
+    return into_store(ledger_rows, store, checkpoint, stage)
 
 
 def keep_sale_totals(line_changes: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -28,16 +37,25 @@ def keep_stock(requests: DataFrame, store: Store, checkpoint: str) -> DataStream
     return into_store(requests, store, checkpoint, selling.stage_allocation)
 
 
+def _try_owed_histories(store: Store) -> None:
+    try:
+        refresh_owed_histories(store)
+    except HistoriesOwed:
+        log.exception("selling goes on; the histories stay owed until the next batch or start")
+
+
 def record_sales(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
-    """Record sale requests against the running stock, each whole or not at all."""
+    """Record sale requests against the running stock, leaving their buyers' histories owed."""
     return into_store(requests, store, checkpoint, selling.stage_sales)
 
 
 def replay_requests(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
-    """Apply all sales and changes as they arrive, and refresh the buyers' histories after each."""
-    return into_store(
-        requests, store, checkpoint, selling.stage_replay, selling.refresh_buyer_histories
-    )
+    """Apply all sales and changes as they arrive, and refresh the buyers' histories after each.
+
+    Histories that an earlier run left owed are made up first, even if nothing new has arrived.
+    """
+    _try_owed_histories(store)
+    return into_store(requests, store, checkpoint, selling.stage_replay, _try_owed_histories)
 
 
 def keep_products(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -46,14 +64,17 @@ def keep_products(requests: DataFrame, store: Store, checkpoint: str) -> DataStr
     return into_store(requests, store, checkpoint, stage)
 
 
-def _stage_arrived_sales(draft: Draft, sales: DataFrame) -> None:
-    shop = draft.base.shop
-    accounts = sales.selectExpr("customer AS customer_id").distinct()
-    buyers = shop.customer.join(accounts, "customer_id", "left_semi")
-    rebuilt = histories.from_tables(shop.replacing(shop_sale=shop.sale.unionByName(sales)), buyers)
-    draft.append("shop_sale", sales).upsert(HISTORIES.table, rebuilt, HISTORIES.key)
+def keep_histories(sales: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
+    """Store arriving sale headers and rebuild the histories of their customers, and no others.
+
+    The job is the store's one writer and changes no product, so it builds their catalogue once.
+    """
+    catalogue = materialize_table(histories.product_catalogue(store.snapshot().shop))
 
+    def stage(draft: Draft, arrived: DataFrame) -> None:
+        shop = draft.append("shop_sale", arrived).write().shop
+        accounts = arrived.selectExpr("customer AS customer_id").distinct()
+        buyers = shop.customer.join(accounts, "customer_id", "left_semi")
+        draft.upsert(HISTORIES.table, histories.from_tables(shop, buyers, catalogue), HISTORIES.key)
 
-def keep_histories(sales: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
-    """Store arriving sale headers and rebuild the histories of their customers, and no others."""
-    return into_store(sales, store, checkpoint, _stage_arrived_sales)
+    return into_store(sales, store, checkpoint, stage)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.sources.store import Draft, Store
 
 Stage = Callable[[Draft, DataFrame], Any]
-FollowUp = Callable[[Store, DataFrame], Any]
+FollowUp = Callable[[Store], Any]
 
 
 def into_store(
@@ -37,6 +37,6 @@ def into_store(
             draft.marks[stream_id] = number
             draft.publish()
         if follow_up:
-            follow_up(store, batch)
+            follow_up(store)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
