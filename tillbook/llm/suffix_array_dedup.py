@@ -28,6 +28,7 @@ from tillbook.llm.repeats import (
     listed_by_row,
     numbered_texts,
     outside,
+    repeated_singly,
     texts_with_spans,
     with_runs,
 )
@@ -100,25 +101,18 @@ class _Cutter:
             if prefixes:
                 yield row, size, symbols, prefixes
 
-    def pieces(self, row: int, text: bytes, wanted, is_crowded):
-        """The bytes under all windows of each wanted anchor, with a digest in place of the core.
-
-        The windows of a crowded anchor become a piece each, all core, which spreads them evenly.
-        """
+    def pieces(self, row: int, text: bytes, wanted, is_common):
+        """The bytes under all windows of each wanted anchor, with a digest in place of the core."""
         positions, firsts, lasts = self._anchors(text)
         ranges = dict(zip(positions.tolist(), zip(firsts.tolist(), lasts.tolist())))
-        for anchor, crowded in zip(wanted.tolist(), is_crowded.tolist()):
+        for anchor, common in zip(wanted.tolist(), is_common.tolist()):
             first, last = ranges.get(anchor, (0, -1))
             last = min(last, len(text) - self.window)
-            if crowded:
-                for start in range(first, last + 1):
-                    core = xxhash.xxh3_128_digest(text[start : start + self.window])
-                    yield row, start, core, core, core, 0, 1
-            elif first <= last:
+            if first <= last:
                 core = xxhash.xxh3_128_digest(text[anchor : anchor + self.core])
                 piece = text[first:anchor] + core + text[anchor + self.core : last + self.window]
                 digest = xxhash.xxh3_128_digest(piece)
-                yield row, first, digest, core, piece, anchor - first, last - first + 1
+                yield row, first, digest, core, piece, anchor - first, last - first + 1, common
 
 
 def _shared_stretches(texts: DataFrame, cutter: _Cutter) -> DataFrame:
@@ -175,6 +169,25 @@ def _repeated_windows(pieces: list[tuple]):
     return [(digest, first, last) for digest, (first, last) in found.items()]
 
 
+def _compare_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """For each piece's `digest`, the `first` and `last` of its windows that are repeated."""
+    common = pieces.where("is_common").groupBy("core").agg(F.count_distinct("digest").alias("n"))
+    crowded = stage(common.where(F.col("n") > capacity).select("core"))
+
+    def distinct(how: str) -> DataFrame:
+        chosen = pieces.join(crowded, "core", how)
+        return chosen.groupBy("core", "digest", "piece", "lead", "windows").count()
+
+    schema = "digest binary, first int, last int"
+    hits = map_groups(distinct("left_anti"), _repeated_windows, schema)
+    if crowded.isEmpty():
+        return hits
+    at = F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
+    window = F.col("piece").substr(F.col("at") + 1, F.length("piece") - F.col("windows") + 1)
+    singles = distinct("left_semi").withColumn("at", at).select("digest", "at", window, "count")
+    return hits.union(repeated_singly(singles.toDF("owner", "at", "window", "copies")))
+
+
 def _edge_spans(texts: DataFrame, close: DataFrame, cutter: _Cutter, capacity: int) -> DataFrame:
     """The repeated windows around close suffixes, where whole phrases have not settled them."""
     start = F.col("start")
@@ -185,15 +198,14 @@ def _edge_spans(texts: DataFrame, close: DataFrame, cutter: _Cutter, capacity: i
         close.groupBy("short")
         .agg(F.count("*").alias("members"), F.count_if(is_settled).alias("settled"))
         .where(F.col("members") > F.greatest("settled", F.lit(1)))
-        .select("short", (F.col("members") > capacity).alias("is_crowded"))
+        .select("short", (F.col("members") > capacity).alias("is_common"))
     )
     members = attach(close, unsettled, "short", how="inner")
-    wanted = stage(listed_by_row(members, "start", "is_crowded"))
-    schema = "row long, start int, digest binary, core binary, piece binary, lead int, windows int"
+    wanted = stage(listed_by_row(members, "start", "is_common"))
+    schema = """row long, start int, digest binary, core binary, piece binary, lead int,
+        windows int, is_common boolean"""
     pieces = stage(flat_map(texts.select("row", "text").join(wanted, "row"), cutter.pieces, schema))
-    distinct = pieces.groupBy("core", "digest", "piece", "lead", "windows").count()
-    hits = map_groups(distinct, _repeated_windows, "digest binary, first int, last int")
-    return pieces.join(hits, "digest").select(
+    return attach(pieces, _compare_pieces(pieces, capacity), "digest", how="inner").select(
         "row",
         (start + F.col("first")).alias("start"),
         (start + F.col("last") + cutter.window).alias("end"),
