@@ -3,7 +3,7 @@
 1. Texts are cut at their anchors (see `repeats`) into phrases, which serve as the alphabet. Where a
    phrase ends depends only on the bytes from its start on, so equal passages give equal phrases.
 2. A phrase that occurs once ends every match, just as the end of a text does. It is discarded, and
-   the stretches of phrases between such ends are the strings whose suffixes are sorted.
+   the distinct stretches of phrases between such ends are the strings whose suffixes are sorted.
 3. Neighbours in the suffix array compare their prefixes. Equal phrases of a window's length or
    more are a repeat. Neighbours that share less, but enough to lie in a repeated window, are close.
 4. A repeat can begin and end inside a phrase. Close suffixes whose windows are not removed already
@@ -83,23 +83,34 @@ class _Cutter:
             yield row, len(text), bounds[:-1], np.diff(bounds), names
 
     def stretches(self, row: int, starts, lengths, names, size: int):
-        """Runs of adjoining phrases, with digests of the two prefixes that each suffix compares."""
-        breaks = np.flatnonzero(starts[1:] != (starts + lengths)[:-1]) + 1
+        """The runs of adjoining phrases that are long enough to lie in a repeated window."""
+        ends = starts + lengths
+        breaks = np.flatnonzero(starts[1:] != ends[:-1]) + 1
         for low, high in pairwise([0, *breaks.tolist(), len(starts)]):
-            bounds = [*starts[low:high].tolist(), int(starts[high - 1] + lengths[high - 1])]
-            symbols = names[low:high]
-            packed, prefixes = symbols.tobytes(), []
-            for pos, start in enumerate(bounds):
-                decided = bisect_right(bounds, start + self.reach)
-                if decided == len(bounds):
-                    break
-                short = _name(packed[8 * pos : 8 * min(decided, pos + _SORT_DEPTH)])
-                whole = bisect_left(bounds, start + self.window)
-                end = bounds[whole] if whole < len(bounds) else None
-                long = None if end is None else _name(packed[8 * pos : 8 * whole])
-                prefixes.append((pos, start, short, long, end))
-            if prefixes:
-                yield row, size, symbols, prefixes
+            origin, end = int(starts[low]), int(ends[high - 1])
+            if end - origin > self.reach:
+                borders, symbols = (origin == 0, end == size), names[low:high]
+                digest = xxhash.xxh3_128_digest(bytes(borders) + symbols.tobytes())
+                yield row, origin, digest, symbols, lengths[low:high], *borders
+
+    def prefixes(self, string: int, copies: int, symbols, lengths, opens_text, closes_text):
+        """Per suffix: the two prefixes that it compares, and the bytes under its anchor's windows.
+
+        The `short` prefix is what the core decides, and the `long` one covers a whole window.
+        """
+        bounds, packed = [0, *np.cumsum(lengths).tolist()], symbols.tobytes()
+        for pos, start in enumerate(bounds):
+            decided = bisect_right(bounds, start + self.reach)
+            if decided == len(bounds):
+                return
+            short = _name(packed[8 * pos : 8 * min(decided, pos + _SORT_DEPTH)])
+            whole = bisect_left(bounds, start + self.window)
+            end = bounds[whole] if whole < len(bounds) else None
+            long = None if end is None else _name(packed[8 * pos : 8 * whole])
+            low, high = start - self.choices + 1, start + self.window
+            low = max(low, 0) if opens_text else low
+            high = min(high, bounds[-1]) if closes_text else high
+            yield string, pos, copies, start, end, short, long, low, high
 
     def pieces(self, row: int, text: bytes, wanted, is_common):
         """The bytes under all windows of each wanted anchor, with a digest in place of the core."""
@@ -122,33 +133,64 @@ def _shared_stretches(texts: DataFrame, cutter: _Cutter) -> DataFrame:
     repeated = phrases.groupBy("name").count().where(F.col("count") > 1).select("name")
     shared = attach(phrases, repeated, "name", how="left_semi")
     listed = listed_by_row(shared, "start", "length", "name")
-    schema = """row long, size int, symbols array<long>,
-        prefixes array<struct<pos: int, start: int, short: long, long: long, end: int>>"""
+    schema = """row long, origin int, stretch binary, symbols array<long>, lengths array<int>,
+        opens_text boolean, closes_text boolean"""
     sized = listed.join(parsed.select("row", "size"), "row")
-    return stage_numbered(flat_map(sized, cutter.stretches, schema), "string")
+    return stage(flat_map(sized, cutter.stretches, schema))
 
 
-def _close_suffixes(stretches: DataFrame) -> DataFrame:
+def _distinct_strings(stretches: DataFrame) -> DataFrame:
+    content = F.first(F.struct("symbols", "lengths", "opens_text", "closes_text")).alias("content")
+    counted = stretches.groupBy("stretch").agg(F.count("*").alias("copies"), content)
+    return stage_numbered(counted, "string")
+
+
+def _close_suffixes(strings: DataFrame, cutter: _Cutter) -> DataFrame:
     """Suffixes that share their `short` prefix with a neighbour; `end` is set for a whole repeat.
 
-    The suffix array is read in blocks. A suffix at the edge of one is taken to be close.
+    The copies of a string are one another's neighbours. The suffix array is read in blocks, and a
+    suffix at the edge of one is taken to be close.
     """
-    symbols = stretches.select("string", F.posexplode("symbols").alias("pos", "symbol"))
-    prefixes = stretches.select("string", "row", "size", F.inline("prefixes"))
+    symbols = strings.select("string", F.posexplode("content.symbols").alias("pos", "symbol"))
+    schema = """string long, pos int, copies long, start int, end int, short long, long long,
+        low int, high int"""
+    prefixes = flat_map(strings.select("string", "copies", "content.*"), cutter.prefixes, schema)
     ranked = prefixes.join(suffix_ranks(symbols, _SORT_DEPTH), ["string", "pos"])
     block = Window.partitionBy(F.floor(F.col("rank") / _NEIGHBOURS_AT_ONCE)).orderBy("rank")
 
     def is_shared(prefix: str) -> Column:
-        return F.col(prefix).isin(F.lag(prefix).over(block), F.lead(prefix).over(block))
+        neighbours = F.lag(prefix).over(block), F.lead(prefix).over(block)
+        return (F.col("copies") > 1) | F.col(prefix).isin(*neighbours)
 
     compared = ranked.select(
-        *["row", "size", "start", "short"],
+        *["string", "copies", "start", "short", "low", "high"],
         F.when(is_shared("long"), F.col("end")).alias("end"),
         F.coalesce(is_shared("short"), F.lit(True)).alias("is_close"),
     )
     return compared.where("is_close").drop("is_close")
 
 
+def _unsettled(close: DataFrame, capacity: int) -> DataFrame:
+    """The close suffixes whose windows whole repeats do not cover, and all their partners."""
+    is_settled = (F.col("run_start") <= F.col("low")) & (F.col("run_end") >= F.col("high"))
+    settled = F.sum(F.when(is_settled, F.col("copies"))).alias("settled")
+    groups = (
+        close.groupBy("short")
+        .agg(F.sum("copies").alias("members"), settled)
+        .where(F.col("members") > F.greatest("settled", F.lit(1)))
+        .select("short", (F.col("members") > capacity).alias("is_common"))
+    )
+    return attach(close, groups, "short", how="inner").select("string", "start", "is_common")
+
+
+def _in_texts(findings: DataFrame, places: DataFrame) -> DataFrame:
+    """Repeat what was found at a `start` in a `string` for every `row` that holds the string."""
+    listed = findings.groupBy("string").agg(F.collect_list(F.struct("*")).alias("findings"))
+    found = attach(places, listed, "string", how="inner")
+    placed = found.select("row", "origin", F.inline("findings"))
+    return placed.withColumn("start", F.col("origin") + F.col("start"))
+
+
 def _repeated_windows(pieces: list[tuple]):
     """For the distinct pieces of one core: the first and last of their windows that occur twice.
 
@@ -188,20 +230,9 @@ def _compare_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return hits.union(repeated_singly(singles.toDF("owner", "at", "window", "copies")))
 
 
-def _edge_spans(texts: DataFrame, close: DataFrame, cutter: _Cutter, capacity: int) -> DataFrame:
-    """The repeated windows around close suffixes, where whole phrases have not settled them."""
-    start = F.col("start")
-    is_settled = (F.col("run_start") <= F.greatest(start - cutter.choices + 1, F.lit(0))) & (
-        F.col("run_end") >= F.least(start + cutter.window, F.col("size"))
-    )
-    unsettled = (
-        close.groupBy("short")
-        .agg(F.count("*").alias("members"), F.count_if(is_settled).alias("settled"))
-        .where(F.col("members") > F.greatest("settled", F.lit(1)))
-        .select("short", (F.col("members") > capacity).alias("is_common"))
-    )
-    members = attach(close, unsettled, "short", how="inner")
-    wanted = stage(listed_by_row(members, "start", "is_common"))
+def _edge_spans(texts: DataFrame, edges: DataFrame, cutter: _Cutter, capacity: int) -> DataFrame:
+    """The repeated windows of the anchors that whole phrases have not settled."""
+    start, wanted = F.col("start"), stage(listed_by_row(edges, "start", "is_common"))
     schema = """row long, start int, digest binary, core binary, piece binary, lead int,
         windows int, is_common boolean"""
     pieces = stage(flat_map(texts.select("row", "text").join(wanted, "row"), cutter.pieces, schema))
@@ -240,9 +271,15 @@ def remove_repeated_bytes(
     if window_bytes < 2 * _GRAM_BYTES:
         raise ValueError(f"a window needs at least {2 * _GRAM_BYTES} bytes")
     texts, cutter = numbered_texts(docs), _Cutter(window_bytes)
-    close = stage(with_runs(_close_suffixes(_shared_stretches(texts, cutter))))
-    whole = close.where(F.col("start") == F.col("run_start")).select("row", "start", "run_end")
-    spans = _edge_spans(texts, close, cutter, capacity).union(whole)
+    stretches = _shared_stretches(texts, cutter)
+    strings = _distinct_strings(stretches)
+    close = stage(with_runs(_close_suffixes(strings, cutter), "string"))
+    places = stage(stretches.join(strings, "stretch").select("string", "row", "origin"))
+    start = F.col("start")
+    runs = close.where(start == F.col("run_start")).withColumn("length", F.col("run_end") - start)
+    whole = _in_texts(runs.select("string", "start", "length"), places)
+    edges = _edge_spans(texts, _in_texts(_unsettled(close, capacity), places), cutter, capacity)
+    spans = edges.union(whole.select("row", start, start + F.col("length")))
     return texts_with_spans(texts, spans).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
