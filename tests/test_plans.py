@@ -50,7 +50,8 @@ def test_request_filters_and_columns_reach_the_scan(plan):
 
 
 def test_a_line_is_parsed_once(plan):
-    assert plan("audit_entries").count("parseJson") == 1
+    assert plan("lookup_documents").count("parseJson") == 2, "once for each of two collections"
+    assert "parseJson" not in plan("audit_entries"), "the quarantine's parse is reused"
     assert plan("csv_ledger_read").count("regexp_extract_all") == 1
 
 

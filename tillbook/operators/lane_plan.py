@@ -8,7 +8,7 @@ sale to keep linked ones near. A SKU with more demands than a lane holds is cut
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
@@ -34,6 +34,10 @@ class LanePlan(NamedTuple):
     has_parted_family: bool
 
 
+def _own_id() -> Column:
+    return F.xxhash64("sku")
+
+
 def _own_lane(*identity: str) -> Column:
     return -1 - F.shiftrightunsigned(F.xxhash64(*identity), 1)
 
@@ -52,32 +56,48 @@ def _loads(demands: DataFrame, stock: DataFrame) -> DataFrame:
             F.greatest(F.count("requested"), F.count_if(F.col("quantity") > 0)).alias("load"),
         )
         .where(F.col("demands") > 0)
-        .withColumns({"family": F.xxhash64("sku"), "unit": F.xxhash64("sku")})
+        .withColumns({"family": _own_id(), "unit": _own_id(), "unit_load": F.col("load")})
     )
 
 
 def _in_families(skus: DataFrame, demands: DataFrame, capacity: int) -> DataFrame:
     """Set each SKU's `family`, and make that its `unit` of packing if the family fits a lane."""
-    items = demands.select("seq", F.xxhash64("sku").alias("unit"))
+    items = demands.select("seq", _own_id().alias("unit"))
     hubs = items.groupBy("seq").agg(F.min("unit").alias("hub"))
     roots = component_roots(attach(items, hubs, "seq").drop("seq")).toDF("unit", "root")
     related = skus.join(roots, "unit", "left").withColumn("family", F.coalesce("root", "unit"))
-    families = related.groupBy("family").agg((F.sum("load") <= capacity).alias("fits"))
-    unit = F.when(F.col("fits"), F.col("family")).otherwise(F.col("unit"))
-    return attach(related, families, "family").withColumn("unit", unit).select(skus.columns)
+    families = related.groupBy("family").agg(F.sum("load").alias("total"))
+    fitting = attach(related, families.where(F.col("total") <= capacity), "family")
+    unit = F.nvl2("total", "family", "unit")
+    return fitting.withColumns({"unit": unit, "unit_load": F.coalesce("total", "load")})
 
 
-def _packed(skus: DataFrame, largest_shared: int, width: int) -> DataFrame:
-    """Add `lane`. Small units lie end to end, and share a lane if they start in one `width`."""
-    units = skus.groupBy("family", "unit").agg(
-        F.min("first_seq").alias("first_seq"), F.sum("load").alias("load")
-    )
-    shares = F.col("load") <= largest_shared
-    laid = running_sum(
-        units, ["family", "first_seq", "unit"], F.when(shares, F.col("load")), "before"
-    )
-    lane = F.when(shares, F.floor(F.col("before") / width)).otherwise(_own_lane("unit"))
-    return skus.join(laid.select("unit", lane.alias("lane")), "unit")
+def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Row]:
+    """The SKUs with their `lane` and flags, and which of the flags any of them has.
+
+    Small units lie end to end, and share a lane if they start within one width. A unit is named
+    after one of its SKUs, which comes last and carries the load, so all of them start together.
+    """
+    is_small, is_last = F.col("unit_load") <= capacity // 2, F.col("unit") == _own_id()
+    weight = F.when(is_small & is_last, F.col("unit_load"))
+    flags = {
+        "is_cut": F.col("demands") > capacity,
+        "is_deep": F.col("load") > F.greatest("demands", F.lit(capacity // 2)),
+        "is_parted": F.col("unit") != F.col("family"),
+    }
+    laid = running_sum(skus, ["family", is_last, "first_seq", "sku"], weight, "before")
+    laid = materialize_table(laid.withColumns(flags))
+    found = laid.agg(
+        or_zero(F.sum(weight)).alias("shared"),
+        F.coalesce(F.max(weight), F.lit(1)).alias("largest"),
+        *[(F.count_if(flag) > 0).alias(flag) for flag in flags],
+    ).first()
+    # Lanes that depend on each other are made full, and others small enough to use all tasks.
+    width = capacity - found.largest + 1
+    if not found.is_parted:
+        width = min(width, max(ceil(found.shared / shuffle_partitions(skus.sparkSession)), 1))
+    lane = F.when(is_small, F.floor(F.col("before") / width)).otherwise(_own_lane("unit"))
+    return laid.withColumn("lane", lane), found
 
 
 def _sliced(demands: DataFrame, capacity: int) -> DataFrame:
@@ -103,28 +123,9 @@ def plan_lanes(demands: DataFrame, stock: DataFrame, whole_sales: bool) -> LaneP
     """Spread demands over lanes. They are read several times, so they should be materialized."""
     spark, demands = demands.sparkSession, demands.select(*DEMAND_COLUMNS)
     capacity, skus = task_rows(spark), _loads(demands, stock)
-    half, load = capacity // 2, F.col("load")
     if whole_sales:
         skus = _in_families(skus, demands, capacity)
-    is_deep = load > F.greatest("demands", F.lit(half))
-    flags = {"is_cut": F.col("demands") > capacity, "is_deep": is_deep}
-    skus = materialize_table(skus.withColumns(flags))
-    found = (
-        skus.groupBy("family", "unit")
-        .agg(F.sum("load").alias("load"), *[F.bool_or(flag).alias(flag) for flag in flags])
-        .agg(
-            or_zero(F.sum(F.when(load <= half, load))).alias("shared"),
-            F.coalesce(F.max(F.when(load <= half, load)), F.lit(1)).alias("largest"),
-            *[(F.count_if(flag) > 0).alias(flag) for flag in flags],
-            (F.count_if(F.col("unit") != F.col("family")) > 0).alias("is_parted"),
-        )
-        .first()
-    )
-    # Lanes that depend on each other are made full, and others small enough to use all tasks.
-    width = capacity - found.largest + 1
-    if not found.is_parted:
-        width = min(width, max(ceil(found.shared / shuffle_partitions(spark)), 1))
-    skus = materialize_table(_packed(skus, half, width))
+    skus, found = _packed(skus, capacity)
     placed = lookup(demands, skus.select("sku", "lane", "is_cut"), "sku").withColumns(
         {"slice": F.lit(0).cast("bigint"), "atomic": F.lit(whole_sales)}
     )
