@@ -7,8 +7,8 @@ Long Strings" (2011).
 
 An internal node is a repeat that cannot be extended to the right. The tree holds only suffixes that
 start at anchors (see `repeats`), so the leaves of each deep node are extended to the left as far as
-they agree, which makes the repeat maximal. A suffix whose first words occur nowhere else hangs
-under no deep node, and its text is not sent to any subtree.
+they agree, which makes the repeat maximal. Text is sent to a subtree once for all suffixes that
+share a leaf, and not at all for one whose first words occur nowhere else: no deep node is above it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,6 +37,8 @@ from tillbook.operators.joins import attach
 
 WINDOW_WORDS = 35
 
+_OPENING_BYTES = 8
+
 
 class Node(NamedTuple):
     """An internal node: the words on the path to it, and the range of sorted leaves below it."""
@@ -79,11 +81,15 @@ class _Words:
         self._text = b" ".join([b"", *words, b""])
         self._spaces = np.flatnonzero(np.frombuffer(self._text, np.uint8) == ord(" "))
 
-    def forwards(self, start: int, end: int) -> bytes:
-        return self._text[self._spaces[start] + 1 : self._spaces[end] + 1]
+    def _slices(self, starts: np.ndarray, ends: np.ndarray, shift: int) -> list[bytes]:
+        lows, highs = ((self._spaces[places] + shift).tolist() for places in (starts, ends))
+        return [self._text[low:high] for low, high in zip(lows, highs)]
+
+    def forwards(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return self._slices(starts, ends, 1)
 
-    def backwards(self, start: int, end: int) -> bytes:
-        return self._text[self._spaces[start] : self._spaces[end]][::-1]
+    def backwards(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [words[::-1] for words in self._slices(starts, ends, 0)]
 
 
 @dataclass(frozen=True)
@@ -100,19 +106,28 @@ class _Forest:
     def _words(self, text: bytes) -> _Words:
         return _Words(text, self.window, self.window - self.deep + 1)
 
-    def openings(self, row: int, text: bytes):
-        """A hash of the first words of each anchor's suffix."""
+    def _leaf_names(self, words: _Words, places, firsts, lasts) -> list[bytes]:
+        """A hash of each suffix's first words, and then one of all the words under its windows."""
+        openings = map(xxhash.xxh3_64_digest, words.forwards(places, places + self.deep))
+        spans, leads = words.forwards(firsts, lasts + self.window), (places - firsts).tolist()
+        return list(map(bytes.__add__, openings, map(xxhash.xxh3_64_digest, spans, leads)))
+
+    def suffixes(self, row: int, text: bytes):
+        """Where a text's sampled suffixes start, and the names of their leaves."""
         words = self._words(text)
-        starts = (words.forwards(at, at + self.deep) for at in words.anchors.tolist())
-        yield row, np.fromiter(map(xxhash.xxh3_64_intdigest, starts), np.uint64).view(np.int64)
+        yield row, words.anchors, self._leaf_names(words, words.anchors, words.firsts, words.lasts)
 
-    def suffixes(self, row: int, text: bytes, wanted: np.ndarray):
-        """Each wanted anchor's suffix and the words before it, as far as its windows reach."""
+    def leaves(self, row: int, text: bytes, places: np.ndarray, copies: np.ndarray):
+        """The suffixes at these places and the words before them, as far as their windows reach."""
         words = self._words(text)
-        chosen = (part[wanted].tolist() for part in (words.anchors, words.firsts, words.lasts))
-        for at, first, last in zip(*chosen):
-            suffix, before = words.forwards(at, last + self.window), words.backwards(first, at)
-            yield row, at, xxhash.xxh3_128_digest(before + b" " + suffix), suffix, before
+        wanted = np.searchsorted(words.anchors, places)
+        firsts, lasts = words.firsts[wanted], words.lasts[wanted]
+        return zip(
+            words.forwards(places, lasts + self.window),
+            words.backwards(firsts, places),
+            self._leaf_names(words, places, firsts, lasts),
+            copies.tolist(),
+        )
 
     def windows(self, suffix: bytes, before: bytes, leaf: bytes, copies: int):
         """Each window that a leaf stands for, by where it starts relative to the leaf's anchor."""
@@ -142,15 +157,17 @@ class _Forest:
         return [(names[leaf], left, right) for leaf, (left, right) in reach.items()]
 
 
-def _branching_suffixes(texts: DataFrame, forest: _Forest) -> DataFrame:
-    """The suffixes that lie under a deep node."""
-    texts = texts.select("row", "text")
-    listed = stage(flat_map(texts, forest.openings, "row long, openings array<long>"))
-    openings = listed.select("row", F.posexplode("openings").alias("anchor", "opening"))
-    repeated = openings.groupBy("opening").count().where(F.col("count") > 1)
-    wanted = stage(listed_by_row(attach(openings, repeated, "opening", how="left_semi"), "anchor"))
-    schema = "row long, at int, leaf binary, suffix binary, before binary"
-    return stage(flat_map(texts.join(wanted, "row"), forest.suffixes, schema))
+def _deep_leaves(texts: DataFrame, suffixes: DataFrame, forest: _Forest) -> DataFrame:
+    """The distinct leaves under deep nodes, each read from one of the texts that hold it."""
+    copies = F.count("*").alias("copies")
+    holder = [F.first(name).alias(name) for name in ("row", "at")]
+    distinct = stage(suffixes.groupBy("leaf").agg(copies, *holder))
+    named = distinct.withColumn("opening", F.substring("leaf", 1, _OPENING_BYTES)).drop("leaf")
+    openings = named.groupBy("opening").agg(F.sum("copies").alias("total"))
+    deep = attach(named, openings.where(F.col("total") > 1), "opening", how="left_semi")
+    wanted = texts.select("row", "text").join(stage(listed_by_row(deep, "at", "copies")), "row")
+    schema = "suffix binary, before binary, leaf binary, copies long"
+    return stage(flat_map(wanted, forest.leaves, schema))
 
 
 def partition_by_prefix(leaves: DataFrame, longest: int, capacity: int) -> DataFrame:
@@ -175,13 +192,12 @@ def partition_by_prefix(leaves: DataFrame, longest: int, capacity: int) -> DataF
     return grouped
 
 
-def _reaches(suffixes: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
+def _reaches(leaves: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
     """For each distinct `leaf` in a repeat, how many words `left` and `right` of it are repeated.
 
     Leaves that are to be extended to the left cannot be parted below the first deep node. Where
     that node has too many, each of their windows takes its whole length as its prefix instead.
     """
-    leaves = stage(suffixes.groupBy("suffix", "before", "leaf").agg(F.count("*").alias("copies")))
     grouped, fits = partition_by_prefix(leaves, forest.deep, capacity), F.col("prefix").isNotNull()
     subtrees = grouped.where(fits).select("prefix", *leaves.columns)
     found = map_groups(subtrees, forest.maximal_repeats, "leaf binary, left int, right int")
@@ -213,8 +229,11 @@ def remove_repeated_words(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     texts, forest = numbered_texts(docs), _Forest(window_words)
-    suffixes = _branching_suffixes(texts, forest)
-    spans = attach(suffixes, _reaches(suffixes, forest, capacity), "leaf", how="inner").select(
+    schema = "row long, at array<int>, leaf array<binary>"
+    listed = stage(flat_map(texts.select("row", "text"), forest.suffixes, schema))
+    suffixes = listed.select("row", F.inline(F.arrays_zip("at", "leaf")))
+    reaches = _reaches(_deep_leaves(texts, suffixes, forest), forest, capacity)
+    spans = attach(suffixes, reaches, "leaf", how="inner").select(
         "row",
         (F.col("at") - F.col("left")).alias("start"),
         (F.col("at") + F.col("right")).alias("end"),
