@@ -15,7 +15,7 @@ def lookup(
     A filter on the key reaches both scans, and adaptive execution splits a hot key. Without `to`,
     both sides call the key `on` and the result holds it once.
     """
-    joined = rows.join(table, F.col(on) == F.col(to) if to else on, how)
+    joined = rows.join(table, rows[on] == table[to] if to else on, how)
     return joined if to else joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
