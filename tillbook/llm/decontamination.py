@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import text_bytes, text_digest, typed_as, whole_row
 from tillbook.llm.staging import stage
 from tillbook.llm.tasks import map_partitions
-from tillbook.llm.templates import Reader, slot_pattern, template_windows, wording
+from tillbook.llm.templates import Reader, slot_pattern, wording
 
 WINDOW_TOKENS = 12
 MIN_ITEM_TOKENS = 6
@@ -33,7 +33,7 @@ def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) ->
         for item_id, text in items:
             kinds, values = reader.read(text)
             length = min(max(len(kinds), min_tokens), window_tokens)
-            for hashes in template_windows(kinds, values, length):
+            for hashes in reader.windows(kinds, values, length):
                 for at, template in enumerate(hashes.tolist()):
                     window = values[at : at + length]
                     yield item_id, length, template, wording(window), slot_pattern(window)
@@ -61,7 +61,7 @@ def _suspect_windows(docs: DataFrame, lengths: Sequence[int], bitmap: np.ndarray
         for digest, text in texts:
             kinds, values = reader.read(text)
             for length in lengths:
-                for hashes in template_windows(kinds, values, length):
+                for hashes in reader.windows(kinds, values, length):
                     is_set = bits[(hashes >> 6) & (_BITMAP_WORDS - 1)] >> (hashes & 63) & 1
                     for at in np.flatnonzero(is_set).tolist():
                         window = values[at : at + length]

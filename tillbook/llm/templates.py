@@ -5,17 +5,17 @@ punctuation are ignored. Capitals mark names, but a copy may have lost or gained
 text is read twice: once with names as slots, and once with names as plain words.
 """
 
-import re
-import struct
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
 PLAIN, NUMBER, UNIT, NAME = range(4)
 
-_TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£¥°]")
+# A token is a run of letters, of digits with their separators, or of unit signs.
+_OTHER, _LETTER, _DIGIT, _SEPARATOR, _SIGN = range(5)
+_SEPARATORS, _UNIT_SIGNS = ".,", "$€£¥°%"
 
 # English numerals.
 _NUMBER_WORDS = """
@@ -24,7 +24,7 @@ _NUMBER_WORDS = """
     hundred thousand million billion
 """
 # Units of length, mass, volume, time, speed, money, temperature and proportion.
-_UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr mph kph $ € £ ¥ ° %"
+_UNIT_SYMBOLS = "mm cm m km ft yd mi mg g kg lb lbs oz ml l ms sec min h hr mph kph"
 _UNIT_NOUNS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
     gram kilogram ton ounce pound liter litre cup gallon second minute hour day week month year
@@ -44,51 +44,79 @@ _KINDS = (
     | dict.fromkeys(f"{_UNIT_SYMBOLS} {_IRREGULAR_UNITS}".split(), UNIT)
     | {noun + ending: UNIT for noun in _UNIT_NOUNS.split() for ending in ("", "s")}
 )
-_REMEMBERED_TOKENS = 300_000
-_MULTIPLIER = 0x9E3779B97F4A7C15
-
-
-class Reader(dict):
-    """Turns texts into token kinds and values, remembering a bounded number of tokens."""
-
-    def __missing__(self, token: str) -> bytes:
-        if len(self) >= _REMEMBERED_TOKENS:
-            self.clear()
-        value = token.casefold()
-        if token[0].isdecimal():
-            kind, value = NUMBER, value.replace(",", "")
-        else:
-            kind = _KINDS.get(value, NAME if token[0].isupper() and not token.isupper() else PLAIN)
-        self[token] = packed = struct.pack("<QQ", kind, xxhash.xxh3_64_intdigest(value.encode()))
-        return packed
+_BASE = 0x9E3779B97F4A7C15
+
+
+class Reader:
+    """Turns texts into tokens and template windows, by tables over all characters."""
+
+    def __init__(self):
+        codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+        characters = codes.view("U1")
+        self._is_upper, self._is_lower = np.char.isupper(characters), np.char.islower(characters)
+        self._classes = np.where(np.char.isalpha(characters), _LETTER, _OTHER).astype(np.uint8)
+        self._classes[np.char.isdecimal(characters)] = _DIGIT
+        self._classes[list(map(ord, _SEPARATORS))] = _SEPARATOR
+        self._classes[list(map(ord, _UNIT_SIGNS))] = _SIGN
+        cased = np.flatnonzero(self._is_upper | self._is_lower).tolist()
+        self._folded = codes.copy()
+        self._folded[cased] = [ord(chr(code).casefold()[0]) for code in cased]
+        self._powers = self._inverse_powers = np.empty(0, np.uint64)
+        _, known = self._tokens(" ".join(_KINDS))
+        rising = np.argsort(known)
+        self._known, self._known_kinds = known[rising], np.array(list(_KINDS.values()))[rising]
+
+    def _hashes(self, symbols: np.ndarray, starts, ends) -> np.ndarray:
+        """Polynomial hashes of many slices of one sequence, from its running sums."""
+        if len(self._powers) < len(symbols):
+            self._powers, self._inverse_powers = (
+                np.cumprod(np.full(2 * len(symbols), base, np.uint64))
+                for base in (_BASE, pow(_BASE, -1, 2**64))
+            )
+        sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(symbols * self._powers[: len(symbols)], out=sums[1:])
+        hashes = (sums[ends] - sums[starts]) * self._inverse_powers[starts] * np.uint64(_BASE)
+        return hashes ^ hashes >> np.uint64(32)
+
+    def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's kind as far as its characters tell, and a hash of it without case."""
+        padded = f" {text.replace('ß', 'ss')} "
+        codes = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.intp)
+        classes = self._classes[codes]
+        marks = np.flatnonzero(classes == _SEPARATOR)
+        in_number = (classes[marks - 1] == _DIGIT) & (classes[marks + 1] == _DIGIT)
+        classes[marks] = np.where(in_number, _DIGIT, _OTHER)
+        bounds = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+        runs = np.flatnonzero(classes[bounds] != _OTHER)
+        starts, ends = bounds[runs], bounds[runs + 1]
+        is_name = self._is_upper[codes[starts]] & self._is_lower[codes[starts + 1]]
+        kinds = np.where(is_name, NAME, PLAIN).astype(np.uint64)
+        kinds[classes[starts] == _DIGIT], kinds[classes[starts] == _SIGN] = NUMBER, UNIT
+        return kinds, self._hashes(self._folded[codes], starts, ends)
 
     def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The kind of each token, and a hash of its value."""
-        tokens = _TOKEN.findall(text.decode(errors="replace"))
-        pairs = np.frombuffer(b"".join(map(self.__getitem__, tokens)), "<u8")
-        return pairs[0::2], pairs[1::2]
-
-
-def _window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    powers = np.cumprod(np.full(length, _MULTIPLIER, np.uint64))
-    return sliding_window_view(symbols, length) @ powers
-
-
-def template_windows(kinds: np.ndarray, values: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """For each reading, the hash of the template window that starts at each token.
-
-    A window that is mostly slots would fit any table of figures, so it keeps its values.
-    """
-    if len(kinds) < length:
-        return
-    is_typed = kinds != PLAIN
-    for is_slot in (is_typed, is_typed & (kinds != NAME)):
-        hashes = _window_hashes(np.where(is_slot, kinds, values), length)
-        slots = np.concatenate(([0], np.cumsum(is_slot)))
-        is_vague = 2 * (slots[length:] - slots[:-length]) > length
-        if is_vague.any():
-            hashes = np.where(is_vague, _window_hashes(values, length), hashes)
-        yield hashes.view(np.int64)
+        kinds, values = self._tokens(text.decode(errors="replace"))
+        nearest = np.searchsorted(self._known[:-1], values)
+        is_known = self._known[nearest] == values
+        kinds[is_known] = self._known_kinds[nearest[is_known]]
+        return kinds, values
+
+    def windows(self, kinds: np.ndarray, values: np.ndarray, length: int) -> Iterator[np.ndarray]:
+        """For each reading, the hash of the template window that starts at each token.
+
+        A window that is mostly slots would fit any table of figures, so it keeps its values.
+        """
+        if len(kinds) < length:
+            return
+        starts, ends, is_typed = slice(len(kinds) - length + 1), slice(length, None), kinds != PLAIN
+        for is_slot in (is_typed, is_typed & (kinds != NAME)):
+            hashes = self._hashes(np.where(is_slot, kinds, values), starts, ends)
+            slots = np.concatenate(([0], np.cumsum(is_slot)))
+            is_vague = 2 * (slots[ends] - slots[starts]) > length
+            if is_vague.any():
+                hashes = np.where(is_vague, self._hashes(values, starts, ends), hashes)
+            yield hashes.view(np.int64)
 
 
 def wording(values: np.ndarray) -> int:
