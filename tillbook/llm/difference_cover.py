@@ -33,42 +33,37 @@ def _named(sample: DataFrame) -> DataFrame:
     return named.select(*_SUFFIX, F.col("name").alias("symbol"))
 
 
-def _merged(suffixes: DataFrame) -> DataFrame:
+def _numbered(sample: DataFrame) -> DataFrame:
+    """Rank suffixes by their triple alone, which ends the recursion."""
+    counted = running_totals(sample.withColumn("n", F.lit(1)), _TRIPLE + _SUFFIX, ["n"], _SUFFIX)
+    return counted.select(*_SUFFIX, F.col("n_before").alias("rank"))
+
+
+def _merged(suffixes: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Rank all suffixes, given the `rank` of sampled ones at zero, one and two steps ahead.
 
-    No one sort key suits all three phases, but each two phases share one. So a suffix enters two
-    sorts. In one it counts all suffixes before it, in the other those of the phase that it has not
-    met yet, and the two counts add up to its rank.
+    No one sort key suits all three phases, but phase 0 shares one with each sampled phase. So the
+    rest enters two sorts, and every suffix counts those before it that it has not counted yet.
     """
-    zero, phase, pair = F.lit(0).cast("long"), F.col("phase"), F.col("pair")
-    keys_of_pair = [
-        [F.col("symbol"), F.col("rank_1"), zero],
-        [F.col("rank"), zero, zero],
-        [F.col("symbol"), F.col("second"), F.col("rank_2")],
-    ]
-    keys = {f"key_{n}": F.array(*parts)[pair] for n, parts in enumerate(zip(*keys_of_pair))}
-    # Sort number p holds the phases p and p + 1, and phase p is its host.
-    entries = suffixes.withColumn("pair", F.explode(F.array(phase, (phase + 2) % 3))).select(
-        *_SUFFIX,
-        "pair",
-        *[key.alias(name) for name, key in keys.items()],
-        (pair == phase).cast("int").alias("host"),
-        (pair != phase).cast("int").alias("guest"),
-    )
-    counted = running_totals(
-        entries, ["pair", *keys, *_SUFFIX], ["host", "guest"], keep=[*_SUFFIX, "pair"]
-    )
-    sizes = dict(counted.groupBy("pair").agg(F.sum("host")).collect())
-    first, second, third = (sizes.get(n, 0) for n in range(3))
-    hosts = F.col("host_before") - F.lit([0, first, first + second])[pair]
-    guests = F.col("guest_before") - F.lit([0, second, second + third])[pair]
-    return counted.select(*_SUFFIX, (hosts + guests * F.col("host")).alias("rank"))
+    phase, is_second = F.col("phase"), F.col("partner") == 2
+    partners = F.when(phase == 0, F.lit([1, 2])).otherwise(F.array(phase))
+    # Both sorts run as one, in which the first has its symbols moved below zero.
+    keys = {
+        "key_0": F.col("symbol") + F.when(is_second, 0).otherwise(-(2**63)),
+        "key_1": F.when(is_second, F.col("second")).otherwise(F.col("rank_1")),
+        "key_2": F.when(is_second, F.col("rank_2")),
+    }
+    kinds = {"rest": (phase == 0).cast("byte"), "sampled": (phase > 0).cast("byte")}
+    entries = suffixes.withColumn("partner", F.explode(partners)).withColumns(keys | kinds)
+    counted = running_totals(entries, [*keys, *_SUFFIX], list(kinds), [*_SUFFIX, "partner", "rank"])
+    rest = F.col("rest_before") - F.when(is_second, sizes.get(0, 0)).otherwise(0)
+    sampled = F.col("sampled_before") - F.when(is_second, sizes.get(1, 0)).otherwise(0)
+    part = F.coalesce(F.col("rank") + rest, F.when(is_second, sampled), sampled + rest)
+    return counted.select(*_SUFFIX, part.alias("rank"))
 
 
 def _rank_parts(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
     """Rows whose `rank` adds up, per suffix, to that suffix's rank."""
-    if stride >= depth:
-        return symbols.withColumnRenamed("symbol", "rank")
     triples = stage(
         symbols.select(
             *_SUFFIX,
@@ -78,7 +73,11 @@ def _rank_parts(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
             (F.floor(F.col("pos") / stride) % 3).cast("int").alias("phase"),
         )
     )
-    sample_ranks = _rank_parts(_named(triples.where(F.col("phase") > 0)), depth, 3 * stride)
+    sample = triples.where(F.col("phase") > 0)
+    if 3 * stride < depth:
+        sample_ranks = _rank_parts(_named(sample), depth, 3 * stride)
+    else:
+        sample_ranks = _numbered(sample)
     # One shuffle by string serves both to attach the ranks and to look ahead at them.
     ranked = (
         triples.drop("third")
@@ -89,7 +88,7 @@ def _rank_parts(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
         .withColumn("phase", F.col("phase").cast("int"))
         .withColumns({f"rank_{steps}": _ahead("rank", steps, stride) for steps in (1, 2)})
     )
-    return _merged(ranked)
+    return _merged(ranked, dict(triples.groupBy("phase").count().collect()))
 
 
 def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
@@ -99,5 +98,5 @@ def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
     lexicographic order of the first `depth` symbols; suffixes that agree so far are ranked next to
     one another. With the length of the longest string as depth, this is the full suffix array.
     """
-    parts = _rank_parts(symbols.select(*_SUFFIX, "symbol"), max(depth, 2), 1)
+    parts = _rank_parts(symbols.select(*_SUFFIX, "symbol"), depth, 1)
     return parts.groupBy(*_SUFFIX).agg(F.sum("rank").alias("rank"))
