@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes
-from tillbook.llm.staging import stage, stage_numbered
+from tillbook.llm.staging import join_findings, stage, stage_numbered
 from tillbook.operators.joins import attach
 
 # So many distinct suffixes are compared in one task's memory at most; larger groups are split.
@@ -83,7 +83,7 @@ def texts_with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     runs = with_runs(spans).select("row", "run_start", "run_end").distinct()
     listed = stage(listed_by_row(runs, "run_start", "run_end"))
     none = F.array().cast("array<int>")
-    return texts.join(listed, "row", "left").select(
+    return join_findings(texts, listed, "row", "left").select(
         "doc_id",
         "text",
         F.coalesce("run_start", none).alias("starts"),

@@ -39,6 +39,15 @@ def stage_numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     return stage(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join documents to what was found about them, at most one row for each value of `on`.
+
+    Findings grow with the corpus and are many times larger in memory than compressed, so they are
+    never broadcast. A hash join spares sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), on, how)
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[str], weights: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:

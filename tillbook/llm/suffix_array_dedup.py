@@ -10,7 +10,6 @@
    compare those windows byte by byte, which makes the result exact.
 """
 
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -32,7 +31,7 @@ from tillbook.llm.repeats import (
     texts_with_spans,
     with_runs,
 )
-from tillbook.llm.staging import stage, stage_numbered
+from tillbook.llm.staging import join_findings, stage, stage_numbered
 from tillbook.llm.tasks import flat_map, map_groups
 from tillbook.operators.joins import attach
 
@@ -97,20 +96,22 @@ class _Cutter:
         """Per suffix: the two prefixes that it compares, and the bytes under its anchor's windows.
 
         The `short` prefix is what the core decides, and the `long` one covers a whole window.
+        The last suffixes have no long prefix, or neither, so these arrays may be shorter.
         """
-        bounds, packed = [0, *np.cumsum(lengths).tolist()], symbols.tobytes()
-        for pos, start in enumerate(bounds):
-            decided = bisect_right(bounds, start + self.reach)
-            if decided == len(bounds):
-                return
-            short = _name(packed[8 * pos : 8 * min(decided, pos + _SORT_DEPTH)])
-            whole = bisect_left(bounds, start + self.window)
-            end = bounds[whole] if whole < len(bounds) else None
-            long = None if end is None else _name(packed[8 * pos : 8 * whole])
-            low, high = start - self.choices + 1, start + self.window
-            low = max(low, 0) if opens_text else low
-            high = min(high, bounds[-1]) if closes_text else high
-            yield string, pos, copies, start, end, short, long, low, high
+        bounds, packed = np.concatenate(([0], np.cumsum(lengths))), symbols.tobytes()
+        starts = bounds[bounds + self.reach < bounds[-1]]
+        places = np.arange(len(starts))
+
+        def digests(stops: np.ndarray) -> list[int]:
+            return [_name(packed[8 * pos : 8 * stop]) for pos, stop in enumerate(stops.tolist())]
+
+        decided = np.searchsorted(bounds, starts + self.reach, "right")
+        whole = np.searchsorted(bounds, starts[starts + self.window <= bounds[-1]] + self.window)
+        short, long = digests(np.minimum(decided, places + _SORT_DEPTH)), digests(whole)
+        lows, highs = starts - self.choices + 1, starts + self.window
+        lows = np.maximum(lows, 0) if opens_text else lows
+        highs = np.minimum(highs, bounds[-1]) if closes_text else highs
+        yield string, copies, places, starts, bounds[whole], short, long, lows, highs
 
     def pieces(self, row: int, text: bytes, wanted, is_common):
         """The bytes under all windows of each wanted anchor, with a digest in place of the core."""
@@ -152,9 +153,10 @@ def _close_suffixes(strings: DataFrame, cutter: _Cutter) -> DataFrame:
     suffix at the edge of one is taken to be close.
     """
     symbols = strings.select("string", F.posexplode("content.symbols").alias("pos", "symbol"))
-    schema = """string long, pos int, copies long, start int, end int, short long, long long,
-        low int, high int"""
-    prefixes = flat_map(strings.select("string", "copies", "content.*"), cutter.prefixes, schema)
+    schema = """string long, copies long, pos array<int>, start array<int>, end array<int>,
+        short array<long>, long array<long>, low array<int>, high array<int>"""
+    listed = flat_map(strings.select("string", "copies", "content.*"), cutter.prefixes, schema)
+    prefixes = listed.select("string", "copies", F.inline(F.arrays_zip(*listed.columns[2:])))
     ranked = prefixes.join(suffix_ranks(symbols, _SORT_DEPTH), ["string", "pos"])
     block = Window.partitionBy(F.floor(F.col("rank") / _NEIGHBOURS_AT_ONCE)).orderBy("rank")
 
@@ -235,7 +237,8 @@ def _edge_spans(texts: DataFrame, edges: DataFrame, cutter: _Cutter, capacity: i
     start, wanted = F.col("start"), stage(listed_by_row(edges, "start", "is_common"))
     schema = """row long, start int, digest binary, core binary, piece binary, lead int,
         windows int, is_common boolean"""
-    pieces = stage(flat_map(texts.select("row", "text").join(wanted, "row"), cutter.pieces, schema))
+    marked = join_findings(texts.drop("doc_id"), wanted, "row")
+    pieces = stage(flat_map(marked, cutter.pieces, schema))
     return attach(pieces, _compare_pieces(pieces, capacity), "digest", how="inner").select(
         "row",
         (start + F.col("first")).alias("start"),
