@@ -1,9 +1,9 @@
 """The pipeline and the ready-made queries, end to end."""
 
-import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +12,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, sample_rows, with_clashing_columns
 from tillbook.llm import queries
 from tillbook.llm.staging import stage
+from tillbook.llm.statements import REPEATED_WORDS_SQL
 
 LEADING_COLUMNS = {
     queries.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
@@ -57,19 +58,21 @@ def test_empty_tables_give_no_rows_in_the_usual_columns(spark, empty_folder, que
     assert result.collect() == []
 
 
-def test_digests_describe_the_texts(spark, sample_root):
+def test_the_shard_manifest_describes_the_texts(spark, sample_root):
     folder = sample_root / "sf0.001"
     texts = {row["doc_id"]: row["text"] for row in sample_rows(folder)}
     manifest = queries.minimax_shards(spark, str(folder)).select("doc_id", "size", "text_crc32")
     assert bag(manifest) == Counter(
         (n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in texts.items()
     )
-    sequences = [tuple(brute_force.words(text)) for text in texts.values()]
-    kept = map(brute_force.without, sequences, brute_force.repeated_spans(sequences, 35))
-    assert bag(queries.suffix_tree_dedup(spark, str(folder))) == Counter(
-        (n, len(words), len(words) - len(rest), hashlib.sha256(" ".join(rest).encode()).hexdigest())
-        for n, words, rest in zip(texts, sequences, kept)
-    )
+
+
+def test_repeated_words_equal_their_statement(spark, sample_root):
+    folder = sample_root / "sf0.01"
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = Counter(connection.execute(REPEATED_WORDS_SQL).fetchall())
+    assert bag(queries.suffix_tree_dedup(spark, str(folder))) == expected
 
 
 def test_every_stage_takes_effect(spark, sample_root):
