@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes, text_digest, typed_as, whole_row
-from tillbook.llm.staging import stage
+from tillbook.llm.staging import join_findings, stage
 from tillbook.llm.tasks import map_partitions
 from tillbook.llm.templates import Reader, slot_pattern, wording
 
@@ -112,15 +112,12 @@ def find_contamination(
     are clean, repeated documents each get a row, and repeated items count once.
     """
     leaks = _leaks(docs, benchmark, window_tokens, min_tokens)
-    return (
-        docs.select("doc_id", text_digest().alias("digest"))
-        .join(leaks, "digest", "left")
-        .select(
-            "doc_id",
-            F.col("n_windows").isNotNull().alias("contaminated"),
-            F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
-            "item_id",
-        )
+    rows = docs.select("doc_id", text_digest().alias("digest"))
+    return join_findings(rows, leaks, "digest", "left").select(
+        "doc_id",
+        F.col("n_windows").isNotNull().alias("contaminated"),
+        F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
+        "item_id",
     )
 
 
@@ -133,4 +130,4 @@ def drop_contaminated(
     """The documents in which `find_contamination` finds nothing, with all their columns."""
     leaks = _leaks(docs, benchmark, window_tokens, min_tokens)
     rows = docs.select(whole_row().alias("doc"), text_digest().alias("digest"))
-    return rows.join(leaks, "digest", "left_anti").select("doc.*")
+    return join_findings(rows, leaks, "digest", "left_anti").select("doc.*")

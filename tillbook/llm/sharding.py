@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes, text_digest, whole_row
-from tillbook.llm.staging import running_totals, stage, stage_numbered
+from tillbook.llm.staging import join_findings, running_totals, stage, stage_numbered
 
 # A pass adds about this many stretches to the outline.
 OUTLINE_SIZE = 16_384
@@ -130,7 +130,7 @@ def assign_shards(
         "row", "shard", (F.col("one_before") - first_ranks[F.col("shard")]).alias("slot")
     )
     own = [F.col("doc")[name].alias(name) for name in docs.drop("shard", "slot").columns]
-    return rows.select("row", "doc").join(places, "row").select(*own, "shard", "slot")
+    return join_findings(rows.select("row", "doc"), places, "row").select(*own, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes, whole_row
-from tillbook.llm.staging import stage, stage_numbered
+from tillbook.llm.staging import join_findings, stage, stage_numbered
 from tillbook.llm.tasks import flat_map
 from tillbook.operators.components import component_roots
 from tillbook.operators.joins import attach, union_all
@@ -141,4 +141,4 @@ def drop_near_duplicates(
     """One document of each of the `near_duplicate_groups`, with all its columns."""
     rows, classes = _grouped(docs, whole_row(), shingle_words, radius)
     leaders = classes.groupBy("root").agg(F.min("first")["row"].alias("row"))
-    return rows.join(leaders, "row", "left_semi").select("doc.*")
+    return join_findings(rows, leaders, "row", "left_semi").select("doc.*")
