@@ -31,7 +31,7 @@ from tillbook.llm.repeats import (
     repeated_singly,
     texts_with_spans,
 )
-from tillbook.llm.staging import stage
+from tillbook.llm.staging import join_findings, stage
 from tillbook.llm.tasks import flat_map, map_groups
 from tillbook.operators.joins import attach
 
@@ -165,7 +165,7 @@ def _deep_leaves(texts: DataFrame, suffixes: DataFrame, forest: _Forest) -> Data
     named = distinct.withColumn("opening", F.substring("leaf", 1, _OPENING_BYTES)).drop("leaf")
     openings = named.groupBy("opening").agg(F.sum("copies").alias("total"))
     deep = attach(named, openings.where(F.col("total") > 1), "opening", how="left_semi")
-    wanted = texts.select("row", "text").join(stage(listed_by_row(deep, "at", "copies")), "row")
+    wanted = join_findings(texts.drop("doc_id"), stage(listed_by_row(deep, "at", "copies")), "row")
     schema = "suffix binary, before binary, leaf binary, copies long"
     return stage(flat_map(wanted, forest.leaves, schema))
 
