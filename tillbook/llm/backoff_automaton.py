@@ -16,7 +16,7 @@ import numpy as np
 END = 0
 
 _ROOT = 0
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,23 +76,23 @@ class Automaton:
         # Every n-gram gets a number. Those below the highest order are also the states.
         seen = np.concatenate([[0], *counts])
         probability, self._failure = np.zeros(len(seen)), np.zeros(len(seen), np.int32)
-        ending_at, base, arcs = np.full(len(tokens), _ROOT), 1, []
+        ending_at, base, arcs = np.full(len(tokens), _ROOT, np.int32), 1, []
         for n, (places, hashes) in zip(range(smoothing.order), ngram_hashes(tokens, vocabulary)):
             distinct, numbers = np.unique(hashes, return_inverse=True)
             at = np.empty(len(distinct), np.int64)
             at[numbers] = places
-            grams = base + np.arange(len(distinct))
-            history, shorter = ending_at[at - 1], ending_at[at]
+            grams = slice(base, base + len(distinct))
+            history, shorter, token = ending_at[at - 1], ending_at[at], tokens[at]
             if n == 0:
                 start, probability[grams] = base + numbers[0], unigrams
             else:
-                share = smoothing.own_share(seen[history])
-                frequency = seen[grams] / np.maximum(seen[history], 1)
+                total = seen[history]
+                share, frequency = smoothing.own_share(total), seen[grams] / np.maximum(total, 1)
                 probability[grams] = share * frequency + (1 - share) * probability[shorter]
-            target = np.where(tokens[at] == END, start, grams if n < self._memory else shorter)
+            target = np.where(token == END, start, np.r_[grams] if n < self._memory else shorter)
             exists = (seen[grams] > 0) | (n == 0)
-            key = history * self._n_tokens + tokens[at]
-            arcs.append((key[exists], target[exists], np.log10(probability[grams[exists]])))
+            key = history.astype(np.int64) * self._n_tokens + token
+            arcs.append((key[exists], target[exists], np.log10(probability[grams][exists])))
             self._failure[grams], ending_at[places] = shorter, base + numbers
             base += len(distinct)
         keys, targets, weights = map(np.concatenate, zip(*arcs))
@@ -105,6 +105,9 @@ class Automaton:
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             wanted = states[waiting] * self._n_tokens + tokens[waiting]
+            # Arcs are found much faster in rising order.
+            rising = np.argsort(wanted)
+            waiting, wanted = waiting[rising], wanted[rising]
             arcs = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
             fits = self._keys[arcs] == wanted
             moved, arcs, waiting = waiting[fits], arcs[fits], waiting[~fits]

@@ -38,13 +38,14 @@ _SCORES = """doc_id string, held_out boolean, n_tokens long, n_known long, train
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers in the narrowest type that holds them, after a byte for its width."""
+    """Non-negative integers: their width, then all low bytes, and so on, which compresses well."""
     narrow = numbers.astype(np.min_scalar_type(int(numbers.max())))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
+    return bytes([narrow.itemsize]) + narrow.view(np.uint8).reshape(len(narrow), -1).T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    return planes.T.ravel().view(f"u{packed[0]}")
 
 
 def _blocks(documents, block_tokens: int):
