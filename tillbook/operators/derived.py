@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import line_value, money_or_zero, or_zero
-from tillbook.operators.joins import attach, last_by
+from tillbook.functions.numbers import line_value, money_or_zero, or_zero, sum_money
+from tillbook.operators.joins import attach, last_by, union_all
 from tillbook.schemas import WIDE_MONEY
 
 
@@ -42,11 +42,36 @@ def with_line_sums(sales: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def retotal_sales(sales: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
-    """The touched sales, with the sum of their lines as `total` and with their `line_count`."""
-    their_lines = attach(lines, touched, "sale", "transaction_id", "left_semi")
-    summed = with_line_sums(sales.join(touched, "transaction_id", "left_semi"), their_lines)
-    return summed.withColumn("total", F.col("line_sum")).drop("line_sum")
+def line_entries(lines: DataFrame, sign: int = 1) -> DataFrame:
+    """What each line adds to the sums of its sale, or with a `sign` of -1 takes from them."""
+    return lines.where(F.col("sale").isNotNull()).select(
+        F.col("sale").alias("transaction_id"),
+        F.lit(sign).alias("line_count"),
+        money_or_zero(F.col("sub_total") * sign).alias("line_sum"),
+        F.lit(False).alias("is_touched"),
+    )
+
+
+def touch_entries(sales: DataFrame) -> DataFrame:
+    """Entries that add nothing to these sales and mark them as touched."""
+    nothing = {"line_count": F.lit(0), "line_sum": F.lit(0).cast(WIDE_MONEY)}
+    return sales.select("transaction_id").withColumns(nothing | {"is_touched": F.lit(True)})
+
+
+def added_up(*entries: DataFrame) -> DataFrame:
+    """One entry per sale: its `line_count`, its `line_sum` and whether it `is_touched`."""
+    by_sale = union_all(entries).groupBy("transaction_id")
+    return by_sale.agg(
+        F.sum("line_count").alias("line_count"),
+        sum_money("line_sum").alias("line_sum"),
+        F.bool_or("is_touched").alias("is_touched"),
+    )
+
+
+def retotal_sales(sales: DataFrame, sums: DataFrame) -> DataFrame:
+    """The sales that have a row in `sums`, with its `line_sum` as their `total`."""
+    summed = sales.join(sums, "transaction_id")
+    return summed.withColumn("total", F.col("line_sum")).select(sales.columns)
 
 
 def revalue_stock(

@@ -1,17 +1,23 @@
 """Keeping derived values current: sale lines, sale totals and the value of inventory."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillbook.operators import derived
-from tillbook.schemas import ID, SHOP_TABLES, record
+from tillbook.schemas import ID, SHOP_TABLES, TEXT, WIDE_MONEY, record
 from tillbook.session import materialize_table
 from tillbook.sources.store import Draft, Snapshot
 
 # The deciding change of every changed line. Deleted lines stay, so a late change cannot revive one.
 LINE_VERSIONS = "line_versions"
-# The sales that a change has named. From then on their total follows their lines.
-TOUCHED_SALES = "touched_sales"
+# The number and the sum of each sale's lines, and whether a change has named the sale. From then on
+# its total follows its lines. The store's mark of this name says which lines were summed.
+SALE_SUMS = "sale_sums"
+
+_SUMS = record(transaction_id=TEXT, line_count=ID, line_sum=WIDE_MONEY, is_touched=BooleanType())
 
 
 def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
@@ -36,24 +42,55 @@ def _rows_with(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
     return snapshot.read(name, SHOP_TABLES.get(name), keys).join(keys, keys.columns, "left_semi")
 
 
+def _lines_digest(snapshot: Snapshot) -> str:
+    """Stands for the stored sale lines: their folders never change, so every write alters it."""
+    parts = snapshot.tables["shop_sale_product"].parts if snapshot.has("shop_sale_product") else ()
+    return sha256("\n".join(sorted(part.path for part in parts)).encode()).hexdigest()
+
+
+def touched_sales(snapshot: Snapshot) -> DataFrame:
+    """The `transaction_id` and `line_count` of every sale that a change has named so far."""
+    touched = snapshot.read(SALE_SUMS, _SUMS).where("is_touched")
+    return touched.select("transaction_id", "line_count")
+
+
+def _shifted_sums(before: Snapshot, decided: DataFrame, named: DataFrame) -> DataFrame:
+    """The sums of the affected sales: as stored, less the lines replaced, plus those written."""
+    replaced = _rows_with(before, "shop_sale_product", decided.select("line_id"))
+    written = derived.line_entries(derived.surviving_lines(decided))
+    shifts = materialize_table(derived.added_up(derived.line_entries(replaced, -1), written, named))
+    stored = _rows_with(before, SALE_SUMS, shifts.select("transaction_id"))
+    return materialize_table(derived.added_up(stored, shifts))
+
+
+def _recounted_sums(before: Snapshot, decided: DataFrame, named: DataFrame) -> DataFrame:
+    """The sums of all sales, from all their lines."""
+    lines = derived.line_entries(derived.apply_line_changes(before.shop.line, decided))
+    named_earlier = derived.touch_entries(touched_sales(before))
+    return materialize_table(derived.added_up(lines, named_earlier, named))
+
+
 def stage_sale_totals(draft: Draft, changes: DataFrame) -> Draft:
     """Merge changes into the sale lines and set the total of every sale that they touch.
 
     A sale touched earlier is also refreshed when it loses a line to a change that fails to name it.
+    Sums are kept by differences, so a batch reads only the buckets of its lines and its sales. All
+    lines are summed the first time, and again whenever another job has written lines in between.
     """
-    base, decided = draft.base, stage_line_changes(draft, changes)
-    touched = derived.touched_sales(changes)
-    if base.has(TOUCHED_SALES):
-        old_lines = _rows_with(base, "shop_sale_product", decided.select("line_id"))
-        losers = old_lines.selectExpr("sale AS transaction_id").distinct()
-        touched = touched.union(_rows_with(base, TOUCHED_SALES, losers).select("transaction_id"))
-    touched = materialize_table(touched)
-    headers = base.read("shop_sale", SHOP_TABLES["shop_sale"], keys=touched)
-    lines = derived.apply_line_changes(base.shop.line, decided)
-    sales = materialize_table(derived.retotal_sales(headers, lines, touched))
-    draft.upsert("shop_sale", sales.drop("line_count"), "transaction_id")
-    counts = sales.select("transaction_id", "line_count")
-    return draft.upsert(TOUCHED_SALES, counts, "transaction_id")
+    before = draft.write()
+    decided = stage_line_changes(draft, changes)
+    named = derived.touch_entries(derived.touched_sales(changes))
+    if before.has(SALE_SUMS) and before.marks.get(SALE_SUMS) == _lines_digest(before):
+        sums = _shifted_sums(before, decided, named)
+        draft.upsert(SALE_SUMS, sums, "transaction_id")
+    else:
+        sums = _recounted_sums(before, decided, named)
+        draft.replace(SALE_SUMS, sums)
+    touched = sums.where("is_touched")
+    headers = before.read("shop_sale", SHOP_TABLES["shop_sale"], touched.select("transaction_id"))
+    draft.upsert("shop_sale", derived.retotal_sales(headers, touched), "transaction_id")
+    draft.marks[SALE_SUMS] = _lines_digest(draft.write())
+    return draft
 
 
 def stage_revaluation(draft: Draft, skus: DataFrame | None = None) -> Draft:

@@ -157,7 +157,7 @@ def recompute_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     old = draft.base.shop.sale.selectExpr("transaction_id", "total AS old_total")
     return (
         after.shop.sale.join(old, "transaction_id")
-        .join(after.read(upkeep.TOUCHED_SALES), "transaction_id", "left")
+        .join(upkeep.touched_sales(after), "transaction_id", "left")
         .select(
             "transaction_id",
             F.col("line_count").isNotNull().alias("touched"),

@@ -15,7 +15,7 @@ from tillbook.operators.nesting import unnest
 from tillbook.plans.history_sync import SYNC_STATUS
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
 from tillbook.plans.selling import DEMAND_OUTCOMES, SALE_MOVEMENTS
-from tillbook.plans.upkeep import TOUCHED_SALES
+from tillbook.plans.upkeep import touched_sales
 from tillbook.queries._inputs import TILL_TABLES, new_store, raw_ledger, request_log, store_over
 from tillbook.schemas import SHOP_TABLES, WIDE_MONEY
 from tillbook.sources.store import Snapshot, read_shop
@@ -52,7 +52,7 @@ def stream_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "line_changes")
     clock = F.unix_micros(F.col("changed_at").cast("timestamp"))
     result = backfill(jobs.keep_sale_totals, changes, store, clock)
-    touched = result.read(TOUCHED_SALES).join(result.shop.sale, "transaction_id")
+    touched = touched_sales(result).join(result.shop.sale, "transaction_id")
     return touched.select("transaction_id", "line_count", "total")
 
 
