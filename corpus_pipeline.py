@@ -2,6 +2,9 @@
 
 Run it as `python corpus_pipeline.py DATA_DIR OUTPUT_DIR`. The data folder holds
 `documents.parquet` and `benchmark.parquet`, and the output folder must not exist yet.
+
+Every stage reads whole texts of any length, takes a null text as empty, hands on extra columns of
+any name, and turns an empty table into an empty table.
 """
 
 import argparse
@@ -19,27 +22,44 @@ from tillbook.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule, and all those of sources that mostly do."""
+    """Drop the documents that break a rule, and all those of sources that mostly do.
+
+    Empty texts are too short and go. Repeated rows share a verdict, and a null source is no host.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null ids come last. One row stays of repeated rows, of rows that tie, and of all empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    Only the text decides, so repeated rows stay or go together. Empty texts are clean.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents so that each source supplies its share of the words."""
+    """Repeat and thin the documents so that each source supplies its share of the words.
+
+    Null is a source like any other, and a source without words supplies nothing. Repeated rows
+    each count, and each gets the same number of copies.
+    """
     return mix_sources(docs, MIX)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard, and a slot in it."""
+    """Give every document a shard, and a slot in it.
+
+    Equal texts share a shard, and repeated rows get a slot each. Input columns that are named
+    `shard` or `slot` are replaced.
+    """
     return assign_shards(docs, SHARDS)
 
 

@@ -96,3 +96,18 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, sample_root):
         assert docs.columns == start.columns
         docs = stage(apply(spark, docs, str(sample_root / "sf0.001")))
     assert set() < set(bag(docs.drop("shard", "slot"))) < set(bag(start))
+
+
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_filtered(spark, sample_root):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    given, folder = bag(docs), str(sample_root / "sf0.001")
+    kept = {
+        name: bag(apply(spark, docs, folder).drop("shard", "slot"))
+        for name, apply in corpus_pipeline.STAGES
+    }
+    assert all(rows and rows.keys() <= given.keys() for rows in kept.values())
+    assert all(len(text.split()) >= 50 for _, text, *_ in kept["quality_rules"])
+    texts = [(text or "").strip() for _, text, *_ in kept["near_duplicates"].elements()]
+    assert sorted(texts) == sorted({(text or "").strip() for _, text, _ in odd_rows()})
+    assert all(count / given[row] in (1, 2, 3) for row, count in kept["mixing"].items())
+    assert kept["decontamination"] == kept["sharding"] == given
