@@ -2,8 +2,10 @@
 
 import math
 import re
+import zlib
 from collections import Counter
 from functools import cache
+from hashlib import sha256
 from itertools import groupby
 
 import xxhash
@@ -163,3 +165,82 @@ def witten_bell(urls: list[str], context: int):
         return (counts[piece] + kinds[before] * shorter) / (totals[before] + kinds[before])
 
     return lambda url: sum(math.log(probability(gram)) for gram in grams(url)) / len(grams(url))
+
+
+def _digits(text: str) -> list[int]:
+    return [int(digit) for digit in re.findall("[0-9]", text)]
+
+
+def _is_card(text: str) -> bool:
+    weighed = [digit * (1 + place % 2) for place, digit in enumerate(reversed(_digits(text)))]
+    return 12 <= len(weighed) <= 19 and sum(_digits(str(weighed))) % 10 == 0
+
+
+# The pattern of each kind of personal data that has a fixed form, and the check of a match.
+FORMS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
+    "card": (r"[0-9]([ -]?[0-9])+", _is_card),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(_digits(text)) <= 15),
+}
+
+
+def formal_spans(text: str | None) -> list[tuple[str, int, int]]:
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in FORMS.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def periodic_runs(tokens: list, min_words: int) -> list[tuple[int, int, int]]:
+    """(start, length, period) of all runs, by trying every period from the smallest up."""
+    periods: dict[tuple[int, int], int] = {}
+    for period in range(1, len(tokens) // 2 + 1):
+        agreement = bytes(a == b for a, b in zip(tokens, tokens[period:]))
+        for stretch in re.finditer(b"\x01+", agreement):
+            if (length := len(stretch[0]) + period) >= max(min_words, 2 * period):
+                periods.setdefault((stretch.start(), length), period)
+    return sorted(((*place, period) for place, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(tokens: list[str], runs: list[tuple[int, int, int]]) -> str:
+    return " ".join(without(tokens, [(at + period, at + length) for at, length, period in runs]))
+
+
+def feature_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
+def feature_buckets(text: str | None, longest: int = 3, buckets: int = 10_000) -> list[int]:
+    tokens = feature_words(text)
+    return [
+        zlib.crc32(" ".join(tokens[at : at + n]).encode()) % buckets
+        for n in range(1, longest + 1)
+        for at in range(len(tokens) - n + 1)
+    ]
+
+
+def importance_draw(docs: list[tuple], target: list, percent: int = 5) -> list[tuple]:
+    """(doc_id, n_features, weight, score, rank) for rows that begin with an id and a text."""
+    features = [feature_buckets(text) for _, text, *_ in docs]
+    source = Counter(bucket for own in features for bucket in own)
+    wanted = Counter(bucket for text in target for bucket in feature_buckets(text))
+    in_source, in_target = source.total() + 10_000, wanted.total() + 10_000
+    gains = [
+        math.floor(1000 * math.log((wanted[n] + 1) * in_source / ((source[n] + 1) * in_target)))
+        for n in range(10_000)
+    ]
+    rows = []
+    for (doc_id, *_), own in zip(docs, features):
+        draw = int(sha256(f"42:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        weight = sum(gains[bucket] for bucket in own)
+        noise = math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        rows.append([doc_id, len(own), weight, weight + noise, None])
+    candidates = [row for row, doc in zip(rows, docs) if len(feature_words(doc[1])) >= 20]
+    candidates.sort(key=lambda row: (-row[3], row[0] is None, row[0] or 0))
+    for rank, row in enumerate(candidates[: percent * len(candidates) // 100], 1):
+        row[4] = rank
+    return list(map(tuple, rows))

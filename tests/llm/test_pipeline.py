@@ -36,6 +36,13 @@ LEADING_COLUMNS = {
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     queries.template_decontamination: "doc_id:bigint,contaminated:boolean",
+    queries.personal_data_spans: (
+        "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,"
+        "spans:string"
+    ),
+    queries.importance_resampling: (
+        "doc_id:bigint,n_features:bigint,weight:bigint,score:bigint,rank:bigint"
+    ),
     corpus_pipeline.run: (
         "doc_id:bigint,text:string,lang:string,source:string,n_chars:bigint,shard:int,slot:bigint"
     ),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import in_fold, text_bytes, text_digest
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.importance_resampling import weigh_documents
 from tillbook.llm.language_model import score_documents
 from tillbook.llm.mixing import Mix, plan_mix
+from tillbook.llm.personal_data import FORMAL_KINDS, find_personal_data
 from tillbook.llm.quality_classifier import score_quality
 from tillbook.llm.quality_rules import judge_documents
 from tillbook.llm.sharding import assign_shards
@@ -113,3 +115,28 @@ def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, as it is or with other parameters."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(read_corpus_table(spark, data_dir), benchmark)
+
+
+def _listed(spans: Column | str) -> Column:
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(entries, ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts of the four formal kinds."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in FORMAL_KINDS],
+        F.sha2(_listed(spans_of(*FORMAL_KINDS)), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return weigh_documents(read_corpus_table(spark, data_dir), benchmark)

@@ -25,6 +25,19 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*map(_values, batch.slice(start, _BATCH_ROWS).columns))
 
 
+def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[list[bytes]]:
+    """Consecutive whole texts in lists that are closed at this many bytes."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text.as_py())
+        size += len(block[-1])
+        if size >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
