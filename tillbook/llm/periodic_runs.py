@@ -62,7 +62,7 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
 
 
 def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """All documents and columns. A text with runs is collapsed; any other stays exactly as it is."""
+    """All documents and columns. A text with runs is collapsed; any other stays as it is."""
     found = _findings(min_words)
     collapsed = F.when(F.size(found["runs"]) > 0, found["kept"].cast("string"))
     return docs.withColumn("text", F.coalesce(collapsed, "text"))

@@ -52,6 +52,6 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> Dat
 
 
 def redact_personal_data(docs: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
-    """All documents and columns, with a mark such as <EMAIL> for each span. Null texts stay null."""
+    """All documents and columns, with a mark such as <EMAIL> for each span. Null stays null."""
     redacted = _scanned(kinds, Scanner.redacted, "string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
