@@ -186,10 +186,41 @@ def replay_request_log(folder: str) -> list[dict]:
     return replay(SerialShop(folder))
 
 
-def record_sale_bodies(folder: str) -> list[dict]:
+def replay_lookups(folder: str) -> list[dict]:
+    shop, answers, written = SerialShop(folder), [], {}
+    cities = {row["city_id"]: row["city_name"] for row in shop.tables["shop_city"]}
+    categories = {row["category_id"]: row["category_name"] for row in shop.tables["shop_category"]}
+    ids = {"customer": "customer_id", "product": "product_sku", "supplier": "supplier_id"}
+    for request in shop.requests([*ids, "sale"], ["create", "update", "delete", "get"]):
+        entity, verb, key = request["entity"], request["verb"], request["path_key"]
+        if entity == "sale":
+            if verb == "create":
+                shop.sell(request)
+            continue
+        matches = shop.holders[entity][key and key.lower() if entity == "customer" else key]
+        if verb != "get":
+            outcome, row = shop.change(request)
+            if outcome in ("inserted", "updated"):
+                rows = matches if (entity, verb) == ("customer", "update") else [row]
+                written |= {(entity, one[ids[entity]]): request["seq"] for one in rows}
+            continue
+        row = matches[0] if matches else {}
+        answers.append(
+            _pick(request, "seq", "entity")
+            | _pick(row, "customer_phone", "customer_address", "unit_price")
+            | {"is_found": bool(row), "row_key": row.get(f"{entity}_email", row.get("product_sku"))}
+            | {"row_name": row.get(f"{entity}_name"), "city_name": cities.get(row.get("city"))}
+            | {"category_name": categories.get(row.get("product_category"))}
+            | {"changed_seq": written.get((entity, row.get(ids[entity])))}
+        )
+    return answers
+
+
+def record_sale_bodies(folder: str, turn=lambda line_no: line_no) -> list[dict]:
     shop, answers = SerialShop(folder), []
     shown = ("outcome", "customer_id", "sale_date", "items_count", "total", "units_taken")
-    for line in sorted(run_statement(folder, "sale_bodies_decode"), key=lambda row: row["line_no"]):
+    lines = run_statement(folder, "sale_bodies_decode")
+    for line in sorted(lines, key=lambda row: turn(row["line_no"])):
         body = line["body"] and json.loads(line["body"])
         if body and _is_valid_order(body["customer_email"], body["products"]):
             sale = shop.sell(body | {"seq": None, "received_at": datetime(2025, 5, 1)})
@@ -199,18 +230,59 @@ def record_sale_bodies(folder: str) -> list[dict]:
     return answers
 
 
-def _stored_purchases(folder: str) -> dict[str, list]:
-    """For each email in lower case, the subtotals of its stored lines of known products."""
+def stream_sale_bodies(folder: str) -> list[dict]:
+    lines = run_sql(folder, "FROM file_lines WHERE folder = 'sale_bodies' ORDER BY line_no DESC")
+    names = {line["line_no"]: line["file_name"] for line in lines}
+    starts = {name: line_no for line_no, name in names.items()}
+    receipts = record_sale_bodies(folder, lambda line_no: (starts[names[line_no]], line_no))
+    accounts = run_sql(folder, "SELECT customer_id, lower(customer_email) AS e FROM shop_customer")
+    buyers = {row["customer_id"]: row["e"] for row in accounts}
+    items = Counter({buyer: len(values) for buyer, values in _stored_purchases(folder).items()})
+    sold = [receipt for receipt in receipts if receipt["outcome"] == "inserted"]
+    for receipt in sold:
+        items[buyers[receipt["customer_id"]]] += receipt["items_count"]
+    for receipt in sold:
+        receipt["history_items"] = items[buyers[receipt["customer_id"]]]
+    return [{"file_name": names[row["line_no"]], "history_items": None} | row for row in receipts]
+
+
+def _stored_purchases(folder: str, what: str = "coalesce(sub_total, 0)") -> dict[str, list]:
+    """For each email in lower case, a value of each of its stored lines of known products."""
     purchases = defaultdict(list)
-    statement = """
-        SELECT lower(customer_email) AS buyer, sub_total FROM shop_customer
+    statement = f"""
+        SELECT lower(customer_email) AS buyer, {what} AS value FROM shop_customer
         JOIN shop_sale ON customer = customer_id JOIN shop_sale_product ON sale = transaction_id
         JOIN shop_product USING (product_sku)"""
     for row in run_sql(folder, statement):
-        purchases[row["buyer"]].append(row["sub_total"] or 0)
+        purchases[row["buyer"]].append(row["value"])
     return purchases
 
 
+def serve_history_requests(folder: str) -> list[dict]:
+    shown = "source synced_seq customer_name transaction_count item_count total_spent".split()
+    shop, reports, collection, answers = SerialShop(folder), defaultdict(list), {}, []
+    values, sales = _stored_purchases(folder), _stored_purchases(folder, "sale")
+    for row in run_statement(folder, "customer_history_report"):
+        reports[row["customer_email"]].append(row)
+    for email, rows in reports.items():
+        counts = max(row["transaction_no"] for row in rows), sum(row["item_no"] > 0 for row in rows)
+        name, spent = rows[0]["customer_name"], rows[0]["total_spent"]
+        collection[email] = "imported", None, name, *counts, spent
+    for request in shop.log:
+        kind, seq = (request["entity"], request["verb"]), request["seq"]
+        if kind == ("history", "get"):
+            found = collection.get(request["path_key"], ["not_found"])
+            answers.append({"seq": seq} | _pick(dict(zip(shown, found)), *shown))
+        elif kind == ("sale", "create") and (sale := shop.sell(request))["outcome"] == "inserted":
+            buyer = request["customer_email"].lower()
+            sales[buyer].append(seq)
+            values[buyer] += [value if abs(value) < 10**15 else 0 for value in sale["sub_totals"]]
+            holder = shop.holders["customer"][buyer][0]
+            figures = len(set(sales[buyer])), len(values[buyer]), sum(values[buyer])
+            collection[holder["customer_email"]] = "rebuilt", seq, holder["customer_name"], *figures
+    return answers
+
+
 def sale_sync_status(folder: str) -> list[dict]:
     shop, sold, synced_items, owed, is_down = SerialShop(folder), [], {}, set(), False
     items = Counter({buyer: len(lines) for buyer, lines in _stored_purchases(folder).items()})

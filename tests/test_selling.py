@@ -12,10 +12,13 @@ from tests.support import assert_same_rows, dicts, fill, request_log, tuples
 from tillbook import cli
 from tillbook.operators.derived import with_line_sums
 from tillbook.operators.documents import HISTORIES
-from tillbook.plans import history_sync, selling, upkeep
+from tillbook.operators.nesting import DOCUMENT_BYTES_SETTING
+from tillbook.plans import history_requests, history_sync, selling, upkeep
 from tillbook.plans.changes import AUDIT_LOG
 from tillbook.plans.collections import REFUSED_LINES
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
+from tillbook.queries import _inputs
+from tillbook.queries.sales import checkout_carts
 from tillbook.schemas import SHOP_TABLES
 from tillbook.sources.store import Store, read_shop
 
@@ -165,6 +168,55 @@ def test_a_failed_history_refresh_undoes_no_sale_and_is_caught_up_once(spark, st
     assert store.snapshot().version == caught_up.version
 
 
+def test_a_history_too_large_for_a_row_stays_owed_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(DOCUMENT_BYTES_SETTING, "400")
+    store = fill(Store(session, str(tmp_path / "store")), **SMALL_SHOP)
+    draft = store.begin()
+    selling.stage_sales(draft, request_log(session, [sale("b"), *[sale("a", "L")] * 3]))
+    draft.publish()
+    with pytest.raises(history_sync.HistoriesOwed, match="too large"):
+        history_sync.refresh_owed_histories(store)
+    snapshot = store.snapshot()
+    assert tuples(snapshot.read(HISTORIES.table), "customer_email") == [("b@x.test",)]
+    owed = tuples(snapshot.read(history_sync.OWED_SALES), "customer_email", "failure")
+    assert owed == [("a@x.test", history_sync.TOO_LARGE)] * 3
+    status = tuples(snapshot.read(history_sync.SYNC_STATUS), "seq", "is_synced")
+    assert status == [(1, True), (2, False), (3, False), (4, False)]
+
+    session.conf.unset(DOCUMENT_BYTES_SETTING)
+    assert history_sync.refresh_owed_histories(store).read(HISTORIES.table).count() == 2
+
+
+def test_history_requests_are_answered_alike_in_pieces_and_on_a_rerun(store, tmp_path, capsys):
+    imported = {"customer_email": "a@x.test", "product_history": [{"total_line_value": 7}] * 2}
+    (tmp_path / "histories.jsonl").write_text(json.dumps(imported))
+    fill(store, **SMALL_SHOP)
+    assert cli.main(["import-histories", f"{tmp_path}/histories.jsonl", store.root]) == 0
+    ask, stranger = (("history", "get", {"path_key": f"{name}@x.test"}) for name in "aA")
+    log = request_log(store.spark, [ask, sale("A"), ask, ask, sale("a", "L"), ask, stranger])
+    history_requests.serve(store, log.where("seq <= 3"))
+    answers = history_requests.serve(store, log).read(history_requests.HISTORY_ANSWERS)
+    assert tuples(answers) == [
+        (1, "imported", None, None, 1, 2, 14),
+        (3, "rebuilt", 2, "a", 1, 1, 5),
+        (4, "rebuilt", 2, "a", 1, 1, 5),
+        (6, "rebuilt", 5, "a", 2, 2, 7),
+        (7, "not_found", None, None, None, None, None),
+    ]
+    assert cli.main(["history", "a@x.test", store.root]) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["total_spent"] == "7.000"
+
+
+def test_stored_lines_survive_a_checkout_and_no_line_id_repeats(store, sample_root, monkeypatch):
+    folder = str(sample_root / "sf0.001")
+    monkeypatch.setattr(_inputs, "new_store", lambda _: store)
+    sold = checkout_carts(store.spark, folder).where("outcome = 'inserted'").count()
+    before, after = read_shop(store.spark, folder).line, store.snapshot().shop.line
+    assert sold and before.exceptAll(after).isEmpty()
+    assert after.select("line_id").distinct().count() == after.count() == before.count() + sold
+
+
 def test_a_cart_becomes_one_nested_order(spark, store):
     lines = [("L", 2), ("K", 0), ("K", 1), ("L", 3)]
     cart = [

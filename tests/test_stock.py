@@ -37,7 +37,10 @@ def check(spark, demands: list, rows: list, whole_sales: bool):
     inputs = frame(spark, DEMANDS, demands), table(spark, "shop_product_supplier", rows)
     short, served = serve_in_order(demands, rows, whole_sales)
     if whole_sales:
-        assert tuples(stock.short_sales(*inputs)) == short
+        settlement = stock.settle_in_order(*inputs)
+        assert tuples(settlement.short) == short
+        taken = tuples(settlement.take_stock(), "seq", "item_no", "available", "stock_id")
+        assert taken == [demand for demand in served if demand[:1] not in short]
     else:
         assert tuples(stock.allocate(*inputs), "seq", "item_no", "available", "stock_id") == served
 
@@ -85,6 +88,14 @@ def test_sales_larger_than_a_lane_are_still_whole(cramped):
     check(cramped, [*demands, (4, 71, "absent", 1)], [(1, "H", 1, 40), (2, "H", 1, 60)], True)
 
 
+def test_a_best_seller_in_ample_stock_gives_back_what_refused_sales_took(cramped):
+    sizes = [1, 2, 40, 3, 1, 25] + [1, 2] * 20
+    demands = [(seq, n, "H", 1 + seq % 3) for seq, size in enumerate(sizes) for n in range(size)]
+    demands += [(seq, 99, "rare", 1) for seq in range(0, len(sizes), 2)]
+    rows = [(1, "H", 1, 50), (2, "H", 1, 7), (3, "H", 1, 900), (4, "rare", 1, 1)]
+    check(cramped, demands, rows, whole_sales=True)
+
+
 def test_a_sku_with_very_many_stock_rows(cramped):
     draw = random.Random(6)
     rows = [(n, "deep", 1, draw.choice([-1, 0, 1, 1, 1, 2, 2, 3, 9])) for n in range(400)]

@@ -1,5 +1,7 @@
 """Streams under repeats, late events and crashes. All rows are made up."""
 
+import json
+import os
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -13,9 +15,10 @@ from tillbook import cli
 from tillbook.operators.documents import HISTORIES
 from tillbook.plans import collections
 from tillbook.plans.changes import AUDIT_LOG
-from tillbook.plans.selling import DEMAND_OUTCOMES
+from tillbook.plans.selling import BODY_OUTCOMES, DEMAND_OUTCOMES
 from tillbook.sources.store import Draft
 from tillbook.streaming.feeds import backfill, catch_up, read_inbox
+from tillbook.streaming.jobs import sell_from_folder
 from tillbook.streaming.sink import into_store
 
 pytestmark = pytest.mark.slow
@@ -116,13 +119,48 @@ def test_a_history_that_a_stream_failed_to_write_is_made_up_at_restart(store, de
     )
     order = "sale", "create", {"customer_email": "ada@x.test", "products": [("K", 2)]}
     with monkeypatch.context() as patched:
-        patched.setattr(collections, "stage_history_sync", unavailable)
+        patched.setattr(collections, "stage_fitting_histories", unavailable)
         snapshot = deliver("requests", request_log(store.spark, [order]))
     assert snapshot.shop.sale.count() == 1 and not snapshot.has(HISTORIES.table)
     restarted = deliver("requests")
     assert tuples(restarted.read(HISTORIES.table), "product_history.total_line_value") == [([10],)]
 
 
+def test_files_of_bodies_take_effect_as_they_land_and_each_only_once(store, tmp_path):
+    def land(name: str, second: int, *quantities: int | None) -> None:
+        orders = [{"products": [{"sku": "K", "quantity": n}]} for n in quantities]
+        bodies = [json.dumps(order | {"customer_email": "ADA@x.test"}) for order in orders]
+        (landing / name).write_text("\n".join([*bodies, "", ""]))
+        os.utime(landing / name, (second, second))
+
+    (landing := tmp_path / "landing").mkdir()
+    fill(
+        store,
+        shop_customer=[(1, "Ada", "ada@x.test")],
+        shop_product=[("K", "Lamp", None, Decimal(5))],
+        shop_product_supplier=[(1, "K", 1, 5)],
+    )
+    land("z.jsonl", 1_000_000_000, 2, 2)
+    land("a.jsonl", 1_000_000_001, 3)
+    assert cli.main(["watch", str(landing), store.root]) == 0
+    land("old.jsonl", 5, 1)
+    assert cli.main(["watch", str(landing), store.root]) == 0
+    land("z.jsonl", 1_000_000_002, 9)
+    catch_up(sell_from_folder(str(landing), store, f"{tmp_path}/another checkpoint"))
+    snapshot = store.snapshot()
+    assert tuples(snapshot.read(BODY_OUTCOMES), "line_no", "file_name", "outcome") == [
+        (1, "z.jsonl", "inserted"),
+        (2, "z.jsonl", "inserted"),
+        (3, "z.jsonl", "not_object"),
+        (4, "a.jsonl", "insufficient_stock"),
+        (5, "a.jsonl", "not_object"),
+        (6, "old.jsonl", "inserted"),
+        (7, "old.jsonl", "not_object"),
+    ]
+    assert snapshot.read(collections.REFUSED_LINES).count() == 4
+    assert tuples(snapshot.read(HISTORIES.table).select(F.size(HISTORIES.items))) == [(3,)]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, tmp_path):
     rows, sizes = spark.range(0, 6, 1, 3), []
     rows.write.parquet(f"{tmp_path}/inbox")

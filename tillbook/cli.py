@@ -2,16 +2,27 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-
-from tillbook.plans import collections, loading, selling, stored_reports, upkeep
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillbook.operators.documents import HISTORIES
+from tillbook.plans import (
+    changes,
+    collections,
+    history_requests,
+    loading,
+    selling,
+    stored_reports,
+    upkeep,
+)
 from tillbook.plans.history_sync import HistoriesOwed, refresh_owed_histories
 from tillbook.queries.directory import all_queries
-from tillbook.schemas import TABLES
+from tillbook.schemas import RAW_REQUEST, TABLES
 from tillbook.session import build_session
 from tillbook.sources.json_lines import export_json
 from tillbook.sources.store import Draft, Snapshot, Store
@@ -45,11 +56,7 @@ def _published(snapshot: Snapshot) -> int:
 
 
 def _catch_up(store: Store) -> int:
-    try:
-        return _published(refresh_owed_histories(store))
-    except HistoriesOwed as failure:
-        print(f"the sales are recorded, but histories are owed until a catch-up: {failure}")
-        return 1
+    return _published(refresh_owed_histories(store))
 
 
 def _publish_sales(store: Store, draft: Draft) -> int:
@@ -82,23 +89,58 @@ def _sell(args: argparse.Namespace) -> int:
     return _publish_sales(store, draft)
 
 
+def _apply(args: argparse.Namespace) -> int:
+    store = _store(args)
+    draft = store.begin()
+    changes.stage_request_bodies(draft, store.spark.read.schema(RAW_REQUEST).parquet(args.requests))
+    return _published(draft.publish())
+
+
+def _import_histories(args: argparse.Namespace) -> int:
+    store = _store(args)
+    lines = read_lines(store.spark, args.documents)
+    return _published(collections.stage_import(store.begin(), HISTORIES, lines).publish())
+
+
+def _answer(args: argparse.Namespace) -> int:
+    store = _store(args)
+    request_log = store.spark.read.schema(TABLES["api_requests"]).parquet(args.requests)
+    return _published(history_requests.serve(store, request_log))
+
+
+def _history(args: argparse.Namespace) -> int:
+    report = history_requests.history_report(_store(args).snapshot(), args.email)
+    print(json.dumps(report.asDict(recursive=True), default=str) if report else "no such history")
+    return 0 if report else 1
+
+
 def _amend(args: argparse.Namespace) -> int:
     store = _store(args)
     changes = store.spark.read.schema(TABLES["line_changes"]).parquet(args.changes)
     return _published(stored_reports.stage_refresh(store.begin(), changes).publish())
 
 
-def _stream(args: argparse.Namespace) -> int:
-    store, (job, source) = _store(args), _STREAMS[args.job]
-    arriving = feeds.read_inbox(store.spark, args.inbox, TABLES[source], args.batch_bytes)
-    writer = job(arriving, store, f"{store.root}/checkpoints/{args.job}")
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+def _run(writer: DataStreamWriter, store: Store, every: str | None) -> int:
+    if every:
+        writer.trigger(processingTime=every).start().awaitTermination()
     else:
         feeds.catch_up(writer)
     return _published(store.snapshot())
 
 
+def _stream(args: argparse.Namespace) -> int:
+    store, (job, source) = _store(args), _STREAMS[args.job]
+    arriving = feeds.read_inbox(store.spark, args.inbox, TABLES[source], args.batch_bytes)
+    return _run(job(arriving, store, f"{store.root}/checkpoints/{args.job}"), store, args.every)
+
+
+def _watch(args: argparse.Namespace) -> int:
+    store = _store(args)
+    checkpoint = f"{store.root}/checkpoints/bodies"
+    writer = jobs.sell_from_folder(args.landing, store, checkpoint, args.date, args.batch_bytes)
+    return _run(writer, store, args.every)
+
+
 def _refresh(args: argparse.Namespace) -> int:
     return _published(_UPKEEP[args.what](_store(args).begin()).publish())
 
@@ -155,7 +197,29 @@ def _parser() -> argparse.ArgumentParser:
     sell = command("sell", _sell, "record the new ones among raw JSON sale bodies")
     sell.add_argument("bodies", help="a JSON-lines file, folder or glob")
     sell.add_argument("store")
-    sell.add_argument("--date", type=date.fromisoformat, help="the sales' date; by default today")
+
+    watch = command("watch", _watch, "record the files of sale bodies that have landed, each once")
+    watch.add_argument("landing")
+    watch.add_argument("store")
+
+    for dated in (sell, watch):
+        dated.add_argument("--date", type=date.fromisoformat, help="of the sales; by default today")
+
+    apply = command("apply", _apply, "apply raw customer, product and supplier requests")
+    apply.add_argument("requests", help="Parquet, with each request's JSON text in `body`")
+    apply.add_argument("store")
+
+    imported = command("import-histories", _import_histories, "take over a history collection")
+    imported.add_argument("documents", help="a JSON-lines file, folder or glob")
+    imported.add_argument("store")
+
+    answer = command("answer", _answer, "record a log's sales and answer its history requests")
+    answer.add_argument("requests", help="the request log, as Parquet")
+    answer.add_argument("store")
+
+    history = command("history", _history, "print the purchase history report of one email")
+    history.add_argument("email")
+    history.add_argument("store")
 
     amend = command("amend", _amend, "apply changes of sale lines and refresh the stored reports")
     amend.add_argument("changes", help="the line changes, as Parquet")
@@ -168,8 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("store")
-    stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
-    stream.add_argument("--batch-bytes", type=int, help="split a backlog into batches of this size")
+
+    for running in (stream, watch):
+        running.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
+        running.add_argument("--batch-bytes", type=int, help="cut a backlog into such batches")
 
     refresh = command("refresh", _refresh, "rebuild all histories or reports, or revalue inventory")
     refresh.add_argument("what", choices=_UPKEEP)
@@ -193,4 +259,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    return args.run(args)
+    try:
+        return args.run(args)
+    except HistoriesOwed as failure:
+        print(f"the sales are recorded, but histories are owed until a catch-up: {failure}")
+        return 1

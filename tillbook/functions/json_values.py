@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructType,
     TimestampNTZType,
@@ -105,7 +106,7 @@ def as_exact_number(value: Column, target: DecimalType) -> Column:
 def decode(value: Column, target: DataType) -> Column:
     """Read a variant into a declared, possibly nested type. What doesn't fit becomes null.
 
-    Integers must be whole and fit 32 bits, so 3.0 is 3 and 1.5 is null. Unknown fields are
+    Integers must be whole and fit their type, so 3.0 is 3 and 1.5 is null. Unknown fields are
     ignored, and an array element of the wrong type keeps its place as a null.
     """
     match target:
@@ -113,6 +114,8 @@ def decode(value: Column, target: DataType) -> Column:
             return as_string(value)
         case IntegerType():
             return as_exact_number(value, DecimalType(10, 0)).try_cast(target)
+        case LongType():
+            return as_exact_number(value, DecimalType(19, 0)).try_cast(target)
         case DecimalType():
             return as_number(value, target)
         case TimestampNTZType():

@@ -91,7 +91,8 @@ def with_created_row(entity: Entity, steps: DataFrame, used_ids: list[DataFrame]
 def with_row_images(entity: Entity, steps: DataFrame, groups: OrderedGroups) -> DataFrame:
     """Add the matched row `before` and `after` each request, from `stored` and `created`.
 
-    Writes are wrapped in a struct, so that a null which an insert stores hides older values.
+    `changed_seq` is the last earlier request that wrote that row. Writes are wrapped in a struct,
+    so that a null which an insert stores hides older values.
     """
     fields = {column: field for field, column in entity.patch_fields.items()}
 
@@ -114,7 +115,8 @@ def with_row_images(entity: Entity, steps: DataFrame, groups: OrderedGroups) ->
         .when(outcome_is("updated"), entity.patched(F.col("before")))
         .when(~outcome_is("deleted"), F.col("before"))
     )
-    imaged = groups.look_back(steps, latest=writes).withColumn("before", before)
+    changed_seq = {"changed_seq": F.when(outcome_is("inserted", "updated"), F.col("seq"))}
+    imaged = groups.look_back(steps, latest=writes | changed_seq).withColumn("before", before)
     return imaged.withColumn("after", after).drop(*writes, "stored", "created")
 
 
@@ -149,7 +151,7 @@ class ChangeLog:
     """The requests of an entity whose natural key never changes: customers or products.
 
     `readings` are extra moments (`seq`, `key`) at which another job needs to see a key's row.
-    They go through the log with the verb 'read' and change nothing.
+    They go through the log with the verb 'read' and, like a 'get', change nothing.
     """
 
     def __init__(
@@ -179,7 +181,7 @@ class ChangeLog:
             .when(is_verb("create") & F.col("is_held"), self._entity.clash)
             .when(is_verb("create"), "inserted")
             .when(~F.col("is_held"), "not_found")
-            .when(is_verb("read"), "found")
+            .when(is_verb("read") | is_verb("get"), "found")
             .when(is_verb("update"), self._entity.update_outcome())
             .when(blocked | (F.col("position") == F.col("in_use_at")), "referenced")
             .otherwise("deleted")

@@ -67,6 +67,10 @@ HISTORIES = Collection(
 )
 
 
+def stored_schema(collection: Collection) -> StructType:
+    return StructType([*collection.schema, *record(source_json=TEXT)])
+
+
 def in_stored_form(documents: DataFrame, collection: Collection) -> DataFrame:
     """A collection's columns: the declared fields and `source_json`.
 
@@ -75,7 +79,7 @@ def in_stored_form(documents: DataFrame, collection: Collection) -> DataFrame:
     """
     if "source_json" not in documents.columns:
         documents = documents.withColumn("source_json", F.lit(None).cast("string"))
-    return documents.select(*collection.schema.fieldNames(), "source_json")
+    return documents.select(stored_schema(collection).names)
 
 
 def _field(name: str) -> Column:

@@ -17,7 +17,7 @@ from tillbook.shop import Shop
 _PLACEHOLDER_IDS = 2**63 - 2**40
 
 
-def _pointed_at(children: DataFrame, column: str) -> DataFrame:
+def pointed_at(children: DataFrame, column: str) -> DataFrame:
     """The ids in a foreign key column that a newly generated id could run into."""
     return children.select(column).where(F.col(column) < _PLACEHOLDER_IDS)
 
@@ -142,7 +142,7 @@ class Customers(Entity):
         return {"sale_count": shop.sale.select("customer")}
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:
-        return [*super().id_columns(shop), _pointed_at(shop.sale, "customer")]
+        return [*super().id_columns(shop), pointed_at(shop.sale, "customer")]
 
     def new_values(self) -> dict[str, Column]:
         return super().new_values() | {
@@ -185,7 +185,7 @@ class Suppliers(Entity):
         return validation.validate_suppliers(requests)
 
     def id_columns(self, shop: Shop) -> list[DataFrame]:
-        return [*super().id_columns(shop), _pointed_at(shop.stock, "supplier_id")]
+        return [*super().id_columns(shop), pointed_at(shop.stock, "supplier_id")]
 
 
 CUSTOMER, PRODUCT, SUPPLIER = Customers(), Products(), Suppliers()

@@ -21,7 +21,7 @@ from tillbook.operators.lookups import customers_by_email, find
 from tillbook.operators.nesting import nest, unnest
 from tillbook.schemas import MONEY, WIDE_MONEY
 from tillbook.session import materialize
-from tillbook.shop import Shop
+from tillbook.shop import CATEGORIES, PRODUCTS, STOCK, SUPPLIERS, Shop
 
 _CATALOGUE_FIELDS = (
     "product_sku",
@@ -34,10 +34,10 @@ _CATALOGUE_FIELDS = (
 _REPORTED_FIELDS = ("product_sku", "product_name", "quantity", "unit_price")
 
 
-def _documents(holders: DataFrame, purchases: DataFrame, key: str, order: list) -> DataFrame:
-    dated = purchases.withColumn("date", F.col("sale_date"))
-    item = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PURCHASE])
-    nested = nest(holders, dated, key, order, item, HISTORIES.items)
+def _documents(holders: DataFrame, items: DataFrame, key: str, order: list, **how) -> DataFrame:
+    sources = {name: name for name in PURCHASE.names} | {"date": "sale_date"}
+    item = F.struct(*[F.col(sources[f.name]).cast(f.dataType).alias(f.name) for f in PURCHASE])
+    nested = nest(holders, items, key, order, item, HISTORIES.items, **how)
     return in_stored_form(nested.withColumn("last_synced", utc_now()), HISTORIES)
 
 
@@ -48,23 +48,21 @@ def from_ledger(ledger: DataFrame) -> DataFrame:
     return _documents(holders, ledger, "customer_email", ["seq"])
 
 
-def _holders(shop: Shop) -> DataFrame:
-    return customers_by_email(
-        shop.customer.select("customer_id", "customer_email", "customer_name")
-    )
+def accounts(shop: Shop) -> DataFrame:
+    """Every customer who has an email, with that email in lower case as `email_key`."""
+    named = shop.customer.select("customer_id", "customer_email", "customer_name")
+    return named.dropna(subset="customer_email").withColumn("email_key", F.lower("customer_email"))
 
 
-def _lines_by_email(shop: Shop) -> DataFrame:
-    """The lines of every customer who has an email, under that email in lower case."""
-    accounts = shop.customer.where(F.col("customer_email").isNotNull()).select(
-        F.col("customer_id").alias("customer"), F.lower("customer_email").alias("email_key")
-    )
-    sales = lookup(shop.sale, accounts, "customer", how="inner")
+def purchases(shop: Shop) -> DataFrame:
+    """The lines that `accounts` have bought. Nothing in them changes with a product or a name."""
+    buyers = accounts(shop).selectExpr("customer_id AS customer", "email_key")
+    sales = lookup(shop.sale, buyers, "customer", how="inner")
     return lookup(shop.line, sales, "sale", "transaction_id", "inner").select(
+        "line_id",
         "email_key",
         "transaction_id",
         F.col("datesale").alias("sale_date"),
-        "line_id",
         "product_sku",
         F.col("amount").alias("quantity"),
         F.col("sub_total").alias("total_line_value"),
@@ -82,23 +80,39 @@ def product_catalogue(shop: Shop) -> DataFrame:
     )
 
 
-def from_tables(
-    shop: Shop, buyers: DataFrame | None = None, catalogue: DataFrame | None = None
-) -> DataFrame:
-    """One document per email, ignoring case: newest sale first, products as they are today.
+def _described(bought: DataFrame, shop: Shop) -> DataFrame:
+    """The `purchases` of known products, with these as they are today. Only they are looked up."""
+    skus = bought.select("product_sku").distinct()
+    products, stock = shop.near(PRODUCTS, skus), shop.near(STOCK, skus)
 
-    With `buyers`, a frame with a `customer_email` column, only their documents are built. A job
-    that calls this again and again can pass a `product_catalogue` that it has built once.
-    """
-    if buyers is not None:
-        wanted = buyers.select(F.lower("customer_email").alias("email_key")).distinct()
-        accounts = shop.customer.withColumn("email_key", F.lower("customer_email"))
-        chosen = attach(accounts, wanted, "email_key", how="left_semi")
-        shop = shop.replacing(shop_customer=materialize(chosen))
-    catalogue = product_catalogue(shop) if catalogue is None else catalogue
-    purchases = attach(_lines_by_email(shop), catalogue, "product_sku", how="inner")
+    def referred(rows: DataFrame, column: str) -> DataFrame:
+        return attach(rows, skus, "product_sku", how="left_semi").selectExpr(column)
+
+    narrowed = shop.replacing(
+        shop_product=products,
+        shop_product_supplier=stock,
+        shop_category=shop.near(CATEGORIES, referred(products, "product_category AS category_id")),
+        shop_supplier=shop.near(SUPPLIERS, referred(stock, "supplier_id")),
+    )
+    return attach(bought, product_catalogue(narrowed), "product_sku", how="inner")
+
+
+def _by_email(buyers: DataFrame, items: DataFrame, **how) -> DataFrame:
     order = [newest_first("sale_date"), "transaction_id", "line_id"]
-    return _documents(_holders(shop), materialize(purchases), "email_key", order)
+    return _documents(customers_by_email(buyers), items, "email_key", order, **how)
+
+
+def from_tables(shop: Shop) -> DataFrame:
+    """One document per email, ignoring case: newest sale first, products as they are today."""
+    return _by_email(accounts(shop), materialize(_described(purchases(shop), shop)))
+
+
+def from_purchases(buyers: DataFrame, bought: DataFrame, shop: Shop, strict: bool) -> DataFrame:
+    """What `from_tables` gives for some stored `accounts`, from their stored `purchases`.
+
+    Unless `strict`, a history that is too large for a row has a null array.
+    """
+    return _by_email(buyers, _described(bought, shop), strict=strict, outline=bought)
 
 
 def summaries(documents: DataFrame, *kept: str) -> DataFrame:
@@ -156,8 +170,8 @@ def nested_reports(documents: DataFrame) -> DataFrame:
 
     A history arrives whole in one row and is regrouped inside that row, so nothing is shuffled.
     """
-    purchases = F.array_compact(F.coalesce(HISTORIES.items, F.array()))
-    entries = F.sort_array(F.transform(purchases, _report_entry))
+    items = F.array_compact(F.coalesce(HISTORIES.items, F.array()))
+    entries = F.sort_array(F.transform(items, _report_entry))
     transactions = once(using(entries, _transactions)).alias("transactions")
     grouped = documents.select("customer_email", "customer_name", transactions)
     return grouped.withColumn("total_spent", sum_money_array(F.col("transactions.total")))
@@ -224,8 +238,8 @@ def drift(parsed_lines: DataFrame, shop: Shop) -> DataFrame:
         "customer_email", "line_no", F.transform(listed, _stored_purchase).alias("purchases")
     )
     stored = materialize(first_by(documents, ["customer_email"], "line_no"))
-    holders = _holders(shop).select("email_key", "customer_email")
-    known = lookup(_lines_by_email(shop), shop.product, "product_sku", how="left_semi")
+    holders = customers_by_email(accounts(shop)).select("email_key", "customer_email")
+    known = lookup(purchases(shop), shop.product, "product_sku", how="left_semi")
 
     identity = ("customer_email", "transaction_id", "product_sku", "quantity", "total_line_value")
     expected = attach(known, holders, "email_key", how="inner").select(

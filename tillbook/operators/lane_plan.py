@@ -1,14 +1,18 @@
 """Deciding which lane serves each demand, by exact counts, so that no lane exceeds `task_rows`.
 
-SKUs that whole sales link form a family. A family that fits one lane stays together, so its sales
-settle there at once. A larger one is parted into its SKUs, which are packed in order of their first
-sale to keep linked ones near. A SKU with more demands than a lane holds is cut into slices.
+A SKU is contested if whole sales want more of it than is stocked. Only such SKUs can refuse a sale,
+so they get lanes apart from the others, and those that sales link form a family. A family that fits
+one lane stays together, so its sales settle there at once. A larger one is parted into its SKUs,
+which are packed in order of their first sale to keep linked ones near. A SKU with more demands than
+a lane holds is cut into slices.
+
+A batch that is no larger than one lane cannot overfill any, so its SKUs are simply dealt out.
 """
 
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
@@ -20,18 +24,27 @@ from tillbook.session import materialize_table, shuffle_partitions, task_rows
 DEMAND_COLUMNS = ("seq", "item_no", "sku", "requested")
 
 
+class Section(NamedTuple):
+    """The contested SKUs or the others: the load that shares lanes, and what any of them is."""
+
+    shared_load: int = 0
+    largest_unit: int = 1
+    is_cut: bool = False
+    is_deep: bool = False
+    is_parted: bool = False
+
+
 class LanePlan(NamedTuple):
-    """`demands` have their `lane`, `slice` and `atomic`.
+    """`demands` have their `lane`, `slice`, `atomic` and `is_contested`.
 
     `skus` has each wanted SKU's `lane`, number of `demands`, `largest` demand, `available` stock,
-    and whether it `is_cut` into slices or `is_deep` in stock rows.
+    and whether it `is_contested`, `is_cut` into slices or `is_deep` in stock rows.
     """
 
     demands: DataFrame
     skus: DataFrame
-    has_cut: bool
-    has_deep: bool
-    has_parted_family: bool
+    contested: Section
+    ample: Section
 
 
 def _own_id() -> Column:
@@ -42,9 +55,10 @@ def _own_lane(*identity: str) -> Column:
     return -1 - F.shiftrightunsigned(F.xxhash64(*identity), 1)
 
 
-def _loads(demands: DataFrame, stock: DataFrame) -> DataFrame:
+def _loads(demands: DataFrame, stock: DataFrame, whole_sales: bool) -> DataFrame:
     """Each wanted SKU's figures. Its `load` counts its demands, or its stock rows if more."""
     held = stock.select(F.col("product_sku").alias("sku"), "quantity")
+    is_contested = F.lit(whole_sales) & (F.sum("requested") > or_zero(F.sum("quantity")))
     return (
         demands.unionByName(held, allowMissingColumns=True)
         .groupBy("sku")
@@ -54,6 +68,7 @@ def _loads(demands: DataFrame, stock: DataFrame) -> DataFrame:
             F.min("seq").alias("first_seq"),
             or_zero(F.sum("quantity")).alias("available"),
             F.greatest(F.count("requested"), F.count_if(F.col("quantity") > 0)).alias("load"),
+            is_contested.alias("is_contested"),
         )
         .where(F.col("demands") > 0)
         .withColumns({"family": _own_id(), "unit": _own_id(), "unit_load": F.col("load")})
@@ -62,7 +77,8 @@ def _loads(demands: DataFrame, stock: DataFrame) -> DataFrame:
 
 def _in_families(skus: DataFrame, demands: DataFrame, capacity: int) -> DataFrame:
     """Set each SKU's `family`, and make that its `unit` of packing if the family fits a lane."""
-    items = demands.select("seq", _own_id().alias("unit"))
+    contested = lookup(demands, skus.where("is_contested"), "sku", how="left_semi")
+    items = contested.select("seq", _own_id().alias("unit"))
     hubs = items.groupBy("seq").agg(F.min("unit").alias("hub"))
     roots = component_roots(attach(items, hubs, "seq").drop("seq")).toDF("unit", "root")
     related = skus.join(roots, "unit", "left").withColumn("family", F.coalesce("root", "unit"))
@@ -72,32 +88,54 @@ def _in_families(skus: DataFrame, demands: DataFrame, capacity: int) -> DataFram
     return fitting.withColumns({"unit": unit, "unit_load": F.coalesce("total", "load")})
 
 
-def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Row]:
-    """The SKUs with their `lane` and flags, and which of the flags any of them has.
+def _can_be_dealt(skus: DataFrame, capacity: int) -> bool:
+    """Whether all SKUs would fit one lane, and the contested ones are not most of the work."""
+    contested = F.when(F.col("is_contested"), F.col("load"))
+    total, together = skus.agg(or_zero(F.sum("load")), or_zero(F.sum(contested))).first()
+    return 2 * together <= total <= capacity
+
+
+def _dealt(skus: DataFrame) -> tuple[DataFrame, Section, Section]:
+    """Contested SKUs share one lane, so no family is parted, and the others go by their hash."""
+    by_hash = 1 + F.pmod("unit", F.lit(shuffle_partitions(skus.sparkSession)))
+    lane, never = F.when(F.col("is_contested"), 0).otherwise(by_hash), F.lit(False)
+    return skus.withColumns({"lane": lane, "is_cut": never, "is_deep": never}), Section(), Section()
+
+
+def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Section, Section]:
+    """The SKUs with their `lane` and flags, and the contested and the ample section.
 
     Small units lie end to end, and share a lane if they start within one width. A unit is named
     after one of its SKUs, which comes last and carries the load, so all of them start together.
     """
     is_small, is_last = F.col("unit_load") <= capacity // 2, F.col("unit") == _own_id()
-    weight = F.when(is_small & is_last, F.col("unit_load"))
+    weight, is_contested = F.when(is_small & is_last, F.col("unit_load")), F.col("is_contested")
     flags = {
         "is_cut": F.col("demands") > capacity,
         "is_deep": F.col("load") > F.greatest("demands", F.lit(capacity // 2)),
         "is_parted": F.col("unit") != F.col("family"),
     }
-    laid = running_sum(skus, ["family", is_last, "first_seq", "sku"], weight, "before")
-    laid = materialize_table(laid.withColumns(flags))
-    found = laid.agg(
-        or_zero(F.sum(weight)).alias("shared"),
-        F.coalesce(F.max(weight), F.lit(1)).alias("largest"),
-        *[(F.count_if(flag) > 0).alias(flag) for flag in flags],
-    ).first()
-    # Lanes that depend on each other are made full, and others small enough to use all tasks.
-    width = capacity - found.largest + 1
-    if not found.is_parted:
-        width = min(width, max(ceil(found.shared / shuffle_partitions(skus.sparkSession)), 1))
-    lane = F.when(is_small, F.floor(F.col("before") / width)).otherwise(_own_lane("unit"))
-    return laid.withColumn("lane", lane), found
+    order = [~is_contested, "family", is_last, "first_seq", "sku"]
+    laid = materialize_table(running_sum(skus, order, weight, "before").withColumns(flags))
+    found = laid.groupBy(is_contested).agg(
+        or_zero(F.sum(weight)), F.coalesce(F.max(weight), F.lit(1)), *map(F.bool_or, flags)
+    )
+    sections = {row[0]: Section(*row[1:]) for row in found.collect()}
+    contested, ample = (sections.get(flag, Section()) for flag in (True, False))
+
+    def shared_lane(section: Section, start: int) -> Column:
+        # Lanes that depend on each other are made full, and others small enough to use all tasks.
+        width = capacity - section.largest_unit + 1
+        if not section.is_parted:
+            width = min(width, ceil(section.shared_load / shuffle_partitions(skus.sparkSession)))
+        return start + F.floor((F.col("before") - start) / max(width, 1))
+
+    lane = (
+        F.when(~is_small, _own_lane("unit"))
+        .when(is_contested, shared_lane(contested, 0))
+        .otherwise(shared_lane(ample, contested.shared_load))
+    )
+    return laid.withColumn("lane", lane), contested, ample
 
 
 def _sliced(demands: DataFrame, capacity: int) -> DataFrame:
@@ -122,13 +160,14 @@ def _sliced(demands: DataFrame, capacity: int) -> DataFrame:
 def plan_lanes(demands: DataFrame, stock: DataFrame, whole_sales: bool) -> LanePlan:
     """Spread demands over lanes. They are read several times, so they should be materialized."""
     spark, demands = demands.sparkSession, demands.select(*DEMAND_COLUMNS)
-    capacity, skus = task_rows(spark), _loads(demands, stock)
-    if whole_sales:
-        skus = _in_families(skus, demands, capacity)
-    skus, found = _packed(skus, capacity)
-    placed = lookup(demands, skus.select("sku", "lane", "is_cut"), "sku").withColumns(
-        {"slice": F.lit(0).cast("bigint"), "atomic": F.lit(whole_sales)}
-    )
-    if found.is_cut:
+    capacity, skus = task_rows(spark), materialize_table(_loads(demands, stock, whole_sales))
+    if _can_be_dealt(skus, capacity):
+        skus, contested, ample = _dealt(skus)
+    else:
+        related = _in_families(skus, demands, capacity) if whole_sales else skus
+        skus, contested, ample = _packed(related, capacity)
+    placed = lookup(demands, skus.select("sku", "lane", "is_contested", "is_cut"), "sku")
+    placed = placed.withColumns({"slice": F.lit(0).cast("bigint"), "atomic": F.lit(whole_sales)})
+    if contested.is_cut or ample.is_cut:
         placed = placed.where(~F.col("is_cut")).union(_sliced(placed.where("is_cut"), capacity))
-    return LanePlan(placed.drop("is_cut"), skus, found.is_cut, found.is_deep, found.is_parted)
+    return LanePlan(placed.drop("is_cut"), skus, contested, ample)

@@ -8,6 +8,7 @@ like this:
 * A slice needs the stock that earlier slices leave. That is forecast from their summed demands,
   and corrected with what they really took.
 * A whole sale needs to know whether another lane refused it. It is told in the next pass.
+  Only contested lanes can refuse, so they settle first, and the others then know the outcome.
 
 Passes repeat until forecasts and refusals stand, which proves the result, and each serves only the
 lanes whose forecast or refusals changed. Everything depends only on what came earlier, so that
@@ -16,6 +17,7 @@ more for each shortage that causes another across lanes.
 """
 
 import logging
+from functools import cached_property
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from tillbook.operators import shelves
 from tillbook.operators.joins import attach, differing_rows, lookup, union_all
-from tillbook.operators.lane_plan import LanePlan, plan_lanes
+from tillbook.operators.lane_plan import LanePlan, Section, plan_lanes
 from tillbook.schemas import ID, INT, record
 from tillbook.session import materialize_table
 
@@ -41,26 +43,26 @@ def is_short() -> Column:
     return F.col("requested") > F.col("available")
 
 
-def _shelve(stock: DataFrame, plan: LanePlan) -> DataFrame:
+def _shelve(stock: DataFrame, skus: DataFrame, section: Section) -> DataFrame:
     """For each wanted SKU, its total and the `ids` and `levels` of its non-empty stock rows.
 
     Where a SKU has very many rows, they stream past and only the reachable ones are kept.
     """
     filled = stock.where(F.col("quantity") > 0).selectExpr("product_sku AS sku", "id", "quantity")
-    rows = lookup(filled, plan.skus, "sku", how="inner")
+    rows = lookup(filled, skus, "sku", how="inner")
     listed = (
         rows.where(~F.col("is_deep"))
         .groupBy("sku")
         .agg(F.sort_array(F.collect_list(F.struct("id", "quantity"))).alias("rows"))
         .selectExpr("sku", "rows.id AS ids", "rows.quantity AS levels")
     )
-    if plan.has_deep:
+    if section.is_deep:
         deep = rows.where("is_deep").select("sku", "demands", "largest", "id", "quantity")
         in_order = deep.repartition("sku").sortWithinPartitions("sku", "id")
         schema = "sku string, ids array<bigint>, levels array<int>"
         listed = listed.union(in_order.mapInArrow(shelves.thin_stock, schema))
     contents = {name: F.coalesce(name, F.array()) for name in ("ids", "levels")}
-    shelved = plan.skus.join(listed, "sku", "left").withColumns(contents)
+    shelved = skus.join(listed, "sku", "left").withColumns(contents)
     return shelved.select("is_cut", "lane", "sku", *_SHELF.names)
 
 
@@ -124,25 +126,52 @@ def _current(passes: list[DataFrame], renewals: DataFrame) -> DataFrame:
 
 
 class Lanes:
-    """Materialized demands spread over lanes, ready to be served from `stock`."""
+    """Materialized demands spread over lanes once, ready to be served from `stock`."""
 
     def __init__(self, demands: DataFrame, stock: DataFrame, whole_sales: bool):
-        plan = plan_lanes(demands, stock, whole_sales)
-        self._whole_sales, self._has_cut = whole_sales, plan.has_cut
-        self._demands, self._shelves = plan.demands, _shelve(stock, plan)
-        self._is_coupled = plan.has_cut or plan.has_parted_family
-        if self._is_coupled:
-            self._demands, self._shelves = map(materialize_table, (self._demands, self._shelves))
+        self._plan = plan_lanes(demands, stock, whole_sales)
+        self._stock, self._whole_sales = stock, whole_sales
+
+    @cached_property
+    def _contested(self) -> DataFrame:
+        return _Passes(self._plan, self._stock, is_contested=True).serve()
+
+    def short_sales(self) -> DataFrame:
+        """The `seq` of the whole sales that run short. Only the contested lanes have to run."""
+        return self._contested.where(is_short()).select("seq").distinct()
 
     def serve(self) -> DataFrame:
         """All demands with `available`, `stock_id` and the `pass_no` that last served them."""
-        blocked = self._demands.select("seq", "lane").limit(0)
+        ample = _Passes(self._plan, self._stock, is_contested=False)
+        if not self._whole_sales:
+            return ample.serve()
+        return self._contested.unionByName(ample.serve(self.short_sales()))
+
+
+class _Passes:
+    """The passes over one section of a plan."""
+
+    def __init__(self, plan: LanePlan, stock: DataFrame, is_contested: bool):
+        section = plan.contested if is_contested else plan.ample
+        is_own = F.col("is_contested") == is_contested
+        self._can_refuse, self._has_cut = is_contested, section.is_cut
+        self._demands = plan.demands.where(is_own).drop("is_contested")
+        self._shelves = _shelve(stock, plan.skus.where(is_own), section)
+        self._is_coupled = section.is_cut or section.is_parted
+        if self._is_coupled:
+            self._demands, self._shelves = map(materialize_table, (self._demands, self._shelves))
+
+    def serve(self, refused_sales: DataFrame | None = None) -> DataFrame:
+        places = self._demands.select("seq", "lane")
+        blocked = places.limit(0)
+        if refused_sales is not None:
+            blocked = attach(places, refused_sales, "seq", how="left_semi").distinct()
         forecast = self._forecast(blocked)
         served = self._serve_once(1, blocked, forecast)
         passes, renewals = [served], served.select("lane", "pass_no").limit(0)
         while self._is_coupled:
             last_blocked, last_forecast = blocked, forecast
-            if self._whole_sales:
+            if self._can_refuse:
                 blocked = materialize_table(_blocked_lanes(served))
             forecast = self._forecast(blocked, served, last_forecast)
             stale = differing_rows(last_blocked, blocked).select("lane")

@@ -24,14 +24,16 @@ def ordered_list(place: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
-def _refuse_oversized(parts: DataFrame, key: str, name: str) -> DataFrame:
-    """Fail, naming the key, if the parts after a document's first are too large as JSON."""
+def _refuse_oversized(parts: DataFrame, key: str, name: str, strict: bool) -> DataFrame:
+    """Fail, naming the key, or null the parts if those after the first are too large as JSON."""
     limit = int(parts.sparkSession.conf.get(DOCUMENT_BYTES_SETTING, str(DEFAULT_DOCUMENT_BYTES)))
     further = F.when(F.col("_offset") > 0, F.octet_length(F.to_json(name)))
     sized = parts.withColumn("_bytes", F.sum(further).over(Window.partitionBy(key)))
+    fits = or_zero("_bytes") <= limit
+    if not strict:
+        return sized.withColumn(name, F.when(fits, F.col(name)))
     complaint = f"the document of %s is too large for one row: see {DOCUMENT_BYTES_SETTING}"
-    fits = F.assert_true(or_zero("_bytes") <= limit, F.format_string(complaint, key))
-    return sized.where(fits.isNull())
+    return sized.where(F.assert_true(fits, F.format_string(complaint, key)).isNull())
 
 
 def nest(
@@ -41,14 +43,18 @@ def nest(
     order: Sequence[Column | str],
     item: Column,
     name: str,
+    strict: bool = True,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Give every header the array `name` of all its items in `order`; empty if it has none.
 
     A header has no sort keys, so it comes first in its group, and one shuffle serves unless a key
     had to be sliced. Items without a header are left out. A document that is too large for a row
-    is an error: it is never split or shortened.
+    is an error, or unless `strict` has a null array: it is never split or shortened.
+
+    Slices are drawn from `outline`, if there is a cheaper frame with about the same keys and order.
     """
-    groups = OrderedGroups(items, key, order)
+    groups = OrderedGroups(items if outline is None else outline, key, order)
     rows = items.unionByName(
         headers.select(key, F.struct("*").alias("_header")), allowMissingColumns=True
     )
@@ -64,7 +70,7 @@ def nest(
             ordered_list("_place", item).alias(name),
         )
     )
-    whole = _refuse_oversized(parts, key, name).groupBy(key).agg(
+    whole = _refuse_oversized(parts, key, name, strict).groupBy(key).agg(
         F.first("_header", ignorenulls=True).alias("_header"),
         F.flatten(ordered_list("_offset", F.col(name))).alias(name),
     )

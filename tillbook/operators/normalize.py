@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import sum_money
 from tillbook.functions.text import city_of
 from tillbook.operators.derived import revalue_stock
+from tillbook.operators.entities import pointed_at
 from tillbook.operators.joins import attach, first_by, lookup, union_all
 from tillbook.operators.ordering import assign_ids, highest_id, number_rows
 from tillbook.schemas import columns_of
@@ -21,14 +22,16 @@ from tillbook.shop import Shop
 _LARGEST_ID = 2**63 - 1
 
 
-def get_or_create(mentions: DataFrame, stored: DataFrame, key: str, id_column: str) -> DataFrame:
+def get_or_create(
+    mentions: DataFrame, stored: DataFrame, key: str, id_column: str, referred: DataFrame
+) -> DataFrame:
     """Resolve natural keys to ids: one row per key, its first mention, with the id and `is_new`.
 
-    A stored key gets the lowest id that holds it. Unseen keys continue after the highest stored
-    id, in order of first appearance.
+    A stored key gets the lowest id that holds it. Unseen keys follow in order of first
+    appearance, after the highest id that is stored or `referred` to, so they adopt no stray row.
     """
     unseen, parts = first_by(mentions, [key], "seq"), []
-    highest = highest_id(stored.select(id_column))
+    highest = highest_id(stored.select(id_column), referred)
     if highest is not None:
         known = stored.groupBy(key).agg(F.min(id_column).alias(id_column))
         matched, is_new = materialize(unseen.join(known, key, "left")), F.col(id_column).isNull()
@@ -39,24 +42,28 @@ def get_or_create(mentions: DataFrame, stored: DataFrame, key: str, id_column: s
 
 def resolve_categories(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select("seq", F.col("product_category").alias("category_name"))
-    return get_or_create(mentions, shop.category, "category_name", "category_id")
+    referred = pointed_at(shop.product, "product_category")
+    return get_or_create(mentions, shop.category, "category_name", "category_id", referred)
 
 
 def resolve_cities(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select("seq", city_of(F.col("customer_address")).alias("city_name"))
-    return get_or_create(mentions, shop.city, "city_name", "city_id")
+    referred = pointed_at(shop.customer, "city")
+    return get_or_create(mentions, shop.city, "city_name", "city_id", referred)
 
 
 def resolve_suppliers(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select("seq", "supplier_email", "supplier_name")
-    return get_or_create(mentions, shop.supplier, "supplier_email", "supplier_id")
+    referred = pointed_at(shop.stock, "supplier_id")
+    return get_or_create(mentions, shop.supplier, "supplier_email", "supplier_id", referred)
 
 
 def resolve_customers(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select(
         "seq", "customer_email", "customer_name", "customer_phone", "customer_address"
     )
-    return get_or_create(mentions, shop.customer, "customer_email", "customer_id")
+    referred = pointed_at(shop.sale, "customer")
+    return get_or_create(mentions, shop.customer, "customer_email", "customer_id", referred)
 
 
 def resolve_keys(ledger: DataFrame, shop: Shop) -> list[DataFrame]:

@@ -142,20 +142,22 @@ class OrderedGroups:
         rows: DataFrame,
         counts: dict[str, Column] | None = None,
         latest: dict[str, Column] | None = None,
+        sums: dict[str, Column] | None = None,
         keep_slice: bool = False,
     ) -> DataFrame:
         """Add columns that summarise the rows strictly before each row in its group.
 
-        `counts` names conditions to count, and `latest` names values whose last non-null
-        occurrence is carried forward. The order must have no ties within a group. With
+        `counts` names conditions to count, `sums` values to add up, and `latest` values whose last
+        non-null occurrence is carried forward. The order must have no ties within a group. With
         `keep_slice`, grouping the result by key and `SLICE` needs no further shuffle.
         """
-        counts, latest = counts or {}, latest or {}
+        sums = {name: holds.cast("int") for name, holds in (counts or {}).items()} | (sums or {})
+        latest = latest or {}
 
         def summaries(*partition: str) -> dict[str, Column]:
             earlier = _earlier(partition, self._order)
             return {
-                **{name: F.count_if(holds).over(earlier) for name, holds in counts.items()},
+                **{name: or_zero(F.sum(value).over(earlier)) for name, value in sums.items()},
                 **{name: F.last(value, True).over(earlier) for name, value in latest.items()},
             }
 
@@ -166,22 +168,22 @@ class OrderedGroups:
             same_slice = self._is_cut_key() & (F.col(SLICE) == F.col("_cut_slice"))
             result = (
                 sliced.withColumns(summaries(self.key, SLICE))
-                .join(F.broadcast(self._carried(sliced, counts, latest)), same_slice, "left")
-                .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in counts})
+                .join(F.broadcast(self._carried(sliced, sums, latest)), same_slice, "left")
+                .withColumns({name: F.col(name) + or_zero(f"_carried.{name}") for name in sums})
                 .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in latest})
                 .drop("_cut_key", "_cut_slice", "_carried")
             )
         return result if keep_slice else result.drop(SLICE)
 
     def _carried(
-        self, sliced: DataFrame, counts: dict[str, Column], latest: dict[str, Column]
+        self, sliced: DataFrame, sums: dict[str, Column], latest: dict[str, Column]
     ) -> DataFrame:
         """What the earlier slices hand to each slice: at most two rows for every cut."""
         per_slice = (
             sliced.where(F.col(SLICE) > 0)
             .groupBy(F.col(self.key).alias("_cut_key"), F.col(SLICE).alias("_cut_slice"))
             .agg(
-                *[F.count_if(holds).alias(name) for name, holds in counts.items()],
+                *[F.sum(value).alias(name) for name, value in sums.items()],
                 *[
                     F.max_by(value, F.when(value.isNotNull(), self._place)).alias(name)
                     for name, value in latest.items()
@@ -190,7 +192,7 @@ class OrderedGroups:
         )
         earlier = _earlier(["_cut_key"], ["_cut_slice"])
         carried = F.struct(
-            *[F.sum(name).over(earlier).alias(name) for name in counts],
+            *[F.sum(name).over(earlier).alias(name) for name in sums],
             *[F.last(name, True).over(earlier).alias(name) for name in latest],
         )
         return per_slice.select("_cut_key", "_cut_slice", carried.alias("_carried"))

@@ -6,21 +6,24 @@ That leaves one cycle: a sale keeps its customer from being deleted, and a delet
 buy. It is resolved by alternating between the two until the same sales find their customer.
 """
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.operators import sales, stock
-from tillbook.operators.change_log import ChangeLog
+from tillbook.operators import reports, sales, stock
+from tillbook.operators.change_log import ChangeLog, outcome_is
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Applied, Entity
 from tillbook.operators.joins import attach, same_rows
-from tillbook.operators.requests import CHANGE_VERBS, requests_for
+from tillbook.operators.requests import CHANGE_VERBS, requests_for, skus_of
 from tillbook.operators.supplier_log import apply_supplier_log
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.session import concurrently, materialize
-from tillbook.shop import Shop
+from tillbook.shop import STOCK, Shop
+
+_LOOKUP_DETAILS = ("customer_phone", "customer_address", "city_name", "category_name", "unit_price")
 
 
 class Replayed(NamedTuple):
@@ -28,14 +31,12 @@ class Replayed(NamedTuple):
     booking: sales.Booking
 
 
-def _changes(log: DataFrame, entity: Entity) -> DataFrame:
-    return requests_for(log, entity.name, *CHANGE_VERBS)
-
-
-def _replay_products(log: DataFrame, items: DataFrame, shop: Shop) -> tuple[Applied, DataFrame]:
+def _replay_products(
+    requests: DataFrame, items: DataFrame, shop: Shop
+) -> tuple[Applied, DataFrame]:
     """The product changes, and the items with the `price` at their moment, null if unknown."""
     readings = items.select("seq", F.col("sku").alias("key")).distinct()
-    products = ChangeLog(PRODUCT, _changes(log, PRODUCT), shop, readings)
+    products = ChangeLog(PRODUCT, requests, shop, readings)
     steps = products.steps(products.judge())
     prices = steps.where(is_verb("read") & F.col("is_held")).select(
         "seq", F.col("key").alias("sku"), or_zero("before.unit_price").alias("price")
@@ -51,8 +52,10 @@ def _deletes_after(customers: ChangeLog, purchases: DataFrame) -> DataFrame:
     return deletes.where(F.col("seq") > F.col("first_sale")).select("seq")
 
 
-def _settle(customers: ChangeLog, demands: DataFrame, shop: Shop) -> tuple[DataFrame, DataFrame]:
-    """The judged customer events and the sales short of stock, once the two agree."""
+def _settle(
+    customers: ChangeLog, demands: DataFrame, held: DataFrame
+) -> tuple[DataFrame, stock.Settlement]:
+    """The judged customer events and the settled sales, once the two agree."""
 
     def judge(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
         judged = customers.judge(_deletes_after(customers, purchases))
@@ -61,36 +64,78 @@ def _settle(customers: ChangeLog, demands: DataFrame, shop: Shop) -> tuple[DataF
     _, strangers = judge(demands)
     while True:
         eligible = demands.join(strangers, "seq", "left_anti")
-        short = stock.short_sales(eligible, shop.stock)
+        settlement = stock.settle_in_order(eligible, held)
         assumed = strangers
-        judged, strangers = judge(eligible.join(short, "seq", "left_anti"))
+        judged, strangers = judge(eligible.join(settlement.short, "seq", "left_anti"))
         if same_rows(assumed, strangers):
-            return judged, short
+            return judged, settlement
 
 
-def _replay_trade(log: DataFrame, shop: Shop) -> Replayed:
-    orders = sales.orders_from_requests(requests_for(log, "sale", "create"), shop.sale)
+def _replay_trade(
+    log: DataFrame, shop: Shop, verbs: Sequence[str]
+) -> tuple[dict[Entity, Applied], Callable[[], sales.Booking]]:
+    orders = sales.orders_from_requests(requests_for(log, "sale", "create"), shop)
     buyers = orders.headers.where(is_valid()).select("seq", F.lower("customer_email").alias("key"))
     (products, items), customers = concurrently(
         log.sparkSession,
-        lambda: _replay_products(log, orders.items, shop),
-        lambda: ChangeLog(CUSTOMER, _changes(log, CUSTOMER), shop, buyers),
+        lambda: _replay_products(requests_for(log, PRODUCT.name, *verbs), orders.items, shop),
+        lambda: ChangeLog(CUSTOMER, requests_for(log, CUSTOMER.name, *verbs), shop, buyers),
     )
     unpriced = items.where(F.col("price").isNull()).select("seq")
-    judged, short = _settle(customers, materialize(items.join(unpriced, "seq", "left_anti")), shop)
-
+    demands = materialize(items.join(unpriced, "seq", "left_anti"))
+    held = shop.near(STOCK, skus_of(demands))
+    judged, settlement = _settle(customers, demands, held)
     steps = customers.steps(judged)
-    ids = steps.where(is_verb("read")).select("seq", "before.customer_id")
-    priced = sales.price(orders.headers.join(ids, "seq", "left"), items)
-    changes = {CUSTOMER: customers.effect(steps), PRODUCT: products}
-    return Replayed(changes, sales.book(priced, short, shop))
+
+    def book() -> sales.Booking:
+        ids = steps.where(is_verb("read")).select("seq", "before.customer_id")
+        priced = sales.price(orders.headers.join(ids, "seq", "left"), items)
+        return sales.book(priced, settlement, held, shop)
+
+    return {CUSTOMER: customers.effect(steps), PRODUCT: products}, book
+
+
+def _replay_changes(
+    log: DataFrame, shop: Shop, verbs: Sequence[str]
+) -> tuple[dict[Entity, Applied], Callable[[], sales.Booking]]:
+    """What each entity's requests with these verbs come to, and a job that books the sales."""
+    (changes, book), suppliers = concurrently(
+        log.sparkSession,
+        lambda: _replay_trade(log, shop, verbs),
+        lambda: apply_supplier_log(requests_for(log, SUPPLIER.name, *verbs), shop),
+    )
+    return changes | {SUPPLIER: suppliers}, book
 
 
 def replay(log: DataFrame, shop: Shop) -> Replayed:
     """Apply all creates, updates, deletes and sales of a request log to the shop."""
-    trade, suppliers = concurrently(
-        log.sparkSession,
-        lambda: _replay_trade(log, shop),
-        lambda: apply_supplier_log(_changes(log, SUPPLIER), shop),
+    changes, book = _replay_changes(log, shop, CHANGE_VERBS)
+    return Replayed(changes, book())
+
+
+def _found_rows(entity: Entity, steps: DataFrame) -> DataFrame:
+    return steps.where(is_verb("get")).select(
+        "seq",
+        "entity",
+        outcome_is("found").alias("is_found"),
+        F.col("before")[entity.key_column].alias("row_key"),
+        F.col("before")[entity.name_column].alias("row_name"),
+        F.when(outcome_is("found"), F.col("changed_seq")).alias("changed_seq"),
+        "before.*",
+    )
+
+
+def answer_lookups(log: DataFrame, shop: Shop) -> DataFrame:
+    """Each customer, product and supplier 'get' with the row that a replay has at its moment.
+
+    `changed_seq` is the create or update that last wrote that row, if the log has one. Lookups ride
+    through the same running windows as the changes, so no table is ever built for a moment.
+    """
+    changes, _ = _replay_changes(log, shop, (*CHANGE_VERBS, "get"))
+    rows = {entity.table: _found_rows(entity, applied.steps) for entity, applied in changes.items()}
+    found = shop.replacing(**rows)
+    return (
+        found.supplier.unionByName(reports.customers_with_city(found), allowMissingColumns=True)
+        .unionByName(reports.products_with_category(found), allowMissingColumns=True)
+        .select("seq", "entity", "is_found", "row_key", "row_name", *_LOOKUP_DETAILS, "changed_seq")
     )
-    return Replayed(trade.changes | {SUPPLIER: suppliers}, trade.booking)

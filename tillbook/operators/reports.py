@@ -4,7 +4,7 @@ Facts are summed per key before they meet the table that describes the key, so m
 to one and a best seller or a very busy customer shrinks to one row per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import newest_first
@@ -80,10 +80,35 @@ def top_products(shop: Shop, category: str | None = None) -> DataFrame:
         or_zero("units").alias("total_quantity_sold"),
         money_or_zero("revenue").alias("total_revenue"),
     )
+    return _ranked_products(revenue)
+
+
+def _ranked_products(revenue: DataFrame) -> DataFrame:
     best_first = [-F.col("total_revenue"), "product_sku"]
     return number_within(materialize(revenue), "category_name", best_first, "rank_no")
 
 
+def _shifted(report: DataFrame, signed: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """A report without its ranks, with each figure moved by the rows that have a `sign`."""
+    sign, kinds = F.col("sign").cast("bigint"), dict(report.dtypes)
+    shifts = signed.groupBy(key).agg(
+        F.struct(*[F.sum(value * sign).alias(name) for name, value in figures.items()]).alias("by")
+    )
+    moved = {name: (F.col(name) + or_zero(f"by.{name}")).cast(kinds[name]) for name in figures}
+    shifted = report.join(shifts, key, "left").withColumns(moved)
+    return shifted.select(report.drop("rank_no").columns)
+
+
+def shifted_products(report: DataFrame, lines: DataFrame) -> DataFrame:
+    """`top_products` after the lines with a `sign` of 1 have come and those with -1 have gone."""
+    figures = {
+        "times_sold": F.col("sale").isNotNull().cast("int"),
+        "total_quantity_sold": F.col("amount"),
+        "total_revenue": F.col("sub_total"),
+    }
+    return _ranked_products(_shifted(report, lines, "product_sku", **figures))
+
+
 def stock_on_hand(shop: Shop) -> DataFrame:
     held = shop.stock.groupBy("product_sku").agg(
         F.sum("quantity").alias("units"), F.count("*").alias("rows")
@@ -134,9 +159,20 @@ def customer_totals(shop: Shop, once_per_line: bool = False) -> DataFrame:
         totals = totals.withColumn("total_spent", inflated)
     else:
         totals = totals.drop("overstated_by")
+    return _ranked_customers(totals)
+
+
+def _ranked_customers(totals: DataFrame) -> DataFrame:
     return number_rows(totals, [F.desc("total_spent"), "customer_id"], "rank_no")
 
 
+def shifted_customers(report: DataFrame, lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """`customer_totals` after signed lines and signed totals, each with its `customer`."""
+    lines, sales = (rows.withColumnRenamed("customer", "customer_id") for rows in (lines, sales))
+    counted = _shifted(report, lines, "customer_id", total_items_purchased=F.col("amount"))
+    return _ranked_customers(_shifted(counted, sales, "customer_id", total_spent=F.col("total")))
+
+
 def customer_transaction_lines(shop: Shop) -> DataFrame:
     """Every line of a known customer's sale, numbered per customer from the newest sale."""
     sales = sales_with_customer(shop)

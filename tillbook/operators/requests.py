@@ -40,6 +40,11 @@ def requested_items(requests: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def skus_of(items: DataFrame) -> DataFrame:
+    """The keys by which to look up the products and the stock of requested items."""
+    return items.select(F.col("sku").alias("product_sku"))
+
+
 def demands_of(requests: DataFrame) -> DataFrame:
     """The items that ask for something, whatever else is wrong with their request."""
     return requested_items(requests).where(F.col("sku").isNotNull() & (F.col("requested") > 0))

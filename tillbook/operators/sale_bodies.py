@@ -35,21 +35,21 @@ def decode_sale_bodies(parsed_lines: DataFrame) -> DataFrame:
 
 
 def identified(lines: DataFrame) -> DataFrame:
-    """Add the `transaction_id` that a body's sale gets.
+    """Add the `first_line` of a body's file, and the `transaction_id` that its sale gets.
 
-    It depends on the file's name, the place in that file and the text. So it stays the same on a
-    later day, and when other files have landed meanwhile.
+    The id depends on the file's name, the place in that file and the text. So it stays the same on
+    a later day, and when other files have landed meanwhile.
     """
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
     identity = ("file_name", F.col("line_no") - F.col("first_line"), "line_text")
     placed = attach(lines, starts, "file_name")
-    return placed.withColumn("transaction_id", transaction_id(*identity)).drop("first_line")
+    return placed.withColumn("transaction_id", transaction_id(*identity))
 
 
 def as_requests(decoded: DataFrame, sale_date: date) -> DataFrame:
-    """The 'ok' ones among identified and decoded bodies, as sale requests in line order."""
+    """The 'ok' ones among identified and decoded bodies, as sale requests."""
     return decoded.where(F.col("status") == "ok").select(
-        F.col("line_no").alias("seq"),
+        "seq",
         "transaction_id",
         F.lit(sale_date).cast(INSTANT).alias("received_at"),
         *SALE_BODY.names,

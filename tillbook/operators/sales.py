@@ -10,14 +10,14 @@ from tillbook.functions.numbers import line_value, or_zero, sum_money
 from tillbook.functions.text import empty_as_null, is_blank, names_where
 from tillbook.operators import stock
 from tillbook.operators.joins import attach, lookup
-from tillbook.operators.ordering import assign_ids, number_within
-from tillbook.operators.requests import requested_items
+from tillbook.operators.ordering import number_rows, number_within
+from tillbook.operators.requests import requested_items, skus_of
 from tillbook.operators.validation import buyer_rules, is_valid, validate_sales
-from tillbook.session import materialize, materialize_table
-from tillbook.shop import Shop
+from tillbook.session import concurrently, materialize, materialize_table
+from tillbook.shop import PRODUCTS, SALES, STOCK, Shop
 
-# Decides which priced sales are refused for lack of stock: (demands, stock rows) to their `seq`.
-Shortage = Callable[[DataFrame, DataFrame], DataFrame]
+# Decides from demands and stock rows which priced sales are refused for lack of stock.
+Settle = Callable[[DataFrame, DataFrame], stock.Settlement]
 
 RECEIPT = ("transaction_id", "customer_id", "sale_date", "items_count", "total", "units_taken")
 
@@ -34,14 +34,19 @@ class Orders(NamedTuple):
 
 
 class Booking(NamedTuple):
-    """Recorded orders: all their `steps`, the `inserted` ones, stock `movements`, rows to store."""
+    """Recorded orders: all their `steps`, the `inserted` ones, stock `movements`, rows to store.
+
+    `purchases` are the new lines as histories need them, with the `seq` of their sale.
+    """
 
     steps: DataFrame
     inserted: DataFrame
     movements: DataFrame
     sales: DataFrame
     lines: DataFrame
+    purchases: DataFrame
     stock: DataFrame
+    line_id_ceiling: int
 
 
 def transaction_id(*identity: Column | str) -> Column:
@@ -50,17 +55,20 @@ def transaction_id(*identity: Column | str) -> Column:
     return F.regexp_replace(digest, r"(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
-def _unrecorded(orders: DataFrame, recorded: DataFrame | None) -> DataFrame:
-    """Orders with their `transaction_id`, but for those that are among the `recorded` sales."""
+def _unrecorded(orders: DataFrame, shop: Shop | None) -> DataFrame:
+    """Orders with their `transaction_id`, but for those that are among the shop's sales."""
     if "transaction_id" not in orders.columns:
         identity = ("seq", F.col("received_at").cast("string"), "customer_email")
         orders = orders.withColumn("transaction_id", transaction_id(*identity))
-    return orders if recorded is None else orders.join(recorded, "transaction_id", "left_anti")
+    if shop is None:
+        return orders
+    recorded = shop.near(SALES, orders.select("transaction_id"))
+    return orders.join(recorded, "transaction_id", "left_anti")
 
 
-def orders_from_requests(requests: DataFrame, recorded: DataFrame | None = None) -> Orders:
-    """Validated orders. Those whose sale is `recorded` are left out before they can take stock."""
-    headers = materialize_table(validate_sales(_unrecorded(requests, recorded)))
+def orders_from_requests(requests: DataFrame, shop: Shop | None = None) -> Orders:
+    """Validated orders. Those that the shop has recorded are left out before they take stock."""
+    headers = materialize_table(validate_sales(_unrecorded(requests, shop)))
     return Orders(headers, requested_items(headers.where(is_valid())))
 
 
@@ -75,8 +83,8 @@ def check_cart_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("errors", names_where(rules))
 
 
-def orders_from_carts(checked_lines: DataFrame, recorded: DataFrame | None = None) -> Orders:
-    """One order per exact email, under the `seq` of its first line, unless its sale is `recorded`.
+def orders_from_carts(checked_lines: DataFrame, shop: Shop | None = None) -> Orders:
+    """One order per exact email, under the `seq` of its first line, unless the shop has its sale.
 
     Items keep their `line_seq`.
     """
@@ -88,7 +96,7 @@ def orders_from_carts(checked_lines: DataFrame, recorded: DataFrame | None = Non
     )
     rules = buyer_rules() | {"sku_required": F.col("has_blank_sku")}
     checked = carts.withColumn("errors", names_where(rules)).drop("has_blank_sku")
-    headers = materialize(_unrecorded(checked, recorded))
+    headers = materialize(_unrecorded(checked, shop))
     items = number_within(lines, "customer_email", ["seq"], "item_no").select(
         "customer_email",
         F.col("seq").alias("line_seq"),
@@ -133,19 +141,18 @@ def only_if(outcome: str, *columns: str) -> dict[str, Column]:
 
 def price_from_tables(orders: Orders, shop: Shop) -> Orders:
     """Price orders for the lowest-id customer with their email, at the stored prices."""
-    buyers = shop.customer.groupBy(F.lower("customer_email").alias("email_key")).agg(
+    keyed = orders.headers.withColumn("email_key", F.lower("customer_email"))
+    customers = shop.customers_near(keyed.select("email_key"))
+    buyers = customers.groupBy(F.lower("customer_email").alias("email_key")).agg(
         F.min("customer_id").alias("customer_id")
     )
-    keyed = orders.headers.withColumn("email_key", F.lower("customer_email"))
-    prices = shop.product.select("product_sku", or_zero("unit_price")).toDF("sku", "price")
+    products = shop.near(PRODUCTS, skus_of(orders.items))
+    prices = products.select("product_sku", or_zero("unit_price")).toDF("sku", "price")
     return price(attach(keyed, buyers, "email_key"), lookup(orders.items, prices, "sku"))
 
 
-def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
-    """Record the priced orders but for those in `short`, and take their items from stock.
-
-    A SKU's stock rows are revalued at the price of the last item taken from them.
-    """
+def _decided(priced: Orders, short: DataFrame) -> tuple[Orders, int]:
+    """Every order's final outcome, the items sold with their `line_no` from 1, and their number."""
     outcome = (
         F.when(F.col("outcome") != "priced", F.col("outcome"))
         .when(F.col("is_short"), "insufficient_stock")
@@ -156,10 +163,27 @@ def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
         .withColumn("outcome", outcome)
         .withColumns(only_if("inserted", "transaction_id"))
     )
+    owners = decided.where(F.col("outcome") == "inserted").select(
+        "seq", "transaction_id", "sale_date", F.lower("customer_email").alias("email_key")
+    )
+    items = attach(priced.items, owners, "seq", how="inner")
+    sold = number_rows(items, ["seq", "item_no"], "line_no")
+    return Orders(decided, sold), sold.count()
+
+
+def book(priced: Orders, settlement: stock.Settlement, held: DataFrame, shop: Shop) -> Booking:
+    """Record the priced orders that are not short, and take their items from the `held` stock.
+
+    A SKU's stock rows are revalued at the price of the last item taken from them.
+    """
+    ((decided, sold), n_lines), movements, ceiling = concurrently(
+        held.sparkSession,
+        lambda: _decided(priced, settlement.short),
+        settlement.take_stock,
+        shop.line_id_ceiling,
+    )
     inserted = decided.where(F.col("outcome") == "inserted")
-    items = attach(priced.items, inserted.select("seq", "transaction_id"), "seq", how="inner")
-    sold = assign_ids(items, ["seq", "item_no"], "line_id", shop.line.select("line_id"))
-    movements = stock.allocate(sold, shop.stock)
+    sold = sold.withColumns({"line_id": F.col("line_no") + ceiling, "product_sku": F.col("sku")})
     steps = decided.join(stock.units_taken(movements, "seq"), "seq", "left")
     moved = movements.join(sold.select("seq", "item_no", "line_id", "price"), ["seq", "item_no"])
     last_prices = (
@@ -175,24 +199,26 @@ def book(priced: Orders, short: DataFrame, shop: Shop) -> Booking:
             "transaction_id", "sale_date AS datesale", "customer_id AS customer", "total"
         ),
         lines=sold.selectExpr(
-            "line_id",
-            "transaction_id AS sale",
-            "sku AS product_sku",
-            "requested AS amount",
-            "sub_total",
+            "line_id", "transaction_id AS sale", "product_sku", "requested AS amount", "sub_total"
+        ),
+        purchases=sold.selectExpr(
+            *["seq", "line_id", "email_key", "transaction_id", "sale_date", "product_sku"],
+            "requested AS quantity",
+            "sub_total AS total_line_value",
         ),
-        stock=stock.changed_stock(shop.stock, last_prices, movements),
+        stock=stock.changed_stock(held, last_prices, movements),
+        line_id_ceiling=ceiling + n_lines,
     )
 
 
-def record(orders: Orders, shop: Shop, shortage: Shortage = stock.short_sales) -> Booking:
+def record(orders: Orders, shop: Shop, settle: Settle = stock.settle_in_order) -> Booking:
     """Price and book orders against the shop as it stands, each whole or not at all."""
     headers, items = price_from_tables(orders, shop)
-    headers = materialize(headers)
+    headers, held = materialize(headers), shop.near(STOCK, skus_of(items))
     demands = attach(items, headers.where(F.col("outcome") == "priced"), "seq", how="left_semi")
-    return book(Orders(headers, items), shortage(demands, shop.stock), shop)
+    return book(Orders(headers, items), settle(demands, held), held, shop)
 
 
-def receipts(steps: DataFrame, key: str) -> DataFrame:
-    """Each order's `key` and outcome, and the figures of its sale if it was inserted."""
-    return steps.withColumns(only_if("inserted", *RECEIPT)).select(key, "outcome", *RECEIPT)
+def receipts(steps: DataFrame, *keys: str) -> DataFrame:
+    """Each order's `keys` and outcome, and the figures of its sale if it was inserted."""
+    return steps.withColumns(only_if("inserted", *RECEIPT)).select(*keys, "outcome", *RECEIPT)

@@ -4,6 +4,9 @@ A demand (`seq`, `item_no`, `sku`, `requested`) is 'rejected' if it exceeds its
 'allocated' from the lowest-id stock row that covers it alone, and otherwise 'unallocated'.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,13 @@ from tillbook.operators.lanes import Lanes, is_short
 from tillbook.session import materialize_table
 
 
+class Settlement(NamedTuple):
+    """The `seq` of the `short` sales, and a job that takes the demands of all others from stock."""
+
+    short: DataFrame
+    take_stock: Callable[[], DataFrame]
+
+
 def _totals(stock: DataFrame) -> DataFrame:
     by_sku = stock.groupBy(F.col("product_sku").alias("sku"))
     return by_sku.agg(F.sum("quantity").alias("available"))
@@ -40,24 +50,33 @@ def _contested(demands: DataFrame, stock: DataFrame) -> DataFrame:
     return materialize_table(contested)
 
 
-def allocate(demands: DataFrame, stock: DataFrame) -> DataFrame:
-    """Serve every demand on its own, in order, adding `available`, `outcome` and `stock_id`.
-
-    `demands` is read several times, so it should be materialized.
-    """
+def _movements(served: DataFrame) -> DataFrame:
     outcome = (
         F.when(is_short(), "rejected")
         .when(F.col("stock_id").isNull(), "unallocated")
         .otherwise("allocated")
     )
-    served = Lanes(demands, stock, whole_sales=False).serve()
     return served.select(*DEMAND_COLUMNS, "available", outcome.alias("outcome"), "stock_id")
 
 
+def allocate(demands: DataFrame, stock: DataFrame) -> DataFrame:
+    """Serve every demand on its own, in order, adding `available`, `outcome` and `stock_id`.
+
+    `demands` is read several times, so it should be materialized.
+    """
+    return _movements(Lanes(demands, stock, whole_sales=False).serve())
+
+
+def settle_in_order(demands: DataFrame, stock: DataFrame) -> Settlement:
+    """Serve sales in order, each whole or not at all. What decides a sale is not served again."""
+    lanes = Lanes(demands, stock, whole_sales=True)
+    short = lanes.short_sales()
+    return Settlement(short, lambda: _movements(attach(lanes.serve(), short, "seq", how="anti")))
+
+
 def short_sales(demands: DataFrame, stock: DataFrame) -> DataFrame:
     """The `seq` of the sales that run short when served in order, each whole or not at all."""
-    served = Lanes(_contested(demands, stock), stock, whole_sales=True).serve()
-    return served.where(is_short()).select("seq").distinct()
+    return settle_in_order(demands, stock).short
 
 
 def drop_until_stocked(demands: DataFrame, stock: DataFrame) -> DataFrame:
@@ -76,6 +95,13 @@ def drop_until_stocked(demands: DataFrame, stock: DataFrame) -> DataFrame:
     return union_all(dropped)
 
 
+def settle_by_dropping(demands: DataFrame, stock: DataFrame) -> Settlement:
+    """Serve the sales that `drop_until_stocked` leaves."""
+    dropped = drop_until_stocked(demands, stock)
+    rest = attach(demands, dropped, "seq", how="left_anti")
+    return Settlement(dropped, lambda: allocate(materialize_table(rest), stock))
+
+
 def units_taken(movements: DataFrame, by: str) -> DataFrame:
     """The allocated quantity for each value of `by`."""
     allocated = movements.where(F.col("stock_id").isNotNull())

@@ -117,6 +117,7 @@ def apply_supplier_log(requests: DataFrame, shop: Shop) -> Applied:
         .when(is_verb("create") & is_held, SUPPLIER.clash)
         .when(is_verb("create"), "inserted")
         .when(~is_held, "not_found")
+        .when(is_verb("get"), "found")
         .when(is_verb("delete"), "deleted")
         .when(F.col("is_taken"), "duplicate")
         .otherwise(SUPPLIER.update_outcome())

@@ -6,25 +6,52 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import audit, bulk_changes
+from tillbook.operators import audit, bulk_changes, histories
 from tillbook.operators.change_log import apply_in_order
-from tillbook.operators.entities import SUPPLIER, Applied, Entity
+from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Applied, Entity
+from tillbook.operators.joins import union_all
+from tillbook.operators.request_bodies import decode_request_bodies, typed_requests
 from tillbook.operators.requests import CHANGE_VERBS, requests_for
 from tillbook.operators.supplier_log import apply_supplier_log
+from tillbook.operators.validation import is_valid
+from tillbook.plans.keyed import ACCOUNTS, PURCHASES, KeyedShop, stage_swap
 from tillbook.plans.outcomes import stage_outcomes, unhandled
-from tillbook.session import concurrently
+from tillbook.session import concurrently, materialize_table
 from tillbook.shop import Shop
 from tillbook.sources.store import Draft
 
 AUDIT_LOG = "audit_log"
+# The raw requests that were 'malformed' or 'invalid', with their text and their errors.
+REFUSED_BODIES = "refused_request_bodies"
+
+ENTITIES = (CUSTOMER, PRODUCT, SUPPLIER)
+
+
+def _stage_record(draft: Draft, entity: Entity, steps: DataFrame) -> Draft:
+    """Stage the requests' outcomes and, but for bulk inserts, their audit entries."""
+    if "before" in steps.columns:
+        draft.append(AUDIT_LOG, audit.entries_for(entity, steps))
+    return stage_outcomes(draft, entity.name, steps, F.col("key"))
+
+
+def _stage_customers(draft: Draft, applied: Applied) -> None:
+    """No purchase moves: emails never change, buyers stay, and new ids adopt no sale."""
+    with ACCOUNTS.kept(draft) as has_accounts, PURCHASES.kept(draft):
+        if has_accounts:
+            shop, emails = KeyedShop(draft), applied.steps.selectExpr("key AS email_key")
+            old_ids = applied.changed.select("customer_id").union(applied.removed)
+            new = histories.accounts(shop.replacing(shop_customer=applied.changed))
+            stage_swap(draft, shop, ACCOUNTS, emails, old_ids, new)
+        draft.upsert(CUSTOMER.table, applied.changed, CUSTOMER.id_column, applied.removed)
 
 
 def stage_applied(draft: Draft, entity: Entity, applied: Applied) -> Draft:
-    """Stage a table's changes, the requests' outcomes and, but for inserts, their audit entries."""
-    draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
-    if "before" in applied.steps.columns:
-        draft.append(AUDIT_LOG, audit.entries_for(entity, applied.steps))
-    return stage_outcomes(draft, entity.name, applied.steps, F.col("key"))
+    """Stage what requests did in order: the table's changes, outcomes and audit entries."""
+    if entity is CUSTOMER:
+        _stage_customers(draft, applied)
+    else:
+        draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
+    return _stage_record(draft, entity, applied.steps)
 
 
 def _apply(entity: Entity, log: DataFrame, shop: Shop) -> Applied:
@@ -55,5 +82,41 @@ def stage_bulk_change(draft: Draft, log: DataFrame, entity: Entity, verb: str) -
             "delete": bulk_changes.delete,
         }
         applied = by_verb[verb](entity, requests, draft.base.shop)
-    stage_applied(draft, entity, applied)
+    draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
+    _stage_record(draft, entity, applied.steps)
     return applied.steps
+
+
+def _stage_refused_bodies(draft: Draft, refused: DataFrame, outcome: str) -> Draft:
+    columns = ["seq", "entity", "verb", F.lit(outcome).alias("outcome"), "errors", "body"]
+    return draft.append(REFUSED_BODIES, refused.select(columns))
+
+
+def stage_decoding(draft: Draft, raw_requests: DataFrame) -> DataFrame:
+    """Decode the `body` of each raw request once, and quarantine those that have `errors`."""
+    decoded = materialize_table(decode_request_bodies(raw_requests.dropDuplicates(["seq"])))
+    _stage_refused_bodies(draft, decoded.where(~is_valid()), "malformed")
+    return decoded
+
+
+def stage_request_bodies(draft: Draft, raw_requests: DataFrame) -> DataFrame:
+    """Decode, validate and apply the new customer, product and supplier changes, in order.
+
+    A request whose body cannot be decoded is 'malformed' and changes nothing. Returns each
+    request's `outcome`, its `errors`, and as `row_name` the name on the row that it leaves or met.
+    """
+    is_known = F.col("entity").isin([entity.name for entity in ENTITIES])
+    wanted = raw_requests.where(is_known & F.col("verb").isin(*CHANGE_VERBS))
+    decoded = stage_decoding(draft, unhandled(wanted, draft.base))
+    shown, row = ("seq", "entity", "verb", "outcome", "errors"), F.coalesce("after", "before")
+    applied = union_all(
+        steps.select(*shown, row[kind.name_column].alias("row_name"))
+        for kind, steps in zip(ENTITIES, stage_change_log(draft, typed_requests(decoded), ENTITIES))
+    )
+    invalid = applied.where(~is_valid()).join(decoded.select("seq", "body"), "seq")
+    _stage_refused_bodies(draft, invalid, "invalid")
+    malformed = decoded.where(~is_valid()).withColumn("outcome", F.lit("malformed"))
+    for entity in ENTITIES:
+        own = malformed.where(F.col("entity") == entity.name)
+        stage_outcomes(draft, entity.name, own, F.col("path_key"))
+    return applied.unionByName(malformed.select(*shown), allowMissingColumns=True)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import documents, histories
 from tillbook.operators.documents import HISTORIES, Collection
-from tillbook.session import materialize
+from tillbook.plans.keyed import ACCOUNTS, CATALOGUE_TABLES, PURCHASES, KeyedShop
+from tillbook.session import materialize, materialize_table
 from tillbook.sources.json_lines import parse_lines, unreadable_lines
 from tillbook.sources.store import Draft
 
@@ -23,6 +24,7 @@ def stage_import(draft: Draft, collection: Collection, lines: DataFrame) -> Draf
     parsed = materialize(parse_lines(lines))
     firsts = documents.first_documents(parsed, collection)
     draft.replace(collection.table, documents.in_stored_form(firsts, collection))
+    draft.key_by(collection.table, collection.key)
     return stage_refused(draft, collection.table, unreadable_lines(parsed))
 
 
@@ -40,12 +42,36 @@ def stage_insert(
     accepted = documents.decode_documents(judged.where(inserted), collection)
     write = draft.replace if replace else draft.append
     write(collection.table, documents.in_stored_form(accepted, collection))
+    draft.key_by(collection.table, collection.key)
     refused = judged.where(~inserted).withColumnRenamed("outcome", "reason")
     stage_refused(draft, collection.table, refused)
     return judged
 
 
+def _rebuilt(draft: Draft, buyers: DataFrame, strict: bool) -> DataFrame:
+    """The buyers' histories, from only the buckets of their emails and of their products."""
+    shop = KeyedShop(draft, ACCOUNTS, PURCHASES, *CATALOGUE_TABLES)
+    emails = buyers.select(F.lower("customer_email").alias("email_key"))
+    accounts, bought = (shop.rows_with(table.name, emails) for table in (ACCOUNTS, PURCHASES))
+    return histories.from_purchases(accounts, bought, shop, strict)
+
+
 def stage_history_sync(draft: Draft, buyers: DataFrame | None = None) -> Draft:
-    """Rebuild the histories of `buyers`, or of all customers, from the tables. Others stay."""
-    rebuilt = histories.from_tables(draft.base.shop, buyers)
+    """Rebuild the histories of all customers, or of the `customer_email` values in `buyers`.
+
+    Other histories stay. One that is too large for a row fails the write.
+    """
+    if buyers is None:
+        rebuilt = histories.from_tables(draft.base.shop)
+    else:
+        rebuilt = _rebuilt(draft, buyers, strict=True)
     return draft.upsert(HISTORIES.table, rebuilt, HISTORIES.key)
+
+
+def stage_fitting_histories(draft: Draft, buyers: DataFrame) -> DataFrame | None:
+    """Rebuild those histories of `buyers` that fit a row. Returns the `email_key` of any others."""
+    fits = F.col(HISTORIES.items).isNotNull()
+    rebuilt = materialize_table(_rebuilt(draft, buyers, strict=False).withColumn("fits", fits))
+    draft.upsert(HISTORIES.table, rebuilt.where("fits").drop("fits"), HISTORIES.key)
+    oversized = rebuilt.where(~F.col("fits")).select(F.lower(HISTORIES.key).alias("email_key"))
+    return oversized if oversized.count() else None

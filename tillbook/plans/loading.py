@@ -12,7 +12,7 @@ from tillbook.operators.documents import HISTORIES
 from tillbook.operators.joins import lookup
 from tillbook.operators.ledger import type_ledger, unusable_rows, usable_rows
 from tillbook.operators.normalize import normalize
-from tillbook.schemas import primary_key
+from tillbook.plans.keyed import KEYS
 from tillbook.session import materialize_table
 from tillbook.sources.csv_ledger import classified_records, malformed, well_formed
 from tillbook.sources.store import Draft, Snapshot, Store
@@ -56,6 +56,7 @@ def stage_full_load(
     for name in _SALE_TABLES:
         draft.replace(name, tables[name])
     draft.replace(HISTORIES.table, histories.from_ledger(ledger))
+    draft.key_by(HISTORIES.table, HISTORIES.key)
     return draft.replace(UNUSABLE_ROWS, unusable_rows(typed))
 
 
@@ -80,7 +81,7 @@ def stage_merge(draft: Draft, typed: DataFrame, skip_known_sales: bool = False)
         return draft
     for name, rows in normalize(ledger, shop).items():
         if name in _REFRESHED:
-            draft.upsert(name, rows, primary_key(name))
+            draft.upsert(name, rows, KEYS[name])
         else:
             draft.append(name, rows)
     return draft

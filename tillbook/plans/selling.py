@@ -1,21 +1,29 @@
-"""Publishing sales: headers, lines, reduced stock and the histories that are owed, together."""
+"""Publishing sales: headers, lines, reduced stock and the histories that are owed, together.
+
+A batch reads only the buckets of its own sale ids, emails and SKUs, and no stored sale line.
+"""
 
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import sale_bodies, sales, stock
-from tillbook.operators.joins import attach
+from tillbook.operators import derived, sale_bodies, sales, stock
+from tillbook.operators.joins import attach, lookup
 from tillbook.operators.nesting import nest
+from tillbook.operators.ordering import number_rows
 from tillbook.operators.replay import Replayed, replay
-from tillbook.operators.requests import demands_of, requests_for
+from tillbook.operators.requests import demands_of, requests_for, skus_of
 from tillbook.operators.validation import is_valid
 from tillbook.plans.changes import stage_applied
 from tillbook.plans.collections import stage_refused
 from tillbook.plans.history_sync import stage_owed
+from tillbook.plans.keyed import ACCOUNTS, PURCHASES, KeyedShop, stage_line_id_ceiling, stage_stock
 from tillbook.plans.outcomes import stage_outcomes, unhandled
-from tillbook.session import materialize, materialize_table
+from tillbook.plans.upkeep import SUMS
+from tillbook.schemas import ID, TEXT, record
+from tillbook.session import concurrently, materialize, materialize_table
+from tillbook.shop import LINES, PRODUCTS, SALES, STOCK
 from tillbook.sources.json_lines import parse_lines
 from tillbook.sources.store import Draft
 
@@ -25,54 +33,96 @@ DEMAND_OUTCOMES = "demand_outcomes"
 CART_ORDERS = "cart_orders"
 # Every raw sale body that was handled, under the id that its sale has or would have had.
 BODY_OUTCOMES = "sale_body_outcomes"
+# Every file of sale bodies that was handled whole.
+BODY_FILES = "sale_body_files"
+
+_BODY_FILE = record(file_name=TEXT, line_count=ID)
+
+
+def _till(draft: Draft) -> KeyedShop:
+    return KeyedShop(draft, ACCOUNTS, PRODUCTS, STOCK, SALES)
 
 
 def _stage_booking(draft: Draft, booking: sales.Booking) -> None:
-    draft.append("shop_sale", booking.sales)
-    draft.append("shop_sale_product", booking.lines)
+    with PURCHASES.kept(draft) as has_purchases, SUMS.kept(draft) as has_sums:
+        draft.append(SALES, booking.sales).append(LINES, booking.lines)
+        if has_purchases:
+            draft.append(PURCHASES.name, booking.purchases.drop("seq"))
+        if has_sums:
+            draft.append(SUMS.name, derived.added_up(derived.line_entries(booking.lines)))
+    stage_line_id_ceiling(draft, booking.line_id_ceiling)
     draft.append(SALE_MOVEMENTS, booking.movements)
-    draft.upsert("shop_product_supplier", booking.stock, "id")
+    stage_stock(draft, booking.stock)
     stage_owed(draft, booking.inserted)
 
 
-def stage_sales(
-    draft: Draft, request_log: DataFrame, shortage: sales.Shortage = stock.short_sales
-) -> DataFrame:
-    """Record the log's new sale requests, each whole or not at all, and return their steps."""
+def book_sales(
+    draft: Draft, request_log: DataFrame, settle: sales.Settle = stock.settle_in_order
+) -> sales.Booking:
+    """Stage the log's new sale requests, each whole or not at all."""
     requests = requests_for(unhandled(request_log, draft.base), "sale", "create")
-    shop = draft.base.shop
-    booking = sales.record(sales.orders_from_requests(requests, shop.sale), shop, shortage)
+    recorded = KeyedShop(draft, SALES)
+    orders, shop = concurrently(
+        draft.base.spark,
+        lambda: sales.orders_from_requests(requests, recorded),
+        lambda: KeyedShop(draft, ACCOUNTS, PURCHASES, PRODUCTS, STOCK),
+    )
+    booking = sales.record(orders, shop, settle)
     _stage_booking(draft, booking)
     stage_outcomes(draft, "sale", booking.steps, F.col("customer_email"))
-    return booking.steps
+    return booking
 
 
-def stage_bodies(draft: Draft, lines: DataFrame, sale_date: date | None = None) -> DataFrame:
-    """Decode raw JSON sale bodies and record the new ones in line order, by default as of today.
+def stage_sales(
+    draft: Draft, request_log: DataFrame, settle: sales.Settle = stock.settle_in_order
+) -> DataFrame:
+    """Like `book_sales`, but only returns the requests with their outcomes."""
+    return book_sales(draft, request_log, settle).steps
 
-    Bodies that cannot be decoded or are refused go to the quarantine. Returns the new bodies with
-    their `outcome` and, where that is 'inserted', their receipt.
-    """
-    shop, bodies = draft.base.shop, sale_bodies.identified(lines)
+
+def _stage_ordered_bodies(draft: Draft, bodies: DataFrame, sale_date: date | None) -> DataFrame:
+    shop = _till(draft)
     if draft.base.has(BODY_OUTCOMES):
-        bodies = bodies.join(draft.base.read(BODY_OUTCOMES), "transaction_id", "left_anti")
+        handled = draft.base.read(BODY_OUTCOMES, keys=bodies.select("transaction_id"))
+        bodies = bodies.join(handled, "transaction_id", "left_anti")
     decoded = materialize_table(sale_bodies.decode_sale_bodies(parse_lines(bodies)))
     requests = sale_bodies.as_requests(decoded, sale_date or datetime.now(timezone.utc).date())
-    booking = sales.record(sales.orders_from_requests(requests, shop.sale), shop)
+    booking = sales.record(sales.orders_from_requests(requests, shop), shop)
     _stage_booking(draft, booking)
 
-    booked = booking.steps.select(F.col("seq").alias("line_no"), "outcome", *sales.RECEIPT[1:])
-    undecodable = F.nullif("status", F.lit("ok"))
-    steps = decoded.join(booked, "line_no", "left")
-    steps = materialize_table(
-        steps.withColumn("outcome", F.coalesce(undecodable, "outcome", F.lit("exists")))
-    )
-    draft.append(BODY_OUTCOMES, steps.select("transaction_id", "line_no", "outcome"))
+    booked = booking.steps.select("seq", "outcome", *sales.RECEIPT[1:])
+    outcome = F.coalesce(F.nullif("status", F.lit("ok")), "outcome", F.lit("exists"))
+    steps = materialize_table(decoded.join(booked, "seq", "left").withColumn("outcome", outcome))
+    draft.append(BODY_OUTCOMES, steps.select(*sales.RECEIPT, "line_no", "file_name", "outcome"))
+    draft.key_by(BODY_OUTCOMES, "transaction_id")
     refused = steps.where(~F.col("outcome").isin("inserted", "exists"))
     stage_refused(draft, "sale_bodies", refused.withColumnRenamed("outcome", "reason"))
     return sales.receipts(steps, "line_no")
 
 
+def stage_bodies(draft: Draft, lines: DataFrame, sale_date: date | None = None) -> DataFrame:
+    """Decode raw JSON sale bodies and record the new ones in line order, by default as of today.
+
+    Bodies that cannot be decoded or are refused go to the quarantine. Returns the new bodies with
+    their `outcome` and, where that is 'inserted', their receipt.
+    """
+    bodies = sale_bodies.identified(lines).withColumn("seq", F.col("line_no"))
+    return _stage_ordered_bodies(draft, bodies, sale_date)
+
+
+def stage_body_files(draft: Draft, lines: DataFrame, sale_date: date | None = None) -> DataFrame:
+    """Like `stage_bodies` for whole files, which take effect in order of their first line.
+
+    A file whose name was handled before is ignored, whatever it holds now.
+    """
+    handled = draft.base.read(BODY_FILES, _BODY_FILE, lines.select("file_name"))
+    new = lookup(lines, handled, "file_name", how="left_anti").dropDuplicates(["line_no"])
+    bodies = number_rows(sale_bodies.identified(new), ["first_line", "line_no"], "seq")
+    files = bodies.groupBy("file_name").agg(F.count("*").alias("line_count"))
+    draft.append(BODY_FILES, files).key_by(BODY_FILES, "file_name")
+    return _stage_ordered_bodies(draft, bodies, sale_date)
+
+
 def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
     """Record one sale per email from the log's new cart lines.
 
@@ -80,9 +130,9 @@ def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
     is refused by itself, or whose sale 'exists' already, has no `item_no`.
     """
     requests = requests_for(unhandled(request_log, draft.base), "cart", "add")
-    lines = materialize(sales.check_cart_lines(requests))
-    orders = sales.orders_from_carts(lines, draft.base.shop.sale)
-    booking = sales.record(orders, draft.base.shop)
+    shop, lines = _till(draft), materialize(sales.check_cart_lines(requests))
+    orders = sales.orders_from_carts(lines, shop)
+    booking = sales.record(orders, shop)
     _stage_booking(draft, booking)
 
     verdicts = booking.steps.select("seq", "customer_email", "outcome", "errors", "total")
@@ -99,18 +149,18 @@ def stage_checkout(draft: Draft, request_log: DataFrame) -> DataFrame:
 
 def stage_allocation(draft: Draft, request_log: DataFrame) -> DataFrame:
     """Take the log's new demands from stock, each on its own, and return their outcomes."""
-    shop = draft.base.shop
     requests = requests_for(unhandled(request_log, draft.base, DEMAND_OUTCOMES), "sale", "create")
-    movements = stock.allocate(materialize(demands_of(requests)), shop.stock)
+    shop, demands = KeyedShop(draft, STOCK, PRODUCTS), materialize(demands_of(requests))
+    held, products = (shop.near(table, skus_of(demands)) for table in (STOCK, PRODUCTS))
+    movements = stock.allocate(demands, held)
     draft.append(DEMAND_OUTCOMES, movements)
-    reduced = stock.changed_stock(shop.stock, shop.product, movements)
-    draft.upsert("shop_product_supplier", reduced, "id")
+    stage_stock(draft, stock.changed_stock(held, products, movements))
     return movements
 
 
 def stage_replay(draft: Draft, request_log: DataFrame) -> Replayed:
     """Apply all new changes and sales of the log, each seeing the effects of the earlier ones."""
-    replayed = replay(unhandled(request_log, draft.base), draft.base.shop)
+    replayed = replay(unhandled(request_log, draft.base), _till(draft))
     for entity, applied in replayed.changes.items():
         stage_applied(draft, entity, applied)
     _stage_booking(draft, replayed.booking)

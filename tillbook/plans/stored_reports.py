@@ -1,32 +1,58 @@
 """The product and customer reports kept as tables, for readers who should not scan the sales."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators import reports
-from tillbook.plans.upkeep import stage_sale_totals
+from tillbook.operators.joins import lookup
+from tillbook.plans.keyed import Derived, KeyedShop
+from tillbook.plans.upkeep import Swap, amend_sales, stage_sale_totals
 from tillbook.session import concurrently
+from tillbook.shop import CATEGORIES, CUSTOMERS, LINES, PRODUCTS, SALES
 from tillbook.sources.store import Draft
 
 PRODUCT_REPORT = "product_report"
 CUSTOMER_REPORT = "customer_report"
 
-_BUILDERS = {PRODUCT_REPORT: reports.top_products, CUSTOMER_REPORT: reports.customer_totals}
+_REPORTS = Derived("stored reports", (CATEGORIES, PRODUCTS, CUSTOMERS, SALES, LINES))
 
 
-def stage_reports(draft: Draft) -> Draft:
-    """Rebuild both reports from the tables as the draft leaves them.
+def _stage_both(draft: Draft, *builders: Callable[[], DataFrame]) -> Draft:
+    products, customers = concurrently(draft.base.spark, *builders)
+    _REPORTS.confirm(draft)
+    return draft.replace(PRODUCT_REPORT, products).replace(CUSTOMER_REPORT, customers)
 
-    One changed sale can move every rank, so the reports are replaced whole.
-    """
+
+def stage_reports(draft: Draft) -> Draft:
+    """Build both reports from the tables as the draft leaves them."""
     shop = draft.write().shop
-    built = concurrently(draft.base.spark, *[partial(build, shop) for build in _BUILDERS.values()])
-    for name, rows in zip(_BUILDERS, built):
-        draft.replace(name, rows)
-    return draft
+    return _stage_both(
+        draft, lambda: reports.top_products(shop), lambda: reports.customer_totals(shop)
+    )
+
+
+def _signed(swap: Swap) -> DataFrame:
+    return swap.old.withColumn("sign", F.lit(-1)).unionByName(swap.new.withColumn("sign", F.lit(1)))
 
 
 def stage_refresh(draft: Draft, line_changes: DataFrame) -> Draft:
-    """Stage changed lines, their sales' totals and both reports, to be published as one."""
-    return stage_reports(stage_sale_totals(draft, line_changes))
+    """Stage changed lines, their sales' totals and both reports, to be published as one.
+
+    The stored figures move by what the batch takes out and puts in, so no other sale or line is
+    read. One sale can move every rank, so the reports themselves are ranked again. They are built
+    from the tables only if another job has edited those since.
+    """
+    if not _REPORTS.is_current(draft):
+        return stage_reports(stage_sale_totals(draft, line_changes))
+    stored, before = draft.write(), KeyedShop(draft)
+    swaps = amend_sales(draft, line_changes)
+    lines, sales = _signed(swaps[LINES]), _signed(swaps[SALES])
+    headers = before.near(SALES, lines.selectExpr("sale AS transaction_id"))
+    owned = lookup(lines, headers, "sale", "transaction_id", "inner")
+    return _stage_both(
+        draft,
+        lambda: reports.shifted_products(stored.read(PRODUCT_REPORT), lines),
+        lambda: reports.shifted_customers(stored.read(CUSTOMER_REPORT), owned, sales),
+    )

@@ -1,25 +1,53 @@
 """Keeping derived values current: sale lines, sale totals and the value of inventory."""
 
-from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tillbook.operators import derived
-from tillbook.schemas import ID, SHOP_TABLES, TEXT, WIDE_MONEY, record
+from tillbook.operators import derived, histories
+from tillbook.operators.ordering import highest_id
+from tillbook.plans import keyed
+from tillbook.plans.keyed import LINE_ID_CEILING, PURCHASES, Derived, KeyedShop
+from tillbook.schemas import ID, TEXT, WIDE_MONEY, record
 from tillbook.session import materialize_table
+from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, Shop
 from tillbook.sources.store import Draft, Snapshot
 
 # The deciding change of every changed line. Deleted lines stay, so a late change cannot revive one.
 LINE_VERSIONS = "line_versions"
 # The number and the sum of each sale's lines, and whether a change has named the sale. From then on
-# its total follows its lines. The store's mark of this name says which lines were summed.
+# its total follows its lines.
 SALE_SUMS = "sale_sums"
+SUMS = Derived(SALE_SUMS, (LINES,))
 
 _SUMS = record(transaction_id=TEXT, line_count=ID, line_sum=WIDE_MONEY, is_touched=BooleanType())
 
 
+class Swap(NamedTuple):
+    """The rows that a batch takes out of a table, and those that it puts in."""
+
+    old: DataFrame
+    new: DataFrame
+
+
+def _swapped_lines(before: Shop, decided: DataFrame) -> Swap:
+    replaced = before.rows_with(LINES, decided.select("line_id"))
+    return Swap(replaced, derived.surviving_lines(decided).drop("last_seq"))
+
+
+def _stage_purchases(draft: Draft, before: Shop, lines: Swap) -> None:
+    moved = lines.old.unionByName(lines.new)
+    sales = before.rows_with(SALES, moved.selectExpr("sale AS transaction_id"))
+    customers = before.near(CUSTOMERS, sales.selectExpr("customer AS customer_id"))
+    shop = before.replacing(shop_sale=sales, shop_customer=customers)
+    buyers = histories.purchases(shop.replacing(shop_sale_product=moved)).select("email_key")
+    new = histories.purchases(shop.replacing(shop_sale_product=lines.new))
+    old_ids = lines.old.select("line_id")
+    keyed.stage_swap(draft, before, PURCHASES, materialize_table(buyers.distinct()), old_ids, new)
+
+
 def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     """Merge changes into the sale lines, and return those that were newer than any seen before."""
     ids = changes.select("line_id")
@@ -30,36 +58,31 @@ def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
         .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
         .drop("last_seq")
     )
-    gone = decided.where(F.col("new_row").isNull())
-    kept = derived.surviving_lines(decided).drop("last_seq")
-    draft.upsert("shop_sale_product", kept, "line_id", gone)
+    has_ceiling = LINE_ID_CEILING.is_current(draft)
+    with PURCHASES.kept(draft) as has_purchases:
+        before = KeyedShop(draft, SALES, CUSTOMERS) if has_purchases else KeyedShop(draft)
+        lines = _swapped_lines(before, decided)
+        draft.upsert(LINES, lines.new, "line_id", decided.where(F.col("new_row").isNull()))
+        if has_purchases:
+            _stage_purchases(draft, before, lines)
+    if has_ceiling:
+        highest = highest_id(lines.new.select("line_id")) or 0
+        keyed.stage_line_id_ceiling(draft, max(before.line_id_ceiling(), highest))
     draft.upsert(LINE_VERSIONS, decided.selectExpr("line_id", "seq AS last_seq"), "line_id")
     return decided
 
 
-def _rows_with(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
-    """A table's rows with these keys, read from only the buckets that can hold them."""
-    return snapshot.read(name, SHOP_TABLES.get(name), keys).join(keys, keys.columns, "left_semi")
-
-
-def _lines_digest(snapshot: Snapshot) -> str:
-    """Stands for the stored sale lines: their folders never change, so every write alters it."""
-    parts = snapshot.tables["shop_sale_product"].parts if snapshot.has("shop_sale_product") else ()
-    return sha256("\n".join(sorted(part.path for part in parts)).encode()).hexdigest()
-
-
 def touched_sales(snapshot: Snapshot) -> DataFrame:
     """The `transaction_id` and `line_count` of every sale that a change has named so far."""
     touched = snapshot.read(SALE_SUMS, _SUMS).where("is_touched")
     return touched.select("transaction_id", "line_count")
 
 
-def _shifted_sums(before: Snapshot, decided: DataFrame, named: DataFrame) -> DataFrame:
+def _shifted_sums(before: Shop, lines: Swap, named: DataFrame) -> DataFrame:
     """The sums of the affected sales: as stored, less the lines replaced, plus those written."""
-    replaced = _rows_with(before, "shop_sale_product", decided.select("line_id"))
-    written = derived.line_entries(derived.surviving_lines(decided))
-    shifts = materialize_table(derived.added_up(derived.line_entries(replaced, -1), written, named))
-    stored = _rows_with(before, SALE_SUMS, shifts.select("transaction_id"))
+    entries = derived.line_entries(lines.old, -1), derived.line_entries(lines.new)
+    shifts = materialize_table(derived.added_up(*entries, named))
+    stored = before.rows_with(SALE_SUMS, shifts.select("transaction_id"))
     return materialize_table(derived.added_up(stored, shifts))
 
 
@@ -70,33 +93,43 @@ def _recounted_sums(before: Snapshot, decided: DataFrame, named: DataFrame) -> D
     return materialize_table(derived.added_up(lines, named_earlier, named))
 
 
-def stage_sale_totals(draft: Draft, changes: DataFrame) -> Draft:
-    """Merge changes into the sale lines and set the total of every sale that they touch.
-
-    A sale touched earlier is also refreshed when it loses a line to a change that fails to name it.
-    Sums are kept by differences, so a batch reads only the buckets of its lines and its sales. All
-    lines are summed the first time, and again whenever another job has written lines in between.
-    """
-    before = draft.write()
+def amend_sales(draft: Draft, changes: DataFrame) -> dict[str, Swap]:
+    """Stage what `stage_sale_totals` does, and return what that swaps in lines and sales."""
+    snapshot, before, has_sums = draft.write(), KeyedShop(draft), SUMS.is_current(draft)
     decided = stage_line_changes(draft, changes)
+    lines = _swapped_lines(before, decided)
     named = derived.touch_entries(derived.touched_sales(changes))
-    if before.has(SALE_SUMS) and before.marks.get(SALE_SUMS) == _lines_digest(before):
-        sums = _shifted_sums(before, decided, named)
+    if has_sums:
+        sums = _shifted_sums(before, lines, named)
         draft.upsert(SALE_SUMS, sums, "transaction_id")
     else:
-        sums = _recounted_sums(before, decided, named)
+        sums = _recounted_sums(snapshot, decided, named)
         draft.replace(SALE_SUMS, sums)
+    SUMS.confirm(draft)
     touched = sums.where("is_touched")
-    headers = before.read("shop_sale", SHOP_TABLES["shop_sale"], touched.select("transaction_id"))
-    draft.upsert("shop_sale", derived.retotal_sales(headers, touched), "transaction_id")
-    draft.marks[SALE_SUMS] = _lines_digest(draft.write())
+    headers = before.near(SALES, touched.select("transaction_id"))
+    retotalled = derived.retotal_sales(headers, touched)
+    with PURCHASES.kept(draft):
+        draft.upsert(SALES, retotalled, "transaction_id")
+    return {LINES: lines, SALES: Swap(headers.join(touched, "transaction_id", "semi"), retotalled)}
+
+
+def stage_sale_totals(draft: Draft, changes: DataFrame) -> Draft:
+    """Merge changes into the sale lines and set the total of every sale that they touch.
+
+    A sale touched earlier is also refreshed when it loses a line to a change that fails to name it.
+    Sums are kept by differences, so a batch reads only the buckets of its lines and its sales. All
+    lines are summed the first time, and again after a load.
+    """
+    amend_sales(draft, changes)
     return draft
 
 
 def stage_revaluation(draft: Draft, skus: DataFrame | None = None) -> Draft:
     """Value all stock rows, or those of the `product_sku` values in `skus`, at current prices."""
-    shop = draft.base.shop
-    revalued = derived.revalue_stock(shop.stock, shop.product, skus)
     if skus is None:
-        return draft.replace("shop_product_supplier", revalued)
-    return draft.upsert("shop_product_supplier", revalued, "id")
+        shop = draft.base.shop
+        return draft.replace(STOCK, derived.revalue_stock(shop.stock, shop.product))
+    shop = KeyedShop(draft, STOCK, PRODUCTS)
+    held, products = (shop.near(table, skus.select("product_sku")) for table in (STOCK, PRODUCTS))
+    return keyed.stage_stock(draft, derived.revalue_stock(held, products, skus))

@@ -12,9 +12,6 @@ from tillbook.sources.store import Store
 from tillbook.sources.tables import read_table, spread
 from tillbook.sources.text_files import landed_lines
 
-# The tables that a sale is checked against.
-TILL_TABLES = ("shop_customer", "shop_product", "shop_product_supplier", "shop_sale")
-
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_requests")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillbook.operators import histories
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.nesting import unnest
-from tillbook.plans import collections
+from tillbook.plans import collections, history_requests
 from tillbook.queries._inputs import (
     json_lines,
     new_store,
+    request_log,
     requests,
     store_over,
     stored,
@@ -80,6 +81,14 @@ def lookup_history_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(stored("requested_history_reports", answers), "seq")
 
 
+def serve_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the histories, record the sales, and answer each history request as of its moment."""
+    store, lines = store_over(spark, data_dir), json_lines(spark, data_dir, "histories")
+    collections.stage_import(store.begin(), HISTORIES, lines).publish()
+    served = history_requests.serve(store, request_log(spark, data_dir))
+    return served.read(history_requests.HISTORY_ANSWERS)
+
+
 def sync_customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored histories of everyone who ordered, and describe the whole collection."""
     store = store_over(spark, data_dir)

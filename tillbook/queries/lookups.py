@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import lookups
+from tillbook.operators import lookups, replay
 from tillbook.operators.documents import HISTORIES, SUPPLIERS, Collection, first_summaries
-from tillbook.queries._inputs import json_lines, requests
+from tillbook.queries._inputs import json_lines, request_log, requests
 from tillbook.sources.json_lines import readable_documents
 from tillbook.sources.store import read_shop
 
@@ -40,3 +40,8 @@ def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     suppliers = answers("supplier", "suppliers", SUPPLIERS)
     return suppliers.unionByName(answers("history", "histories", HISTORIES))
+
+
+def replay_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, product and supplier lookups as of their moment, with the row's last change."""
+    return replay.answer_lookups(request_log(spark, data_dir), read_shop(spark, data_dir))

@@ -12,7 +12,7 @@ from tillbook.operators.joins import attach
 from tillbook.operators.requests import demands_of
 from tillbook.plans import history_sync, selling, upkeep
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
-from tillbook.queries._inputs import TILL_TABLES, json_lines, request_log, requests, store_over
+from tillbook.queries._inputs import json_lines, request_log, requests, store_over
 from tillbook.schemas import INSTANT, WIDE_MONEY
 from tillbook.sources.store import Draft, Snapshot, Store, read_shop
 from tillbook.sources.tables import read_table
@@ -112,8 +112,8 @@ def sale_sync_status(
 
 def record_sales_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a batch of sales by dropping those that run short until none does."""
-    draft = store_over(spark, data_dir, TILL_TABLES).begin()
-    steps = selling.stage_sales(draft, request_log(spark, data_dir), stock.drop_until_stocked)
+    draft = store_over(spark, data_dir).begin()
+    steps = selling.stage_sales(draft, request_log(spark, data_dir), stock.settle_by_dropping)
     draft.publish()
     candidates = steps.where(F.col("outcome").isin("inserted", "insufficient_stock"))
     return candidates.select("seq", "outcome", "dropped_in_round", "units_taken", "total")
@@ -121,7 +121,7 @@ def record_sales_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record one sale per email from the cart lines, and give each line its sale's outcome."""
-    draft = store_over(spark, data_dir, TILL_TABLES).begin()
+    draft = store_over(spark, data_dir).begin()
     lines = selling.stage_checkout(draft, request_log(spark, data_dir))
     draft.publish()
     placed = lines.where(F.col("item_no").isNotNull())

@@ -9,6 +9,14 @@ WITH mentions AS (
     UNION ALL SELECT 'city', city_name, city_id FROM shop_city
     UNION ALL SELECT 'supplier', supplier_email, supplier_id FROM shop_supplier
     UNION ALL SELECT 'customer', customer_email, customer_id FROM shop_customer
+), referred AS (
+    SELECT 'category' AS entity, product_category AS id FROM shop_product
+    UNION ALL SELECT 'city', city FROM shop_customer
+    UNION ALL SELECT 'supplier', supplier_id FROM shop_product_supplier
+    UNION ALL SELECT 'customer', customer FROM shop_sale
+), used AS (
+    -- The very highest ids are placeholders for "unknown", which counting never reaches.
+    SELECT entity, id FROM held UNION ALL FROM referred WHERE id < 9223370937343148032
 ), matched AS (
     SELECT entity, key_value, min(seq) AS first_seq, min(id) AS id
     FROM mentions LEFT JOIN held USING (entity, key_value)
@@ -19,4 +27,4 @@ SELECT entity, key_value, first_seq,
            + row_number() OVER (PARTITION BY entity, id IS NULL ORDER BY first_seq)) AS entity_id,
        id IS NULL AS is_new
 FROM matched
-LEFT JOIN (SELECT entity, max(id) AS highest FROM held GROUP BY ALL) USING (entity)
+LEFT JOIN (SELECT entity, max(id) AS highest FROM used GROUP BY ALL) USING (entity)

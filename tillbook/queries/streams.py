@@ -1,22 +1,23 @@
 """The streaming jobs, each fed a stored input in several deliveries with a restart in between."""
 
-from collections.abc import Iterable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero, sum_money
-from tillbook.operators import histories, reports, stock
+from tillbook.operators import histories, reports, sales, stock
 from tillbook.operators.change_log import outcome_is
 from tillbook.operators.derived import with_line_sums
 from tillbook.operators.documents import HISTORIES
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import attach, lookup
 from tillbook.operators.nesting import unnest
 from tillbook.plans.history_sync import SYNC_STATUS
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
-from tillbook.plans.selling import DEMAND_OUTCOMES, SALE_MOVEMENTS
+from tillbook.plans.selling import BODY_OUTCOMES, DEMAND_OUTCOMES, SALE_MOVEMENTS
 from tillbook.plans.upkeep import touched_sales
-from tillbook.queries._inputs import TILL_TABLES, new_store, raw_ledger, request_log, store_over
+from tillbook.queries._inputs import json_lines, new_store, raw_ledger, request_log, store_over
 from tillbook.schemas import SHOP_TABLES, WIDE_MONEY
 from tillbook.sources.store import Snapshot, read_shop
 from tillbook.sources.tables import read_table
@@ -24,11 +25,8 @@ from tillbook.streaming import jobs
 from tillbook.streaming.feeds import StreamJob, backfill
 
 
-def _on_requests(
-    spark: SparkSession, data_dir: str, job: StreamJob, tables: Iterable[str] | None = None
-) -> Snapshot:
-    store = store_over(spark, data_dir, tables)
-    return backfill(job, request_log(spark, data_dir), store, F.col("seq"))
+def _on_requests(spark: SparkSession, data_dir: str, job: StreamJob) -> Snapshot:
+    return backfill(job, request_log(spark, data_dir), store_over(spark, data_dir), F.col("seq"))
 
 
 def stream_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def stream_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record sales as their requests arrive, and list the lines written."""
-    result = _on_requests(spark, data_dir, jobs.record_sales, TILL_TABLES)
+    result = _on_requests(spark, data_dir, jobs.record_sales)
     lines = result.shop.line.join(result.read(SALE_MOVEMENTS), "line_id")
     return lookup(lines, result.shop.sale, "sale", "transaction_id").select(
         "seq",
@@ -86,6 +84,22 @@ def stream_record_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_sale_bodies(
+    spark: SparkSession, data_dir: str, sale_date: date = date(2025, 5, 1)
+) -> DataFrame:
+    """Record sales from files of JSON bodies as they land, and size each buyer's history."""
+    lines = json_lines(spark, data_dir, "sale_bodies")
+    arrivals = lines.groupBy("file_name").agg(F.min("line_no").alias("arrival"))
+    job, store = partial(jobs.record_body_files, sale_date=sale_date), store_over(spark, data_dir)
+    result = backfill(job, attach(lines, arrivals, "file_name"), store, F.col("arrival"))
+    receipts = sales.receipts(result.read(BODY_OUTCOMES), "line_no", "file_name")
+    sizes = result.read(HISTORIES.table).select(
+        HISTORIES.key, F.size(HISTORIES.items).cast("bigint").alias("history_items")
+    )
+    buyers = lookup(result.shop.customer, sizes, HISTORIES.key, how="inner")
+    return lookup(receipts, buyers.select("customer_id", "history_items"), "customer_id")
+
+
 def stream_product_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the products current from streaming requests, and list them with their last change."""
     result = _on_requests(spark, data_dir, jobs.keep_products)
@@ -124,8 +138,8 @@ def stream_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_history_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh histories as sales arrive in no particular order, and describe each at the end."""
     store = store_over(spark, data_dir, SHOP_TABLES.keys() - {"shop_sale"})
-    sales = read_table(spark, data_dir, "shop_sale")
-    result = backfill(jobs.keep_histories, sales, store, F.hash("transaction_id"))
+    headers = read_table(spark, data_dir, "shop_sale")
+    result = backfill(jobs.keep_histories, headers, store, F.hash("transaction_id"))
     return histories.summaries(result.read(HISTORIES.table)).selectExpr(
         "customer_email",
         "customer_name",

@@ -105,6 +105,11 @@ INPUT_TABLES = {
 
 TABLES = SHOP_TABLES | INPUT_TABLES
 
+# A customer, product or supplier request before its JSON body is decoded.
+RAW_REQUEST = record(
+    seq=ID, received_at=INSTANT, performed_by=TEXT, entity=TEXT, verb=TEXT, path_key=TEXT, body=TEXT
+)
+
 
 def columns_of(table: str) -> list[str]:
     return TABLES[table].fieldNames()

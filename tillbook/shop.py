@@ -3,6 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import attach
+
+CITIES = "shop_city"
+CATEGORIES = "shop_category"
+SUPPLIERS = "shop_supplier"
+PRODUCTS = "shop_product"
+STOCK = "shop_product_supplier"
+CUSTOMERS = "shop_customer"
+SALES = "shop_sale"
+LINES = "shop_sale_product"
 
 
 def _table(name: str) -> property:
@@ -10,16 +22,20 @@ def _table(name: str) -> property:
 
 
 class Shop:
-    """The shop tables, wherever they are kept. `read` opens a table by name, on first use."""
+    """The shop tables, wherever they are kept. `read` opens a table by name, on first use.
 
-    city = _table("shop_city")
-    category = _table("shop_category")
-    supplier = _table("shop_supplier")
-    product = _table("shop_product")
-    stock = _table("shop_product_supplier")
-    customer = _table("shop_customer")
-    sale = _table("shop_sale")
-    line = _table("shop_sale_product")
+    Operators say which keys they need. Here that changes nothing, but a shop whose tables lie in
+    buckets then reads only some of them.
+    """
+
+    city = _table(CITIES)
+    category = _table(CATEGORIES)
+    supplier = _table(SUPPLIERS)
+    product = _table(PRODUCTS)
+    stock = _table(STOCK)
+    customer = _table(CUSTOMERS)
+    sale = _table(SALES)
+    line = _table(LINES)
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
@@ -33,3 +49,19 @@ class Shop:
     def replacing(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables swapped, such as `shop_sale=recent_sales`."""
         return Shop(lambda name: tables[name] if name in tables else self[name])
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows that have a value of the one-column frame `keys`, and perhaps others."""
+        return self[name]
+
+    def rows_with(self, name: str, keys: DataFrame) -> DataFrame:
+        """Like `near`, without the others."""
+        return attach(self.near(name, keys), keys.distinct(), *keys.columns, how="left_semi")
+
+    def customers_near(self, email_keys: DataFrame) -> DataFrame:
+        """Id, email and name of the customers with these emails in lower case, and perhaps more."""
+        return self.customer
+
+    def line_id_ceiling(self) -> int:
+        """An id that no sale line exceeds."""
+        return self.line.agg(F.max("line_id")).first()[0] or 0

@@ -45,7 +45,7 @@ class Snapshot:
     ) -> DataFrame:
         """A table's rows. One that was never written is an error, unless its schema is given.
 
-        With `keys`, a frame of the column that the table is upserted by, buckets that cannot hold
+        With `keys`, a frame of the column that the table is keyed by, buckets that cannot hold
         any of them are left out.
         """
         table = self.tables[name] if self.has(name) or if_absent is None else Table(if_absent)
@@ -97,9 +97,15 @@ class Store:
         found = Store(self.spark, folder).snapshot().tables or _shop_tables(self.spark, folder)
         taken = found if tables is None else {name: found[name] for name in found.keys() & tables}
         base = self.snapshot()
+        _count_edits(base.marks, *taken)
         return self.publish(Snapshot(self.spark, base.version + 1, base.tables | taken, base.marks))
 
 
+def _count_edits(marks: dict, *names: str) -> None:
+    for name in names:
+        marks[f"edits of {name}"] = marks.get(f"edits of {name}", 0) + 1
+
+
 class _Change(NamedTuple):
     """Rows to append, or with a `key` to upsert."""
 
@@ -120,9 +126,15 @@ class Draft:
         self._store = store
         self._tables = dict(base.tables)
         self._unwritten: dict[str, list[_Change]] = defaultdict(list)
+        self._keys: dict[str, str] = {}
+
+    def edits(self, *names: str) -> list[int]:
+        """For each table a number that rises whenever its rows may have changed."""
+        return [self.marks.get(f"edits of {name}", 0) for name in names]
 
     def drop(self, name: str) -> "Draft":
         """Stop listing a table. Its files stay, for the earlier versions."""
+        _count_edits(self.marks, name)
         self._tables.pop(name, None)
         self._unwritten.pop(name, None)
         return self
@@ -131,6 +143,7 @@ class Draft:
         return self.drop(name).append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> "Draft":
+        _count_edits(self.marks, name)
         changes = self._unwritten[name]
         if changes and changes[-1].key is None:
             rows = changes.pop().rows.unionByName(rows)
@@ -141,22 +154,31 @@ class Draft:
         self, name: str, rows: DataFrame, key: str, removed: DataFrame | None = None
     ) -> "Draft":
         """Replace the rows that share a key with `rows`, and drop those that do with `removed`."""
+        _count_edits(self.marks, name)
         self._unwritten[name].append(_Change(rows, key, removed))
         return self
 
+    def key_by(self, name: str, key: str) -> "Draft":
+        """Have a table in buckets by `key`, as an upsert would leave it, but change no row."""
+        self._keys[name] = key
+        return self
+
     def _written(self, name: str) -> Table:
         changes, home = self._unwritten[name], f"{self._store.root}/tables/{name}"
         table = self._tables.get(name) or Table(changes[0].rows.schema)
         for rows, key, removed in changes:
             table = table.upserted(rows, key, removed, home) if key else table.appended(rows, home)
-        return table
+        key = self._keys.get(name)
+        return table.keyed(self._store.spark, key, home) if key else table
 
     def write(self) -> Snapshot:
         """Write the staged rows, all tables side by side, and return the unpublished result."""
-        spark, names = self._store.spark, list(self._unwritten)
+        spark = self._store.spark
+        names = list(self._unwritten.keys() | self._keys.keys() & self._tables.keys())
         written = concurrently(spark, *[partial(self._written, name) for name in names])
         self._tables.update(zip(names, written))
         self._unwritten.clear()
+        self._keys.clear()
         return Snapshot(spark, self.base.version + 1, dict(self._tables), dict(self.marks))
 
     def publish(self) -> Snapshot:

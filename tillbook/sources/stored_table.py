@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import attach
 from tillbook.session import scratch_folder
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import empty_table
@@ -75,28 +76,37 @@ class Table:
         gathered = small if len(small) >= SMALL_FOLDERS * self.buckets else []
         return self._swapped(gathered, self.read(spark, gathered).unionByName(rows), home)
 
-    def upserted(self, rows: DataFrame, key: str, removed: DataFrame | None, home: str) -> "Table":
-        """Without the rows that share a key with `rows` or `removed`, and with `rows`.
+    def keyed(self, spark: SparkSession, key: str, home: str) -> "Table":
+        """The same rows in buckets by `key`. If they fit one bucket, none has to move."""
+        table = self._laid_out(spark, key)
+        if table is self or table.buckets == 1:
+            return table
+        return table._swapped(self.parts, self.read(spark), home)
 
-        A table that has no buckets by this key yet, or has outgrown them, is dealt out anew.
-        """
-        if not self.parts:
-            return self.appended(rows, home)
+    def upserted(self, rows: DataFrame, key: str, removed: DataFrame | None, home: str) -> "Table":
+        """Without the rows that share a key with `rows` or `removed`, and with `rows`."""
         spark, changes = rows.sparkSession, rows.withColumn(_REMOVED, F.lit(False))
+        if not self.parts:
+            return self.appended(rows, home).keyed(spark, key, home)
         if removed is not None:
             marks = removed.select(key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         staged = Table(changes.schema).appended(changes, scratch_folder(spark, "changes"))
-        changes = staged.read(spark)
-        needed = sum(part.size for part in [*self.parts, *staged.parts]) // _bucket_bytes(spark) + 1
-        if self.key == key and needed <= 2 * self.buckets:
-            table, touched = self, self.parts_for(changes.select(key))
-        else:
-            table, touched = replace(self, key=key, buckets=needed), self.parts
-        kept = self.read(spark, touched).join(changes, key, "left_anti").select(self.schema.names)
+        changes, table = staged.read(spark), self._laid_out(spark, key, staged.parts)
+        keys = changes.select(key)
+        touched = self.parts_for(keys) if table is self else self.parts
+        # Only a table's first column is unique. Any other key may be hot.
+        keys = keys if key == self.schema.names[0] else keys.distinct()
+        kept = attach(self.read(spark, touched), keys, key, how="left_anti")
         written = changes.where(~F.col(_REMOVED)).drop(_REMOVED)
         return table._swapped(touched, kept.unionByName(written), home)
 
+    def _laid_out(self, spark: SparkSession, key: str, incoming: Sequence[Part] = ()) -> "Table":
+        """This table, or new buckets for it if it has none by this key or has outgrown them."""
+        needed = sum(part.size for part in [*self.parts, *incoming]) // _bucket_bytes(spark) + 1
+        fits = self.key == key and needed <= 2 * self.buckets
+        return self if fits else replace(self, key=key, buckets=needed)
+
     def _bucket(self) -> Column:
         key = F.col(self.key).cast(self.schema[self.key].dataType)
         return F.pmod(F.xxhash64(key), F.lit(self.buckets))

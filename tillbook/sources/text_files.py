@@ -3,7 +3,7 @@
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
@@ -11,27 +11,32 @@ from tillbook.session import materialize
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import read_table, spread
 
-_SPLIT = pa.struct({"file_path": pa.string(), "file_block_start": pa.int64()})
+_SPLIT = pa.struct({"turn": pa.int64(), "file_path": pa.string(), "file_block_start": pa.int64()})
 _SHIFTS = pa.schema({"split": _SPLIT, "shift": pa.int64()})
 
 
+def with_splits(text: DataFrame, turn: Column) -> DataFrame:
+    """A scan or stream of text files with each line's `split`, which sorts by `turn` and path."""
+    place = ("_metadata.file_path", "_metadata.file_block_start")
+    split = F.struct(turn.cast("bigint").alias("turn"), *place).alias("split")
+    return text.select(split, "_metadata.file_name", F.col("value").alias("line_text"))
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read a UTF-8 file, folder or glob, numbering the lines by file path and place in the file.
+    """Read a UTF-8 file, folder or glob, numbering the lines by file path and place in the file."""
+    return number_lines(with_splits(spark.read.text(location), F.lit(0)))
+
+
+def number_lines(split_lines: DataFrame, first: int = 1) -> DataFrame:
+    """Number the lines from `with_splits` by split and place in it.
 
     Large files are read in parallel splits. Only each split's number of lines is collected, so the
     text does not have to be sorted.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    scanned = materialize(
-        spark.read.text(location).select(
-            split,
-            F.monotonically_increasing_id().alias("position"),
-            "_metadata.file_name",
-            F.col("value").alias("line_text"),
-        )
-    )
+    spark = split_lines.sparkSession
+    scanned = materialize(split_lines.withColumn("position", F.monotonically_increasing_id()))
     splits = sorted(scanned.groupBy("split").agg(F.min("position"), F.count("*")).collect())
-    first_numbers = accumulate((lines for *_, lines in splits), initial=1)
+    first_numbers = accumulate((lines for *_, lines in splits), initial=first)
     shifts = pa.Table.from_pylist(
         [
             {"split": place.asDict(), "shift": number - start}

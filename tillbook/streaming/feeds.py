@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.session import scratch_folder
 from tillbook.sources.store import Snapshot, Store
+from tillbook.sources.text_files import with_splits
 
 StreamJob = Callable[[DataFrame, Store, str], DataStreamWriter]
 
@@ -25,6 +26,16 @@ def read_inbox(
     return spark.readStream.schema(schema).options(**limit).parquet(inbox)
 
 
+def read_landing(spark: SparkSession, landing: str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the lines of whole text files, which sort by when they landed, then by name.
+
+    Files must appear at once, by a rename. None is skipped for being older than others.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    text = spark.readStream.options(maxFileAge="36500d", **limit).text(landing)
+    return with_splits(text, F.unix_micros("_metadata.file_modification_time"))
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume from the checkpoint, handle everything that has arrived since, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

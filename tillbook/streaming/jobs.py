@@ -1,21 +1,19 @@
 """The streaming jobs. Each takes a stream, a store and a checkpoint folder and returns a writer."""
 
-import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.operators import histories
-from tillbook.operators.documents import HISTORIES
 from tillbook.operators.entities import PRODUCT
-from tillbook.plans import changes, loading, selling, upkeep
-from tillbook.plans.history_sync import HistoriesOwed, refresh_owed_histories
-from tillbook.session import materialize_table
+from tillbook.plans import changes, history_sync, loading, selling, upkeep
 from tillbook.sources.store import Draft, Store
-from tillbook.streaming.sink import into_store
+from tillbook.sources.text_files import number_lines
+from tillbook.streaming.feeds import read_landing
+from tillbook.streaming.sink import Stage, into_store
 
-log = logging.getLogger(__name__)
+_LANDED_BODIES = "landed sale bodies"
 
 
 def load_ledger(ledger_rows: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -37,11 +35,15 @@ def keep_stock(requests: DataFrame, store: Store, checkpoint: str) -> DataStream
     return into_store(requests, store, checkpoint, selling.stage_allocation)
 
 
-def _try_owed_histories(store: Store) -> None:
-    try:
-        refresh_owed_histories(store)
-    except HistoriesOwed:
-        log.exception("selling goes on; the histories stay owed until the next batch or start")
+def _with_histories(
+    stream: DataFrame, store: Store, checkpoint: str, stage: Stage
+) -> DataStreamWriter:
+    """Refresh the buyers' histories after each batch.
+
+    Those that an earlier run left owed are made up first, even if nothing new has arrived.
+    """
+    history_sync.try_owed_histories(store)
+    return into_store(stream, store, checkpoint, stage, history_sync.try_owed_histories)
 
 
 def record_sales(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -50,12 +52,38 @@ def record_sales(requests: DataFrame, store: Store, checkpoint: str) -> DataStre
 
 
 def replay_requests(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
-    """Apply all sales and changes as they arrive, and refresh the buyers' histories after each.
+    """Apply all sales and changes as they arrive, and refresh the buyers' histories."""
+    return _with_histories(requests, store, checkpoint, selling.stage_replay)
+
+
+def record_body_files(
+    lines: DataFrame, store: Store, checkpoint: str, sale_date: date | None = None
+) -> DataStreamWriter:
+    """Record the JSON sale bodies of whole files, each file once, and refresh the histories.
 
-    Histories that an earlier run left owed are made up first, even if nothing new has arrived.
+    The lines come from `read_landing`, or numbered already from an archive of landed files.
     """
-    _try_owed_histories(store)
-    return into_store(requests, store, checkpoint, selling.stage_replay, _try_owed_histories)
+
+    def stage(draft: Draft, arrived: DataFrame) -> None:
+        if "line_no" not in arrived.columns:
+            so_far = draft.marks.get(_LANDED_BODIES, 0)
+            arrived = number_lines(arrived, so_far + 1)
+            draft.marks[_LANDED_BODIES] = so_far + arrived.count()
+        selling.stage_body_files(draft, arrived, sale_date)
+
+    return _with_histories(lines, store, checkpoint, stage)
+
+
+def sell_from_folder(
+    landing: str,
+    store: Store,
+    checkpoint: str,
+    sale_date: date | None = None,
+    batch_bytes: int | None = None,
+) -> DataStreamWriter:
+    """`record_body_files` on the files that land in a folder, in the order in which they do."""
+    lines = read_landing(store.spark, landing, batch_bytes)
+    return record_body_files(lines, store, checkpoint, sale_date)
 
 
 def keep_products(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -65,16 +93,5 @@ def keep_products(requests: DataFrame, store: Store, checkpoint: str) -> DataStr
 
 
 def keep_histories(sales: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
-    """Store arriving sale headers and rebuild the histories of their customers, and no others.
-
-    The job is the store's one writer and changes no product, so it builds their catalogue once.
-    """
-    catalogue = materialize_table(histories.product_catalogue(store.snapshot().shop))
-
-    def stage(draft: Draft, arrived: DataFrame) -> None:
-        shop = draft.append("shop_sale", arrived).write().shop
-        accounts = arrived.selectExpr("customer AS customer_id").distinct()
-        buyers = shop.customer.join(accounts, "customer_id", "left_semi")
-        draft.upsert(HISTORIES.table, histories.from_tables(shop, buyers, catalogue), HISTORIES.key)
-
-    return into_store(sales, store, checkpoint, stage)
+    """Store arriving sale headers and rebuild the histories of their customers, and no others."""
+    return _with_histories(sales, store, checkpoint, history_sync.stage_sale_headers)
