@@ -244,3 +244,64 @@ def importance_draw(docs: list[tuple], target: list, percent: int = 5) -> list[t
     for rank, row in enumerate(candidates[: percent * len(candidates) // 100], 1):
         row[4] = rank
     return list(map(tuple, rows))
+
+
+def _slot(token: str) -> str | None:
+    if token.isdigit():
+        return "<number>"
+    return "<unit>" if token in ("kg", "km") else "<name>" if token.istitle() else None
+
+
+def _share_a_template(pairs: list[tuple[str, str]]) -> bool:
+    return all(new == old or (_slot(old) and _slot(new) == _slot(old)) for new, old in pairs)
+
+
+def _is_a_leak(pairs: list[tuple[str, str]], is_whole: bool) -> bool:
+    bound: dict[str, str] = {}
+    slots = [_slot(old) for _, old in pairs]
+    for (new, old), slot in zip(pairs, slots):
+        if slot != "<number>" and bound.setdefault(old, new) != new:
+            return False
+    kept = {n for n, (new, old) in enumerate(pairs) if new == old and slots[n] in (None, "<name>")}
+    if is_whole and kept:
+        kept |= {n for n in range(len(slots)) if n == 0 or slots[n] != slots[n - 1]}
+    return len(kept) >= 6
+
+
+def contamination(text: list[str], items: list[list[str]]) -> tuple:
+    """(contaminated, windows, first item, quoted, reparameterised), by trying every alignment."""
+    quoted, matched = set(), set()
+    for item_id, item in enumerate(items):
+        length = min(len(item), 12)
+        for offset in range(-len(item), len(text)):
+            start = max(offset, 0)
+            pairs = list(zip(text[start:], item[start - offset :]))
+            windows = [pairs[at : at + length] for at in range(len(pairs) - length + 1)]
+            for run in re.finditer(b"\x01+", bytes(map(_share_a_template, windows))):
+                match = pairs[run.start() : run.end() + length - 1]
+                for at in range(*run.span()):
+                    if all(new == old for new, old in windows[at]):
+                        quoted.add((item_id, length, start + at))
+                    if _is_a_leak(match, len(match) == len(item)):
+                        matched.add((item_id, length, start + at))
+    n_quoted, n_windows = (len({hit[1:] for hit in hits}) for hits in (quoted, quoted | matched))
+    first = min(quoted | matched, default=[None])[0]
+    return n_windows > 0, n_windows, first, n_quoted > 0, n_windows > n_quoted
+
+
+def breaks_a_rule(text: str | None) -> bool:
+    figures, lines = quality_figures(text), list(filter(words, (text or "").split("\n")))
+    is_cluttered = 10 * figures["n_symbols"] > 3 * figures["n_words"]
+    return figures["base_failed"] or is_cluttered or 2 * figures["n_dup_lines"] > len(lines)
+
+
+def rejected_hosts(failures: dict[str, list[bool]]) -> set[str]:
+    """By Kleinman's moment estimate of the beta prior, with hosts weighted by their size."""
+    sizes, total = list(map(len, failures.values())), sum(map(len, failures.values()))
+    mean = sum(map(sum, failures.values())) / total
+    spread = sum(len(own) * (sum(own) / len(own) - mean) ** 2 for own in failures.values())
+    noise = sum(1 - size / total for size in sizes)
+    room = sum(size * (1 - size / total) for size in sizes) - noise
+    strength = min(max(room / (spread / (mean * (1 - mean)) - noise) - 1, 2), 10_000)
+    rates = {h: (sum(own) + mean * strength) / (len(own) + strength) for h, own in failures.items()}
+    return {host for host, rate in rates.items() if rate > 0.5}

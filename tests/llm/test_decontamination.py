@@ -1,6 +1,11 @@
+import random
+from collections import Counter
+
+from tests.llm import brute_force
 from tests.llm.corpora import (
     bag,
     documents,
+    numbered,
     odd_rows,
     prose,
     sample_rows,
@@ -14,6 +19,10 @@ BENCHMARK = "item_id long, text string"
 # The questions are made up for the tests.
 QUESTION = "{} walks {} {} with {}, and then {} walks {} {} alone. How far is that in all?"
 ORIGINAL = QUESTION.format("Alice", 3, "miles", "Bob", "Alice", 5, "miles")
+PUZZLE = "小明有{}个苹果，他给了小红{}个，请问他还剩几个苹果？"
+WEIGHTS = "Add {} kg {} g, {} kg {} g and {} kg {} g."
+FARM = "{} keeps {} cows and {} goats on a farm and sells {} of them. How many animals are left?"
+STORY = "{} went to the market, bought {} pears and sat down by the old well for a rest. {} slept."
 ITEMS = [
     (1, ORIGINAL),
     (9, ORIGINAL),
@@ -23,6 +32,12 @@ ITEMS = [
     (5, None),
     (6, ""),
     (None, prose(77, 20)),
+    (10, "Who discovered radioactive polonium isotopes?"),
+    (11, "Quux"),
+    (12, PUZZLE.format("五", "两")),
+    (13, WEIGHTS.format(3, 200, 5, 750, 2, 40)),
+    (14, FARM.format("Ann", 4, 4, 3)),
+    (15, STORY.format("Alice", 3, "Alice")),
 ]
 LEAKED = {
     ORIGINAL: 1,
@@ -32,12 +47,22 @@ LEAKED = {
     "what is the square root of 81 anyway": 2,
     ITEMS[3][1]: 3,
     prose(77, 20): None,
+    "What is it?": 4,
+    "who discovered radioactive polonium isotopes": 10,
+    "quux": 11,
+    "题目" + PUZZLE.format("五", "两") + "答案": 12,
+    PUZZLE.format("二十三", 7): 12,
+    WEIGHTS.format(1, 350, 9, 25, 4, 600): 13,
+    FARM.format("Bo", 6, 8, 5): 14,
+    STORY.format("Carol", 9, "Carol"): 15,
 }
 CLEAN = [
     QUESTION.format("Zoë", 4, "km", "Yusuf", "Xavier", 7, "hours"),
     "Alice walks 3 miles with Bob on most days of the week, whatever the weather.",
     "Continue: 1 2 3 4 5 6 7 8 9 10 11 12 13",
-    "What is it?",
+    "Who discovered radioactive isotopes? Quuxes.",
+    "1 kg 350 g, 9 kg 25 g, 4 kg 600 g, 7 kg 5 g and 2 kg 1 g",
+    STORY.format("Carol", 9, "Dave"),
 ]
 
 
@@ -59,6 +84,46 @@ def test_reparameterised_questions_are_found_but_inconsistent_ones_are_not(spark
     )
 
 
+def test_quotes_and_reparameterised_matches_are_told_apart(spark):
+    verdicts = {
+        STORY.format("Alice", 3, "Alice"): (True, False),
+        STORY.format("Carol", 3, "Carol"): (True, True),
+        STORY.format("Carol", 9, "Carol"): (False, True),
+        STORY.format("Carol", 3, "Dave"): (True, False),
+        STORY.format("Carol", 9, "Dave"): (False, False),
+    }
+    found = find_contamination(documents(spark, numbered(verdicts)), frame(spark, BENCHMARK, ITEMS))
+    assert [row[-2:] for row in sorted(found.collect())] == list(verdicts.values())
+
+
+def test_random_items_equal_a_plain_template_matcher(spark):
+    draw = random.Random(4)
+    pools = [["has", "more", "than", "gives"], ["1", "2", "30"], ["kg", "km"], ["Ann", "Bo", "Cy"]]
+
+    def item() -> list[str]:
+        kinds = draw.choices(pools, [draw.choice([1, 8]), 3, 1, 2], k=draw.randint(3, 30))
+        return list(map(draw.choice, kinds))
+
+    def copy(tokens: list[str]) -> list[str]:
+        slip, start = draw.choice([0, 0, 0.03, 0.2]), draw.choice([0, 0, 2])
+        slots = [pool for pool in pools[1:] if draw.random() < 0.6]
+        swaps = {token: draw.choice(pool) for pool in slots for token in pool}
+        choices = (next(pool for pool in pools if token in pool) for token in tokens)
+        return [
+            draw.choice(pool) if draw.random() < slip else swaps.get(token, token)
+            for token, pool in zip(tokens, choices)
+        ][start:]
+
+    items = [item() for _ in range(25)]
+    items += map(copy, items[:10])
+    texts = [copy(draw.choice(items)) + draw.choice([[], item()]) for _ in range(300)]
+    docs = documents(spark, numbered(map(" ".join, texts)))
+    benchmark = frame(spark, BENCHMARK, list(enumerate(map(" ".join, items))))
+    expected = [(n, *brute_force.contamination(text, items)) for n, text in enumerate(texts)]
+    assert sorted(map(tuple, find_contamination(docs, benchmark).collect())) == expected
+    assert sorted(Counter(row[-2:] for row in expected).values())[-4] > 10
+
+
 def test_exactly_the_sample_documents_that_quote_an_item_are_found(spark, sample_root):
     folder = sample_root / "sf0.01"
     items = [row["text"] for row in sample_rows(folder, "benchmark")]

@@ -1,100 +1,156 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Both sides are cut into template windows (see `templates`), which are joined by their hashes.
-Consecutive matching windows form a passage. It is a leak if it quotes a window word for word, or if
-it fills the slots consistently: in each of its windows, slots that hold one value in the benchmark
-hold one value in the document. A bitmap of the benchmark's hashes, of fixed size, lets tasks leave
-out the windows that cannot match, so few of the corpus's windows are shuffled.
+Both sides are cut into windows, which are joined by the hash of their wording and by that of their
+template (see `templates`). An equal wording is a quote. An equal template aligns a passage of the
+document with an item, and the slots are then checked over the whole match.
+
+A bitmap of the benchmark's hashes, of fixed size, lets tasks leave out the windows that cannot
+match, so little of the corpus is shuffled. Passages, and items, that differ only in their numbers
+are aligned once, however many documents hold them.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes, text_digest, typed_as, whole_row
 from tillbook.llm.staging import join_findings, stage
-from tillbook.llm.tasks import map_partitions
-from tillbook.llm.templates import Reader, slot_pattern, wording
+from tillbook.llm.tasks import flat_map, map_partitions
+from tillbook.llm.templates import Reader, Tokens, consistent_matches, stretches
+from tillbook.operators.joins import attach
 
 WINDOW_TOKENS = 12
-MIN_ITEM_TOKENS = 6
+MIN_KEPT_WORDS = 6
 
 # The bitmap has this many 64-bit words, 8 MiB, however large the benchmark is.
 _BITMAP_WORDS = 1 << 20
+# The pieces of a hash that choose its two bits, and its word.
+_BIT_SHIFTS, _WORD_SHIFT = (0, 6), 12
+
+_PASSAGE = "length int, shape binary, wordings array<long>, at array<int>, template array<long>"
+
 
+def _passage(reader: Reader, tokens: Tokens, length: int) -> tuple:
+    """Windows of nothing but figures would align with every table, so they only extend a match."""
+    worded = np.flatnonzero(np.convolve(tokens.is_word(), np.ones(length, bool), "valid"))
+    templates = [hashes[worded] for hashes in reader.templates(tokens, length)]
+    at, wordings = np.tile(worded, len(templates)), reader.windows(tokens.values, length)
+    return length, tokens.shape(), wordings, at, np.concatenate(templates)
 
-def _item_windows(benchmark: DataFrame, window_tokens: int, min_tokens: int) -> DataFrame:
-    """All template windows of a benchmark. A short item makes one shorter window."""
+
+def _items(benchmark: DataFrame, window_tokens: int) -> DataFrame:
+    """Each item as one passage. A short item makes one shorter window."""
 
     def cut(items):
         reader = Reader()
         for item_id, text in items:
-            kinds, values = reader.read(text)
-            length = min(max(len(kinds), min_tokens), window_tokens)
-            for hashes in reader.windows(kinds, values, length):
-                for at, template in enumerate(hashes.tolist()):
-                    window = values[at : at + length]
-                    yield item_id, length, template, wording(window), slot_pattern(window)
-
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    schema = "item_id string, length int, template long, wording long, item_pattern array<int>"
-    return map_partitions(items, cut, schema).withColumn("item_id", typed_as(benchmark, "item_id"))
-
-
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    word = F.shiftright("template", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
-    bits = F.bit_or(F.expr("shiftleft(1L, int(template & 63))")).alias("bits")
-    filled = windows.groupBy(word).agg(bits).toArrow()
+            tokens = reader.read(text)
+            if length := min(len(tokens.kinds), window_tokens):
+                hashes = np.concatenate(reader.templates(tokens, length))
+                yield item_id, hashes, *_passage(reader, tokens, length)
+
+    texts = benchmark.select(F.col("item_id").cast("string"), text_bytes())
+    items = map_partitions(texts, cut, f"item_id string, hashes array<long>, {_PASSAGE}")
+    return stage(items.withColumn("item_id", typed_as(benchmark, "item_id")))
+
+
+def _bitmap(items: DataFrame) -> np.ndarray:
+    word = F.shiftright("hash", _WORD_SHIFT).bitwiseAND(_BITMAP_WORDS - 1).alias("word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in _BIT_SHIFTS))
+    hashes = items.select(F.explode("hashes").alias("hash"))
+    filled = hashes.groupBy(word).agg(F.bit_or(mask).alias("bits")).toArrow()
     bitmap = np.zeros(_BITMAP_WORDS, np.int64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap
 
 
-def _suspect_windows(docs: DataFrame, lengths: Sequence[int], bitmap: np.ndarray) -> DataFrame:
-    """The windows of the documents whose bit is set in the bitmap."""
+def _are_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    words = bitmap[hashes >> _WORD_SHIFT & _BITMAP_WORDS - 1]
+    one, other = (words >> (hashes >> shift & 63) for shift in _BIT_SHIFTS)
+    return one & other & 1
+
+
+def _suspects(docs: DataFrame, lengths: Sequence[int], bitmap: np.ndarray) -> DataFrame:
+    """The passages of the documents in which every window has a template in the bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def cut(texts):
-        reader, bits = Reader(), shared.value
+        reader = Reader()
         for digest, text in texts:
-            kinds, values = reader.read(text)
+            tokens = reader.read(text)
             for length in lengths:
-                for hashes in reader.windows(kinds, values, length):
-                    is_set = bits[(hashes >> 6) & (_BITMAP_WORDS - 1)] >> (hashes & 63) & 1
-                    for at in np.flatnonzero(is_set).tolist():
-                        window = values[at : at + length]
-                        yield digest, at, length, hashes[at], wording(window), slot_pattern(window)
-
-    schema = "digest binary, at int, length int, template long, wording long, pattern array<int>"
-    return map_partitions(docs.select(text_digest(), text_bytes()), cut, schema)
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, window_tokens: int, min_tokens: int) -> DataFrame:
-    """One row per contaminated text: its `digest`, `n_windows` and the smallest `item_id`."""
-    windows = stage(_item_windows(benchmark, window_tokens, min_tokens))
-    lengths = [row.length for row in windows.select("length").distinct().collect()]
-    item, pattern = F.min("item_id").alias("item_id"), F.col("pattern")
-    templates = stage(windows.groupBy("length", "template", "item_pattern").agg(item))
-    quotes = stage(windows.select("wording", F.lit(True).alias("is_quoted")).distinct())
-    is_consistent = F.transform("item_pattern", lambda first: pattern[first]) == pattern
-    matches = (
-        _suspect_windows(docs, lengths, _bitmap(templates))
-        .join(templates, ["length", "template"])
-        .join(quotes, "wording", "left")
-        .groupBy("digest", "at")
-        .agg(item, F.bool_or("is_quoted").alias("quoted"), F.bool_or(is_consistent).alias("fits"))
+                hits = sum(_are_set(shared.value, one) for one in reader.templates(tokens, length))
+                for first, stop in stretches(hits):
+                    passage = tokens.between(first, stop + length - 1)
+                    yield digest, first, *_passage(reader, passage, length)
+
+    texts = docs.select(text_digest(), text_bytes())
+    return stage(map_partitions(texts, cut, f"digest binary, start int, {_PASSAGE}"))
+
+
+def _first_item() -> Column:
+    return F.min("item_id").alias("item_id")
+
+
+def _quotes(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    wording = F.posexplode("wordings").alias("place", "wording")
+    known = items.select("item_id", wording).groupBy("wording").agg(_first_item())
+    seen = suspects.select("digest", "length", "start", wording)
+    return attach(seen, known, "wording", how="inner").drop("wording")
+
+
+def _matched_places(min_words: int, passage, item_id, length, shape, item_shape, offsets):
+    sides = Tokens.from_shape(shape), Tokens.from_shape(item_shape)
+    matches = (consistent_matches(*sides, offset, length, min_words) for offset in offsets.tolist())
+    return ((passage, place, item_id) for place in set().union(*matches))
+
+
+def _template_matches(suspects: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    name, content = F.concat_ws(":", "length", F.md5("shape")), ("shape", "at", "template")
+    named, seeds = suspects.withColumn("passage", name), F.inline(F.arrays_zip("at", "template"))
+    passages = stage(named.select("passage", "length", *content).dropDuplicates(["passage"]))
+    shapes = stage(items.groupBy(name.alias("item"), *content).agg(_first_item()))
+    aligned = (
+        passages.select("passage", seeds)
+        .join(shapes.select("item", seeds).withColumnRenamed("at", "item_at"), "template")
+        .groupBy("passage", "item")
+        .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("offsets"))
+    )
+    sources = shapes.selectExpr("item", "string(item_id) AS item_id", "shape AS item_shape")
+    pairs = (
+        join_findings(aligned, passages.select("passage", "length", "shape"), "passage")
+        .join(sources, "item")
+        .select("passage", "item_id", "length", "shape", "item_shape", "offsets")
+    )
+    schema = "passage string, place int, item_id string"
+    matched = (
+        flat_map(pairs, partial(_matched_places, min_words), schema)
+        .groupBy("passage", "place")
+        .agg(F.min(typed_as(items, "item_id")).alias("item_id"))
+        .groupBy("passage")
+        .agg(F.collect_list(F.struct("place", "item_id")).alias("places"))
     )
-    passage = F.col("at") - F.row_number().over(Window.partitionBy("digest").orderBy("at"))
-    is_leak = (F.bool_or("quoted") | F.bool_and("fits")).alias("is_leak")
+    found = join_findings(named.drop("wordings", *content), stage(matched), "passage")
+    return found.select("digest", "length", "start", F.inline("places"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, window_tokens: int, min_words: int) -> DataFrame:
+    """Per contaminated text: its `digest`, `n_windows`, `n_quoted` and the smallest `item_id`."""
+    items = _items(benchmark, window_tokens)
+    lengths = [row.length for row in items.select("length").distinct().collect()]
+    suspects = _suspects(docs, lengths, _bitmap(items))
+    quotes = _quotes(suspects, items).withColumn("is_quoted", F.lit(True))
+    matches = _template_matches(suspects, items, min_words).withColumn("is_quoted", F.lit(False))
     return stage(
-        matches.withColumn("passage", passage)
-        .groupBy("digest", "passage")
-        .agg(item, is_leak, F.count("*").alias("n_windows"))
-        .where("is_leak")
+        quotes.unionByName(matches)
+        .groupBy("digest", "length", F.col("start") + F.col("place"))
+        .agg(_first_item(), F.bool_or("is_quoted").alias("is_quoted"))
         .groupBy("digest")
-        .agg(item, F.sum("n_windows").alias("n_windows"))
+        .agg(_first_item(), F.count("*"), F.count_if("is_quoted"))
+        .toDF("digest", "item_id", "n_windows", "n_quoted")
     )
 
 
@@ -102,22 +158,30 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_tokens: int = WINDOW_TOKENS,
-    min_tokens: int = MIN_ITEM_TOKENS,
+    min_words: int = MIN_KEPT_WORDS,
 ) -> DataFrame:
     """Per document: whether it is `contaminated`, by `n_windows` windows, and by which item.
 
-    `benchmark` has `item_id` and `text`; of several matching items the smallest id is named. An
-    item shorter than a window must occur whole. One with fewer than `min_tokens` tokens, a null or
-    empty one included, is too common to be evidence and matches nothing. Null and empty documents
-    are clean, repeated documents each get a row, and repeated items count once.
+    It is `quoted` if it holds a window of an item word for word. An item shorter than a window is
+    its own window, down to a single token. It is `reparameterised` if it holds other windows in a
+    match that `templates.consistent_matches` accepts. So a passage whose names conflict, however
+    far apart, counts only for what it quotes.
+
+    `benchmark` has `item_id` and `text`; of several matching items the smallest id is named. Null
+    texts and those without any token match nothing, on either side. Texts of any length are read
+    whole, repeated documents each get a row, and repeated items count once. An empty benchmark
+    leaves all documents clean, and an empty corpus gives no rows.
     """
-    leaks = _leaks(docs, benchmark, window_tokens, min_tokens)
+    leaks = _leaks(docs, benchmark, window_tokens, min_words)
     rows = docs.select("doc_id", text_digest().alias("digest"))
-    return join_findings(rows, leaks, "digest", "left").select(
+    found = join_findings(rows, leaks, "digest", "left").fillna(0, ["n_windows", "n_quoted"])
+    return found.select(
         "doc_id",
-        F.col("n_windows").isNotNull().alias("contaminated"),
-        F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
+        (F.col("n_windows") > 0).alias("contaminated"),
+        "n_windows",
         "item_id",
+        (F.col("n_quoted") > 0).alias("quoted"),
+        (F.col("n_windows") > F.col("n_quoted")).alias("reparameterised"),
     )
 
 
@@ -125,9 +189,9 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window_tokens: int = WINDOW_TOKENS,
-    min_tokens: int = MIN_ITEM_TOKENS,
+    min_words: int = MIN_KEPT_WORDS,
 ) -> DataFrame:
     """The documents in which `find_contamination` finds nothing, with all their columns."""
-    leaks = _leaks(docs, benchmark, window_tokens, min_tokens)
+    leaks = _leaks(docs, benchmark, window_tokens, min_words)
     rows = docs.select(whole_row().alias("doc"), text_digest().alias("digest"))
     return join_findings(rows, leaks, "digest", "left_anti").select("doc.*")

@@ -7,15 +7,27 @@ text is read twice: once with names as slots, and once with names as plain words
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import xxhash
 
 PLAIN, NUMBER, UNIT, NAME = range(4)
 
-# A token is a run of letters, of digits with their separators, or of unit signs.
-_OTHER, _LETTER, _DIGIT, _SEPARATOR, _SIGN = range(5)
+# A token is a run of letters, of digits with their separators, or of unit signs. In a script that
+# puts no spaces between words, it is one letter.
+_OTHER, _LETTER, _DIGIT, _SEPARATOR, _SIGN, _UNSPACED = range(6)
 _SEPARATORS, _UNIT_SIGNS = ".,", "$€£¥°%"
+# The blocks of Thai to Myanmar, Khmer, kana, Han, and their compatibility forms and extensions.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x323AF),
+)
+_HAN_NUMERALS = "〇零一二两三四五六七八九十百千万亿"
 
 # English numerals.
 _NUMBER_WORDS = """
@@ -47,6 +59,34 @@ _KINDS = (
 _BASE = 0x9E3779B97F4A7C15
 
 
+class Tokens(NamedTuple):
+    """The kind of each token of a text, and a hash of its value without case."""
+
+    kinds: np.ndarray
+    values: np.ndarray
+
+    def between(self, start: int, end: int) -> "Tokens":
+        return Tokens(self.kinds[start:end], self.values[start:end])
+
+    def is_word(self) -> np.ndarray:
+        return (self.kinds == PLAIN) | (self.kinds == NAME)
+
+    def readings(self) -> list[np.ndarray]:
+        """The template with names as slots, and with names as words."""
+        plain = self.kinds == PLAIN, self.is_word()
+        return [np.where(is_plain, self.values, self.kinds) for is_plain in plain]
+
+    def shape(self) -> bytes:
+        """All that `consistent_matches` looks at, which is all but the values of numbers."""
+        values = np.where(self.kinds == NUMBER, 0, self.values)
+        return values.tobytes() + self.kinds.astype(np.uint8).tobytes()
+
+    @staticmethod
+    def from_shape(shape: bytes) -> "Tokens":
+        values = np.frombuffer(shape, np.uint64, len(shape) // 9)
+        return Tokens(np.frombuffer(shape, np.uint8, offset=values.nbytes), values)
+
+
 class Reader:
     """Turns texts into tokens and template windows, by tables over all characters."""
 
@@ -55,7 +95,11 @@ class Reader:
         characters = codes.view("U1")
         self._is_upper, self._is_lower = np.char.isupper(characters), np.char.islower(characters)
         self._classes = np.where(np.char.isalpha(characters), _LETTER, _OTHER).astype(np.uint8)
+        for first, last in _UNSPACED_BLOCKS:
+            block = self._classes[first : last + 1]
+            block[block == _LETTER] = _UNSPACED
         self._classes[np.char.isdecimal(characters)] = _DIGIT
+        self._classes[list(map(ord, _HAN_NUMERALS))] = _DIGIT
         self._classes[list(map(ord, _SEPARATORS))] = _SEPARATOR
         self._classes[list(map(ord, _UNIT_SIGNS))] = _SIGN
         cased = np.flatnonzero(self._is_upper | self._is_lower).tolist()
@@ -86,7 +130,7 @@ class Reader:
         marks = np.flatnonzero(classes == _SEPARATOR)
         in_number = (classes[marks - 1] == _DIGIT) & (classes[marks + 1] == _DIGIT)
         classes[marks] = np.where(in_number, _DIGIT, _OTHER)
-        bounds = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+        bounds = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _UNSPACED)) + 1
         runs = np.flatnonzero(classes[bounds] != _OTHER)
         starts, ends = bounds[runs], bounds[runs + 1]
         is_name = self._is_upper[codes[starts]] & self._is_lower[codes[starts + 1]]
@@ -94,37 +138,58 @@ class Reader:
         kinds[classes[starts] == _DIGIT], kinds[classes[starts] == _SIGN] = NUMBER, UNIT
         return kinds, self._hashes(self._folded[codes], starts, ends)
 
-    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The kind of each token, and a hash of its value."""
+    def read(self, text: bytes) -> Tokens:
         kinds, values = self._tokens(text.decode(errors="replace"))
         nearest = np.searchsorted(self._known[:-1], values)
         is_known = self._known[nearest] == values
         kinds[is_known] = self._known_kinds[nearest[is_known]]
-        return kinds, values
-
-    def windows(self, kinds: np.ndarray, values: np.ndarray, length: int) -> Iterator[np.ndarray]:
-        """For each reading, the hash of the template window that starts at each token.
-
-        A window that is mostly slots would fit any table of figures, so it keeps its values.
-        """
-        if len(kinds) < length:
-            return
-        starts, ends, is_typed = slice(len(kinds) - length + 1), slice(length, None), kinds != PLAIN
-        for is_slot in (is_typed, is_typed & (kinds != NAME)):
-            hashes = self._hashes(np.where(is_slot, kinds, values), starts, ends)
-            slots = np.concatenate(([0], np.cumsum(is_slot)))
-            is_vague = 2 * (slots[ends] - slots[starts]) > length
-            if is_vague.any():
-                hashes = np.where(is_vague, self._hashes(values, starts, ends), hashes)
-            yield hashes.view(np.int64)
-
-
-def wording(values: np.ndarray) -> int:
-    """A hash of a window's tokens as they are, slots included."""
-    return xxhash.xxh3_64_intdigest(values.tobytes()) >> 1
-
-
-def slot_pattern(values: np.ndarray) -> list[int]:
-    """For each token of a window, the place of the first token in it with the same value."""
-    first: dict[int, int] = {}
-    return [first.setdefault(value, place) for place, value in enumerate(values.tolist())]
+        return Tokens(kinds, values)
+
+    def windows(self, symbols: np.ndarray, length: int) -> np.ndarray:
+        """The hash of the window that starts at each symbol."""
+        starts = slice(max(len(symbols) - length + 1, 0))
+        return self._hashes(symbols, starts, slice(length, None)).view(np.int64)
+
+    def templates(self, tokens: Tokens, length: int) -> list[np.ndarray]:
+        return [self.windows(reading, length) for reading in tokens.readings()]
+
+
+def stretches(flags: np.ndarray) -> list[tuple[int, int]]:
+    """Where each run of true values starts and stops."""
+    if not flags.any():
+        return []
+    bounds = np.flatnonzero(np.diff(flags != 0, prepend=False, append=False)).tolist()
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
+def _fills_consistently(passage: Tokens, item: Tokens) -> bool:
+    is_bound = (item.kinds == NAME) | (item.kinds == UNIT)
+    old, new = item.values[is_bound].tolist(), passage.values[is_bound].tolist()
+    return len(set(zip(old, new))) == len(set(old))
+
+
+def _evidence(passage: Tokens, item: Tokens, is_whole: bool) -> int:
+    is_kept = item.is_word() & (passage.values == item.values)
+    opens_slots = np.concatenate(([True], item.kinds[1:] != item.kinds[:-1]))
+    return np.count_nonzero(is_kept | opens_slots if is_whole and is_kept.any() else is_kept)
+
+
+def consistent_matches(
+    passage: Tokens, item: Tokens, offset: int, length: int, min_words: int
+) -> Iterator[int]:
+    """The windows of a passage that repeat an item whose first token lies at `offset`.
+
+    A match is a run of windows that each have the item's template. Over all of it, one name or unit
+    of the item must have become one name or unit. Numbers are free, as they are often equal by
+    chance. A match must also keep `min_words` of the item's words. If it spans the whole item and
+    keeps any, each run of slots of one kind counts as a word too.
+    """
+    low, high = max(offset, 0), min(len(passage.kinds), len(item.kinds) + offset)
+    sides = passage.between(low, high), item.between(low - offset, high - offset)
+    window, readings = np.ones(length, bool), zip(*map(Tokens.readings, sides))
+    fits = sum(~np.convolve(one != other, window, "valid") for one, other in readings)
+    for first, stop in stretches(fits):
+        match = [side.between(first, stop + length - 1) for side in sides]
+        is_whole = len(match[1].kinds) == len(item.kinds)
+        if _evidence(*match, is_whole) >= min_words and _fills_consistently(*match):
+            yield from range(low + first, low + stop)
