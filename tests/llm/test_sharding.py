@@ -46,6 +46,17 @@ def test_a_hot_group_stays_whole_and_the_outline_does_not_matter(spark, outline_
     assert len(assert_minimax(rows, 6)) == 6
 
 
+def test_a_seed_parts_copies_but_moves_no_row_to_another_shard(spark):
+    docs = documents(spark, numbered([prose(n, 9) for n in range(400)]) * 3)
+    rows = sorted(assign_shards(docs, 3, seed=1).select("shard", "slot", "doc_id").collect())
+    plain = assign_shards(docs, 3).collect()
+    assert [row[:2] for row in rows] == sorted((row.shard, row.slot) for row in plain)
+    assert Counter(row[::2] for row in rows) == Counter((row.shard, row.doc_id) for row in plain)
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(rows)) < 16
+    rerun = assign_shards(docs.repartition(5), 3, seed=1)
+    assert sorted(rerun.select("shard", "slot", "doc_id").collect()) == rows
+
+
 def test_odd_rows_keep_their_columns_and_are_written_in_slot_order(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     sharded = assign_shards(docs.withColumn("slot", F.lit("old")), 4)

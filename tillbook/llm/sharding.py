@@ -95,21 +95,31 @@ def _shard_starts(placed: DataFrame, shards: int, outline_size: int) -> dict[int
     return {cut: ranks[cut] for cut in cuts}
 
 
+def _shuffled(placed: DataFrame, seed: int) -> DataFrame:
+    """Rank each shard's rows anew by a hash of their rank, which stands for document and copy."""
+    ticket = F.xxhash64(F.lit(seed), "one_before").alias("ticket")
+    drawn = stage(placed.select("row", "shard", "one", ticket))
+    return running_totals(drawn, ["shard", "ticket"], ["one"], ["row", "shard"])
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
     size: Column | None = None,
     group: Column | None = None,
     outline_size: int = OUTLINE_SIZE,
+    seed: int | None = None,
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in its shard, gapless from 0.
 
     By default a row's size is its UTF-8 bytes plus one, and equal texts form a group, with null
     equal to empty. Groups are ordered by their digest, which also shuffles the corpus, and rows
-    within a group by `doc_id`. A size that is null or below one counts as one.
+    within a group by `doc_id`. A size that is null or below one counts as one. With a `seed`, the
+    shards are the same but each is shuffled, so copies of a text are neighbours only by chance.
 
     No other contiguous partition has a smaller largest shard. With few groups, the last shards may
     stay empty. Repeated rows get a slot each, and input columns `shard` and `slot` are replaced.
+    A text of any length stays whole, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -126,9 +136,11 @@ def assign_shards(
     placed = running_totals(sizes, ["group", "doc_id", "row"], ["size", "one"], ["group", "row"])
     starts = _shard_starts(placed, shards, outline_size)
     first_ranks = F.from_json(F.lit(str([0, *starts.values()])), "array<bigint>")
-    places = placed.withColumn("shard", _interval(list(starts), "size_before")).select(
-        "row", "shard", (F.col("one_before") - first_ranks[F.col("shard")]).alias("slot")
-    )
+    placed = placed.withColumn("shard", _interval(list(starts), "size_before"))
+    if seed is not None:
+        placed = _shuffled(placed, seed)
+    slot = F.col("one_before") - first_ranks[F.col("shard")]
+    places = placed.select("row", "shard", slot.alias("slot"))
     own = [F.col("doc")[name].alias(name) for name in docs.drop("shard", "slot").columns]
     return join_findings(rows.select("row", "doc"), places, "row").select(*own, "shard", "slot")
 
