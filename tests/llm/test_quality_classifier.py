@@ -1,3 +1,7 @@
+import re
+import shutil
+import zlib
+
 import numpy as np
 import pytest
 
@@ -32,6 +36,64 @@ def test_held_out_documents_are_classified_well(spark, sample_root):
     assert np.mean([(row.score - labels[row.doc_id]) ** 2 for row in tested]) <= 0.05
 
 
+def plain_statistics(text: str) -> list[float]:
+    data = text.encode()
+    words, lines = data.split(), [line.strip() for line in data.split(b"\n") if line.strip()]
+    classes = rb"[a-z] [A-Z] [0-9] [.,;:] [!?] [#*$%&<>] [|/\\_=+~^{}\[\]]".split()
+    shares = [len(re.findall(pattern, data)) / len(data) for pattern in classes] + [
+        np.mean([len(word) <= 3 for word in words]),
+        len(set(words)) / len(words),
+        sum(one == other for one, other in zip(words, words[1:])) / len(words),
+        1 - len(set(lines)) / len(lines),
+        np.mean([line.endswith((b".", b"?", b'"')) for line in lines]),
+    ]
+    sizes = [len(words), len(words) / len(lines), np.mean(list(map(len, words)))]
+    return [*np.sqrt(shares), *np.log1p(sizes)]
+
+
+def plain_scores(texts: list[str], labels: np.ndarray, training: Training) -> np.ndarray:
+    """Learn from the first texts, by one least-squares fit for each that is left out."""
+    width = training.n_features
+    statistics, n = np.array(list(map(plain_statistics, texts))), len(labels)
+    standard = (statistics - statistics[:n].mean(0)) / statistics[:n].std(0)
+    random = np.random.default_rng(training.seed)
+    angles = standard @ random.normal(size=(N_STATISTICS, width)) / training.bandwidth
+    waves = np.sqrt(2 / width) * np.cos(angles + random.uniform(0, 2 * np.pi, width))
+    features = np.column_stack([waves, np.ones(len(texts))])
+
+    def ridge(rows: np.ndarray) -> np.ndarray:
+        design = np.vstack([features[rows], np.sqrt(training.penalty) * np.eye(width + 1)])
+        return np.linalg.lstsq(design, np.r_[labels[rows], np.zeros(width + 1)])[0]
+
+    left_out = [features[row] @ ridge(np.delete(np.arange(n), row)) for row in range(n)]
+    knots, step = np.unique(np.clip(left_out, 0, 1).round(3), return_inverse=True)
+    places = range(len(knots))
+    means = [[labels[(a <= step) & (step <= b)].mean() for b in places[a:]] for a in places]
+    isotonic = [max(min(means[low][at - low :]) for low in range(at + 1)) for at in places]
+    return np.interp(features @ ridge(np.arange(n)), knots, isotonic)
+
+
+def test_scores_equal_a_plain_version_from_text_to_probability(spark, sample_root):
+    texts = [row["text"] for row in sample_rows(sample_root / "sf0.001")]
+    labels = np.array([(len(texts[n]) > 1200) ^ (n % 9 == 0) for n in range(150)], int)
+    training, marks = Training(n_features=24), frame(spark, LABELS, list(enumerate(labels)))
+    scored = sorted(score_quality(documents(spark, numbered(texts)), marks, training).collect())
+    assert [score for _, score in scored] == pytest.approx(plain_scores(texts, labels, training))
+
+
+def test_held_out_labels_cannot_change_a_score(spark, sample_root, tmp_path):
+    folder = sample_root / "sf0.001"
+    marks = [(row["doc_id"], row["quality"]) for row in sample_rows(folder, "labels")]
+    flipped = [(n, mark ^ (zlib.crc32(str(n).encode()) % 5 == 0)) for n, mark in marks]
+    shutil.copy(folder / "documents.parquet", tmp_path)
+    frame(spark, LABELS, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    before, after = (
+        dict(queries.quality_classifier(spark, str(data)).select("doc_id", "score").collect())
+        for data in (folder, tmp_path)
+    )
+    assert flipped != marks and after == pytest.approx(before, abs=1e-9)
+
+
 def test_summed_normal_equations_give_the_ridge_solution(spark):
     statistics = np.random.default_rng(1).normal(size=(300, N_STATISTICS))
     labels = (statistics[:, 0] * statistics[:, 1] > 0).astype(float)
@@ -55,7 +117,7 @@ def test_odd_rows_and_labels_get_scores_that_only_the_text_decides(spark):
     marks = [(100 + n, int(n >= 20)) for n in range(1, 39)]
     marks += [(None, 1), (1, None), (7, 1), (7, 1), (12345, 0)]
     docs = with_clashing_columns(documents(spark, odd_rows() + taught))
-    scored = score_quality(docs, frame(spark, LABELS, marks)).collect()
+    scored = score_quality(docs, with_clashing_columns(frame(spark, LABELS, marks))).collect()
     scores = dict(scored)
     assert len(scored) == docs.count() and all(0 <= score <= 1 for _, score in scored)
     assert scores[1] == scores[2] == scores[3]

@@ -106,6 +106,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Null is a source like any other. A null or empty text has size zero, and a source without any
     word has target and rate zero. Repeated rows each count, and each gets the same `copies`.
+    A text of any length is taken whole or not at all, and an empty table gives no rows.
     """
     rows = stage(docs.select("doc_id", _source(), _size(), _draw(mix)))
     taken = (F.col("size") * F.col("copies")).alias("taken")

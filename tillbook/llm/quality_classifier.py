@@ -189,7 +189,8 @@ def score_quality(
     All rows of `labels` (`doc_id`, `quality`) teach, so leave out those that are to test. Null
     labels and labels of null or unknown ids are ignored, and several labels of one id are averaged.
     Only the text decides a score. A null or empty text is scored with all statistics zero, and
-    repeated rows each get a score. Without any label, every score is 0.5.
+    repeated rows each get a score. Without any label, every score is 0.5. Texts of any length are
+    measured whole, and an empty table gives no rows.
     """
     rows = stage(docs.select("doc_id", text_statistics(text_bytes()).alias("statistics")))
     marks = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()

@@ -122,7 +122,8 @@ def near_duplicate_groups(
 
     A group is whatever links of at most `radius` differing bits connect, so all null and empty
     texts share one. `component_id` is its smallest id, and is null only if all its ids are.
-    Exactly one row of a group is `kept`, one with that id, even where rows repeat.
+    Exactly one row of a group is `kept`, one with that id, even where rows repeat. Texts of any
+    length are fingerprinted whole, and an empty table gives no rows.
     """
     rows, classes = _grouped(docs, F.lit(0), shingle_words, radius)
     leaders = classes.groupBy("root").agg(F.min("first").alias("leader"))
