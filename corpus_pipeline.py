@@ -20,6 +20,8 @@ from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.staging import stage
 from tillbook.session import build_session
 
+SHUFFLE_SEED = 42
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a rule, and all those of sources that mostly do.
@@ -57,10 +59,11 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document a shard, and a slot in it.
 
-    Equal texts share a shard, and repeated rows get a slot each. Input columns that are named
-    `shard` or `slot` are replaced.
+    Equal texts share a shard, and repeated rows get a slot each. Slots are shuffled, so that the
+    copies made by mixing do not reach a trainer in one batch. Input columns that are named `shard`
+    or `slot` are replaced.
     """
-    return assign_shards(docs, SHARDS)
+    return assign_shards(docs, SHARDS, seed=SHUFFLE_SEED)
 
 
 STAGES = [
