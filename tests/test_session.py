@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillbook.session import CHECKPOINT_SETTING, concurrently, shared_folder
+from tillbook.session import CHECKPOINT_SETTING, concurrently, shared_folder, with_settings
 from tillbook.sources.jdbc import embedded_database
 
 
@@ -36,3 +36,12 @@ def test_concurrent_jobs_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_a_setting_stays_until_the_last_of_two_overlapping_holders_ends(spark):
+    first, second = (with_settings(spark, {"made.up": "held"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("made.up") == "held"
+    assert spark.conf.get("made.up", None) is None

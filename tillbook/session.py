@@ -1,7 +1,9 @@
 """The Spark session, the shared scratch folder and helpers for running jobs."""
 
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +33,10 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For each session and setting, the values that its holders found, oldest first.
+_HELD: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_HOLDING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -47,18 +53,30 @@ def accept_repeated_json_keys(spark: SparkSession) -> None:
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Hold these settings while the block runs its jobs, then put the caller's own back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Hold these settings while the block runs its jobs, then put the caller's own back.
+
+    Blocks on several threads of a session may hold a setting together. The last one restores it.
+    """
+    with _HOLDING:
+        for name, value in settings.items():
+            _HELD[spark, name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _HOLDING:
+            for name in settings:
+                _release(spark, name)
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    before = _HELD[spark, name].pop()
+    if not _HELD[spark, name]:
+        del _HELD[spark, name]
+    if before is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, before)
 
 
 def task_rows(spark: SparkSession) -> int:
