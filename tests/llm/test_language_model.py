@@ -1,10 +1,13 @@
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import NgramModel
 from tests.llm.corpora import documents, odd_rows, sample_documents, with_clashing_columns
+from tillbook.llm import count_exchange
 from tillbook.llm.backoff_automaton import Smoothing
 from tillbook.llm.columns import in_fold
 from tillbook.llm.language_model import score_documents
@@ -27,12 +30,41 @@ def test_scores_equal_the_defining_recursion(spark, sample_root, order, block_to
     training = [text for doc_id, text, _ in rows if not is_held_out(doc_id)]
     model = NgramModel(training, order, smoothing.trust, smoothing.prior)
     docs = with_clashing_columns(documents(spark, rows))
-    found = in_order(score_documents(docs, in_fold(1), smoothing, block_tokens).collect())
+    found = in_order(score_documents(docs, in_fold(1), smoothing, block_tokens, fan=7).collect())
     wanted = in_order((n, is_held_out(n), *model.figures(text).values()) for n, text, _ in rows)
     assert [row[:5] for row in found] == [row[:5] for row in wanted]
     assert [row[5:] for row in found] == [pytest.approx(row[5:], rel=1e-9) for row in wanted]
 
 
+def test_messages_grow_with_the_blocks_but_nodes_do_not(spark, monkeypatch):
+    def hashes(block: int) -> np.ndarray:
+        drawn = (np.random.PCG64(seed).random_raw(300) for seed in (block, block // 3, 0))
+        return np.concatenate(list(drawn))
+
+    def count(is_wanted, block: int):
+        return np.unique(hashes(block)[is_wanted(hashes(block))], return_counts=True)
+
+    def node_sizes(n_blocks: int) -> list[int]:
+        levels, at_nodes = set(), count_exchange._at_nodes
+
+        def watched(step, schema, questions, *replies):
+            levels.add(questions)
+            return at_nodes(step, schema, questions, *replies)
+
+        blocks = spark.range(0, n_blocks, 1, 2).select("id", F.col("id").alias("block"))
+        with monkeypatch.context() as patch:
+            patch.setattr(count_exchange, "_at_nodes", watched)
+            answers = count_exchange.corpus_counts(blocks, n_blocks, count, fan=20)
+        totals = Counter(np.concatenate(list(map(hashes, range(n_blocks)))))
+        told = [count_exchange.unpack(row.counts) for row in sorted(answers.collect())]
+        own = (totals[one] for block in range(n_blocks) for one in np.unique(hashes(block)))
+        assert np.concatenate(told).tolist() == list(own)
+        return [n for level in levels for *_, n in level.groupBy("node", "shard").count().collect()]
+
+    small, large = node_sizes(60), node_sizes(240)
+    assert sum(large) < 6 * sum(small) and max(large) == max(small) == 20
+
+
 def test_the_recursion_is_a_probability_distribution():
     model = NgramModel(["a b a c", "a b b", None], order=3, trust=0.6, prior=2.0)
     for history in [("",), ("", "a"), ("a", "b"), ("c", "c"), ("b", "unknown")]:

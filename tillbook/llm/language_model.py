@@ -1,16 +1,17 @@
 """Scoring documents with an n-gram model of the corpus itself, however large that model is.
 
 Nothing is pruned and the model is never in one place. Documents are packed into blocks. For each
-order, a block sends its distinct n-grams, already counted, to the shards that own their hashes, and
-each shard answers with the counts of the whole corpus. So even the commonest word costs one entry
-per block. From the answers a block builds its part of the `backoff_automaton` and traverses it.
+order, a block sends out its distinct n-grams, already counted, and gets back their counts in the
+whole corpus (see `count_exchange`). From these it builds its part of the `backoff_automaton` and
+traverses it.
 
 N-grams are told apart by 64-bit hashes.
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
-from itertools import count, islice
+from itertools import accumulate, count, islice
 
 import numpy as np
 import xxhash
@@ -25,31 +26,22 @@ from tillbook.llm.backoff_automaton import (
     unigram_probabilities,
 )
 from tillbook.llm.columns import text_bytes, typed_as
-from tillbook.llm.staging import stage, stage_numbered
-from tillbook.llm.tasks import flat_map, map_groups, map_partitions
+from tillbook.llm.count_exchange import FAN, corpus_counts, pack, unpack
+from tillbook.llm.staging import stage
+from tillbook.llm.tasks import flat_map, map_partitions
 from tillbook.operators.joins import union_all
 
-# A block is closed at this many tokens, and a shard owns about twice as many n-grams.
+# A block is closed at this many tokens.
 BLOCK_TOKENS = 250_000
 
-_BLOCK = "doc_ids array<string>, held_out array<boolean>, tokens binary, vocabulary binary"
+_BLOCK = """place long, doc_ids array<string>, held_out array<boolean>, tokens binary,
+    vocabulary binary"""
 _SCORES = """doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers: their width, then all low bytes, and so on, which compresses well."""
-    narrow = numbers.astype(np.min_scalar_type(int(numbers.max())))
-    return bytes([narrow.itemsize]) + narrow.view(np.uint8).reshape(len(narrow), -1).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    return planes.T.ravel().view(f"u{packed[0]}")
-
-
 def _blocks(documents, block_tokens: int):
-    while True:
+    for place in count():
         numbers = defaultdict(count(END + 1).__next__, {b"": END})
         doc_ids, held_out, tokens = [], [], [END]
         for doc_id, is_held_out, text in documents:
@@ -62,51 +54,34 @@ def _blocks(documents, block_tokens: int):
         if not doc_ids:
             return
         vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64)
-        yield doc_ids, held_out, _pack(np.array(tokens)), vocabulary.tobytes(), len(tokens)
+        yield place, doc_ids, held_out, pack(np.array(tokens)), vocabulary.tobytes()
 
 
-def _questions(order: int, shards: int, block: int, held_out, packed: bytes, vocabulary: bytes):
-    """A block's distinct n-grams and their training counts, cut into ranges of hashes."""
-    tokens = _unpack(packed)
+def _numbered(packed: DataFrame) -> tuple[DataFrame, int]:
+    """The staged blocks, numbered from 0 without gaps, and how many there are."""
+    blocks = stage(packed.withColumn("part", F.spark_partition_id()))
+    sizes = dict(blocks.groupBy("part").count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    first = F.from_json(F.lit(str(list(firsts))), "array<bigint>")[F.col("part")]
+    return blocks.withColumn("asker", first + F.col("place")), sum(sizes.values())
+
+
+def _own_counts(order: int, is_wanted: Callable, held_out, packed: bytes, vocabulary: bytes):
+    """The wanted ones among a block's distinct n-grams, and their counts in its training texts."""
+    tokens = unpack(packed)
     levels = ngram_hashes(tokens, np.frombuffer(vocabulary, np.uint64))
     places, hashes = next(islice(levels, order - 1, None))
-    lengths = np.diff(np.flatnonzero(tokens == END))
+    wanted, lengths = np.flatnonzero(is_wanted(hashes)), np.diff(np.flatnonzero(tokens == END))
     teaches = np.concatenate(([False], np.repeat(~held_out, lengths)))
-    grams, numbers = np.unique(hashes, return_inverse=True)
-    counts = np.bincount(numbers[teaches[places]], minlength=len(grams))
-    owners = (grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    cuts = (np.flatnonzero(owners[1:] != owners[:-1]) + 1).tolist()
-    for low, high in zip([0, *cuts], [*cuts, len(grams)]):
-        if low < high:
-            yield int(owners[low]), block, grams[low:high].tobytes(), _pack(counts[low:high])
-
-
-def _answers(questions: list[tuple]):
-    """Corpus counts for each block that asked a shard. The first also gets the shard's totals."""
-    shards, blocks, grams, counts = zip(*questions)
-    _, numbers = np.unique(np.frombuffer(b"".join(grams), np.uint64), return_inverse=True)
-    sums = np.bincount(numbers, np.concatenate(list(map(_unpack, counts)))).astype(np.int64)
-    totals = int(sums.sum()), np.count_nonzero(sums)
-    parts = np.split(sums[numbers], np.cumsum([len(part) // 8 for part in grams[:-1]], dtype=int))
-    for shard, block, part in zip(shards, blocks, parts):
-        yield block, shard, _pack(part), *totals
-        totals = 0, 0
-
-
-def _corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    asking = blocks.select("block", "held_out", "tokens", "vocabulary")
-    schema = "shard int, block long, grams binary, counts binary"
-    questions = flat_map(asking, partial(_questions, order, shards), schema)
-    schema = "block long, shard int, counts binary, total long, distinct long"
-    answers = map_groups(questions.select(F.col("shard").alias("owner"), "*"), _answers, schema)
-    return stage(answers.withColumn("order", F.lit(order)))
+    grams, numbers = np.unique(hashes[wanted], return_inverse=True)
+    return grams, np.bincount(numbers[teaches[places[wanted]]], minlength=len(grams))
 
 
 def _scores(smoothing: Smoothing, total: int, distinct: int, *block):
     doc_ids, held_out, packed, vocabulary, orders, answers = block
-    tokens, vocabulary = _unpack(packed), np.frombuffer(vocabulary, np.uint64)
+    tokens, vocabulary = unpack(packed), np.frombuffer(vocabulary, np.uint64)
     counts = [
-        np.concatenate([np.empty(0, np.int64), *map(_unpack, answers[orders == order])])
+        np.concatenate([np.empty(0, np.int64), *map(unpack, answers[orders == order])])
         for order in range(1, smoothing.order + 1)
     ]
     unigrams = unigram_probabilities(counts[0], total, distinct)
@@ -124,6 +99,7 @@ def score_documents(
     held_out: Column | None = None,
     smoothing: Smoothing = Smoothing(),
     block_tokens: int = BLOCK_TOKENS,
+    fan: int = FAN,
 ) -> DataFrame:
     """Per document its log10 probability, `score`, learnt from the documents not `held_out`.
 
@@ -131,21 +107,23 @@ def score_documents(
     `n_tokens` occur among the `train_tokens`, and `base_score` is its log10 probability under the
     unigram model alone. A null or empty text is the end alone. Repeated rows each teach and each
     get a score, and a null `held_out` counts as false. With nothing to learn from, scores are zero.
+    Texts of any length are scored whole, and an empty table gives no rows.
     """
     if smoothing.order < 2:
         raise ValueError("a backoff model needs an order of at least two")
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("string"), held_out, text_bytes())
-    packed = map_partitions(
-        texts, partial(_blocks, block_tokens=block_tokens), f"{_BLOCK}, size long", batch_rows=4
-    )
-    blocks = stage_numbered(packed, "block")
-    shards = (blocks.agg(F.sum("size")).first()[0] or 0) // (2 * block_tokens) + 1
-    answers = [_corpus_counts(blocks, order, shards) for order in range(1, smoothing.order + 1)]
+    packed = map_partitions(texts, partial(_blocks, block_tokens=block_tokens), _BLOCK, 4)
+    blocks, n_blocks = _numbered(packed)
+    asking = blocks.select("asker", "held_out", "tokens", "vocabulary")
+    answers = [
+        corpus_counts(asking, n_blocks, partial(_own_counts, n), fan).withColumn("order", F.lit(n))
+        for n in range(1, smoothing.order + 1)
+    ]
     total, distinct = answers[0].agg(F.sum("total"), F.sum("distinct")).first()
     parts = F.sort_array(F.collect_list(F.struct("order", "shard", "counts"))).alias("parts")
-    by_block = union_all(answers).repartition("block").groupBy("block").agg(parts)
-    answered = blocks.join(by_block, "block").select(
+    by_block = union_all(answers).repartition("asker").groupBy("asker").agg(parts)
+    answered = blocks.join(by_block, "asker").select(
         "doc_ids", "held_out", "tokens", "vocabulary", "parts.order", "parts.counts"
     )
     scores = flat_map(answered, partial(_scores, smoothing, total or 0, distinct or 0), _SCORES)
