@@ -20,6 +20,7 @@ from tillbook.plans.outcomes import REQUEST_OUTCOMES
 from tillbook.queries import _inputs
 from tillbook.queries.sales import checkout_carts
 from tillbook.schemas import SHOP_TABLES
+from tillbook.session import TASK_ROWS_SETTING
 from tillbook.sources.store import Store, read_shop
 
 pytestmark = pytest.mark.slow
@@ -168,13 +169,14 @@ def test_a_failed_history_refresh_undoes_no_sale_and_is_caught_up_once(spark, st
     assert store.snapshot().version == caught_up.version
 
 
-def test_a_history_too_large_for_a_row_stays_owed_alone(spark, tmp_path):
+def test_a_history_too_large_for_a_row_stays_owed_alone(spark, store):
     session = spark.newSession()
-    session.conf.set(DOCUMENT_BYTES_SETTING, "400")
-    store = fill(Store(session, str(tmp_path / "store")), **SMALL_SHOP)
-    draft = store.begin()
-    selling.stage_sales(draft, request_log(session, [sale("b"), *[sale("a", "L")] * 3]))
+    session.conf.set(TASK_ROWS_SETTING, "2")
+    session.conf.set(DOCUMENT_BYTES_SETTING, "100")
+    draft = fill(store, **SMALL_SHOP).begin()
+    selling.stage_sales(draft, request_log(spark, [sale("b"), *[sale("a", "L")] * 3]))
     draft.publish()
+    store = Store(session, store.root)
     with pytest.raises(history_sync.HistoriesOwed, match="too large"):
         history_sync.refresh_owed_histories(store)
     snapshot = store.snapshot()

@@ -141,6 +141,8 @@ def test_few_demands_reach_few_of_very_many_stock_rows():
 
 def test_a_chain_of_refusals_takes_few_passes_and_settled_lanes_are_left_alone(cramped):
     chain = [(seq, 1 + step, f"K{seq + step}", 1) for seq in range(40) for step in (0, 1)]
+    # With K0 contested too, every cut between two lanes runs through a refused sale.
+    chain.append((50, 1, "K0", 1))
     apart = [(100 + seq, 1 + step, f"L{step}", 1) for seq in range(5) for step in (0, 1)]
     rows = [(n, f"K{n}", 1, 1) for n in range(41)] + [(50, "L0", 1, 9), (51, "L1", 1, 2)]
     served = lanes_for(cramped, chain + apart, rows, whole_sales=True).serve()
