@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -42,6 +42,22 @@ def test_a_bad_host_goes_whole_but_a_small_unlucky_one_does_not(spark):
     assert sources == {f"site{n}": 18 for n in range(30)} | {"small": 1, None: 1}
 
 
+def test_verdicts_equal_brute_force_on_hosts_of_every_size_and_quality(spark):
+    draw, rows, failures = random.Random(5), odd_rows(), defaultdict(list)
+    faulty = ["short", "la " * 60, prose(1, 60).replace(" ", "* "), prose(2, 60) + "\nx\ny\nx" * 3]
+    for host in range(80):
+        rate = draw.betavariate(2, 3)
+        texts = (draw.choice(faulty) if draw.random() < rate else prose(3, 55) for _ in range(99))
+        rows += [(100 * (host + 1) + n, next(texts), f"h{host}") for n in range(1 + host % 20)]
+    for _, text, host in rows:
+        failures[host].append(brute_force.breaks_a_rule(text))
+    rejected = brute_force.rejected_hosts({host: own for host, own in failures.items() if host})
+    assert 5 < len(rejected) < sum(2 * sum(own) > len(own) for own in failures.values()) - 2
+    assert bag(judge_documents(documents(spark, rows)).select("doc_id", "kept")) == Counter(
+        (n, not brute_force.breaks_a_rule(text) and host not in rejected) for n, text, host in rows
+    )
+
+
 def test_the_prior_that_made_the_hosts_is_recovered(spark):
     draw = random.Random(2)
     hosts = [(draw.randint(5, 80), draw.betavariate(2, 8)) for _ in range(3000)]

@@ -16,6 +16,7 @@ from tillbook.llm.staging import stage
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_PLACE_BITS = 32
 # The prior weighs as much as this many documents at least, and at most.
 _PRIOR_STRENGTHS = (2.0, 10_000.0)
 
@@ -44,13 +45,30 @@ def _repeat_words(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), places))))
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    def window(word: Column, at: Column) -> Column:
+def _window_hashes(all_words: Column) -> Column:
+    """One number per window: its hash in the high half and its place in the low one."""
+
+    def number(word: Column, at: Column) -> Column:
         rest = [all_words[at + step] for step in range(1, _WINDOW_WORDS)]
-        return F.struct(F.concat_ws(" ", word, *rest).alias("words"), at.alias("at"))
+        return F.shiftleft(F.xxhash64(word, *rest), _PLACE_BITS).bitwiseOR(at)
 
     count = F.greatest(F.size(all_words) - (_WINDOW_WORDS - 1), F.lit(0))
-    return F.sort_array(F.transform(F.slice(all_words, 1, count), window))
+    return F.transform(F.slice(all_words, 1, count), number)
+
+
+def _tied_windows(all_words: Column, hashes: Column) -> Column:
+    """The sorted (`words`, `at`) of the windows that share their hash. No other is repeated."""
+
+    def is_tied(number: Column, n: Column) -> Column:
+        before, after = (number.bitwiseXOR(F.get(hashes, n + step)) for step in (-1, 1))
+        return (F.shiftright(before, _PLACE_BITS) == 0) | (F.shiftright(after, _PLACE_BITS) == 0)
+
+    def window(number: Column) -> Column:
+        at = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        spelt = F.concat_ws(" ", *[all_words[at + step] for step in range(_WINDOW_WORDS)])
+        return F.struct(spelt.alias("words"), at.alias("at"))
+
+    return F.sort_array(F.transform(F.filter(hashes, is_tied), window))
 
 
 def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -59,7 +77,10 @@ def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
     parsed = (
         rows.withColumn("lines", once(lines))
         .withColumn("words", once(words(F.col("text"))))
-        .withColumn("windows", once(_sorted_windows(F.col("words"))))
+        .withColumn("hashes", once(_window_hashes(F.col("words"))))
+        # Apart from the lambdas, this sort is generated code on a plain array of numbers.
+        .withColumn("hashes", once(F.sort_array("hashes")))
+        .withColumn("windows", once(_tied_windows(F.col("words"), F.col("hashes"))))
     )
     figures = {
         "n_words": F.size("words"),
@@ -79,7 +100,7 @@ def _measured(rows: DataFrame, rules: Rules) -> DataFrame:
     has_dup_lines = exceeds("n_dup_lines", rules.max_dup_line_percent, "n_lines")
     return (
         parsed.withColumns({name: figure.cast("long") for name, figure in figures.items()})
-        .drop("text", "lines", "words", "windows")
+        .drop("text", "lines", "words", "hashes", "windows")
         .withColumn("base_failed", is_short | is_repetitive)
         .withColumn("rule_failed", F.col("base_failed") | is_cluttered | has_dup_lines)
     )
@@ -136,7 +157,8 @@ def judge_documents(
     `base_failed` means too few words or too many in repeated three-word windows; `rule_failed`
     adds the symbol and line rules. Null and empty texts have all figures zero and so fail. A
     document with a null host is judged alone. Repeated rows each count towards their host, and
-    a figure or rate exactly at its limit passes.
+    a figure or rate exactly at its limit passes. Texts of any length are measured whole, and an
+    empty table gives no rows.
     """
     return _judged(docs, F.col("doc_id"), host, rules).select(
         F.col("doc").alias("doc_id"),
