@@ -51,7 +51,7 @@ def _own_id() -> Column:
     return F.xxhash64("sku")
 
 
-def _own_lane(*identity: str) -> Column:
+def _own_lane(*identity: Column | str) -> Column:
     return -1 - F.shiftrightunsigned(F.xxhash64(*identity), 1)
 
 
@@ -107,6 +107,7 @@ def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Section, Section
 
     Small units lie end to end, and share a lane if they start within one width. A unit is named
     after one of its SKUs, which comes last and carries the load, so all of them start together.
+    Parted families may be served again and again, so they share no lane with whole ones.
     """
     is_small, is_last = F.col("unit_load") <= capacity // 2, F.col("unit") == _own_id()
     weight, is_contested = F.when(is_small & is_last, F.col("unit_load")), F.col("is_contested")
@@ -115,7 +116,7 @@ def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Section, Section
         "is_deep": F.col("load") > F.greatest("demands", F.lit(capacity // 2)),
         "is_parted": F.col("unit") != F.col("family"),
     }
-    order = [~is_contested, "family", is_last, "first_seq", "sku"]
+    order = [~is_contested, ~flags["is_parted"], "family", is_last, "first_seq", "sku"]
     laid = materialize_table(running_sum(skus, order, weight, "before").withColumns(flags))
     found = laid.groupBy(is_contested).agg(
         or_zero(F.sum(weight)), F.coalesce(F.max(weight), F.lit(1)), *map(F.bool_or, flags)
@@ -132,6 +133,7 @@ def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Section, Section
 
     lane = (
         F.when(~is_small, _own_lane("unit"))
+        .when(F.col("is_parted"), _own_lane(shared_lane(contested, 0)))
         .when(is_contested, shared_lane(contested, 0))
         .otherwise(shared_lane(ample, contested.shared_load))
     )
