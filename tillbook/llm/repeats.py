@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.staging import join_findings, stage, stage_numbered
 from tillbook.operators.joins import attach
+from tillbook.session import shuffle_partitions
 
 # So many distinct suffixes are compared in one task's memory at most; larger groups are split.
 GROUP_CAPACITY = 50_000
 
+# Splitting a group that is smaller than this gains nothing.
+_SMALL_GROUP = 128
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -45,6 +48,12 @@ def anchors(hashes: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray, n
     return (best[first] & _LOW_HALF).astype(np.int64), first, last
 
 
+def fair_capacity(members: DataFrame, capacity: int) -> int:
+    """The largest group that fits in memory and takes at most half of a task's share of rows."""
+    share = members.count() // shuffle_partitions(members.sparkSession)
+    return min(capacity, max(share // 2, _SMALL_GROUP))
+
+
 def repeated_singly(windows: DataFrame) -> DataFrame:
     """Settle a group that is too crowded for one task, by counting each of its windows alone.
 

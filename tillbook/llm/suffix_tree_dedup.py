@@ -1,9 +1,9 @@
 """Removing repeated word sequences with a suffix tree that is built one subtree at a time.
 
-Suffixes are grouped by their first word, and the prefix of any group that is too large for memory
-is lengthened until all groups fit. Each group is one subtree, which a task builds from its sorted
-suffixes. See Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for Very
-Long Strings" (2011).
+Suffixes are grouped by their first word, and the prefix of any group that is too large for memory,
+or for a task's fair share, is lengthened until all groups fit. Each group is one subtree, which a
+task builds from its sorted suffixes. See Mansour et al., "ERA: Efficient Serial and Parallel Suffix
+Tree Construction for Very Long Strings" (2011).
 
 An internal node is a repeat that cannot be extended to the right. The tree holds only suffixes that
 start at anchors (see `repeats`), so the leaves of each deep node are extended to the left as far as
@@ -25,10 +25,10 @@ from tillbook.llm.columns import typed_as
 from tillbook.llm.repeats import (
     GROUP_CAPACITY,
     anchors,
+    fair_capacity,
     listed_by_row,
     numbered_texts,
     outside,
-    repeated_singly,
     texts_with_spans,
 )
 from tillbook.llm.staging import join_findings, stage
@@ -129,13 +129,13 @@ class _Forest:
             copies.tolist(),
         )
 
-    def windows(self, suffix: bytes, before: bytes, leaf: bytes, copies: int):
-        """Each window that a leaf stands for, by where it starts relative to the leaf's anchor."""
+    def unsampled(self, suffix: bytes, before: bytes, leaf: bytes, copies: int):
+        """The suffix at each window that a leaf stands for, and its place relative to the leaf."""
         earlier = before[::-1].split()
         words = earlier + suffix.split()
         for at in range(len(words) - self.window + 1):
-            window = xxhash.xxh3_128_digest(b" ".join(words[at : at + self.window]))
-            yield leaf, at - len(earlier), window, copies
+            own = b" ".join([*words[at : at + self.window], b""])
+            yield own, xxhash.xxh3_128_digest(own), copies, leaf, at - len(earlier)
 
     def maximal_repeats(self, leaves: list[tuple]):
         """For the distinct leaves of a subtree: how far their repeats reach left and right."""
@@ -192,19 +192,34 @@ def partition_by_prefix(leaves: DataFrame, longest: int, capacity: int) -> DataF
     return grouped
 
 
-def _reaches(leaves: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
-    """For each distinct `leaf` in a repeat, how many words `left` and `right` of it are repeated.
+def _subtree_repeats(grouped: DataFrame, forest: _Forest) -> DataFrame:
+    subtrees = grouped.select("prefix", "suffix", "before", "leaf", "copies")
+    return map_groups(subtrees, forest.maximal_repeats, "leaf binary, left int, right int")
+
+
+def _crowded_repeats(leaves: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
+    """Leaves that are to be extended to the left cannot be parted below their first deep node.
 
-    Leaves that are to be extended to the left cannot be parted below the first deep node. Where
-    that node has too many, each of their windows takes its whole length as its prefix instead.
+    Where that node has too many, the suffixes before them enter the tree too. These need no
+    extension, so their prefixes can be lengthened as far as it takes.
     """
-    grouped, fits = partition_by_prefix(leaves, forest.deep, capacity), F.col("prefix").isNotNull()
-    subtrees = grouped.where(fits).select("prefix", *leaves.columns)
-    found = map_groups(subtrees, forest.maximal_repeats, "leaf binary, left int, right int")
-    schema = "owner binary, at int, window binary, copies long"
-    singles = flat_map(grouped.where(~fits).select(leaves.columns), forest.windows, schema)
-    reach = ["owner", -F.col("first"), F.col("last") + forest.window]
-    return found.union(repeated_singly(stage(singles)).select(reach))
+    schema = "suffix binary, leaf binary, copies long, sampled binary, at int"
+    suffixes = stage(flat_map(leaves, forest.unsampled, schema))
+    merged = suffixes.groupBy("suffix", "leaf").agg(F.sum("copies").alias("copies"))
+    distinct = stage(merged).withColumn("before", F.lit(b""))
+    grouped = partition_by_prefix(distinct, forest.window, fair_capacity(distinct, capacity))
+    repeats = _subtree_repeats(grouped, forest)
+    repeated = attach(suffixes.drop("suffix"), repeats, "leaf", how="left_semi")
+    return repeated.groupBy("sampled").agg(-F.min("at"), F.max("at") + forest.window)
+
+
+def _reaches(leaves: DataFrame, forest: _Forest, capacity: int) -> DataFrame:
+    """For each distinct `leaf` in a repeat, how many words `left` and `right` of it repeat."""
+    grouped = partition_by_prefix(leaves, forest.deep, fair_capacity(leaves, capacity))
+    fits = F.col("prefix").isNotNull()
+    found = _subtree_repeats(grouped.where(fits), forest)
+    crowded = stage(grouped.where(~fits).select(leaves.columns).repartition("leaf"))
+    return found if crowded.isEmpty() else found.union(_crowded_repeats(crowded, forest, capacity))
 
 
 def _cut(doc_id: str, text: bytes, starts: np.ndarray, ends: np.ndarray):
@@ -224,7 +239,8 @@ def remove_repeated_words(
     Words compare exactly, whatever white space parts them. All occurrences go, the first too, and
     they may overlap or lie in one document, but no window crosses documents. Null, empty and other
     texts shorter than a window lose nothing. Repeated rows are copies of one another. `capacity`
-    bounds the leaves of a subtree and never changes the result.
+    bounds the leaves of a subtree and never changes the result. Texts of any length are searched
+    whole, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
