@@ -72,6 +72,7 @@ def _loads(demands: DataFrame, stock: DataFrame, whole_sales: bool) -> DataFrame
         )
         .where(F.col("demands") > 0)
         .withColumns({"family": _own_id(), "unit": _own_id(), "unit_load": F.col("load")})
+        .withColumn("is_parted", F.lit(False))
     )
 
 
@@ -83,9 +84,14 @@ def _in_families(skus: DataFrame, demands: DataFrame, capacity: int) -> DataFram
     roots = component_roots(attach(items, hubs, "seq").drop("seq")).toDF("unit", "root")
     related = skus.join(roots, "unit", "left").withColumn("family", F.coalesce("root", "unit"))
     families = related.groupBy("family").agg(F.sum("load").alias("total"))
-    fitting = attach(related, families.where(F.col("total") <= capacity), "family")
-    unit = F.nvl2("total", "family", "unit")
-    return fitting.withColumns({"unit": unit, "unit_load": F.coalesce("total", "load")})
+    fits = F.col("total") <= capacity
+    return attach(related, families, "family").withColumns(
+        {
+            "unit": F.when(fits, F.col("family")).otherwise(F.col("unit")),
+            "unit_load": F.when(fits, F.col("total")).otherwise(F.col("load")),
+            "is_parted": ~fits & (F.col("total") > F.col("load")),
+        }
+    )
 
 
 def _can_be_dealt(skus: DataFrame, capacity: int) -> bool:
@@ -114,12 +120,13 @@ def _packed(skus: DataFrame, capacity: int) -> tuple[DataFrame, Section, Section
     flags = {
         "is_cut": F.col("demands") > capacity,
         "is_deep": F.col("load") > F.greatest("demands", F.lit(capacity // 2)),
-        "is_parted": F.col("unit") != F.col("family"),
     }
-    order = [~is_contested, ~flags["is_parted"], "family", is_last, "first_seq", "sku"]
+    order = [~is_contested, ~F.col("is_parted"), "family", is_last, "first_seq", "sku"]
     laid = materialize_table(running_sum(skus, order, weight, "before").withColumns(flags))
     found = laid.groupBy(is_contested).agg(
-        or_zero(F.sum(weight)), F.coalesce(F.max(weight), F.lit(1)), *map(F.bool_or, flags)
+        or_zero(F.sum(weight)),
+        F.coalesce(F.max(weight), F.lit(1)),
+        *map(F.bool_or, [*flags, "is_parted"]),
     )
     sections = {row[0]: Section(*row[1:]) for row in found.collect()}
     contested, ample = (sections.get(flag, Section()) for flag in (True, False))
