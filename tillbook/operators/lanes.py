@@ -28,7 +28,7 @@ from tillbook.operators import shelves
 from tillbook.operators.joins import attach, differing_rows, lookup, union_all
 from tillbook.operators.lane_plan import LanePlan, Section, plan_lanes
 from tillbook.schemas import ID, INT, record
-from tillbook.session import materialize_table
+from tillbook.session import materialize_table, shuffle_partitions
 
 cloudpickle.register_pickle_by_value(shelves)
 
@@ -205,6 +205,9 @@ class _Passes:
         demands = self._marked(blocked).withColumn("pass_no", F.lit(pass_no))
         if lanes is not None:
             demands, openings = (rows.join(lanes, "lane", "semi") for rows in (demands, openings))
+        # Demands are small but slow to serve, so their partitions must not be merged by size.
+        tasks = shuffle_partitions(demands.sparkSession)
+        demands, openings = (rows.repartition(tasks, "lane") for rows in (demands, openings))
         paired = _cogrouped(demands, openings, "lane")
         schema = StructType([*demands.schema, *_VERDICT])
         return materialize_table(paired.applyInArrow(shelves.serve_lane, schema))

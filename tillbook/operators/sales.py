@@ -151,34 +151,47 @@ def price_from_tables(orders: Orders, shop: Shop) -> Orders:
     return price(attach(keyed, buyers, "email_key"), lookup(orders.items, prices, "sku"))
 
 
-def _decided(priced: Orders, short: DataFrame) -> tuple[Orders, int]:
-    """Every order's final outcome, the items sold with their `line_no` from 1, and their number."""
+def _decided(headers: DataFrame, short: DataFrame) -> DataFrame:
+    """Every order with its final outcome."""
     outcome = (
         F.when(F.col("outcome") != "priced", F.col("outcome"))
         .when(F.col("is_short"), "insufficient_stock")
         .otherwise("inserted")
     )
-    decided = materialize(
-        priced.headers.join(short.withColumn("is_short", F.lit(True)), "seq", "left")
+    return materialize(
+        headers.join(short.withColumn("is_short", F.lit(True)), "seq", "left")
         .withColumn("outcome", outcome)
         .withColumns(only_if("inserted", "transaction_id"))
     )
-    owners = decided.where(F.col("outcome") == "inserted").select(
+
+
+def _sold(priced: Orders, short: DataFrame) -> tuple[DataFrame, int]:
+    """The items that are sold, with their `line_no` from 1, and how many they are."""
+    accepted = priced.headers.where(F.col("outcome") == "priced").join(short, "seq", "left_anti")
+    owners = accepted.select(
         "seq", "transaction_id", "sale_date", F.lower("customer_email").alias("email_key")
     )
     items = attach(priced.items, owners, "seq", how="inner")
     sold = number_rows(items, ["seq", "item_no"], "line_no")
-    return Orders(decided, sold), sold.count()
+    return sold, sold.count()
 
 
-def book(priced: Orders, settlement: stock.Settlement, held: DataFrame, shop: Shop) -> Booking:
+def book(
+    priced: Orders,
+    settlement: stock.Settlement,
+    held: DataFrame,
+    shop: Shop,
+    prices: DataFrame | None = None,
+) -> Booking:
     """Record the priced orders that are not short, and take their items from the `held` stock.
 
-    A SKU's stock rows are revalued at the price of the last item taken from them.
+    A SKU's stock rows are revalued at the price of the last item taken from them. If no price
+    changed meanwhile, pass the products as `prices`, and that item need not be found.
     """
-    ((decided, sold), n_lines), movements, ceiling = concurrently(
+    decided, (sold, n_lines), movements, ceiling = concurrently(
         held.sparkSession,
-        lambda: _decided(priced, settlement.short),
+        lambda: _decided(priced.headers, settlement.short),
+        lambda: _sold(priced, settlement.short),
         settlement.take_stock,
         shop.line_id_ceiling,
     )
@@ -186,7 +199,7 @@ def book(priced: Orders, settlement: stock.Settlement, held: DataFrame, shop: Sh
     sold = sold.withColumns({"line_id": F.col("line_no") + ceiling, "product_sku": F.col("sku")})
     steps = decided.join(stock.units_taken(movements, "seq"), "seq", "left")
     moved = movements.join(sold.select("seq", "item_no", "line_id", "price"), ["seq", "item_no"])
-    last_prices = (
+    last_prices = prices or (
         moved.where(F.col("stock_id").isNotNull())
         .groupBy(F.col("sku").alias("product_sku"))
         .agg(F.max_by("price", "seq").alias("unit_price"))
@@ -216,7 +229,8 @@ def record(orders: Orders, shop: Shop, settle: Settle = stock.settle_in_order) -
     headers, items = price_from_tables(orders, shop)
     headers, held = materialize(headers), shop.near(STOCK, skus_of(items))
     demands = attach(items, headers.where(F.col("outcome") == "priced"), "seq", how="left_semi")
-    return book(Orders(headers, items), settle(demands, held), held, shop)
+    products = shop.near(PRODUCTS, skus_of(items))
+    return book(Orders(headers, items), settle(demands, held), held, shop, products)
 
 
 def receipts(steps: DataFrame, *keys: str) -> DataFrame:

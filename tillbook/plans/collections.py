@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import documents, histories
 from tillbook.operators.documents import HISTORIES, Collection
 from tillbook.plans.keyed import ACCOUNTS, CATALOGUE_TABLES, PURCHASES, KeyedShop
-from tillbook.session import materialize, materialize_table
+from tillbook.session import materialize, materialize_table, task_rows
 from tillbook.sources.json_lines import parse_lines, unreadable_lines
 from tillbook.sources.store import Draft
 
@@ -48,12 +48,11 @@ def stage_insert(
     return judged
 
 
-def _rebuilt(draft: Draft, buyers: DataFrame, strict: bool) -> DataFrame:
-    """The buyers' histories, from only the buckets of their emails and of their products."""
+def _buyers_rows(draft: Draft, buyers: DataFrame) -> tuple[DataFrame, DataFrame, KeyedShop]:
+    """The buyers' accounts and purchases, from only their buckets, and a shop to describe them."""
     shop = KeyedShop(draft, ACCOUNTS, PURCHASES, *CATALOGUE_TABLES)
     emails = buyers.select(F.lower("customer_email").alias("email_key"))
-    accounts, bought = (shop.rows_with(table.name, emails) for table in (ACCOUNTS, PURCHASES))
-    return histories.from_purchases(accounts, bought, shop, strict)
+    return shop.rows_with(ACCOUNTS.name, emails), shop.rows_with(PURCHASES.name, emails), shop
 
 
 def stage_history_sync(draft: Draft, buyers: DataFrame | None = None) -> Draft:
@@ -64,14 +63,24 @@ def stage_history_sync(draft: Draft, buyers: DataFrame | None = None) -> Draft:
     if buyers is None:
         rebuilt = histories.from_tables(draft.base.shop)
     else:
-        rebuilt = _rebuilt(draft, buyers, strict=True)
+        rebuilt = histories.from_purchases(*_buyers_rows(draft, buyers), strict=True)
     return draft.upsert(HISTORIES.table, rebuilt, HISTORIES.key)
 
 
 def stage_fitting_histories(draft: Draft, buyers: DataFrame) -> DataFrame | None:
-    """Rebuild those histories of `buyers` that fit a row. Returns the `email_key` of any others."""
-    fits = F.col(HISTORIES.items).isNotNull()
-    rebuilt = materialize_table(_rebuilt(draft, buyers, strict=False).withColumn("fits", fits))
+    """Rebuild those histories of `buyers` that fit a row. Returns the `email_key` of any others.
+
+    Only a history that is packed in several parts can be too large. Without a buyer who comes near
+    that, the histories are not staged to be measured.
+    """
+    accounts, bought, shop = _buyers_rows(draft, buyers)
+    sizes = bought.groupBy("email_key").count()
+    are_short = sizes.where(F.col("count") > task_rows(draft.base.spark) // 4).isEmpty()
+    rebuilt = histories.from_purchases(accounts, bought, shop, strict=are_short)
+    if are_short:
+        draft.upsert(HISTORIES.table, rebuilt, HISTORIES.key)
+        return None
+    rebuilt = materialize_table(rebuilt.withColumn("fits", F.col(HISTORIES.items).isNotNull()))
     draft.upsert(HISTORIES.table, rebuilt.where("fits").drop("fits"), HISTORIES.key)
     oversized = rebuilt.where(~F.col("fits")).select(F.lower(HISTORIES.key).alias("email_key"))
     return oversized if oversized.count() else None

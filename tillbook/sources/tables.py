@@ -25,8 +25,7 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins against it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def empty_shop(spark: SparkSession) -> Shop:
