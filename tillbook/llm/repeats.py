@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.staging import join_findings, stage, stage_numbered
-from tillbook.operators.joins import attach
 from tillbook.session import shuffle_partitions
 
 # So many distinct suffixes are compared in one task's memory at most; larger groups are split.
@@ -54,16 +53,6 @@ def fair_capacity(members: DataFrame, capacity: int) -> int:
     return min(capacity, max(share // 2, _SMALL_GROUP))
 
 
-def repeated_singly(windows: DataFrame) -> DataFrame:
-    """Settle a group that is too crowded for one task, by counting each of its windows alone.
-
-    From (`owner`, `at`, `window`, `copies`) to each owner's `first` and `last` repeated window.
-    """
-    totals = windows.groupBy("window").agg(F.sum("copies").alias("total"))
-    repeated = attach(windows, totals.where(F.col("total") > 1), "window", how="left_semi")
-    return repeated.groupBy("owner").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-
-
 def with_runs(spans: DataFrame, key: str = "row") -> DataFrame:
     """Add `run_start` and `run_end`: the union of touching spans [`start`, `end`) of a key.
 

@@ -7,7 +7,8 @@
 3. Neighbours in the suffix array compare their prefixes. Equal phrases of a window's length or
    more are a repeat. Neighbours that share less, but enough to lie in a repeated window, are close.
 4. A repeat can begin and end inside a phrase. Close suffixes whose windows are not removed already
-   compare those windows byte by byte, which makes the result exact.
+   compare those windows byte by byte, which makes the result exact. Where they are too many for one
+   task, they are sorted across tasks and compared with their neighbours.
 """
 
 from collections import Counter
@@ -24,14 +25,14 @@ from tillbook.llm.difference_cover import suffix_ranks
 from tillbook.llm.repeats import (
     GROUP_CAPACITY,
     anchors,
+    fair_capacity,
     listed_by_row,
     numbered_texts,
     outside,
-    repeated_singly,
     texts_with_spans,
     with_runs,
 )
-from tillbook.llm.staging import join_findings, stage, stage_numbered
+from tillbook.llm.staging import join_findings, running_totals, stage, stage_numbered
 from tillbook.llm.tasks import flat_map, map_groups
 from tillbook.operators.joins import attach
 
@@ -113,18 +114,18 @@ class _Cutter:
         highs = np.minimum(highs, bounds[-1]) if closes_text else highs
         yield string, copies, places, starts, bounds[whole], short, long, lows, highs
 
-    def pieces(self, row: int, text: bytes, wanted, is_common):
+    def pieces(self, row: int, text: bytes, wanted):
         """The bytes under all windows of each wanted anchor, with a digest in place of the core."""
         positions, firsts, lasts = self._anchors(text)
         ranges = dict(zip(positions.tolist(), zip(firsts.tolist(), lasts.tolist())))
-        for anchor, common in zip(wanted.tolist(), is_common.tolist()):
+        for anchor in wanted.tolist():
             first, last = ranges.get(anchor, (0, -1))
             last = min(last, len(text) - self.window)
             if first <= last:
                 core = xxhash.xxh3_128_digest(text[anchor : anchor + self.core])
                 piece = text[first:anchor] + core + text[anchor + self.core : last + self.window]
                 digest = xxhash.xxh3_128_digest(piece)
-                yield row, first, digest, core, piece, anchor - first, last - first + 1, common
+                yield row, first, digest, core, piece, anchor - first, last - first + 1
 
 
 def _shared_stretches(texts: DataFrame, cutter: _Cutter) -> DataFrame:
@@ -172,7 +173,7 @@ def _close_suffixes(strings: DataFrame, cutter: _Cutter) -> DataFrame:
     return compared.where("is_close").drop("is_close")
 
 
-def _unsettled(close: DataFrame, capacity: int) -> DataFrame:
+def _unsettled(close: DataFrame) -> DataFrame:
     """The close suffixes whose windows whole repeats do not cover, and all their partners."""
     is_settled = (F.col("run_start") <= F.col("low")) & (F.col("run_end") >= F.col("high"))
     settled = F.sum(F.when(is_settled, F.col("copies"))).alias("settled")
@@ -180,9 +181,9 @@ def _unsettled(close: DataFrame, capacity: int) -> DataFrame:
         close.groupBy("short")
         .agg(F.sum("copies").alias("members"), settled)
         .where(F.col("members") > F.greatest("settled", F.lit(1)))
-        .select("short", (F.col("members") > capacity).alias("is_common"))
+        .select("short")
     )
-    return attach(close, groups, "short", how="inner").select("string", "start", "is_common")
+    return attach(close, groups, "short", how="inner").select("string", "start")
 
 
 def _in_texts(findings: DataFrame, places: DataFrame) -> DataFrame:
@@ -213,10 +214,32 @@ def _repeated_windows(pieces: list[tuple]):
     return [(digest, first, last) for digest, (first, last) in found.items()]
 
 
+def _sorted_windows(pieces: DataFrame) -> DataFrame:
+    """What `_repeated_windows` finds, by a range sort of all windows and a look at each neighbour.
+
+    The sorted windows are read in blocks that overlap by one, so every two neighbours meet.
+    """
+    at = F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
+    window = F.col("piece").substr(F.col("at") + 1, F.length("piece") - F.col("windows") + 1)
+    windows = stage(pieces).withColumn("at", at).withColumns({"window": window, "n": F.lit(1)})
+    order, rank = ["window", "digest", "at"], F.col("n_before")
+    ranked = running_totals(windows, order, ["n"], [*order, "count"])
+    blocks = F.sequence(*[F.floor((rank + step) / _NEIGHBOURS_AT_ONCE) for step in (0, 1)])
+    along = Window.partitionBy("block").orderBy(rank)
+    neighbours = F.lag("window").over(along), F.lead("window").over(along)
+    return (
+        ranked.withColumn("block", F.explode(blocks))
+        .withColumn("is_repeated", (F.col("count") > 1) | F.col("window").isin(*neighbours))
+        .where("is_repeated")
+        .groupBy("digest")
+        .agg(F.min("at"), F.max("at"))
+    )
+
+
 def _compare_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """For each piece's `digest`, the `first` and `last` of its windows that are repeated."""
-    common = pieces.where("is_common").groupBy("core").agg(F.count_distinct("digest").alias("n"))
-    crowded = stage(common.where(F.col("n") > capacity).select("core"))
+    sizes = pieces.groupBy("core").agg(F.count_distinct("digest").alias("n"))
+    crowded = stage(sizes.where(F.col("n") > fair_capacity(pieces, capacity)).select("core"))
 
     def distinct(how: str) -> DataFrame:
         chosen = pieces.join(crowded, "core", how)
@@ -224,19 +247,13 @@ def _compare_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     schema = "digest binary, first int, last int"
     hits = map_groups(distinct("left_anti"), _repeated_windows, schema)
-    if crowded.isEmpty():
-        return hits
-    at = F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
-    window = F.col("piece").substr(F.col("at") + 1, F.length("piece") - F.col("windows") + 1)
-    singles = distinct("left_semi").withColumn("at", at).select("digest", "at", window, "count")
-    return hits.union(repeated_singly(singles.toDF("owner", "at", "window", "copies")))
+    return hits if crowded.isEmpty() else hits.union(_sorted_windows(distinct("left_semi")))
 
 
 def _edge_spans(texts: DataFrame, edges: DataFrame, cutter: _Cutter, capacity: int) -> DataFrame:
     """The repeated windows of the anchors that whole phrases have not settled."""
-    start, wanted = F.col("start"), stage(listed_by_row(edges, "start", "is_common"))
-    schema = """row long, start int, digest binary, core binary, piece binary, lead int,
-        windows int, is_common boolean"""
+    start, wanted = F.col("start"), stage(listed_by_row(edges, "start"))
+    schema = "row long, start int, digest binary, core binary, piece binary, lead int, windows int"
     marked = join_findings(texts.drop("doc_id"), wanted, "row")
     pieces = stage(flat_map(marked, cutter.pieces, schema))
     return attach(pieces, _compare_pieces(pieces, capacity), "digest", how="inner").select(
@@ -269,7 +286,8 @@ def remove_repeated_bytes(
 
     All occurrences go, the first too, and they may overlap or lie in one document, but no window
     crosses documents. Null, empty and other texts shorter than a window lose nothing. Repeated
-    rows are copies of one another. `capacity` bounds memory and never changes the result.
+    rows are copies of one another. `capacity` bounds memory and never changes the result. Texts of
+    any length are searched whole, and an empty table gives no rows.
     """
     if window_bytes < 2 * _GRAM_BYTES:
         raise ValueError(f"a window needs at least {2 * _GRAM_BYTES} bytes")
@@ -281,7 +299,7 @@ def remove_repeated_bytes(
     start = F.col("start")
     runs = close.where(start == F.col("run_start")).withColumn("length", F.col("run_end") - start)
     whole = _in_texts(runs.select("string", "start", "length"), places)
-    edges = _edge_spans(texts, _in_texts(_unsettled(close, capacity), places), cutter, capacity)
+    edges = _edge_spans(texts, _in_texts(_unsettled(close), places), cutter, capacity)
     spans = edges.union(whole.select("row", start, start + F.col("length")))
     return texts_with_spans(texts, spans).select(
         "doc_id",
