@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import ascii_lower, text_digest, text_or_empty, whole_row
-from tillbook.llm.staging import stage
+from tillbook.llm.staging import join_findings, stage
 from tillbook.operators.joins import attach
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -134,7 +134,7 @@ def _judged(
     )
     odds = scores.select("key", "score", _block_probability(scores).alias("block_probability"))
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return rows.join(odds, "key").withColumn("verdict", F.coalesce("ruled", by_model))
+    return join_findings(rows, odds, "key").withColumn("verdict", F.coalesce("ruled", by_model))
 
 
 def judge_urls(
@@ -148,7 +148,8 @@ def judge_urls(
     Without a fitting rule, a URL is blocked if its `block_probability` is above `threshold`. That
     is null, and such URLs are allowed, unless the rules supply examples of both verdicts. A null
     URL counts as empty, and without `://` host and path are empty. A URL teaches once however
-    many rows hold it, and each of these rows gets the same verdict.
+    many rows hold it, and each of these rows gets the same verdict. URLs of any length are scored
+    whole, and an empty table gives no rows.
     """
     return _judged(pages, F.col("page_id"), rules, threshold, context_chars).select(
         F.col("page").alias("page_id"),
