@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from tests.support import dicts, fill, frame, request_log, table, tuples
 from tillbook.operators import histories, reports
 from tillbook.operators.documents import HISTORIES
-from tillbook.plans import collections, history_requests, history_sync, selling, stored_reports
+from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER
+from tillbook.plans import (
+    collections,
+    history_requests,
+    history_sync,
+    keyed,
+    loading,
+    selling,
+    stored_reports,
+)
 from tillbook.plans.changes import ENTITIES, stage_change_log
 from tillbook.plans.keyed import ACCOUNTS, CATALOGUE_TABLES, PURCHASES, KeyedShop
 from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, SUPPLIERS
@@ -36,6 +45,17 @@ def email(n: int) -> str:
     return f"C{n}@x.test"
 
 
+def supplier_email(n: int) -> str:
+    return f"{noise(n)}@x.test"
+
+
+def ledger_of(store: Store, sale: str, buyer: str, sku: str, supplier: str):
+    """A typed ledger of one row: two units for 8."""
+    who = ("Name", buyer, "Calle 1 Lima", "0300")
+    row = (1, sale, "2025-01-01", *who, "Light", sku, "Lamp", "4", "2", "8", "Maker", supplier)
+    return loading.typed_table(table(store.spark, "ledger_rows", [row]))
+
+
 def order(seq: int, buyer: int, sku: str):
     return "sale", "create", {"seq": seq, "customer_email": email(buyer), "products": [(sku, 2)]}
 
@@ -53,7 +73,7 @@ def busy(spark, tmp_path_factory) -> Store:
     store = fill(
         Store(session, str(tmp_path_factory.mktemp("busy"))),
         shop_category=[(1, "Light")],
-        shop_supplier=[(n, noise(n), f"s{n}@x.test") for n in all_of],
+        shop_supplier=[(n, noise(n), supplier_email(n)) for n in all_of],
         shop_product=[(noise(n), f"Lamp {n}", 1, Decimal(n)) for n in all_of],
         shop_product_supplier=[(n, noise(n), n, 100, None) for n in all_of],
         shop_customer=[(n, noise(n), email(n)) for n in all_of] + [(SIZE, "Twin", "c7@X.test")],
@@ -64,7 +84,7 @@ def busy(spark, tmp_path_factory) -> Store:
         ],
     )
     run(store, collections.stage_history_sync)
-    run(store, KeyedShop, CUSTOMERS, LINES, *CATALOGUE_TABLES)
+    run(store, keyed.lay_out, *CATALOGUE_TABLES, *loading.LAYOUT, *selling.REPLAY_LAYOUT)
     run(store, selling.stage_sales, request_log(session, [order(1, 1, noise(1))]))
     history_sync.refresh_owed_histories(store)
     return store
@@ -103,6 +123,23 @@ def assert_derived_tables_are_current(store: Store) -> None:
         assert tuples(draft.base.read(derived.name)) == tuples(derived.build(draft.base.shop))
 
 
+def assert_indexes_are_current(store: Store) -> None:
+    assert_derived_tables_are_current(store)
+    draft = store.begin()
+    for index in (keyed.SUPPLIER_IDS, keyed.SALE_COUNTS, keyed.LINE_COUNTS):
+        entries = draft.base.read(index.name)
+        if "count" in entries.columns:
+            entries = entries.groupBy(index.key).sum("count")
+        assert index.is_current(draft) and tuples(entries) == tuples(index.build(draft.base.shop))
+
+
+def outcomes_of(store: Store, entity, *requests: tuple[str, dict]) -> list[str]:
+    log = request_log(store.spark, [(entity.name, *request) for request in requests])
+    (steps,) = stage_change_log(draft := store.begin(), log, [entity])
+    draft.publish()
+    return [outcome for _, outcome in tuples(steps, "seq", "outcome")]
+
+
 def test_a_sale_reads_no_line_and_its_refresh_only_the_buyers_bucket(busy):
     log = request_log(busy.spark, [order(2, 7, noise(7))])
     with reading_one_bucket_of(busy, ACCOUNTS.name, SALES, PRODUCTS, STOCK):
@@ -123,6 +160,63 @@ def test_a_demand_reads_and_rewrites_one_bucket_of_stock(busy):
     assert after.shop.stock.count() == SIZE
 
 
+def test_a_ledger_row_reads_one_bucket_of_each_table(busy):
+    before = busy.snapshot().shop
+    ledger = ledger_of(busy, noise(100), email(100), noise(100), supplier_email(101))
+    indexes = (ACCOUNTS.name, keyed.SUPPLIER_IDS.name)
+    with reading_one_bucket_of(busy, *indexes, CUSTOMERS, PRODUCTS, STOCK, SALES, LINES):
+        published = run(busy, loading.stage_merge, ledger)
+    after = published.shop
+    assert tuples(after.sale.exceptAll(before.sale)) == [(noise(100), date(2024, 1, 1), 100, 10)]
+    revalued = [(100, noise(100), 100, 100, 10_000), (SIZE, noise(100), 101, 2, 200)]
+    assert tuples(after.stock.exceptAll(before.stock)) == revalued
+    assert tuples(after.line.exceptAll(before.line), "line_id") == [(before.id_ceiling(LINES) + 1,)]
+
+
+def test_a_load_of_new_keys_keeps_the_indexes_and_ceilings(busy):
+    ledger = ledger_of(busy, "first", "Fresh@x.test", "novelty", "maker@x.test")
+    shop = run(busy, loading.stage_merge, ledger).shop
+    assert_indexes_are_current(busy)
+    scanned = [shop.id_ceiling(name) for name in keyed.ID_CEILINGS]
+    with reading_one_bucket_of(busy):
+        assert list(map(KeyedShop(busy.begin()).id_ceiling, keyed.ID_CEILINGS)) == scanned
+
+
+def test_a_loaded_sale_brings_the_lines_that_waited_for_it_to_its_buyer(store):
+    waiting = (5, "late", "K1", 1, Decimal(3))
+    fill(store, shop_sale_product=[waiting], shop_sale=[("stray", None, 7)])
+    run(store, keyed.lay_out, PURCHASES, *loading.LAYOUT)
+    after = run(store, loading.stage_merge, ledger_of(store, "late", "A@x.test", "K1", "s@x.test"))
+    assert tuples(after.shop.sale, "customer", "total") == [(7, None), (8, 11)]
+    bought = tuples(after.read(PURCHASES.name), "line_id", "email_key")
+    assert bought == [(5, "a@x.test"), (6, "a@x.test")]
+
+
+def test_a_customer_log_reads_no_sale_and_never_reuses_an_id(busy):
+    with reading_one_bucket_of(busy, ACCOUNTS.name, CUSTOMERS):
+        refused = outcomes_of(busy, CUSTOMER, ("delete", {"seq": 101, "path_key": "FRESH@x.test"}))
+    assert refused == ["referenced"]
+    highest = busy.snapshot().shop.id_ceiling(CUSTOMERS)
+    body = {"customer_email": "brief@x.test", "customer_name": "B"}
+    visit = ("create", body | {"seq": 102}), ("delete", {"seq": 103, "path_key": "brief@x.test"})
+    assert outcomes_of(busy, CUSTOMER, *visit) == ["inserted", "deleted"]
+    assert KeyedShop(busy.begin()).id_ceiling(CUSTOMERS) == highest + 1
+
+
+def test_a_product_log_reads_no_line(busy):
+    renamed = ("update", {"seq": 111, "path_key": noise(3), "product_name": "Torch"})
+    deleted = ("delete", {"seq": 112, "path_key": noise(3)})
+    with reading_one_bucket_of(busy, PRODUCTS, STOCK, keyed.LINE_COUNTS.name):
+        assert outcomes_of(busy, PRODUCT, renamed, deleted) == ["updated", "referenced"]
+
+
+def test_a_supplier_log_reads_no_stock_and_moves_the_entry_of_an_email(busy):
+    moved = {"seq": 121, "path_key": supplier_email(5), "supplier_email": "moved@x.test"}
+    with reading_one_bucket_of(busy, SUPPLIERS):
+        assert outcomes_of(busy, SUPPLIER, ("update", moved)) == ["updated"]
+    assert_indexes_are_current(busy)
+
+
 def test_an_arriving_sale_fetches_only_its_own_lines_and_counts_once(busy):
     arrived = table(busy.spark, SALES, [(noise(0), None, 0, None)] * 2)
     with reading_one_bucket_of(busy, SALES, LINES, CUSTOMERS):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.change_log import ChangeLog, apply_patches, outcome_is, with_created_row
 from tillbook.operators.entities import SUPPLIER, Applied, Entity
 from tillbook.operators.joins import attach
+from tillbook.operators.ordering import highest_id
 from tillbook.operators.validation import is_valid
 from tillbook.session import materialize
 from tillbook.shop import Shop
@@ -23,7 +24,9 @@ def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
         .otherwise(entity.clash)
     )
     judged = materialize(attach(keyed, winners, "key").withColumn("outcome", outcome))
-    steps = with_created_row(entity, judged, [shop[entity.table].select(entity.id_column)])
+    steps = with_created_row(
+        entity, judged, lambda table: highest_id(shop[table].select(entity.id_column))
+    )
     return Applied(steps, steps.where(outcome_is("inserted")).select("created.*"))
 
 

@@ -6,6 +6,9 @@ from two running values: the number of deletes before it, and whether the last c
 before it was a create. The row it sees is the head, overlaid with the latest write to each field.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ def stored_holders(entity: Entity, shop: Shop, events: DataFrame) -> DataFrame:
     without being stored. It then has a row with no position.
     """
     keys = events.groupBy("key").agg(F.bool_or(is_verb("delete")).alias("is_deleted"))
-    rows = attach(entity.keyed_rows(shop), keys, "key", how="inner")
+    rows = attach(entity.keyed_rows(shop, keys.select("key")), keys, "key", how="inner")
     rows = rows.withColumn("stored", F.struct(*entity.columns))
     if entity.has_generated_ids:
         usage = entity.usage(shop, rows.where("is_deleted").select(entity.id_column))
@@ -76,12 +79,14 @@ def with_stored_head(events: DataFrame, holders: DataFrame) -> DataFrame:
     return attach(events.withColumn("seat", seat), heads, "seat").drop("seat")
 
 
-def with_created_row(entity: Entity, steps: DataFrame, used_ids: list[DataFrame]) -> DataFrame:
-    """Add the struct `created` to inserts. Generated ids follow `used_ids`, in `seq` order."""
+def with_created_row(
+    entity: Entity, steps: DataFrame, id_ceiling: Callable[[str], int | None]
+) -> DataFrame:
+    """Add the struct `created` to inserts. New ids follow the table's ceiling, in `seq` order."""
     values = entity.new_values()
     if entity.has_generated_ids:
         inserts = steps.where(outcome_is("inserted")).select("seq")
-        ids = assign_ids(inserts, ["seq"], "new_id", *used_ids)
+        ids = assign_ids(inserts, ["seq"], "new_id", partial(id_ceiling, entity.table))
         steps = steps.join(ids, "seq", "left")
         values[entity.id_column] = F.col("new_id")
     created = F.when(outcome_is("inserted"), entity.row(values))
@@ -190,7 +195,7 @@ class ChangeLog:
 
     def steps(self, judged: DataFrame) -> DataFrame:
         """Judged events with the row `before` and `after` each."""
-        created = with_created_row(self._entity, judged, self._entity.id_columns(self._shop))
+        created = with_created_row(self._entity, judged, self._shop.id_ceiling)
         return materialize(with_row_images(self._entity, created, self._groups))
 
     def effect(self, steps: DataFrame) -> Applied:

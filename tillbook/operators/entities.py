@@ -11,15 +11,7 @@ from tillbook.operators import validation
 from tillbook.operators.joins import attach, union_all
 from tillbook.operators.validation import is_valid, is_verb
 from tillbook.schemas import columns_of, primary_key
-from tillbook.shop import Shop
-
-# Ids from here on are placeholders for "unknown" that counting will never reach.
-_PLACEHOLDER_IDS = 2**63 - 2**40
-
-
-def pointed_at(children: DataFrame, column: str) -> DataFrame:
-    """The ids in a foreign key column that a newly generated id could run into."""
-    return children.select(column).where(F.col(column) < _PLACEHOLDER_IDS)
+from tillbook.shop import LINES, SALES, STOCK, Shop
 
 
 class Applied(NamedTuple):
@@ -47,6 +39,8 @@ class Entity(ABC):
     patch_fields: dict[str, str]
     # The outcome of creating a key that is taken.
     clash = "exists"
+    # The table and the column of the references that bar a deletion, under the name of their count.
+    guards: dict[str, tuple[str, str]] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -68,26 +62,28 @@ class Entity(ABC):
         """The form in which natural keys are compared."""
         return text
 
-    def guards(self, shop: Shop) -> dict[str, DataFrame]:
-        """The foreign key columns that bar a deletion, each under the name of its count."""
-        return {}
+    def ids_of(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        """The primary keys of the stored rows with these distinct values of `key`, or more."""
+        return keys.toDF(self.id_column)
 
     def usage(self, shop: Shop, ids: DataFrame) -> DataFrame:
         """Those of these primary keys that are in use, each with the struct of counts `usage`."""
-        guards, key = self.guards(shop), self.id_column
+        guards, key = self.guards, self.id_column
         if not guards:
             return ids.toDF(key).withColumn("usage", F.struct(F.lit(0).alias("rows"))).limit(0)
         pointers = union_all(
-            column.toDF(key).withColumn("guard", F.lit(name)) for name, column in guards.items()
+            shop.counts_near(table, ids.toDF(column))
+            .toDF(key, "count")
+            .withColumn("guard", F.lit(name))
+            for name, (table, column) in guards.items()
         )
-        counts = [F.count_if(F.col("guard") == name).alias(name) for name in guards]
+        counts = [
+            F.sum(F.when(F.col("guard") == name, F.col("count")).otherwise(0)).alias(name)
+            for name in guards
+        ]
         wanted = attach(pointers, ids.toDF(key), key, how="left_semi")
         return wanted.groupBy(key).agg(F.struct(*counts).alias("usage"))
 
-    def id_columns(self, shop: Shop) -> list[DataFrame]:
-        """Every column that holds this table's ids. A new id must not adopt dangling rows."""
-        return [shop[self.table].select(self.id_column)]
-
     def new_values(self) -> dict[str, Column]:
         """The table columns of the row that a create inserts, but for a generated id."""
         fields = {self.create_key: self.key_column} | self.patch_fields
@@ -99,8 +95,14 @@ class Entity(ABC):
         key = F.when(is_valid(), self.match_key(addressed))
         return self.validate(requests, shop).withColumn("key", key)
 
-    def keyed_rows(self, shop: Shop) -> DataFrame:
-        return shop[self.table].withColumn("key", self.match_key(F.col(self.key_column)))
+    def keyed_rows(self, shop: Shop, keys: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their `key`. Given distinct `keys`, others may be left out."""
+        rows = shop[self.table] if keys is None else shop.near(self.table, self.ids_of(shop, keys))
+        return rows.withColumn("key", self.match_key(F.col(self.key_column)))
+
+    def _ids_among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        keyed = rows.select(self.id_column, self.match_key(F.col(self.key_column)).alias("key"))
+        return attach(keyed, keys, "key", how="left_semi").drop("key")
 
     def update_outcome(self) -> Column:
         """For an update that found its row: 'unchanged' if it supplies nothing, else 'updated'."""
@@ -131,6 +133,7 @@ class Customers(Entity):
         "city": "city",
     }
     clash = "duplicate"
+    guards = {"sale_count": (SALES, "customer")}
 
     def validate(self, requests: DataFrame, shop: Shop) -> DataFrame:
         return validation.validate_customers(requests.drop("customer_id"), shop.city)
@@ -138,11 +141,8 @@ class Customers(Entity):
     def match_key(self, text: Column) -> Column:
         return F.lower(text)
 
-    def guards(self, shop: Shop) -> dict[str, DataFrame]:
-        return {"sale_count": shop.sale.select("customer")}
-
-    def id_columns(self, shop: Shop) -> list[DataFrame]:
-        return [*super().id_columns(shop), pointed_at(shop.sale, "customer")]
+    def ids_of(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        return self._ids_among(shop.customers_near(keys.toDF("email_key")), keys)
 
     def new_values(self) -> dict[str, Column]:
         return super().new_values() | {
@@ -163,16 +163,11 @@ class Products(Entity):
         "category_id": "product_category",
         "unit_price": "unit_price",
     }
+    guards = {"line_count": (LINES, "product_sku"), "stock_rows": (STOCK, "product_sku")}
 
     def validate(self, requests: DataFrame, shop: Shop) -> DataFrame:
         return validation.validate_products(requests, shop.category)
 
-    def guards(self, shop: Shop) -> dict[str, DataFrame]:
-        return {
-            "line_count": shop.line.select("product_sku"),
-            "stock_rows": shop.stock.select("product_sku"),
-        }
-
 
 class Suppliers(Entity):
     name = "supplier"
@@ -184,8 +179,8 @@ class Suppliers(Entity):
     def validate(self, requests: DataFrame, shop: Shop) -> DataFrame:
         return validation.validate_suppliers(requests)
 
-    def id_columns(self, shop: Shop) -> list[DataFrame]:
-        return [*super().id_columns(shop), pointed_at(shop.stock, "supplier_id")]
+    def ids_of(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        return self._ids_among(shop.suppliers_near(keys.toDF("supplier_email")), keys)
 
 
 CUSTOMER, PRODUCT, SUPPLIER = Customers(), Products(), Suppliers()

@@ -12,26 +12,34 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import sum_money
 from tillbook.functions.text import city_of
 from tillbook.operators.derived import revalue_stock
-from tillbook.operators.entities import pointed_at
-from tillbook.operators.joins import attach, first_by, lookup, union_all
-from tillbook.operators.ordering import assign_ids, highest_id, number_rows
+from tillbook.operators.joins import first_by, lookup, union_all
+from tillbook.operators.ordering import assign_ids, number_rows
 from tillbook.schemas import columns_of
 from tillbook.session import concurrently, materialize
-from tillbook.shop import Shop
+from tillbook.shop import (
+    CATEGORIES,
+    CITIES,
+    CUSTOMERS,
+    LINES,
+    PRODUCTS,
+    SALES,
+    STOCK,
+    SUPPLIERS,
+    Shop,
+)
 
 _LARGEST_ID = 2**63 - 1
 
 
 def get_or_create(
-    mentions: DataFrame, stored: DataFrame, key: str, id_column: str, referred: DataFrame
+    mentions: DataFrame, stored: DataFrame, key: str, id_column: str, highest: int | None
 ) -> DataFrame:
     """Resolve natural keys to ids: one row per key, its first mention, with the id and `is_new`.
 
     A stored key gets the lowest id that holds it. Unseen keys follow in order of first
-    appearance, after the highest id that is stored or `referred` to, so they adopt no stray row.
+    appearance, after the `highest` id in use, which is None only if nothing is stored.
     """
     unseen, parts = first_by(mentions, [key], "seq"), []
-    highest = highest_id(stored.select(id_column), referred)
     if highest is not None:
         known = stored.groupBy(key).agg(F.min(id_column).alias(id_column))
         matched, is_new = materialize(unseen.join(known, key, "left")), F.col(id_column).isNull()
@@ -42,28 +50,29 @@ def get_or_create(
 
 def resolve_categories(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select("seq", F.col("product_category").alias("category_name"))
-    referred = pointed_at(shop.product, "product_category")
-    return get_or_create(mentions, shop.category, "category_name", "category_id", referred)
+    highest = shop.id_ceiling(CATEGORIES)
+    return get_or_create(mentions, shop.category, "category_name", "category_id", highest)
 
 
 def resolve_cities(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select("seq", city_of(F.col("customer_address")).alias("city_name"))
-    referred = pointed_at(shop.customer, "city")
-    return get_or_create(mentions, shop.city, "city_name", "city_id", referred)
+    return get_or_create(mentions, shop.city, "city_name", "city_id", shop.id_ceiling(CITIES))
 
 
 def resolve_suppliers(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select("seq", "supplier_email", "supplier_name")
-    referred = pointed_at(shop.stock, "supplier_id")
-    return get_or_create(mentions, shop.supplier, "supplier_email", "supplier_id", referred)
+    stored = shop.suppliers_near(ledger.select("supplier_email"))
+    highest = shop.id_ceiling(SUPPLIERS)
+    return get_or_create(mentions, stored, "supplier_email", "supplier_id", highest)
 
 
 def resolve_customers(ledger: DataFrame, shop: Shop) -> DataFrame:
     mentions = ledger.select(
         "seq", "customer_email", "customer_name", "customer_phone", "customer_address"
     )
-    referred = pointed_at(shop.sale, "customer")
-    return get_or_create(mentions, shop.customer, "customer_email", "customer_id", referred)
+    stored = shop.customers_near(ledger.select(F.lower("customer_email").alias("email_key")))
+    highest = shop.id_ceiling(CUSTOMERS)
+    return get_or_create(mentions, stored, "customer_email", "customer_id", highest)
 
 
 def resolve_keys(ledger: DataFrame, shop: Shop) -> list[DataFrame]:
@@ -96,7 +105,8 @@ def first_products(ledger: DataFrame) -> DataFrame:
 
 
 def new_products(ledger: DataFrame, shop: Shop, categories: DataFrame) -> DataFrame:
-    unseen = first_products(ledger).join(shop.product, "product_sku", "left_anti")
+    stored = shop.near(PRODUCTS, ledger.select("product_sku"))
+    unseen = first_products(ledger).join(stored, "product_sku", "left_anti")
     ids = categories.select("category_name", F.col("category_id").alias("product_category"))
     return lookup(unseen, ids, "category_name").select(*columns_of("shop_product"))
 
@@ -112,9 +122,9 @@ def new_stock_rows(ledger: DataFrame, shop: Shop, suppliers: DataFrame) -> DataF
     supplier_ids = suppliers.select("supplier_email", "supplier_id")
     pair = ["product_sku", "supplier_id"]
     unseen = lookup(first_deliveries(ledger), supplier_ids, "supplier_email").join(
-        shop.stock.select(*pair).distinct(), pair, "left_anti"
+        shop.near(STOCK, ledger.select("product_sku")).select(*pair).distinct(), pair, "left_anti"
     )
-    numbered = assign_ids(unseen, ["seq"], "id", shop.stock.select("id"))
+    numbered = assign_ids(unseen, ["seq"], "id", partial(shop.id_ceiling, STOCK))
     return numbered.select(*columns_of("shop_product_supplier"))
 
 
@@ -130,8 +140,7 @@ def new_lines(ledger: DataFrame, shop: Shop) -> DataFrame:
         F.col("quantity").alias("amount"),
         F.col("total_line_value").alias("sub_total"),
     )
-    used_ids = shop.line.select("line_id")
-    stored = highest_id(used_ids)
+    stored = shop.id_ceiling(LINES)
     if stored is None:
         return lines
     low, high = ledger.agg(F.min("seq"), F.max("seq")).first()
@@ -139,8 +148,8 @@ def new_lines(ledger: DataFrame, shop: Shop) -> DataFrame:
         return lines
     if max(stored, 0) + 1 + high - low <= _LARGEST_ID:
         return lines.withColumn("line_id", F.col("line_id") - low + (stored + 1))
-    renumbered = assign_ids(lines.withColumnRenamed("line_id", "seq"), ["seq"], "line_id", used_ids)
-    return renumbered.select(*lines.columns)
+    in_order = lines.withColumnRenamed("line_id", "seq")
+    return assign_ids(in_order, ["seq"], "line_id", lambda: stored).select(*lines.columns)
 
 
 def ledger_sales(ledger: DataFrame, shop: Shop, customers: DataFrame) -> DataFrame:
@@ -152,15 +161,17 @@ def ledger_sales(ledger: DataFrame, shop: Shop, customers: DataFrame) -> DataFra
     amounts = ledger.select(
         "transaction_id", "seq", opening, F.col("total_line_value").alias("sub_total")
     )
-    stored_lines = shop.line.select(F.col("sale").alias("transaction_id"), "sub_total")
-    in_ledger = ledger.select("transaction_id").distinct()
-    earlier = attach(stored_lines, in_ledger, "transaction_id", how="left_semi")
+    ids = ledger.select("transaction_id")
+    lines = shop.rows_with(LINES, ids.toDF("sale"))
+    earlier = lines.select(F.col("sale").alias("transaction_id"), "sub_total")
     totalled = (
         amounts.unionByName(earlier, allowMissingColumns=True)
         .groupBy("transaction_id")
         .agg(F.min_by("opening", "seq").alias("opening"), sum_money("sub_total").alias("total"))
     )
-    stored = shop.sale.select("transaction_id", F.struct("datesale", "customer").alias("stored"))
+    stored = shop.near(SALES, ids).select(
+        "transaction_id", F.struct("datesale", "customer").alias("stored")
+    )
     sales = lookup(
         totalled.join(stored, "transaction_id", "left").select("*", "opening.*"),
         customers.select("customer_email", "customer_id"),
@@ -180,15 +191,15 @@ def normalize(ledger: DataFrame, shop: Shop) -> dict[str, DataFrame]:
     categories, cities, suppliers, customers = resolve_keys(ledger, shop)
     products = new_products(ledger, shop, categories)
     stock = new_stock_rows(ledger, shop, suppliers)
-    restocked = stock.select("product_sku").distinct()
-    siblings = attach(shop.stock, restocked, "product_sku", how="left_semi")
+    restocked = stock.select("product_sku")
+    siblings = shop.rows_with(STOCK, restocked)
     return {
         "shop_city": new_rows(cities, "shop_city"),
         "shop_category": new_rows(categories, "shop_category"),
         "shop_supplier": new_rows(suppliers, "shop_supplier"),
         "shop_product": products,
         "shop_product_supplier": revalue_stock(
-            stock.unionByName(siblings), shop.product.unionByName(products)
+            stock.unionByName(siblings), shop.near(PRODUCTS, restocked).unionByName(products)
         ),
         "shop_customer": new_customers(customers, cities),
         "shop_sale": ledger_sales(ledger, shop, customers),

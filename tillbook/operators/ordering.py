@@ -1,6 +1,6 @@
 """Ranks, dense ids and running values that never send a whole table or group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -60,11 +60,11 @@ def highest_id(*id_columns: DataFrame) -> int | None:
 
 
 def assign_ids(
-    rows: DataFrame, order: Sequence[Column | str], name: str, *used_ids: DataFrame
+    rows: DataFrame, order: Sequence[Column | str], name: str, ceiling: Callable[[], int | None]
 ) -> DataFrame:
-    """Give rows consecutive ids, from 1 or after the highest in the one-column `used_ids`."""
+    """Give rows consecutive ids, from 1 or after the id that `ceiling` finds meanwhile."""
     numbered, highest = concurrently(
-        rows.sparkSession, lambda: number_rows(rows, order, name), lambda: highest_id(*used_ids)
+        rows.sparkSession, lambda: number_rows(rows, order, name), ceiling
     )
     return numbered.withColumn(name, F.col(name) + (highest or 0))
 

@@ -124,7 +124,7 @@ def apply_supplier_log(requests: DataFrame, shop: Shop) -> Applied:
     )
     decided = keyed.join(findings, "seq", "left").withColumn("outcome", outcome)
     judged = materialize(with_stored_head(decided, holders))
-    identified = _with_supplier_id(with_created_row(SUPPLIER, judged, SUPPLIER.id_columns(shop)))
+    identified = _with_supplier_id(with_created_row(SUPPLIER, judged, shop.id_ceiling))
 
     stored = holders.select(F.col("stored.supplier_id").alias("stored_id"), "stored")
     histories = attach(identified.drop("stored"), stored, "supplier_id", "stored_id")

@@ -6,18 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import audit, bulk_changes, histories
-from tillbook.operators.change_log import apply_in_order
+from tillbook.operators import audit, bulk_changes
+from tillbook.operators.change_log import apply_in_order, outcome_is
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Applied, Entity
 from tillbook.operators.joins import union_all
 from tillbook.operators.request_bodies import decode_request_bodies, typed_requests
 from tillbook.operators.requests import CHANGE_VERBS, requests_for
 from tillbook.operators.supplier_log import apply_supplier_log
 from tillbook.operators.validation import is_valid
-from tillbook.plans.keyed import ACCOUNTS, PURCHASES, KeyedShop, stage_swap
+from tillbook.plans import keyed
+from tillbook.plans.keyed import ID_CEILINGS, INDEXES, PURCHASES, Derived, KeyedShop
 from tillbook.plans.outcomes import stage_outcomes, unhandled
 from tillbook.session import concurrently, materialize_table
-from tillbook.shop import Shop
+from tillbook.shop import CUSTOMERS, PRODUCTS, STOCK, SUPPLIERS, Shop
 from tillbook.sources.store import Draft
 
 AUDIT_LOG = "audit_log"
@@ -26,6 +27,17 @@ REFUSED_BODIES = "refused_request_bodies"
 
 ENTITIES = (CUSTOMER, PRODUCT, SUPPLIER)
 
+_LAYOUTS = {
+    CUSTOMER: (CUSTOMERS, keyed.ACCOUNTS, keyed.SALE_COUNTS, ID_CEILINGS[CUSTOMERS]),
+    PRODUCT: (PRODUCTS, STOCK, keyed.LINE_COUNTS),
+    SUPPLIER: (SUPPLIERS, keyed.SUPPLIER_IDS, ID_CEILINGS[SUPPLIERS]),
+}
+
+
+def layout_for(entities: Sequence[Entity]) -> list[str | Derived]:
+    """What `keyed.lay_out` needs for logs of these entities to read only their own buckets."""
+    return [part for entity in entities for part in _LAYOUTS[entity]]
+
 
 def _stage_record(draft: Draft, entity: Entity, steps: DataFrame) -> Draft:
     """Stage the requests' outcomes and, but for bulk inserts, their audit entries."""
@@ -34,21 +46,30 @@ def _stage_record(draft: Draft, entity: Entity, steps: DataFrame) -> Draft:
     return stage_outcomes(draft, entity.name, steps, F.col("key"))
 
 
-def _stage_customers(draft: Draft, applied: Applied) -> None:
-    """No purchase moves: emails never change, buyers stay, and new ids adopt no sale."""
-    with ACCOUNTS.kept(draft) as has_accounts, PURCHASES.kept(draft):
-        if has_accounts:
-            shop, emails = KeyedShop(draft), applied.steps.selectExpr("key AS email_key")
-            old_ids = applied.changed.select("customer_id").union(applied.removed)
-            new = histories.accounts(shop.replacing(shop_customer=applied.changed))
-            stage_swap(draft, shop, ACCOUNTS, emails, old_ids, new)
-        draft.upsert(CUSTOMER.table, applied.changed, CUSTOMER.id_column, applied.removed)
+def _stage_email_index(draft: Draft, entity: Entity, applied: Applied) -> None:
+    """Swap the changed rows' entries, under the emails that they had and those that they have."""
+    index, shop = INDEXES[entity.table], KeyedShop(draft)
+    new = index.build(shop.replacing(**{entity.table: applied.changed}))
+    emails = new.select(index.key).union(applied.steps.select("key").dropna())
+    old_ids = applied.changed.select(entity.id_column).union(applied.removed)
+    keyed.stage_swap(draft, shop, index, emails, old_ids, new)
+
+
+def _stage_email_holders(draft: Draft, entity: Entity, applied: Applied) -> None:
+    """No purchase moves: a customer's email never changes, buyers stay, new ids adopt no sale."""
+    name = entity.table
+    created = applied.steps.where(outcome_is("inserted")).select("after.*")
+    keyed.raise_id_ceilings(draft, {name: created})
+    with ID_CEILINGS[name].kept(draft), PURCHASES.kept(draft), INDEXES[name].kept(draft) as indexed:
+        if indexed:
+            _stage_email_index(draft, entity, applied)
+        draft.upsert(name, applied.changed, entity.id_column, applied.removed)
 
 
 def stage_applied(draft: Draft, entity: Entity, applied: Applied) -> Draft:
     """Stage what requests did in order: the table's changes, outcomes and audit entries."""
-    if entity is CUSTOMER:
-        _stage_customers(draft, applied)
+    if entity.has_generated_ids:
+        _stage_email_holders(draft, entity, applied)
     else:
         draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
     return _stage_record(draft, entity, applied.steps)
@@ -63,7 +84,7 @@ def _apply(entity: Entity, log: DataFrame, shop: Shop) -> Applied:
 
 def stage_change_log(draft: Draft, log: DataFrame, entities: Sequence[Entity]) -> list[DataFrame]:
     """Apply each entity's new creates, updates and deletes in order, and return their steps."""
-    log, shop = unhandled(log, draft.base), draft.base.shop
+    log, shop = unhandled(log, draft.base), KeyedShop(draft)
     results = concurrently(log.sparkSession, *[partial(_apply, e, log, shop) for e in entities])
     for entity, applied in zip(entities, results):
         stage_applied(draft, entity, applied)

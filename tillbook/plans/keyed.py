@@ -2,21 +2,34 @@
 
 Each shop table is kept in buckets by the key that jobs look it up by. Where a second key is needed,
 there is a derived table: an ordinary table that is published together with its sources. Jobs that
-change a source change the derived table alike. If one does not, such as a bulk load, the derived
+change a source change the derived table alike. If one does not, such as a full load, the derived
 table is simply out of date, and the next job that needs it builds it anew.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.operators import histories
 from tillbook.operators.joins import attach
+from tillbook.operators.ordering import highest_id
 from tillbook.schemas import SHOP_TABLES, primary_key
-from tillbook.shop import CATEGORIES, CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, SUPPLIERS, Shop
-from tillbook.sources.store import Draft
+from tillbook.session import concurrently
+from tillbook.shop import (
+    CATEGORIES,
+    CUSTOMERS,
+    LINES,
+    PRODUCTS,
+    REFERRERS,
+    SALES,
+    STOCK,
+    SUPPLIERS,
+    Shop,
+)
+from tillbook.sources.store import Draft, Snapshot
 
 KEYS = {name: primary_key(name) for name in SHOP_TABLES} | {STOCK: "product_sku", LINES: "sale"}
 
@@ -49,45 +62,124 @@ class DerivedTable(Derived):
     build: Callable[[Shop], DataFrame]
 
 
+def _supplier_emails(shop: Shop) -> DataFrame:
+    return shop.supplier.select("supplier_id", "supplier_email").dropna()
+
+
+def _counts(name: str, source: str, key: str) -> DerivedTable:
+    """How many rows hold each value of `key`. Every batch appends its own counts."""
+    return DerivedTable(
+        name, (source,), key, lambda shop: shop[source].dropna(subset=key).groupBy(key).count()
+    )
+
+
 # Every customer, and every line that they bought, under their email in lower case.
 ACCOUNTS = DerivedTable("accounts_by_email", (CUSTOMERS,), "email_key", histories.accounts)
 PURCHASES = DerivedTable(
     "purchases_by_email", (CUSTOMERS, SALES, LINES), "email_key", histories.purchases
 )
-# A mark of the store: no sale line has a higher id.
-LINE_ID_CEILING = Derived("line id ceiling", (LINES,))
+SUPPLIER_IDS = DerivedTable("suppliers_by_email", (SUPPLIERS,), "supplier_email", _supplier_emails)
+# What bars the deletion of a customer or a product.
+SALE_COUNTS = _counts("sales_by_customer", SALES, "customer")
+LINE_COUNTS = _counts("lines_by_sku", LINES, "product_sku")
+# The derived table of each single source. Rows added to the source only add entries to it.
+INDEXES = {index.sources[0]: index for index in (ACCOUNTS, SUPPLIER_IDS, SALE_COUNTS, LINE_COUNTS)}
+
+# Marks of the store that hold `Shop.id_ceiling`. They do not fall when a row is deleted.
+ID_CEILINGS = {
+    name: Derived(f"id ceiling of {name}", (name, *referrers))
+    for name, referrers in REFERRERS.items()
+}
+LINE_ID_CEILING = ID_CEILINGS[LINES]
 
 CATALOGUE_TABLES = (PRODUCTS, CATEGORIES, STOCK, SUPPLIERS)
 
 
-class KeyedShop(Shop):
-    """The shop as a draft has it now, with these tables ready to be read by key.
+def lay_out(draft: Draft, *layout: str | Derived) -> Snapshot:
+    """Have these shop tables and derived tables ready to be read by key, and these ceilings known.
 
     Only the first job on a store pays for that, and one that finds a table doubled or out of date.
     """
+    shop, unknown = draft.write().shop, []
+    for part in layout:
+        if isinstance(part, str):
+            draft.key_by(part, KEYS[part])
+        elif isinstance(part, DerivedTable):
+            if not part.is_current(draft):
+                part.confirm(draft.replace(part.name, part.build(shop)))
+            draft.key_by(part.name, part.key)
+        elif not part.is_current(draft):
+            unknown.append(part)
+    scans = [partial(shop.id_ceiling, mark.sources[0]) for mark in unknown]
+    for mark, ceiling in zip(unknown, concurrently(draft.base.spark, *scans)):
+        draft.marks[mark.name] = ceiling
+        mark.confirm(draft)
+    return draft.write()
+
+
+def _current(draft: Draft) -> set[Derived]:
+    return {part for part in (*INDEXES.values(), *ID_CEILINGS.values()) if part.is_current(draft)}
+
 
-    def __init__(self, draft: Draft, *tables: str | DerivedTable):
-        shop = draft.write().shop
-        for table in tables:
-            if isinstance(table, str):
-                draft.key_by(table, KEYS[table])
-                continue
-            if not table.is_current(draft):
-                table.confirm(draft.replace(table.name, table.build(shop)))
-            draft.key_by(table.name, table.key)
-        self._snapshot, self._knows_ceiling = draft.write(), LINE_ID_CEILING.is_current(draft)
+class KeyedShop(Shop):
+    """The shop as a draft has it now, after `lay_out`.
+
+    It also uses the indexes and ceilings that earlier jobs left current, and scans for all else.
+    """
+
+    def __init__(self, draft: Draft, *layout: str | Derived):
+        self._snapshot = lay_out(draft, *layout)
+        self._current = _current(draft)
         super().__init__(self._snapshot.shop.__getitem__)
 
     def near(self, name: str, keys: DataFrame) -> DataFrame:
         return self._snapshot.read(name, SHOP_TABLES.get(name), keys)
 
     def customers_near(self, email_keys: DataFrame) -> DataFrame:
-        return self.near(ACCOUNTS.name, email_keys)
+        if ACCOUNTS in self._current:
+            return self.near(ACCOUNTS.name, email_keys)
+        return super().customers_near(email_keys)
+
+    def suppliers_near(self, emails: DataFrame) -> DataFrame:
+        if SUPPLIER_IDS in self._current:
+            return self.near(SUPPLIER_IDS.name, emails)
+        return super().suppliers_near(emails)
+
+    def counts_near(self, name: str, keys: DataFrame) -> DataFrame:
+        for counts in self._current & {SALE_COUNTS, LINE_COUNTS}:
+            if counts.sources == (name,) and keys.columns == [counts.key]:
+                return self.near(counts.name, keys)
+        return super().counts_near(name, keys)
+
+    def id_ceiling(self, name: str) -> int | None:
+        if ID_CEILINGS[name] in self._current:
+            return self._snapshot.marks[ID_CEILINGS[name].name]
+        return super().id_ceiling(name)
+
+
+@contextmanager
+def growing(draft: Draft, added: dict[str, DataFrame]) -> Iterator[None]:
+    """Keep indexes and ceilings current while a block adds these rows to the shop tables.
+
+    The block must change no id, email or reference of a stored row, and the caller must raise the
+    ceilings above all ids that the added rows hold or refer to.
+    """
+    current = _current(draft)
+    yield
+    for name, index in INDEXES.items():
+        if name in added and index in current:
+            draft.append(index.name, index.build(Shop(added.__getitem__)))
+    for part in current:
+        part.confirm(draft)
+
 
-    def line_id_ceiling(self) -> int:
-        if self._knows_ceiling:
-            return self._snapshot.marks[LINE_ID_CEILING.name]
-        return super().line_id_ceiling()
+def raise_id_ceilings(draft: Draft, added: dict[str, DataFrame]) -> None:
+    """Lift the ceilings that are current to the ids of the rows that their tables gain."""
+    names = [name for name, mark in ID_CEILINGS.items() if name in added and mark.is_current(draft)]
+    scans = [partial(highest_id, added[name].select(primary_key(name))) for name in names]
+    for name, highest in zip(names, concurrently(draft.base.spark, *scans)):
+        mark = ID_CEILINGS[name].name
+        draft.marks[mark] = max({draft.marks[mark], highest} - {None}, default=None)
 
 
 def stage_line_id_ceiling(draft: Draft, ceiling: int) -> None:
@@ -104,5 +196,6 @@ def stage_swap(
 
 
 def stage_stock(draft: Draft, rows: DataFrame) -> Draft:
-    """Replace the stock of some SKUs. `rows` must hold all stock rows of each."""
-    return draft.upsert(STOCK, rows, KEYS[STOCK])
+    """Set the quantities and values of some SKUs. `rows` must hold all stock rows of each."""
+    with ID_CEILINGS[STOCK].kept(draft), ID_CEILINGS[SUPPLIERS].kept(draft):
+        return draft.upsert(STOCK, rows, KEYS[STOCK])

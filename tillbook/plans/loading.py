@@ -12,8 +12,10 @@ from tillbook.operators.documents import HISTORIES
 from tillbook.operators.joins import lookup
 from tillbook.operators.ledger import type_ledger, unusable_rows, usable_rows
 from tillbook.operators.normalize import normalize
-from tillbook.plans.keyed import KEYS
+from tillbook.plans import keyed
+from tillbook.plans.keyed import ACCOUNTS, ID_CEILINGS, KEYS, PURCHASES, SUPPLIER_IDS, KeyedShop
 from tillbook.session import materialize_table
+from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, Shop
 from tillbook.sources.csv_ledger import classified_records, malformed, well_formed
 from tillbook.sources.store import Draft, Snapshot, Store
 from tillbook.sources.tables import empty_shop
@@ -22,6 +24,8 @@ from tillbook.sources.text_files import read_lines
 MALFORMED_RECORDS = "malformed_ledger_records"
 UNUSABLE_ROWS = "unusable_ledger_rows"
 MODES = ("full", "incremental", "new-sales")
+# What lets `stage_merge` read only the buckets of its batch.
+LAYOUT = (CUSTOMERS, PRODUCTS, STOCK, SALES, LINES, ACCOUNTS, SUPPLIER_IDS, *ID_CEILINGS.values())
 
 # The tables whose stored rows a load can change; it only appends to the others.
 _REFRESHED = ("shop_sale", "shop_product_supplier")
@@ -64,26 +68,47 @@ def _quarantine(draft: Draft, table: str, rows: DataFrame, skip_known: bool) ->
     draft.append(table, rows.subtract(draft.base.read(table, rows.schema)) if skip_known else rows)
 
 
+def _gained_purchases(shop: Shop, loaded: dict[str, DataFrame], new_sales: DataFrame) -> DataFrame:
+    """The purchases in the new lines, and in stored lines whose sale has only now arrived."""
+    sales = materialize_table(loaded[SALES])
+    waiting = shop.rows_with(LINES, new_sales.selectExpr("transaction_id AS sale"))
+    buyers = shop.near(CUSTOMERS, sales.selectExpr("customer AS customer_id"))
+    batch = shop.replacing(
+        shop_sale=sales,
+        shop_sale_product=loaded[LINES].unionByName(waiting),
+        shop_customer=loaded[CUSTOMERS].unionByName(buyers),
+    )
+    return histories.purchases(batch)
+
+
 def stage_merge(draft: Draft, typed: DataFrame, skip_known_sales: bool = False) -> Draft:
     """Add a `typed_table`'s unseen entities and all its lines, and refresh totals and values.
 
     Loading the same rows twice doubles their lines, unless `skip_known_sales` leaves out every
-    row of a sale that is already stored.
+    row of a sale that is already stored. On a store that has the `LAYOUT`, only cities and
+    categories are read whole. Any other is scanned, which costs a single load less than laying out.
     """
-    shop = draft.base.shop
+    shop = KeyedShop(draft)
+    known = shop.near(SALES, typed.select("transaction_id"))
     if skip_known_sales:
         usable_id = F.when(F.col("usable"), F.col("transaction_id"))
         marked = typed.withColumn("usable_id", usable_id)
-        typed = materialize_table(lookup(marked, shop.sale, "usable_id", "transaction_id", "anti"))
+        typed = materialize_table(lookup(marked, known, "usable_id", "transaction_id", "anti"))
     _quarantine(draft, UNUSABLE_ROWS, unusable_rows(typed), skip_known_sales)
     ledger = usable_rows(typed)
     if ledger.isEmpty():
         return draft
-    for name, rows in normalize(ledger, shop).items():
-        if name in _REFRESHED:
-            draft.upsert(name, rows, KEYS[name])
-        else:
-            draft.append(name, rows)
+    loaded = normalize(ledger, shop)
+    added = loaded | {SALES: loaded[SALES].join(known, "transaction_id", "left_anti")}
+    keyed.raise_id_ceilings(draft, added)
+    with keyed.growing(draft, added), PURCHASES.kept(draft) as has_purchases:
+        for name, rows in loaded.items():
+            if name in _REFRESHED:
+                draft.upsert(name, rows, KEYS[name])
+            else:
+                draft.append(name, rows)
+        if has_purchases:
+            draft.append(PURCHASES.name, _gained_purchases(shop, loaded, added[SALES]))
     return draft
 
 

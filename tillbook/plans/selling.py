@@ -15,10 +15,17 @@ from tillbook.operators.ordering import number_rows
 from tillbook.operators.replay import Replayed, replay
 from tillbook.operators.requests import demands_of, requests_for, skus_of
 from tillbook.operators.validation import is_valid
-from tillbook.plans.changes import stage_applied
+from tillbook.plans.changes import ENTITIES, layout_for, stage_applied
 from tillbook.plans.collections import stage_refused
 from tillbook.plans.history_sync import stage_owed
-from tillbook.plans.keyed import ACCOUNTS, PURCHASES, KeyedShop, stage_line_id_ceiling, stage_stock
+from tillbook.plans.keyed import (
+    ACCOUNTS,
+    PURCHASES,
+    KeyedShop,
+    growing,
+    stage_line_id_ceiling,
+    stage_stock,
+)
 from tillbook.plans.outcomes import stage_outcomes, unhandled
 from tillbook.plans.upkeep import SUMS
 from tillbook.schemas import ID, TEXT, record
@@ -36,6 +43,9 @@ BODY_OUTCOMES = "sale_body_outcomes"
 # Every file of sale bodies that was handled whole.
 BODY_FILES = "sale_body_files"
 
+# What lets `stage_replay` read only the buckets of its batch.
+REPLAY_LAYOUT = (*layout_for(ENTITIES), SALES)
+
 _BODY_FILE = record(file_name=TEXT, line_count=ID)
 
 
@@ -45,7 +55,8 @@ def _till(draft: Draft) -> KeyedShop:
 
 def _stage_booking(draft: Draft, booking: sales.Booking) -> None:
     with PURCHASES.kept(draft) as has_purchases, SUMS.kept(draft) as has_sums:
-        draft.append(SALES, booking.sales).append(LINES, booking.lines)
+        with growing(draft, {SALES: booking.sales, LINES: booking.lines}):
+            draft.append(SALES, booking.sales).append(LINES, booking.lines)
         if has_purchases:
             draft.append(PURCHASES.name, booking.purchases.drop("seq"))
         if has_sums:

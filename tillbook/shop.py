@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
+from tillbook.operators.ordering import highest_id
+from tillbook.schemas import primary_key
 
 CITIES = "shop_city"
 CATEGORIES = "shop_category"
@@ -16,6 +18,19 @@ CUSTOMERS = "shop_customer"
 SALES = "shop_sale"
 LINES = "shop_sale_product"
 
+# The tables whose ids are generated, each with the columns of other tables that hold these ids.
+REFERRERS: dict[str, dict[str, str]] = {
+    CITIES: {CUSTOMERS: "city"},
+    CATEGORIES: {PRODUCTS: "product_category"},
+    SUPPLIERS: {STOCK: "supplier_id"},
+    CUSTOMERS: {SALES: "customer"},
+    STOCK: {},
+    LINES: {},
+}
+
+# References from here on are placeholders for "unknown" that counting will never reach.
+_PLACEHOLDER_IDS = 2**63 - 2**40
+
 
 def _table(name: str) -> property:
     return property(lambda shop: shop[name], doc=f"The `{name}` table.")
@@ -62,6 +77,25 @@ class Shop:
         """Id, email and name of the customers with these emails in lower case, and perhaps more."""
         return self.customer
 
+    def suppliers_near(self, emails: DataFrame) -> DataFrame:
+        """Id and email of the suppliers with these values of `supplier_email`, and perhaps more."""
+        return self.supplier
+
+    def counts_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Rows of a key and a `count`. For each of `keys` they add up to its rows in the table."""
+        return self.near(name, keys).select(*keys.columns, F.lit(1).alias("count"))
+
+    def id_ceiling(self, name: str) -> int | None:
+        """An id that neither a row of this table nor a reference to it exceeds, if there is any.
+
+        New ids follow it, so they adopt no row whose reference dangles.
+        """
+        references = [
+            self[table].select(column).where(F.col(column) < _PLACEHOLDER_IDS)
+            for table, column in REFERRERS[name].items()
+        ]
+        return highest_id(self[name].select(primary_key(name)), *references)
+
     def line_id_ceiling(self) -> int:
         """An id that no sale line exceeds."""
-        return self.line.agg(F.max("line_id")).first()[0] or 0
+        return self.id_ceiling(LINES) or 0

@@ -1,5 +1,6 @@
 """The streaming jobs. Each takes a stream, a store and a checkpoint folder and returns a writer."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.entities import PRODUCT
-from tillbook.plans import changes, history_sync, loading, selling, upkeep
+from tillbook.plans import changes, history_sync, keyed, loading, selling, upkeep
 from tillbook.sources.store import Draft, Store
 from tillbook.sources.text_files import number_lines
 from tillbook.streaming.feeds import read_landing
@@ -16,13 +17,23 @@ from tillbook.streaming.sink import Stage, into_store
 _LANDED_BODIES = "landed sale bodies"
 
 
+def _laid_out(layout: Sequence[str | keyed.Derived], stage: Stage) -> Stage:
+    """Over many batches it pays to lay the store out, so that each reads only its own buckets."""
+
+    def by_key(draft: Draft, arrived: DataFrame) -> None:
+        keyed.lay_out(draft, *layout)
+        stage(draft, arrived)
+
+    return by_key
+
+
 def load_ledger(ledger_rows: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Merge raw ledger rows into the eight tables as they arrive, in `seq` order."""
 
     def stage(draft: Draft, arrived: DataFrame) -> None:
         loading.stage_merge(draft, loading.typed_table(arrived))
 
-    return into_store(ledger_rows, store, checkpoint, stage)
+    return into_store(ledger_rows, store, checkpoint, _laid_out(loading.LAYOUT, stage))
 
 
 def keep_sale_totals(line_changes: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
@@ -53,7 +64,8 @@ def record_sales(requests: DataFrame, store: Store, checkpoint: str) -> DataStre
 
 def replay_requests(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Apply all sales and changes as they arrive, and refresh the buyers' histories."""
-    return _with_histories(requests, store, checkpoint, selling.stage_replay)
+    stage = _laid_out(selling.REPLAY_LAYOUT, selling.stage_replay)
+    return _with_histories(requests, store, checkpoint, stage)
 
 
 def record_body_files(
@@ -89,7 +101,7 @@ def sell_from_folder(
 def keep_products(requests: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
     """Apply product creates, updates and deletes, with their audit trail."""
     stage = partial(changes.stage_change_log, entities=[PRODUCT])
-    return into_store(requests, store, checkpoint, stage)
+    return into_store(requests, store, checkpoint, _laid_out(changes.layout_for([PRODUCT]), stage))
 
 
 def keep_histories(sales: DataFrame, store: Store, checkpoint: str) -> DataStreamWriter:
