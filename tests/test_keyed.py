@@ -23,8 +23,9 @@ from tillbook.plans import (
     loading,
     selling,
     stored_reports,
+    upkeep,
 )
-from tillbook.plans.changes import ENTITIES, stage_change_log
+from tillbook.plans.changes import ENTITIES, layout_for, stage_bulk_change, stage_change_log
 from tillbook.plans.keyed import ACCOUNTS, CATALOGUE_TABLES, PURCHASES, KeyedShop
 from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, SUPPLIERS
 from tillbook.sources.store import Store
@@ -217,6 +218,34 @@ def test_a_supplier_log_reads_no_stock_and_moves_the_entry_of_an_email(busy):
     assert_indexes_are_current(busy)
 
 
+def test_a_bulk_patch_reads_one_bucket_and_keeps_the_indexes(busy):
+    patch = {"seq": 131, "path_key": email(60), "customer_name": "Patched"}
+    log = request_log(busy.spark, [("customer", "update", patch)])
+    with reading_one_bucket_of(busy, ACCOUNTS.name, CUSTOMERS):
+        after = run(busy, stage_bulk_change, log, CUSTOMER, "update")
+    assert tuples(after.shop.customer.where("customer_name = 'Patched'"), "customer_id") == [(60,)]
+    assert_indexes_are_current(busy)
+
+
+def test_a_product_can_go_once_its_last_line_has_moved_to_another(store):
+    fill(store, shop_product=[("K1",), ("K2",)], shop_sale_product=[(1, "X1", "K1", 1, None)])
+    run(store, keyed.lay_out, *layout_for(ENTITIES))
+    change = (1, datetime(2025, 4, 1), "update", 1, None, ("X1", "K2", 1, None))
+    run(store, upkeep.stage_sale_totals, table(store.spark, "line_changes", [change]))
+    assert all(index.is_current(store.begin()) for index in keyed.INDEXES.values())
+    deletes = [("delete", {"path_key": sku}) for sku in ("K1", "K2")]
+    assert outcomes_of(store, PRODUCT, *deletes) == ["deleted", "referenced"]
+
+
+def test_a_header_of_an_unknown_customer_lifts_the_ceiling_unless_it_is_a_placeholder(store):
+    run(store, keyed.lay_out, *layout_for([CUSTOMER]))
+    headers = table(store.spark, SALES, [("X1", None, 41), ("X2", None, 2**63 - 1)])
+    after = run(store, history_sync.stage_sale_headers, headers)
+    assert keyed.ID_CEILINGS[CUSTOMERS].is_current(store.begin())
+    assert KeyedShop(store.begin()).id_ceiling(CUSTOMERS) == 41
+    assert tuples(after.read(keyed.SALE_COUNTS.name)) == [(41, 1), (2**63 - 1, 1)]
+
+
 def test_an_arriving_sale_fetches_only_its_own_lines_and_counts_once(busy):
     arrived = table(busy.spark, SALES, [(noise(0), None, 0, None)] * 2)
     with reading_one_bucket_of(busy, SALES, LINES, CUSTOMERS):

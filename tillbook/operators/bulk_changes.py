@@ -30,21 +30,22 @@ def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
     return Applied(steps, steps.where(outcome_is("inserted")).select("created.*"))
 
 
-def _first_holders(entity: Entity, shop: Shop) -> DataFrame:
+def _first_holders(entity: Entity, rows: DataFrame) -> DataFrame:
     """Each key's lowest-id row, which audit entries show as it stood `before` the batch."""
     before = F.min_by(F.struct(*entity.columns), entity.id_column)
-    return entity.keyed_rows(shop).groupBy("key").agg(before.alias("before"))
+    return rows.groupBy("key").agg(before.alias("before"))
 
 
 def patch(entity: Entity, updates: DataFrame, shop: Shop) -> Applied:
     """Give every row of a key the last value that its valid updates supply for each field."""
-    rows = entity.keyed_rows(shop)
+    keyed = entity.keyed_requests(updates, shop)
+    rows = entity.keyed_rows(shop, keyed.select("key").dropna().distinct())
     outcome = (
         F.when(~is_valid(), "invalid")
         .when(F.col("before").isNull(), "not_found")
         .otherwise(entity.update_outcome())
     )
-    matched = attach(entity.keyed_requests(updates, shop), _first_holders(entity, shop), "key")
+    matched = attach(keyed, _first_holders(entity, rows), "key")
     steps = materialize(matched.withColumn("outcome", outcome))
     return Applied(steps, apply_patches(entity, rows, steps.where(outcome_is("updated")), "key"))
 
@@ -55,10 +56,12 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
     An update is a 'duplicate' if it claims a stored email, or one first claimed for another
     supplier, so no email gains a second holder.
     """
-    owners = _first_holders(SUPPLIER, shop).select("*", "before.supplier_id")
+    keyed = SUPPLIER.keyed_requests(updates, shop)
+    emails = keyed.select(F.explode(F.array("key", "supplier_email")).alias("key"))
+    rows = SUPPLIER.keyed_rows(shop, emails.dropna().distinct())
+    owners = _first_holders(SUPPLIER, rows).select("*", "before.supplier_id")
     found = F.col("supplier_id").isNotNull()
     claim = F.when(found & (F.col("supplier_email") != F.col("key")), F.col("supplier_email"))
-    keyed = SUPPLIER.keyed_requests(updates, shop)
     matched = attach(keyed, owners, "key").withColumn("claim", claim)
     granted = (
         matched.groupBy("claim")
@@ -74,7 +77,7 @@ def patch_suppliers(updates: DataFrame, shop: Shop) -> Applied:
     )
     steps = materialize(attach(matched, granted, "claim").withColumn("outcome", outcome))
     accepted = steps.where(outcome_is("updated"))
-    return Applied(steps, apply_patches(SUPPLIER, shop.supplier, accepted, "supplier_id"))
+    return Applied(steps, apply_patches(SUPPLIER, rows, accepted, "supplier_id"))
 
 
 def delete(entity: Entity, deletes: DataFrame, shop: Shop) -> Applied:

@@ -82,7 +82,8 @@ class Entity(ABC):
             for name in guards
         ]
         wanted = attach(pointers, ids.toDF(key), key, how="left_semi")
-        return wanted.groupBy(key).agg(F.struct(*counts).alias("usage"))
+        used = wanted.groupBy(key).agg(F.struct(*counts).alias("usage"), F.sum("count").alias("n"))
+        return used.where(F.col("n") > 0).drop("n")
 
     def new_values(self) -> dict[str, Column]:
         """The table columns of the row that a create inserts, but for a generated id."""

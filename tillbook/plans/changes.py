@@ -51,27 +51,28 @@ def _stage_email_index(draft: Draft, entity: Entity, applied: Applied) -> None:
     index, shop = INDEXES[entity.table], KeyedShop(draft)
     new = index.build(shop.replacing(**{entity.table: applied.changed}))
     emails = new.select(index.key).union(applied.steps.select("key").dropna())
-    old_ids = applied.changed.select(entity.id_column).union(applied.removed)
+    replaced = [rows for rows in (applied.changed, applied.removed) if rows is not None]
+    old_ids = union_all(rows.select(entity.id_column) for rows in replaced)
     keyed.stage_swap(draft, shop, index, emails, old_ids, new)
 
 
-def _stage_email_holders(draft: Draft, entity: Entity, applied: Applied) -> None:
+def _stage_rows(draft: Draft, entity: Entity, applied: Applied) -> Draft:
     """No purchase moves: a customer's email never changes, buyers stay, new ids adopt no sale."""
     name = entity.table
-    created = applied.steps.where(outcome_is("inserted")).select("after.*")
-    keyed.raise_id_ceilings(draft, {name: created})
+    upsert = partial(draft.upsert, name, applied.changed, entity.id_column, applied.removed)
+    if entity is PRODUCT:
+        return upsert()
     with ID_CEILINGS[name].kept(draft), PURCHASES.kept(draft), INDEXES[name].kept(draft) as indexed:
         if indexed:
             _stage_email_index(draft, entity, applied)
-        draft.upsert(name, applied.changed, entity.id_column, applied.removed)
+        return upsert()
 
 
 def stage_applied(draft: Draft, entity: Entity, applied: Applied) -> Draft:
     """Stage what requests did in order: the table's changes, outcomes and audit entries."""
-    if entity.has_generated_ids:
-        _stage_email_holders(draft, entity, applied)
-    else:
-        draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
+    created = applied.steps.where(outcome_is("inserted")).select("after.*")
+    keyed.raise_id_ceilings(draft, {entity.table: created})
+    _stage_rows(draft, entity, applied)
     return _stage_record(draft, entity, applied.steps)
 
 
@@ -93,17 +94,21 @@ def stage_change_log(draft: Draft, log: DataFrame, entities: Sequence[Entity]) -
 
 def stage_bulk_change(draft: Draft, log: DataFrame, entity: Entity, verb: str) -> DataFrame:
     """Apply an entity's new requests of one verb as a set, and return their steps."""
-    requests = requests_for(unhandled(log, draft.base), entity.name, verb)
+    requests, shop = requests_for(unhandled(log, draft.base), entity.name, verb), KeyedShop(draft)
     if entity is SUPPLIER and verb == "update":
-        applied = bulk_changes.patch_suppliers(requests, draft.base.shop)
+        applied = bulk_changes.patch_suppliers(requests, shop)
     else:
         by_verb = {
             "create": bulk_changes.insert,
             "update": bulk_changes.patch,
             "delete": bulk_changes.delete,
         }
-        applied = by_verb[verb](entity, requests, draft.base.shop)
-    draft.upsert(entity.table, applied.changed, entity.id_column, applied.removed)
+        applied = by_verb[verb](entity, requests, shop)
+    if verb == "create":
+        # These ids follow the table's own and may adopt stray rows, so derived tables start over.
+        draft.upsert(entity.table, applied.changed, entity.id_column)
+    else:
+        _stage_rows(draft, entity, applied)
     _stage_record(draft, entity, applied.steps)
     return applied.steps
 

@@ -67,7 +67,7 @@ def _supplier_emails(shop: Shop) -> DataFrame:
 
 
 def _counts(name: str, source: str, key: str) -> DerivedTable:
-    """How many rows hold each value of `key`. Every batch appends its own counts."""
+    """How many rows hold each value of `key`. Every batch appends what it adds or takes."""
     return DerivedTable(
         name, (source,), key, lambda shop: shop[source].dropna(subset=key).groupBy(key).count()
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType
 from tillbook.operators import derived, histories
 from tillbook.operators.ordering import highest_id
 from tillbook.plans import keyed
-from tillbook.plans.keyed import LINE_ID_CEILING, PURCHASES, Derived, KeyedShop
+from tillbook.plans.keyed import LINE_COUNTS, LINE_ID_CEILING, PURCHASES, Derived, KeyedShop
 from tillbook.schemas import ID, TEXT, WIDE_MONEY, record
 from tillbook.session import materialize_table
 from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, Shop
@@ -48,6 +48,11 @@ def _stage_purchases(draft: Draft, before: Shop, lines: Swap) -> None:
     keyed.stage_swap(draft, before, PURCHASES, materialize_table(buyers.distinct()), old_ids, new)
 
 
+def _stage_line_counts(draft: Draft, before: Shop, lines: Swap) -> None:
+    lost, gained = (LINE_COUNTS.build(before.replacing(shop_sale_product=rows)) for rows in lines)
+    draft.append(LINE_COUNTS.name, gained.unionByName(lost.withColumn("count", -F.col("count"))))
+
+
 def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     """Merge changes into the sale lines, and return those that were newer than any seen before."""
     ids = changes.select("line_id")
@@ -59,12 +64,14 @@ def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
         .drop("last_seq")
     )
     has_ceiling = LINE_ID_CEILING.is_current(draft)
-    with PURCHASES.kept(draft) as has_purchases:
+    with PURCHASES.kept(draft) as has_purchases, LINE_COUNTS.kept(draft) as has_counts:
         before = KeyedShop(draft, SALES, CUSTOMERS) if has_purchases else KeyedShop(draft)
         lines = _swapped_lines(before, decided)
         draft.upsert(LINES, lines.new, "line_id", decided.where(F.col("new_row").isNull()))
         if has_purchases:
             _stage_purchases(draft, before, lines)
+        if has_counts:
+            _stage_line_counts(draft, before, lines)
     if has_ceiling:
         highest = highest_id(lines.new.select("line_id")) or 0
         keyed.stage_line_id_ceiling(draft, max(before.line_id_ceiling(), highest))
@@ -109,7 +116,7 @@ def amend_sales(draft: Draft, changes: DataFrame) -> dict[str, Swap]:
     touched = sums.where("is_touched")
     headers = before.near(SALES, touched.select("transaction_id"))
     retotalled = derived.retotal_sales(headers, touched)
-    with PURCHASES.kept(draft):
+    with PURCHASES.kept(draft), keyed.growing(draft, {}):
         draft.upsert(SALES, retotalled, "transaction_id")
     return {LINES: lines, SALES: Swap(headers.join(touched, "transaction_id", "semi"), retotalled)}
 

@@ -32,6 +32,11 @@ REFERRERS: dict[str, dict[str, str]] = {
 _PLACEHOLDER_IDS = 2**63 - 2**40
 
 
+def pointed_at(children: DataFrame, column: str) -> DataFrame:
+    """The ids in a foreign key column that a newly generated id could run into."""
+    return children.select(column).where(F.col(column) < _PLACEHOLDER_IDS)
+
+
 def _table(name: str) -> property:
     return property(lambda shop: shop[name], doc=f"The `{name}` table.")
 
@@ -90,10 +95,7 @@ class Shop:
 
         New ids follow it, so they adopt no row whose reference dangles.
         """
-        references = [
-            self[table].select(column).where(F.col(column) < _PLACEHOLDER_IDS)
-            for table, column in REFERRERS[name].items()
-        ]
+        references = [pointed_at(self[table], column) for table, column in REFERRERS[name].items()]
         return highest_id(self[name].select(primary_key(name)), *references)
 
     def line_id_ceiling(self) -> int:
