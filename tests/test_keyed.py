@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import dicts, fill, frame, request_log, table, tuples
+from tillbook import cli
 from tillbook.operators import histories, reports
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER
@@ -186,7 +187,7 @@ def test_a_load_of_new_keys_keeps_the_indexes_and_ceilings(busy):
 def test_a_loaded_sale_brings_the_lines_that_waited_for_it_to_its_buyer(store):
     waiting = (5, "late", "K1", 1, Decimal(3))
     fill(store, shop_sale_product=[waiting], shop_sale=[("stray", None, 7)])
-    run(store, keyed.lay_out, PURCHASES, *loading.LAYOUT)
+    assert cli.main(["lay-out", store.root]) == 0
     after = run(store, loading.stage_merge, ledger_of(store, "late", "A@x.test", "K1", "s@x.test"))
     assert tuples(after.shop.sale, "customer", "total") == [(7, None), (8, 11)]
     bought = tuples(after.read(PURCHASES.name), "line_id", "email_key")

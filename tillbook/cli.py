@@ -15,6 +15,7 @@ from tillbook.plans import (
     changes,
     collections,
     history_requests,
+    keyed,
     loading,
     selling,
     stored_reports,
@@ -74,6 +75,12 @@ def _adopt(args: argparse.Namespace) -> int:
     return _published(_store(args).adopt(args.data))
 
 
+def _lay_out(args: argparse.Namespace) -> int:
+    draft = _store(args).begin()
+    keyed.lay_out(draft, *loading.LAYOUT, *selling.REPLAY_LAYOUT, keyed.PURCHASES)
+    return _published(draft.publish())
+
+
 def _replay(args: argparse.Namespace) -> int:
     store = _store(args)
     request_log = store.spark.read.schema(TABLES["api_requests"]).parquet(args.requests)
@@ -190,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("data")
     adopt.add_argument("store")
 
+    lay_out = command("lay-out", _lay_out, "key and index a store for many small loads and logs")
+    lay_out.add_argument("store")
+
     replay = command("replay", _replay, "apply a request log's new requests to a store")
     replay.add_argument("requests", help="the request log, as Parquet")
     replay.add_argument("store")

@@ -101,7 +101,7 @@ def lay_out(draft: Draft, *layout: str | Derived) -> Snapshot:
     Only the first job on a store pays for that, and one that finds a table doubled or out of date.
     """
     shop, unknown = draft.write().shop, []
-    for part in layout:
+    for part in dict.fromkeys(layout):
         if isinstance(part, str):
             draft.key_by(part, KEYS[part])
         elif isinstance(part, DerivedTable):
