@@ -23,6 +23,9 @@ from tillbook.session import materialize_table, shuffle_partitions, task_rows
 
 DEMAND_COLUMNS = ("seq", "item_no", "sku", "requested")
 
+# Lanes reach their tasks by hash. With only one for each, some tasks would get three and some none.
+_DEALT_LANES_PER_TASK = 8
+
 
 class Section(NamedTuple):
     """The contested SKUs or the others: the load that shares lanes, and what any of them is."""
@@ -103,7 +106,8 @@ def _can_be_dealt(skus: DataFrame, capacity: int) -> bool:
 
 def _dealt(skus: DataFrame) -> tuple[DataFrame, Section, Section]:
     """Contested SKUs share one lane, so no family is parted, and the others go by their hash."""
-    by_hash = 1 + F.pmod("unit", F.lit(shuffle_partitions(skus.sparkSession)))
+    lanes = _DEALT_LANES_PER_TASK * shuffle_partitions(skus.sparkSession)
+    by_hash = 1 + F.pmod("unit", F.lit(lanes))
     lane, never = F.when(F.col("is_contested"), 0).otherwise(by_hash), F.lit(False)
     return skus.withColumns({"lane": lane, "is_cut": never, "is_deep": never}), Section(), Section()
 

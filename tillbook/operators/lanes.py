@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 from tillbook.operators import shelves
 from tillbook.operators.joins import attach, differing_rows, lookup, union_all
 from tillbook.operators.lane_plan import LanePlan, Section, plan_lanes
+from tillbook.operators.nesting import ordered_list
 from tillbook.schemas import ID, INT, record
 from tillbook.session import materialize_table, shuffle_partitions
 
@@ -43,27 +44,34 @@ def is_short() -> Column:
     return F.col("requested") > F.col("available")
 
 
+def is_refused() -> Column:
+    """Whether a served demand's whole sale ran short: its lane has seen that or been told."""
+    return F.col("undone") | F.col("blocked")
+
+
 def _shelve(stock: DataFrame, skus: DataFrame, section: Section) -> DataFrame:
     """For each wanted SKU, its total and the `ids` and `levels` of its non-empty stock rows.
 
     Where a SKU has very many rows, they stream past and only the reachable ones are kept.
     """
     filled = stock.where(F.col("quantity") > 0).selectExpr("product_sku AS sku", "id", "quantity")
-    rows = lookup(filled, skus, "sku", how="inner")
+    rows, place = filled.join(skus, "sku"), ["is_cut", "lane", "sku"]
+    # Each SKU's own row gives it a shelf even if it has no stock. Shelves are filled in their lane.
     listed = (
-        rows.where(~F.col("is_deep"))
-        .groupBy("sku")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "quantity"))).alias("rows"))
-        .selectExpr("sku", "rows.id AS ids", "rows.quantity AS levels")
+        rows.unionByName(skus, allowMissingColumns=True)
+        .where("NOT is_deep")
+        .repartition(shuffle_partitions(skus.sparkSession), "lane")
+        .groupBy(*place, "available")
+        .agg(ordered_list("id", F.struct("id", "quantity")).alias("rows"))
+        .selectExpr(*place, "rows.id AS ids", "rows.quantity AS levels", "available")
     )
-    if section.is_deep:
-        deep = rows.where("is_deep").select("sku", "demands", "largest", "id", "quantity")
-        in_order = deep.repartition("sku").sortWithinPartitions("sku", "id")
-        schema = "sku string, ids array<bigint>, levels array<int>"
-        listed = listed.union(in_order.mapInArrow(shelves.thin_stock, schema))
-    contents = {name: F.coalesce(name, F.array()) for name in ("ids", "levels")}
-    shelved = skus.join(listed, "sku", "left").withColumns(contents)
-    return shelved.select("is_cut", "lane", "sku", *_SHELF.names)
+    if not section.is_deep:
+        return listed
+    deep = rows.where("is_deep").select("sku", "demands", "largest", "id", "quantity")
+    in_order = deep.repartition("sku").sortWithinPartitions("sku", "id")
+    schema = "sku string, ids array<bigint>, levels array<int>"
+    thinned = skus.join(in_order.mapInArrow(shelves.thin_stock, schema), "sku")
+    return listed.union(thinned.select(listed.columns))
 
 
 def _blocked_lanes(served: DataFrame) -> DataFrame:
@@ -162,22 +170,20 @@ class _Passes:
             self._demands, self._shelves = map(materialize_table, (self._demands, self._shelves))
 
     def serve(self, refused_sales: DataFrame | None = None) -> DataFrame:
-        places = self._demands.select("seq", "lane")
-        blocked = places.limit(0)
-        if refused_sales is not None:
-            blocked = attach(places, refused_sales, "seq", how="left_semi").distinct()
+        """Serve all lanes. A section that cannot refuse is given the `seq` of `refused_sales`."""
+        blocked = refused_sales or self._demands.select("seq", "lane").limit(0)
         forecast = self._forecast(blocked)
         served = self._serve_once(1, blocked, forecast)
         passes, renewals = [served], served.select("lane", "pass_no").limit(0)
         while self._is_coupled:
-            last_blocked, last_forecast = blocked, forecast
+            last_blocked, last_forecast, changes = blocked, forecast, []
             if self._can_refuse:
                 blocked = materialize_table(_blocked_lanes(served))
-            forecast = self._forecast(blocked, served, last_forecast)
-            stale = differing_rows(last_blocked, blocked).select("lane")
-            if forecast is not None:
-                stale = stale.union(differing_rows(last_forecast, forecast).select("lane"))
-            stale = materialize_table(stale.distinct())
+                changes.append(differing_rows(last_blocked, blocked))
+            if self._has_cut:
+                forecast = self._forecast(blocked, served, last_forecast)
+                changes.append(differing_rows(last_forecast, forecast))
+            stale = materialize_table(union_all(rows.select("lane") for rows in changes).distinct())
             if stale.isEmpty():
                 log.info("stock settled after %d passes", len(passes))
                 break
@@ -188,8 +194,11 @@ class _Passes:
         return served
 
     def _marked(self, blocked: DataFrame) -> DataFrame:
+        """The demands, marked where `blocked` names their sale, or their sale and their lane."""
         marks = blocked.withColumn("blocked", F.lit(True))
-        return self._demands.join(marks, ["seq", "lane"], "left").fillna(False, "blocked")
+        if "lane" in blocked.columns:
+            return self._demands.join(marks, ["seq", "lane"], "left").fillna(False, "blocked")
+        return attach(self._demands, marks, "seq").fillna(False, "blocked")
 
     def _serve_once(
         self,

@@ -14,7 +14,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators.derived import revalue_stock
 from tillbook.operators.joins import attach, union_all
 from tillbook.operators.lane_plan import DEMAND_COLUMNS
-from tillbook.operators.lanes import Lanes, is_short
+from tillbook.operators.lanes import Lanes, is_refused, is_short
 from tillbook.session import materialize_table
 
 
@@ -70,8 +70,7 @@ def allocate(demands: DataFrame, stock: DataFrame) -> DataFrame:
 def settle_in_order(demands: DataFrame, stock: DataFrame) -> Settlement:
     """Serve sales in order, each whole or not at all. What decides a sale is not served again."""
     lanes = Lanes(demands, stock, whole_sales=True)
-    short = lanes.short_sales()
-    return Settlement(short, lambda: _movements(attach(lanes.serve(), short, "seq", how="anti")))
+    return Settlement(lanes.short_sales(), lambda: _movements(lanes.serve().where(~is_refused())))
 
 
 def short_sales(demands: DataFrame, stock: DataFrame) -> DataFrame:
