@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import fill, frame, request_log, tuples
 from tillbook.operators import documents, histories, lookups
 from tillbook.operators.documents import HISTORIES, SUPPLIERS
-from tillbook.operators.nesting import DOCUMENT_BYTES_SETTING, nest
+from tillbook.operators.nesting import DOCUMENT_BYTES_SETTING, are_short, nest, nest_short
 from tillbook.plans import collections
 from tillbook.session import TASK_ROWS_SETTING
 from tillbook.sources.json_lines import export_json, readable_documents
@@ -130,3 +130,14 @@ def test_a_lookup_can_return_the_whole_document(spark):
     asked = request_log(spark, [("supplier", "get", {"path_key": key}) for key in "aA"])
     found = lookups.find(asked, stored, SUPPLIERS.key)
     assert tuples(found, "seq", "products_supplied") == [(1, [("K", None, None), None]), (2, None)]
+
+
+def test_short_documents_need_no_slices_and_come_out_the_same(cramped):
+    headers = frame(cramped, "key string", [("full",), ("bare",), (None,)])
+    rows = [("full", [None, 2, 1][n % 3], n) for n in range(16)] + [(None, 0, 16), ("stray", 0, 17)]
+    items = frame(cramped, "key string, day int, n int", rows)
+    assert are_short(items, "key") and not are_short(items.fillna("full", "key"), "key")
+    by_day = [*range(0, 16, 3), *range(2, 16, 3), *range(1, 16, 3)]
+    for nesting in (nest, nest_short):
+        nested = nesting(headers, items, "key", ["day", "n"], F.col("n"), "items")
+        assert tuples(nested) == [(None, [16]), ("bare", []), ("full", by_day)]

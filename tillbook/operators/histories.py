@@ -1,5 +1,8 @@
 """Purchase history documents: building them, reporting on them and comparing them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from tillbook.operators import reports
 from tillbook.operators.documents import HISTORIES, PURCHASE, in_stored_form, with_key
 from tillbook.operators.joins import attach, first_by, lookup
 from tillbook.operators.lookups import customers_by_email, find
-from tillbook.operators.nesting import nest, unnest
+from tillbook.operators.nesting import nest, nest_short, unnest
 from tillbook.schemas import MONEY, WIDE_MONEY
 from tillbook.session import materialize
 from tillbook.shop import CATEGORIES, PRODUCTS, STOCK, SUPPLIERS, Shop
@@ -34,10 +37,12 @@ _CATALOGUE_FIELDS = (
 _REPORTED_FIELDS = ("product_sku", "product_name", "quantity", "unit_price")
 
 
-def _documents(holders: DataFrame, items: DataFrame, key: str, order: list, **how) -> DataFrame:
+def _documents(
+    holders: DataFrame, items: DataFrame, key: str, order: list, nesting: Callable = nest
+) -> DataFrame:
     sources = {name: name for name in PURCHASE.names} | {"date": "sale_date"}
     item = F.struct(*[F.col(sources[f.name]).cast(f.dataType).alias(f.name) for f in PURCHASE])
-    nested = nest(holders, items, key, order, item, HISTORIES.items, **how)
+    nested = nesting(holders, items, key, order, item, HISTORIES.items)
     return in_stored_form(nested.withColumn("last_synced", utc_now()), HISTORIES)
 
 
@@ -97,9 +102,9 @@ def _described(bought: DataFrame, shop: Shop) -> DataFrame:
     return attach(bought, product_catalogue(narrowed), "product_sku", how="inner")
 
 
-def _by_email(buyers: DataFrame, items: DataFrame, **how) -> DataFrame:
+def _by_email(buyers: DataFrame, items: DataFrame, nesting: Callable = nest) -> DataFrame:
     order = [newest_first("sale_date"), "transaction_id", "line_id"]
-    return _documents(customers_by_email(buyers), items, "email_key", order, **how)
+    return _documents(customers_by_email(buyers), items, "email_key", order, nesting)
 
 
 def from_tables(shop: Shop) -> DataFrame:
@@ -112,7 +117,12 @@ def from_purchases(buyers: DataFrame, bought: DataFrame, shop: Shop, strict: boo
 
     Unless `strict`, a history that is too large for a row has a null array.
     """
-    return _by_email(buyers, _described(bought, shop), strict=strict, outline=bought)
+    return _by_email(buyers, _described(bought, shop), partial(nest, strict=strict, outline=bought))
+
+
+def from_few_purchases(buyers: DataFrame, bought: DataFrame, shop: Shop) -> DataFrame:
+    """Like `from_purchases`, where those of each `email_key` were counted and `are_short`."""
+    return _by_email(buyers, _described(bought, shop), nest_short)
 
 
 def summaries(documents: DataFrame, *kept: str) -> DataFrame:

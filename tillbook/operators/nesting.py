@@ -36,6 +36,38 @@ def _refuse_oversized(parts: DataFrame, key: str, name: str, strict: bool) -> Da
     return sized.where(F.assert_true(fits, F.format_string(complaint, key)).isNull())
 
 
+def _beside(items: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+    """The item rows, and a row for each header that holds it whole as `_header`."""
+    packed = headers.select(key, F.struct("*").alias("_header"))
+    return items.unionByName(packed, allowMissingColumns=True)
+
+
+def _under_headers(rows: DataFrame, key: str, array: Column, name: str) -> DataFrame:
+    header = F.first("_header", ignorenulls=True).alias("_header")
+    whole = rows.groupBy(key).agg(header, array.alias(name))
+    return whole.where(F.col("_header").isNotNull()).select("_header.*", name)
+
+
+def are_short(items: DataFrame, key: str) -> bool:
+    """Whether the items of every key fit one part."""
+    sizes = items.groupBy(key).count()
+    return sizes.where(F.col("count") > task_rows(items.sparkSession)).isEmpty()
+
+
+def nest_short(
+    headers: DataFrame,
+    items: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    item: Column,
+    name: str,
+) -> DataFrame:
+    """What `nest` gives for items that `are_short`. They need no slices, only one aggregate."""
+    placed = items.select(key, F.struct(*order).alias("_place"), item.alias("_item"))
+    rows = _beside(placed, headers, key).repartition(key)
+    return _under_headers(rows, key, ordered_list("_place", F.col("_item")), name)
+
+
 def nest(
     headers: DataFrame,
     items: DataFrame,
@@ -55,10 +87,7 @@ def nest(
     Slices are drawn from `outline`, if there is a cheaper frame with about the same keys and order.
     """
     groups = OrderedGroups(items if outline is None else outline, key, order)
-    rows = items.unionByName(
-        headers.select(key, F.struct("*").alias("_header")), allowMissingColumns=True
-    )
-    is_item = F.col("_header").isNull()
+    rows, is_item = _beside(items, headers, key), F.col("_header").isNull()
     placed = groups.look_back(rows, counts={"_before": is_item}, keep_slice=True)
     part = F.floor(F.col("_before") / task_rows(items.sparkSession))
     parts = (
@@ -70,11 +99,8 @@ def nest(
             ordered_list("_place", item).alias(name),
         )
     )
-    whole = _refuse_oversized(parts, key, name, strict).groupBy(key).agg(
-        F.first("_header", ignorenulls=True).alias("_header"),
-        F.flatten(ordered_list("_offset", F.col(name))).alias(name),
-    )
-    return whole.where(F.col("_header").isNotNull()).select("_header.*", name)
+    joined = F.flatten(ordered_list("_offset", F.col(name)))
+    return _under_headers(_refuse_oversized(parts, key, name, strict), key, joined, name)
 
 
 def unnest(documents: DataFrame, name: str, item: str = "item") -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import documents, histories
 from tillbook.operators.documents import HISTORIES, Collection
+from tillbook.operators.nesting import are_short
 from tillbook.plans.keyed import ACCOUNTS, CATALOGUE_TABLES, PURCHASES, KeyedShop
-from tillbook.session import materialize, materialize_table, task_rows
+from tillbook.session import materialize, materialize_table
 from tillbook.sources.json_lines import parse_lines, unreadable_lines
 from tillbook.sources.store import Draft
 
@@ -70,16 +71,15 @@ def stage_history_sync(draft: Draft, buyers: DataFrame | None = None) -> Draft:
 def stage_fitting_histories(draft: Draft, buyers: DataFrame) -> DataFrame | None:
     """Rebuild those histories of `buyers` that fit a row. Returns the `email_key` of any others.
 
-    Only a history that is packed in several parts can be too large. Without a buyer who comes near
-    that, the histories are not staged to be measured.
+    Only a history that is packed in several parts can be too large. Without such a buyer, the
+    histories are neither sliced nor staged to be measured.
     """
     accounts, bought, shop = _buyers_rows(draft, buyers)
-    sizes = bought.groupBy("email_key").count()
-    are_short = sizes.where(F.col("count") > task_rows(draft.base.spark) // 4).isEmpty()
-    rebuilt = histories.from_purchases(accounts, bought, shop, strict=are_short)
-    if are_short:
+    if are_short(bought, "email_key"):
+        rebuilt = histories.from_few_purchases(accounts, bought, shop)
         draft.upsert(HISTORIES.table, rebuilt, HISTORIES.key)
         return None
+    rebuilt = histories.from_purchases(accounts, bought, shop, strict=False)
     rebuilt = materialize_table(rebuilt.withColumn("fits", F.col(HISTORIES.items).isNotNull()))
     draft.upsert(HISTORIES.table, rebuilt.where("fits").drop("fits"), HISTORIES.key)
     oversized = rebuilt.where(~F.col("fits")).select(F.lower(HISTORIES.key).alias("email_key"))
