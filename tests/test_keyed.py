@@ -16,6 +16,7 @@ from tillbook import cli
 from tillbook.operators import histories, reports
 from tillbook.operators.documents import HISTORIES
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER
+from tillbook.operators.joins import same_rows
 from tillbook.plans import (
     collections,
     history_requests,
@@ -86,7 +87,8 @@ def busy(spark, tmp_path_factory) -> Store:
         ],
     )
     run(store, collections.stage_history_sync)
-    run(store, keyed.lay_out, *CATALOGUE_TABLES, *loading.LAYOUT, *selling.REPLAY_LAYOUT)
+    layout = (*CATALOGUE_TABLES, *loading.LAYOUT, *selling.REPLAY_LAYOUT, keyed.LINE_SALES)
+    run(store, keyed.lay_out, *layout)
     run(store, selling.stage_sales, request_log(session, [order(1, 1, noise(1))]))
     history_sync.refresh_owed_histories(store)
     return store
@@ -128,7 +130,7 @@ def assert_derived_tables_are_current(store: Store) -> None:
 def assert_indexes_are_current(store: Store) -> None:
     assert_derived_tables_are_current(store)
     draft = store.begin()
-    for index in (keyed.SUPPLIER_IDS, keyed.SALE_COUNTS, keyed.LINE_COUNTS):
+    for index in (keyed.SUPPLIER_IDS, keyed.SALE_COUNTS, keyed.LINE_COUNTS, keyed.LINE_SALES):
         entries = draft.base.read(index.name)
         if "count" in entries.columns:
             entries = entries.groupBy(index.key).sum("count")
@@ -228,6 +230,24 @@ def test_a_bulk_patch_reads_one_bucket_and_keeps_the_indexes(busy):
     assert_indexes_are_current(busy)
 
 
+def test_a_bulk_insert_reads_only_its_keys_and_rewrites_nothing(busy):
+    def creates(seq: int, address: str):
+        body = {"seq": seq, "customer_email": address, "customer_name": "Bulk"}
+        return request_log(busy.spark, [("customer", "create", body)])
+
+    before, ceiling = busy.snapshot(), KeyedShop(busy.begin()).id_ceiling(CUSTOMERS)
+    with reading_one_bucket_of(busy, ACCOUNTS.name):
+        steps = stage_bulk_change(busy.begin(), creates(141, email(61).lower()), CUSTOMER, "create")
+    assert tuples(steps, "outcome") == [("duplicate",)]
+    with reading_one_bucket_of(busy, ACCOUNTS.name):
+        after = run(busy, stage_bulk_change, creates(142, "Bulk@x.test"), CUSTOMER, "create")
+    assert set(before.tables[CUSTOMERS].parts) < set(after.tables[CUSTOMERS].parts)
+    gained = after.shop.customer.exceptAll(before.shop.customer)
+    assert tuples(gained, "customer_id", "customer_email") == [(ceiling + 1, "Bulk@x.test")]
+    assert KeyedShop(busy.begin()).id_ceiling(CUSTOMERS) == ceiling + 1
+    assert_indexes_are_current(busy)
+
+
 def test_a_product_can_go_once_its_last_line_has_moved_to_another(store):
     fill(store, shop_product=[("K1",), ("K2",)], shop_sale_product=[(1, "X1", "K1", 1, None)])
     run(store, keyed.lay_out, *layout_for(ENTITIES))
@@ -300,6 +320,27 @@ def test_line_changes_move_purchases_and_stored_reports_by_differences(busy):
         assert KeyedShop(busy.begin()).line_id_ceiling() == 9_000
 
 
+def test_line_changes_leave_the_lines_by_sale_and_rewrite_only_their_buckets(busy):
+    def amend(seq: int, op: str, row: tuple | None) -> set[int]:
+        """Change line 200, naming a wrong old sale, and return the buckets that were rewritten."""
+        before, wrong = busy.snapshot().tables[LINES], (noise(999), None, None, None)
+        changes = [(seq, datetime(2025, 4, 2), op, 200, wrong, row)]
+        published = run(busy, upkeep.stage_line_changes, table(busy.spark, "line_changes", changes))
+        after = published.tables[LINES]
+        assert after.key == "sale" and after.buckets > 2
+        assert tuples(published.shop.line.where("line_id = 200")) == ([(200, *row)] if row else [])
+        return {part.bucket for part in set(before.parts) - set(after.parts)}
+
+    others = tuples(busy.snapshot().shop.line.where("line_id != 200"), "line_id")
+    assert len(amend(21, "update", (None, noise(2), 5, Decimal(9)))) <= 2
+    assert len(amend(22, "delete", None)) == 1
+    draft, index = busy.begin(), keyed.LINE_SALES
+    assert tuples(draft.base.shop.line, "line_id") == others
+    assert index.is_current(draft)
+    assert same_rows(draft.base.read(index.name), index.build(draft.base.shop))
+    assert_derived_tables_are_current(busy)
+
+
 def test_what_another_job_writes_makes_the_derived_tables_start_over(busy):
     stray = table(busy.spark, LINES, [(20_000, noise(50), noise(1), 1, Decimal(3))])
     busy.begin().append(LINES, stray).publish()

@@ -77,7 +77,7 @@ def _adopt(args: argparse.Namespace) -> int:
 
 def _lay_out(args: argparse.Namespace) -> int:
     draft = _store(args).begin()
-    keyed.lay_out(draft, *loading.LAYOUT, *selling.REPLAY_LAYOUT, keyed.PURCHASES)
+    keyed.lay_out(draft, *loading.LAYOUT, *selling.REPLAY_LAYOUT, keyed.PURCHASES, keyed.LINE_SALES)
     return _published(draft.publish())
 
 

@@ -12,10 +12,19 @@ from tillbook.session import materialize
 from tillbook.shop import Shop
 
 
-def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
-    """Insert the first valid create of every key that is not stored yet."""
+def insert(entity: Entity, creates: DataFrame, shop: Shop, after_ceiling: bool = False) -> Applied:
+    """Insert the first valid create of every key that is not stored yet.
+
+    New ids follow the table's own highest, or with `after_ceiling` also those referred to.
+    """
+
+    def last_id(table: str) -> int | None:
+        if after_ceiling:
+            return shop.id_ceiling(table)
+        return highest_id(shop[table].select(entity.id_column))
+
     keyed = entity.keyed_requests(creates, shop)
-    stored = entity.keyed_rows(shop).select("key").distinct()
+    stored = entity.stored_keys(shop, keyed.select("key").dropna())
     firsts = keyed.groupBy("key").agg(F.min("seq").alias("winner"))
     winners = firsts.join(stored, "key", "left_anti")
     outcome = (
@@ -24,9 +33,7 @@ def insert(entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
         .otherwise(entity.clash)
     )
     judged = materialize(attach(keyed, winners, "key").withColumn("outcome", outcome))
-    steps = with_created_row(
-        entity, judged, lambda table: highest_id(shop[table].select(entity.id_column))
-    )
+    steps = with_created_row(entity, judged, last_id)
     return Applied(steps, steps.where(outcome_is("inserted")).select("created.*"))
 
 

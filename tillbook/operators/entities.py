@@ -62,9 +62,23 @@ class Entity(ABC):
         """The form in which natural keys are compared."""
         return text
 
+    def holders_near(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        """Primary and natural key of the stored rows with these values of `key`, or more."""
+        return shop.near(self.table, keys.toDF(self.key_column))
+
+    def _holders(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        key = self.match_key(F.col(self.key_column))
+        return self.holders_near(shop, keys).select(self.id_column, key.alias("key"))
+
+    def stored_keys(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        """Those of these values of `key` that are stored, and perhaps other stored ones."""
+        return self._holders(shop, keys).select("key").distinct()
+
     def ids_of(self, shop: Shop, keys: DataFrame) -> DataFrame:
         """The primary keys of the stored rows with these distinct values of `key`, or more."""
-        return keys.toDF(self.id_column)
+        if not self.has_generated_ids:
+            return keys.toDF(self.id_column)
+        return attach(self._holders(shop, keys), keys, "key", how="left_semi").drop("key")
 
     def usage(self, shop: Shop, ids: DataFrame) -> DataFrame:
         """Those of these primary keys that are in use, each with the struct of counts `usage`."""
@@ -101,10 +115,6 @@ class Entity(ABC):
         rows = shop[self.table] if keys is None else shop.near(self.table, self.ids_of(shop, keys))
         return rows.withColumn("key", self.match_key(F.col(self.key_column)))
 
-    def _ids_among(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        keyed = rows.select(self.id_column, self.match_key(F.col(self.key_column)).alias("key"))
-        return attach(keyed, keys, "key", how="left_semi").drop("key")
-
     def update_outcome(self) -> Column:
         """For an update that found its row: 'unchanged' if it supplies nothing, else 'updated'."""
         supplied = F.greatest(*[F.col(field).isNotNull() for field in self.patch_fields])
@@ -142,8 +152,8 @@ class Customers(Entity):
     def match_key(self, text: Column) -> Column:
         return F.lower(text)
 
-    def ids_of(self, shop: Shop, keys: DataFrame) -> DataFrame:
-        return self._ids_among(shop.customers_near(keys.toDF("email_key")), keys)
+    def holders_near(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        return shop.customers_near(keys.toDF("email_key"))
 
     def new_values(self) -> dict[str, Column]:
         return super().new_values() | {
@@ -180,8 +190,8 @@ class Suppliers(Entity):
     def validate(self, requests: DataFrame, shop: Shop) -> DataFrame:
         return validation.validate_suppliers(requests)
 
-    def ids_of(self, shop: Shop, keys: DataFrame) -> DataFrame:
-        return self._ids_among(shop.suppliers_near(keys.toDF("supplier_email")), keys)
+    def holders_near(self, shop: Shop, keys: DataFrame) -> DataFrame:
+        return shop.suppliers_near(keys.toDF("supplier_email"))
 
 
 CUSTOMER, PRODUCT, SUPPLIER = Customers(), Products(), Suppliers()

@@ -92,23 +92,34 @@ def stage_change_log(draft: Draft, log: DataFrame, entities: Sequence[Entity]) -
     return [applied.steps for applied in results]
 
 
+def _stage_inserts(draft: Draft, entity: Entity, creates: DataFrame, shop: Shop) -> Applied:
+    """Append the new rows, after the store's id ceiling if it keeps one.
+
+    Without a ceiling, ids follow the table's own and may adopt stray rows, so derived tables start
+    over.
+    """
+    adopts_none = not entity.has_generated_ids or ID_CEILINGS[entity.table].is_current(draft)
+    applied = bulk_changes.insert(entity, creates, shop, after_ceiling=adopts_none)
+    if adopts_none:
+        added = {entity.table: applied.changed}
+        keyed.raise_id_ceilings(draft, added)
+        with keyed.growing(draft, added), PURCHASES.kept(draft):
+            draft.append(entity.table, applied.changed)
+    else:
+        draft.append(entity.table, applied.changed)
+    return applied
+
+
 def stage_bulk_change(draft: Draft, log: DataFrame, entity: Entity, verb: str) -> DataFrame:
     """Apply an entity's new requests of one verb as a set, and return their steps."""
     requests, shop = requests_for(unhandled(log, draft.base), entity.name, verb), KeyedShop(draft)
-    if entity is SUPPLIER and verb == "update":
-        applied = bulk_changes.patch_suppliers(requests, shop)
-    else:
-        by_verb = {
-            "create": bulk_changes.insert,
-            "update": bulk_changes.patch,
-            "delete": bulk_changes.delete,
-        }
-        applied = by_verb[verb](entity, requests, shop)
     if verb == "create":
-        # These ids follow the table's own and may adopt stray rows, so derived tables start over.
-        draft.upsert(entity.table, applied.changed, entity.id_column)
+        applied = _stage_inserts(draft, entity, requests, shop)
+    elif entity is SUPPLIER and verb == "update":
+        _stage_rows(draft, entity, applied := bulk_changes.patch_suppliers(requests, shop))
     else:
-        _stage_rows(draft, entity, applied)
+        change = {"update": bulk_changes.patch, "delete": bulk_changes.delete}[verb]
+        _stage_rows(draft, entity, applied := change(entity, requests, shop))
     _stage_record(draft, entity, applied.steps)
     return applied.steps
 

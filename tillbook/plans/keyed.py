@@ -66,6 +66,10 @@ def _supplier_emails(shop: Shop) -> DataFrame:
     return shop.supplier.select("supplier_id", "supplier_email").dropna()
 
 
+def _line_sales(shop: Shop) -> DataFrame:
+    return shop.line.select("line_id", "sale")
+
+
 def _counts(name: str, source: str, key: str) -> DerivedTable:
     """How many rows hold each value of `key`. Every batch appends what it adds or takes."""
     return DerivedTable(
@@ -82,8 +86,12 @@ SUPPLIER_IDS = DerivedTable("suppliers_by_email", (SUPPLIERS,), "supplier_email"
 # What bars the deletion of a customer or a product.
 SALE_COUNTS = _counts("sales_by_customer", SALES, "customer")
 LINE_COUNTS = _counts("lines_by_sku", LINES, "product_sku")
-# The derived table of each single source. Rows added to the source only add entries to it.
+# What request logs look up in place of each source.
 INDEXES = {index.sources[0]: index for index in (ACCOUNTS, SUPPLIER_IDS, SALE_COUNTS, LINE_COUNTS)}
+# Where a change finds its line while the lines lie in buckets by sale.
+LINE_SALES = DerivedTable("sales_by_line", (LINES,), "line_id", _line_sales)
+# Rows added to the source of one of these only add entries to it.
+_ADDITIVE = (*INDEXES.values(), LINE_SALES)
 
 # Marks of the store that hold `Shop.id_ceiling`. They do not fall when a row is deleted.
 ID_CEILINGS = {
@@ -118,7 +126,7 @@ def lay_out(draft: Draft, *layout: str | Derived) -> Snapshot:
 
 
 def _current(draft: Draft) -> set[Derived]:
-    return {part for part in (*INDEXES.values(), *ID_CEILINGS.values()) if part.is_current(draft)}
+    return {part for part in (*_ADDITIVE, *ID_CEILINGS.values()) if part.is_current(draft)}
 
 
 class KeyedShop(Shop):
@@ -166,8 +174,8 @@ def growing(draft: Draft, added: dict[str, DataFrame]) -> Iterator[None]:
     """
     current = _current(draft)
     yield
-    for name, index in INDEXES.items():
-        if name in added and index in current:
+    for index in _ADDITIVE:
+        if index.sources[0] in added and index in current:
             draft.append(index.name, index.build(Shop(added.__getitem__)))
     for part in current:
         part.confirm(draft)

@@ -9,7 +9,14 @@ from pyspark.sql.types import BooleanType
 from tillbook.operators import derived, histories
 from tillbook.operators.ordering import highest_id
 from tillbook.plans import keyed
-from tillbook.plans.keyed import LINE_COUNTS, LINE_ID_CEILING, PURCHASES, Derived, KeyedShop
+from tillbook.plans.keyed import (
+    LINE_COUNTS,
+    LINE_ID_CEILING,
+    LINE_SALES,
+    PURCHASES,
+    Derived,
+    KeyedShop,
+)
 from tillbook.schemas import ID, TEXT, WIDE_MONEY, record
 from tillbook.session import materialize_table
 from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, Shop
@@ -32,9 +39,25 @@ class Swap(NamedTuple):
     new: DataFrame
 
 
-def _swapped_lines(before: Shop, decided: DataFrame) -> Swap:
-    replaced = before.rows_with(LINES, decided.select("line_id"))
-    return Swap(replaced, derived.surviving_lines(decided).drop("last_seq"))
+def _stage_lines(draft: Draft, decided: DataFrame) -> Swap:
+    """Swap the changed lines. Lines that lie by sale stay so, and any others are kept by id.
+
+    A change may name the wrong old sale or none, so the bucket of its line is looked up.
+    """
+    stored, ids = draft.write().tables.get(LINES), decided.select("line_id")
+    new = derived.surviving_lines(decided).drop("last_seq")
+    deleted = decided.where(F.col("new_row").isNull())
+    if stored is None or stored.key != "sale":
+        old = KeyedShop(draft).rows_with(LINES, ids)
+        draft.upsert(LINES, new, "line_id", deleted)
+        return Swap(old, new)
+    before = KeyedShop(draft, LINE_SALES)
+    nearby = before.near(LINES, before.rows_with(LINE_SALES.name, ids).select("sale"))
+    old = materialize_table(nearby.join(ids, "line_id", "left_semi"))
+    with LINE_SALES.kept(draft):
+        draft.upsert(LINES, new, "line_id", old, by="sale")
+        draft.upsert(LINE_SALES.name, new.select("line_id", "sale"), "line_id", deleted)
+    return Swap(old, new)
 
 
 def _stage_purchases(draft: Draft, before: Shop, lines: Swap) -> None:
@@ -42,10 +65,8 @@ def _stage_purchases(draft: Draft, before: Shop, lines: Swap) -> None:
     sales = before.rows_with(SALES, moved.selectExpr("sale AS transaction_id"))
     customers = before.near(CUSTOMERS, sales.selectExpr("customer AS customer_id"))
     shop = before.replacing(shop_sale=sales, shop_customer=customers)
-    buyers = histories.purchases(shop.replacing(shop_sale_product=moved)).select("email_key")
-    new = histories.purchases(shop.replacing(shop_sale_product=lines.new))
-    old_ids = lines.old.select("line_id")
-    keyed.stage_swap(draft, before, PURCHASES, materialize_table(buyers.distinct()), old_ids, new)
+    old, new = (histories.purchases(shop.replacing(shop_sale_product=rows)) for rows in lines)
+    draft.upsert(PURCHASES.name, new, "line_id", old, by=PURCHASES.key)
 
 
 def _stage_line_counts(draft: Draft, before: Shop, lines: Swap) -> None:
@@ -53,8 +74,7 @@ def _stage_line_counts(draft: Draft, before: Shop, lines: Swap) -> None:
     draft.append(LINE_COUNTS.name, gained.unionByName(lost.withColumn("count", -F.col("count"))))
 
 
-def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
-    """Merge changes into the sale lines, and return those that were newer than any seen before."""
+def _amend_lines(draft: Draft, changes: DataFrame) -> tuple[DataFrame, Swap]:
     ids = changes.select("line_id")
     versions = draft.base.read(LINE_VERSIONS, record(line_id=ID, last_seq=ID), keys=ids)
     decided = materialize_table(
@@ -66,8 +86,7 @@ def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
     has_ceiling = LINE_ID_CEILING.is_current(draft)
     with PURCHASES.kept(draft) as has_purchases, LINE_COUNTS.kept(draft) as has_counts:
         before = KeyedShop(draft, SALES, CUSTOMERS) if has_purchases else KeyedShop(draft)
-        lines = _swapped_lines(before, decided)
-        draft.upsert(LINES, lines.new, "line_id", decided.where(F.col("new_row").isNull()))
+        lines = _stage_lines(draft, decided)
         if has_purchases:
             _stage_purchases(draft, before, lines)
         if has_counts:
@@ -76,7 +95,12 @@ def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
         highest = highest_id(lines.new.select("line_id")) or 0
         keyed.stage_line_id_ceiling(draft, max(before.line_id_ceiling(), highest))
     draft.upsert(LINE_VERSIONS, decided.selectExpr("line_id", "seq AS last_seq"), "line_id")
-    return decided
+    return decided, lines
+
+
+def stage_line_changes(draft: Draft, changes: DataFrame) -> DataFrame:
+    """Merge changes into the sale lines, and return those that were newer than any seen before."""
+    return _amend_lines(draft, changes)[0]
 
 
 def touched_sales(snapshot: Snapshot) -> DataFrame:
@@ -103,8 +127,7 @@ def _recounted_sums(before: Snapshot, decided: DataFrame, named: DataFrame) -> D
 def amend_sales(draft: Draft, changes: DataFrame) -> dict[str, Swap]:
     """Stage what `stage_sale_totals` does, and return what that swaps in lines and sales."""
     snapshot, before, has_sums = draft.write(), KeyedShop(draft), SUMS.is_current(draft)
-    decided = stage_line_changes(draft, changes)
-    lines = _swapped_lines(before, decided)
+    decided, lines = _amend_lines(draft, changes)
     named = derived.touch_entries(derived.touched_sales(changes))
     if has_sums:
         sums = _shifted_sums(before, lines, named)

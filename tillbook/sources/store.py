@@ -112,6 +112,7 @@ class _Change(NamedTuple):
     rows: DataFrame
     key: str | None = None
     removed: DataFrame | None = None
+    by: str | None = None
 
 
 class Draft:
@@ -151,11 +152,19 @@ class Draft:
         return self
 
     def upsert(
-        self, name: str, rows: DataFrame, key: str, removed: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        removed: DataFrame | None = None,
+        by: str | None = None,
     ) -> "Draft":
-        """Replace the rows that share a key with `rows`, and drop those that do with `removed`."""
+        """Replace the rows that share a key with `rows`, and drop those that do with `removed`.
+
+        To keep the table in buckets `by` another column, list the replaced rows in `removed` too.
+        """
         _count_edits(self.marks, name)
-        self._unwritten[name].append(_Change(rows, key, removed))
+        self._unwritten[name].append(_Change(rows, key, removed, by or key))
         return self
 
     def key_by(self, name: str, key: str) -> "Draft":
@@ -166,8 +175,8 @@ class Draft:
     def _written(self, name: str) -> Table:
         changes, home = self._unwritten[name], f"{self._store.root}/tables/{name}"
         table = self._tables.get(name) or Table(changes[0].rows.schema)
-        for rows, key, removed in changes:
-            table = table.upserted(rows, key, removed, home) if key else table.appended(rows, home)
+        for edit in changes:
+            table = table.upserted(*edit, home) if edit.key else table.appended(edit.rows, home)
         key = self._keys.get(name)
         return table.keyed(self._store.spark, key, home) if key else table
 

@@ -83,18 +83,20 @@ class Table:
             return table
         return table._swapped(self.parts, self.read(spark), home)
 
-    def upserted(self, rows: DataFrame, key: str, removed: DataFrame | None, home: str) -> "Table":
+    def upserted(
+        self, rows: DataFrame, key: str, removed: DataFrame | None, by: str, home: str
+    ) -> "Table":
         """Without the rows that share a key with `rows` or `removed`, and with `rows`."""
         spark, changes = rows.sparkSession, rows.withColumn(_REMOVED, F.lit(False))
         if not self.parts:
-            return self.appended(rows, home).keyed(spark, key, home)
+            return self.appended(rows, home).keyed(spark, by, home)
         if removed is not None:
-            marks = removed.select(key, F.lit(True).alias(_REMOVED))
+            marks = removed.select(*{key, by}, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         staged = Table(changes.schema).appended(changes, scratch_folder(spark, "changes"))
-        changes, table = staged.read(spark), self._laid_out(spark, key, staged.parts)
+        changes, table = staged.read(spark), self._laid_out(spark, by, staged.parts)
         keys = changes.select(key)
-        touched = self.parts_for(keys) if table is self else self.parts
+        touched = self.parts_for(changes.select(by)) if table is self else self.parts
         # Only a table's first column is unique. Any other key may be hot.
         keys = keys if key == self.schema.names[0] else keys.distinct()
         kept = attach(self.read(spark, touched), keys, key, how="left_anti")
