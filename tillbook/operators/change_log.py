@@ -171,6 +171,17 @@ class ChangeLog:
         self._groups = OrderedGroups(self.events, "key", ["seq"])
         self._holders = materialize(stored_holders(entity, shop, self.events))
 
+    def _traced(self, events: DataFrame, blocked: Column) -> DataFrame:
+        adds, removes = is_verb("create") & is_valid(), is_verb("delete") & ~blocked
+        return trace_keys(events, self._groups, adds, removes)
+
+    def traced_readings(self) -> DataFrame:
+        """Each reading's `seq` and `key`, and whether that `is_held` without `blocked_deletes`."""
+        events = self.events.where(is_valid() & F.col("verb").isin("create", "delete", "read"))
+        is_claimed = F.col("is_claimed").eqNullSafe(True)
+        traced = self._traced(with_queues(events, self._holders), is_claimed)
+        return traced.where(is_verb("read")).select("seq", "key", "is_held")
+
     def judge(self, blocked_deletes: DataFrame | None = None) -> DataFrame:
         """Every event's `outcome` and `stored` row. `blocked_deletes` has more `seq` to refuse."""
         events = with_queues(self.events, self._holders)
@@ -178,9 +189,7 @@ class ChangeLog:
         if blocked_deletes is not None:
             events = events.join(blocked_deletes.withColumn("blocked", F.lit(True)), "seq", "left")
             blocked |= F.col("blocked").isNotNull()
-        traced = trace_keys(
-            events, self._groups, is_verb("create") & is_valid(), is_verb("delete") & ~blocked
-        )
+        traced = self._traced(events, blocked)
         outcome = (
             F.when(~is_valid(), "invalid")
             .when(is_verb("create") & F.col("is_held"), self._entity.clash)

@@ -3,10 +3,13 @@
 Few of them really depend on each other. Suppliers depend on nothing else. A product can only be
 sold if it has stock rows, and those already bar its deletion, so products do not depend on sales.
 That leaves one cycle: a sale keeps its customer from being deleted, and a deleted customer cannot
-buy. It is resolved by alternating between the two until the same sales find their customer.
+buy. But up to an email's first sale no sale matters to it, and from then on it is always held. So
+emails are traced once, as if nothing were sold. A sale that finds nobody then relies on the earlier
+sales of its email, and lapses if they all run short. That is settled along with the stock.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,11 +19,11 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators import reports, sales, stock
 from tillbook.operators.change_log import ChangeLog, outcome_is
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Applied, Entity
-from tillbook.operators.joins import attach, same_rows
+from tillbook.operators.joins import attach
 from tillbook.operators.requests import CHANGE_VERBS, requests_for, skus_of
 from tillbook.operators.supplier_log import apply_supplier_log
 from tillbook.operators.validation import is_valid, is_verb
-from tillbook.session import concurrently, materialize
+from tillbook.session import concurrently, materialize, materialize_table
 from tillbook.shop import STOCK, Shop
 
 _LOOKUP_DETAILS = ("customer_phone", "customer_address", "city_name", "category_name", "unit_price")
@@ -44,31 +47,35 @@ def _replay_products(
     return products.effect(steps), items.join(prices, ["seq", "sku"], "left")
 
 
-def _deletes_after(customers: ChangeLog, purchases: DataFrame) -> DataFrame:
-    """The `seq` of the deletes that come after one of these sales by the same email."""
-    bought = customers.events.where(is_verb("read")).join(purchases, "seq", "left_semi")
-    first = bought.groupBy("key").agg(F.min("seq").alias("first_sale"))
-    deletes = attach(customers.events.where(is_verb("delete")), first, "key", how="inner")
-    return deletes.where(F.col("seq") > F.col("first_sale")).select("seq")
+def _with_is_kept(events: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add whether an event's customer `is_kept` from deletion by an earlier one of these sales."""
+    first = sold.where("is_held").groupBy("key").agg(F.min("seq").alias("first_sale"))
+    is_kept = (F.col("seq") > F.col("first_sale")).eqNullSafe(True)
+    return attach(events, first, "key").withColumn("is_kept", is_kept).drop("first_sale")
 
 
 def _settle(
     customers: ChangeLog, demands: DataFrame, held: DataFrame
 ) -> tuple[DataFrame, stock.Settlement]:
-    """The judged customer events and the settled sales, once the two agree."""
-
-    def judge(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-        judged = customers.judge(_deletes_after(customers, purchases))
-        return judged, judged.where(is_verb("read") & ~F.col("is_held")).select("seq")
-
-    _, strangers = judge(demands)
-    while True:
-        eligible = demands.join(strangers, "seq", "left_anti")
-        settlement = stock.settle_in_order(eligible, held)
-        assumed = strangers
-        judged, strangers = judge(eligible.join(settlement.short, "seq", "left_anti"))
-        if same_rows(assumed, strangers):
-            return judged, settlement
+    """The judged customer events and the settled sales, which agree with each other."""
+    buyers = materialize_table(customers.traced_readings().join(demands, "seq", "left_semi"))
+    absent = materialize_table(_with_is_kept(buyers.where("NOT is_held"), buyers))
+    relying = absent.where("is_kept").select("seq", "key")
+    eligible = demands.join(absent.where("NOT is_kept"), "seq", "left_anti")
+    lapsing = None
+    if not relying.isEmpty():
+        relied_on = attach(buyers, relying.select("key").distinct(), "key", how="left_semi")
+        lapsing = partial(_lapsed, relying, materialize_table(relied_on))
+    settlement = stock.settle_in_order(materialize_table(eligible), held, lapsing)
+    sold = buyers.join(settlement.short, "seq", "left_anti")
+    deletes = _with_is_kept(customers.events.where(is_verb("delete")), sold)
+    return customers.judge(deletes.where("is_kept").select("seq")), settlement
+
+
+def _lapsed(relying: DataFrame, relied_on: DataFrame, short: DataFrame) -> DataFrame:
+    """The `seq` of the sales whose customer is gone, as all that would have kept them are short."""
+    judged = _with_is_kept(relying, relied_on.join(short, "seq", "left_anti"))
+    return judged.where("NOT is_kept").select("seq")
 
 
 def _replay_trade(

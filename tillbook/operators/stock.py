@@ -14,7 +14,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators.derived import revalue_stock
 from tillbook.operators.joins import attach, union_all
 from tillbook.operators.lane_plan import DEMAND_COLUMNS
-from tillbook.operators.lanes import Lanes, is_refused, is_short
+from tillbook.operators.lanes import Lanes, Lapsing, is_refused, is_short
 from tillbook.session import materialize_table
 
 
@@ -67,9 +67,14 @@ def allocate(demands: DataFrame, stock: DataFrame) -> DataFrame:
     return _movements(Lanes(demands, stock, whole_sales=False).serve())
 
 
-def settle_in_order(demands: DataFrame, stock: DataFrame) -> Settlement:
-    """Serve sales in order, each whole or not at all. What decides a sale is not served again."""
-    lanes = Lanes(demands, stock, whole_sales=True)
+def settle_in_order(
+    demands: DataFrame, stock: DataFrame, lapsing: Lapsing | None = None
+) -> Settlement:
+    """Serve sales in order, each whole or not at all. What decides a sale is not served again.
+
+    The sales that `lapsing` names take nothing, whether or not they are short themselves.
+    """
+    lanes = Lanes(demands, stock, whole_sales=True, lapsing=lapsing)
     return Settlement(lanes.short_sales(), lambda: _movements(lanes.serve().where(~is_refused())))
 
 
