@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import fill, request_log, tuples
 from tillbook.operators import lanes
+from tillbook.operators.change_log import ChangeLog
 from tillbook.plans import selling
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
 from tillbook.sources.store import Store
@@ -66,3 +67,23 @@ def test_a_chain_of_shortages_and_deletes_is_settled_with_one_plan(store, watch)
     assert tuples(after.read(REQUEST_OUTCOMES), "seq", "outcome") == list(enumerate(outcomes, 1))
     assert tuples(after.shop.stock, "id", "quantity") == [(1, 0), (2, 0), (3, 98)]
     assert len(plans) == 1
+
+
+def test_only_sales_of_created_or_deleted_emails_go_through_a_change_log(store, watch):
+    requests = [
+        sale("a", "nail"),
+        ("product", "update", {"path_key": "nail", "unit_price": Decimal(3)}),
+        sale("d", "nail"),
+        ("customer", "create", {"customer_email": "D@x.test", "customer_name": "d"}),
+        sale("d", "nail"),
+        sale("e", "nail"),
+    ]
+    logs = watch(ChangeLog, "steps")
+    replayed = selling.stage_replay(fill(store, **SHOP).begin(), request_log(store.spark, requests))
+    assert tuples(replayed.booking.steps, "seq", "outcome", "customer_id", "total") == [
+        (1, "inserted", 1, 2),
+        (3, "unknown_customer", None, None),
+        (5, "inserted", 4, 3),
+        (6, "unknown_customer", None, None),
+    ]
+    assert sorted(seq for log, _ in logs for (seq,) in tuples(log.events, "seq")) == [2, 3, 4, 5]

@@ -12,19 +12,20 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.operators import reports, sales, stock
-from tillbook.operators.change_log import ChangeLog, outcome_is
+from tillbook.operators.change_log import ChangeLog, apply_in_order, outcome_is
 from tillbook.operators.entities import CUSTOMER, PRODUCT, SUPPLIER, Applied, Entity
 from tillbook.operators.joins import attach
+from tillbook.operators.ordering import OrderedGroups
 from tillbook.operators.requests import CHANGE_VERBS, requests_for, skus_of
 from tillbook.operators.supplier_log import apply_supplier_log
 from tillbook.operators.validation import is_valid, is_verb
-from tillbook.session import concurrently, materialize, materialize_table
-from tillbook.shop import STOCK, Shop
+from tillbook.session import concurrently, materialize_table
+from tillbook.shop import PRODUCTS, STOCK, Shop
 
 _LOOKUP_DETAILS = ("customer_phone", "customer_address", "city_name", "category_name", "unit_price")
 
@@ -37,14 +38,54 @@ class Replayed(NamedTuple):
 def _replay_products(
     requests: DataFrame, items: DataFrame, shop: Shop
 ) -> tuple[Applied, DataFrame]:
-    """The product changes, and the items with the `price` at their moment, null if unknown."""
-    readings = items.select("seq", F.col("sku").alias("key")).distinct()
-    products = ChangeLog(PRODUCT, requests, shop, readings)
-    steps = products.steps(products.judge())
-    prices = steps.where(is_verb("read") & F.col("is_held")).select(
-        "seq", F.col("key").alias("sku"), or_zero("before.unit_price").alias("price")
+    """The product changes, and the items with the `price` at their moment, null if unknown.
+
+    Items change no product, so they stay out of the log and only look back at the last price set.
+    """
+    applied = apply_in_order(PRODUCT, requests, shop)
+
+    def offer(price: Column) -> Column:
+        # In a struct, the null of a deleted product hides its earlier prices.
+        return F.struct(price.alias("price")).alias("offer")
+
+    new_price = F.when(F.col("after").isNotNull(), or_zero("after.unit_price"))
+    written = applied.steps.where(outcome_is("inserted", "updated", "deleted"))
+    moments = items.unionByName(
+        written.select("seq", F.col("key").alias("sku"), offer(new_price)), allowMissingColumns=True
+    )
+    stored = shop.near(PRODUCTS, skus_of(items)).select(
+        F.col("product_sku").alias("sku"), offer(or_zero("unit_price"))
+    )
+    # Stored prices have no `seq` and so come first. Only items can tie, and they set no price.
+    seen = OrderedGroups(moments, "sku", ["seq"]).look_back(
+        moments.unionByName(stored, allowMissingColumns=True), latest={"seen": F.col("offer")}
+    )
+    priced = seen.where(F.col("offer").isNull()).select(*items.columns, "seen.price")
+    return applied, materialize_table(priced)
+
+
+def _replay_customers(
+    requests: DataFrame, headers: DataFrame, shop: Shop
+) -> tuple[ChangeLog, DataFrame]:
+    """The customers' log, and `seq` and `customer_id`, if any, of the orders that stay out of it.
+
+    An order only has to read the log if its email is created or deleted there.
+    """
+    buyers = headers.where(is_valid()).select("seq", F.lower("customer_email").alias("key"))
+    stored = shop.customers_near(buyers.selectExpr("key AS email_key"))
+    addressed = F.when(is_verb("create"), F.col("customer_email")).otherwise(F.col("path_key"))
+    changing = requests.where(is_verb("create") | is_verb("delete")).select(
+        addressed.alias("customer_email"), F.lit(True).alias("changes")
+    )
+    emails = (
+        stored.select("customer_email", "customer_id")
+        .unionByName(changing, allowMissingColumns=True)
+        .groupBy(F.lower("customer_email").alias("key"))
+        .agg(F.min("customer_id").alias("customer_id"), F.max("changes").alias("changes"))
     )
-    return products.effect(steps), items.join(prices, ["seq", "sku"], "left")
+    buyers = materialize_table(attach(buyers, emails, "key"))
+    log = ChangeLog(CUSTOMER, requests, shop, buyers.where("changes").select("seq", "key"))
+    return log, buyers.where(F.col("changes").isNull()).select("seq", "customer_id")
 
 
 def _with_is_kept(events: DataFrame, sold: DataFrame) -> DataFrame:
@@ -82,20 +123,21 @@ def _replay_trade(
     log: DataFrame, shop: Shop, verbs: Sequence[str]
 ) -> tuple[dict[Entity, Applied], Callable[[], sales.Booking]]:
     orders = sales.orders_from_requests(requests_for(log, "sale", "create"), shop)
-    buyers = orders.headers.where(is_valid()).select("seq", F.lower("customer_email").alias("key"))
-    (products, items), customers = concurrently(
+    (products, items), (customers, steady) = concurrently(
         log.sparkSession,
         lambda: _replay_products(requests_for(log, PRODUCT.name, *verbs), orders.items, shop),
-        lambda: ChangeLog(CUSTOMER, requests_for(log, CUSTOMER.name, *verbs), shop, buyers),
+        lambda: _replay_customers(requests_for(log, CUSTOMER.name, *verbs), orders.headers, shop),
     )
     unpriced = items.where(F.col("price").isNull()).select("seq")
-    demands = materialize(items.join(unpriced, "seq", "left_anti"))
+    strangers = steady.where(F.col("customer_id").isNull()).select("seq")
+    demands = items.join(unpriced.union(strangers), "seq", "left_anti").drop("price")
+    demands = materialize_table(demands)
     held = shop.near(STOCK, skus_of(demands))
     judged, settlement = _settle(customers, demands, held)
     steps = customers.steps(judged)
 
     def book() -> sales.Booking:
-        ids = steps.where(is_verb("read")).select("seq", "before.customer_id")
+        ids = steps.where(is_verb("read")).select("seq", "before.customer_id").union(steady)
         priced = sales.price(orders.headers.join(ids, "seq", "left"), items)
         return sales.book(priced, settlement, held, shop)
 
