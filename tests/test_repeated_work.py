@@ -1,15 +1,20 @@
 """Jobs do their costly steps once, and only for the rows that need them. All rows are made up."""
 
 from decimal import Decimal
+from hashlib import sha512
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import fill, request_log, tuples
-from tillbook.operators import lanes
+from tillbook.operators import histories, lanes
 from tillbook.operators.change_log import ChangeLog
-from tillbook.plans import selling
+from tillbook.operators.documents import HISTORIES
+from tillbook.plans import collections, selling
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
+from tillbook.sources import stored_table
 from tillbook.sources.store import Store
+from tillbook.sources.stored_table import BUCKET_BYTES_SETTING
 
 pytestmark = pytest.mark.slow
 
@@ -87,3 +92,47 @@ def test_only_sales_of_created_or_deleted_emails_go_through_a_change_log(store,
         (6, "unknown_customer", None, None),
     ]
     assert sorted(seq for log, _ in logs for (seq,) in tuples(log.events, "seq")) == [2, 3, 4, 5]
+
+
+def noise(n: int) -> str:
+    """Text that does not compress, so that few rows fill a bucket."""
+    return sha512(str(n).encode()).hexdigest()
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path) -> Store:
+    """300 customers with one purchase each, in a store whose buckets hold far fewer."""
+    session, all_of = spark.newSession(), range(300)
+    session.conf.set(BUCKET_BYTES_SETTING, "40000")
+    return fill(
+        Store(session, str(tmp_path / "bucketed")),
+        shop_product=SHOP["shop_product"],
+        shop_customer=[(n, "Name", f"{noise(n)}@X.test") for n in all_of],
+        shop_sale=[(noise(-n) + noise(n + 300), None, n) for n in all_of],
+        shop_sale_product=[(n, noise(-n) + noise(n + 300), "nail", 1) for n in all_of],
+    )
+
+
+def rows_written(writes: list[tuple], store: Store, column: str) -> int:
+    """How many rows with a value in this column the watched Parquet writes have left."""
+    folders = [store.spark.read.schema(column).parquet(path) for _, path in writes]
+    return sum(rows.dropna(subset=rows.columns[0]).count() for rows in folders)
+
+
+def test_a_refresh_writes_no_history_twice(bucketed, watch, monkeypatch):
+    def refresh(buyers) -> int:
+        writes.clear()
+        run(bucketed, collections.stage_fitting_histories, buyers)
+        return rows_written(writes, bucketed, "last_synced timestamp_ntz")
+
+    # In buckets this small, the footers of more files would outweigh the rows.
+    monkeypatch.setattr(stored_table, "SHARES_PER_BUCKET", 2, raising=False)
+    writes, shop = watch(DataFrameWriter, "parquet"), bucketed.snapshot().shop
+    assert refresh(shop.customer.where("customer_id < 200")) == 200
+    assert refresh(shop.customer.where("customer_id >= 100")) == 300
+    after = bucketed.snapshot()
+    stored, rebuilt = after.read(HISTORIES.table), histories.from_tables(shop)
+    assert tuples(stored.drop("last_synced")) == tuples(rebuilt.drop("last_synced"))
+    asked = shop.customer.where("customer_id = 7").select(HISTORIES.key)
+    near = tuples(after.read(HISTORIES.table, keys=asked), HISTORIES.key)
+    assert tuples(asked)[0] in near and len(near) < 150
