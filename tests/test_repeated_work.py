@@ -1,12 +1,14 @@
 """Jobs do their costly steps once, and only for the rows that need them. All rows are made up."""
 
+import json
 from decimal import Decimal
 from hashlib import sha512
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.support import fill, request_log, tuples
+from tests.support import fill, frame, request_log, tuples
 from tillbook.operators import histories, lanes
 from tillbook.operators.change_log import ChangeLog
 from tillbook.operators.documents import HISTORIES
@@ -136,3 +138,15 @@ def test_a_refresh_writes_no_history_twice(bucketed, watch, monkeypatch):
     asked = shop.customer.where("customer_id = 7").select(HISTORIES.key)
     near = tuples(after.read(HISTORIES.table, keys=asked), HISTORIES.key)
     assert tuples(asked)[0] in near and len(near) < 150
+
+
+def test_an_import_from_one_split_is_decoded_by_many_tasks_and_written_once(bucketed, watch):
+    documents = [json.dumps({HISTORIES.key: noise(n), "note": "x" * 400}) for n in range(600)]
+    numbered = [(n, "histories.json", text) for n, text in enumerate(documents)]
+    lines = frame(bucketed.spark, "line_no long, file_name string, line_text string", numbered)
+    parses, writes = watch(collections, "parse_lines"), watch(DataFrameWriter, "parquet")
+    after = run(bucketed, collections.stage_import, HISTORIES, lines.coalesce(1))
+    [(parsed,)] = parses
+    assert max(tuples(parsed.groupBy(F.spark_partition_id()).count(), "count")) < (150,)
+    assert rows_written(writes, bucketed, "source_json string") == 600
+    assert after.tables[HISTORIES.table].buckets > 2

@@ -32,29 +32,37 @@ def _answer(source: Column, *figures: Column) -> Column:
     return F.struct(source.alias("source"), "synced_seq", "customer_name", *typed)
 
 
-def _stored_answers(documents: DataFrame) -> DataFrame:
+def stored_figures(documents: DataFrame) -> DataFrame:
+    """What an answer needs of each history, so that no array has to be shuffled."""
     items = F.array_compact(F.coalesce(HISTORIES.items, F.array()))
-    answer = _answer(
-        F.when(F.col("source_json").isNull(), "rebuilt").otherwise("imported"),
-        F.size(F.array_distinct(items["transaction_id"])),
-        F.size(items),
-        sum_money_array(F.transform(items, lambda item: item["total_line_value"].try_cast(MONEY))),
+    values = F.transform(items, lambda item: item["total_line_value"].try_cast(MONEY))
+    return documents.select(
+        HISTORIES.key,
+        "customer_name",
+        F.when(F.col("source_json").isNull(), "rebuilt").otherwise("imported").alias("source"),
+        F.size(F.array_distinct(items["transaction_id"])).alias("transaction_count"),
+        F.size(items).alias("item_count"),
+        sum_money_array(values).alias("total_spent"),
     )
-    return documents.select(F.col(HISTORIES.key).alias("path_key"), answer.alias("stored"))
+
+
+def _stored_answers(stored: DataFrame) -> DataFrame:
+    answer = _answer(F.col("source"), *map(F.col, _FIGURES))
+    return stored.select(F.col(HISTORIES.key).alias("path_key"), answer.alias("stored"))
 
 
 def answer_in_order(
     requests: DataFrame,
-    documents: DataFrame,
+    stored: DataFrame,
     accounts: DataFrame,
     earlier: DataFrame,
     later: DataFrame,
 ) -> DataFrame:
     """What the history with exactly the email in `path_key` holds at each request's `seq`.
 
-    `documents` are the histories before any of the sales, each with its `synced_seq`. `earlier` are
-    the purchases of known products up to then, and `later` the new ones, with their sale's `seq`.
-    An answer's `source` is 'imported', 'rebuilt' or 'not_found'.
+    `stored` has the `stored_figures` of the histories before any of the sales, each with its
+    `synced_seq`. `earlier` are the purchases of known products up to then, and `later` the new
+    ones, with their sale's `seq`. An answer's `source` is 'imported', 'rebuilt' or 'not_found'.
     """
     holders = customers_by_email(accounts).withColumnRenamed("customer_email", "path_key")
     sales = attach(_figures(later, "email_key", "seq"), holders, "email_key", how="inner")
@@ -74,7 +82,7 @@ def answer_in_order(
     totals = [or_zero(name) + F.col(f"added_{name}") for name in _FIGURES]
     rebuilt = F.when(F.col("synced_seq").isNotNull(), _answer(F.lit("rebuilt"), *totals))
     return (
-        attach(asked, _stored_answers(documents), "path_key")
+        attach(asked, _stored_answers(stored), "path_key")
         .select("seq", F.coalesce(rebuilt, "stored").alias("answer"))
         .select("seq", "answer.*")
         .fillna("not_found", "source")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import histories
 from tillbook.operators.documents import HISTORIES, stored_schema
-from tillbook.operators.history_answers import answer_in_order
+from tillbook.operators.history_answers import answer_in_order, stored_figures
 from tillbook.operators.joins import lookup
 from tillbook.operators.requests import requests_for
 from tillbook.plans import history_sync, selling
@@ -29,12 +29,13 @@ def history_report(snapshot: Snapshot, email: str) -> Row | None:
     return histories.report_for(_histories_near(snapshot, asked), email)
 
 
-def _asked_documents(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+def _asked_figures(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     emails = requests.select(F.col("path_key").alias(HISTORIES.key)).distinct()
     email_key = F.lower(HISTORIES.key).alias("email_key")
     syncs = snapshot.read(history_sync.LAST_SYNCS, history_sync.LAST_SYNC, emails.select(email_key))
-    documents = _histories_near(snapshot, emails).join(emails, HISTORIES.key, "left_semi")
-    return lookup(documents.select("*", email_key), syncs, "email_key")
+    figures = stored_figures(_histories_near(snapshot, emails))
+    # A semi join would be pushed below the figures, and shuffle whole documents.
+    return lookup(figures.join(emails, HISTORIES.key).select("*", email_key), syncs, "email_key")
 
 
 def serve(store: Store, request_log: DataFrame) -> Snapshot:
@@ -52,7 +53,7 @@ def serve(store: Store, request_log: DataFrame) -> Snapshot:
     products = before.near(PRODUCTS, bought.select("product_sku"))
     answers = answer_in_order(
         requests,
-        _asked_documents(draft.base, requests),
+        _asked_figures(draft.base, requests),
         before.rows_with(ACCOUNTS.name, buyers),
         earlier=lookup(bought, products, "product_sku", how="left_semi"),
         later=selling.book_sales(draft, request_log).purchases,
