@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import fill, frame, request_log, tuples
-from tillbook.operators import histories, lanes
+from tillbook.operators import histories, lanes, sales
 from tillbook.operators.change_log import ChangeLog
 from tillbook.operators.documents import HISTORIES
 from tillbook.plans import collections, selling
@@ -150,3 +150,21 @@ def test_an_import_from_one_split_is_decoded_by_many_tasks_and_written_once(buck
     assert max(tuples(parsed.groupBy(F.spark_partition_id()).count(), "count")) < (150,)
     assert rows_written(writes, bucketed, "source_json string") == 600
     assert after.tables[HISTORIES.table].buckets > 2
+
+
+def has_join(rows) -> bool:
+    return "Join" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_request_bodies_are_copied_once_and_demands_are_picked_once(store, watch):
+    copies, plans = watch(sales, "materialize"), watch(lanes, "plan_lanes")
+    log = request_log(store.spark, [sale("a", "lamp"), sale("b", "lamp"), sale("e", "nail")])
+    outcomes = run(fill(store, **SHOP), selling.stage_sales, log).read(REQUEST_OUTCOMES)
+    refused_sku = F.get_json_object("refused_request", "$.products[0].sku")
+    assert tuples(outcomes.select("seq", "outcome", refused_sku)) == [
+        (1, "inserted", None),
+        (2, "insufficient_stock", "lamp"),
+        (3, "unknown_customer", "nail"),
+    ]
+    assert sum("products" in rows.columns for (rows,) in copies) == 1
+    assert not has_join(plans[0][0])
