@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import fill, frame, request_log, tuples
+from tests.support import fill, frame, request_log, table, tuples
 from tillbook.operators import histories, lanes, sales
 from tillbook.operators.change_log import ChangeLog
 from tillbook.operators.documents import HISTORIES
-from tillbook.plans import collections, selling
+from tillbook.plans import collections, keyed, loading, selling
 from tillbook.plans.outcomes import REQUEST_OUTCOMES
 from tillbook.sources import stored_table
 from tillbook.sources.store import Store
@@ -168,3 +168,14 @@ def test_request_bodies_are_copied_once_and_demands_are_picked_once(store, watch
     ]
     assert sum("products" in rows.columns for (rows,) in copies) == 1
     assert not has_join(plans[0][0])
+
+
+def test_a_load_does_not_derive_its_rows_again_to_find_their_highest_ids(store, watch):
+    who, what = ("d", "d@x.test", "Calle 1 Lima", "0300"), ("Light", "bulb", "Bulb", "4", "2", "8")
+    row = (1, "X1", "2025-01-01", *who, *what, "Maker", "maker@x.test")
+    run(fill(store, **SHOP), keyed.lay_out, *loading.LAYOUT)
+    scans = watch(keyed, "highest_id")
+    run(store, loading.stage_merge, loading.typed_table(table(store.spark, "ledger_rows", [row])))
+    assert scans and not any(has_join(ids) for (ids,) in scans)
+    shop = keyed.KeyedShop(store.begin())
+    assert shop.id_ceiling("shop_customer") == shop.id_ceiling("shop_product_supplier") == 4

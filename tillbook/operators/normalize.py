@@ -189,8 +189,12 @@ def normalize(ledger: DataFrame, shop: Shop) -> dict[str, DataFrame]:
     times, so it should be materialized.
     """
     categories, cities, suppliers, customers = resolve_keys(ledger, shop)
-    products = new_products(ledger, shop, categories)
-    stock = new_stock_rows(ledger, shop, suppliers)
+    products, stock, newcomers = concurrently(
+        ledger.sparkSession,
+        lambda: materialize(new_products(ledger, shop, categories)),
+        lambda: new_stock_rows(ledger, shop, suppliers),
+        lambda: materialize(new_customers(customers, cities)),
+    )
     restocked = stock.select("product_sku")
     siblings = shop.rows_with(STOCK, restocked)
     return {
@@ -201,7 +205,7 @@ def normalize(ledger: DataFrame, shop: Shop) -> dict[str, DataFrame]:
         "shop_product_supplier": revalue_stock(
             stock.unionByName(siblings), shop.near(PRODUCTS, restocked).unionByName(products)
         ),
-        "shop_customer": new_customers(customers, cities),
+        "shop_customer": newcomers,
         "shop_sale": ledger_sales(ledger, shop, customers),
         "shop_sale_product": new_lines(ledger, shop),
     }

@@ -14,7 +14,7 @@ from tillbook.operators.ledger import type_ledger, unusable_rows, usable_rows
 from tillbook.operators.normalize import normalize
 from tillbook.plans import keyed
 from tillbook.plans.keyed import ACCOUNTS, ID_CEILINGS, KEYS, PURCHASES, SUPPLIER_IDS, KeyedShop
-from tillbook.session import materialize_table
+from tillbook.session import materialize, materialize_table
 from tillbook.shop import CUSTOMERS, LINES, PRODUCTS, SALES, STOCK, Shop
 from tillbook.sources.csv_ledger import classified_records, malformed, well_formed
 from tillbook.sources.store import Draft, Snapshot, Store
@@ -99,6 +99,9 @@ def stage_merge(draft: Draft, typed: DataFrame, skip_known_sales: bool = False)
     if ledger.isEmpty():
         return draft
     loaded = normalize(ledger, shop)
+    if ID_CEILINGS[STOCK].is_current(draft):
+        # These rows are then read twice: for their highest id, and to be written.
+        loaded[STOCK] = materialize(loaded[STOCK])
     added = loaded | {SALES: loaded[SALES].join(known, "transaction_id", "left_anti")}
     keyed.raise_id_ceilings(draft, added)
     with keyed.growing(draft, added), PURCHASES.kept(draft) as has_purchases:
