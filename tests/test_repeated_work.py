@@ -179,3 +179,20 @@ def test_a_load_does_not_derive_its_rows_again_to_find_their_highest_ids(store,
     assert scans and not any(has_join(ids) for (ids,) in scans)
     shop = keyed.KeyedShop(store.begin())
     assert shop.id_ceiling("shop_customer") == shop.id_ceiling("shop_product_supplier") == 4
+
+
+def test_only_a_very_busy_buyers_history_is_sliced(cramped, tmp_path, watch):
+    store = fill(
+        Store(cramped, str(tmp_path / "cramped")),
+        **SHOP,
+        shop_sale=[("long", None, 1), ("short", None, 2)],
+        shop_sale_product=[(n, "long" if n else "short", "nail", n) for n in range(40)],
+    )
+    sliced = watch(histories, "from_purchases")
+    after = run(store, collections.stage_fitting_histories, store.snapshot().shop.customer)
+    assert tuples(after.read(HISTORIES.table), "customer_name", "product_history.quantity") == [
+        ("a", list(range(1, 40))),
+        ("b", [0]),
+        ("c", []),
+    ]
+    assert [tuples(buyers, "customer_name") for buyers, *_ in sliced] == [[("a",)]]
