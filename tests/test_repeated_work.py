@@ -196,3 +196,10 @@ def test_only_a_very_busy_buyers_history_is_sliced(cramped, tmp_path, watch):
         ("c", []),
     ]
     assert [tuples(buyers, "customer_name") for buyers, *_ in sliced] == [[("a",)]]
+
+
+def test_a_derived_table_is_written_straight_into_its_buckets(bucketed, watch):
+    writes = watch(DataFrameWriter, "parquet")
+    after = run(bucketed, keyed.lay_out, keyed.PURCHASES)
+    assert len(writes) == 1 and after.tables[keyed.PURCHASES.name].buckets > 2
+    assert tuples(after.read(keyed.PURCHASES.name)) == tuples(histories.purchases(after.shop))
